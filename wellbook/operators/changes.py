@@ -1,0 +1,44 @@
+"""Row-level differences between two editions of a keyed table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wellbook.columns import quoted
+
+INSERTED, UPDATED, DELETED, UNCHANGED = "alta", "cambio", "baja", "igual"
+
+
+def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on columns that both sides have, with nulls counting as equal. The key appears once."""
+    twins = {name: f"_other_{name}" for name in key}
+    condition = [F.equal_null(name, twin) for name, twin in twins.items()]
+    joined = left.join(right.withColumnsRenamed(twins), condition, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+    return joined.drop(*twins.values())
+
+
+def compare_editions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of either edition, saying in ``cambio`` what happened to it.
+
+    The structs ``antes`` and ``despues`` hold the other columns, and are null where that edition
+    lacks the key. Each edition must have at most one row per key.
+    """
+    values = F.struct(*[quoted(name) for name in new.columns if name not in key])
+    both = join_on_key(
+        old.select(*key, values.alias("antes")),
+        new.select(*key, values.alias("despues")),
+        key,
+        "full",
+    )
+    change = (
+        F.when(F.isnull("antes"), INSERTED)
+        .when(F.isnull("despues"), DELETED)
+        .when(F.equal_null("antes", "despues"), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return both.select(*key, change.alias("cambio"), "antes", "despues")
