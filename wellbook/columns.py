@@ -1,4 +1,4 @@
-"""Names and types of the canonical columns.
+"""Names and types of the canonical columns, and helpers for tables that may lack some of them.
 
 The names are Spanish because the registry's files and the dashboards built on the published tables
 use them. The README has a glossary.
@@ -55,3 +55,16 @@ def in_standard_order(rows: DataFrame) -> DataFrame:
     """Put the canonical columns first, in their usual order, and passed-through ones after them."""
     passed = [name for name in rows.columns if name not in FACT_COLUMNS]
     return rows.selectExpr(*map(quoted, [*present(rows, *FACT_COLUMNS), *passed]))
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns (or all) computed here and not again later.
+
+    Spark pushes a filter down by copying into it the expressions behind its columns. For parsed
+    text that skips no data, repeats the parsing, and can grow the generated code past the size that
+    the JVM compiles. Nothing is pushed through a generator, and this one yields exactly one row.
+    """
+    held = ", ".join(map(quoted, names or rows.columns))
+    others = [quoted(name) for name in rows.columns if names and name not in names]
+    generated = rows.selectExpr(*others, f"inline(array(struct({held})))")
+    return generated.selectExpr(*map(quoted, rows.columns))

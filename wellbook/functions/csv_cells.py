@@ -26,23 +26,24 @@ _DELIMITED_CELL = '{d}((?:"[^"]*+")*+[^{d}]*+)'
 _ENDS_IN_OPEN_QUOTE = r'\A(?:(?:"[^"]*+")*+(?!")[^{d}]*+{d})*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
-def split_cells(record: Column, delimiter: Column) -> Column:
-    """The record's cells as written, quotes included."""
+def cell_count(record: Column, delimiter: Column) -> Column:
+    """The number of cells in a record."""
+    quote_aware = F.when(record.contains('"'), F.size(_written_cells(record, delimiter)))
+    delimiters = F.octet_length(record) - F.octet_length(F.replace(record, delimiter))
+    return quote_aware.otherwise(delimiters + 1)
 
-    def quote_aware(d: str) -> Column:
-        pattern = F.lit(_DELIMITED_CELL.format(d=d))
-        return F.regexp_extract_all(F.concat(F.lit(d), record), pattern, 1)
 
-    with_quotes = F.when(record.contains('"'), _by_delimiter(delimiter, quote_aware))
-    return with_quotes.otherwise(F.split(record, delimiter))
+def cell_values(record: Column, delimiter: Column) -> Column:
+    """The record's cells, unquoted but not trimmed, with null for a marker of a missing value."""
 
+    def unquoted(cell: Column) -> Column:
+        inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+        is_quoted = cell.startswith('"') & cell.endswith('"')
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-def cell_value(cell: Column) -> Column:
-    """The unquoted, untrimmed content of a cell; null if it is a marker for a missing value."""
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    is_quoted = cell.like('"%"')
-    text = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-    return F.when(~cell.isin(*MISSING_MARKERS, *map('"{}"'.format, MISSING_MARKERS)), text)
+    quote_aware = F.transform(_written_cells(record, delimiter), unquoted)
+    texts = F.when(record.contains('"'), quote_aware).otherwise(F.split(record, delimiter))
+    return F.transform(texts, lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
 
 
 def ends_in_open_quote(line: Column, delimiter: Column, starts_in_quote: bool) -> Column:
@@ -73,6 +74,16 @@ def header_goes_on(header: str) -> bool:
     return any(re.fullmatch(pattern, header) for pattern in patterns)
 
 
+def _written_cells(record: Column, delimiter: Column) -> Column:
+    """The record's cells with their quotes."""
+
+    def cells(d: str) -> Column:
+        pattern = F.lit(_DELIMITED_CELL.format(d=d))
+        return F.regexp_extract_all(F.concat(F.lit(d), record), pattern, 1)
+
+    return _by_delimiter(delimiter, cells)
+
+
 def _by_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
     # One branch per delimiter keeps each pattern a literal, which is compiled only once.
     return F.when(delimiter == SEMICOLON, build(SEMICOLON)).otherwise(build(COMMA))

@@ -6,9 +6,6 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
-
-from wellbook.functions.text import strip
 
 # A bare cast would also accept Java literals such as "30d" and "0x1p3".
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
@@ -22,12 +19,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def parse_number(raw: Column, data_type: DataType) -> Column:
-    """The finite double in a numeric or text column, or null if there is none."""
-    if isinstance(data_type, NumericType):
-        return finite(raw.cast("double"))
-    text = strip(raw.cast("string"))
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+def parse_number(text: Column) -> Column:
+    """The finite double that stripped text spells in decimal-point or exponent notation, or null."""
+    # The remainder turns an overflow into NaN and, unlike ``finite``, parses the text only once.
+    number = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_NUMBER), number)
 
 
 def or_zero(number: Column) -> Column:

@@ -9,9 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
-
-from wellbook.functions.text import strip
 
 FIRST_YEAR, LAST_YEAR = 1000, 9999
 SECONDS_PER_DAY = 86_400
@@ -23,16 +20,16 @@ _YEAR = "[1-9][0-9]{3}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _COMPACT = rf"\A{_YEAR}\d\d\z"
 _DASHED = rf"\A{_YEAR}-\d\d\z"
+_PARTS = rf"\A0*{_YEAR}-0*(?:1[0-2]|[1-9])\z"
 _FULL_DATE = rf"\A{_YEAR}(?:-\d\d-\d\d(?: {_TIME})?|/\d\d/\d\d)\z"
 
 
-def parse_period(raw: Column, extra_formats: Sequence[str] = ()) -> Column:
-    """The date that a period stands for, or null. Every value is judged on its own.
+def parse_period(text: Column, extra_formats: Sequence[str] = ()) -> Column:
+    """The date that a stripped period stands for, or null. Every value is judged on its own.
 
     ``yyyyMM`` and ``yyyy-MM`` give the month's first day. ``yyyy-MM-dd``, ``yyyy/MM/dd`` and
     ``yyyy-MM-dd HH:mm:ss`` keep their day. ``extra_formats`` are tried on whatever is left.
     """
-    text = strip(raw.cast("string"))
     iso_text = (
         F.when(text.rlike(_COMPACT), F.concat_ws("-", text.substr(1, 4), text.substr(5, 2)))
         .when(text.rlike(_DASHED), text)
@@ -43,19 +40,16 @@ def parse_period(raw: Column, extra_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso_text.try_cast("date"), *in_range)
 
 
-def period_format(raw: Column) -> Column:
-    """The family of a period that parses: ``compacto``, ``guion`` or ``libre``."""
-    text = strip(raw.cast("string"))
+def period_format(text: Column) -> Column:
+    """The family of a stripped period that parses: ``compacto``, ``guion`` or ``libre``."""
     compact = F.when(text.rlike(_COMPACT), "compacto")
     return compact.when(text.rlike(_DASHED), "guion").otherwise("libre")
 
 
-def parse_date_part(raw: Column, data_type: DataType) -> Column:
-    """A year or month number from an integer column, or from text that is all digits."""
-    if isinstance(data_type, IntegralType):
-        return raw.try_cast("int")
-    text = strip(raw.cast("string"))
-    return F.when(text.rlike(r"\A\d+\z"), text.try_cast("int"))
+def parse_date_parts(year: Column, month: Column) -> Column:
+    """``date_from_parts`` for stripped texts, which must be all digits."""
+    day = F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1))
+    return F.when(F.concat(year, F.lit("-"), month).rlike(_PARTS), day)
 
 
 def date_from_parts(year: Column, month: Column) -> Column:

@@ -37,14 +37,14 @@ def strip(text: Column) -> Column:
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def clean_text(text: Column) -> Column:
-    """Strip and upper-case, leaving accents and inner spaces alone. Null becomes ``NAN``."""
-    return F.coalesce(F.upper(strip(text)), F.lit(NULL_TEXT))
+def fold_case(stripped: Column) -> Column:
+    """Upper-case, leaving accents and inner spaces alone. Null becomes ``NAN``."""
+    return F.coalesce(F.upper(stripped), F.lit(NULL_TEXT))
 
 
-def clean_identifier(text: Column) -> Column:
-    """Strip an identifier, keeping its case and leading zeros. Empty text becomes null."""
-    return F.nullif(strip(text), F.lit(""))
+def clean_text(text: Column) -> Column:
+    """The form in which names are compared and grouped: stripped and case-folded."""
+    return fold_case(strip(text))
 
 
 def is_unstated(cleaned: Column) -> Column:

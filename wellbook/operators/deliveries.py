@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.operators.facts import deduplicate
+from wellbook.columns import REPORT_KEY
 from wellbook.operators.harmonize import canonical_names
 from wellbook.operators.normalize import with_all_report_columns
-from wellbook.operators.scope import filter_scope, source_row_counts
+from wellbook.operators.scope import in_scope
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
 from wellbook.sources.delivery import Delivery
@@ -42,14 +42,25 @@ def column_mapping(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFra
 def load_report(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:
     """Per file: its state, and its rows read, in scope, and left after deduplication."""
     reports = with_all_report_columns(delivery.reports(settings))
-    survivors = deduplicate(filter_scope(reports, settings.scope))
-    final = survivors.groupBy("source_rank").agg(F.count("*").alias("filas_finales"))
-    counts = source_row_counts(reports, settings.scope).join(final, "source_rank", "left")
+    scoped_key = F.when(in_scope(reports, settings.scope), F.struct(*REPORT_KEY))
+    # One row per file and key; the rows out of scope share the null key.
+    keys = reports.groupBy("source_rank", scoped_key.alias("key")).count()
+    is_kept, file_id = F.isnotnull("key"), F.col("source_rank")
+    wins = is_kept & (file_id == F.min(file_id).over(Window.partitionBy("key")))
+    counts = (
+        keys.withColumn("wins", wins)
+        .groupBy(file_id.alias("file_id"))
+        .agg(
+            F.sum("count").alias("filas_leidas"),
+            F.sum(F.when(is_kept, F.col("count"))).alias("filas_en_alcance"),
+            F.count_if("wins").alias("filas_finales"),
+        )
+    )
     files = small_table(
         reports.sparkSession,
         [(file.file_id, file.name, delivery.skipped.get(file.file_id)) for file in delivery.files],
         "file_id bigint, file_name string, estado string",
     )
     state = F.when(F.col("filas_en_alcance") > 0, LOADED).otherwise(OUT_OF_SCOPE)
-    report = files.join(counts.withColumnRenamed("source_rank", "file_id"), "file_id", "left")
+    report = files.join(counts, "file_id", "left")
     return report.fillna(0).withColumn("estado", F.coalesce("estado", state))

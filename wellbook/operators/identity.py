@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellbook.columns import computed_once
 from wellbook.functions.periods import index_of
 from wellbook.functions.text import clean_text, is_unstated, skeleton
 from wellbook.operators.components import components_by_shared_key
@@ -26,12 +27,9 @@ def label_crosswalk(reports: DataFrame, filings: DataFrame) -> DataFrame:
     """
     label = F.col("sigla")
     is_label = label.rlike("[0-9]") & label.rlike("[A-Za-z]")
-    labelled = reports.select(
-        "row_ord",
-        clean_text(F.col("pozo_id")).alias("sigla"),
-        "fecha",
-        index_of(F.col("fecha")).alias("month"),
-    ).where(is_label & F.col("fecha").isNotNull())
+    keys = computed_once(reports.select("row_ord", F.upper("pozo_id").alias("sigla"), "fecha"))
+    dated = keys.withColumn("month", index_of(F.col("fecha")))
+    labelled = dated.where(is_label & F.col("fecha").isNotNull())
 
     carriers = filings.select(clean_text(label).alias("sigla"), "month", "idpozo", "row_ord")
     questions = labelled.select("sigla", "month", F.lit(True).alias("asked"))

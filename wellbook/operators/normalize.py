@@ -7,56 +7,96 @@ cell was empty" (``NAN`` for text, 0 for volumes), which the play filter relies
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from wellbook.columns import (
     DIMENSIONS,
     MEASURES,
     PERIOD_PARTS,
+    RECOGNISED,
     REPORT_TYPES,
     in_standard_order,
     present,
     quoted,
 )
-from wellbook.functions.numbers import or_zero, parse_number
-from wellbook.functions.periods import date_from_parts, parse_date_part, parse_period
-from wellbook.functions.text import clean_identifier, clean_text
+from wellbook.functions.numbers import finite, or_zero, parse_number
+from wellbook.functions.periods import date_from_parts, parse_date_parts, parse_period
+from wellbook.functions.text import fold_case, strip
 from wellbook.settings import DEFAULTS, Settings
 
+# The columns that a source may deliver as numbers rather than text.
+_NUMERIC = {
+    **dict.fromkeys(("pozo_id", "anio", "mes_num"), IntegralType),
+    **dict.fromkeys(MEASURES, NumericType),
+}
 
-def normalize(
-    source: DataFrame,
-    settings: Settings = DEFAULTS,
-    provided: Mapping[str, Column] | None = None,
-) -> DataFrame:
+
+def normalize(source: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn a harmonised source into reports: a well, a date, clean texts and numeric volumes.
 
     Columns that the source lacks stay absent, and unrecognised ones are passed through.
+    """
+    return parse_cells(strip_cells(source), settings)
+
+
+def parse_cells(
+    source: DataFrame, settings: Settings = DEFAULTS, null_means_absent: bool = False
+) -> DataFrame:
+    """After ``strip_cells``: the rest of ``normalize``.
 
-    Args:
-        source: Rows with canonical column names, ``source_rank`` and ``row_ord``.
-        settings: Supplies the extra period formats.
-        provided: For a table that mixes files with different headers: per column that only some
-            files have, whether the row's file is one of them.
+    ``null_means_absent`` is for rows from files with different headers, in which a null says that
+    the row's file has no such column. It then stays null.
     """
-    provided = provided or {}
-    types = {field.name: field.dataType for field in source.schema}
+    is_text = {name: kind == "string" for name, kind in source.dtypes}
     cleaned = {
-        name: _cleaned(name, types[name])
+        name: _cleaned(name, is_text[name], null_means_absent)
         for name in present(source, "pozo_id", *DIMENSIONS, *MEASURES)
     }
-    for name in cleaned.keys() & provided.keys():
-        cleaned[name] = F.when(provided[name], cleaned[name])
-    if (day := _report_date(types, settings, provided)) is not None:
+    if (day := report_date(source, settings, null_means_absent)) is not None:
         cleaned["fecha"] = day
     return source.withColumns(cleaned).drop(*PERIOD_PARTS)
 
 
+def strip_cells(source: DataFrame) -> DataFrame:
+    """Make each recognised column stripped text, unless it already holds the numbers it should.
+
+    This is a step of its own because parsing refers to a cell several times. Stripping inside each
+    reference would make the generated code too long for the JVM to compile.
+    """
+    stripped = {
+        field.name: _stripped(field.name)
+        for field in source.schema
+        if field.name in RECOGNISED and not isinstance(field.dataType, _NUMERIC.get(field.name, ()))
+    }
+    return source.withColumns(stripped)
+
+
+def measure_value(name: str, is_text: bool) -> Column:
+    """After ``strip_cells``: the finite number in a measure, or null."""
+    return parse_number(F.col(name)) if is_text else finite(F.col(name).cast("double"))
+
+
+def report_date(
+    source: DataFrame, settings: Settings = DEFAULTS, null_means_absent: bool = False
+) -> Column | None:
+    """After ``strip_cells``: the date from the period if there is one, else from year and month."""
+    types = dict(source.dtypes)
+    from_parts = None
+    if "anio" in types and "mes_num" in types:
+        from_parts = _parts_date("string" in (types["anio"], types["mes_num"]))
+    if "periodo" not in types:
+        return from_parts
+    from_period = _period_date(settings.extra_period_formats)
+    if null_means_absent:
+        return F.when(F.isnotnull("periodo"), from_period).otherwise(from_parts)
+    return from_period
+
+
 def union_reports(sources: Sequence[DataFrame]) -> DataFrame:
     """Stack normalised sources by column name; a column that a source lacks is null on its rows.
 
@@ -86,15 +126,22 @@ def with_all_report_columns(reports: DataFrame) -> DataFrame:
     return in_standard_order(reports.withColumns(nulls))
 
 
+# Sources share most of their columns, so each expression below is built once and reused.
+
+
 @lru_cache
-def _cleaned(name: str, data_type: DataType) -> Column:
-    """The cleaning of one canonical column, built once for all the sources that share it."""
-    if name in MEASURES:
-        return or_zero(parse_number(F.col(name), data_type))
-    text = F.col(name).cast("string")
+def _stripped(name: str) -> Column:
+    return strip(F.col(name).cast("string"))
+
+
+@lru_cache
+def _cleaned(name: str, is_text: bool, keep_null: bool) -> Column:
     if name in DIMENSIONS:
-        return clean_text(text)
-    return text if isinstance(data_type, IntegralType) else clean_identifier(text)
+        return F.upper(name) if keep_null else fold_case(F.col(name))
+    if name in MEASURES:
+        volume = or_zero(measure_value(name, is_text))
+        return F.when(F.isnotnull(name), volume) if keep_null else volume
+    return F.nullif(name, F.lit("")) if is_text else F.col(name).cast("string")
 
 
 @lru_cache
@@ -102,17 +149,9 @@ def _period_date(extra_formats: tuple[str, ...]) -> Column:
     return parse_period(F.col("periodo"), extra_formats)
 
 
-def _report_date(
-    types: Mapping[str, DataType], settings: Settings, provided: Mapping[str, Column]
-) -> Column | None:
-    """The date from the period where the source has one, otherwise from year and month."""
-    from_parts = None
-    if "anio" in types and "mes_num" in types:
-        year, month = (parse_date_part(F.col(name), types[name]) for name in ("anio", "mes_num"))
-        from_parts = date_from_parts(year, month)
-    if "periodo" not in types:
-        return from_parts
-    from_period = _period_date(settings.extra_period_formats)
-    if "periodo" in provided:
-        return F.when(provided["periodo"], from_period).otherwise(from_parts)
-    return from_period
+@lru_cache
+def _parts_date(is_text: bool) -> Column:
+    year, month = F.col("anio"), F.col("mes_num")
+    if is_text:
+        return parse_date_parts(year.cast("string"), month.cast("string"))
+    return date_from_parts(year, month)

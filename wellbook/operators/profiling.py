@@ -11,12 +11,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
 
 from wellbook.columns import DIMENSIONS, MEASURES, present
-from wellbook.functions.numbers import parse_number, total
-from wellbook.functions.periods import date_from_parts, parse_date_part, parse_period, period_format
-from wellbook.functions.text import clean_text, strip
+from wellbook.functions.numbers import total
+from wellbook.functions.periods import period_format
+from wellbook.functions.text import clean_text
+from wellbook.operators.normalize import measure_value, report_date, strip_cells
 from wellbook.settings import DEFAULTS, Settings
 
 
@@ -27,7 +27,7 @@ def period_parsing(sources: Mapping[str, DataFrame], settings: Settings = DEFAUL
         for name, source in sources.items()
         if (parsed := _period_spellings(source, settings)) is not None
     ]
-    label = F.coalesce("periodo", F.lit("")).alias("periodo")
+    label = F.coalesce("written", F.lit("")).alias("periodo")
     family = F.when(F.isnull("fecha"), "invalido").otherwise(F.col("formato")).alias("formato")
     grouped = _stack(spellings).groupBy("fuente", label, family, "fecha")
     return grouped.agg(F.sum("count").alias("registros"))
@@ -37,12 +37,14 @@ def measure_coercion(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per named source and measure, how many cells are positive, zero, negative, blank or junk."""
     cells = []
     for name, source in sources.items():
+        stripped = strip_cells(source)
         measures = [
-            _inspect_measure(measure, source.schema[measure].dataType)
-            for measure in present(source, *MEASURES)
+            _inspect_measure(measure, is_text=kind == "string")
+            for measure, kind in stripped.dtypes
+            if measure in MEASURES
         ]
         if measures:
-            cells.append(source.select(F.lit(name).alias("fuente"), F.inline(F.array(*measures))))
+            cells.append(stripped.select(F.lit(name).alias("fuente"), F.inline(F.array(*measures))))
     value = F.col("value")
     kind = (
         F.when(value > 0, "positivo")
@@ -89,33 +91,20 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 def _period_spellings(source: DataFrame, settings: Settings) -> DataFrame | None:
     if "periodo" in source.columns:
-        raw = F.col("periodo")
-        return source.groupBy(raw).count().select(
-            raw.cast("string").alias("periodo"),
-            period_format(raw).alias("formato"),
-            parse_period(raw, settings.extra_period_formats).alias("fecha"),
-            "count",
-        )
-    names = ["anio", "mes_num"]
-    if present(source, *names) != names:
+        names, family = ["periodo"], period_format(F.col("periodo"))
+        written = F.col("periodo").cast("string")
+    elif {"anio", "mes_num"} <= set(source.columns):
+        names, family = ["anio", "mes_num"], F.lit("partes")
+        year, month = (F.col(name).cast("string") for name in names)
+        written = F.concat(year, F.lit("-"), month)
+    else:
         return None
-    year, month = (F.col(name).cast("string") for name in names)
-    parts = [parse_date_part(F.col(name), source.schema[name].dataType) for name in names]
-    return source.groupBy(*names).count().select(
-        F.concat(year, F.lit("-"), month).alias("periodo"),
-        F.lit("partes").alias("formato"),
-        date_from_parts(*parts).alias("fecha"),
-        "count",
-    )
+    spellings = strip_cells(source.groupBy(*names).count().withColumn("written", written))
+    day = report_date(spellings, settings)
+    return spellings.select("written", family.alias("formato"), day.alias("fecha"), "count")
 
 
-def _inspect_measure(name: str, data_type: DataType) -> Column:
-    raw = F.col(name)
-    is_blank = raw.isNull()
-    if not isinstance(data_type, NumericType):
-        is_blank |= strip(raw.cast("string")) == ""
-    return F.struct(
-        F.lit(name).alias("medida"),
-        parse_number(raw, data_type).alias("value"),
-        is_blank.alias("is_blank"),
-    )
+def _inspect_measure(name: str, is_text: bool) -> Column:
+    is_blank = F.isnull(name) | (F.col(name) == "") if is_text else F.isnull(name)
+    value = measure_value(name, is_text)
+    return F.struct(F.lit(name).alias("medida"), value.alias("value"), is_blank.alias("is_blank"))

@@ -139,7 +139,7 @@ def run_checks(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     for name, count, share, severity, _ in results:
         if count:
             log.warning("Check %s (%s) found %d cases, %s%% of rows", name, severity, count, share)
-    return small_table(facts.sparkSession, results, report.schema.toDDL())
+    return small_table(facts.sparkSession, results, report.schema.toDDL()).coalesce(1)
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

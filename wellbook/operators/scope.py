@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellbook.columns import REPORT_KEY, computed_once, present
 from wellbook.functions.numbers import total
 from wellbook.functions.text import is_unstated
 from wellbook.settings import Scope
@@ -35,8 +36,10 @@ def in_scope(reports: DataFrame, scope: Scope) -> Column:
 
 
 def filter_scope(reports: DataFrame, scope: Scope) -> DataFrame:
-    """Keep the reports that belong to the play."""
-    return reports.where(in_scope(reports, scope))
+    """Keep the reports that belong to the play. Only those have their well and date parsed."""
+    kept = reports.where(in_scope(reports, scope))
+    key = present(reports, *REPORT_KEY)
+    return computed_once(kept, *key) if key else kept
 
 
 def source_row_counts(reports: DataFrame, scope: Scope) -> DataFrame:

@@ -14,7 +14,7 @@ from wellbook.settings import Settings
 from wellbook.sources.delivery import Delivery
 from wellbook.sources.rules import load_company_rules, load_spellings
 from wellbook.sources.tables import Source, harmonized_source, read_reports
-from wellbook.storage.files import join
+from wellbook.storage.files import join, literal
 
 # The settings for the registry's edition of mid-2026.
 EDITION = Settings(as_of=date(2026, 6, 30))
@@ -62,7 +62,7 @@ class Registry:
 
     def table(self, name: str) -> DataFrame:
         """One table as it was delivered."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal(self._path(name)))
 
     def with_company_rules(self) -> Registry:
         """The registry with the rules of its ``company_rules`` table, unless it was given some."""

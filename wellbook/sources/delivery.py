@@ -14,11 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.columns import RECOGNISED
-from wellbook.functions.csv_cells import cell_value, detect_delimiter, header_cells, split_cells
-from wellbook.functions.text import strip
+from wellbook.columns import DIMENSIONS, FILE_ORDER, RECOGNISED, computed_once
+from wellbook.functions.csv_cells import cell_count, cell_values, detect_delimiter, header_cells
+from wellbook.functions.text import NULL_TEXT, strip
 from wellbook.operators.harmonize import canonical_names, distinct_names, tidy_name
-from wellbook.operators.normalize import normalize
+from wellbook.operators.normalize import parse_cells, strip_cells
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import collect_bounded, small_table
 from wellbook.storage.csv_table import BYTE_ORDER_MARK
@@ -30,9 +30,6 @@ MAX_FILES = 100_000
 
 INCOMPLETE, EMPTY, MALFORMED = "incompleto", "vacio", "malformado"
 
-# Header names are stripped, so none of them can clash with this one.
-_POSITIONS = " positions"
-
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -90,7 +87,8 @@ class Delivery:
         the other records can no longer be trusted either.
         """
         readable = [file for file in self.files if file.is_readable]
-        widths = self._cells(readable).groupBy("file_id").agg(F.max(F.size("cells")))
+        width = cell_count(F.col("record_text"), F.col("separador"))
+        widths = self._records_of(readable).groupBy("file_id").agg(F.max(width))
         widest = dict(collect_bounded(widths, MAX_FILES, "files in one delivery"))
         reasons = {}
         for file in self.files:
@@ -106,13 +104,9 @@ class Delivery:
 
     def scan(self) -> DataFrame:
         """The accepted files' records with their delimiter, column names and cell values."""
-        headers = [(file.file_id, file.columns) for file in self.accepted]
-        rows = self._cells(self.accepted).join(
-            self._per_file(headers, "columnas array<string>"), "file_id"
-        )
         padding = F.array_repeat(F.lit(None).cast("string"), F.size("columnas") - F.size("cells"))
-        values = F.concat(F.transform("cells", cell_value), padding)
-        return rows.select("record_id", "file_id", "separador", "columnas", values.alias("valores"))
+        values = F.concat("cells", padding).alias("valores")
+        return self._cells().select("record_id", "file_id", "separador", "columnas", values)
 
     def reports(self, settings: Settings = DEFAULTS) -> DataFrame:
         """The accepted files' records as normalised reports.
@@ -124,23 +118,21 @@ class Delivery:
             for file in self.accepted
         }
         names = list(dict.fromkeys(name for header in headers.values() for name in header))
-        positions = [
-            (file_id, [header.index(name) if name in header else None for name in names])
-            for file_id, header in headers.items()
-        ]
-        rows = self._cells(self.accepted).join(
-            self._per_file(positions, "positions array<int>"), "file_id"
+        positions = small_table(
+            self.records.sparkSession,
+            [
+                (file_id, *[header.index(name) if name in header else None for name in names])
+                for file_id, header in headers.items()
+            ],
+            "file_id bigint" + "".join(f", position_{index} int" for index in range(len(names))),
         )
-        position = {name: F.get("positions", index) for index, name in enumerate(names)}
-        values = [cell_value(F.get("cells", position[name])) for name in names]
-        harmonized = rows.select("file_id", "record_id", "positions", *values)
-        harmonized = harmonized.toDF("source_rank", "row_ord", _POSITIONS, *names)
-        provided = {
-            name: F.get(_POSITIONS, index).isNotNull()
-            for index, name in enumerate(names)
-            if name in RECOGNISED
-        }
-        return normalize(harmonized, settings, provided).drop(_POSITIONS)
+        rows = self._cells().join(F.broadcast(positions), "file_id")
+        picks = [_pick(name, index) for index, name in enumerate(names)]
+        harmonized = rows.selectExpr("file_id", "record_id", *picks).toDF(*FILE_ORDER, *names)
+        # Picking, stripping and parsing every column of every dialect is too much for one method
+        # of generated code, so each step gets its own.
+        stripped = computed_once(strip_cells(computed_once(harmonized)))
+        return parse_cells(stripped, settings, null_means_absent=True)
 
     def _fault(self, file: LandedFile, widest_record: int | None) -> str | None:
         if not file.is_complete:
@@ -151,18 +143,30 @@ class Delivery:
             return EMPTY
         return MALFORMED if widest_record > len(file.columns) else None
 
-    def _cells(self, files: Sequence[LandedFile]) -> DataFrame:
-        """The non-blank records of ``files``, split into cells."""
-        delimiters = [(file.file_id, file.delimiter) for file in files]
-        text = F.col("record_text")
-        rows = self.records.where(strip(text) != "").join(
-            self._per_file(delimiters, "separador string"), "file_id"
+    def _records_of(self, files: Sequence[LandedFile]) -> DataFrame:
+        """The non-blank records of ``files``, each with its file's delimiter and column names."""
+        headers = small_table(
+            self.records.sparkSession,
+            [(file.file_id, file.delimiter, file.columns) for file in files],
+            "file_id bigint, separador string, columnas array<string>",
         )
-        # Behind a generator the split runs once per record. As a plain column it would be copied
-        # into every filter that Spark pushes down.
-        cells = F.explode(F.array(split_cells(text, F.col("separador"))))
-        return rows.select("file_id", "record_id", "separador", cells.alias("cells"))
-
-    def _per_file(self, rows: Sequence[tuple], schema: str) -> DataFrame:
-        spark = self.records.sparkSession
-        return F.broadcast(small_table(spark, rows, f"file_id bigint, {schema}"))
+        non_blank = self.records.where(strip(F.col("record_text")) != "")
+        return non_blank.join(F.broadcast(headers), "file_id")
+
+    def _cells(self) -> DataFrame:
+        cells = cell_values(F.col("record_text"), F.col("separador"))
+        return self._records_of(self.accepted).withColumn("cells", cells)
+
+
+def _pick(name: str, index: int) -> str:
+    """SQL for one column's cell.
+
+    In a recognised column, null is kept for files that lack the column, and a missing cell becomes
+    a text that normalises as a null would.
+    """
+    position = f"position_{index}"
+    cell = f"get(cells, {position})"
+    if name not in RECOGNISED:
+        return cell
+    stand_in = NULL_TEXT if name in DIMENSIONS else ""
+    return f"if({position} IS NULL, NULL, coalesce({cell}, '{stand_in}'))"

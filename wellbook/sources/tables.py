@@ -16,12 +16,12 @@ from wellbook.errors import MissingColumnsError, NoDataError, first_line
 from wellbook.operators.harmonize import harmonize
 from wellbook.operators.normalize import normalize, union_reports
 from wellbook.settings import DEFAULTS, Settings
-from wellbook.storage.files import Files, join
+from wellbook.storage.files import Files, join, literal
 
 log = logging.getLogger(__name__)
 
 _CACHE_MARKER = "_LANDED"
-_READ_ERRORS = (AnalysisException, Py4JJavaError, MissingColumnsError)
+_READ_ERRORS = (FileNotFoundError, AnalysisException, Py4JJavaError, MissingColumnsError)
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Source:
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they were delivered."""
         reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(self.path)
+        return reader.parquet(literal(self.path))
 
 
 def harmonized_source(rows: DataFrame, rank: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,9 +69,11 @@ def read_available_reports(
     Raises:
         NoDataError: If no source can be opened.
     """
+    files = Files(spark)
     readable, skipped = [], {}
     for source in sources:
         try:
+            files.require(source.path)
             readable.append(_read(spark, source, settings))
         except _READ_ERRORS as error:
             skipped[source.name] = first_line(error)
@@ -94,6 +96,7 @@ def cache_source(spark: SparkSession, source: Source, cache_folder: str) -> Sour
         log.info("Reusing cached source %s", source.name)
         return cached
     try:
+        files.require(source.path)
         rows = source.read(spark)
     except _READ_ERRORS:
         return source

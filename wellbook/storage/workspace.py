@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.errors import WellbookError
-from wellbook.storage.files import Files, join
+from wellbook.storage.files import Files, join, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = join(Files(spark).make_transient_folder(shared_folder(spark)), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 @functools.cache
