@@ -15,7 +15,8 @@ from importlib.resources import files
 
 # Shorthands that the files may use. Their arguments must not contain parentheses or commas.
 _SHORTHANDS = {
-    r"CLEAN\(([^()]+)\)": r"coalesce(upper(STRIP(\1)), 'NAN')",
+    # DuckDB upper-cases one character at a time, whereas Unicode's full mapping expands the ß.
+    r"CLEAN\(([^()]+)\)": r"coalesce(upper(replace(STRIP(\1), 'ß', 'SS')), 'NAN')",
     r"STRIP\(([^()]+)\)": r"regexp_replace(\1, '^[SPACES]+|[SPACES]+$', '', 'g')",
     r"FINITE\(([^()]+)\)": r"CASE WHEN isfinite(\1) THEN \1 END",
     r"ROUND_TENTH\(([^()]+)\)": r"round_even(round(\1 * 1e7) / 1e6, 0) / 10",

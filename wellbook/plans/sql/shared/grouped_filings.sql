@@ -1,0 +1,2 @@
+-- uses: filings as named_rows, name_groups
+SELECT f.*, empresa_grupo FROM named_rows f JOIN name_groups ON name = empresa

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,7 @@ def export_table(
     """Build one table and write it as CSV, measuring the rows on their way to the files."""
     rows = table.sorted_rows(facts, settings)
     written = Observation()
-    write_csv_table(rows.observe(written, *_measures(table)), folder, table.name)
+    write_csv_table(rows.observe(written, *_measures(table, rows.schema)), folder, table.name)
     measured = written.get
     log.info("Wrote %s: %d rows", table.name, measured["filas"])
     return TableOutcome(table.name, measured["filas"], measured["control"], rows.schema)
@@ -142,7 +142,7 @@ def audit_export(
     schemas = {outcome.name: outcome.schema for outcome in report.tables if not outcome.error}
     audits = [
         read_csv_table(spark, report.folder, table.name, schemas[table.name]).agg(
-            F.lit(table.name).alias("tabla"), *_measures(table)
+            F.lit(table.name).alias("tabla"), *_measures(table, schemas[table.name])
         )
         for table in tables
         if table.name in schemas
@@ -150,5 +150,7 @@ def audit_export(
     return reduce(DataFrame.union, audits)
 
 
-def _measures(table: PublishedTable):
-    return F.count("*").alias("filas"), total(F.col(table.control).cast("double")).alias("control")
+def _measures(table: PublishedTable, schema: StructType) -> tuple[Column, Column]:
+    """The row count and the control sum, which is 0 if no source provides its column."""
+    control = F.col(table.control) if table.control in schema.names else F.lit(None)
+    return F.count("*").alias("filas"), total(control.cast("double")).alias("control")

@@ -41,6 +41,12 @@ class Source:
         reader = spark.read.schema(self.schema) if self.schema else spark.read
         return reader.parquet(literal(self.path))
 
+    def check(self, spark: SparkSession) -> None:
+        """Raise an error unless the table exists and each of its files ends in a valid footer."""
+        if not Files(spark).exists(self.path):
+            raise FileNotFoundError(f"{self.path} does not exist")
+        spark.read.parquet(literal(self.path), mergeSchema=True)
+
 
 def harmonized_source(rows: DataFrame, rank: int, settings: Settings = DEFAULTS) -> DataFrame:
     """A source's rows, batch or streaming, with canonical names and their ``source_rank``."""
@@ -69,11 +75,10 @@ def read_available_reports(
     Raises:
         NoDataError: If no source can be opened.
     """
-    files = Files(spark)
     readable, skipped = [], {}
     for source in sources:
         try:
-            files.require(source.path)
+            source.check(spark)
             readable.append(_read(spark, source, settings))
         except _READ_ERRORS as error:
             skipped[source.name] = first_line(error)
@@ -96,11 +101,10 @@ def cache_source(spark: SparkSession, source: Source, cache_folder: str) -> Sour
         log.info("Reusing cached source %s", source.name)
         return cached
     try:
-        files.require(source.path)
-        rows = source.read(spark)
+        source.check(spark)
     except _READ_ERRORS:
         return source
-    rows.write.mode("overwrite").parquet(cached.path)
+    source.read(spark).write.mode("overwrite").parquet(cached.path)
     files.write_text(marker, source.path)
     return cached
 

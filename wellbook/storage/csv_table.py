@@ -16,6 +16,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

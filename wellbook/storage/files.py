@@ -47,11 +47,6 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
-    def require(self, path: str) -> None:
-        """Raise ``FileNotFoundError`` unless ``path`` exists."""
-        if not self.exists(path):
-            raise FileNotFoundError(f"{path} does not exist")
-
     def list(self, folder: str) -> list[Entry]:
         """A folder's entries by name, without those that Spark treats as hidden."""
         system, target = self._resolve(folder)

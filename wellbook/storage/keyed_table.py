@@ -58,7 +58,7 @@ class KeyedTable:
     ) -> None:
         self.key = list(key)
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._declared_schema = schema
         self._partition_by = partition_by
         self._compact_after = compact_after
@@ -74,7 +74,7 @@ class KeyedTable:
         snapshot, change_sets = self._state(version)
         if not snapshot and not change_sets:
             if not self._declared_schema:
-                raise NoDataError(f"nothing is stored in {self._folder}")
+                raise NoDataError(f"nothing is stored in {self.folder}")
             return small_table(self._spark, [], self._declared_schema)
         schema = self._schema((change_sets or [snapshot])[-1])
         if not change_sets:
@@ -153,10 +153,10 @@ class KeyedTable:
             self.replace(self.read(), version)
 
     def _path(self, kind: str, version: int) -> str:
-        return join(self._folder, kind, f"{_VERSION}={version}")
+        return join(self.folder, kind, f"{_VERSION}={version}")
 
     def _committed(self, kind: str) -> list[_Folder]:
-        names = self._files.marked_folders(join(self._folder, kind), _MARKER)
+        names = self._files.marked_folders(join(self.folder, kind), _MARKER)
         versions = sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
         return [_Folder(version, self._path(kind, version)) for version in versions]
 
@@ -186,5 +186,5 @@ class KeyedTable:
 
     def _read_changes(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
         marked = StructType(list(schema)).add(CHANGE, "string").add(_VERSION, "long")
-        reader = self._spark.read.schema(marked).option("basePath", join(self._folder, _CHANGES))
+        reader = self._spark.read.schema(marked).option("basePath", join(self.folder, _CHANGES))
         return reader.parquet(*[literal(folder.path) for folder in folders])
