@@ -56,8 +56,8 @@ NOTES = [None] * 6 + [
     *['\\"', '"', '""', "#hash", "NA", "null", f"{BOM}mark", "\n", "x" * 9000 + "\n\n" + "y"],
 ]
 CSV_HEADERS = [
-    f"{BOM}idpozo,sigla,empresa,cuenca,formacion,tipo_recurso,yacimiento,anio,mes,prod_pet,prod_gas,"
-    "prod_agua,nota",
+    f"{BOM}idpozo,sigla,empresa,cuenca,formacion,tipo_recurso,yacimiento,anio,mes,prod_pet,"
+    "prod_gas,prod_agua,nota",
     f" ID_POZO ;Operadora{NBSP};Cuenca;TipoRecurso;Campo;Periodo;Petroleo;Gas;Agua;nota, b, c",
     '"AÑO";"MES";"IDPOZO";"EMPRESA";"FORMACIÓN";"YAC";"GAS";"PET_M3";"no""ta.`x`"',
     "pozoid,periodo,fecha,anio,mes,petroleo,petroleo,gas,boe,,row_ord,provincia",
@@ -128,8 +128,8 @@ class _Maker:
                 company = self.rarely(COMPANIES, company, 0.15)
                 volumes = [self.rarely(VOLUMES, volume, 0.4) for volume in volumes]
                 if self.rng.random() < 0.9 and month != 2023 * 12 + 6:
-                    copies = self.pick([1, 1, 1, 2])
-                    rows += [self.filing(well, month, company, field, volumes) for _ in range(copies)]
+                    for _ in range(self.pick([1, 1, 1, 2])):
+                        rows.append(self.filing(well, month, company, field, volumes))
         hot_key = (7, 2024 * 12, "ALFA S.A.", "Loma A", [10.0, 40.0, 15.0])
         return rows + [self.filing(*hot_key) for _ in range(len(rows) // 2)]
 
@@ -163,8 +163,9 @@ class _Maker:
         periods = [f"{year}{month:02d}", f" {year}-{month:02d}{NBSP}", f"{year}/{month:02d}/01"]
         periods += [f"{year}-{month:02d}-28", f"{year}-{month:02d}-01 23:59:59"]
         well = self.rng.randrange(20)
+        odd_ids = [f" {well}", f"0{well}", f"P-{well}", f"q-{well + 30}", "", None]
         choices = {
-            "pozo_id": [str(well)] * 6 + [f" {well}", f"0{well}", f"P-{well}", f"q-{well + 30}", "", None],
+            "pozo_id": [str(well)] * 6 + odd_ids,
             "periodo": [self.rarely(BAD_PERIODS + RARE_PERIODS, self.pick(periods), 0.25)],
             "anio": [str(year)] * 9 + [f" {year} ", f"{year}.0", "24", "9" * 30, None],
             "mes_num": [str(month)] * 9 + [f"0{month}", "+1", "13", "123", None],

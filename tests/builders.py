@@ -61,11 +61,11 @@ def history(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return _table(spark, rows, _HISTORY_DEFAULTS, SCHEMAS["prod_history"])
 
 
-def oil_series(well: int, volumes, first_year: int = 2020, **others) -> list[dict]:
+def oil_series(well: int, volumes, first_year: int = 2020) -> list[dict]:
     """Historical rows for consecutive months from January; a volume of None skips its month."""
     return [
-        {"idpozo": well, "anio": first_year + age // 12, "mes": age % 12 + 1, "prod_pet": float(oil)}
-        | others
+        {"idpozo": well, "anio": first_year + age // 12, "mes": age % 12 + 1}
+        | {"prod_pet": float(oil)}
         for age, oil in enumerate(volumes)
         if oil is not None
     ]

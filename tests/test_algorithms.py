@@ -1,6 +1,7 @@
 """The distributed building blocks against brute force, on random made-up input."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -34,13 +35,12 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, monkeypatch):
     edges = [(node, node + 1) for node in range(500)]
     edges += [(1000, spoke) for spoke in range(1001, 1300)]
     edges += [(-rng.randrange(1, 300), -rng.randrange(1, 300)) for _ in range(140)] + [(9999, 9999)]
-    steps = []
-    materialize = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    materialize = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", materialize)
 
     found = components.connected_components(small_table(spark, edges, "a bigint, b bigint"))
     assert grouped(found.collect()) == merged([{a, b} for a, b in edges if a != b])
-    assert len(steps) < 40
+    assert materialize.call_count < 40
 
 
 def test_name_clusters_miss_no_link(spark):

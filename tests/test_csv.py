@@ -113,7 +113,7 @@ def test_a_new_spelling_needs_only_a_setting(spark, tmp_path):
     assert rows_of(reports.select("pozo_id", "petroleo_m3", "extra")) == [("7", 1.5, " x")]
 
 
-def test_an_archived_delivery_reads_the_same_from_its_files(spark, spark_conf, awkward_dir, tmp_path):
+def test_an_archive_reads_the_same_from_its_files(spark, spark_conf, awkward_dir, tmp_path):
     spark_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     archived = Registry(spark, awkward_dir).delivery()
     lay_out(archived, str(tmp_path))

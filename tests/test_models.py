@@ -1,4 +1,4 @@
-"""The models against brute force and held-out data, and their independence of what they must not see."""
+"""The models against brute force and held-out data, and checks that no label leaks into them."""
 
 from datetime import date
 
@@ -55,7 +55,8 @@ def test_effects_equal_a_dense_ridge_regression(spark, data_dir):
     starts = months[months.oil_age == 0].set_index("idpozo").loc[y.index]
     factors = pd.DataFrame({"cohorte": starts.anio.astype(str), "yacimiento": starts.yacimiento})
     design = pd.get_dummies(factors, prefix_sep="=", dtype=float)
-    effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (y - y.mean()))
+    penalised = design.T @ design + np.eye(design.shape[1])
+    effects = np.linalg.solve(penalised, design.T @ (y - y.mean()))
     expected = [
         (*name.split("=", 1), int(design[name].sum()), float(np.exp(effect)))
         for name, effect in zip(design.columns, effects, strict=True)
@@ -85,7 +86,8 @@ def test_decline_fits_are_as_good_as_a_dense_grid(spark, data_dir):
 def test_a_noiseless_curve_is_recovered(spark):
     oil = [300.0, *(900 / (1 + 0.8 * 0.25 * t) ** (1 / 0.8) for t in range(60))]
     oil[20], oil[21] = None, 0
-    fit = decline.hyperbolic_decline_fit(builders.months(spark, builders.oil_series(1, oil))).first()
+    months = builders.months(spark, builders.oil_series(1, oil))
+    fit = decline.hyperbolic_decline_fit(months).first()
     assert (fit.fecha_pico, fit.puntos) == (date(2020, 2, 1), 58)
     assert (fit.qi, fit.di, fit.b) == pytest.approx((900, 0.25, 0.8), rel=1e-3)
 
@@ -247,7 +249,8 @@ def test_the_recovery_range_covers_oil_that_was_held_back(spark, large_dir):
     wells["actual"] = later.groupby("idpozo").oil.sum()
     for method in (decline.OWN_CURVE, decline.COHORT_CURVE):
         group = wells[(wells.metodo == method) & (wells.remanente_p90_m3 > 0)].fillna({"actual": 0})
-        assert 0.7 < group.actual.between(group.remanente_p10_m3, group.remanente_p90_m3).mean() < 0.9
+        covered = group.actual.between(group.remanente_p10_m3, group.remanente_p90_m3)
+        assert 0.7 < covered.mean() < 0.9
         assert 0.4 < (group.actual < group.remanente_p50_m3).mean() < 0.6
 
 

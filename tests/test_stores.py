@@ -109,7 +109,7 @@ def test_a_load_with_nothing_in_scope_keeps_the_stored_table(spark, loaded):
     assert loaded.read().count() == 4
 
 
-def test_the_monthly_table_catches_up_after_a_stop_or_a_reload(spark, loaded, tmp_path, monkeypatch):
+def test_the_monthly_table_catches_up_after_a_stop_or_reload(spark, loaded, tmp_path, monkeypatch):
     monthly = stores.monthly_store(spark, str(tmp_path))
     stores.refresh_monthly_production(monthly, loaded)
     stores.merge_reissue(loaded, reissue(spark), 2)

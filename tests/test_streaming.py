@@ -125,7 +125,8 @@ def test_a_landed_file_is_loaded_once_and_only_when_complete(spark, tmp_path):
     from_a = ("a.csv", date(2024, 1, 1), [("nota", "hi")])
     loaded, states = catch_up()
     assert_same_rows(loaded, [from_a])
-    assert dict(states.collect()) == {"a.csv": "aceptado", "b.csv.part": "incompleto", "c.csv": "vacio"}
+    expected = {"a.csv": "aceptado", "b.csv.part": "incompleto", "c.csv": "vacio"}
+    assert dict(states.collect()) == expected
 
     (landing / "b.csv.part").rename(landing / "b.csv")
     for _ in range(2):

@@ -1,4 +1,4 @@
-"""The command line: publish a landing folder, watch one, or run a job over the registry's tables."""
+"""The command line: publish or watch a landing folder, or run a job over the registry's tables."""
 
 from __future__ import annotations
 

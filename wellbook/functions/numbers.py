@@ -20,7 +20,7 @@ def finite(number: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite double that stripped text spells in decimal-point or exponent notation, or null."""
+    """The finite double that stripped text spells in plain or exponent notation, or null."""
     # The remainder turns an overflow into NaN and, unlike ``finite``, parses the text only once.
     number = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
     return F.when(text.rlike(_NUMBER), number)

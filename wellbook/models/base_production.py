@@ -24,7 +24,7 @@ def base_production_forecast(months: DataFrame, cutoff: date, horizon: int = 12)
 
     A forecast is the well's current rate times the median ratio of later oil to current rate among
     all earlier well-months of about the same age. Medians minimise the absolute error and shrug off
-    misreported volumes. Nothing after the cutoff is used, except to show the actual value alongside.
+    misreported volumes. Nothing after the cutoff is used, except to show the actual value.
     """
     cutoff_month = cutoff.year * 12 + cutoff.month - 1
     month, oil = F.col("month"), F.col("prod_pet")
@@ -57,7 +57,8 @@ def _origins(months: DataFrame, horizon: int) -> DataFrame:
                 "ahead": F.collect_list(later).over(timeline().rangeBetween(1, horizon)),
             }
         )
-        .select("idpozo", "month", oil, _age_band(), _median(F.col("recent")).alias("rate"), "ahead")
+        .withColumn("rate", _median(F.col("recent")))
+        .select("idpozo", "month", oil, _age_band(), "rate", "ahead")
     )
 
 

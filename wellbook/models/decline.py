@@ -87,6 +87,7 @@ def ultimate_recovery(
     outlook = _outlook(oil, latest, assumptions.horizon_months, settings, assumptions)
     errors = _backtest(oil, latest - assumptions.backtest_months, settings, assumptions)
 
+    produced = F.col("produced")
     remaining = {
         level: F.col("forecast") * F.coalesce(level, F.lit(default))
         for level, default in zip(("p10", "p50", "p90"), assumptions.default_range, strict=True)
@@ -97,9 +98,9 @@ def ultimate_recovery(
         "cohorte",
         "metodo",
         index_date(F.col("last")).alias("ultimo_mes"),
-        F.col("produced").alias("acumulado_m3"),
+        produced.alias("acumulado_m3"),
         *[volume.alias(f"remanente_{level}_m3") for level, volume in remaining.items()],
-        *[(F.col("produced") + rest).alias(f"total_{level}_m3") for level, rest in remaining.items()],
+        *[(produced + rest).alias(f"total_{level}_m3") for level, rest in remaining.items()],
     )
 
 
@@ -199,7 +200,8 @@ def _backtest(
     """Per method, percentiles of actual over forecast oil for forecasts made at ``cutoff``."""
     known = oil.where(F.col("month") <= cutoff)
     forecasts = _outlook(known, cutoff, assumptions.backtest_months, settings, assumptions)
-    later = oil.where(F.col("month") > cutoff).groupBy("idpozo").agg(F.sum("prod_pet").alias("actual"))
+    withheld = oil.where(F.col("month") > cutoff)
+    later = withheld.groupBy("idpozo").agg(F.sum("prod_pet").alias("actual"))
     ratios = (
         forecasts.where(F.col("forecast") > 0)
         .join(later, "idpozo", "left")

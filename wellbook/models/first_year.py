@@ -104,11 +104,11 @@ def vintage_field_effects(months: DataFrame, penalty: float = 1.0) -> DataFrame:
     cells = cells.withColumn("y", F.col("log_oil") - F.col("wells") * mean)
     cohorts = _solve_cohort_effects(cells, penalty)
 
-    unexplained = F.sum(F.col("y") - F.col("wells") * F.col("effect"))
+    field_effect = F.sum(F.col("y") - F.col("wells") * F.col("effect")) / (F.sum("wells") + penalty)
     fields = (
         cells.join(F.broadcast(cohorts), "cohorte")
         .groupBy("yacimiento")
-        .agg(F.sum("wells").alias("pozos"), (unexplained / (F.sum("wells") + penalty)).alias("effect"))
+        .agg(F.sum("wells").alias("pozos"), field_effect.alias("effect"))
     )
 
     def listed(effects: DataFrame, factor: str) -> DataFrame:
@@ -145,4 +145,5 @@ def _solve_cohort_effects(cells: DataFrame, penalty: float) -> DataFrame:
     )
     _, counts, right_side, couplings = zip(*sorted(equations.collect()), strict=True)
     effects = np.linalg.solve(np.diag(np.add(counts, penalty)) - np.array(couplings), right_side)
-    return small_table(cells.sparkSession, zip(years, counts, effects.tolist(), strict=True), schema)
+    rows = zip(years, counts, effects.tolist(), strict=True)
+    return small_table(cells.sparkSession, rows, schema)

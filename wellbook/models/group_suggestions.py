@@ -26,7 +26,8 @@ from wellbook.storage.workspace import materialize
 _RELIABILITY = 0.9
 _FIELD_WEIGHT = 0.25
 
-MIN_PATTERN_LENGTH = 4
+# A suggested pattern is long enough to be distinctive, and short enough to maintain by hand.
+MIN_PATTERN_LENGTH, MAX_PATTERN_LENGTH = 4, 40
 
 _CANDIDATE = ["empresa", "candidate"]
 
@@ -66,7 +67,8 @@ def operator_group_suggestions(
     case = 1 - (1 - _RELIABILITY * spelling) * (1 - _RELIABILITY * wells)
     confidence = case * (1 - _FIELD_WEIGHT + _FIELD_WEIGHT * fields)
     verdict = F.struct(confidence.alias("confianza"), "candidate", spelling, wells, fields)
-    best = weighed.where(confidence >= min_confidence).groupBy("empresa").agg(F.max(verdict).alias("best"))
+    convincing = weighed.where(confidence >= min_confidence)
+    best = convincing.groupBy("empresa").agg(F.max(verdict).alias("best"))
 
     suggestions = materialize(
         unmatched.join(best, "empresa", "left")
@@ -98,7 +100,8 @@ def _spelling_evidence(names: DataFrame) -> DataFrame:
         leader["empresa_grupo"].alias("candidate"),
         (leader["rows"] / F.sum("rows")).alias("evidencia_nombre"),
     )
-    return members.join(materialize(leaders), "nombre_comun").select(*_CANDIDATE, "evidencia_nombre")
+    led = members.join(materialize(leaders), "nombre_comun")
+    return led.select(*_CANDIDATE, "evidencia_nombre")
 
 
 def _well_evidence(reports: DataFrame) -> DataFrame:
@@ -125,13 +128,14 @@ def _field_evidence(reports: DataFrame, candidates: DataFrame) -> DataFrame:
     presence = placed.select(
         F.col("empresa_grupo").alias("candidate"), "yacimiento", F.lit(True).alias("shared")
     ).distinct()
+    shared_rows = F.sum(F.when(F.col("shared"), F.col("count")))
     return (
         placed.groupBy("empresa", "yacimiento")
         .count()
         .join(candidates.select(*_CANDIDATE), "empresa")
         .join(presence, ["candidate", "yacimiento"], "left")
         .groupBy(*_CANDIDATE)
-        .agg((F.sum(F.when(F.col("shared"), F.col("count"))) / F.sum("count")).alias("evidencia_campos"))
+        .agg((shared_rows / F.sum("count")).alias("evidencia_campos"))
     )
 
 
@@ -144,10 +148,11 @@ def _safe_patterns(suggestions: DataFrame) -> DataFrame:
     name, start, size = F.col("empresa"), F.col("start"), F.col("size")
     target = F.coalesce("grupo_sugerido", "grupo_actual").alias("target")
     last_start = F.length(name) - MIN_PATTERN_LENGTH + 1
+    longest = F.least(F.length(name) - start + 1, F.lit(MAX_PATTERN_LENGTH))
     substrings = (
         suggestions.where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("size", F.explode(F.sequence(F.lit(MIN_PATTERN_LENGTH), F.length(name) - start + 1)))
+        .withColumn("size", F.explode(F.sequence(F.lit(MIN_PATTERN_LENGTH), longest)))
         .withColumn("pattern", F.substr(name, start, size))
     )
     ends_a_word = F.substr(name, size + 1, F.lit(1)).isin("", " ")

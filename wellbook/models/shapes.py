@@ -52,7 +52,9 @@ def decline_shape_clusters(
     return assigned.select("idpozo", "mes_pico", "forma", _distance(own_centre).alias("distancia"))
 
 
-def _cluster_means(shapes: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
+def _cluster_means(
+    shapes: DataFrame, assignment: Column, previous: Column
+) -> tuple[Centres, float]:
     """The mean shape of each non-empty cluster, and the share of wells that changed cluster."""
     means = F.expr(f"array({', '.join(f'avg(shape[{age}])' for age in range(YEAR))})")
     rows = (

@@ -20,7 +20,8 @@ _MIN_EXAMPLES_PER_FEATURE = 3
 
 def is_held_out() -> Column:
     """Whether a well is reserved for testing. Such wells are scored but never trained on."""
-    return F.col("idpozo") % HOLDOUT_EVERY == 0
+    number = F.coalesce(F.col("idpozo").try_cast("bigint"), F.xxhash64("idpozo"))
+    return number % HOLDOUT_EVERY == 0
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -28,7 +29,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(or_zero(finite(value.cast("double"))), F.lit(low)), F.lit(high))
 
 
-def linear_estimate(wells: DataFrame, features: Sequence[str], label: Column, prior: float) -> Column:
+def linear_estimate(
+    wells: DataFrame, features: Sequence[str], label: Column, prior: float
+) -> Column:
     """Fit a ridge regression on the training wells and return its prediction as an expression."""
     examples, count, mean = _examples(wells, features, label)
     if count < _MIN_EXAMPLES_PER_FEATURE * len(features):
@@ -38,7 +41,7 @@ def linear_estimate(wells: DataFrame, features: Sequence[str], label: Column, pr
 
 
 def probability_estimate(wells: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """Fit a logistic regression on the training wells and return its probability as an expression."""
+    """Fit a logistic regression on the training wells and return it as an expression."""
     examples, count, rate = _examples(wells, features, label)
     if count < _MIN_EXAMPLES_PER_FEATURE * len(features) or rate in (0, 1):
         return F.lit(((rate or 0) * count + 1) / (count + 2))

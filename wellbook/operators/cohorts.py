@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.functions.numbers import percentage, ratio_to_positive
-from wellbook.functions.periods import index_label
+from wellbook.functions.numbers import percentage, ratio_to_positive, total
+from wellbook.functions.periods import index_label, index_year
 from wellbook.operators.history import per_well, with_cohort_age
 from wellbook.operators.quantiles import exact_percentiles
 from wellbook.settings import DEFAULTS, Settings
@@ -138,6 +138,63 @@ def well_vs_cohort(months: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
+def well_survival(months: DataFrame, quiet_months: int = 12) -> DataFrame:
+    """Kaplan-Meier curves: per cohort, the share of wells that go on producing beyond each age.
+
+    A type curve averages only the wells that still report; this shows how many that leaves out. A
+    well counts as closed once it has had no output in the latest ``quiet_months`` of the data. Any
+    other is only known to have lasted until its latest output. There is one row per age at which
+    wells leave the sample in either way.
+    """
+    latest = months.select(F.max("month")).scalar()
+    wells = (
+        with_cohort_age(months)
+        .where(F.col("boe") > 0)
+        .groupBy("idpozo", "cohorte")
+        .agg(F.max("mes_vida").alias("mes_vida"), F.max("month").alias("last"))
+        .withColumn("closed", F.col("last") <= latest - quiet_months)
+    )
+    exits = wells.groupBy(*_CURVE_POINT).agg(
+        F.count("*").alias("leaving"), F.count_if("closed").alias("pozos_cerrados")
+    )
+    cohort = Window.partitionBy("cohorte")
+    at_risk = F.sum("leaving").over(cohort.orderBy(F.desc("mes_vida")))
+    spared = 1 - F.col("pozos_cerrados") / F.col("pozos_en_riesgo")
+    curve = exits.select(*_CURVE_POINT, at_risk.alias("pozos_en_riesgo"), "pozos_cerrados")
+    return curve.withColumn("supervivencia", F.product(spared).over(cohort.orderBy("mes_vida")))
+
+
+def drilling_treadmill(months: DataFrame) -> DataFrame:
+    """Per year, how many new wells it took merely to make up for the decline of the older ones.
+
+    Oil is compared from December to December. ``pozos_necesarios`` is the older wells' loss divided
+    by the December oil of an average new well.
+    """
+    year, cohort = index_year(F.col("month")), F.col("cohorte")
+    december_oil = F.when(F.col("month") % 12 == 11, F.col("prod_pet"))
+    years = (
+        with_cohort_age(months)
+        .groupBy(year.alias("anio"))
+        .agg(
+            F.sum(december_oil).alias("closing"),
+            F.count_if(F.col("mes_vida") == 0).alias("pozos_nuevos"),
+            total(F.when(cohort == year, december_oil)).alias("aporte_m3"),
+        )
+    )
+    # One row per year, so the calendar bounds this unpartitioned window.
+    opening = F.sum("closing").over(Window.orderBy("anio").rangeBetween(-1, -1))
+    decline = opening - (F.col("closing") - F.col("aporte_m3"))
+    needed = ratio_to_positive(decline, F.col("aporte_m3")) * F.col("pozos_nuevos")
+    return years.select(
+        "anio",
+        opening.alias("petroleo_inicial_m3"),
+        decline.alias("declinacion_m3"),
+        "aporte_m3",
+        "pozos_nuevos",
+        needed.alias("pozos_necesarios"),
+    ).where(F.isnotnull("declinacion_m3"))
+
+
 def _curve_months(months: DataFrame, settings: Settings) -> DataFrame:
     return with_cohort_age(months).where(F.col("mes_vida") <= settings.max_curve_age)
 

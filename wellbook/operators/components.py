@@ -28,7 +28,7 @@ def components_by_shared_key(memberships: DataFrame) -> DataFrame:
     """
     keys = memberships.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = materialize(keys.where(F.col("hub") != F.col("last")).drop("last"))
-    edges = memberships.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    edges = memberships.join(shared, "key").select("node", "hub").toDF("a", "b")
     return connected_components(edges)
 
 

@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.functions.numbers import finite, total
+from wellbook.functions.numbers import finite, ratio_to_positive, total
 from wellbook.functions.periods import (
     UNDATED,
     date_from_parts,
     index_date,
     index_label,
+    index_of,
     index_year,
     utc_date,
 )
@@ -21,6 +22,7 @@ from wellbook.operators.facts import keep_first
 from wellbook.operators.history import VOLUMES, reported_month, timeline, with_group
 from wellbook.operators.quantiles import value_at, with_positions
 from wellbook.settings import DEFAULTS, Settings
+from wellbook.storage.workspace import materialize
 
 # A longer pause between two entries of one operator ends a filing session.
 SESSION_GAP = timedelta(minutes=30)
@@ -106,6 +108,45 @@ def restated_totals(filings: DataFrame) -> DataFrame:
     return totals.select(index_label(month).alias("anio_mes"), "*").drop("month")
 
 
+def open_month_estimates(filings: DataFrame, settled_after: int = 12) -> DataFrame:
+    """From ``history.filings``: the latest months' oil, grossed up for reports still to come.
+
+    A month is settled once ``settled_after`` months of entries have followed it. ``completitud`` is
+    the share of the settled months' oil that had been filed when they were as old as this month is.
+    """
+    first = F.min(F.struct("fechaingreso", "row_ord", "prod_pet"))
+    entered = index_of(utc_date(F.col("first.fechaingreso")))
+    # One row per reported month and month of entry.
+    triangle = materialize(
+        filings.where(F.col("fechaingreso").isNotNull())
+        .groupBy("idpozo", "month")
+        .agg(first.alias("first"))
+        .groupBy("month", entered.alias("entered"))
+        .agg(F.sum("first.prod_pet").alias("oil"))
+    )
+    age, oil = F.col("age"), F.col("oil")
+    aged = triangle.withColumn("age", triangle.select(F.max("entered")).scalar() - F.col("month"))
+    filed_by_then = F.when(F.col("entered") - F.col("month") <= age, oil)
+    completeness = (
+        aged.where(age >= settled_after)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(settled_after - 1))))
+        .groupBy(age)
+        .agg(ratio_to_positive(total(filed_by_then), F.sum(oil)).alias("completitud"))
+    )
+    open_months = aged.where(age.between(0, settled_after - 1)).groupBy("month", age)
+    return (
+        open_months.agg(F.sum(oil).alias("oil"))
+        .join(completeness, "age", "left")
+        .select(
+            index_label(F.col("month")).alias("anio_mes"),
+            age.alias("meses_transcurridos"),
+            oil.alias("petroleo_informado_m3"),
+            "completitud",
+            ratio_to_positive(oil, F.col("completitud")).alias("petroleo_estimado_m3"),
+        )
+    )
+
+
 def daily_violations(history: DataFrame) -> DataFrame:
     """Rows and rule violations per UTC day of entry. Works on a batch or a stream."""
     entered = utc_date(F.col("fechaingreso"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wellbook.columns import present
+from wellbook.columns import FILE_ORDER, MEASURES, present
 from wellbook.functions import metrics
 from wellbook.functions.companies import company_group
 from wellbook.functions.numbers import finite, or_zero
@@ -41,7 +41,7 @@ def filings(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return usable.withColumns(
         {
             "month": reported_month(settings),
-            **{name: or_zero(finite(F.col(name))) for name in VOLUMES},
+            **{name: or_zero(finite(F.col(name))) for name in present(history, *VOLUMES)},
             **{name: clean_text(F.col(name)) for name in present(history, *_NAMES)},
         }
     )
@@ -57,6 +57,18 @@ def well_months(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return months.withColumn("boe", boe)
 
 
+def well_months_of_facts(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``well_months`` from a fact table, to run the same analyses on all sources within the play.
+
+    ``idpozo`` is then text. Of two fact rows in one month, the one with precedence is used.
+    """
+    names = {"pozo_id": "idpozo", **dict(zip(MEASURES, VOLUMES, strict=True))}
+    history = facts.select(
+        F.struct(*FILE_ORDER).alias("row_ord"), *names, "anio", "mes", *present(facts, *_NAMES)
+    )
+    return well_months(history.withColumnsRenamed(names), settings)
+
+
 def per_well() -> WindowSpec:
     """All months of a well."""
     return Window.partitionBy("idpozo")

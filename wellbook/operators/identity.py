@@ -1,4 +1,4 @@
-"""Entity resolution: one well behind several numbers and labels, one operator behind misspellings."""
+"""Entity resolution: one well behind several numbers and labels, one operator behind typos."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.columns import computed_once
-from wellbook.functions.periods import index_of
+from wellbook.functions.periods import index_label, index_of
 from wellbook.functions.text import clean_text, is_unstated, skeleton
 from wellbook.operators.components import components_by_shared_key
 from wellbook.storage.workspace import materialize
@@ -14,6 +14,8 @@ from wellbook.storage.workspace import materialize
 # Shorter names that differ in one character are more likely different companies than typos.
 MIN_TYPO_LENGTH = 6
 
+_DIGEST_LENGTH = 64
+
 
 def label_crosswalk(reports: DataFrame, filings: DataFrame) -> DataFrame:
     """Match reports filed under a well label to the number that carried the label at the time.
@@ -74,16 +76,37 @@ def well_identity(history: DataFrame) -> DataFrame:
     return numbers.join(materialize(wells), "component").drop("component")
 
 
+def renumbered_new_wells(filings: DataFrame, identities: DataFrame) -> DataFrame:
+    """Per month, the well numbers first seen, split into new wells and renumbered old ones.
+
+    Args:
+        filings: The rows of ``history.filings``.
+        identities: The result of ``well_identity``.
+    """
+    first_month = F.min("month").alias("month")
+    starts = filings.groupBy("idpozo").agg(first_month)
+    wells = starts.join(identities, "idpozo").groupBy("pozo_raiz").agg(first_month)
+    numbers = starts.groupBy("month").agg(F.count("*").alias("numeros_nuevos"))
+    counts = numbers.join(wells.groupBy("month").count(), "month", "left").fillna(0)
+    return counts.select(
+        index_label(F.col("month")).alias("anio_mes_inicio"),
+        "numeros_nuevos",
+        F.col("count").alias("pozos_nuevos"),
+        (F.col("numeros_nuevos") - F.col("count")).alias("renumerados"),
+    )
+
+
 def operator_name_clusters(names: DataFrame) -> DataFrame:
     """Cluster the names of ``companies.company_names`` and pick each cluster's usual spelling.
 
     Names are linked if they agree in their letters and digits, or differ in just one of them.
     """
-    skeletons = names.withColumn("node", skeleton(F.col("empresa")))
-    stated = materialize(skeletons.where(~is_unstated(F.col("empresa")) & (F.col("node") != "")))
-    long_enough = stated.select("node").where(F.length("node") >= MIN_TYPO_LENGTH).distinct()
-    memberships = long_enough.select("node", F.explode(_one_edit_keys(F.col("node"))).alias("key"))
-    placed = _with_component(stated, components_by_shared_key(memberships))
+    text = F.col("skeleton")
+    skeletons = names.withColumn("skeleton", skeleton(F.col("empresa")))
+    usable = skeletons.where(~is_unstated(F.col("empresa")) & (text != ""))
+    stated = materialize(usable.withColumn("node", _shortened(text)))
+    long_enough = stated.select("node", text).where(F.length(text) >= MIN_TYPO_LENGTH).distinct()
+    placed = _with_component(stated, components_by_shared_key(_one_edit_keys(long_enough)))
     clusters = placed.groupBy("component").agg(
         F.min(F.struct(-F.col("registros"), "empresa"))["empresa"].alias("nombre_comun"),
         F.count("*").alias("nombres"),
@@ -92,22 +115,24 @@ def operator_name_clusters(names: DataFrame) -> DataFrame:
     return clustered.select("empresa", "registros", "nombre_comun", "nombres")
 
 
-def _one_edit_keys(text: Column) -> Column:
-    """The text with a wildcard put in place of each character, and into each gap.
+def _one_edit_keys(skeletons: DataFrame) -> DataFrame:
+    """Each skeleton with a wildcard put into each gap, and in place of each character.
 
-    Two texts share a key exactly if one edit turns one into the other, so no candidate pairs have
-    to be formed and checked, and no link is missed.
+    Two skeletons share a key exactly if one edit turns one into the other, so no candidate pairs
+    have to be formed and checked, and no link is missed.
     """
+    text, slot = F.col("skeleton"), F.col("slot")
     length = F.length(text)
+    # Even slots are the gaps and odd slots the characters.
+    before = F.left(text, (slot / 2).cast("int"))
+    after = F.right(text, length - ((slot + 1) / 2).cast("int"))
+    slots = skeletons.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * length)))
+    return slots.select("node", _shortened(F.concat(before, F.lit("?"), after)).alias("key"))
 
-    def wildcards(replaced: int) -> Column:
-        def at(kept: Column) -> Column:
-            rest = F.substr(text, kept + replaced + 1, length)
-            return F.concat(F.left(text, kept), F.lit("?"), rest)
-
-        return F.transform(F.sequence(F.lit(0), length - replaced), at)
 
-    return F.concat(wildcards(replaced=1), wildcards(replaced=0))
+def _shortened(text: Column) -> Column:
+    """The text, or its digest if that is shorter, so that a long name floods no shuffle."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

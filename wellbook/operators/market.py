@@ -32,9 +32,8 @@ def market_share_shift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataF
     groups = with_standing(annual, "anio", "boe", "standing").select(
         "anio", "empresa_grupo", F.struct("boe", "standing.place").alias("group")
     )
-    years = annual.groupBy("anio").agg(
-        F.struct(F.sum("boe").alias("boe"), is_partial_year(settings).alias("partial")).alias("year")
-    )
+    year = F.struct(F.sum("boe").alias("boe"), is_partial_year(settings).alias("partial"))
+    years = annual.groupBy("anio").agg(year.alias("year"))
 
     def a_year_later(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn("anio", F.col("anio") + 1).withColumnRenamed(name, f"last_{name}")

@@ -72,11 +72,10 @@ def _narrow(
         for percent in percents
         for side in (-1, 1)
     ]
-    brackets = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("size"), F.percentile_approx(value, fractions, accuracy).alias("edges"))
-        .where(F.col("size") > 4 * accuracy)
+    sketched = rows.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.percentile_approx(value, fractions, accuracy).alias("edges")
     )
+    brackets = sketched.where(F.col("size") > 4 * accuracy)
     edges = [F.get("edges", index) for index in range(len(fractions))]
     original = F.col(value)
     moved = F.when(F.isnull("edges"), original)

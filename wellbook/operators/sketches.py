@@ -18,16 +18,17 @@ from wellbook.settings import DEFAULTS, Settings
 ALL = "*"
 
 
-def approx_well_counts(filings: DataFrame, settings: Settings, precision: int = 14) -> DataFrame:
+def approx_well_counts(filings: DataFrame, settings: Settings, precision: int = 13) -> DataFrame:
     """From ``history.filings``: rows and estimated distinct wells by month, year and group.
 
-    One HyperLogLog sketch per month and group is merged upwards, so the rows are read once. The
-    standard error is about ``1.04 / sqrt(2 ** precision)``.
+    One theta sketch per month and group is merged upwards, so the rows are read once. Counts up to
+    ``2 ** precision`` are exact; beyond that the standard error is ``2 ** (-precision / 2)``.
+    Unlike HyperLogLog sketches, these give the same estimate in whatever order rows arrive.
     """
     cells = (
         with_group(filings, settings)
         .groupBy("month", "empresa_grupo")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("idpozo", precision).alias("wells"))
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("idpozo", precision).alias("wells"))
     )
     month, year = index_label(F.col("month")), index_year(F.col("month")).cast("string")
     group, everything = F.col("empresa_grupo"), F.lit(ALL)
@@ -47,7 +48,7 @@ def approx_well_counts(filings: DataFrame, settings: Settings, precision: int =
         .groupBy("nivel", "periodo", "empresa_grupo")
         .agg(
             F.sum("rows").alias("registros"),
-            F.hll_sketch_estimate(F.hll_union_agg("wells")).alias("pozos_aprox"),
+            F.theta_sketch_estimate(F.theta_union_agg("wells", precision)).alias("pozos_aprox"),
         )
     )
 

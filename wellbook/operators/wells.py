@@ -100,6 +100,21 @@ def operator_tenures(months: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def operator_transfers(months: DataFrame, settings: Settings, min_months: int = 3) -> DataFrame:
+    """Per year, how many wells passed from each company group to each other.
+
+    Tenures shorter than ``min_months`` are ignored, since a misspelt name looks like a brief one.
+    """
+    tenures = operator_tenures(months, settings).where(F.col("meses") >= min_months)
+    seller = F.lag("empresa_grupo").over(per_well().orderBy("tramo"))
+    return (
+        tenures.withColumn("grupo_anterior", seller)
+        .where(F.col("grupo_anterior") != F.col("empresa_grupo"))
+        .groupBy(F.year("desde").alias("anio"), "grupo_anterior", "empresa_grupo")
+        .agg(F.count_distinct("idpozo").alias("pozos"))
+    )
+
+
 def well_milestones(months: DataFrame) -> DataFrame:
     """Per oil well: first oil, peak, cumulative oil at fixed ages, and when its rate halved.
 
@@ -131,7 +146,7 @@ def intervention_candidates(
 ) -> DataFrame:
     """Level and trend of water cut and gas-oil ratio over each well's latest ``span`` months.
 
-    A high and rising water cut raises treatment costs; a rising gas-oil ratio signals pressure loss.
+    A high and rising water cut is costly to treat; a rising gas-oil ratio signals pressure loss.
     """
     oil, gas, water = map(F.col, VOLUMES)
     offset = F.col("month") - F.max("month").over(per_well())

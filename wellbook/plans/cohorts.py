@@ -44,3 +44,15 @@ def first_year_decline(
 def well_vs_cohort(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Each well scored against the other wells of its cohort at the same ages."""
     return cohorts.well_vs_cohort(Registry(spark, data_dir, settings).well_months(), settings)
+
+
+def well_survival(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """Per cohort, the share of wells that go on producing beyond each age."""
+    return cohorts.well_survival(Registry(spark, data_dir, settings).well_months())
+
+
+def drilling_treadmill(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION
+) -> DataFrame:
+    """Per year, the new wells needed merely to offset the decline of the older ones."""
+    return cohorts.drilling_treadmill(Registry(spark, data_dir, settings).well_months())

@@ -24,3 +24,10 @@ def filing_delay(spark: SparkSession, data_dir: str, settings: Settings = EDITIO
 def restated_totals(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Each month's oil as known a month later against its final value."""
     return filing.restated_totals(Registry(spark, data_dir, settings).filings())
+
+
+def open_month_estimates(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION
+) -> DataFrame:
+    """The latest months' oil, grossed up for the reports that are usually still to come."""
+    return filing.open_month_estimates(Registry(spark, data_dir, settings).filings())

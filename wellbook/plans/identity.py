@@ -36,3 +36,12 @@ def operator_group_suggestions(
     """Parent groups and new rules for the operator names that no rule matches."""
     registry = Registry(spark, data_dir, settings).with_company_rules()
     return group_suggestions.operator_group_suggestions(registry.reports(), registry.settings)
+
+
+def renumbered_new_wells(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION
+) -> DataFrame:
+    """Per month, how many apparently new wells are old ones under a new number."""
+    registry = Registry(spark, data_dir, settings)
+    identities = identity.well_identity(registry.history())
+    return identity.renumbered_new_wells(registry.filings(), identities)

@@ -27,7 +27,7 @@ def csv_full_run(
     Returns the row count and a control sum of each table written.
     """
     registry = Registry(spark, data_dir, settings).with_spellings().with_company_rules()
-    landing = join(Files(spark).make_transient_folder(shared_folder(spark)), "landing")
+    landing = join(Files(spark).make_transient_folder(shared_folder(spark)).path, "landing")
     lay_out(registry.delivery(), landing)
     folder = output_dir or new_folder(spark, "csv_full_run")
     report = publish_landing_folder(spark, landing, folder, registry.settings)

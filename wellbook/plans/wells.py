@@ -67,3 +67,11 @@ def production_outliers(
 ) -> DataFrame:
     """Single-well spikes and collapses, such as slipped decimal points, that totals hide."""
     return wells.production_outliers(Registry(spark, data_dir, settings).well_months())
+
+
+def operator_transfers(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION
+) -> DataFrame:
+    """Per year, the wells that passed from each company group to each other."""
+    registry = Registry(spark, data_dir, settings).with_company_rules()
+    return wells.operator_transfers(registry.well_months(), registry.settings)

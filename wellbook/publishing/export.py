@@ -21,7 +21,7 @@ from wellbook.publishing.manifest import write_manifest
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
 from wellbook.storage.csv_table import read_csv_table, write_csv_table
-from wellbook.storage.workspace import materialize
+from wellbook.storage.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ def export_table(
     return TableOutcome(table.name, measured["filas"], measured["control"], rows.schema)
 
 
+@discarding_intermediates()
 def export_all(
     facts: DataFrame,
     folder: str,

@@ -103,7 +103,7 @@ def lay_out(delivery: Delivery, folder: str) -> None:
     records = delivery.records.join(F.broadcast(headers), "file_id", "left_semi")
     order = [F.col("file_id"), F.col("record_id").asc_nulls_first()]
     lines = headers.unionByName(records).repartitionByRange(*order).sortWithinPartitions(*order)
-    staging = join(files.make_transient_folder(folder), "files")
+    staging = join(files.make_transient_folder(folder).path, "files")
     lines.drop("record_id").write.partitionBy("file_id").text(staging)
 
     names = landing_names(delivery.files)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,6 +23,13 @@ class Entry(NamedTuple):
     size: int
 
 
+class TransientFolder(NamedTuple):
+    """A folder that this application made, and that goes when it ends or ``remove`` is called."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 def join(folder: str, *names: str) -> str:
     """A path below a local folder or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -72,13 +79,18 @@ class Files:
         system, target = self._resolve(folder)
         system.mkdirs(target)
 
-    def make_transient_folder(self, parent: str) -> str:
-        """Create a hidden folder under ``parent`` that is removed when the application ends."""
-        folder = join(parent, f"_transient-{uuid.uuid4().hex}")
-        system, target = self._resolve(folder)
+    def make_transient_folder(self, parent: str) -> TransientFolder:
+        """Create a new hidden folder under ``parent``."""
+        path = join(parent, f"_transient-{uuid.uuid4().hex}")
+        system, target = self._resolve(path)
         system.mkdirs(target)
         system.deleteOnExit(target)
-        return folder
+
+        def remove() -> None:
+            system.delete(target, True)
+            system.cancelDeleteOnExit(target)
+
+        return TransientFolder(path, remove)
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is not taken."""

@@ -43,7 +43,8 @@ class KeyedTable:
         key: The columns that identify a row. Without any, upserts simply append.
         schema: The columns in DDL form. Without it they are taken from the latest write, and the
             table cannot be read before its first.
-        partition_by: A column that readers filter on, by which snapshots are partitioned.
+        partition_by: A column that follows from the key and that readers filter on. Snapshots are
+            partitioned by it.
         compact_after: The number of change sets at which they are folded into a new snapshot.
     """
 
@@ -82,7 +83,9 @@ class KeyedTable:
         changes = self._read_changes(change_sets, schema)
         latest = changes
         if self.key and len(change_sets) > 1:
-            latest = keep_first(changes, self.key, [F.desc(_VERSION)])
+            # With the partition column in the window, a filter on it is applied before the shuffle.
+            window_key = [*self.key, *filter(None, [self._partition_by])]
+            latest = keep_first(changes, window_key, [F.desc(_VERSION)])
         rows = latest.where(F.col(CHANGE) != DELETED).drop(CHANGE, _VERSION)
         if not snapshot:
             return rows

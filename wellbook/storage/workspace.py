@@ -5,6 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from wellbook.storage.files import Files, join, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -37,14 +42,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the true
     size, so the result is broadcast only if it is small and is otherwise open to skew splitting.
-    The files are removed when the application ends.
+    The files last until the application, or an enclosing ``discarding_intermediates``, ends.
     """
     spark = rows.sparkSession
-    path = join(Files(spark).make_transient_folder(shared_folder(spark)), "rows")
+    folder = Files(spark).make_transient_folder(shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    path = join(folder.path, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal(path))
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """For work whose results are stored: on leaving, remove what this thread materialised."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @functools.cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="wellbook-")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.operators.filing import SESSION_GAP, daily_violations, filing_bursts, merge_sessions
+from wellbook.operators.history import VOLUMES
 from wellbook.storage.keyed_table import KeyedTable
 from wellbook.storage.workspace import materialize
 from wellbook.streaming.job import StreamJob
@@ -20,6 +21,7 @@ class QualityWindowStream(StreamJob):
     """
 
     output_mode = "update"
+    reads = ("idpozo", "empresa", "fechaingreso", "anio", "mes", *VOLUMES)
 
     @cached_property
     def output(self) -> KeyedTable:
@@ -42,6 +44,8 @@ class QualityWindowStream(StreamJob):
 class FilingSessionStream(StreamJob):
     """Maintains each operator's filing sessions. A late report can join two stored sessions."""
 
+    reads = ("empresa", "fechaingreso", "anio", "mes")
+
     @cached_property
     def output(self) -> KeyedTable:
         schema = (
@@ -50,9 +54,6 @@ class FilingSessionStream(StreamJob):
         )
         return self.table("sessions", ["empresa", "inicio"], schema)
 
-    def prepare(self, history: DataFrame) -> DataFrame:
-        return history.select("empresa", "fechaingreso", "anio", "mes")
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         bursts = materialize(filing_bursts(batch, self.settings))
         reach = SESSION_GAP.total_seconds()

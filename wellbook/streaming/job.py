@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wellbook.errors import WellbookError
 from wellbook.operators.changes import join_on_key
 from wellbook.settings import DEFAULTS, Settings
-from wellbook.storage.files import join
+from wellbook.storage.files import Files, join
 from wellbook.storage.keyed_table import KeyedTable
+from wellbook.storage.workspace import discarding_intermediates
 
 
 class StreamJob(ABC):
@@ -25,14 +27,19 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The columns that the job needs from each input.
+    reads: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.folder = folder
         self.settings = settings
+        self._progress = join(folder, "progress")
 
-    @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan over the job's inputs."""
+        """The streaming plan over the job's inputs; by default, its one input as it is."""
+        (stream,) = streams
+        return stream
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,13 +50,25 @@ class StreamJob(ABC):
     def output(self) -> KeyedTable:
         """The table that the job maintains for its readers."""
 
+    @property
+    def has_started(self) -> bool:
+        """Whether the job's folder holds saved progress."""
+        return Files(self.spark).exists(self._progress)
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        if not self.has_started and self.output.version >= 0:
+            raise WellbookError(f"{self.folder} holds tables but not the progress that wrote them")
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with discarding_intermediates():
+                self.apply_batch(batch, batch_id)
+
         writer = (
-            self.prepare(*streams)
+            self.prepare(*[stream.select(*self.reads) for stream in streams])
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", join(self.folder, "progress"))
-            .foreachBatch(self.apply_batch)
+            .option("checkpointLocation", self._progress)
+            .foreachBatch(process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -78,6 +97,6 @@ def upsert_by_precedence(
         precedence = F.struct(*order)
         stored = table.read(batch_id - 1).where(touched)
         rivals = stored.select(*table.key, precedence.alias("_stored"))
-        contests = join_on_key(arrived, rivals, table.key, "left")
-        arrived = contests.where(F.isnull("_stored") | (precedence < F.col("_stored"))).drop("_stored")
+        wins = F.isnull("_stored") | (precedence < F.col("_stored"))
+        arrived = join_on_key(arrived, rivals, table.key, "left").where(wins).drop("_stored")
     table.upsert(arrived, batch_id)

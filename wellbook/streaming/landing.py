@@ -24,6 +24,7 @@ ACCEPTED = "aceptado"
 # Bounds the list of new files that a batch brings into Python.
 MAX_FILES_PER_BATCH = 1_000
 
+_STATE_SCHEMA = "file_name string, estado string"
 _STORED_TYPES = {name: kind for name, kind in REPORT_TYPES.items() if name != "source_rank"}
 
 
@@ -50,7 +51,7 @@ class LandingStream(StreamJob):
     @cached_property
     def file_states(self) -> KeyedTable:
         """Every file seen, as accepted or with the reason why it was skipped."""
-        return self.table("files", ["file_name"], "file_name string, estado string")
+        return self.table("files", ["file_name"], _STATE_SCHEMA)
 
     def prepare(self) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(
@@ -67,24 +68,23 @@ class LandingStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         delivery = read_entries(self.spark, self._arrivals({row.uri for row in batch.collect()}))
-        files = small_table(
-            self.spark,
-            [(f.file_id, f.name, delivery.skipped.get(f.file_id, ACCEPTED)) for f in delivery.files],
-            "source_rank bigint, file_name string, estado string",
-        )
+        states = [
+            (file.file_id, file.name, delivery.skipped.get(file.file_id, ACCEPTED))
+            for file in delivery.files
+        ]
+        files = small_table(self.spark, states, f"source_rank bigint, {_STATE_SCHEMA}")
         reports = with_all_report_columns(delivery.reports(self.settings))
         passed = [name for name in reports.columns if name not in REPORT_COLUMNS]
         others = F.create_map(*[part for name in passed for part in (F.lit(name), quoted(name))])
-        rows = filter_scope(reports, self.settings.scope).select(
-            *REPORT_COLUMNS,
-            F.map_filter(others.cast("map<string,string>"), lambda _, v: v.isNotNull()).alias("otras"),
-        )
+        filled = F.map_filter(others.cast("map<string,string>"), lambda _, text: text.isNotNull())
+        in_scope = filter_scope(reports, self.settings.scope)
+        rows = in_scope.select(*REPORT_COLUMNS, filled.alias("otras"))
         named = rows.join(F.broadcast(files), "source_rank")
         self.output.upsert(named.select("file_name", *_STORED_TYPES, "otras"), batch_id)
         self.file_states.upsert(files.drop("source_rank").coalesce(1), batch_id)
 
     def _arrivals(self, new_uris: set[str]) -> list[Entry]:
-        """The landed files whose first piece is new, and the empty ones, which Spark never lists."""
+        """The files whose first piece is new, and the empty ones, which Spark never lists."""
         files = Files(self.spark)
         return [
             entry

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellbook.errors import WellbookError
 from wellbook.sources.delivery import Delivery
 from wellbook.sources.landing import lay_out
 from wellbook.storage.files import Files, join, literal
@@ -21,15 +22,15 @@ def replay_tables(job: StreamJob, *tables: DataFrame, waves: int = 3) -> DataFra
     A hash of ``row_ord`` decides each row's wave, so corrections can precede what they correct.
     """
     files = Files(job.spark)
-    work = files.make_transient_folder(job.folder)
+    work = _work_folder(job)
     streams = []
     for number, table in enumerate(tables):
-        dealt = table.withColumn("wave", F.pmod(F.xxhash64("row_ord"), F.lit(waves)))
+        dealt = table.select(*job.reads, F.pmod(F.xxhash64("row_ord"), F.lit(waves)).alias("wave"))
         dealt.write.partitionBy("wave").parquet(join(work, f"waiting-{number}"))
         inbox = join(work, f"inbox-{number}")
         files.make_folder(inbox)
-        reader = job.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        streams.append(reader.parquet(literal(inbox)))
+        reader = job.spark.readStream.schema(dealt.drop("wave").schema)
+        streams.append(reader.parquet(literal(inbox), recursiveFileLookup=True))
 
     for wave in range(waves):
         for number in range(len(tables)):
@@ -41,9 +42,9 @@ def replay_tables(job: StreamJob, *tables: DataFrame, waves: int = 3) -> DataFra
 
 
 def replay_delivery(job: LandingStream, delivery: Delivery, waves: int = 2) -> DataFrame:
-    """Land the files of an archived delivery in the job's folder in waves, and return its output."""
+    """Land the files of an archived delivery in waves, and return the job's output."""
     files = Files(job.spark)
-    waiting = join(files.make_transient_folder(job.folder), "waiting")
+    waiting = join(_work_folder(job), "waiting")
     lay_out(delivery, waiting)
     entries = files.list(waiting)
     files.make_folder(job.landing_folder)
@@ -52,3 +53,9 @@ def replay_delivery(job: LandingStream, delivery: Delivery, waves: int = 2) -> D
             files.move(entry.path, join(job.landing_folder, entry.name))
         job.catch_up()
     return job.output.read()
+
+
+def _work_folder(job: StreamJob) -> str:
+    if job.has_started:
+        raise WellbookError(f"{job.folder} is in use; a replay would deliver its rows again")
+    return Files(job.spark).make_transient_folder(job.folder).path

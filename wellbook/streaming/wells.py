@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.periods import index_date, index_label, index_year
-from wellbook.operators.history import filings, well_months, with_group
+from wellbook.operators.history import VOLUMES, filings, well_months, with_group
 from wellbook.operators.wells import water_alerts
 from wellbook.small_tables import distinct_periods
 from wellbook.storage.keyed_table import KeyedTable
 from wellbook.streaming.job import StreamJob, upsert_by_precedence
 
+_FILING = ("row_ord", "idpozo", "anio", "mes")
+
 
 class _WellMonthStream(StreamJob):
     """Base for jobs that derive their table from the first filing of every well and month."""
 
+    reads = (*_FILING, "empresa", *VOLUMES)
+
     @cached_property
     def _ledger(self) -> KeyedTable:
         schema = (
@@ -30,10 +34,6 @@ class _WellMonthStream(StreamJob):
         )
         return self.table("well_months", ["idpozo", "month"], schema, partition_by="anio")
 
-    def prepare(self, history: DataFrame) -> DataFrame:
-        volumes = ("prod_pet", "prod_gas", "prod_agua")
-        return history.select("row_ord", "idpozo", "anio", "mes", "empresa", *volumes)
-
     def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch into the ledger and return the well-months that it added or replaced."""
         arrived = well_months(batch, self.settings).withColumn("anio", index_year(F.col("month")))
@@ -93,6 +93,8 @@ class WellStateStream(StreamJob):
     Here corrections win: a month's current report is the one entered last.
     """
 
+    reads = (*_FILING, "fechaingreso", "prod_pet", "prod_gas")
+
     @cached_property
     def output(self) -> KeyedTable:
         schema = (
@@ -127,7 +129,8 @@ class WellStateStream(StreamJob):
 
         stored = self._ledger.read(batch_id - 1).where(_in_months(distinct_periods(batch, "month")))
         keys = batch.select(*self._ledger.key).distinct()
-        self._ledger.upsert(combined(stored.join(keys, keys.columns, "semi").union(batch)), batch_id)
+        refiled = stored.join(keys, keys.columns, "semi")
+        self._ledger.upsert(combined(refiled.union(batch)), batch_id)
 
         wells = self._ledger.changes_since(batch_id - 1).select("idpozo").distinct()
         touched = self._ledger.read().join(wells, "idpozo", "semi")
@@ -149,12 +152,12 @@ class NewWellsStream(StreamJob):
     A late report can give a well an earlier start or another group, and the well then moves.
     """
 
-    _CELL = ["anio_mes_inicio", "empresa_grupo"]
+    reads = (*_FILING, "empresa")
 
     @cached_property
     def output(self) -> KeyedTable:
         schema = "anio_mes_inicio string, empresa_grupo string, pozos_nuevos bigint"
-        return self.table("new_wells", self._CELL, schema)
+        return self.table("new_wells", ["anio_mes_inicio", "empresa_grupo"], schema)
 
     @cached_property
     def _wells(self) -> KeyedTable:
@@ -179,7 +182,7 @@ class NewWellsStream(StreamJob):
         counts = (
             old.union(self._tally(moved, +1))
             .union(self._tally(known.join(moved, "idpozo", "semi"), -1))
-            .groupBy(*self._CELL)
+            .groupBy(*self.output.key)
             .agg(F.sum("pozos_nuevos").alias("pozos_nuevos"))
         )
         self.output.revise(old, counts.where(F.col("pozos_nuevos") > 0), batch_id)
