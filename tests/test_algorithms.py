@@ -105,3 +105,11 @@ def test_standings_equal_a_plain_ranking(spark):
     ]
     placed = with_standing(small_table(spark, rows, "anio int, boe double"), "anio", "boe", "s")
     assert_same_rows(placed.select("anio", "boe", "s.*"), expected)
+
+
+def test_very_long_names_are_compared_whole(spark):
+    stem = "AB" * 1500
+    names = [(stem + "X", 2), (stem + "Y", 1), (stem + "ZZZ", 1)]
+    clusters = operator_name_clusters(small_table(spark, names, "empresa string, registros bigint"))
+    found = grouped(clusters.select("empresa", "nombre_comun").collect())
+    assert found == {frozenset({stem + "X", stem + "Y"}), frozenset({stem + "ZZZ"})}

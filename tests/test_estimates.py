@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 from wellbook.operators import sketches
 from wellbook.plans import estimates, sql
 from wellbook.settings import DEFAULTS
@@ -88,3 +88,20 @@ def test_estimates_hold_once_the_sketches_are_full(spark):
     pair = sketches.approx_source_overlap(reports, [1, 2]).first()
     assert (pair.claves_a, pair.claves_b) == pytest.approx((1_000_000, 40_000), rel=0.03)
     assert pair.claves_comunes == pytest.approx(20_000, abs=4_000)
+
+
+def test_repeats_and_row_order_change_no_estimate(spark):
+    wells = spark.range(60_000).selectExpr(
+        "id AS idpozo",
+        "24240 + cast(id % 40 AS int) AS month",
+        "if(id < 50000, 'ALFA', 'BETA') AS empresa",
+        "string(id DIV 3) AS pozo_id",
+        "DATE '2024-01-01' AS fecha",
+        "cast(1 + id % 2 AS int) AS source_rank",
+    )
+    single, repeated = wells.coalesce(1), wells.union(wells).repartition(7)
+    for estimate in (
+        lambda rows: sketches.approx_well_counts(rows, DEFAULTS, precision=9).drop("registros"),
+        lambda rows: sketches.approx_source_overlap(rows, [1, 2], precision=9),
+    ):
+        assert_same_rows(estimate(repeated), estimate(single))

@@ -14,7 +14,7 @@ from wellbook.publishing import stores
 from wellbook.small_tables import collect_bounded, small_table
 from wellbook.storage.files import Files
 from wellbook.storage.keyed_table import KeyedTable
-from wellbook.storage.workspace import materialize, shared_folder
+from wellbook.storage.workspace import discarding_intermediates, materialize, shared_folder
 
 SCHEMA = "k string, year int, v int"
 FEBRUARY = date(2024, 2, 1)
@@ -131,6 +131,9 @@ def test_the_monthly_table_catches_up_after_a_stop_or_reload(spark, loaded, tmp_
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    with discarding_intermediates():
+        passing = materialize(stored).inputFiles()
+    assert not any(map(Files(spark).exists, passing))
     assert stored.count() == 3
 
 

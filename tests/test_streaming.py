@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import builders
 from tests.compare import assert_same_rows
+from wellbook.errors import WellbookError
 from wellbook.plans.registry import SCHEMAS
 from wellbook.storage.files import Files
 from wellbook.streaming import filing, sources, wells
 from wellbook.streaming.landing import LandingStream
+from wellbook.streaming.replay import replay_tables
 
 NOON = datetime(2020, 3, 1, 12, tzinfo=UTC)
 WET = {"prod_pet": 10.0, "prod_agua": 30.0}
@@ -110,6 +112,20 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(
     assert sorted(row[column] for row in feed.send(rows[2]).collect()) == expected
 
 
+def test_a_job_refuses_tables_that_it_did_not_write(spark, tmp_path):
+    feed = Feed(spark, tmp_path, sources.FactStream)
+    feed.job().output.replace(builders.facts(spark, [{}]))
+    with pytest.raises(WellbookError, match="not the progress"):
+        feed.send(IN_PLAY)
+
+
+def test_a_replay_needs_a_new_folder(spark, tmp_path):
+    job, history = filing.QualityWindowStream(spark, str(tmp_path)), builders.history(spark, [])
+    assert replay_tables(job, history).isEmpty()
+    with pytest.raises(WellbookError, match="in use"):
+        replay_tables(job, history)
+
+
 def test_a_landed_file_is_loaded_once_and_only_when_complete(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

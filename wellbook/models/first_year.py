@@ -13,7 +13,8 @@ from wellbook.functions.numbers import total
 from wellbook.functions.periods import index_year
 from wellbook.models.training import clamp, is_held_out, linear_estimate
 from wellbook.operators.history import since_first_oil
-from wellbook.small_tables import distinct_periods, small_table
+from wellbook.small_tables import small_table
+from wellbook.storage.pruning import distinct_periods
 from wellbook.storage.workspace import materialize
 
 YEAR = 12

@@ -20,7 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A full run generates a few hundred classes, and a stream reuses them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

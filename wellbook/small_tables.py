@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 
 from wellbook.errors import TooManyRowsError
 
-_MAX_PERIODS = 12 * 10_000
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows.
@@ -30,9 +28,3 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     if len(collected) > bound:
         raise TooManyRowsError(f"expected at most {bound} {what}")
     return collected
-
-
-def distinct_periods(rows: DataFrame, column: str) -> list:
-    """The years or months that occur in a column, for pruning. The calendar bounds the list."""
-    values = collect_bounded(rows.select(column).distinct(), _MAX_PERIODS, "calendar periods")
-    return sorted(value for (value,) in values if value is not None)

@@ -14,9 +14,9 @@ from wellbook.operators.overlap import match_reports, with_whole_key
 from wellbook.operators.scope import filter_scope
 from wellbook.publishing.stores import fact_store
 from wellbook.settings import Settings
-from wellbook.small_tables import distinct_periods
 from wellbook.sources.tables import source_reports
 from wellbook.storage.keyed_table import KeyedTable
+from wellbook.storage.pruning import in_years_of
 from wellbook.storage.workspace import materialize
 from wellbook.streaming.job import StreamJob, upsert_by_precedence
 
@@ -33,8 +33,7 @@ class FactStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(enrich(deduplicate(batch), self.settings))
-        touched = F.col("anio").isin(distinct_periods(arrived, "anio")) | F.isnull("anio")
-        upsert_by_precedence(self.output, arrived, FILE_ORDER, touched, batch_id)
+        upsert_by_precedence(self.output, arrived, FILE_ORDER, in_years_of(arrived), batch_id)
 
 
 class SourceMatchStream(StreamJob):
@@ -67,8 +66,7 @@ class SourceMatchStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._seen.upsert(batch, batch_id)
         new = self._seen.changes_since(batch_id - 1).select(*batch.columns)
-        touched = F.col("anio").isin(distinct_periods(new, "anio"))
-        old = self._seen.read(batch_id - 1).where(touched)
+        old = self._seen.read(batch_id - 1).where(in_years_of(new))
         historical, annual = F.col("source_rank") == 1, F.col("source_rank") == 2
         with_new_historical = match_reports(new.where(historical), old.union(new).where(annual))
         with_old_historical = match_reports(old.where(historical), new.where(annual))

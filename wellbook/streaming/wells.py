@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wellbook.functions.periods import index_date, index_label, index_year
 from wellbook.operators.history import VOLUMES, filings, well_months, with_group
 from wellbook.operators.wells import water_alerts
-from wellbook.small_tables import distinct_periods
 from wellbook.storage.keyed_table import KeyedTable
+from wellbook.storage.pruning import distinct_periods, is_among
 from wellbook.streaming.job import StreamJob, upsert_by_precedence
 
 _FILING = ("row_ord", "idpozo", "anio", "mes")
@@ -65,7 +65,7 @@ class MonthlyProductionStream(_WellMonthStream):
         )
         new = totals.select(index_label(F.col("month")).alias("anio_mes"), "*").drop("month")
         labels = [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in months]
-        old = self.output.read(batch_id - 1).where(F.col("anio_mes").isin(labels))
+        old = self.output.read(batch_id - 1).where(is_among("anio_mes", labels))
         self.output.revise(old, new, batch_id)
 
 
@@ -195,4 +195,4 @@ class NewWellsStream(StreamJob):
 def _in_months(months: list[int]) -> Column:
     """A ledger filter for these month indexes that also prunes the partitions by year."""
     years = sorted({month // 12 for month in months})
-    return F.col("anio").isin(years) & F.col("month").isin(months)
+    return is_among("anio", years) & is_among("month", months)
