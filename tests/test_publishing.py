@@ -131,6 +131,16 @@ def test_a_delivery_with_hardly_any_known_column_still_publishes(spark, tmp_path
     }
 
 
+def test_a_file_with_nothing_in_scope_adds_no_column(spark, tmp_path):
+    header = "idpozo,empresa,cuenca,periodo,petroleo,gas"
+    (tmp_path / "a.csv").write_text(f"{header}\n1,Alfa,Talmarina,202401,1,1\n")
+    (tmp_path / "b.csv").write_text(f"{header},campo,agua\n2,Alfa,Orzana,202401,1,1,Loma C,1\n")
+    report = publish_landing_folder(spark, str(tmp_path), str(tmp_path / "output"))
+    assert report.manifest["yacimientos"] is None
+    assert report.manifest["tablas"]["02_por_yacimiento"] == 1
+    assert "01_produccion_mensual" in report.failures
+
+
 def test_no_readable_source_is_an_error(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("not Parquet")
     sources = [Source(name, 1, str(tmp_path / f"{name}.parquet")) for name in ("broken", "absent")]

@@ -1,4 +1,4 @@
-"""Reporting periods and calendar arithmetic. Nothing here depends on the session's time zone.
+"""Reporting periods and calendar arithmetic. Only "today" depends on the session's time zone.
 
 A *month index* is ``year * 12 + month - 1``, so that differences count calendar months.
 """
@@ -6,6 +6,7 @@ A *month index* is ``year * 12 + month - 1``, so that differences count calendar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ def date_from_parts(year: Column, month: Column) -> Column:
     return F.make_date(valid_year, F.when(month.between(1, 12), month), F.lit(1))
 
 
+def day_or_today(day: date | None) -> Column:
+    """A given day as a literal, or else the day on which the query runs."""
+    return F.lit(day.isoformat()).cast("date") if day else F.current_date()
+
+
 def month_label(day: Column) -> Column:
     """A date's month as ``yyyy-MM``."""
     return day.cast("string").substr(1, 7)

@@ -19,11 +19,16 @@ _REFINEMENTS = 10
 
 
 def fit_curves(points: pa.Array) -> pa.Array:
-    """For each non-empty list of ``t`` and ``log_rate`` structs, a struct of ``FIT_SCHEMA``."""
+    """For each well's list of ``month`` and ``prod_pet`` structs, a struct of ``FIT_SCHEMA``.
+
+    A list starts with the peak, and its volumes are positive.
+    """
     sizes = points.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
     flat = points.flatten()
-    t, log_rate = flat.field("t").to_numpy(), flat.field("log_rate").to_numpy()
+    months = flat.field("month").to_numpy().astype(float)
+    t = months - np.repeat(months[starts], sizes)
+    log_rate = np.log(flat.field("prod_pet").to_numpy())
 
     def mean(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, starts) / sizes

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellbook.columns import computed_once
 from wellbook.functions.numbers import or_zero
 from wellbook.functions.periods import index_date, index_year
 from wellbook.models import arps
@@ -123,17 +124,8 @@ def _decline_points(months: DataFrame) -> DataFrame:
     )
     opening = F.slice("series", 1, PEAK_WINDOW)["prod_pet"]
     from_peak = F.slice("series", F.array_position(opening, F.array_max(opening)), F.size("series"))
-
-    def point(reading: Column) -> Column:
-        elapsed = reading["month"] - F.col("peak")
-        return F.struct(elapsed.alias("t"), F.log(reading["prod_pet"]).alias("log_rate"))
-
-    return (
-        wells.withColumn("series", from_peak)
-        .withColumn("peak", F.get("series", 0)["month"])
-        .withColumn("points", F.transform("series", point))
-        .drop("series")
-    )
+    declining = computed_once(wells.withColumn("points", from_peak).drop("series"), "points")
+    return declining.withColumn("peak", F.get("points", 0)["month"])
 
 
 def _outlook(
@@ -164,7 +156,8 @@ def _outlook(
     di, b, qi = F.col("di"), F.col("b"), F.col("qi")
 
     def add_implied_log_qi(so_far: Column, point: Column) -> Column:
-        return so_far + point["log_rate"] + F.log1p(b * di * point["t"]) / b
+        t = point["month"] - F.col("peak")
+        return so_far + F.log(point["prod_pet"]) + F.log1p(b * di * t) / b
 
     def volume_until(t: Column) -> Column:
         stretch = F.log1p(b * di * t)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that need an intermediate result more than once compute it when they are called
+and keep it in the shared workspace.
+"""

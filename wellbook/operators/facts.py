@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.columns import FILE_ORDER, MEASURES, REPORT_KEY, in_standard_order
+from wellbook.columns import (
+    DIMENSIONS,
+    FILE_ORDER,
+    MEASURES,
+    REPORT_KEY,
+    in_standard_order,
+    present,
+)
 from wellbook.functions import metrics
 from wellbook.functions.companies import company_group
 from wellbook.functions.numbers import round_even
 from wellbook.functions.periods import month_label
+from wellbook.operators.keys import keep_first
 from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
 
+# The report columns from which each derived column is computed.
+_INPUTS = {
+    "empresa_grupo": {"empresa"},
+    "anio": {"fecha"},
+    "mes": {"fecha"},
+    "anio_mes": {"fecha"},
+    "boe": {"petroleo_m3", "gas_mm3"},
+    "gas_m3": {"gas_mm3"},
+    "water_cut_pct": {"petroleo_m3", "agua_m3"},
+    "gor": {"petroleo_m3", "gas_mm3"},
+}
+
 
 def build_facts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scope, deduplicate and enrich normalised reports, with a single shuffle."""
     return enrich(deduplicate(filter_scope(reports, settings.scope)), settings)
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of every key in the given order. Null keys count as equal.
-
-    Spark applies the limit before the shuffle as well as after it, so a key with any number of
-    copies costs one shuffled row per input partition.
-    """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
-
-
 def deduplicate(reports: DataFrame) -> DataFrame:
     """One report per well and date: the earliest row of the source with the highest precedence.
 
@@ -48,24 +57,37 @@ def enrich(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     A derived column is left out if the reports lack one of its inputs.
     """
     available = set(reports.columns)
-    derived = {name: value for name, inputs, value in _derivations(settings) if inputs <= available}
+    expressions = _derivations(settings)
+    derived = {name: expressions[name] for name, inputs in _INPUTS.items() if inputs <= available}
     return in_standard_order(reports.withColumns(derived))
 
 
+def without_unprovided_columns(facts: DataFrame) -> DataFrame:
+    """Drop the descriptive columns and measures that no fact row has, and what derives from them.
+
+    A source with nothing in scope can be the only one to have, say, a field column. Grouping by
+    that column would then lose every row.
+    """
+    optional = present(facts, *DIMENSIONS, *MEASURES)
+    if not optional or not facts.dropna(subset=optional).isEmpty():
+        return facts
+    counts = facts.agg(*map(F.count, optional)).first()
+    empty = {name for name, count in zip(optional, counts, strict=True) if not count}
+    return facts.drop(*empty, *[name for name, inputs in _INPUTS.items() if inputs & empty])
+
+
 @lru_cache
-def _derivations(settings: Settings) -> tuple[tuple[str, set[str], Column], ...]:
-    """Each derived column's name, inputs and expression."""
+def _derivations(settings: Settings) -> dict[str, Column]:
     factors = settings.factors
     day = F.col("fecha")
     oil, gas, water = map(F.col, MEASURES)
-    oil_and_gas, oil_and_water = {"petroleo_m3", "gas_mm3"}, {"petroleo_m3", "agua_m3"}
-    return (
-        ("empresa_grupo", {"empresa"}, company_group("empresa", settings.company_rules)),
-        ("anio", {"fecha"}, F.year(day)),
-        ("mes", {"fecha"}, F.month(day)),
-        ("anio_mes", {"fecha"}, month_label(day)),
-        ("boe", oil_and_gas, metrics.boe(oil, gas, factors)),
-        ("gas_m3", {"gas_mm3"}, gas * factors.gas_to_m3),
-        ("water_cut_pct", oil_and_water, round_even(metrics.water_cut(oil, water), 2)),
-        ("gor", oil_and_gas, round_even(metrics.gas_oil_ratio(oil, gas, factors), 1)),
-    )
+    return {
+        "empresa_grupo": company_group("empresa", settings.company_rules),
+        "anio": F.year(day),
+        "mes": F.month(day),
+        "anio_mes": month_label(day),
+        "boe": metrics.boe(oil, gas, factors),
+        "gas_m3": gas * factors.gas_to_m3,
+        "water_cut_pct": round_even(metrics.water_cut(oil, water), 2),
+        "gor": round_even(metrics.gas_oil_ratio(oil, gas, factors), 1),
+    }

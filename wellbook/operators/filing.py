@@ -18,8 +18,8 @@ from wellbook.functions.periods import (
     utc_date,
 )
 from wellbook.functions.text import clean_text, is_unstated
-from wellbook.operators.facts import keep_first
 from wellbook.operators.history import VOLUMES, reported_month, timeline, with_group
+from wellbook.operators.keys import keep_first
 from wellbook.operators.quantiles import value_at, with_positions
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.workspace import materialize

@@ -14,7 +14,7 @@ from wellbook.columns import FILE_ORDER, MEASURES, present
 from wellbook.functions import metrics
 from wellbook.functions.companies import company_group
 from wellbook.functions.numbers import finite, or_zero
-from wellbook.functions.periods import index_year, month_index
+from wellbook.functions.periods import day_or_today, index_year, month_index
 from wellbook.functions.text import clean_text
 from wellbook.settings import DEFAULTS, Settings
 
@@ -24,7 +24,8 @@ _NAMES = ("empresa", "yacimiento")
 
 def has_real_month(settings: Settings = DEFAULTS) -> Column:
     """Whether a row's ``anio`` and ``mes`` name a month within the history."""
-    return F.col("anio").between(*settings.history_years) & F.col("mes").between(1, 12)
+    last_year = F.year(day_or_today(settings.as_of))
+    return F.col("anio").between(settings.first_year, last_year) & F.col("mes").between(1, 12)
 
 
 def reported_month(settings: Settings = DEFAULTS) -> Column:

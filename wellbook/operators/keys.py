@@ -1,10 +1,10 @@
-"""Row-level differences between two editions of a keyed table."""
+"""Deduplicating, joining and comparing tables by a key that may hold nulls."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.columns import quoted
@@ -12,6 +12,16 @@ from wellbook.columns import quoted
 INSERTED, UPDATED, DELETED, UNCHANGED = "alta", "cambio", "baja", "igual"
 
 
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of every key in the given order. Null keys count as equal.
+
+    Spark applies the limit before the shuffle as well as after it, so a key with any number of
+    copies costs one shuffled row per input partition.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+
+
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on columns that both sides have, with nulls counting as equal. The key appears once."""
     twins = {name: f"_other_{name}" for name in key}

@@ -65,8 +65,8 @@ def parse_cells(
 def strip_cells(source: DataFrame) -> DataFrame:
     """Make each recognised column stripped text, unless it already holds the numbers it should.
 
-    This is a step of its own because parsing refers to a cell several times. Stripping inside each
-    reference would make the generated code too long for the JVM to compile.
+    This is a step of its own because parsing reads a cell several times. Stripping it anew each
+    time would make the generated code too long for the JVM to compile.
     """
     stripped = {
         field.name: _stripped(field.name)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wellbook.columns import FILE_ORDER, MEASURES, REPORT_KEY
 from wellbook.functions import metrics
 from wellbook.functions.numbers import percentage, total
-from wellbook.operators.changes import UNCHANGED, compare_editions, join_on_key
 from wellbook.operators.facts import deduplicate
+from wellbook.operators.keys import UNCHANGED, compare_editions, join_on_key
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.workspace import materialize
 

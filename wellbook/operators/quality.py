@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wellbook.columns import FILE_ORDER, MEASURES, REPORT_KEY, present
 from wellbook.functions.numbers import or_zero, percentage, round_even, total
+from wellbook.functions.periods import day_or_today
 from wellbook.functions.text import is_unstated
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
@@ -56,7 +57,6 @@ _REQUIRED_BY_TABLE = {
 
 def cell_checks(facts: DataFrame, settings: Settings = DEFAULTS) -> list[CellCheck]:
     """The row-level checks that the columns of ``facts`` allow, in report order."""
-    as_of = F.lit(settings.as_of.isoformat()).cast("date") if settings.as_of else F.current_date()
     checks = [
         CellCheck(
             "produccion_negativa",
@@ -71,7 +71,7 @@ def cell_checks(facts: DataFrame, settings: Settings = DEFAULTS) -> list[CellChe
             "alta",
             "Reports dated after the as-of day",
             ("fecha",),
-            lambda day: day > as_of,
+            lambda day: day > day_or_today(settings.as_of),
         ),
         CellCheck(
             "fecha_invalida",

@@ -41,7 +41,7 @@ def exact_percentiles(
     """Per group, its ``size`` and the linearly interpolated percentiles of ``value``.
 
     Args:
-        rows: Rows without nulls in ``keys`` or ``value``. They are read twice.
+        rows: Rows without nulls in ``keys`` or ``value``. They are read more than once.
         keys: Calendar-like columns with a bounded number of combinations; one row per large group
             is broadcast.
         value: The numeric column.
@@ -72,10 +72,12 @@ def _narrow(
         for percent in percents
         for side in (-1, 1)
     ]
-    sketched = rows.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.percentile_approx(value, fractions, accuracy).alias("edges")
+    large = rows.groupBy(*keys).count().where(F.col("count") > 4 * accuracy)
+    brackets = (
+        rows.join(F.broadcast(large), list(keys), "semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(value, fractions, accuracy).alias("edges"))
     )
-    brackets = sketched.where(F.col("size") > 4 * accuracy)
     edges = [F.get("edges", index) for index in range(len(fractions))]
     original = F.col(value)
     moved = F.when(F.isnull("edges"), original)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbook.operators.changes import compare_editions
+from wellbook.operators.keys import compare_editions
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.publishing import stores
 from wellbook.settings import Settings

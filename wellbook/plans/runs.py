@@ -77,7 +77,7 @@ def full_refresh_restart(
         cache_folder=join(folder, "cache"),
     )
     with suppress(_RehearsedStop):
-        run(on_table=_stop)
+        run(on_table=_stop, concurrency=1)
     return audit_export(spark, run())
 
 

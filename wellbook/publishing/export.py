@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wellbook.errors import NoDataError, first_line
 from wellbook.functions.numbers import total
+from wellbook.operators.facts import without_unprovided_columns
 from wellbook.operators.tables import dataset_summary
 from wellbook.publishing.catalog import QUALITY_REPORT, TABLES, PublishedTable
 from wellbook.publishing.manifest import write_manifest
@@ -25,9 +26,6 @@ from wellbook.storage.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
 
-# Tables written at once, so that the small last stages of one do not leave the cluster idle.
-CONCURRENT_TABLES = 5
-
 
 @dataclass(frozen=True)
 class TableOutcome:
@@ -81,7 +79,8 @@ def export_all(
     folder: str,
     settings: Settings = DEFAULTS,
     tables: Sequence[PublishedTable] = TABLES,
-    on_table: Callable[[TableOutcome], None] | None = None,
+    on_table: Callable[[TableOutcome], None] = lambda _: None,
+    concurrency: int = 5,
 ) -> RunReport:
     """Check the fact rows, write every table from them, and write the manifest last.
 
@@ -94,15 +93,21 @@ def export_all(
         settings: The run's parameters.
         tables: What to publish.
         on_table: Called as each table finishes; an exception from it stops the run.
+        concurrency: How many tables are written at once, so that the small last stages of one do
+            not leave the cluster idle.
 
     Raises:
         NoDataError: If there are no fact rows. Nothing is written.
     """
-    spark = facts.sparkSession
-    facts = materialize(facts)
-    in_session = inheritable_thread_target(spark)
+    facts = without_unprovided_columns(materialize(facts))
+    summary = dataset_summary(facts).first().asDict()
+    if not summary["registros"]:
+        raise NoDataError("no row is in scope")
+    findings = QUALITY_REPORT.build(facts, settings)
 
     def attempt(table: PublishedTable) -> TableOutcome:
+        if table is QUALITY_REPORT:
+            table = replace(table, build=lambda *_: findings)
         try:
             return export_table(table, facts, folder, settings)
         except Exception as error:
@@ -111,22 +116,12 @@ def export_all(
             log.warning("Table %s failed: %s", table.name, first_line(error))
             return TableOutcome(table.name, error=first_line(error))
 
-    pool = ThreadPoolExecutor(CONCURRENT_TABLES)
+    spark = facts.sparkSession
+    pool = ThreadPoolExecutor(concurrency)
     try:
-        summarising = pool.submit(in_session(lambda: dataset_summary(facts).first().asDict()))
-        report = QUALITY_REPORT.build(facts, settings)
-        summary = summarising.result()
-        if not summary["registros"]:
-            raise NoDataError("no row is in scope")
-        checked = replace(QUALITY_REPORT, build=lambda *_: report)
-        attempts = [
-            pool.submit(in_session(attempt), checked if table is QUALITY_REPORT else table)
-            for table in tables
-        ]
+        attempts = [pool.submit(inheritable_thread_target(spark)(attempt), t) for t in tables]
         for finished in as_completed(attempts):
-            outcome = finished.result()
-            if on_table:
-                on_table(outcome)
+            on_table(finished.result())
     finally:
         pool.shutdown(cancel_futures=True)
 

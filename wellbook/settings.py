@@ -87,8 +87,9 @@ class Settings:
         company_rules: Substring rules that map operator names to parent groups.
         spellings: Header spellings of the canonical columns, in order of priority.
         extra_period_formats: Spark date patterns tried on periods that no built-in format fits.
-        as_of: Reports dated after this day count as future ones. ``None`` means today.
-        history_years: First and last year that the well-history analyses accept as real.
+        as_of: Reports dated after this day count as future ones, and the well-history analyses
+            take a later year for a typo. ``None`` means today.
+        first_year: The earliest year that the well-history analyses accept as real.
         top_wells: Length of the well ranking.
         stage_limits: Water cuts, in percent, at which a well turns intermediate and mature.
         full_year_months: A year with fewer months of data is marked as partial.
@@ -104,7 +105,7 @@ class Settings:
     spellings: tuple[Spelling, ...] = spellings_from(KNOWN_SPELLINGS)
     extra_period_formats: tuple[str, ...] = ()
     as_of: date | None = None
-    history_years: tuple[int, int] = (1900, 2026)
+    first_year: int = 1900
     top_wells: int = 200
     stage_limits: tuple[float, float] = (30, 60)
     full_year_months: int = 10

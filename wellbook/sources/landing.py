@@ -36,12 +36,12 @@ _MAX_HEADER_LENGTH = 100_000
 def landed_entries(files: Files, folder: str) -> list[Entry]:
     """The complete and incomplete files in a landing folder, by name."""
     suffixes = (COMPLETE_SUFFIX, INCOMPLETE_SUFFIX)
-    return [entry for entry in files.list(folder) if entry.name.lower().endswith(suffixes)]
+    return [entry for entry in files.entries(folder) if entry.name.lower().endswith(suffixes)]
 
 
 def pieces_of(files: Files, entry: Entry) -> list[Entry]:
     """The non-empty physical files that make up a landed file, in order."""
-    pieces = files.list(entry.path) if entry.is_folder else [entry]
+    pieces = files.entries(entry.path) if entry.is_folder else [entry]
     pieces.sort(key=lambda piece: (len(piece.name), piece.name))
     return [piece for piece in pieces if piece.size and not piece.is_folder]
 
@@ -110,7 +110,7 @@ def lay_out(delivery: Delivery, folder: str) -> None:
     for file in delivery.files:
         written = join(staging, f"file_id={file.file_id}")
         destination = join(folder, names[file.file_id])
-        match files.list(written):
+        match files.entries(written):
             case []:
                 files.write_text(destination, "")
             case [only]:

@@ -54,7 +54,7 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
-    def list(self, folder: str) -> list[Entry]:
+    def entries(self, folder: str) -> list[Entry]:
         """A folder's entries by name, without those that Spark treats as hidden."""
         system, target = self._resolve(folder)
         if not system.exists(target):

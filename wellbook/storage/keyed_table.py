@@ -17,8 +17,14 @@ from pyspark.sql.types import StructType
 
 from wellbook.columns import quoted
 from wellbook.errors import NoDataError
-from wellbook.operators.changes import DELETED, UNCHANGED, UPDATED, compare_editions, join_on_key
-from wellbook.operators.facts import keep_first
+from wellbook.operators.keys import (
+    DELETED,
+    UNCHANGED,
+    UPDATED,
+    compare_editions,
+    join_on_key,
+    keep_first,
+)
 from wellbook.small_tables import small_table
 from wellbook.storage.files import Files, join, literal
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellbook.errors import WellbookError
-from wellbook.operators.changes import join_on_key
+from wellbook.operators.keys import join_on_key
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.files import Files, join
 from wellbook.storage.keyed_table import KeyedTable

@@ -46,7 +46,7 @@ def replay_delivery(job: LandingStream, delivery: Delivery, waves: int = 2) -> D
     files = Files(job.spark)
     waiting = join(_work_folder(job), "waiting")
     lay_out(delivery, waiting)
-    entries = files.list(waiting)
+    entries = files.entries(waiting)
     files.make_folder(job.landing_folder)
     for wave in range(waves):
         for entry in entries[wave::waves]:
