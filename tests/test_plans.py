@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from wellbook.operators import cohorts, filing, quality, tables, wells
+from wellbook.columns import MEASURES
+from wellbook.operators import cohorts, filing, overlap, quality, tables, wells
 from wellbook.operators.facts import build_facts
 from wellbook.plans.registry import Registry
 from wellbook.publishing.stores import fact_store
@@ -102,3 +103,23 @@ def test_a_year_filter_prunes_the_stored_facts(spark, registry, explain, tmp_pat
     plan = explain(store.read().where("anio = 2024"))
     assert re.search(r"PartitionFilters: \[[^]]*anio#\d+ = 2024", plan)
     assert "EqualTo(anio,2024)" in plan
+
+
+@pytest.mark.parametrize("audit", [overlap.duplicates_removed, overlap.overlap_conflicts])
+def test_the_copies_of_a_hot_report_are_joined_by_several_tasks(spark, spark_conf, capsys, audit):
+    """Made-up reports, a third of them copies of one, with Spark's size limits scaled to match."""
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark_conf("spark.sql.shuffle.partitions", 32)
+    spark_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    spark_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    reports = spark.range(90_000, numPartitions=8).selectExpr(
+        "1 AS source_rank",
+        "id AS row_ord",
+        "string(if(id % 3 = 0, 0, id)) AS pozo_id",
+        "DATE '2024-01-01' AS fecha",
+        *[f"double(id) AS {name}" for name in MEASURES],
+    )
+    result = audit(reports)
+    result.collect()
+    result.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
