@@ -61,6 +61,7 @@ def test_records_do_not_depend_on_how_the_file_is_split(
 
     spark_conf("spark.sql.files.maxPartitionBytes", split_bytes)
     spark_conf("spark.sql.files.maxPartitionNum", 16)
+    spark_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     delivery = land(spark, tmp_path, {"file.csv": content})
     assert values_in_order(delivery) == [[value or None for value in row] for row in expected]
     assert sorted(row.record_id for row in delivery.records.collect()) == list(range(1, 41))
@@ -68,6 +69,7 @@ def test_records_do_not_depend_on_how_the_file_is_split(
 
 def test_unusable_files_are_skipped_and_reported(spark, tmp_path, caplog):
     header = "idpozo,periodo,gas,agua\n"
+    (tmp_path / "latin.csv").write_bytes(f"{header}ñ-5,202401,1,1\n".encode("latin-1"))
     delivery = land(
         spark,
         tmp_path,
@@ -88,6 +90,7 @@ def test_unusable_files_are_skipped_and_reported(spark, tmp_path, caplog):
         "header only.csv": "vacio",
         "surplus.csv": "malformado",
         "unclosed.csv": "malformado",
+        "latin.csv": "malformado",
     }
     assert "Skipping file surplus.csv: malformado" in caplog.messages
     assert values_in_order(delivery) == [["1", "202401", None, None]]

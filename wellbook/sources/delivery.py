@@ -84,15 +84,17 @@ class Delivery:
         """Why each unusable file is left out, by ``file_id``. Takes one pass over the records.
 
         A single record with more cells than the header condemns its file, because the columns of
-        the other records can no longer be trusted either.
+        the other records can no longer be trusted either. So does a record that is not UTF-8.
         """
         readable = [file for file in self.files if file.is_readable]
-        width = cell_count(F.col("record_text"), F.col("separador"))
-        widths = self._records_of(readable).groupBy("file_id").agg(F.max(width))
-        widest = dict(collect_bounded(widths, MAX_FILES, "files in one delivery"))
+        text = F.col("record_text")
+        fits = cell_count(text, F.col("separador")) <= F.size("columnas")
+        is_sound = F.is_valid_utf8(text) & fits
+        verdicts = self._records_of(readable).groupBy("file_id").agg(F.bool_and(is_sound))
+        sound = dict(collect_bounded(verdicts, MAX_FILES, "files in one delivery"))
         reasons = {}
         for file in self.files:
-            if reason := self._fault(file, widest.get(file.file_id)):
+            if reason := self._fault(file, sound.get(file.file_id)):
                 reasons[file.file_id] = reason
                 log.warning("Skipping file %s: %s", file.name, reason)
         return reasons
@@ -134,14 +136,14 @@ class Delivery:
         stripped = computed_once(strip_cells(computed_once(harmonized)))
         return parse_cells(stripped, settings, null_means_absent=True)
 
-    def _fault(self, file: LandedFile, widest_record: int | None) -> str | None:
+    def _fault(self, file: LandedFile, all_sound: bool | None) -> str | None:
         if not file.is_complete:
             return INCOMPLETE
         if file.file_id in self.unclosed:
             return MALFORMED
-        if widest_record is None:
+        if all_sound is None:
             return EMPTY
-        return MALFORMED if widest_record > len(file.columns) else None
+        return None if all_sound else MALFORMED
 
     def _records_of(self, files: Sequence[LandedFile]) -> DataFrame:
         """The non-blank records of ``files``, each with its file's delimiter and column names."""

@@ -69,10 +69,7 @@ def read_entries(spark: SparkSession, entries: Sequence[Entry]) -> Delivery:
         file = LandedFile(file_id, entry.name, header, is_complete)
         landed.append(file)
         if file.is_readable:
-            pieces += [
-                Piece(part.path, part.uri, file_id, number, file.delimiter)
-                for number, part in enumerate(parts)
-            ]
+            pieces += [Piece(part.path, part.uri, file_id, file.delimiter) for part in parts]
         if max(len(landed), len(pieces)) > MAX_FILES:
             raise TooManyRowsError(f"expected at most {MAX_FILES} files in one delivery")
     return Delivery(landed, *read_records(spark, pieces))

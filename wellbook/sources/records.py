@@ -12,16 +12,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellbook.functions.csv_cells import ends_in_open_quote
-from wellbook.small_tables import small_table
+from wellbook.small_tables import collect_bounded, small_table
+from wellbook.sources import quote_trace
 from wellbook.storage.files import literal
 from wellbook.storage.workspace import materialize
 
+# The tracing code travels with the tasks, so executors need NumPy but not this package.
+cloudpickle.register_pickle_by_value(quote_trace)
+
 _RECORD_SCHEMA = "file_id bigint, record_id bigint, record_text string"
-_SPLIT = ["file_id", "piece", "offset"]
+_SPLIT = ["piece", "offset"]
 
 
 class Piece(NamedTuple):
@@ -30,102 +35,81 @@ class Piece(NamedTuple):
     path: str
     uri: str
     file_id: int
-    number: int
     delimiter: str
 
 
 def read_records(spark: SparkSession, pieces: Sequence[Piece]) -> tuple[DataFrame, frozenset[int]]:
     """The records after each file's header, and the files that end inside a quoted cell.
 
-    ``record_id`` counts a file's records from 1, however the file was split for reading. A file
-    with an unclosed quote gives no records.
+    A file's pieces are given in order. ``record_id`` counts its records from 1, however it was
+    split for reading. A file with an unclosed quote gives no records.
     """
     if not pieces:
         return small_table(spark, [], _RECORD_SCHEMA), frozenset()
-    lines = materialize(_trace_quotes(_read_lines(spark, pieces)))
-    splits = materialize(_settle_splits(lines))
-    unclosed = splits.where("file_unclosed").select("file_id").distinct().collect()
+    listing = F.broadcast(
+        small_table(
+            spark,
+            [(n, piece.uri, piece.file_id, piece.delimiter) for n, piece in enumerate(pieces)],
+            "piece int, uri string, file_id bigint, delimiter string",
+        )
+    )
+    lines = _read_lines([piece.path for piece in pieces], listing)
+    lines = materialize(lines.mapInArrow(quote_trace.trace_quotes, quote_trace.TRACED_SCHEMA))
+    splits = materialize(_settle_splits(lines, listing))
+    broken_files = splits.where("file_unclosed").select("file_id").distinct()
+    unclosed = collect_bounded(broken_files, len(pieces), "files")
     records = _assemble(lines.join(splits.where(~F.col("file_unclosed")), _SPLIT))
     return records, frozenset(row.file_id for row in unclosed)
 
 
-def _read_lines(spark: SparkSession, pieces: Sequence[Piece]) -> DataFrame:
+def _read_lines(paths: Sequence[str], listing: DataFrame) -> DataFrame:
     """Every physical line, with whether it ends in a quote if it starts outside or inside one."""
-    schema = "path string, uri string, file_id bigint, piece int, delimiter string"
-    lines = spark.read.text([literal(piece.path) for piece in pieces], lineSep="\n").select(
+    lines = listing.sparkSession.read.text(list(map(literal, paths)), lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
     text, delimiter = F.col("text"), F.col("delimiter")
     unlisted = F.raise_error(F.concat(F.lit("line from a file that was not listed: "), "uri"))
-    return lines.join(F.broadcast(small_table(spark, pieces, schema)), "uri", "left").select(
-        F.coalesce("file_id", unlisted).alias("file_id"),
-        "piece",
+    return lines.join(listing, "uri", "left").select(
+        F.coalesce("piece", unlisted).alias("piece"),
         "offset",
-        "line",
         "text",
         ends_in_open_quote(text, delimiter, starts_in_quote=False).alias("open_if_outside"),
         ends_in_open_quote(text, delimiter, starts_in_quote=True).alias("open_if_inside"),
     )
 
 
-def _trace_quotes(lines: DataFrame) -> DataFrame:
-    """Restate both assumptions as being about the start of the split, and count records ended."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    return _chain(lines, in_split).withColumns(
-        {
-            "continues_if_outside": F.lag("open_if_outside", 1, False).over(in_split),
-            "continues_if_inside": F.lag("open_if_inside", 1, True).over(in_split),
-            "ended_if_outside": F.count_if(~F.col("open_if_outside")).over(earlier),
-            "ended_if_inside": F.count_if(~F.col("open_if_inside")).over(earlier),
-        }
-    )
-
+def _settle_splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per split: whether it starts inside a quote, and how many records of its file end before it.
 
-def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside a quote, and how many records end before it."""
+    A split keeps the quote state, flips it, or sets it whatever it was. So the state after a split
+    is the last one set, flipped once for every flip since.
+    """
     summaries = lines.groupBy(*_SPLIT).agg(
         F.max_by("open_if_outside", "line").alias("open_if_outside"),
         F.max_by("open_if_inside", "line").alias("open_if_inside"),
         F.count_if(~F.col("open_if_outside")).alias("ended_if_outside"),
         F.count_if(~F.col("open_if_inside")).alias("ended_if_inside"),
     )
-    in_file = Window.partitionBy("file_id").orderBy("piece", "offset")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_id").orderBy(*_SPLIT)
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts_inside = F.lag("open_if_outside", 1, False).over(in_file)
-    settled = _chain(summaries, in_file).withColumn("starts_inside", starts_inside)
-    return settled.select(
-        *_SPLIT,
-        "starts_inside",
-        F.coalesce(F.sum(_actual("ended")).over(earlier), F.lit(0)).alias("records_before"),
-        F.last("open_if_outside").over(whole).alias("file_unclosed"),
-    )
-
-
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's own effect on the quote state into the effect of all steps so far.
-
-    A step keeps the state, flips it, or sets it whatever it was. So the state is the last one set,
-    or else the initial one, flipped once for every flip since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_outside, from_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    flipped, last_set = F.col("flipped"), F.col("last_set")
+    flipped = F.col("flipped")
     set_here = F.when(from_outside == from_inside, from_outside != flipped)
+    last_set = F.coalesce(F.last(set_here, ignorenulls=True).over(in_file), F.lit(False))
     return (
-        steps.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
-        .withColumn("last_set", F.last(set_here, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "open_if_outside": F.coalesce(last_set, F.lit(False)) != flipped,
-                "open_if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
-            }
+        summaries.join(listing, "piece")
+        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", last_set != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
+        .select(
+            *_SPLIT,
+            "file_id",
+            "starts_inside",
+            (F.sum(_actual("ended")).over(in_file) - _actual("ended")).alias("records_before"),
+            F.last("ends_inside").over(whole).alias("file_unclosed"),
         )
-        .drop("flipped", "last_set")
     )
 
 
