@@ -42,6 +42,22 @@ def test_upserts_and_deletes_across_compactions(spark, tmp_path):
     assert [Path(path).name[-1] for path in table.superseded_folders()] == ["0", "1"]
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=1)
+    table.replace(spark.range(100_000))
+    table.upsert(spark.range(1))
+    assert len(list(tmp_path.glob("snapshots/*"))) == 1
+
+
+def test_an_incomplete_record_of_changes_is_not_passed_off_as_whole(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for _ in range(3):
+        table.upsert(spark.range(1))
+    assert table.changes_since(0).count() == 2
+    (tmp_path / "changes" / "table_version=1" / "_COMMITTED").unlink()
+    assert table.changes_since(0) is None
+
+
 def test_a_table_without_a_key_appends(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), [], SCHEMA, compact_after=2)
     assert table.read().isEmpty()

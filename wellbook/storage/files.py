@@ -54,6 +54,11 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, target = self._resolve(path)
+        return system.getContentSummary(target).getLength()
+
     def entries(self, folder: str) -> list[Entry]:
         """A folder's entries by name, without those that Spark treats as hidden."""
         system, target = self._resolve(folder)

@@ -8,6 +8,7 @@ changes, not as much as the table, and repeating one does no harm. One writer at
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellbook.columns import quoted
-from wellbook.errors import NoDataError
+from wellbook.errors import NoDataError, WellbookError
 from wellbook.operators.keys import (
     DELETED,
     UNCHANGED,
@@ -34,6 +35,9 @@ _SNAPSHOTS, _CHANGES = "snapshots", "changes"
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
 
+# The size of the changes, relative to the snapshot, from which a rewrite pays.
+_COMPACTION_SHARE = 0.1
+
 
 class _Folder(NamedTuple):
     version: int
@@ -51,7 +55,8 @@ class KeyedTable:
             table cannot be read before its first.
         partition_by: A column that follows from the key and that readers filter on. Snapshots are
             partitioned by it.
-        compact_after: The number of change sets at which they are folded into a new snapshot.
+        compact_after: Every so many change sets, they are folded into a new snapshot if they have
+            grown large enough to justify rewriting the table.
     """
 
     def __init__(
@@ -64,8 +69,8 @@ class KeyedTable:
         compact_after: int = 24,
     ) -> None:
         self.key = list(key)
-        self._spark = spark
         self.folder = folder
+        self._spark = spark
         self._declared_schema = schema
         self._partition_by = partition_by
         self._compact_after = compact_after
@@ -74,7 +79,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the latest write; -1 before the first."""
-        return max((folder.version for folder in self._live()), default=-1)
+        return max((folder.version for folder in self._all_committed()), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after ``version``."""
@@ -103,18 +108,19 @@ class KeyedTable:
     def changes_since(self, version: int) -> DataFrame | None:
         """The rows merged after ``version``, deleted ones included, with their kind in ``CHANGE``.
 
-        ``None`` if there was no later write, or if one of them replaced the table.
+        ``None`` if there was no later write, or if the change sets do not tell the whole story
+        because the table was replaced or a retention job has removed one of them.
         """
         later = [folder for folder in self._committed(_CHANGES) if folder.version > version]
-        merged = {folder.version for folder in later}
-        snapshots = {folder.version for folder in self._committed(_SNAPSHOTS)}
-        if not later or any(number > version for number in snapshots - merged):
+        if not later or len(later) != self.version - version:
             return None
         return self._read_changes(later, self._schema(later[-1])).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         path = self._path(_SNAPSHOTS, self.version + 1 if version is None else version)
+        if self._files.exists(join(path, _MARKER)):
+            raise WellbookError(f"{path} is already committed")
         if self._partition_by:
             # Rebalancing gives each partition a few large files, and splits a hot partition.
             balanced = rows.hint("rebalance", self._partition_by)
@@ -147,8 +153,7 @@ class KeyedTable:
         snapshot, _ = self._state(self.version - 1)
         if not snapshot:
             return []
-        folders = self._committed(_SNAPSHOTS) + self._committed(_CHANGES)
-        return [folder.path for folder in folders if folder.version < snapshot.version]
+        return [path for version, path in self._all_committed() if version < snapshot.version]
 
     def _merge(self, changes: DataFrame, version: int | None) -> None:
         latest = self.version
@@ -158,9 +163,16 @@ class KeyedTable:
         path = self._path(_CHANGES, version)
         changes.write.mode("overwrite").parquet(path)
         self._files.write_text(join(path, _MARKER), changes.drop(CHANGE).schema.json())
-        if len(self._state()[1]) >= self._compact_after:
+        if self._is_worth_compacting():
             self.replace(self.read(), version)
 
+    def _is_worth_compacting(self) -> bool:
+        snapshot, change_sets = self._state()
+        if len(change_sets) % self._compact_after:
+            return False
+        changed = sum(self._files.size(folder.path) for folder in change_sets)
+        return not snapshot or changed >= _COMPACTION_SHARE * self._files.size(snapshot.path)
+
     def _path(self, kind: str, version: int) -> str:
         return join(self.folder, kind, f"{_VERSION}={version}")
 
@@ -169,10 +181,14 @@ class KeyedTable:
         versions = sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
         return [_Folder(version, self._path(kind, version)) for version in versions]
 
+    def _all_committed(self) -> list[_Folder]:
+        return self._committed(_SNAPSHOTS) + self._committed(_CHANGES)
+
     def _state(self, version: int | None = None) -> tuple[_Folder | None, list[_Folder]]:
         """The latest snapshot up to ``version`` and the change sets that follow it."""
+        limit = math.inf if version is None else version
         snapshots, change_sets = (
-            [folder for folder in self._committed(kind) if version is None or folder[0] <= version]
+            [folder for folder in self._committed(kind) if folder.version <= limit]
             for kind in (_SNAPSHOTS, _CHANGES)
         )
         if not snapshots:
@@ -180,10 +196,6 @@ class KeyedTable:
         latest = snapshots[-1]
         return latest, [folder for folder in change_sets if folder.version > latest.version]
 
-    def _live(self) -> list[_Folder]:
-        snapshot, change_sets = self._state()
-        return [snapshot, *change_sets] if snapshot else change_sets
-
     def _schema(self, folder: _Folder) -> StructType:
         if self._declared_schema:
             return StructType.fromDDL(self._declared_schema)
