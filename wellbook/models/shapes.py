@@ -40,10 +40,10 @@ def decline_shape_clusters(
     )
     assignment = F.least("mes_pico", F.lit(clusters - 1))
     centres, _ = _cluster_means(shapes, assignment, assignment)
-    for _ in range(max_steps if centres else 0):
+    for step in range(max_steps if centres else 0):
         nearest = _nearest(_with_empty_clusters_reseeded(shapes, centres, clusters))["id"]
         new_centres, moved = _cluster_means(shapes, nearest, assignment)
-        if moved <= tolerance and len(new_centres) <= len(centres):
+        if step > 0 and moved <= tolerance and len(new_centres) <= len(centres):
             break
         assignment, centres = nearest, new_centres
 

@@ -18,6 +18,9 @@ from wellbook.streaming import filing, landing, sources, wells
 from wellbook.streaming.job import StreamJob
 from wellbook.streaming.replay import replay_delivery, replay_tables
 
+# Rows are counted per day before the shuffle, so a few stores suffice on any cluster.
+_DAILY_STATE_STORES = 4
+
 _FACT_VIEW = (
     "source_rank row_ord pozo_id fecha empresa_grupo petroleo_m3 gas_mm3 agua_m3 boe"
 ).split()
@@ -92,8 +95,12 @@ def stream_quality_windows(
     spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain counts of rule violations per day of entry."""
-    registry = Registry(spark, data_dir, settings)
-    return _replay_history(filing.QualityWindowStream, registry, output_dir)
+    few_state_stores = spark.newSession()
+    few_state_stores.conf.set("spark.sql.shuffle.partitions", _DAILY_STATE_STORES)
+    folder = output_dir or new_folder(spark, "stream")
+    job = filing.QualityWindowStream(few_state_stores, folder, settings)
+    replay_tables(job, Registry(spark, data_dir, settings).history())
+    return filing.QualityWindowStream(spark, folder, settings).output.read()
 
 
 def stream_filing_sessions(

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wellbook.operators.filing import SESSION_GAP, daily_violations, filing_bursts, merge_sessions
 from wellbook.operators.history import VOLUMES
@@ -14,16 +13,12 @@ from wellbook.storage.keyed_table import KeyedTable
 from wellbook.storage.workspace import materialize
 from wellbook.streaming.job import StreamJob
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# Rows are counted per day before the shuffle, so a few stores suffice on any cluster.
-_DAILY_STATE_STORES = 4
-
 
 class QualityWindowStream(StreamJob):
     """Maintains counts of rule violations per day of entry.
 
-    The running counts are Spark's own streaming state, which is one row per day.
+    The running counts are Spark's own streaming state, which is one row per day. Spark keeps a
+    store per shuffle partition, so it pays to read the stream in a session that has only a few.
     """
 
     output_mode = "update"
@@ -40,15 +35,6 @@ class QualityWindowStream(StreamJob):
     def prepare(self, history: DataFrame) -> DataFrame:
         return daily_violations(history)
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        # A query keeps one state store per shuffle partition, as set at the moment it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, _DAILY_STATE_STORES)
-        try:
-            return super().start(*streams, **trigger)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.output.version:
             # Already stored, but Spark saves its state only for a batch that was evaluated.
