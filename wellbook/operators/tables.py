@@ -208,13 +208,9 @@ def _without_nulls(rows: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
-    rows = _without_nulls(rows, keys)
-    if "pozo_id" in keys:
-        # A well has at most one fact row per date, so it cannot be a hot key. One shuffle by well
-        # then serves both levels of a distinct count.
-        rows = rows.repartition("pozo_id")
-    return rows.groupBy(*keys)
+    return _without_nulls(rows, keys).groupBy(*keys)
 
 
 def _distinct_months() -> Column:
-    return F.count_distinct(index_of(F.col("fecha")))
+    # The calendar bounds the set, and unlike a distinct count it needs no shuffle of its own.
+    return F.size(F.collect_set(index_of(F.col("fecha")))).cast("bigint")
