@@ -15,21 +15,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir, definition: str, query: str) -> list[tuple]:
-    """The rows of a query over one of the shared SQL definitions, which it calls ``t``."""
-    return connect(data_dir).sql(f"WITH t AS ({sql.statement(definition)}) {query}").fetchall()
+def exact(data_dir, definition: str) -> list[tuple]:
+    return connect(data_dir).sql(sql.statement(definition)).fetchall()
 
 
 def test_well_counts(spark, data_dir):
-    truth = exact(
-        data_dir,
-        "grouped_filings",
-        """SELECT coalesce(month, anio::VARCHAR, '*'), coalesce(empresa_grupo, '*'), count(*),
-                  count(DISTINCT idpozo)
-           FROM (SELECT *, strftime(fecha, '%Y-%m') AS month FROM t)
-           GROUP BY GROUPING SETS (
-               (month, empresa_grupo), (anio, empresa_grupo), (anio), (empresa_grupo), ())""",
-    )
+    truth = exact(data_dir, "exact_well_counts")
     rows = estimates.approx_well_counts(spark, data_dir).collect()
     found = {(row.periodo, row.empresa_grupo): row for row in rows}
     assert len(rows) == len(truth)
@@ -40,12 +31,7 @@ def test_well_counts(spark, data_dir):
 
 
 def test_efficiency_percentiles(spark, data_dir):
-    truth = exact(
-        data_dir,
-        "well_months",
-        """SELECT yacimiento, list(water / (oil + water) * 100), list(gas * 1000 / oil)
-           FROM t WHERE oil > 0 AND gas >= 0 AND water >= 0 GROUP BY ALL""",
-    )
+    truth = exact(data_dir, "efficiency_values")
     values = {(field, "water_cut_pct"): np.sort(cuts) for field, cuts, _ in truth}
     values |= {(field, "gor"): np.sort(ratios) for field, _, ratios in truth}
     rows = estimates.approx_efficiency_percentiles(spark, data_dir).collect()
@@ -59,11 +45,9 @@ def test_efficiency_percentiles(spark, data_dir):
 
 
 def test_source_overlap(spark, data_dir):
-    rows = exact(data_dir, "reports", "SELECT source_rank, pozo_id, fecha FROM t")
     keys = {rank: set() for rank in range(1, 5)}
-    for rank, well, day in rows:
-        if well and day:
-            keys[rank].add((well, day))
+    for rank, well, day in exact(data_dir, "source_keys"):
+        keys[rank].add((well, day))
     pairs = estimates.approx_source_overlap(spark, data_dir).collect()
     assert len(pairs) == 6
     for first, second, first_keys, second_keys, shared in pairs:

@@ -144,6 +144,19 @@ def test_the_monthly_table_catches_up_after_a_stop_or_reload(spark, loaded, tmp_
     assert_same_rows(monthly.read(), monthly_production(loaded.read()))
 
 
+def test_a_control_file_is_replaced_where_a_plain_rename_is_refused(spark, tmp_path):
+    class StrictFiles(Files):
+        def _resolve(self, path):
+            system, target = super()._resolve(path)
+            calls = {"create": system.create, "getUri": system.getUri, "rename": lambda *_: False}
+            return SimpleNamespace(**calls), target
+
+    path = str(tmp_path / "manifest.json")
+    Files(spark).write_text(path, "old")
+    StrictFiles(spark).write_text(path, "año")
+    assert Files(spark).read_text(path) == "año"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

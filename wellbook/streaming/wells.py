@@ -1,6 +1,6 @@
 """Jobs that follow wells through the stream of historical reports.
 
-Totals are recomputed for the months or wells that a batch touches, rather than adjusted by
+Volumes are summed anew for the months or wells that a batch touches, rather than adjusted by
 differences, so a corrected figure leaves no trace of the one that it replaces.
 """
 
