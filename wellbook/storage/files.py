@@ -54,6 +54,11 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with the scheme of the file system that Spark takes it to be on."""
+        system, target = self._resolve(path)
+        return system.makeQualified(target).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, target = self._resolve(path)
@@ -117,7 +122,12 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        return "\n".join(self.read_lines(path))
+        system, target = self._resolve(path)
+        stream = system.open(target)
+        try:
+            return stream.readAllBytes().decode("utf-8")
+        finally:
+            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file under a draft name and rename it, so nobody reads half of it."""

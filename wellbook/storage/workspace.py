@@ -5,16 +5,18 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.errors import WellbookError
+from wellbook.session import session_options
 from wellbook.storage.files import Files, join, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -37,20 +39,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet in the shared folder, and return a scan of that.
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder for an intermediate result.
 
-    This cuts the lineage in a way that survives lost executors. It also gives the planner the true
-    size, so the result is broadcast only if it is small and is otherwise open to skew splitting.
-    The files last until the application, or an enclosing ``discarding_intermediates``, ends.
+    Its files last until the application, or an enclosing ``discarding_intermediates``, ends.
     """
-    spark = rows.sparkSession
     folder = Files(spark).make_transient_folder(shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    path = join(folder.path, "rows")
+    return join(folder.path, "rows")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet at a ``scratch_path``, and return a scan of that.
+
+    This cuts the lineage in a way that survives lost executors. It also gives the planner the true
+    size, so the result is broadcast only if it is small and is otherwise open to skew splitting.
+    """
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
+def materialize_bucketed(parts: Sequence[DataFrame], key: str, buckets: int) -> DataFrame:
+    """Like ``materialize`` for the union of ``parts``, bucketed so that ``key`` needs no shuffle.
+
+    The parts are written in turn, and each one's shuffle files are released before the next starts.
+    """
+    spark = parts[0].sparkSession
+    name, path = f"wellbook_scratch_{uuid.uuid4().hex}", scratch_path(spark)
+    try:
+        with session_options(spark, {_RELEASE_SHUFFLES: "true"}):
+            for part in parts:
+                writer = part.write.bucketBy(buckets, key)
+                writer.saveAsTable(name, "parquet", "append", path=path, compression="zstd")
+        return spark.table(name)
+    finally:
+        # The scan keeps the bucketing, and dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @contextmanager
