@@ -15,7 +15,10 @@ import numpy as np
 from wellbook.llm.adam import Adam, Shapes, named_views, weight_count
 
 _HIDDEN_UNITS = 16
-_STEPS, _RATE = 400, 0.02
+_STEPS, _RATE = 200, 0.02
+
+# Weight decay, in units of the risk's sampling error, so that chance differences are not learnt.
+_DECAY = 0.3
 
 # Features are clipped at this many standard deviations.
 _CLIP = 5.0
@@ -44,16 +47,17 @@ class Network:
 
 
 def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Network:
-    """Minimise the non-negative risk under the logistic loss, with a Gaussian prior on weights."""
+    """Minimise the non-negative risk under the logistic loss, with weight decay."""
     center, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
     inputs = _standardized(np.vstack([positives, unlabelled]), center, spread)
     size = weight_count(_shapes(inputs.shape[1]))
     weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
     optimizer = Adam(weights, _RATE)
+    decay = np.append(np.full(size - 1, _DECAY / math.sqrt(len(positives))), 0)
     for _ in range(_STEPS):
         hidden, logits = _forward(weights, inputs)
         _, slopes = non_negative_risk(logits, len(positives), prior)
-        optimizer.step(_backward(weights, inputs, hidden, slopes) + weights / len(positives))
+        optimizer.step(_backward(weights, inputs, hidden, slopes) + decay * weights)
     return Network(center, spread, weights)
 
 
@@ -89,7 +93,8 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
 
 
 def _shapes(width: int) -> Shapes:
-    return {"first": (width, _HIDDEN_UNITS), "shift": (_HIDDEN_UNITS,), "last": (_HIDDEN_UNITS,), "bias": (1,)}
+    units = _HIDDEN_UNITS
+    return {"first": (width, units), "shift": (units,), "last": (units,), "bias": (1,)}
 
 
 def _standardized(features: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:

@@ -31,7 +31,9 @@ _IS_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYT
 FEATURE_COUNT = len(_BYTE_KINDS) + 6
 
 _SCORE_BINS = 1000
-_FIRST_PRIOR = 0.5
+
+# Any prior below the true one ranks documents alike, and ranks are all that the estimate needs.
+_RANKING_PRIOR = 0.5
 
 
 def text_features(text: Column | str = "text") -> Column:
@@ -57,37 +59,38 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, described: DataFrame, trusted: DataFrame, max_examples: int = 20_000, rounds: int = 2
+        cls, described: DataFrame, trusted: DataFrame, max_examples: int = 20_000
     ) -> QualityClassifier:
         """Learn from positives alone: no document is ever labelled bad.
 
-        Each round ranks the whole corpus with the network so far, estimates the prior from the
-        scores of all documents, and fits again with it.
+        The prior is estimated from the scores of all documents, each half of the corpus being
+        ranked by a network fitted on the other half. The final network is then fitted with it.
 
         Null and empty texts are examples like any other, as is each of some repeated rows. Null
         ids are never trusted, repeats in ``trusted`` count once, and other columns are ignored.
-        Without a trusted document nothing can be learnt: ``prior`` is ``None`` and every score 0.5.
+        Without a trusted document nothing can be learnt: ``prior`` is ``None``, every score 0.5.
 
         Args:
             described: The corpus, as ``doc_id`` and ``features`` (see ``text_features``).
             trusted: The ``doc_id`` of documents that are known to be good.
-            max_examples: The most positives, and the most unlabelled documents, that the network
-                is fitted on. They are chosen by hash, so reruns agree.
-            rounds: How often the prior is estimated.
+            max_examples: The most positives, and the most unlabelled documents, that a network is
+                fitted on. They are chosen by hash, so reruns agree.
         """
         known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+        labelled = described.select("doc_id", "features").join(known, "doc_id", "left")
         with discarding_intermediates():
-            corpus = materialize(described.select("doc_id", "features").join(known, "doc_id", "left"))
-            size, positive_size = corpus.agg(F.count("*"), F.count("trusted")).first()
-            if not positive_size:
+            corpus = materialize(labelled)
+            halves = [corpus.where(F.pmod(F.hash("doc_id"), F.lit(2)) == half) for half in (0, 1)]
+            positive_counts, counts = sum(
+                cls(_network(other, _RANKING_PRIOR, max_examples), None)._histograms(half)
+                for half, other in (halves, reversed(halves))
+            )
+            if not positive_counts.any():
                 return cls(pu_learning.Network.undecided(FEATURE_COUNT), None)
-            positives = _sample(corpus.where("trusted"), positive_size, max_examples)
-            unlabelled = _sample(corpus, size, max_examples)
-            model = cls(pu_learning.fit(positives, unlabelled, _FIRST_PRIOR), _FIRST_PRIOR)
-            for _ in range(rounds):
-                prior = pu_learning.estimate_prior(*model._histograms(corpus))
-                model = cls(pu_learning.fit(positives, unlabelled, prior), prior)
-        return model
+            prior = pu_learning.estimate_prior(positive_counts, counts)
+            # Too high a prior lets bad text pass, whereas too low a one only tempers good scores.
+            cautious = prior * (1 - (positive_counts.sum() + 1) ** -0.5)
+            return cls(_network(corpus, cautious, max_examples), prior)
 
     def score(self, features: Column | str = "features") -> Column:
         """The probability, from 0 to 1, that a document with these ``text_features`` is good."""
@@ -112,16 +115,25 @@ class QualityClassifier:
         return counts
 
 
+def _network(corpus: DataFrame, prior: float, max_examples: int) -> pu_learning.Network:
+    size, positive_size = corpus.agg(F.count("*"), F.count("trusted")).first()
+    if not positive_size:
+        return pu_learning.Network.undecided(FEATURE_COUNT)
+    positives = _sample(corpus.where("trusted"), positive_size, max_examples)
+    return pu_learning.fit(positives, _sample(corpus, size, max_examples), prior)
+
+
 def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:
     """The features of the ``limit`` rows with the lowest hash, out of ``count``."""
     lot = F.xxhash64("doc_id", "features")
-    # Thinning first keeps each of many partitions from sending `limit` rows of its own.
-    likely = rows.where(lot / 2.0**64 + 0.5 <= 1.1 * limit / count + 100 / count)
+    # Thinning first keeps each of many partitions from sending `limit` rows of its own. It leaves
+    # too few only if many rows are repeats of one.
+    likely = rows.where(lot / 2.0**64 + 0.5 <= (1.1 * limit + 100) / count)
     for candidates in (likely, rows):
-        chosen = candidates.orderBy(lot).limit(limit).select("features").toArrow()["features"]
+        chosen = candidates.orderBy(lot).limit(limit).select("features").collect()
         if len(chosen) == min(limit, count):
             break
-    return chosen.combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
+    return np.array([row.features for row in chosen])
 
 
 def _features(text: bytes) -> list[float]:
