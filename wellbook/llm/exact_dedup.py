@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wellbook.errors import WellbookError
 from wellbook.llm.text import ASCII_SPACE, whole_text
 from wellbook.session import session_options
 from wellbook.storage.files import Files, join, literal
@@ -89,8 +90,11 @@ class StreamingDeduplicator:
         self._spark = spark
         self._folder = folder
         self._digest = digest
+        source, folder = map(Files(spark).qualified, (source, folder))
+        if any(literal(path) != path for path in (source, folder)):
+            raise WellbookError("a file stream would read paths with glob characters repeatedly")
         # As a glob with one alternative, the path may be a single file as well as a folder.
-        parent, _, name = literal(Files(spark).qualified(source)).rpartition("/")
+        parent, _, name = source.rpartition("/")
         self._source = f"{parent}/{{{name}}}"
         self._schema = schema or spark.read.parquet(self._source).schema
         self._arrivals = join(folder, "arrivals")

@@ -89,7 +89,7 @@ class QualityClassifier:
                 return cls(pu_learning.Network.undecided(FEATURE_COUNT), None)
             prior = pu_learning.estimate_prior(positive_counts, counts)
             # Too high a prior lets bad text pass, whereas too low a one only tempers good scores.
-            cautious = prior * (1 - (positive_counts.sum() + 1) ** -0.5)
+            cautious = prior / (1 + positive_counts.sum() ** -0.5)
             return cls(_network(corpus, cautious, max_examples), prior)
 
     def score(self, features: Column | str = "features") -> Column:

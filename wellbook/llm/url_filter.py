@@ -81,16 +81,18 @@ def mine_rules(
     found = miner.fit(materialize(_transactions(urls, needed, max_tokens))).associationRules
     predicts_block = found.where(F.col("consequent") == F.array(F.lit(_BLOCKED)))
     proposed = materialize(predicts_block.select(F.array_sort("antecedent").alias("tokens")))
+    one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    shortened = proposed.select(F.col("tokens").alias("longer"), F.explode(one_less).alias("tokens"))
+    shortest = _without(proposed, shortened.join(proposed, "tokens", "semi"))
 
-    tallies = _matches(urls, proposed, "key", "rows", "blocks").groupBy("tokens")
+    tallies = _matches(urls, shortest, "key", "rows", "blocks").groupBy("tokens")
     rules = materialize(
         tallies.agg(F.sum("blocks").alias("blocks"), _confidence())
         .where((F.col("blocks") >= needed) & (F.col("confidence") >= min_confidence))
         .select("tokens", (F.col("blocks") / total).alias("support"), "confidence")
     )
     contained = _matches(rules.select(F.col("tokens").alias("longer"), "tokens"), rules, "longer")
-    redundant = contained.where("longer != tokens").select(F.col("longer").alias("tokens"))
-    return materialize(rules.join(redundant, "tokens", "anti"))
+    return _without(rules, contained.where("longer != tokens"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -134,6 +136,11 @@ def _confidence() -> Column:
     return (F.sum("blocks") / F.sum("rows")).alias("confidence")
 
 
+def _without(rules: DataFrame, redundant: DataFrame) -> DataFrame:
+    """The rules whose tokens are not among the ``longer`` ones of ``redundant``."""
+    return materialize(rules.join(redundant.select("longer").toDF("tokens"), "tokens", "anti"))
+
+
 def _transactions(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
     """One set of ``items`` per labelled row: its most telling tokens, and the label if blocked."""
     exploded = urls.select("key", "rows", "blocks", F.explode("tokens").alias("token"))
