@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, odd_rows, read_rows, with_clashing_columns, words_of
 from wellbook.llm import jobs
 from wellbook.llm.gru import END, Gru
-from wellbook.llm.language_model import LanguageModel, Training
+from wellbook.llm.language_model import LanguageModel, Training, index_words
 
 CLASS_EDGES = [0, 1, 2, 4, 7]
 STREAM = np.array([3, 6, 1, END, END, 2, 2, 5, 4, 1, 6, 3, END])
@@ -24,6 +24,10 @@ def network():
     return Gru(CLASS_EDGES, 3, np.random.default_rng(0).normal(size=size))
 
 
+def indexed(spark, rows):
+    return index_words(with_clashing_columns(documents(spark, rows)))
+
+
 def unigram_scores(training_rows, rows) -> list[tuple]:
     counts = Counter(token for _, text in training_rows for token in [*words_of(text), None])
     mass = counts.total() + 0.1 * (len(counts) + 1)
@@ -58,26 +62,26 @@ def test_the_next_token_has_a_proper_distribution(network):
 
 def test_word_order_is_learnt(spark):
     rows = [(number, "one two three four five six " * 20) for number in range(200)]
-    model = LanguageModel.train(documents(spark, rows), Training(lanes=2, rate=0.03))
-    orders = [" ".join(order) for order in itertools.permutations(["two", "three", "four"])]
-    usual, *others = sorted(model.score(documents(spark, enumerate(orders))).collect())
+    model = LanguageModel.train(indexed(spark, rows), training=Training(lanes=2, rate=0.03))
+    orders = map(" ".join, itertools.permutations(["two", "three", "four"]))
+    texts = [f"one {order} five six" for order in orders]
+    usual, *others = sorted(model.score(indexed(spark, enumerate(texts))).collect())
     assert all(usual.score > other.score + 1 for other in others)
     assert all(usual.base_score == pytest.approx(other.base_score) for other in others)
 
 
 def test_odd_rows_and_unseen_words(spark):
     rows = [*odd_rows(), (9, "never seen ONE")]
-    training = with_clashing_columns(documents(spark, odd_rows()))
-    model = LanguageModel.train(training, Training(vocabulary=5))
-    found = model.score(with_clashing_columns(documents(spark, rows))).collect()
+    model = LanguageModel.train(indexed(spark, odd_rows()), training=Training(vocabulary=5))
+    found = model.score(indexed(spark, rows)).collect()
     assert_same_rows([row[:4] for row in found], unigram_scores(odd_rows(), rows))
     assert all(-math.inf < row.score < 0 for row in found)
 
 
 def test_no_rows(spark):
-    model = LanguageModel.train(documents(spark, []))
-    assert model.score(documents(spark, [])).collect() == []
-    (found,) = model.score(documents(spark, [(1, "new")])).collect()
+    model = LanguageModel.train(indexed(spark, []))
+    assert model.score(indexed(spark, [])).collect() == []
+    (found,) = model.score(indexed(spark, [(1, "new")])).collect()
     assert found == pytest.approx((1, 2, 0, 0.0, math.log10(0.25)))
 
 

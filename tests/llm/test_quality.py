@@ -78,7 +78,8 @@ def test_held_out_accuracy(spark, large_dir):
 
 def test_only_texts_and_training_positives_decide_a_score(spark, sample_dir, tmp_path):
     labels = corpus.table(spark, sample_dir, "labels")
-    scrambled = F.when(corpus.held_out(5), 1 - F.col("quality")).otherwise(F.nullifzero("quality"))
+    held_out = corpus.held_out(labels.doc_id, corpus.QUALITY_FOLDS)
+    scrambled = F.when(held_out, 1 - F.col("quality")).otherwise(F.nullifzero("quality"))
     labels.withColumn("quality", scrambled).write.parquet(str(tmp_path / "labels.parquet"))
     texts = corpus.table(spark, sample_dir, "documents").select("doc_id", "text").repartition(5)
     texts.write.parquet(str(tmp_path / "documents.parquet"))

@@ -103,6 +103,6 @@ class ByteBpe:
 
 
 def _documents(block: JoinedBlock) -> pa.Table:
-    ids = splice(block.values.field("ids"), block.slots, block.offsets)
+    ids = splice(block.values["ids"], block.slots, block.offsets)
     n_tokens = np.diff(unpack(ids)[1]).astype(np.int64) // TOKEN_ID.itemsize
     return pa.table({"doc_id": block.doc_ids, "n_tokens": n_tokens, "ids": ids})

@@ -41,15 +41,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return join(folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}", name)
 
 
-def held_out(folds: int) -> Column:
+def held_out(doc_id: Column, folds: int) -> Column:
     """Whether a document is in the one of ``folds`` that models do not learn from."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    return F.crc32(doc_id.cast("string")) % folds == 0
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` of the documents that are labelled good and are not held out."""
     labels = table(spark, data_dir, "labels")
-    return labels.where((F.col("quality") == 1) & ~held_out(QUALITY_FOLDS)).select("doc_id")
+    learnable = labels.where(~held_out(labels.doc_id, QUALITY_FOLDS))
+    return learnable.where(F.col("quality") == 1).select("doc_id")
 
 
 def sized(documents: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ _PADDING = -1
 # A lane is at least this many windows long, so that short streams still give many updates.
 _MIN_WINDOWS = 32
 
+# Exponentials of logits within this bound neither overflow nor vanish in single precision.
+_SAFE_LOGIT = 60
+
 
 class _Trace(NamedTuple):
     """What the backward pass needs from the forward pass over a window."""
@@ -35,6 +38,16 @@ class _Trace(NamedTuple):
     proposals: np.ndarray
 
 
+class _Softmax(NamedTuple):
+    """A choice among some output ``units``, made at some ``rows`` of a window's features."""
+
+    rows: slice
+    units: slice
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
+
+
 class Gru:
     """The network's weights, in one flat vector.
 
@@ -52,10 +65,9 @@ class Gru:
             "input": (3 * hidden, hidden),
             "recurrent": (3 * hidden, hidden),
             "bias": (3 * hidden, 1),
-            "classes": (classes, hidden),
-            "class_bias": (classes, 1),
-            "tokens": (tokens, hidden),
-            "token_bias": (tokens, 1),
+            # One output unit per token, and then one per class.
+            "output": (tokens + classes, hidden),
+            "output_bias": (tokens + classes, 1),
         }
         size = weight_count(self._shapes)
         self.weights = np.zeros(size, np.float32) if weights is None else weights
@@ -77,8 +89,8 @@ class Gru:
             matrix[:] = generator.normal(0, self.hidden**-0.5, matrix.shape)
         # Update gates from open to nearly shut give the state short and long memories.
         w.bias[: self.hidden, 0] = np.linspace(-2, 4, self.hidden)
-        w.token_bias[:, 0] = np.log(counts / counts.sum())
-        w.class_bias[:, 0] = np.log(np.add.reduceat(counts, self.class_edges[:-1]) / counts.sum())
+        class_counts = np.add.reduceat(counts, self.class_edges[:-1])
+        w.output_bias[:, 0] = np.log(np.append(counts, class_counts) / counts.sum())
 
     def train(self, stream: np.ndarray, optimizer: Adam, window: int, lanes: int) -> None:
         """One pass over a stream that ends with ``END``, with an update after every window."""
@@ -99,8 +111,8 @@ class Gru:
             states, _ = self._unroll(inputs, state[:, : inputs.shape[1]])
             order, features, tokens = self._by_class(states, targets)
             logs = np.zeros(len(order), result.dtype)
-            for rows, _, _, chances, chosen in self._softmaxes(features, tokens, self._w):
-                logs[rows] += np.log(np.maximum(chances[chosen], np.finfo(result.dtype).tiny))
+            for rows, _, odds, totals, chosen in self._softmaxes(features, tokens):
+                logs[rows] += np.log(odds.take(chosen)) - np.log(totals)
             result[positions.ravel()[order]] = logs
             state = states[-1]
         return result
@@ -114,11 +126,13 @@ class Gru:
         states, trace = self._unroll(inputs, state)
         order, features, tokens = self._by_class(states, targets)
         d_features = np.zeros_like(features)
-        for rows, matrix, (d_matrix, d_bias), errors, chosen in self._softmaxes(features, tokens, slopes):
-            errors[chosen] -= 1
-            d_matrix += errors @ features[rows]
-            d_bias += errors.sum(axis=1, keepdims=True)
-            d_features[rows] += errors.T @ matrix
+        ones = np.ones(len(features), flat.dtype)
+        for rows, units, errors, totals, chosen in self._softmaxes(features, tokens):
+            errors *= 1 / totals
+            errors.ravel()[chosen] -= 1
+            np.matmul(errors, features[rows], out=slopes.output[units])
+            slopes.output_bias[units, 0] = errors @ ones[rows]
+            d_features[rows] += errors.T @ self._w.output[units]
         d_states = np.zeros((targets.size, self.hidden), flat.dtype)
         d_states[order] = d_features
         d_states = d_states.reshape(*targets.shape, -1).transpose(0, 2, 1)
@@ -129,8 +143,11 @@ class Gru:
         """The state after each step of a window."""
         w, size = self._w, self.hidden
         embedded = w.embedding.take(inputs, axis=0)
-        drives = w.input @ embedded.transpose(0, 2, 1)
-        drives += w.bias
+        # The logistic function is (1 + tanh(x / 2)) / 2, and the inner halving is done once here.
+        halving = np.repeat(np.array([0.5, 0.5, 1], state.dtype), size)[:, None]
+        recurrent, half = halving * w.recurrent, np.array(0.5, state.dtype)
+        drives = (halving * w.input) @ embedded.transpose(0, 2, 1)
+        drives += np.repeat(halving * w.bias, inputs.shape[1], axis=1)
         carried = (inputs != END).astype(state.dtype)
         gates = np.empty_like(drives)
         previous, proposals, states = np.empty((3, len(inputs), *state.shape), state.dtype)
@@ -138,10 +155,17 @@ class Gru:
             # The rows of `gate` become the update gate, the reset gate and what the latter lets in.
             gate, proposal = gates[step], proposals[step]
             state = np.multiply(state, carried[step], out=previous[step])
-            np.matmul(w.recurrent, state, out=gate)
-            gate[: 2 * size] = 0.5 + 0.5 * np.tanh(0.5 * (gate[: 2 * size] + drive[: 2 * size]))
-            np.tanh(drive[2 * size :] + gate[size : 2 * size] * gate[2 * size :], out=proposal)
-            state = np.add(proposal, gate[:size] * (state - proposal), out=states[step])
+            both = np.dot(recurrent, state, out=gate)[: 2 * size]
+            both += drive[: 2 * size]
+            np.tanh(both, out=both)
+            both *= half
+            both += half
+            np.multiply(gate[size : 2 * size], gate[2 * size :], out=proposal)
+            proposal += drive[2 * size :]
+            np.tanh(proposal, out=proposal)
+            state = np.subtract(state, proposal, out=states[step])
+            state *= gate[:size]
+            state += proposal
         return states, _Trace(embedded, carried, previous, gates, proposals)
 
     def _backpropagate(self, inputs: np.ndarray, trace: _Trace, d_states: np.ndarray, slopes) -> None:
@@ -163,11 +187,10 @@ class Gru:
         d_drives[:, : 2 * size] = d_gates[:, : 2 * size]
         slopes.recurrent[:] = (d_gates @ trace.previous.transpose(0, 2, 1)).sum(axis=0)
         slopes.input[:] = (d_drives @ trace.embedded).sum(axis=0)
-        slopes.bias[:, 0] = d_drives.sum(axis=0).sum(axis=1)
-        d_embedded, tokens = w.input.T @ d_drives, inputs.ravel()
-        for feature in range(size):
-            by_token = np.bincount(tokens, d_embedded[:, feature].ravel(), len(w.embedding))
-            slopes.embedding[:, feature] = by_token
+        slopes.bias[:, 0] = (d_drives @ np.ones_like(trace.carried[0])).sum(axis=0)
+        d_embedded = d_drives.transpose(0, 2, 1) @ w.input
+        cells = np.arange(w.embedding.size).reshape(w.embedding.shape).take(inputs, axis=0)
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_embedded.ravel())
 
     def _by_class(self, states: np.ndarray, targets: np.ndarray):
         """The window's real steps in the order of their target's class: index, state and target."""
@@ -177,28 +200,30 @@ class Gru:
         features = states.transpose(0, 2, 1).reshape(-1, self.hidden).take(order, axis=0)
         return order, features, tokens[order]
 
-    def _softmaxes(self, features: np.ndarray, tokens: np.ndarray, slopes) -> Iterator[tuple]:
-        """The softmax over classes, then the one within each class that has several tokens.
-
-        Each comes as its rows of ``features``, its weights, the parts of ``slopes`` that belong to
-        them, its probabilities as (choice, row), and the index of the true choices in those.
-        """
-        w, classes = self._w, self._class_of[tokens]
-        layers = [(slice(None), w.classes, w.class_bias, (slopes.classes, slopes.class_bias), classes)]
-        row_edges = np.searchsorted(classes, np.arange(len(self.class_edges), dtype=classes.dtype))
-        spans = map(itertools.pairwise, (row_edges.tolist(), self.class_edges))
-        for rows, own in zip(*spans, strict=True):
-            if rows[0] < rows[1] and own[1] - own[0] > 1:
-                rows, own = slice(*rows), slice(*own)
-                own_slopes = slopes.tokens[own], slopes.token_bias[own]
-                layers.append((rows, w.tokens[own], w.token_bias[own], own_slopes, tokens[rows] - own.start))
-        for rows, matrix, bias, own_slopes, choices in layers:
-            chances = matrix @ features[rows].T
-            chances += bias
-            chances -= chances.max(axis=0)
-            np.exp(chances, out=chances)
-            chances *= 1 / chances.sum(axis=0)
-            yield rows, matrix, own_slopes, chances, (choices, np.arange(len(choices)))
+    def _softmaxes(self, features: np.ndarray, tokens: np.ndarray) -> Iterator[_Softmax]:
+        """The softmax over classes, then the one within each class that has several tokens."""
+        w, edges, classes = self._w, self.class_edges, self._class_of[tokens]
+        # States lie between -1 and 1, so the weights bound the logits.
+        is_safe = (np.abs(w.output).sum(axis=1) + np.abs(w.output_bias[:, 0])).max() < _SAFE_LOGIT
+
+        def softmax(rows: slice, units: slice, choices: np.ndarray) -> _Softmax:
+            odds = w.output[units] @ features[rows].T
+            odds += w.output_bias[units]
+            if not is_safe:
+                odds = np.maximum(odds - odds.max(axis=0), -_SAFE_LOGIT)
+            np.exp(odds, out=odds)
+            chosen = choices * len(choices) + np.arange(len(choices))
+            return _Softmax(rows, units, odds, odds.sum(axis=0), chosen)
+
+        yield softmax(slice(None), slice(edges[-1], None), classes.astype(np.intp))
+        row_edges = np.searchsorted(classes, np.arange(len(edges), dtype=classes.dtype)).tolist()
+        for rows, units in zip(_slices(row_edges), _slices(edges), strict=True):
+            if rows.start < rows.stop and units.stop - units.start > 1:
+                yield softmax(rows, units, tokens[rows] - units.start)
+
+
+def _slices(edges: Sequence[int]) -> Iterator[slice]:
+    return itertools.starmap(slice, itertools.pairwise(edges))
 
 
 def _windows(stream: np.ndarray, edges: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:

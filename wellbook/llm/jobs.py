@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellbook.llm import corpus
 from wellbook.llm.bpe import ByteBpe
 from wellbook.llm.exact_dedup import StreamingDeduplicator
-from wellbook.llm.language_model import LanguageModel
+from wellbook.llm.language_model import LanguageModel, index_words
 from wellbook.llm.licenses import scan_licenses
 from wellbook.llm.quality import QualityClassifier, text_features
 from wellbook.llm.simhash import near_duplicates
@@ -70,7 +70,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = QualityClassifier.fit(described, corpus.trusted_documents(spark, data_dir))
     scored = described.select(
         "doc_id",
-        corpus.held_out(corpus.QUALITY_FOLDS).alias("held_out"),
+        corpus.held_out(F.col("doc_id"), corpus.QUALITY_FOLDS).alias("held_out"),
         classifier.score().alias("score"),
     )
     return scored.withColumns(
@@ -128,12 +128,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a model of the nine tenths that are not held out."""
-    documents = corpus.table(spark, data_dir, "documents")
-    held_out = corpus.held_out(LANGUAGE_MODEL_FOLDS)
-    model = LanguageModel.train(documents.where(~held_out))
-    return model.score(documents).select(
+    words = index_words(corpus.table(spark, data_dir, "documents"))
+    model = LanguageModel.train(words, lambda doc_id: ~corpus.held_out(doc_id, LANGUAGE_MODEL_FOLDS))
+    return model.score(words).select(
         "doc_id",
-        held_out.alias("held_out"),
+        corpus.held_out(F.col("doc_id"), LANGUAGE_MODEL_FOLDS).alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),

@@ -9,20 +9,18 @@ one unknown word. The counts grow with the corpus, so they stay a table and are
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm.adam import Adam
-from wellbook.llm.buffers import text_blocks
 from wellbook.llm.gru import END, Gru
-from wellbook.llm.text import text_bytes
 from wellbook.llm.word_index import JoinedBlock, WordIndex
 from wellbook.small_tables import small_table
 from wellbook.storage.workspace import materialize
@@ -66,9 +64,10 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, with ``counts`` (``word``, ``count``, ``token``) of the training text."""
+    """A trained network, the words of its tokens, and the ``counts`` of every training word."""
 
     network: Gru
+    words: list[bytes | None]
     counts: DataFrame
     training: Training
     train_tokens: int
@@ -76,15 +75,24 @@ class LanguageModel:
     rare_mass: float
 
     @classmethod
-    def train(cls, documents: DataFrame, training: Training = Training()) -> LanguageModel:
-        """Count every word of every ``text``, and train the network once on every token.
-
-        Null and empty texts are the end token alone, long ones are read whole, repeated rows each
-        count, and other columns than ``doc_id`` and ``text`` are ignored. Without rows, the model
-        gives the end token and an unknown word half of the probability each.
+    def train(
+        cls,
+        corpus: WordIndex,
+        learn_from: Callable[[Column], Column] = lambda _: F.lit(True),
+        training: Training = Training(),
+    ) -> LanguageModel:
+        """Count every word of the training documents, and train once on every token.
+
+        Null and empty texts are the end token alone, long ones are read whole, and repeated rows
+        each count. Without training documents, the network gives the end token and an unknown word
+        half of the probability each.
+
+        Args:
+            corpus: The result of ``index_words``.
+            learn_from: Says of a ``doc_id`` whether its document is a training document.
+            training: The size of the network and how it learns.
         """
-        texts = documents.select("doc_id", text_bytes().alias("text"))
-        tallies = texts.select("text").mapInArrow(_count_words, "word binary, count long")
+        tallies = corpus.scan(learn_from, _count_words, "word binary, count long")
         counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
         total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         commonest = counts.orderBy(F.length("word") > 0, F.desc("count"), "word")
@@ -100,40 +108,45 @@ class LanguageModel:
         network = Gru(_class_edges(masses, training.classes), training.hidden)
         network.initialize(masses, training.seed)
         for done in range(training.rounds):
-            part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == done)
-            network = _train_round(part, network, pa.array(words), training, training.rate / (done + 1))
-
-        tokens = small_table(texts.sparkSession, enumerate(words), "token int, word binary")
-        counts = counts.join(F.broadcast(tokens), "word", "left")
-        return cls(network, counts, training, total, total + smoothing * (distinct + 1), rare_mass)
+            network = _train_round(corpus, learn_from, network, pa.array(words), training, done)
+        total_mass = total + smoothing * (distinct + 1)
+        return cls(network, words, counts, training, total, total_mass, rare_mass)
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
+    def score(self, corpus: WordIndex) -> DataFrame:
+        """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every document.
 
         ``score`` is the model's log10 probability of the whole text, however long, and
         ``base_score`` that of the smoothed word counts alone. ``n_known`` counts the tokens seen in
         training. A null or empty text is the end token alone. Rows with a null or repeated id are
-        each scored, other columns are ignored, and no rows give no rows.
+        each scored, and no rows give no rows.
         """
+        tokens = small_table(self.counts.sparkSession, enumerate(self.words), "token int, word binary")
 
         def look_up(entries: DataFrame) -> DataFrame:
-            return entries.join(self.counts, "word", "left").fillna({"count": 0, "token": _RARE})
+            counted = entries.join(self.counts, "word", "left")
+            known = counted.join(F.broadcast(tokens), "word", "left")
+            return known.fillna({"count": 0, "token": _RARE})
 
         score = partial(_score_block, self.network, self.training, self.total_mass, self.rare_mass)
-        return WordIndex.build(documents, tokenize).join(look_up, score, _SCORES)
+        return corpus.join(look_up, score, _SCORES)
+
 
+def index_words(documents: DataFrame) -> WordIndex:
+    """Tokenise once, for training and for scoring. Only ``doc_id`` and ``text`` are read."""
+    return WordIndex.build(documents, _tokenize)
 
-def tokenize(texts: pa.BinaryArray) -> pa.ListArray:
+
+def _tokenize(texts: pa.BinaryArray) -> pa.ListArray:
     """The words of each text, A-Z lower-cased, followed by the empty word."""
     ended = pc.binary_join_element_wise(texts.cast(pa.binary()).view(pa.string()), "", " ")
     words = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
     return words.view(pa.list_(pa.binary()))
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        counted = tokenize(block["text"]).flatten().value_counts()
-        yield pa.record_batch(counted.flatten(), ["word", "count"])
+def _count_words(blocks: Iterable[pa.DictionaryArray]) -> Iterator[pa.RecordBatch]:
+    for words in blocks:
+        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        yield pa.record_batch({"word": words.dictionary, "count": counts}).filter(counts > 0)
 
 
 def _class_edges(masses: np.ndarray, classes: int) -> list[int]:
@@ -144,14 +157,24 @@ def _class_edges(masses: np.ndarray, classes: int) -> list[int]:
     return sorted({END, _RARE, *(first_word + inner).tolist(), len(masses)})
 
 
-def _train_round(texts: DataFrame, start: Gru, words: pa.Array, training: Training, rate: float) -> Gru:
+def _train_round(
+    corpus: WordIndex,
+    learn_from: Callable[[Column], Column],
+    start: Gru,
+    words: pa.Array,
+    training: Training,
+    done: int,
+) -> Gru:
     """Train a copy of the network on each partition, and average them by the tokens they saw."""
 
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_round(doc_id: Column) -> Column:
+        return learn_from(doc_id) & (F.pmod(F.xxhash64(doc_id), F.lit(training.rounds)) == done)
+
+    def train(blocks: Iterable[pa.DictionaryArray]) -> Iterator[pa.RecordBatch]:
         network, seen = start.with_weights(start.weights), 0
-        optimizer = Adam(network.weights, rate)
-        for block in text_blocks(batches):
-            stream = pc.index_in(tokenize(block["text"]).flatten(), words).fill_null(_RARE)
+        optimizer = Adam(network.weights, training.rate / (done + 1))
+        for block in blocks:
+            stream = pc.index_in(block.dictionary, words).fill_null(_RARE).take(block.indices)
             network.train(stream.to_numpy(), optimizer, training.window, training.lanes)
             seen += len(stream)
         if seen:
@@ -162,7 +185,7 @@ def _train_round(texts: DataFrame, start: Gru, words: pa.Array, training: Traini
         if np.ndim(total):
             yield _sum_row(total)
 
-    trained = texts.select("text").mapInArrow(train, "sum binary").repartition(_AVERAGING_GROUPS)
+    trained = corpus.scan(in_round, train, "sum binary").repartition(_AVERAGING_GROUPS)
     if not (sums := trained.mapInArrow(add_up, "sum binary").collect()):
         return start
     total = sum(np.frombuffer(row.sum) for row in sums)
@@ -180,7 +203,7 @@ def _score_block(
     def per_document(of_token: np.ndarray, dtype: type = np.float64) -> np.ndarray:
         return np.add.reduceat(of_token, block.offsets[:-1], dtype=dtype)
 
-    counts, tokens = (block.values.field(name).to_numpy() for name in ("count", "token"))
+    counts, tokens = (block.values[name].to_numpy() for name in ("count", "token"))
     log_mass = np.log10(counts + training.smoothing)
     rare_share = np.where(tokens == _RARE, log_mass - math.log10(rare_mass), 0)
     logs = network.log_probabilities(tokens[block.slots], 4 * training.window, training.lanes)

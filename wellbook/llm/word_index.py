@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -43,7 +43,7 @@ class JoinedBlock(NamedTuple):
     doc_ids: pa.Array
     offsets: np.ndarray
     slots: np.ndarray
-    values: pa.StructArray
+    values: pa.RecordBatch
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,27 @@ class WordIndex:
         blocks = texts.mapInArrow(index, from_arrow_schema(_BLOCKS))
         return cls(materialize_bucketed([blocks], "block", buckets), buckets)
 
+    def scan(
+        self,
+        chosen: Callable[[Column], Column],
+        visit: Callable[[Iterator[pa.DictionaryArray]], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that ``visit`` makes of each partition.
+
+        It gets, block by block, the running words of the documents whose id is ``chosen``.
+        """
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.DictionaryArray]:
+            for block in (row for batch in batches for row in batch.to_struct_array()):
+                offsets, slots = _positions(block)
+                is_chosen = block["chosen"].values.fill_null(False).to_numpy(False)
+                running = slots[np.repeat(is_chosen, np.diff(offsets))]
+                yield pa.DictionaryArray.from_arrays(running, block["words"].values, safe=False)
+
+        marked = self.blocks.withColumn("chosen", F.transform("doc_ids", chosen))
+        return marked.mapInArrow(lambda batches: visit(read(batches)), schema)
+
     def join(
         self,
         look_up: Callable[[DataFrame], DataFrame],
@@ -85,20 +106,24 @@ class WordIndex:
             waves: The vocabulary is joined in this many disjoint parts, one after the other. The
                 shuffle then needs that much less disk, and a failure repeats that much less work.
         """
-        entries = self.blocks.select("block", F.posexplode("words").alias("slot", "word"))
-        wave_of_word = F.pmod(F.xxhash64("word"), F.lit(waves))
-        answers = []
-        for wave in range(waves):
-            joined = look_up(entries.where(wave_of_word == wave)).drop("word")
-            values = F.collect_list(F.struct(*joined.drop("block").columns)).alias("values")
-            answers.append(joined.repartition(self.buckets, "block").groupBy("block").agg(values))
-        answered = materialize_bucketed(answers, "block", self.buckets)
-
-        def meet(block: pa.Table, parts: pa.Table) -> pa.Table:
-            return reassemble(_joined_block(block, parts))
+        entries = self.blocks.select("block", F.posexplode("words")).toDF("block", "slot", "word")
+        if waves == 1:
+            answers = look_up(entries).drop("word")
+        else:
+            wave_of_word = F.pmod(F.xxhash64("word"), F.lit(waves))
+            joined = (look_up(entries.where(wave_of_word == wave)) for wave in range(waves))
+            parts = [part.drop("word").repartition(self.buckets, "block") for part in joined]
+            answers = materialize_bucketed(parts, "block", self.buckets)
+
+        def meet(blocks: pa.Table, values: pa.Table) -> pa.Table:
+            (block,) = blocks.to_struct_array()
+            by_slot = np.argsort(values["slot"].to_numpy())
+            columns = [column.take(by_slot).combine_chunks() for column in values.columns]
+            in_order = pa.record_batch(columns, values.column_names)
+            return reassemble(JoinedBlock(block["doc_ids"].values, *_positions(block), in_order))
 
         positions = self.blocks.drop("words").groupBy("block")
-        return positions.cogroup(answered.groupBy("block")).applyInArrow(meet, schema)
+        return positions.cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
 def _index_block(doc_ids: pa.Array, words: pa.ListArray) -> pa.RecordBatch:
@@ -119,9 +144,7 @@ def _index_block(doc_ids: pa.Array, words: pa.ListArray) -> pa.RecordBatch:
     return pa.record_batch([number, *cells], schema=_BLOCKS)
 
 
-def _joined_block(block: pa.Table, parts: pa.Table) -> JoinedBlock:
-    (doc_ids,), (offsets,), (frames,) = (block[name] for name in ("doc_ids", "offsets", "slots"))
-    offsets = offsets.values.to_numpy()
-    values = parts["values"].combine_chunks().flatten()
-    by_slot = values.take(np.argsort(values.field("slot").to_numpy()))
-    return JoinedBlock(doc_ids.values, offsets, expand_planes(frames.as_py(), offsets[-1]), by_slot)
+def _positions(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets that delimit a block's documents, and the slot at every position."""
+    offsets = block["offsets"].values.to_numpy()
+    return offsets, expand_planes(block["slots"].as_py(), offsets[-1])
