@@ -4,6 +4,8 @@ import json
 from datetime import date
 from pathlib import Path
 
+from tests.awkward_registry import write_table
+from tests.test_publishing import read_table
 from wellbook import cli
 from wellbook.settings import DEFAULTS, CompanyRule, Settings, Spelling
 
@@ -26,11 +28,43 @@ def test_publish_reports_through_its_exit_status(spark, tmp_path, capsys):
 
     header = "idpozo,empresa,areayacimiento,fecha,petroleo,gas"
     (tmp_path / "a.csv").write_text(f"{header}\n1,Quelsur,Loma A,31/01/2024,1,1\n")
-    assert cli.main(arguments) == cli.PARTLY_PUBLISHED
+    assert cli.main([*arguments, "--adapt-keys"]) == cli.PARTLY_PUBLISHED
     manifest = json.loads(capsys.readouterr().out)
     assert (manifest["periodo_desde"], manifest["yacimientos"]) == ("2024-01", 1)
 
 
+def test_publish_takes_rule_tables_and_accounts_for_every_file(spark, tmp_path, capsys, caplog):
+    write_table(tmp_path, "company_rules", [(1, "Holding", "ALFA")])
+    spellings = [(1, "pozo_id", "well"), (2, "empresa", "firm")]
+    write_table(tmp_path, "column_spellings", spellings)
+    header = "well,firm,cuenca,periodo\n"
+    (tmp_path / "a.csv").write_text(f"{header}1,Alfa,Talmarina, 2024-13\n2,Alfa,Orzana,202401\n")
+    (tmp_path / "b.csv").write_text(f"{header}1,Beta,Talmarina,\n3,Beta,Talmarina,202401\n")
+    tables = [
+        f"--{name.replace('_', '-')}={tmp_path / name}.parquet"
+        for name in ("company_rules", "column_spellings")
+    ]
+    assert cli.main(["publish", str(tmp_path), str(tmp_path / "out"), *tables]) == cli.OK
+    accounts = json.loads(capsys.readouterr().out)["fuentes"]
+    counts = [(each["name"], each["read"], each["in_scope"], each["duplicates"]) for each in accounts]
+    assert counts == [("a.csv", 2, 1, 0), ("b.csv", 2, 2, 1)]
+    detail = read_table(tmp_path / "out", "07_raw_filtrado", "empresa_grupo", "periodo_informado")
+    assert sorted(detail) == [("Beta", "202401"), ("Holding", " 2024-13")]
+    assert "no company rules" not in caplog.text
+
+
+def test_republish_fetches_a_cached_source_only_on_request(spark, tiny_dir, tmp_path, capsys, caplog):
+    def from_cache(*options: str) -> list[bool]:
+        sources = [f"{name}={tiny_dir}/prod_{name}.parquet" for name in ("2024", "2025")]
+        folders = [str(tmp_path / "out"), *sources, "--cache", str(tmp_path / "cache")]
+        assert cli.main(["republish", *folders, *options]) == cli.OK
+        return [each["from_cache"] for each in json.loads(capsys.readouterr().out)["fuentes"]]
+
+    assert from_cache() == [False, False]
+    assert from_cache("--refresh", "2025") == [True, False]
+    assert "no company rules" in caplog.text
+
+
 def test_run_saves_a_result(spark, tiny_dir, tmp_path):
     saved = str(tmp_path / "result")
     assert cli.main(["run", "source_row_counts", tiny_dir, "--save", saved]) == cli.OK

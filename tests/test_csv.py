@@ -13,6 +13,7 @@ from wellbook.functions.csv_cells import detect_delimiter
 from wellbook.plans.registry import Registry
 from wellbook.settings import KNOWN_SPELLINGS, Settings, spellings_from
 from wellbook.small_tables import small_table
+from wellbook.sources import landing, records
 from wellbook.sources.landing import lay_out, read_landing_folder
 from wellbook.storage.csv_table import read_csv_table, write_csv_table
 
@@ -80,6 +81,8 @@ def test_unusable_files_are_skipped_and_reported(spark, tmp_path, caplog):
             "header only.csv": f"{header}\n",
             "surplus.csv": f"{header}3,202401,1,1\n3,202402,1,1,\n",
             "unclosed.csv": f'{header}4,202401,1,1\n4,"202402,1,1\n4,202403,1,1\n',
+            "_hidden.csv": f"{header}5,202401,1,1\n",
+            "endless header.csv": '"a' + "\n" + "b" * 100_000 + '\nc",d,e,f\n1,2,3,4\n',
             "notes.txt": "not a delivery",
         },
     )
@@ -91,18 +94,34 @@ def test_unusable_files_are_skipped_and_reported(spark, tmp_path, caplog):
         "surplus.csv": "malformado",
         "unclosed.csv": "malformado",
         "latin.csv": "malformado",
+        "_hidden.csv": "ignorado",
+        "endless header.csv": "malformado",
     }
     assert "Skipping file surplus.csv: malformado" in caplog.messages
     assert values_in_order(delivery) == [["1", "202401", None, None]]
 
 
-def test_a_file_may_come_in_pieces_and_a_header_may_span_lines(spark, tmp_path):
+def test_a_file_may_come_in_pieces_and_a_header_may_span_lines(spark, tmp_path, monkeypatch):
     pieces = {"big.csv/p9": 'a;b;c;"d\ne"\n1;2;3;"four\n', "big.csv/p10": 'more"\n5\n'}
-    delivery = land(spark, tmp_path, pieces)
+    assert land(spark, tmp_path, pieces).skipped == {1: "incompleto"}
+    monkeypatch.setattr(landing, "MAX_FILES", 1)
+    delivery = land(spark, tmp_path, {"big.csv/COMPLETE": "not a record"})
     assert delivery.files[0].columns == ["a", "b", "c", "d\ne"]
     assert values_in_order(delivery) == [["1", "2", "3", "four\nmore"], ["5", None, None, None]]
 
 
+def test_stray_quotes_are_reported_and_never_gather_a_huge_record(
+    spark, tmp_path, monkeypatch, caplog
+):
+    def between_quotes(lines: int) -> str:
+        return 'a,b,c,d\n1,2,3,"4\n' + "1,2,3,4\n" * lines + '1,2,3,4"\n'
+
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 2_000)
+    delivery = land(spark, tmp_path, {"a.csv": between_quotes(150), "b.csv": between_quotes(300)})
+    assert (delivery.rows_read, delivery.skipped) == ({1: 1}, {2: "malformado"})
+    assert "a.csv, quotes join 152 lines into one record" in caplog.text
+
+
 def test_precedence_can_be_given(spark, tmp_path):
     files = dict.fromkeys(["a.csv", "b.csv", "c.csv"], "")
     delivery = land(spark, tmp_path, files, precedence=["c.csv", "absent.csv"])
@@ -149,6 +168,5 @@ def test_every_written_file_is_standard_csv_with_a_mark_and_a_header(spark, tmp_
             rows += [(int(row["n"]), row["nota"]) for row in csv.DictReader(file)]
     assert [note for _, note in sorted(rows)] == [note or "" for note in NOTES]
 
-    write_csv_table(table.limit(0), str(tmp_path), "table")
-    left = [path.read_bytes() for path in (tmp_path / "table").glob("*.csv")]
-    assert left == [b"\xef\xbb\xbfn,nota\n"]
+    assert write_csv_table(table.limit(0), str(tmp_path), "empty") == ["part-000000.csv"]
+    assert (tmp_path / "empty" / "part-000000.csv").read_bytes() == b"\xef\xbb\xbfn,nota\n"

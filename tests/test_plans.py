@@ -99,10 +99,20 @@ def test_a_year_filter_prunes_the_stored_facts(spark, registry, explain, tmp_pat
     store = fact_store(spark, str(tmp_path))
     store.replace(registry.facts())
     for _ in range(2):
-        store.upsert(store.read().limit(1))
-    plan = explain(store.read().where("anio = 2024"))
-    assert re.search(r"PartitionFilters: \[[^]]*anio#\d+ = 2024", plan)
-    assert "EqualTo(anio,2024)" in plan
+        store.upsert(store.read().where("anio = 2025").limit(1))
+    scans = re.findall("FileScan.*", explain(store.read().where("anio = 2024")))
+    assert sum("/changes/" in scan for scan in scans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^]]*anio#\d+ = 2024", scan) for scan in scans)
+
+
+def test_years_without_changes_pass_no_exchange(spark, spark_conf, registry, explain, tmp_path):
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = fact_store(spark, str(tmp_path))
+    store.replace(registry.facts().where("anio IN (2025, 2026)"))
+    store.upsert(store.read().where("anio = 2026").limit(1))
+    above, _, below = explain(store.read()).partition("anio=2025")
+    assert "Union" in above and "Exchange" not in above
+    assert "SortMergeJoin" in below and "anio=2025" not in below
 
 
 @pytest.mark.parametrize("audit", [overlap.duplicates_removed, overlap.overlap_conflicts])

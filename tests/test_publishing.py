@@ -14,10 +14,11 @@ from wellbook.errors import NoDataError
 from wellbook.plans import published, runs, sql
 from wellbook.plans.registry import Registry
 from wellbook.publishing import catalog
-from wellbook.publishing.export import export_all
+from wellbook.publishing.export import export_all, export_table
 from wellbook.publishing.runs import publish_landing_folder, publish_sources
 from wellbook.settings import Settings, rules_from
 from wellbook.sources.tables import Source, cache_source
+from wellbook.storage.files import Files
 
 FIRST_FILE = """\
 idpozo,empresa,cuenca,formacion,tipo_recurso,yacimiento,anio,mes,prod_pet,prod_gas,prod_agua
@@ -105,6 +106,7 @@ def test_the_manifest_describes_the_files(output):
         "empresas": 3,
         "yacimientos": 2,
         "tablas": {table.name: len(read_table(output, table.name)) for table in catalog.TABLES},
+        "archivos": {table.name: ["part-000000.csv"] for table in catalog.TABLES},
         "fuente": SETTINGS.origin,
     }
     newest_table = max(path.stat().st_mtime_ns for path in output.glob("*/*.csv"))
@@ -122,7 +124,7 @@ def test_nothing_is_written_when_nothing_is_in_scope(spark, tmp_path, content):
 
 def test_a_delivery_with_hardly_any_known_column_still_publishes(spark, tmp_path):
     (tmp_path / "a.csv").write_text("idpozo,x,y,z\n1,a,b,c\n")
-    report = publish_landing_folder(spark, str(tmp_path), str(tmp_path / "output"))
+    report = publish_landing_folder(spark, str(tmp_path), str(tmp_path / "out"), adapt_keys=True)
     assert report.manifest["tablas"] == {
         "02_por_yacimiento": 0,
         "07_raw_filtrado": 1,
@@ -131,14 +133,13 @@ def test_a_delivery_with_hardly_any_known_column_still_publishes(spark, tmp_path
     }
 
 
-def test_a_file_with_nothing_in_scope_adds_no_column(spark, tmp_path):
-    header = "idpozo,empresa,cuenca,periodo,petroleo,gas"
-    (tmp_path / "a.csv").write_text(f"{header}\n1,Alfa,Talmarina,202401,1,1\n")
-    (tmp_path / "b.csv").write_text(f"{header},campo,agua\n2,Alfa,Orzana,202401,1,1,Loma C,1\n")
-    report = publish_landing_folder(spark, str(tmp_path), str(tmp_path / "output"))
-    assert report.manifest["yacimientos"] is None
-    assert report.manifest["tablas"]["02_por_yacimiento"] == 1
-    assert "01_produccion_mensual" in report.failures
+def test_a_delivery_without_company_or_water_publishes_all_nine_tables(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("idpozo,periodo,petroleo,gas,_position\n1,202401,1,1,kept\n")
+    output = tmp_path / "output"
+    report = publish_landing_folder(spark, str(tmp_path), str(output))
+    assert len(report.manifest["tablas"]) == 9
+    assert read_table(output, "01_produccion_mensual", "empresa_grupo", "agua_m3") == [("Nan", "0.0")]
+    assert read_table(output, "07_raw_filtrado", "_position") == [("kept",)]
 
 
 def test_no_readable_source_is_an_error(spark, tmp_path):
@@ -163,31 +164,70 @@ def test_a_table_that_fails_while_running_does_not_stop_the_others(spark, tmp_pa
     assert not (tmp_path / "strict" / "manifest.json").exists()
 
 
-def test_a_stopped_run_leaves_tables_but_no_manifest(spark, tmp_path):
-    def stop(_):
+def test_the_manifest_matches_the_files_whatever_becomes_of_a_rerun(spark, tmp_path, monkeypatch):
+    def stop(*_):
         raise KeyboardInterrupt
 
+    def run(wells: int, tables=(catalog.DETAIL, catalog.TOP_WELLS), **options):
+        facts = builders.facts(spark, [{"pozo_id": str(well)} for well in range(wells)])
+        export_all(facts, str(tmp_path), tables=tables, **options)
+
+    def standing() -> list[int]:
+        on_disk = {path.name: len(read_table(tmp_path, path.name)) for path in tmp_path.glob("0*")}
+        assert read_manifest(tmp_path)["tablas"] == on_disk
+        return sorted(on_disk.values())
+
     with pytest.raises(KeyboardInterrupt):
-        export_all(builders.facts(spark, [{}]), str(tmp_path), on_table=stop)
-    assert list(tmp_path.glob("*/_SUCCESS"))
+        run(5, on_table=stop)
+    assert not list(tmp_path.iterdir())
+    run(1)
+    with pytest.raises(KeyboardInterrupt):
+        run(3, on_table=stop)
+    assert standing() == [1, 1]
+    run(2, [catalog.DETAIL])
+    assert standing() == [1, 2]
+    run(3, [catalog.DETAIL, replace(catalog.TOP_WELLS, build=lambda facts, _: facts.select("no"))])
+    assert standing() == [3]
+
+    move = Files.move
+
+    def stop_in_the_switch(files, source, destination):
+        (stop if destination == str(tmp_path / catalog.DETAIL.name) else move)(files, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", stop_in_the_switch)
+        run(4)
+    assert not (tmp_path / "manifest.json").exists()
+    run(4)
+    assert standing() == [4, 4]
+    export_table(catalog.DETAIL, builders.facts(spark, [{}]), str(tmp_path))
     assert not (tmp_path / "manifest.json").exists()
 
 
-def test_only_a_whole_cached_source_is_reused(spark, tmp_path):
+def test_a_cached_source_is_replaced_only_on_request_and_only_whole(spark, tmp_path, monkeypatch):
     def deliver(rule_id: int) -> None:
         write_table(tmp_path, "company_rules", [(rule_id, "Alfa", "ALFA")])
 
-    def cached_ids() -> list[int]:
+    def cached(refresh: bool = False) -> tuple[int, bool]:
         source = Source("rules", 1, str(tmp_path / "company_rules.parquet"))
-        cached = cache_source(spark, source, str(tmp_path / "cache"))
-        return [row.rule_id for row in cached.read(spark).collect()]
+        copy = cache_source(spark, source, str(tmp_path / "cache"), refresh)
+        return copy.read(spark).first().rule_id, copy.is_reused
+
+    def stop_a_fetch() -> None:
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(Files, "write_text")
+            cached(refresh=True)
 
+    deliver(0)
+    stop_a_fetch()
     deliver(1)
-    assert cached_ids() == [1]
+    assert cached() == (1, False)
     deliver(2)
-    assert cached_ids() == [1]
-    (tmp_path / "cache" / "source-rules" / "_LANDED").unlink()
-    assert cached_ids() == [2]
+    stop_a_fetch()
+    assert cached() == (1, True)
+    assert cached(refresh=True) == (2, False)
+    (tmp_path / "company_rules.parquet").write_text("not Parquet")
+    assert cached(refresh=True) == (2, True)
 
 
 def test_a_degraded_run_reports_what_it_lacks(spark, tiny_dir, tmp_path):

@@ -11,9 +11,13 @@ from tests.compare import assert_same_rows
 from wellbook.errors import NoDataError, TooManyRowsError, WellbookError
 from wellbook.operators.tables import monthly_production
 from wellbook.publishing import stores
+from wellbook.publishing.accounts import SourceAccount
+from wellbook.publishing.reissues import ReissuableFacts
+from wellbook.settings import rules_from
 from wellbook.small_tables import collect_bounded, small_table
+from wellbook.sources.landing import read_landing_folder
 from wellbook.storage.files import Files
-from wellbook.storage.keyed_table import KeyedTable
+from wellbook.storage.keyed_table import Buckets, KeyedTable
 from wellbook.storage.workspace import discarding_intermediates, materialize, shared_folder
 
 SCHEMA = "k string, year int, v int"
@@ -39,7 +43,24 @@ def test_upserts_and_deletes_across_compactions(spark, tmp_path):
     assert_same_rows(table.read(), expected)
     assert_same_rows(table.read(2), expected[1:])
     assert_same_rows(table.changes_since(1).select("k", "v"), [("a", 1), ("d", 3), ("a", 4)])
-    assert [Path(path).name[-1] for path in table.superseded_folders()] == ["0", "1"]
+    superseded = [path.rpartition("version=")[2] for path in table.superseded_folders()]
+    assert sorted(superseded) == ["0/year=1", "1/year=1", "2/year=1"]
+
+
+def test_a_partition_that_is_emptied_stays_empty_after_its_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], partition_by="year", compact_after=1)
+    table.replace(rows(spark, ("a", 1, 1), ("b", 2, 1)))
+    table.revise(table.read().where("year = 1"), rows(spark))
+    assert_same_rows(table.read(), [("b", 2, 1)])
+    assert all("year=2" in path for path in table.read().inputFiles())
+
+
+def test_a_table_keeps_the_buckets_of_its_first_write(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], partition_by=Buckets("id", 4)).upsert(spark.range(40))
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], partition_by=Buckets("id", 7))
+    reopened.upsert(spark.range(40))
+    near = [row.id for row in reopened.read(buckets=reopened.buckets_of(spark.range(1))).collect()]
+    assert reopened.read().count() == 40 and 0 in near and len(near) < 20
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
@@ -87,7 +108,7 @@ def loaded(spark, tmp_path):
     reports += [{"source_rank": 2, "pozo_id": well} for well in ("settled", "same", "corrected")]
     reports += [{"source_rank": 2, "pozo_id": "withdrawn", "fecha": FEBRUARY}]
     report = stores.load_facts(store, builders.reports(spark, reports))
-    assert report == stores.LoadReport({1: 2, 2: 4}, {1: 1, 2: 4}, duplicates_removed=1)
+    assert report == [SourceAccount(1, 2, 1, duplicates=0), SourceAccount(2, 4, 4, duplicates=1)]
     return store
 
 
@@ -119,6 +140,46 @@ def test_only_the_last_source_can_be_reissued(spark, loaded):
         stores.merge_reissue(loaded, builders.reports(spark, [{}]), 1)
 
 
+def test_any_source_can_be_reissued_where_candidates_are_kept(spark, tmp_path, monkeypatch):
+    def reports(rank: int, *wells):
+        return builders.reports(spark, [{"source_rank": rank, "pozo_id": well} for well in wells])
+
+    write_text, store = Files.write_text, ReissuableFacts(spark, str(tmp_path))
+    store.load(reports(1, "same", "withdrawn", "gone", None).union(reports(2, "withdrawn", "taken")))
+    edition = reports(1, "same", "taken", None, "new")
+
+    def fail_at_facts(files, path, text):
+        (fail_to_commit if path.startswith(store.facts.folder) else write_text)(files, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "write_text", fail_at_facts)
+        store.replace_source(edition, 1)
+    assert store.facts.read().where("pozo_id = 'gone'").count() == 1
+    kinds = ("alta", "baja", "desplazada", "restituida", "reemplazada")
+    assert store.replace_source(edition, 1) == dict.fromkeys(kinds, 1)
+    assert store.replace_source(edition, 1) == {}
+    expected = [("same", 1), ("taken", 1), (None, 1), ("new", 1), ("withdrawn", 2)]
+    assert_same_rows(store.facts.read().select("pozo_id", "source_rank"), expected)
+    assert store.replace_source(edition.selectExpr("*", "'x' AS note"), 1) == {"igual": 4}
+
+
+def test_regrouping_changes_only_the_group_and_only_once(loaded):
+    before = loaded.read()
+    for _ in range(2):
+        stores.regroup_facts(loaded, rules_from({"Holding": ["ALFA"]}))
+    assert loaded.version == 1
+    assert_same_rows(loaded.read(), before.replace("Alfa", "Holding", "empresa_grupo"))
+
+
+def test_delivered_columns_named_like_internal_ones_are_stored(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("idpozo,periodo,_position,_change,table_version\n1,x,a,b,c\n")
+    store = stores.fact_store(spark, str(tmp_path))
+    stores.load_facts(store, read_landing_folder(spark, str(tmp_path)).reports())
+    stores.regroup_facts(store, rules_from({"Unknown": ["NAN"]}))
+    passed = store.read().select("periodo_informado", "_position", "_change_2", "table_version_2")
+    assert_same_rows(passed, [("x", "a", "b", "c")])
+
+
 def test_a_load_with_nothing_in_scope_keeps_the_stored_table(spark, loaded):
     with pytest.raises(NoDataError):
         stores.load_facts(loaded, builders.reports(spark, [{"cuenca": "ORZANA"}]))

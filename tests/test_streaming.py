@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, failures in mid-batch and restarts, on made-up rows."""
 
+import re
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -9,7 +10,9 @@ from tests import builders
 from tests.compare import assert_same_rows
 from wellbook.errors import WellbookError
 from wellbook.plans.registry import SCHEMAS
+from wellbook.settings import Settings
 from wellbook.storage.files import Files
+from wellbook.storage.keyed_table import KeyedTable
 from wellbook.streaming import filing, sources, wells
 from wellbook.streaming.landing import LandingStream
 from wellbook.streaming.replay import replay_tables
@@ -22,11 +25,12 @@ IN_PLAY = {"cuenca": "Talmarina", "formacion": "Pizarra Honda"}
 class Feed:
     """Sends batches of historical rows to a job, which is created anew for each of them."""
 
-    def __init__(self, spark, folder, kind, inputs: int = 1) -> None:
+    def __init__(self, spark, folder, kind, inputs: int = 1, **settings) -> None:
         self.spark, self.folder, self.kind, self.inputs = spark, folder, kind, inputs
+        self.settings = Settings(**settings)
 
     def job(self):
-        return self.kind(self.spark, str(self.folder / "job"))
+        return self.kind(self.spark, str(self.folder / "job"), self.settings)
 
     def send(self, *rows: dict):
         inbox = str(self.folder / "inbox")
@@ -112,6 +116,39 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(
     assert sorted(row[column] for row in feed.send(rows[2]).collect()) == expected
 
 
+def test_a_stream_goes_on_across_compactions_and_restarts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, wells.WellStateStream, compact_after=2)
+    filed = [(2020, 1, 1.0), (2021, 1, 2.0), (2020, 1, 4.0), (2019, 5, 8.0), (2021, 1, 16.0)]
+    for row_ord, (year, month, oil) in enumerate(filed):
+        state = feed.send({"row_ord": row_ord, "anio": year, "mes": month, "prod_pet": oil})
+    assert_same_rows(state, [(1, date(2019, 5, 1), date(2021, 1, 1), 3, 5, 28.0, 0.0, 16.0)])
+    assert len(list(tmp_path.glob("job/well_months/snapshots/*"))) == 2
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [wells.WellStateStream, wells.WaterAlertStream, wells.NewWellsStream, filing.FilingSessionStream],
+)
+def test_a_batch_of_one_well_reads_one_bucket_of_each_table(spark, tmp_path, monkeypatch, kind):
+    def report(well: int, month: int) -> dict:
+        who = {"idpozo": well, "empresa": f"E{well}", "row_ord": 10 * well + month}
+        return WET | who | {"mes": month, "fechaingreso": NOON}
+
+    feed, read, buckets = Feed(spark, tmp_path, kind), KeyedTable.read, {}
+    feed.send(*[report(well, month) for well in range(30) for month in (2, 3, 4)])
+
+    def spy(table, *arguments, **keywords):
+        rows = read(table, *arguments, **keywords)
+        buckets.setdefault(table.folder, set()).update(re.findall(r"bucket=\d+", str(rows.inputFiles())))
+        return rows
+
+    builders.history(spark, [report(7, 1)]).write.mode("append").parquet(str(tmp_path / "inbox"))
+    monkeypatch.setattr(KeyedTable, "read", spy)
+    inbox = spark.readStream.schema(SCHEMAS["prod_history"]).parquet(str(tmp_path / "inbox"))
+    feed.job().catch_up(inbox)
+    assert {len(found) for found in buckets.values()} == {1}
+
+
 def test_a_job_refuses_tables_that_it_did_not_write(spark, tmp_path):
     feed = Feed(spark, tmp_path, sources.FactStream)
     feed.job().output.replace(builders.facts(spark, [{}]))
@@ -147,3 +184,23 @@ def test_a_landed_file_is_loaded_once_and_only_when_complete(spark, tmp_path):
     (landing / "b.csv.part").rename(landing / "b.csv")
     for _ in range(2):
         assert_same_rows(catch_up()[0], [from_a, ("b.csv", date(2024, 2, 1), [])])
+
+
+def test_a_file_whose_pieces_land_in_separate_batches_is_loaded_whole(spark, tmp_path, monkeypatch):
+    pieces = tmp_path / "landing" / "big.csv"
+    pieces.mkdir(parents=True)
+
+    def land(path, content: str):
+        path.write_text(content)
+        job = LandingStream(spark, str(pieces.parent), str(tmp_path / "job"))
+        job.catch_up()
+        return job.output.read().count(), dict(job.file_states.read().collect())["big.csv"]
+
+    assert land(pieces / "1", "idpozo,periodo,gas,agua\n1,202401,1,1\n") == (0, "incompleto")
+    assert land(pieces / "2", "2,202401,1,1\n3,202401,1,1\n") == (0, "incompleto")
+    assert land(pieces / "COMPLETE", "") == (3, "aceptado")
+
+    entry, opened = Files.entry, set()
+    monkeypatch.setattr(Files, "entry", lambda *given: opened.add(given[-1]) or entry(*given))
+    assert land(pieces.parent / "small.csv", "idpozo,a,b,c\n4,,,\n") == (4, "aceptado")
+    assert opened == {"small.csv"}

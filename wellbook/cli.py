@@ -1,4 +1,4 @@
-"""The command line: publish or watch a landing folder, or run a job over the registry's tables."""
+"""The command line: publish, refresh or watch deliveries, or run a job over the registry."""
 
 from __future__ import annotations
 
@@ -9,14 +9,20 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wellbook import plans
 from wellbook.errors import WellbookError
-from wellbook.publishing.runs import publish_landing_folder
+from wellbook.publishing.export import RunReport
+from wellbook.publishing.runs import publish_landing_folder, publish_sources, restate_groups
+from wellbook.publishing.stores import fact_store
 from wellbook.session import build_session
 from wellbook.settings import DEFAULTS, Settings
+from wellbook.sources.rules import load_company_rules, load_spellings
+from wellbook.sources.tables import Source
+from wellbook.storage.files import literal
 from wellbook.streaming.landing import LandingStream
 
 log = logging.getLogger(__name__)
@@ -47,15 +53,31 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _publish(options: argparse.Namespace) -> int:
-    report = publish_landing_folder(
-        build_session(), options.landing, options.output, options.settings, options.precedence
+    spark = build_session()
+    folders, choices = (options.landing, options.output), (options.precedence, options.adapt_keys)
+    return _announce(publish_landing_folder(spark, *folders, _settings(spark, options), *choices))
+
+
+def _republish(options: argparse.Namespace) -> int:
+    spark = build_session()
+    settings = _settings(spark, options)
+    sources = [Source(name, rank, path) for rank, (name, path) in enumerate(options.sources, 1)]
+    return _announce(
+        publish_sources(spark, sources, options.output, settings, options.cache, options.refresh)
     )
-    print(json.dumps(report.manifest, ensure_ascii=False, indent=2))
-    return PARTLY_PUBLISHED if report.failures else OK
+
+
+def _restate(options: argparse.Namespace) -> int:
+    spark = build_session()
+    settings = _settings(spark, options)
+    if not settings.company_rules:
+        raise WellbookError("give the new rules with --company-rules or --settings")
+    return _announce(restate_groups(fact_store(spark, options.store), options.output, settings))
 
 
 def _watch(options: argparse.Namespace) -> int:
-    job = LandingStream(build_session(), options.landing, options.store, options.settings)
+    spark = build_session()
+    job = LandingStream(spark, options.landing, options.store, _settings(spark, options))
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -83,6 +105,33 @@ def _list(_: argparse.Namespace) -> int:
     return OK
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    """The settings file's values, with any rule tables in place of its own rules."""
+    loaded = {
+        name: load(spark.read.parquet(literal(path)))
+        for name, load, path in (
+            ("company_rules", load_company_rules, options.company_rules),
+            ("spellings", load_spellings, options.column_spellings),
+        )
+        if path
+    }
+    return replace(options.settings, **loaded)
+
+
+def _announce(report: RunReport) -> int:
+    """Print the manifest with the account of every source, and return the exit status."""
+    inputs = {"fuentes": list(map(asdict, report.sources)), "omitidas": report.skipped_sources}
+    print(json.dumps({**report.manifest, **inputs}, ensure_ascii=False, indent=2))
+    return PARTLY_PUBLISHED if report.failures else OK
+
+
+def _named_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not (name and path):
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, not {text!r}")
+    return name, path
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wellbook", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -95,14 +144,40 @@ def _parser() -> argparse.ArgumentParser:
         )
         return subparser
 
-    publish = add("publish", _publish, "turn CSV files into the published tables", DEFAULTS)
+    def add_with_rules(name: str, command: Callable, summary: str):
+        subparser = add(name, command, summary, DEFAULTS)
+        for option, columns in (
+            ("--company-rules", "rule_id, grupo and patron"),
+            ("--column-spellings", "spelling_id, canonico and variante"),
+        ):
+            subparser.add_argument(option, metavar="PATH", help=f"a Parquet table of {columns}")
+        return subparser
+
+    publish = add_with_rules("publish", _publish, "turn CSV files into the published tables")
     publish.add_argument("landing", help="the folder of delivered CSV files")
     publish.add_argument("output", help="the folder for the tables and the manifest")
     publish.add_argument(
         "--precedence", nargs="+", default=(), metavar="FILE", help="files that win, best first"
     )
+    publish.add_argument(
+        "--adapt-keys", action="store_true", help="drop from the keys any column that no file has"
+    )
+
+    republish = add_with_rules("republish", _republish, "publish from cached Parquet sources")
+    republish.add_argument("output", help="the folder for the tables and the manifest")
+    republish.add_argument(
+        "sources", nargs="+", type=_named_path, metavar="NAME=PATH", help="the sources, best first"
+    )
+    republish.add_argument("--cache", metavar="FOLDER", help="where fetched sources are kept")
+    republish.add_argument(
+        "--refresh", nargs="+", default=(), metavar="NAME", help="cached sources to fetch again"
+    )
+
+    restate = add_with_rules("restate", _restate, "apply edited company rules to the stored facts")
+    restate.add_argument("store", help="the folder in which the fact table was stored")
+    restate.add_argument("output", help="the folder for the tables and the manifest")
 
-    watch = add("watch", _watch, "load each newly landed CSV file exactly once", DEFAULTS)
+    watch = add_with_rules("watch", _watch, "load each newly landed CSV file exactly once")
     watch.add_argument("landing", help="the folder of delivered CSV files")
     watch.add_argument("store", help="the folder for the loaded rows and the saved progress")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")

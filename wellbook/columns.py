@@ -18,6 +18,12 @@ DIMENSIONS = ("empresa", "cuenca", "provincia", "yacimiento", "formacion", "tipo
 MEASURES = ("petroleo_m3", "gas_mm3", "agua_m3")
 DERIVED = ("empresa_grupo", "anio", "mes", "anio_mes", "boe", "gas_m3", "water_cut_pct", "gor")
 
+# The period as the source wrote it, kept so that a missing date can be explained.
+FILED_PERIOD = "periodo_informado"
+
+# What stored tables add to their rows.
+CHANGE, VERSION, BUCKET = "_change", "table_version", "table_bucket"
+
 # The source columns that normalisation understands. Any other is passed through untouched.
 RECOGNISED = ("pozo_id", *PERIOD_PARTS, *DIMENSIONS, *MEASURES)
 
@@ -32,6 +38,11 @@ REPORT_TYPES = {
 REPORT_COLUMNS = tuple(REPORT_TYPES)
 FACT_COLUMNS = (*REPORT_COLUMNS, *DERIVED)
 
+# A delivered column with one of these names is passed through under another.
+RESERVED = (*FACT_COLUMNS, FILED_PERIOD, CHANGE, VERSION, BUCKET)
+
+_STANDARD_ORDER = tuple(dict.fromkeys((*FILE_ORDER, *REPORT_KEY, FILED_PERIOD, *FACT_COLUMNS)))
+
 
 def present(rows: DataFrame, *names: str) -> list[str]:
     """Those of ``names`` that ``rows`` has, in the order given."""
@@ -51,10 +62,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def in_standard_order(rows: DataFrame) -> DataFrame:
     """Put the canonical columns first, in their usual order, and passed-through ones after them."""
-    passed = [name for name in rows.columns if name not in FACT_COLUMNS]
-    return rows.selectExpr(*map(quoted, [*present(rows, *FACT_COLUMNS), *passed]))
+    passed = [name for name in rows.columns if name not in _STANDARD_ORDER]
+    return rows.selectExpr(*map(quoted, [*present(rows, *_STANDARD_ORDER), *passed]))
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:

@@ -13,7 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellbook.functions.text import strip
+
 COMMA, SEMICOLON = ",", ";"
+_WIDER_THAN_ANY_HEADER = 2**31 - 1
 
 # What spreadsheets and statistics packages write for a missing value.
 MISSING_MARKERS = (
@@ -33,6 +36,12 @@ def cell_count(record: Column, delimiter: Column) -> Column:
     return quote_aware.otherwise(delimiters + 1)
 
 
+def record_width(record: Column, delimiter: Column) -> Column:
+    """The cells that a header must have for this record: null if blank, too many if not UTF-8."""
+    unreadable = F.when(~F.is_valid_utf8(record), _WIDER_THAN_ANY_HEADER)
+    return unreadable.when(strip(record) != "", cell_count(record, delimiter))
+
+
 def cell_values(record: Column, delimiter: Column) -> Column:
     """The record's cells, unquoted but not trimmed, with null for a marker of a missing value."""
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wellbook.columns import FACT_COLUMNS, RECOGNISED
+from wellbook.columns import RECOGNISED, RESERVED
 from wellbook.functions.text import WHITE_SPACE
 from wellbook.settings import Spelling
 
@@ -32,10 +32,11 @@ def canonical_names(header: Sequence[str], spellings: Sequence[Spelling]) -> lis
 def distinct_names(names: Sequence[str], keep: Sequence[str] = ()) -> list[str]:
     """Make renamed columns safe to carry into the fact table.
 
-    A name that is empty, repeated, or one that the fact table computes itself gets a numeric
-    suffix, so that its values are passed through rather than lost. ``keep`` exempts names.
+    A name that is empty, repeated, or one that the library uses for a column of its own gets a
+    numeric suffix, so that its values are passed through rather than lost.
+    ``keep`` exempts names.
     """
-    taken = {"", *FACT_COLUMNS} - {*RECOGNISED, *keep}
+    taken = {"", *RESERVED} - {*RECOGNISED, *keep}
     result = []
     for name in names:
         candidate, suffix = name, 1

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.columns import quoted
+from wellbook.columns import quoted, unused_name
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "alta", "cambio", "baja", "igual"
 
@@ -19,13 +19,20 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     copies costs one shuffled row per input partition.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    name = unused_name(rows, "_position")
+    return rows.withColumn(name, position).where(F.col(name) == 1).drop(name)
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on columns that both sides have, with nulls counting as equal. The key appears once."""
-    twins = {name: f"_other_{name}" for name in key}
-    condition = [F.equal_null(name, twin) for name, twin in twins.items()]
+def join_on_key(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, never_null: Sequence[str] = ()
+) -> DataFrame:
+    """Join on columns that both sides have, with nulls counting as equal. The key appears once.
+
+    ``never_null`` names further key columns. Spark carries a filter on those to the other side.
+    """
+    twins = {name: unused_name(left, f"_other_{name}") for name in (*key, *never_null)}
+    condition = [F.equal_null(name, twins[name]) for name in key]
+    condition += [F.col(name) == F.col(twins[name]) for name in never_null]
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
@@ -36,8 +43,10 @@ def compare_editions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     """One row per key of either edition, saying in ``cambio`` what happened to it.
 
     The structs ``antes`` and ``despues`` hold the other columns, and are null where that edition
-    lacks the key. Each edition must have at most one row per key.
+    lacks the key. Each edition must have at most one row per key. A column that only ``new`` has
+    counts as null in ``old``.
     """
+    old = old.unionByName(new.limit(0), allowMissingColumns=True)
     values = F.struct(*[quoted(name) for name in new.columns if name not in key])
     both = join_on_key(
         old.select(*key, values.alias("antes")),

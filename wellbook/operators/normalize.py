@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from wellbook.columns import (
     DIMENSIONS,
+    FILED_PERIOD,
     MEASURES,
     PERIOD_PARTS,
     RECOGNISED,
@@ -41,7 +42,16 @@ def normalize(source: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     Columns that the source lacks stay absent, and unrecognised ones are passed through.
     """
-    return parse_cells(strip_cells(source), settings)
+    return parse_cells(strip_cells(with_filed_period(source)), settings)
+
+
+def with_filed_period(source: DataFrame) -> DataFrame:
+    """Keep the period untouched, or else the year and month joined by a dash, nulls as empty."""
+    forms = [F.col(name).cast("string") for name in present(source, "periodo")]
+    if len(parts := present(source, "anio", "mes_num")) == 2:
+        texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in parts]
+        forms.append(F.concat_ws("-", *texts))
+    return source.withColumn(FILED_PERIOD, F.coalesce(*forms)) if forms else source
 
 
 def parse_cells(

@@ -9,7 +9,7 @@ from wellbook.operators import deliveries
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.publishing.stores import fact_store, load_facts
 from wellbook.settings import Settings
-from wellbook.storage.workspace import new_folder
+from wellbook.storage.workspace import discarding_intermediates, new_folder
 
 
 def normalize_sources(
@@ -60,6 +60,8 @@ def csv_fact_table(
     """
     registry = Registry(spark, data_dir, settings).with_spellings().with_company_rules()
     store = fact_store(spark, output_dir or new_folder(spark, "csv_fact_table"))
-    load_facts(store, registry.delivery().reports(registry.settings), registry.settings)
+    delivery, settings = registry.delivery(), registry.settings
+    with discarding_intermediates():
+        load_facts(store, delivery.reports_in_scope(settings), settings, delivery.rows_read)
     facts = store.read().select(*FACT_COLUMNS)
     return facts.withColumnsRenamed({"source_rank": "file_id", "row_ord": "record_id"})

@@ -17,7 +17,7 @@ from wellbook.sources.tables import Source, harmonized_source, read_reports
 from wellbook.storage.files import join, literal
 
 # The settings for the registry's edition of mid-2026.
-EDITION = Settings(as_of=date(2026, 6, 30))
+EDITION = Settings(as_of=date(2026, 6, 30), last_year=2026)
 
 # The overlapping sources, in order of precedence.
 SOURCE_NAMES = ("prod_history", "prod_2024", "prod_2025", "prod_2026")

@@ -15,8 +15,8 @@ from wellbook.publishing.manifest import compare_manifests, read_manifest
 from wellbook.publishing.runs import publish_landing_folder, publish_sources
 from wellbook.settings import Settings
 from wellbook.sources.landing import lay_out
-from wellbook.storage.files import Files, join
-from wellbook.storage.workspace import new_folder, shared_folder
+from wellbook.storage.files import join
+from wellbook.storage.workspace import discarding_intermediates, new_folder, scratch_path
 
 
 def csv_full_run(
@@ -27,10 +27,11 @@ def csv_full_run(
     Returns the row count and a control sum of each table written.
     """
     registry = Registry(spark, data_dir, settings).with_spellings().with_company_rules()
-    landing = join(Files(spark).make_transient_folder(shared_folder(spark)).path, "landing")
-    lay_out(registry.delivery(), landing)
     folder = output_dir or new_folder(spark, "csv_full_run")
-    report = publish_landing_folder(spark, landing, folder, registry.settings)
+    with discarding_intermediates():
+        landing = scratch_path(spark)
+        lay_out(registry.delivery(), landing)
+        report = publish_landing_folder(spark, landing, folder, registry.settings)
     return report.to_frame(spark).drop("estado")
 
 
@@ -63,7 +64,7 @@ def full_refresh_restart(
 ) -> DataFrame:
     """Rehearse a restart: stop a full run after its first table, then run it again.
 
-    The second run reuses the cached sources and replaces what the first one left. Returns the row
+    The second run reuses the cached sources; the first one has published nothing. Returns the row
     count and a control sum of each table, taken from the files afterwards.
     """
     registry = Registry(spark, data_dir, settings).with_company_rules()

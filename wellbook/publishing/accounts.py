@@ -1,0 +1,55 @@
+"""Accounting for every source's rows: read, in scope, and dropped as duplicates."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wellbook.operators.scope import source_row_counts
+from wellbook.settings import Scope
+from wellbook.small_tables import collect_bounded
+from wellbook.sources.delivery import MAX_FILES
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SourceAccount:
+    """What became of one source's rows. ``in_scope - duplicates`` of them are fact rows."""
+
+    rank: int
+    read: int
+    in_scope: int
+    duplicates: int
+    name: str | None = None
+    from_cache: bool = False
+
+
+def account_for_sources(
+    reports: DataFrame, facts: DataFrame, scope: Scope, rows_read: Mapping[int, int] | None = None
+) -> list[SourceAccount]:
+    """The account of every ``source_rank``, in order.
+
+    Args:
+        reports: The normalised reports. Only the columns that decide the scope are read.
+        facts: The stored fact rows that were built from them.
+        scope: The play.
+        rows_read: The rows read per source, if ``reports`` has only those in scope.
+    """
+    kept = facts.groupBy("source_rank").agg(F.count("*").alias("kept"))
+    counted = source_row_counts(reports, scope).join(kept, "source_rank", "left").fillna(0)
+    counts = {rank: rest for rank, *rest in collect_bounded(counted, MAX_FILES, "sources")}
+    rows_read = {rank: read for rank, (read, *_) in counts.items()} | dict(rows_read or {})
+    accounts = []
+    for rank, read in sorted(rows_read.items()):
+        _, in_scope, stored = counts.get(rank, (0, 0, 0))
+        accounts.append(SourceAccount(rank, read, in_scope, in_scope - stored))
+        log.info(
+            "Source %d: %d rows read, %d in scope, %d duplicates removed",
+            *(rank, read, in_scope, in_scope - stored),
+        )
+    return accounts

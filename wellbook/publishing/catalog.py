@@ -89,7 +89,8 @@ QUALITY_REPORT = PublishedTable(
     "09_data_quality", quality.run_checks, control="registros_afectados", essential=True
 )
 
-TABLES = (
+# The tables whose rows carry a company group.
+GROUPED_TABLES = (
     MONTHLY_PRODUCTION,
     FIELD_PRODUCTION,
     TOP_WELLS,
@@ -97,6 +98,5 @@ TABLES = (
     MARKET_SHARE,
     NEW_WELLS,
     DETAIL,
-    DECLINE_CURVES,
-    QUALITY_REPORT,
 )
+TABLES = (*GROUPED_TABLES, DECLINE_CURVES, QUALITY_REPORT)

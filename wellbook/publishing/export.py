@@ -15,36 +15,38 @@ from pyspark.sql.types import StructType
 
 from wellbook.errors import NoDataError, first_line
 from wellbook.functions.numbers import total
-from wellbook.operators.facts import without_unprovided_columns
 from wellbook.operators.tables import dataset_summary
-from wellbook.publishing.catalog import QUALITY_REPORT, TABLES, PublishedTable
-from wellbook.publishing.manifest import write_manifest
+from wellbook.publishing.accounts import SourceAccount
+from wellbook.publishing.catalog import DETAIL, QUALITY_REPORT, TABLES, PublishedTable
+from wellbook.publishing.edition import new_edition
+from wellbook.publishing.manifest import published_tables, write_manifest
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
 from wellbook.storage.csv_table import read_csv_table, write_csv_table
-from wellbook.storage.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TableOutcome:
-    """What became of one table: its size and control sum, or why it failed."""
+    """What became of one table: its size, control sum and files, or why it failed."""
 
     name: str
     rows: int | None = None
     control: float | None = None
     schema: StructType | None = None
+    files: Sequence[str] = ()
     error: str | None = None
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run wrote, and which inputs it had to do without."""
+    """What a run wrote, what each input contributed, and which inputs it had to do without."""
 
     folder: str
     tables: Sequence[TableOutcome]
     manifest: Mapping[str, object]
+    sources: Sequence[SourceAccount] = ()
     skipped_sources: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -64,16 +66,13 @@ class RunReport:
 def export_table(
     table: PublishedTable, facts: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> TableOutcome:
-    """Build one table and write it as CSV, measuring the rows on their way to the files."""
-    rows = table.sorted_rows(facts, settings)
-    written = Observation()
-    write_csv_table(rows.observe(written, *_measures(table, rows.schema)), folder, table.name)
-    measured = written.get
-    log.info("Wrote %s: %d rows", table.name, measured["filas"])
-    return TableOutcome(table.name, measured["filas"], measured["control"], rows.schema)
+    """Publish one table in place of its earlier edition. Any manifest in ``folder`` is withdrawn."""
+    with new_edition(facts.sparkSession, folder) as edition:
+        outcome = _write(table, facts, edition.staging, settings)
+        edition.switch([table.name])
+    return outcome
 
 
-@discarding_intermediates()
 def export_all(
     facts: DataFrame,
     folder: str,
@@ -84,11 +83,12 @@ def export_all(
 ) -> RunReport:
     """Check the fact rows, write every table from them, and write the manifest last.
 
-    An analytical table that fails is reported and left out of the manifest. A run that stops early
-    writes no manifest, and the next run replaces whatever it left.
+    Nothing in ``folder`` changes until all tables are written, so a run that stops early leaves the
+    earlier edition whole. An analytical table that fails is reported, and its earlier edition is
+    withdrawn. Published tables that are not among ``tables`` stay, also in the manifest.
 
     Args:
-        facts: The fact rows. They are computed once, so all tables agree.
+        facts: The fact rows, stored or materialised, since every table reads them.
         folder: Where the tables and the manifest go.
         settings: The run's parameters.
         tables: What to publish.
@@ -99,17 +99,16 @@ def export_all(
     Raises:
         NoDataError: If there are no fact rows. Nothing is written.
     """
-    facts = without_unprovided_columns(materialize(facts))
     summary = dataset_summary(facts).first().asDict()
     if not summary["registros"]:
         raise NoDataError("no row is in scope")
     findings = QUALITY_REPORT.build(facts, settings)
 
-    def attempt(table: PublishedTable) -> TableOutcome:
+    def attempt(table: PublishedTable, staging: str) -> TableOutcome:
         if table is QUALITY_REPORT:
             table = replace(table, build=lambda *_: findings)
         try:
-            return export_table(table, facts, folder, settings)
+            return _write(table, facts, staging, settings)
         except Exception as error:
             if table.essential:
                 raise
@@ -117,17 +116,26 @@ def export_all(
             return TableOutcome(table.name, error=first_line(error))
 
     spark = facts.sparkSession
-    pool = ThreadPoolExecutor(concurrency)
-    try:
-        attempts = [pool.submit(inheritable_thread_target(spark)(attempt), t) for t in tables]
-        for finished in as_completed(attempts):
-            on_table(finished.result())
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-    outcomes = [finished.result() for finished in attempts]
-    table_rows = {outcome.name: outcome.rows for outcome in outcomes if not outcome.error}
-    manifest = write_manifest(spark, folder, summary, table_rows, settings.origin)
+    with new_edition(spark, folder) as edition:
+        pool = ThreadPoolExecutor(concurrency)
+        try:
+            attempts = [
+                pool.submit(inheritable_thread_target(spark)(attempt), table, edition.staging)
+                for table in tables
+            ]
+            for finished in as_completed(attempts):
+                on_table(finished.result())
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+        outcomes = [finished.result() for finished in attempts]
+        failed = [outcome.name for outcome in outcomes if outcome.error]
+        written = {each.name: (each.rows, each.files) for each in outcomes if not each.error}
+        standing = published_tables(spark, folder) | written
+        rows = {name: count for name, (count, _) in standing.items() if name not in failed}
+        files = {name: standing[name][1] for name in rows}
+        manifest = write_manifest(spark, edition.staging, summary, rows, files, settings.origin)
+        edition.switch(list(written), failed)
     return RunReport(folder, outcomes, manifest)
 
 
@@ -146,6 +154,36 @@ def audit_export(
     return reduce(DataFrame.union, audits)
 
 
+def published_by_source(spark: SparkSession, report: RunReport) -> DataFrame:
+    """Each source's account, beside its rows, groups and BOE in the detail table as it now stands."""
+    (schema,) = (outcome.schema for outcome in report.tables if outcome.name == DETAIL.name)
+    detail = read_csv_table(spark, report.folder, DETAIL.name, schema)
+    published = detail.groupBy("source_rank").agg(
+        F.count("*").alias("registros"),
+        F.count_distinct("empresa_grupo").alias("empresas"),
+        total("boe").alias("boe"),
+    )
+    accounts = small_table(
+        spark,
+        [
+            (each.rank, "cache" if each.from_cache else "fuente", each.read, each.in_scope, each.duplicates)
+            for each in report.sources
+        ],
+        "source_rank int, origen string, filas_leidas bigint, filas_en_alcance bigint, duplicados bigint",
+    )
+    return accounts.join(published, "source_rank", "left").fillna(0)
+
+
+def _write(table: PublishedTable, facts: DataFrame, folder: str, settings: Settings) -> TableOutcome:
+    """Build one table and write it as CSV, measuring the rows on their way to the files."""
+    rows = table.sorted_rows(facts, settings)
+    written = Observation()
+    files = write_csv_table(rows.observe(written, *_measures(table, rows.schema)), folder, table.name)
+    measured = written.get
+    log.info("Wrote %s: %d rows", table.name, measured["filas"])
+    return TableOutcome(table.name, measured["filas"], measured["control"], rows.schema, files)
+
+
 def _measures(table: PublishedTable, schema: StructType) -> tuple[Column, Column]:
     """The row count and the control sum, which is 0 if no source provides its column."""
     control = F.col(table.control) if table.control in schema.names else F.lit(None)

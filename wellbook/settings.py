@@ -87,9 +87,11 @@ class Settings:
         company_rules: Substring rules that map operator names to parent groups.
         spellings: Header spellings of the canonical columns, in order of priority.
         extra_period_formats: Spark date patterns tried on periods that no built-in format fits.
-        as_of: Reports dated after this day count as future ones, and the well-history analyses
-            take a later year for a typo. ``None`` means today.
+        as_of: Reports dated after this day count as future ones, and forecasts start from what is
+            known on it. ``None`` means today.
         first_year: The earliest year that the well-history analyses accept as real.
+        last_year: The latest such year; ``None`` means the current one. The job
+            ``history_exclusions`` counts the rows that the two leave out.
         top_wells: Length of the well ranking.
         stage_limits: Water cuts, in percent, at which a well turns intermediate and mature.
         full_year_months: A year with fewer months of data is marked as partial.
@@ -97,6 +99,9 @@ class Settings:
         max_curve_age: Last month of life shown on a type curve.
         jump_threshold: Relative change in monthly output above which a month is suspicious.
         origin: Free label for where the data came from, recorded in the run manifest.
+        state_buckets: The parts in which a stream keeps what it knows per well or operator. Choose
+            it so that a part stays within a few gigabytes; it is fixed by a job's first batch.
+        compact_after: The number of change sets after which a stored partition may be rewritten.
     """
 
     scope: Scope = Scope()
@@ -106,6 +111,7 @@ class Settings:
     extra_period_formats: tuple[str, ...] = ()
     as_of: date | None = None
     first_year: int = 1900
+    last_year: int | None = None
     top_wells: int = 200
     stage_limits: tuple[float, float] = (30, 60)
     full_year_months: int = 10
@@ -113,6 +119,8 @@ class Settings:
     max_curve_age: int = 120
     jump_threshold: float = 0.5
     origin: str = "Public registry of well production"
+    state_buckets: int = 16
+    compact_after: int = 24
 
     def __post_init__(self) -> None:
         # Expressions compiled from the settings are cached by value, so lists become tuples.

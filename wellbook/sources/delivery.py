@@ -11,34 +11,40 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wellbook.columns import DIMENSIONS, FILE_ORDER, RECOGNISED, computed_once
-from wellbook.functions.csv_cells import cell_count, cell_values, detect_delimiter, header_cells
+from wellbook.functions.csv_cells import cell_values, detect_delimiter, header_cells, record_width
 from wellbook.functions.text import NULL_TEXT, strip
 from wellbook.operators.harmonize import canonical_names, distinct_names, tidy_name
-from wellbook.operators.normalize import parse_cells, strip_cells
+from wellbook.operators.normalize import parse_cells, strip_cells, with_filed_period
+from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import collect_bounded, small_table
 from wellbook.storage.csv_table import BYTE_ORDER_MARK
+from wellbook.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Bounds the per-file tables that are collected and broadcast.
+# Bounds the per-file tables that are collected and broadcast. A file may have any number of pieces.
 MAX_FILES = 100_000
 
-INCOMPLETE, EMPTY, MALFORMED = "incompleto", "vacio", "malformado"
+INCOMPLETE, EMPTY, MALFORMED, IGNORED = "incompleto", "vacio", "malformado", "ignorado"
 
 
 @dataclass(frozen=True)
 class LandedFile:
-    """One delivered file. Where files overlap, the lowest ``file_id`` wins."""
+    """One delivered file. Where files overlap, the lowest ``file_id`` wins.
+
+    ``fault`` says what is wrong with it, if its name or header already shows that.
+    """
 
     file_id: int
     name: str
     header: str | None
     is_complete: bool = True
+    fault: str | None = None
 
     @cached_property
     def delimiter(self) -> str:
@@ -64,12 +70,13 @@ class LandedFile:
 class Delivery:
     """Landed files and their unparsed records (``file_id``, ``record_id``, ``record_text``).
 
-    ``unclosed`` names the files already known to end inside a quoted cell.
+    The records may bring their ``width`` (see ``record_width``), which spares validation from
+    reading their text. ``misquoted`` names the files whose quoting is already known to be broken.
     """
 
     files: Sequence[LandedFile]
     records: DataFrame
-    unclosed: frozenset[int] = frozenset()
+    misquoted: frozenset[int] = frozenset()
 
     @classmethod
     def from_tables(cls, files: DataFrame, records: DataFrame) -> Delivery:
@@ -86,15 +93,9 @@ class Delivery:
         A single record with more cells than the header condemns its file, because the columns of
         the other records can no longer be trusted either. So does a record that is not UTF-8.
         """
-        readable = [file for file in self.files if file.is_readable]
-        text = F.col("record_text")
-        fits = cell_count(text, F.col("separador")) <= F.size("columnas")
-        is_sound = F.is_valid_utf8(text) & fits
-        verdicts = self._records_of(readable).groupBy("file_id").agg(F.bool_and(is_sound))
-        sound = dict(collect_bounded(verdicts, MAX_FILES, "files in one delivery"))
         reasons = {}
         for file in self.files:
-            if reason := self._fault(file, sound.get(file.file_id)):
+            if reason := self._fault(file):
                 reasons[file.file_id] = reason
                 log.warning("Skipping file %s: %s", file.name, reason)
         return reasons
@@ -104,6 +105,11 @@ class Delivery:
         """The files that pass validation."""
         return [file for file in self.files if file.file_id not in self.skipped]
 
+    @property
+    def rows_read(self) -> dict[int, int]:
+        """The number of non-blank records in each accepted file."""
+        return {file.file_id: self._census[file.file_id].records for file in self.accepted}
+
     def scan(self) -> DataFrame:
         """The accepted files' records with their delimiter, column names and cell values."""
         padding = F.array_repeat(F.lit(None).cast("string"), F.size("columnas") - F.size("cells"))
@@ -133,31 +139,48 @@ class Delivery:
         harmonized = rows.selectExpr("file_id", "record_id", *picks).toDF(*FILE_ORDER, *names)
         # Picking, stripping and parsing every column of every dialect is too much for one method
         # of generated code, so each step gets its own.
-        stripped = computed_once(strip_cells(computed_once(harmonized)))
+        stripped = computed_once(strip_cells(with_filed_period(computed_once(harmonized))))
         return parse_cells(stripped, settings, null_means_absent=True)
 
-    def _fault(self, file: LandedFile, all_sound: bool | None) -> str | None:
+    def reports_in_scope(self, settings: Settings = DEFAULTS) -> DataFrame:
+        """The reports that belong to the play, materialised so that they are parsed only once."""
+        return materialize(filter_scope(self.reports(settings), settings.scope))
+
+    @cached_property
+    def _census(self) -> dict[int, Row]:
+        """Per file that has non-blank ``records``, their number and the ``widest``."""
+        records = self._records_of([file for file in self.files if file.is_readable])
+        if "width" not in records.columns:
+            width = record_width(F.col("record_text"), F.col("separador"))
+            records = records.withColumn("width", width)
+        counts = records.groupBy("file_id").agg(
+            F.count("width").alias("records"), F.max("width").alias("widest")
+        )
+        rows = collect_bounded(counts, MAX_FILES, "files in one delivery")
+        return {row.file_id: row for row in rows if row.records}
+
+    def _fault(self, file: LandedFile) -> str | None:
         if not file.is_complete:
             return INCOMPLETE
-        if file.file_id in self.unclosed:
-            return MALFORMED
-        if all_sound is None:
+        if file.fault or file.file_id in self.misquoted:
+            return file.fault or MALFORMED
+        if file.file_id not in self._census:
             return EMPTY
-        return None if all_sound else MALFORMED
+        return MALFORMED if self._census[file.file_id].widest > len(file.columns) else None
 
     def _records_of(self, files: Sequence[LandedFile]) -> DataFrame:
-        """The non-blank records of ``files``, each with its file's delimiter and column names."""
+        """The records of ``files``, each with its file's delimiter and column names."""
         headers = small_table(
             self.records.sparkSession,
             [(file.file_id, file.delimiter, file.columns) for file in files],
             "file_id bigint, separador string, columnas array<string>",
         )
-        non_blank = self.records.where(strip(F.col("record_text")) != "")
-        return non_blank.join(F.broadcast(headers), "file_id")
+        return self.records.join(F.broadcast(headers), "file_id")
 
     def _cells(self) -> DataFrame:
         cells = cell_values(F.col("record_text"), F.col("separador"))
-        return self._records_of(self.accepted).withColumn("cells", cells)
+        non_blank = self._records_of(self.accepted).where(strip(F.col("record_text")) != "")
+        return non_blank.withColumn("cells", cells)
 
 
 def _pick(name: str, index: int) -> str:

@@ -1,8 +1,10 @@
 """The landing folder, where delivered CSV files wait to be loaded.
 
 * ``name.csv`` is a complete file. A very large one may instead be a folder of that name holding
-  consecutive pieces, with the header in the first.
+  consecutive pieces, with the header in the first. Such a folder is complete only once it also
+  holds a file called ``COMPLETE``.
 * ``name.csv.part`` is a transfer that has not finished; it is reported and never read.
+* A name that begins with a dot or an underscore is hidden from Spark; it is reported and not read.
 * Files take precedence in name order, unless the caller gives an order.
 """
 
@@ -19,60 +21,67 @@ from pyspark.sql import functions as F
 from wellbook.errors import TooManyRowsError
 from wellbook.functions.csv_cells import header_goes_on
 from wellbook.small_tables import small_table
-from wellbook.sources.delivery import MAX_FILES, Delivery, LandedFile
-from wellbook.sources.records import Piece, read_records
+from wellbook.sources.delivery import IGNORED, MALFORMED, MAX_FILES, Delivery, LandedFile
+from wellbook.sources.records import COMPLETION_MARKER, Readable, read_records
 from wellbook.storage.csv_table import BYTE_ORDER_MARK
-from wellbook.storage.files import Entry, Files, join
+from wellbook.storage.files import Entry, Files, is_hidden, join, literal
 
 log = logging.getLogger(__name__)
 
 COMPLETE_SUFFIX = ".csv"
 INCOMPLETE_SUFFIX = ".csv.part"
 
-# A header still inside a quote after this many characters is broken, not long.
+# A header still inside a quote after this many characters makes its file malformed.
 _MAX_HEADER_LENGTH = 100_000
 
 
-def landed_entries(files: Files, folder: str) -> list[Entry]:
-    """The complete and incomplete files in a landing folder, by name."""
+def landed_names(files: Files, folder: str) -> list[str]:
+    """The names of the complete and incomplete files in a landing folder, in order."""
     suffixes = (COMPLETE_SUFFIX, INCOMPLETE_SUFFIX)
-    return [entry for entry in files.entries(folder) if entry.name.lower().endswith(suffixes)]
+    return [name for name in files.names(folder, hidden=True) if name.lower().endswith(suffixes)]
 
 
-def pieces_of(files: Files, entry: Entry) -> list[Entry]:
-    """The non-empty physical files that make up a landed file, in order."""
-    pieces = files.entries(entry.path) if entry.is_folder else [entry]
-    pieces.sort(key=lambda piece: (len(piece.name), piece.name))
-    return [piece for piece in pieces if piece.size and not piece.is_folder]
+def awaits_pieces(files: Files, entry: Entry) -> bool:
+    """Whether a landed file is a folder of pieces that has not been marked as complete yet."""
+    return entry.is_folder and not files.exists(join(entry.path, COMPLETION_MARKER))
 
 
 def read_landing_folder(
     spark: SparkSession, folder: str, precedence: Sequence[str] = ()
 ) -> Delivery:
     """The delivery in a landing folder. Files named in ``precedence`` come first, in that order."""
-    entries = landed_entries(Files(spark), folder)
+    names = landed_names(Files(spark), folder)
     rank = {name: position for position, name in enumerate(precedence)}
-    for name in sorted(rank.keys() - {entry.name for entry in entries}):
+    for name in sorted(rank.keys() - set(names)):
         log.warning("File %s has not landed", name)
-    entries.sort(key=lambda entry: rank.get(entry.name, len(rank)))
-    return read_entries(spark, entries)
+    return read_landed(spark, folder, sorted(names, key=lambda name: rank.get(name, len(rank))))
 
 
-def read_entries(spark: SparkSession, entries: Sequence[Entry]) -> Delivery:
+def read_landed(spark: SparkSession, folder: str, names: Sequence[str]) -> Delivery:
     """The delivery made of some landed files, which are numbered from 1 in the order given."""
+    if len(names) > MAX_FILES:
+        raise TooManyRowsError(f"expected at most {MAX_FILES} files in one delivery")
     files = Files(spark)
-    landed, pieces = [], []
+    entries = [files.entry(folder, name) for name in names]
+    complete = {
+        entry
+        for entry in entries
+        if entry.name.lower().endswith(COMPLETE_SUFFIX) and not awaits_pieces(files, entry)
+    }
+    openings = _first_pieces(spark, [entry for entry in complete if not is_hidden(entry.name)])
+    landed = []
     for file_id, entry in enumerate(entries, 1):
-        is_complete = entry.name.lower().endswith(COMPLETE_SUFFIX)
-        parts = pieces_of(files, entry) if is_complete else []
-        header = _read_header(files, parts[0].path) if parts else None
-        file = LandedFile(file_id, entry.name, header, is_complete)
-        landed.append(file)
-        if file.is_readable:
-            pieces += [Piece(part.path, part.uri, file_id, file.delimiter) for part in parts]
-        if max(len(landed), len(pieces)) > MAX_FILES:
-            raise TooManyRowsError(f"expected at most {MAX_FILES} files in one delivery")
-    return Delivery(landed, *read_records(spark, pieces))
+        header, fault = None, IGNORED if is_hidden(entry.name) else None
+        if entry.path in openings:
+            header = _read_header(files, openings[entry.path])
+            fault = MALFORMED if header is None else None
+        landed.append(LandedFile(file_id, entry.name, header, entry in complete, fault))
+    readable = [
+        Readable(entry.path, entry.uri, file.file_id, file.delimiter)
+        for entry, file in zip(entries, landed, strict=True)
+        if file.is_readable
+    ]
+    return Delivery(landed, *read_records(spark, readable))
 
 
 def landing_names(files: Sequence[LandedFile]) -> dict[int, str]:
@@ -107,20 +116,37 @@ def lay_out(delivery: Delivery, folder: str) -> None:
     for file in delivery.files:
         written = join(staging, f"file_id={file.file_id}")
         destination = join(folder, names[file.file_id])
-        match files.entries(written):
+        match files.names(written):
             case []:
                 files.write_text(destination, "")
             case [only]:
-                files.move(only.path, destination)
+                files.move(join(written, only), destination)
             case _:
                 files.move(written, destination)
+                files.write_text(join(destination, COMPLETION_MARKER), "")
 
 
-def _read_header(files: Files, path: str) -> str:
+def _first_pieces(spark: SparkSession, entries: Sequence[Entry]) -> dict[str, str]:
+    """By path, the physical file that holds the header of each landed file that has any bytes.
+
+    Pieces may be countless, so Spark lists them and only each folder's first comes back.
+    """
+    found = {entry.path: entry.path for entry in entries if entry.size and not entry.is_folder}
+    if folders := [literal(entry.path) for entry in entries if entry.is_folder]:
+        path = F.col("path")
+        listed = spark.read.format("binaryFile").load(folders)
+        pieces = listed.where((F.col("length") > 0) & ~path.endswith(f"/{COMPLETION_MARKER}"))
+        first = F.min_by(path, F.struct(F.length(path), path))
+        found.update(pieces.groupBy(F.regexp_replace(path, "/[^/]*$", "")).agg(first).collect())
+    return found
+
+
+def _read_header(files: Files, path: str) -> str | None:
+    """The whole header, or ``None`` if it opens a quote that it does not close."""
     with closing(files.read_lines(path)) as lines:
         header = next(lines, "")
         while header_goes_on(header.removeprefix(BYTE_ORDER_MARK)):
             if len(header) > _MAX_HEADER_LENGTH or (line := next(lines, None)) is None:
-                break
+                return None
             header += "\n" + line
     return header

@@ -1,7 +1,8 @@
 """Follows the quote state along the lines of each file split, as a task reads them.
 
 This is a running calculation in reading order. As a window it would shuffle the raw text of the
-whole delivery; over Arrow batches it needs no shuffle, and the text passes through untouched.
+whole delivery; over Arrow batches it needs no shuffle. It is given only two flags per line, so the
+text itself never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -13,26 +14,26 @@ import numpy as np
 import pyarrow as pa
 
 TRACED_SCHEMA = (
-    "piece int, offset bigint, text string, line bigint, "
+    "line bigint, "
     "open_if_outside boolean, continues_if_outside boolean, ended_if_outside bigint, "
     "open_if_inside boolean, continues_if_inside boolean, ended_if_inside bigint"
 )
 
 
-def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def trace_quotes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Number each split's lines, and describe them for both states that it may start in.
 
-    On the way in, ``open_if_*`` says whether a line ends in a quote given how the *line* starts. On
-    the way out it is given how the *split* starts, as are ``continues_if_*`` (the line starts in a
-    quote) and ``ended_if_*`` (the records of the split that end before the line).
+    Lines come as structs of their ``split`` and ``open_if_*``, which says whether a line ends in a
+    quote given how the *line* starts. On the way out it is given how the *split* starts, as are
+    ``continues_if_*`` (the line starts in a quote) and ``ended_if_*`` (the records of the split
+    that end before the line).
     """
-    for _, runs in groupby(_runs_of_one_split(batches), key=_split_of):
+    for _, runs in groupby(_runs_of_one_split(batches), key=lambda run: run["split"][0].as_py()):
         lines_before = 0
         carried = {"outside": (False, 0), "inside": (True, 0)}
         for run in runs:
             effects = [run[f"open_if_{start}"].to_numpy(zero_copy_only=False) for start in carried]
-            columns = {name: run[name] for name in ("piece", "offset", "text")}
-            columns["line"] = lines_before + np.arange(len(run))
+            columns = {"line": lines_before + np.arange(len(run))}
             for start, (was_open, ended_before) in carried.items():
                 is_open = _states_after(*effects, was_open)
                 ended = ended_before + np.cumsum(~is_open)
@@ -41,7 +42,7 @@ def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 columns[f"ended_if_{start}"] = np.append(ended_before, ended[:-1])
                 carried[start] = (is_open[-1], ended[-1])
             lines_before += len(run)
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns).to_struct_array()
 
 
 def _states_after(from_outside: np.ndarray, from_inside: np.ndarray, initial: bool) -> np.ndarray:
@@ -52,13 +53,8 @@ def _states_after(from_outside: np.ndarray, from_inside: np.ndarray, initial: bo
     return np.where(last_set < 0, initial, (from_outside ^ flipped)[last_set]) ^ flipped
 
 
-def _runs_of_one_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        piece, offset = batch["piece"].to_numpy(), batch["offset"].to_numpy()
-        borders = np.flatnonzero((np.diff(piece) != 0) | (np.diff(offset) != 0)) + 1
+def _runs_of_one_split(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+    for batch in map(pa.RecordBatch.from_struct_array, filter(len, batches)):
+        borders = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
         for start, end in pairwise([0, *borders, len(batch)]):
             yield batch.slice(start, end - start)
-
-
-def _split_of(run: pa.RecordBatch) -> tuple[int, int]:
-    return run["piece"][0].as_py(), run["offset"][0].as_py()

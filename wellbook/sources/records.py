@@ -9,6 +9,7 @@ Analytics", SIGMOD 2019, discuss this two-pass approach.)
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,21 +17,34 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellbook.functions.csv_cells import ends_in_open_quote
+from wellbook.functions.csv_cells import ends_in_open_quote, record_width
 from wellbook.small_tables import collect_bounded, small_table
 from wellbook.sources import quote_trace
 from wellbook.storage.files import literal
 from wellbook.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The tracing code travels with the tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(quote_trace)
 
+# Within a file that comes in pieces, this name says that all of them are there.
+COMPLETION_MARKER = "COMPLETE"
+
+# A record this long is taken for the text between two stray quotes, and its file for malformed.
+MAX_RECORD_BYTES = 16 << 20
+
+# A record of more lines than this is accepted, but reported.
+SUSPICIOUS_LINES = 100
+
 _RECORD_SCHEMA = "file_id bigint, record_id bigint, record_text string"
-_SPLIT = ["piece", "offset"]
+_PLACE_IN_FILE = ["name_length", "piece", "offset"]
+_SPLIT = ["file_id", *_PLACE_IN_FILE]
+_RECORD = ["file_id", "record_id"]
 
 
-class Piece(NamedTuple):
-    """A physical file that holds all, or a run of lines, of a delivered file."""
+class Readable(NamedTuple):
+    """A delivered file: one physical file, or a folder of pieces that hold runs of its lines."""
 
     path: str
     uri: str
@@ -38,49 +52,69 @@ class Piece(NamedTuple):
     delimiter: str
 
 
-def read_records(spark: SparkSession, pieces: Sequence[Piece]) -> tuple[DataFrame, frozenset[int]]:
-    """The records after each file's header, and the files that end inside a quoted cell.
+def read_records(
+    spark: SparkSession, files: Sequence[Readable]
+) -> tuple[DataFrame, frozenset[int]]:
+    """The records after each file's header, with their ``width``, and the misquoted files.
 
-    A file's pieces are given in order. ``record_id`` counts its records from 1, however it was
-    split for reading. A file with an unclosed quote gives no records.
+    Pieces follow one another by name, shorter names first. ``record_id`` counts a file's records
+    from 1, however it was split for reading. A file is misquoted, and gives no records, if it ends
+    inside a quoted cell or if quotes join lines into more than ``MAX_RECORD_BYTES``.
     """
-    if not pieces:
+    if not files:
         return small_table(spark, [], _RECORD_SCHEMA), frozenset()
-    listing = F.broadcast(
-        small_table(
-            spark,
-            [(n, piece.uri, piece.file_id, piece.delimiter) for n, piece in enumerate(pieces)],
-            "piece int, uri string, file_id bigint, delimiter string",
-        )
+    lines = materialize(_traced_lines(spark, files))
+    splits = materialize(_settle_splits(lines))
+    numbered = lines.join(splits, _SPLIT).withColumn(
+        "record_id", F.col("records_before") + _actual("ended")
     )
-    lines = _read_lines([piece.path for piece in pieces], listing)
-    lines = materialize(lines.mapInArrow(quote_trace.trace_quotes, quote_trace.TRACED_SCHEMA))
-    splits = materialize(_settle_splits(lines, listing))
-    broken_files = splits.where("file_unclosed").select("file_id").distinct()
-    unclosed = collect_bounded(broken_files, len(pieces), "files")
-    records = _assemble(lines.join(splits.where(~F.col("file_unclosed")), _SPLIT))
-    return records, frozenset(row.file_id for row in unclosed)
-
-
-def _read_lines(paths: Sequence[str], listing: DataFrame) -> DataFrame:
-    """Every physical line, with whether it ends in a quote if it starts outside or inside one."""
-    lines = listing.sparkSession.read.text(list(map(literal, paths)), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
+    is_fragment = _actual("open") | _actual("continues")
+    fragments = numbered.where(is_fragment)
+    misquoted = _misquoted_files(fragments, files)
+    is_wanted = ~F.col("file_id").isin(*misquoted) & (F.col("record_id") > 0)
+    joined = materialize(_joined(fragments.where(is_wanted)))
+    whole = numbered.where(~is_fragment & is_wanted)
+    record_text = _unterminated(F.col("text")).alias("record_text")
+    return whole.select(*_RECORD, record_text, "width").union(joined), misquoted
+
+
+def _traced_lines(spark: SparkSession, files: Sequence[Readable]) -> DataFrame:
+    """Every physical line with its place, its width as a record, and its part in the quoting."""
+    lines = spark.read.text([literal(file.path) for file in files], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("piece"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("text"),
     )
+    # Delivered files share a folder, so the same number of path segments names each of them.
+    delivered = F.substring_index("path", "/", files[0].uri.count("/") + 1)
+    listing = small_table(
+        spark, [file[1:] for file in files], "uri string, file_id bigint, delimiter string"
+    )
     text, delimiter = F.col("text"), F.col("delimiter")
-    unlisted = F.raise_error(F.concat(F.lit("line from a file that was not listed: "), "uri"))
-    return lines.join(listing, "uri", "left").select(
-        F.coalesce("piece", unlisted).alias("piece"),
-        "offset",
-        "text",
+    unlisted = F.raise_error(F.concat(F.lit("line from a file that was not listed: "), "path"))
+    effects = F.struct(
+        F.xxhash64("file_id", "piece", "offset").alias("split"),
         ends_in_open_quote(text, delimiter, starts_in_quote=False).alias("open_if_outside"),
         ends_in_open_quote(text, delimiter, starts_in_quote=True).alias("open_if_inside"),
     )
+    described = (
+        lines.where(F.col("piece") != COMPLETION_MARKER)
+        .join(F.broadcast(listing), delivered == listing.uri, "left")
+        .select(
+            F.coalesce("file_id", unlisted).alias("file_id"),
+            F.length("piece").alias("name_length"),
+            *("piece", "offset", "delimiter", "text"),
+            F.octet_length(text).alias("bytes"),
+            record_width(_unterminated(text), delimiter).alias("width"),
+            effects.alias("quotes"),
+        )
+    )
+    trace = F.arrow_udf(quote_trace.trace_quotes, quote_trace.TRACED_SCHEMA).asNondeterministic()
+    return described.withColumn("quotes", trace("quotes")).select("*", "quotes.*").drop("quotes")
 
 
-def _settle_splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
+def _settle_splits(lines: DataFrame) -> DataFrame:
     """Per split: whether it starts inside a quote, and how many records of its file end before it.
 
     A split keeps the quote state, flips it, or sets it whatever it was. So the state after a split
@@ -92,20 +126,18 @@ def _settle_splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
         F.count_if(~F.col("open_if_outside")).alias("ended_if_outside"),
         F.count_if(~F.col("open_if_inside")).alias("ended_if_inside"),
     )
-    in_file = Window.partitionBy("file_id").orderBy(*_SPLIT)
+    in_file = Window.partitionBy("file_id").orderBy(*_PLACE_IN_FILE)
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_outside, from_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    flipped = F.col("flipped")
+    flips, flipped = F.count_if(from_outside & ~from_inside).over(in_file), F.col("flipped")
     set_here = F.when(from_outside == from_inside, from_outside != flipped)
     last_set = F.coalesce(F.last(set_here, ignorenulls=True).over(in_file), F.lit(False))
     return (
-        summaries.join(listing, "piece")
-        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
+        summaries.withColumn("flipped", flips % 2 == 1)
         .withColumn("ends_inside", last_set != flipped)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
         .select(
             *_SPLIT,
-            "file_id",
             "starts_inside",
             (F.sum(_actual("ended")).over(in_file) - _actual("ended")).alias("records_before"),
             F.last("ends_inside").over(whole).alias("file_unclosed"),
@@ -119,19 +151,28 @@ def _actual(name: str) -> Column:
     return F.when(F.col("starts_inside"), inside).otherwise(outside)
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
-    """Join the lines of multi-line records; only those lines are shuffled."""
-    lines = lines.withColumn("record_id", F.col("records_before") + _actual("ended"))
-    is_fragment = _actual("open") | _actual("continues")
-    fragments = F.sort_array(F.collect_list(F.struct("piece", "offset", "line", "text")))
-    joined = (
-        lines.where(is_fragment)
-        .groupBy("file_id", "record_id")
-        .agg(F.array_join(fragments["text"], "\n").alias("text"))
-    )
-    records = lines.where(~is_fragment).select("file_id", "record_id", "text").unionByName(joined)
-    text = F.col("text")
-    unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.where(F.col("record_id") > 0).select(
-        "file_id", "record_id", unterminated.alias("record_text")
+def _misquoted_files(fragments: DataFrame, files: Sequence[Readable]) -> frozenset[int]:
+    """Judged from the sizes of the lines of multi-line records, before any text is gathered."""
+    spans = fragments.groupBy(*_RECORD, "file_unclosed").agg(
+        F.count("*").alias("lines"), F.sum(F.col("bytes") + 1).alias("bytes")
     )
+    longest = spans.groupBy("file_id", "file_unclosed").agg(F.max("lines"), F.max("bytes"))
+    paths, misquoted = {file.file_id: file.path for file in files}, set()
+    for file_id, is_unclosed, lines, size in collect_bounded(longest, len(files), "files"):
+        if lines > SUSPICIOUS_LINES:
+            log.warning("In %s, quotes join %d lines into one record", paths[file_id], lines)
+        if is_unclosed or size > MAX_RECORD_BYTES:
+            misquoted.add(file_id)
+    return frozenset(misquoted)
+
+
+def _joined(fragments: DataFrame) -> DataFrame:
+    """The multi-line records; only their lines are shuffled."""
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE_IN_FILE, "line", "text")))
+    text = _unterminated(F.array_join(in_order["text"], "\n")).alias("record_text")
+    width = record_width(F.col("record_text"), F.col("delimiter")).alias("width")
+    return fragments.groupBy(*_RECORD, "delimiter").agg(text).select(*_RECORD, "record_text", width)
+
+
+def _unterminated(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -29,12 +29,14 @@ class Source:
     """A table of reports. Where sources overlap, the lowest ``rank`` wins.
 
     Without a declared ``schema`` (in DDL form), the one stored in the files is used.
+    ``is_reused`` marks a cached copy that an earlier run fetched.
     """
 
     name: str
     rank: int
     path: str
     schema: str | None = None
+    is_reused: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they were delivered."""
@@ -88,25 +90,33 @@ def read_available_reports(
     return union_reports(readable), skipped
 
 
-def cache_source(spark: SparkSession, source: Source, cache_folder: str) -> Source:
-    """Land a source in the cache, unless a whole copy is there, and return the cached source.
+def cache_source(
+    spark: SparkSession, source: Source, cache_folder: str, refresh: bool = False
+) -> Source:
+    """The cached copy of a source, fetched first if there is none or ``refresh`` asks for it.
 
-    A marker written after the data tells a whole copy from one that a stopped run left behind.
-    A source that cannot be fetched is returned as it is, for the reader to skip and report.
+    Every fetch goes to a new folder and counts only once a marker follows the data, so a partial
+    copy never replaces a whole one. A source that cannot be fetched is served from its latest copy,
+    or else returned as it is, for the reader to skip and report.
     """
-    files = Files(spark)
-    cached = replace(source, path=join(cache_folder, f"source-{source.name}"))
-    marker = join(cached.path, _CACHE_MARKER)
-    if files.exists(marker) and files.read_text(marker) == source.path:
-        log.info("Reusing cached source %s", source.name)
-        return cached
+    files, copies = Files(spark), join(cache_folder, f"source-{source.name}")
+    whole = [join(copies, name) for name in sorted(files.marked_folders(copies, _CACHE_MARKER))]
+    fallback = source
+    if whole and files.read_text(join(whole[-1], _CACHE_MARKER)) == source.path:
+        fallback = replace(source, path=whole[-1], is_reused=True)
+        if not refresh:
+            log.info("Reusing cached source %s", source.name)
+            return fallback
     try:
         source.check(spark)
-    except _READ_ERRORS:
-        return source
-    source.read(spark).write.mode("overwrite").parquet(cached.path)
-    files.write_text(marker, source.path)
-    return cached
+    except _READ_ERRORS as error:
+        log.warning("Cannot fetch source %s: %s", source.name, first_line(error))
+        return fallback
+    number = max(map(int, filter(str.isdigit, files.names(copies))), default=0) + 1
+    fetched = replace(source, path=join(copies, f"{number:06}"))
+    source.read(spark).write.parquet(fetched.path)
+    files.write_text(join(fetched.path, _CACHE_MARKER), source.path)
+    return fetched
 
 
 def _read(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:

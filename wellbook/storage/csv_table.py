@@ -1,7 +1,7 @@
 """CSV tables that spreadsheet and BI tools open correctly and that read back without loss.
 
-A table is a folder of files written in parallel. Each file has a byte-order mark and a header, and
-the files of a sorted table follow one another in name order.
+A table is a folder of files written in parallel. Each file has a byte-order mark and a header. The
+files are numbered from ``part-000000.csv`` in every run, in the order of a sorted table's rows.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wellbook.storage.files import join, literal
+from wellbook.storage.files import Files, join, literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -29,11 +29,16 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = "\x01no value\x01"
 
 
-def write_csv_table(table: DataFrame, folder: str, name: str) -> None:
-    """Write ``table`` as ``folder/name``, in place of any earlier or half-written edition."""
+def write_csv_table(table: DataFrame, folder: str, name: str) -> list[str]:
+    """Write ``table`` as the new folder ``folder/name``, and return the names of its files."""
     first, *others = table.columns
-    marked = table.toDF(BYTE_ORDER_MARK + first, *others)
-    marked.write.mode("overwrite").options(**_DIALECT).csv(join(folder, name))
+    path, files = join(folder, name), Files(table.sparkSession)
+    table.toDF(BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT).csv(path)
+    written = sorted(files.names(path), key=lambda part: (len(part), part))
+    numbered = [f"part-{number:06}.csv" for number in range(len(written))]
+    for part, new_name in zip(written, numbered, strict=True):
+        files.move(join(path, part), join(path, new_name))
+    return numbered
 
 
 def read_csv_table(

@@ -35,6 +35,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith((".", "_"))
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take any of it as a glob pattern."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
@@ -64,19 +69,24 @@ class Files:
         system, target = self._resolve(path)
         return system.getContentSummary(target).getLength()
 
-    def entries(self, folder: str) -> list[Entry]:
-        """A folder's entries by name, without those that Spark treats as hidden."""
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted names in a folder. Those that Spark treats as ``hidden`` come on request."""
         system, target = self._resolve(folder)
         if not system.exists(target):
             return []
-        entries = []
-        for status in system.listStatus(target):
-            path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            if not name.startswith((".", "_")):
-                uri = self._path(path).toUri().toString()
-                entries.append(Entry(name, path, uri, status.isDirectory(), status.getLen()))
-        return sorted(entries)
+        # Joined in the JVM, any number of names takes the same few calls.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(target))
+        wrap = self._class("scala.collection.immutable.ArraySeq").unsafeWrapArray
+        names = (path.rpartition("/")[2] for path in wrap(paths).mkString("\0").split("\0") if path)
+        return sorted(name for name in names if hidden or not is_hidden(name))
+
+    def entry(self, folder: str, name: str) -> Entry:
+        """The file or folder of that name."""
+        system, target = self._resolve(join(folder, name))
+        status = system.getFileStatus(target)
+        path = status.getPath().toString()
+        uri = self._path(path).toUri().toString()
+        return Entry(name, path, uri, status.isDirectory(), status.getLen())
 
     def marked_folders(self, parent: str, marker: str) -> list[str]:
         """The names of the folders in ``parent`` that hold a file called ``marker``."""

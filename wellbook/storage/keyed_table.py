@@ -1,22 +1,25 @@
 """A Parquet table that takes upserts and deletes, and is whole wherever a writer stops.
 
-Every write adds one numbered folder: a full snapshot or a set of changes. A folder counts only once
-its marker file exists, and a counted folder is never touched again. So a merge costs as much as its
-changes, not as much as the table, and repeating one does no harm. One writer at a time is assumed.
+Every write adds one numbered folder: a snapshot or a set of changes. A folder counts only once its
+marker file exists, and a counted folder is never touched again, so repeating a merge does no harm.
+The marker names the partitions that the folder holds. A read therefore merges changes only into the
+partitions that have some, and compaction rewrites only those. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wellbook.columns import quoted
+from wellbook.columns import BUCKET, CHANGE, VERSION, quoted
 from wellbook.errors import NoDataError, WellbookError
 from wellbook.operators.keys import (
     DELETED,
@@ -29,21 +32,38 @@ from wellbook.operators.keys import (
 from wellbook.small_tables import small_table
 from wellbook.storage.files import Files, join, literal
 
-CHANGE = "_change"
-
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
-_VERSION = "table_version"
 _MARKER = "_COMMITTED"
+_NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
-# The size of the changes, relative to the snapshot, from which a rewrite pays.
+# The size of a partition's changes, relative to its snapshot, from which a rewrite pays.
 _COMPACTION_SHARE = 0.1
 
 
-class _Folder(NamedTuple):
+class Buckets(NamedTuple):
+    """Partitions by a hash of one key ``column``. A table keeps the ``count`` of its first write."""
+
+    column: str
+    count: int
+
+
+class _Write(NamedTuple):
     version: int
+    is_snapshot: bool
     path: str
 
 
+class _Piece(NamedTuple):
+    """One partition's folder within a write. The name is empty in a table without partitions."""
+
+    write: _Write
+    partition: str
+
+    @property
+    def path(self) -> str:
+        return join(self.write.path, self.partition)
+
+
 class KeyedTable:
     """A stored table with one row per ``key``; null keys count as equal.
 
@@ -53,10 +73,10 @@ class KeyedTable:
         key: The columns that identify a row. Without any, upserts simply append.
         schema: The columns in DDL form. Without it they are taken from the latest write, and the
             table cannot be read before its first.
-        partition_by: A column that follows from the key and that readers filter on. Snapshots are
-            partitioned by it.
-        compact_after: Every so many change sets, they are folded into a new snapshot if they have
-            grown large enough to justify rewriting the table.
+        partition_by: A column that follows from the key and that readers filter on, or buckets.
+        sort_by: The order within a partition's files, which lets filters skip parts of them.
+        compact_after: Every so many change sets of a partition, they are folded into a new
+            snapshot of it if they have grown large enough to justify that.
     """
 
     def __init__(
@@ -65,45 +85,36 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         schema: str | None = None,
-        partition_by: str | None = None,
+        partition_by: str | Buckets | None = None,
+        sort_by: Sequence[str] = (),
         compact_after: int = 24,
     ) -> None:
         self.key = list(key)
         self.folder = folder
         self._spark = spark
         self._declared_schema = schema
-        self._partition_by = partition_by
+        self._buckets = partition_by if isinstance(partition_by, Buckets) else None
+        self._partition_column = None if self._buckets else partition_by
+        self._sort_by = sort_by
         self._compact_after = compact_after
         self._files = Files(spark)
+        self._markers: dict[_Write, dict] = {}
 
     @property
     def version(self) -> int:
         """The number of the latest write; -1 before the first."""
-        return max((folder.version for folder in self._all_committed()), default=-1)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after ``version``."""
-        snapshot, change_sets = self._state(version)
-        if not snapshot and not change_sets:
-            if not self._declared_schema:
-                raise NoDataError(f"nothing is stored in {self.folder}")
-            return small_table(self._spark, [], self._declared_schema)
-        schema = self._schema((change_sets or [snapshot])[-1])
-        if not change_sets:
-            return self._read_snapshot(snapshot, schema)
-        changes = self._read_changes(change_sets, schema)
-        latest = changes
-        if self.key and len(change_sets) > 1:
-            # With the partition column in the window, a filter on it is applied before the shuffle.
-            window_key = [*self.key, *filter(None, [self._partition_by])]
-            latest = keep_first(changes, window_key, [F.desc(_VERSION)])
-        rows = latest.where(F.col(CHANGE) != DELETED).drop(CHANGE, _VERSION)
-        if not snapshot:
-            return rows
-        stored = self._read_snapshot(snapshot, schema)
-        if self.key:
-            stored = join_on_key(stored, changes.select(*self.key), self.key, "anti")
-        return stored.union(rows)
+        return max((write.version for write in self._writes()), default=-1)
+
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after ``version``; all, or some ``buckets``."""
+        writes = self._writes(version)
+        partitions = self._live_pieces(writes)
+        wanted = partitions if buckets is None else [f"{BUCKET}={bucket}" for bucket in buckets]
+        return self._rows([partitions[name] for name in wanted], self._schema(writes))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of ``rows`` would be stored."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The rows merged after ``version``, deleted ones included, with their kind in ``CHANGE``.
@@ -111,24 +122,19 @@ class KeyedTable:
         ``None`` if there was no later write, or if the change sets do not tell the whole story
         because the table was replaced or a retention job has removed one of them.
         """
-        later = [folder for folder in self._committed(_CHANGES) if folder.version > version]
-        if not later or len(later) != self.version - version:
+        writes = self._writes()
+        later = [write for write in writes if write.version > version and not write.is_snapshot]
+        if not later or len(later) != writes[0].version - version:
             return None
-        return self._read_changes(later, self._schema(later[-1])).drop(_VERSION)
+        pieces = [_Piece(write, name) for write in later for name in self._marker(write)["holds"]]
+        return self._scan(pieces, self._schema(later).add(CHANGE, "string"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        path = self._path(_SNAPSHOTS, self.version + 1 if version is None else version)
-        if self._files.exists(join(path, _MARKER)):
-            raise WellbookError(f"{path} is already committed")
-        if self._partition_by:
-            # Rebalancing gives each partition a few large files, and splits a hot partition.
-            balanced = rows.hint("rebalance", self._partition_by)
-            writer = balanced.write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        self._files.write_text(join(path, _MARKER), rows.schema.json())
+        write = self._write_of(self.version + 1 if version is None else version, is_snapshot=True)
+        if self._files.exists(join(write.path, _MARKER)):
+            raise WellbookError(f"{write.path} is already committed")
+        self._commit(rows, write)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, in place of any stored rows with their keys.
@@ -146,66 +152,146 @@ class KeyedTable:
         self._merge(changes.select(*map(quoted, new.columns), CHANGE), version)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither the current version nor the one before needs.
+        """Folders of rows that neither the current version nor the one before needs.
 
         The table never removes anything; a retention job may remove these once no reader is left.
         """
-        snapshot, _ = self._state(self.version - 1)
-        if not snapshot:
-            return []
-        return [path for version, path in self._all_committed() if version < snapshot.version]
+        writes = self._writes(self.version - 1)
+        needed = self._live_pieces(writes)
+        pieces = [_Piece(write, name) for write in writes for name in self._marker(write)["holds"]]
+        return sorted(piece.path for piece in pieces if piece not in needed[piece.partition])
 
     def _merge(self, changes: DataFrame, version: int | None) -> None:
         latest = self.version
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        path = self._path(_CHANGES, version)
-        changes.write.mode("overwrite").parquet(path)
-        self._files.write_text(join(path, _MARKER), changes.drop(CHANGE).schema.json())
-        if self._is_worth_compacting():
-            self.replace(self.read(), version)
-
-    def _is_worth_compacting(self) -> bool:
-        snapshot, change_sets = self._state()
-        if len(change_sets) % self._compact_after:
+        self._commit(changes, self._write_of(version, is_snapshot=False))
+        writes = self._writes()
+        due = {
+            name: pieces
+            for name, pieces in self._live_pieces(writes).items()
+            if pieces[0].write.version == version and self._is_worth_compacting(pieces)
+        }
+        if due:
+            rows = self._rows(due.values(), self._schema(writes))
+            self._commit(rows, self._write_of(version, is_snapshot=True), replaces=sorted(due))
+
+    def _is_worth_compacting(self, pieces: Sequence[_Piece]) -> bool:
+        snapshots, changes = _by_kind([pieces])
+        if len(changes) % self._compact_after:
             return False
-        changed = sum(self._files.size(folder.path) for folder in change_sets)
-        return not snapshot or changed >= _COMPACTION_SHARE * self._files.size(snapshot.path)
+        stored, changed = (
+            sum(self._files.size(piece.path) for piece in kind) for kind in (snapshots, changes)
+        )
+        return changed >= _COMPACTION_SHARE * stored
+
+    def _commit(self, rows: DataFrame, write: _Write, replaces: list[str] | None = None) -> None:
+        """Write a folder, then its marker. A snapshot ``replaces`` some partitions, or else all."""
+        marker = {"schema": rows.drop(CHANGE).schema.jsonValue(), "replaces": replaces}
+        column = BUCKET if self._buckets else self._partition_column
+        if self._buckets:
+            rows, marker["buckets"] = rows.withColumn(BUCKET, self._bucket()), self._bucket_count()
+        if column:
+            # Rebalancing gives each partition a few large files, and splits a hot partition.
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *self._sort_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(write.path, "overwrite", partitionBy=column)
+        marker["holds"] = self._files.names(write.path) if column else [""]
+        self._files.write_text(join(write.path, _MARKER), json.dumps(marker))
 
-    def _path(self, kind: str, version: int) -> str:
-        return join(self.folder, kind, f"{_VERSION}={version}")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._buckets.column), F.lit(self._bucket_count()))
 
-    def _committed(self, kind: str) -> list[_Folder]:
-        names = self._files.marked_folders(join(self.folder, kind), _MARKER)
-        versions = sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
-        return [_Folder(version, self._path(kind, version)) for version in versions]
+    def _bucket_count(self) -> int:
+        writes = self._writes()
+        return self._marker(writes[0])["buckets"] if writes else self._buckets.count
 
-    def _all_committed(self) -> list[_Folder]:
-        return self._committed(_SNAPSHOTS) + self._committed(_CHANGES)
+    def _write_of(self, version: int, is_snapshot: bool) -> _Write:
+        kind = _SNAPSHOTS if is_snapshot else _CHANGES
+        return _Write(version, is_snapshot, join(self.folder, kind, f"{VERSION}={version}"))
 
-    def _state(self, version: int | None = None) -> tuple[_Folder | None, list[_Folder]]:
-        """The latest snapshot up to ``version`` and the change sets that follow it."""
+    def _writes(self, version: int | None = None) -> list[_Write]:
+        """The committed folders up to ``version``, newest first."""
         limit = math.inf if version is None else version
-        snapshots, change_sets = (
-            [folder for folder in self._committed(kind) if folder.version <= limit]
+        writes = (
+            self._write_of(int(name.removeprefix(f"{VERSION}=")), kind == _SNAPSHOTS)
             for kind in (_SNAPSHOTS, _CHANGES)
+            for name in self._files.marked_folders(join(self.folder, kind), _MARKER)
         )
-        if not snapshots:
-            return None, change_sets
-        latest = snapshots[-1]
-        return latest, [folder for folder in change_sets if folder.version > latest.version]
-
-    def _schema(self, folder: _Folder) -> StructType:
+        return sorted((write for write in writes if write.version <= limit), reverse=True)
+
+    def _marker(self, write: _Write) -> dict:
+        if write not in self._markers:
+            self._markers[write] = json.loads(self._files.read_text(join(write.path, _MARKER)))
+        return self._markers[write]
+
+    def _live_pieces(self, writes: Sequence[_Write]) -> dict[str, list[_Piece]]:
+        """Per partition, its change sets, newest first, and then the snapshot that they follow."""
+        pieces, replaced = defaultdict(list), set()
+        for write in writes:
+            marker = self._marker(write)
+            for name in marker["holds"]:
+                if name not in replaced:
+                    pieces[name].append(_Piece(write, name))
+            if write.is_snapshot and marker["replaces"] is None:
+                break
+            replaced.update(marker["replaces"] or ())
+        return pieces
+
+    def _schema(self, writes: Sequence[_Write]) -> StructType:
         if self._declared_schema:
             return StructType.fromDDL(self._declared_schema)
-        return StructType.fromJson(json.loads(self._files.read_text(join(folder.path, _MARKER))))
+        if not writes:
+            raise NoDataError(f"nothing is stored in {self.folder}")
+        return StructType.fromJson(self._marker(writes[0])["schema"])
+
+    def _rows(self, partitions: Iterable[Sequence[_Piece]], schema: StructType) -> DataFrame:
+        """The current rows of some partitions. Those without changes are a plain scan."""
+        groups = defaultdict(list)
+        for pieces in filter(None, partitions):
+            is_changed = not pieces[0].write.is_snapshot
+            is_null = pieces[0].partition.endswith(_NULL_PARTITION)
+            groups[is_changed, is_changed and is_null].append(pieces)
+        parts = [self._merged(*_by_kind(group), schema) for group in groups.values()]
+        return reduce(DataFrame.union, parts or [self._scan([], schema)])
+
+    def _merged(
+        self, snapshots: Sequence[_Piece], change_sets: Sequence[_Piece], schema: StructType
+    ) -> DataFrame:
+        if not change_sets:
+            return self._scan(snapshots, schema)
+        # With the partition column in the window and the join, a filter on it prunes every scan.
+        # It can be joined on only where it is not null.
+        is_null = change_sets[0].partition.endswith(_NULL_PARTITION)
+        pruning = [self._partition_column] if self._partition_column and not is_null else []
+        marked = StructType(list(schema)).add(CHANGE, "string").add(VERSION, "long")
+        latest = changes = self._scan(change_sets, marked)
+        if self.key and len({piece.write for piece in change_sets}) > 1:
+            window = [*self.key, *filter(None, [self._partition_column])]
+            latest = keep_first(changes, window, [F.desc(VERSION)])
+        rows = latest.where(F.col(CHANGE) != DELETED).drop(CHANGE, VERSION)
+        if not snapshots:
+            return rows
+        stored = self._scan(snapshots, schema)
+        if self.key:
+            keys = changes.select(*self.key, *pruning)
+            stored = join_on_key(stored, keys, self.key, "anti", never_null=pruning)
+        return stored.union(rows)
 
-    def _read_snapshot(self, folder: _Folder, schema: StructType) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(literal(folder.path))
+    def _scan(self, pieces: Sequence[_Piece], schema: StructType) -> DataFrame:
+        """The rows in some pieces, which are all of snapshots or all of change sets."""
+        if not pieces:
+            return small_table(self._spark, [], schema)
+        base = pieces[0].write.path.rpartition("/")[0]
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*[literal(piece.path) for piece in pieces])
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _read_changes(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
-        marked = StructType(list(schema)).add(CHANGE, "string").add(_VERSION, "long")
-        reader = self._spark.read.schema(marked).option("basePath", join(self.folder, _CHANGES))
-        return reader.parquet(*[literal(folder.path) for folder in folders])
+
+def _by_kind(partitions: Iterable[Sequence[_Piece]]) -> tuple[list[_Piece], list[_Piece]]:
+    """The pieces of snapshots, and those of change sets."""
+    snapshots, change_sets = [], []
+    for piece in (piece for pieces in partitions for piece in pieces):
+        (snapshots if piece.write.is_snapshot else change_sets).append(piece)
+    return snapshots, change_sets

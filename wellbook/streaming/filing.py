@@ -53,7 +53,8 @@ class FilingSessionStream(StreamJob):
             "empresa string, inicio timestamp_ltz, fin timestamp_ltz, registros bigint, "
             "periodo_desde string, periodo_hasta string"
         )
-        return self.table("sessions", ["empresa", "inicio"], schema)
+        layout = {"partition_by": self.by_hash_of("empresa"), "sort_by": ["fin"]}
+        return self.table("sessions", ["empresa", "inicio"], schema, **layout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         bursts = materialize(filing_bursts(batch, self.settings))
@@ -65,6 +66,8 @@ class FilingSessionStream(StreamJob):
         within_reach = (F.unix_seconds("fin") >= F.col("earliest")) & (
             F.unix_seconds("inicio") <= F.col("latest")
         )
-        stored = self.output.read(batch_id - 1)
+        (since,) = spans.agg(F.min("earliest")).first()
+        stored = self.output.read(batch_id - 1, self.output.buckets_of(bursts))
+        stored = stored.where(F.col("fin") >= F.timestamp_seconds(F.lit(since)))
         old = stored.join(spans, "empresa").where(within_reach).select(*stored.columns)
         self.output.revise(old, merge_sessions(old.union(bursts)), batch_id)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wellbook.columns import unused_name
 from wellbook.errors import WellbookError
 from wellbook.operators.keys import join_on_key
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.files import Files, join
-from wellbook.storage.keyed_table import KeyedTable
+from wellbook.storage.keyed_table import Buckets, KeyedTable
 from wellbook.storage.workspace import discarding_intermediates
 
 
@@ -78,11 +79,20 @@ class StreamJob(ABC):
 
     def table(self, name: str, key: Sequence[str], schema: str, **options) -> KeyedTable:
         """A table in the job's folder."""
+        options |= {"compact_after": self.settings.compact_after}
         return KeyedTable(self.spark, join(self.folder, name), key, schema, **options)
 
+    def by_hash_of(self, column: str) -> Buckets:
+        """Partitions for state that a batch looks up by ``column`` rather than by period."""
+        return Buckets(column, self.settings.state_buckets)
+
 
 def upsert_by_precedence(
-    table: KeyedTable, arrived: DataFrame, order: Sequence[str], touched: Column, batch_id: int
+    table: KeyedTable,
+    arrived: DataFrame,
+    order: Sequence[str],
+    nearby: Callable[[int], DataFrame],
+    batch_id: int,
 ) -> None:
     """Store the arrived rows whose key is new, or that come before the stored row in ``order``.
 
@@ -90,13 +100,13 @@ def upsert_by_precedence(
         table: The stored rows.
         arrived: At most one row per key.
         order: The columns that decide precedence, lowest first. Arrival time never does.
-        touched: A filter that holds for every stored row with an arrived key; it prunes the scan.
+        nearby: Reads, as of a version, a part of the table that has all the arrived keys.
         batch_id: The batch's number.
     """
     if batch_id > 0:
         precedence = F.struct(*order)
-        stored = table.read(batch_id - 1).where(touched)
-        rivals = stored.select(*table.key, precedence.alias("_stored"))
-        wins = F.isnull("_stored") | (precedence < F.col("_stored"))
-        arrived = join_on_key(arrived, rivals, table.key, "left").where(wins).drop("_stored")
+        rival = unused_name(arrived, "_stored")
+        rivals = nearby(batch_id - 1).select(*table.key, precedence.alias(rival))
+        wins = F.isnull(rival) | (precedence < F.col(rival))
+        arrived = join_on_key(arrived, rivals, table.key, "left").where(wins).drop(rival)
     table.upsert(arrived, batch_id)

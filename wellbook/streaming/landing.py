@@ -7,15 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbook.columns import REPORT_COLUMNS, REPORT_TYPES, quoted
+from wellbook.columns import FILED_PERIOD, REPORT_COLUMNS, REPORT_TYPES, quoted
 from wellbook.functions.numbers import total
 from wellbook.functions.periods import UNDATED, month_label
 from wellbook.operators.normalize import with_all_report_columns
 from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
-from wellbook.sources.landing import landed_entries, pieces_of, read_entries
-from wellbook.storage.files import Entry, Files, literal
+from wellbook.sources.delivery import INCOMPLETE
+from wellbook.sources.landing import awaits_pieces, landed_names, read_landed
+from wellbook.storage.files import Files, literal
 from wellbook.storage.keyed_table import KeyedTable
 from wellbook.streaming.job import StreamJob
 
@@ -31,9 +32,11 @@ _STORED_TYPES = {name: kind for name, kind in REPORT_TYPES.items() if name != "s
 class LandingStream(StreamJob):
     """Appends the in-scope rows of each newly completed CSV file to a table, exactly once.
 
-    The stream carries only file names, because every file has its own header and has to be
-    validated whole. The records are then read in parallel, as in a batch load. Files must appear
-    under their final name in one step; see ``sources.landing`` for the naming.
+    The stream only says that something has landed, because every file has its own header and has
+    to be validated whole. A batch first records which new names it takes, so that a repeat takes
+    the same, and then reads their records in parallel, as a batch load does. A single file must
+    appear under its final name in one step, and one in pieces waits for its marker; see
+    ``sources.landing``.
     """
 
     def __init__(
@@ -53,6 +56,10 @@ class LandingStream(StreamJob):
         """Every file seen, as accepted or with the reason why it was skipped."""
         return self.table("files", ["file_name"], _STATE_SCHEMA)
 
+    @cached_property
+    def _taken(self) -> KeyedTable:
+        return self.table("taken", [], "file_name string")
+
     def prepare(self) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(
             "path string, modificationTime timestamp, length long, content binary"
@@ -67,13 +74,15 @@ class LandingStream(StreamJob):
         return files.select(F.col("_metadata.file_path").alias("uri"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = read_entries(self.spark, self._arrivals({row.uri for row in batch.collect()}))
+        taken, waiting = self._take(batch_id)
+        delivery = read_landed(self.spark, self.landing_folder, taken)
         states = [
             (file.file_id, file.name, delivery.skipped.get(file.file_id, ACCEPTED))
             for file in delivery.files
         ]
+        states += [(None, name, INCOMPLETE) for name in waiting]
         files = small_table(self.spark, states, f"source_rank bigint, {_STATE_SCHEMA}")
-        reports = with_all_report_columns(delivery.reports(self.settings))
+        reports = with_all_report_columns(delivery.reports(self.settings)).drop(FILED_PERIOD)
         passed = [name for name in reports.columns if name not in REPORT_COLUMNS]
         others = F.create_map(*[part for name in passed for part in (F.lit(name), quoted(name))])
         filled = F.map_filter(others.cast("map<string,string>"), lambda _, text: text.isNotNull())
@@ -83,14 +92,25 @@ class LandingStream(StreamJob):
         self.output.upsert(named.select("file_name", *_STORED_TYPES, "otras"), batch_id)
         self.file_states.upsert(files.drop("source_rank").coalesce(1), batch_id)
 
-    def _arrivals(self, new_uris: set[str]) -> list[Entry]:
-        """The files whose first piece is new, and the empty ones, which Spark never lists."""
+    def _take(self, batch_id: int) -> tuple[list[str], list[str]]:
+        """The names that this batch loads, and those that wait for pieces. Only new ones are opened."""
         files = Files(self.spark)
-        return [
-            entry
-            for entry in landed_entries(files, self.landing_folder)
-            if not (pieces := pieces_of(files, entry)) or pieces[0].uri in new_uris
-        ]
+
+        def table_of(names: list[str]) -> DataFrame:
+            return small_table(self.spark, zip(names), "file_name string")
+
+        def names_in(rows: DataFrame) -> list[str]:
+            return sorted(row.file_name for row in rows.collect())
+
+        landed = table_of(landed_names(files, self.landing_folder))
+        ready, waiting = [], []
+        for name in names_in(landed.join(self._taken.read(batch_id - 1), "file_name", "anti")):
+            if len(ready) == MAX_FILES_PER_BATCH:
+                break
+            entry = files.entry(self.landing_folder, name)
+            (waiting if awaits_pieces(files, entry) else ready).append(name)
+        self._taken.upsert(table_of(ready).coalesce(1), batch_id)
+        return names_in(self._taken.changes_since(batch_id - 1)), waiting
 
 
 def loaded_by_month(reports: DataFrame) -> DataFrame:

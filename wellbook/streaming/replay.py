@@ -46,11 +46,11 @@ def replay_delivery(job: LandingStream, delivery: Delivery, waves: int = 2) -> D
     files = Files(job.spark)
     waiting = join(_work_folder(job), "waiting")
     lay_out(delivery, waiting)
-    entries = files.entries(waiting)
+    names = files.names(waiting)
     files.make_folder(job.landing_folder)
     for wave in range(waves):
-        for entry in entries[wave::waves]:
-            files.move(entry.path, join(job.landing_folder, entry.name))
+        for name in names[wave::waves]:
+            files.move(join(waiting, name), join(job.landing_folder, name))
         job.catch_up()
     return job.output.read()
 

@@ -26,14 +26,18 @@ class FactStream(StreamJob):
 
     @cached_property
     def output(self) -> KeyedTable:
-        return fact_store(self.spark, self.folder)
+        return fact_store(self.spark, self.folder, self.settings)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return filter_scope(_reports(streams, self.settings), self.settings.scope)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(enrich(deduplicate(batch), self.settings))
-        upsert_by_precedence(self.output, arrived, FILE_ORDER, in_years_of(arrived), batch_id)
+
+        def same_years(version: int) -> DataFrame:
+            return self.output.read(version).where(in_years_of(arrived))
+
+        upsert_by_precedence(self.output, arrived, FILE_ORDER, same_years, batch_id)
 
 
 class SourceMatchStream(StreamJob):

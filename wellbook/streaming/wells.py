@@ -1,7 +1,8 @@
 """Jobs that follow wells through the stream of historical reports.
 
 Volumes are summed anew for the months or wells that a batch touches, rather than adjusted by
-differences, so a corrected figure leaves no trace of the one that it replaces.
+differences, so a corrected figure leaves no trace of the one that it replaces. State that is looked
+up by well is kept in buckets of wells, and a batch reads only the buckets of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from wellbook.operators.history import VOLUMES, filings, well_months, with_group
 from wellbook.operators.wells import water_alerts
 from wellbook.storage.keyed_table import KeyedTable
 from wellbook.storage.pruning import distinct_periods, is_among
+from wellbook.storage.workspace import materialize
 from wellbook.streaming.job import StreamJob, upsert_by_precedence
 
 _FILING = ("row_ord", "idpozo", "anio", "mes")
@@ -26,20 +28,25 @@ class _WellMonthStream(StreamJob):
 
     reads = (*_FILING, "empresa", *VOLUMES)
 
-    @cached_property
-    def _ledger(self) -> KeyedTable:
+    def _ledger_table(self, **layout) -> KeyedTable:
         schema = (
             "idpozo bigint, month int, row_ord bigint, prod_pet double, prod_gas double, "
             "prod_agua double, empresa string, boe double, anio int"
         )
-        return self.table("well_months", ["idpozo", "month"], schema, partition_by="anio")
+        return self.table("well_months", ["idpozo", "month"], schema, sort_by=["month"], **layout)
 
-    def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _record(
+        self, ledger: KeyedTable, batch: DataFrame, batch_id: int, buckets: list[int] | None = None
+    ) -> DataFrame:
         """Merge a batch into the ledger and return the well-months that it added or replaced."""
+
+        def same_months(version: int) -> DataFrame:
+            months = distinct_periods(filings(batch, self.settings), "month")
+            return ledger.read(version, buckets).where(_in_months(months))
+
         arrived = well_months(batch, self.settings).withColumn("anio", index_year(F.col("month")))
-        touched = _in_months(distinct_periods(filings(batch, self.settings), "month"))
-        upsert_by_precedence(self._ledger, arrived, ["row_ord"], touched, batch_id)
-        return self._ledger.changes_since(batch_id - 1)
+        upsert_by_precedence(ledger, arrived, ["row_ord"], same_months, batch_id)
+        return ledger.changes_since(batch_id - 1)
 
 
 class MonthlyProductionStream(_WellMonthStream):
@@ -53,8 +60,12 @@ class MonthlyProductionStream(_WellMonthStream):
         )
         return self.table("monthly_production", ["anio_mes", "empresa_grupo"], schema)
 
+    @cached_property
+    def _ledger(self) -> KeyedTable:
+        return self._ledger_table(partition_by="anio")
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        months = distinct_periods(self._record(batch, batch_id), "month")
+        months = distinct_periods(self._record(self._ledger, batch, batch_id), "month")
         current = with_group(self._ledger.read().where(_in_months(months)), self.settings)
         totals = current.groupBy("month", "empresa_grupo").agg(
             F.sum("prod_pet").alias("petroleo_m3"),
@@ -78,19 +89,26 @@ class WaterAlertStream(_WellMonthStream):
     @cached_property
     def output(self) -> KeyedTable:
         schema = "idpozo bigint, desde date, hasta date, meses int, water_cut_max double"
-        return self.table("alerts", ["idpozo", "desde"], schema)
+        by_well = self.by_hash_of("idpozo")
+        return self.table("alerts", ["idpozo", "desde"], schema, partition_by=by_well)
+
+    @cached_property
+    def _ledger(self) -> KeyedTable:
+        return self._ledger_table(partition_by=self.by_hash_of("idpozo"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        wells = self._record(batch, batch_id).select("idpozo").distinct()
-        new = water_alerts(self._ledger.read().join(wells, "idpozo", "semi"), self.settings)
-        old = self.output.read(batch_id - 1).join(wells, "idpozo", "semi")
-        self.output.revise(old, new, batch_id)
+        buckets = self._ledger.buckets_of(batch)
+        wells = self._record(self._ledger, batch, batch_id, buckets).select("idpozo").distinct()
+        histories = self._ledger.read(buckets=buckets).join(wells, "idpozo", "semi")
+        old = self.output.read(batch_id - 1, buckets).join(wells, "idpozo", "semi")
+        self.output.revise(old, water_alerts(histories, self.settings), batch_id)
 
 
 class WellStateStream(StreamJob):
     """Maintains each well's span, latest oil and cumulative volumes.
 
-    Here corrections win: a month's current report is the one entered last.
+    Here corrections win: a month's current report is the one entered last. Subtotals per well and
+    year spare a batch from reading again the years that it does not touch.
     """
 
     reads = (*_FILING, "fechaingreso", "prod_pet", "prod_gas")
@@ -101,7 +119,16 @@ class WellStateStream(StreamJob):
             "idpozo bigint, primer_mes date, ultimo_mes date, meses bigint, informes bigint, "
             "petroleo_total_m3 double, gas_total_mm3 double, petroleo_ultimo_m3 double"
         )
-        return self.table("wells", ["idpozo"], schema)
+        return self.table("wells", ["idpozo"], schema, partition_by=self.by_hash_of("idpozo"))
+
+    @cached_property
+    def _years(self) -> KeyedTable:
+        schema = (
+            "idpozo bigint, anio int, first int, last int, months bigint, reports bigint, "
+            "oil double, gas double, last_oil double"
+        )
+        by_well = self.by_hash_of("idpozo")
+        return self.table("well_years", ["idpozo", "anio"], schema, partition_by=by_well)
 
     @cached_property
     def _ledger(self) -> KeyedTable:
@@ -109,7 +136,8 @@ class WellStateStream(StreamJob):
             "idpozo bigint, month int, anio int, reports bigint, "
             "latest struct<entered:bigint, row_ord:bigint, prod_pet:double, prod_gas:double>"
         )
-        return self.table("well_months", ["idpozo", "month"], schema, partition_by="anio")
+        layout = {"partition_by": self.by_hash_of("idpozo"), "sort_by": ["month"]}
+        return self.table("well_months", ["idpozo", "anio", "month"], schema, **layout)
 
     def prepare(self, history: DataFrame) -> DataFrame:
         entered = F.unix_micros("fechaingreso").alias("entered")
@@ -127,21 +155,32 @@ class WellStateStream(StreamJob):
                 F.sum("reports").alias("reports"), F.max("latest").alias("latest")
             )
 
-        stored = self._ledger.read(batch_id - 1).where(_in_months(distinct_periods(batch, "month")))
-        keys = batch.select(*self._ledger.key).distinct()
-        refiled = stored.join(keys, keys.columns, "semi")
-        self._ledger.upsert(combined(refiled.union(batch)), batch_id)
-
-        wells = self._ledger.changes_since(batch_id - 1).select("idpozo").distinct()
-        touched = self._ledger.read().join(wells, "idpozo", "semi")
-        states = touched.groupBy("idpozo").agg(
-            index_date(F.min("month")).alias("primer_mes"),
-            index_date(F.max("month")).alias("ultimo_mes"),
-            F.count("*").alias("meses"),
+        buckets, months = self._ledger.buckets_of(batch), distinct_periods(batch, "month")
+        stored = self._ledger.read(batch_id - 1, buckets).where(_in_months(months))
+        refiled = _among(stored, batch, "idpozo", "month")
+        self._ledger.upsert(combined(refiled.unionByName(batch)), batch_id)
+
+        changed = self._ledger.changes_since(batch_id - 1)
+        in_years = self._ledger.read(buckets=buckets).where(_in_years(months))
+        subtotals = _among(in_years, changed, "idpozo", "anio").groupBy("idpozo", "anio").agg(
+            F.min("month").alias("first"),
+            F.max("month").alias("last"),
+            F.count("*").alias("months"),
+            F.sum("reports").alias("reports"),
+            F.sum("latest.prod_pet").alias("oil"),
+            F.sum("latest.prod_gas").alias("gas"),
+            F.max_by("latest.prod_pet", "month").alias("last_oil"),
+        )
+        self._years.upsert(subtotals, batch_id)
+
+        states = _among(self._years.read(buckets=buckets), changed, "idpozo").groupBy("idpozo").agg(
+            index_date(F.min("first")).alias("primer_mes"),
+            index_date(F.max("last")).alias("ultimo_mes"),
+            F.sum("months").alias("meses"),
             F.sum("reports").alias("informes"),
-            F.sum("latest.prod_pet").alias("petroleo_total_m3"),
-            F.sum("latest.prod_gas").alias("gas_total_mm3"),
-            F.max_by("latest.prod_pet", "month").alias("petroleo_ultimo_m3"),
+            F.sum("oil").alias("petroleo_total_m3"),
+            F.sum("gas").alias("gas_total_mm3"),
+            F.max_by("last_oil", "last").alias("petroleo_ultimo_m3"),
         )
         self.output.upsert(states, batch_id)
 
@@ -157,18 +196,19 @@ class NewWellsStream(StreamJob):
     @cached_property
     def output(self) -> KeyedTable:
         schema = "anio_mes_inicio string, empresa_grupo string, pozos_nuevos bigint"
-        return self.table("new_wells", ["anio_mes_inicio", "empresa_grupo"], schema)
+        key, by_group = ["anio_mes_inicio", "empresa_grupo"], self.by_hash_of("empresa_grupo")
+        return self.table("new_wells", key, schema, partition_by=by_group)
 
     @cached_property
     def _wells(self) -> KeyedTable:
         schema = "idpozo bigint, month int, row_ord bigint, empresa string"
-        return self.table("wells", ["idpozo"], schema)
+        return self.table("wells", ["idpozo"], schema, partition_by=self.by_hash_of("idpozo"))
 
     def prepare(self, history: DataFrame) -> DataFrame:
         return filings(history, self.settings).select("idpozo", "month", "row_ord", "empresa")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._wells.read(batch_id - 1)
+        known = self._wells.read(batch_id - 1, self._wells.buckets_of(batch))
         reporting = known.join(batch.select("idpozo").distinct(), "idpozo", "semi")
         starts = reporting.union(batch).groupBy("idpozo").agg(
             F.min("month").alias("month"),
@@ -178,21 +218,28 @@ class NewWellsStream(StreamJob):
         self._wells.revise(reporting, starts, batch_id)
 
         moved = self._wells.changes_since(batch_id - 1)
-        old = self.output.read(batch_id - 1)
-        counts = (
-            old.union(self._tally(moved, +1))
-            .union(self._tally(known.join(moved, "idpozo", "semi"), -1))
-            .groupBy(*self.output.key)
-            .agg(F.sum("pozos_nuevos").alias("pozos_nuevos"))
-        )
+        left = known.join(moved, "idpozo", "semi")
+        shifts, key = materialize(self._tally(moved, +1).union(self._tally(left, -1))), self.output.key
+        old = self.output.read(batch_id - 1, self.output.buckets_of(shifts)).join(shifts, key, "semi")
+        counts = old.union(shifts).groupBy(*key).agg(F.sum("pozos_nuevos").alias("pozos_nuevos"))
         self.output.revise(old, counts.where(F.col("pozos_nuevos") > 0), batch_id)
 
     def _tally(self, wells: DataFrame, weight: int) -> DataFrame:
         grouped = with_group(wells, self.settings)
-        return grouped.select(index_label(F.col("month")), "empresa_grupo", F.lit(weight))
+        counted = grouped.select(index_label(F.col("month")), "empresa_grupo", F.lit(weight))
+        return counted.toDF(*self.output.key, "pozos_nuevos")
+
+
+def _among(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return rows.join(others.select(*key).distinct(), list(key), "semi")
+
+
+def _in_years(months: list[int]) -> Column:
+    """A ledger filter for the years of these month indexes."""
+    return is_among("anio", sorted({month // 12 for month in months}))
 
 
 def _in_months(months: list[int]) -> Column:
-    """A ledger filter for these month indexes that also prunes the partitions by year."""
-    years = sorted({month // 12 for month in months})
-    return is_among("anio", years) & is_among("month", months)
+    """A ledger filter for these month indexes that also prunes by year."""
+    return _in_years(months) & is_among("month", months)
