@@ -94,7 +94,7 @@ def _finished(spark: SparkSession, results: str, compute) -> str:
     files = Files(spark)
     if done := files.marked_folders(results, "_FINISHED"):
         return join(results, done[0])
-    attempt = join(results, f"attempt-{len(files.entries(results)) + 1}")
+    attempt = join(results, f"attempt-{len(files.names(results)) + 1}")
     with discarding_intermediates():
         compute().write.parquet(attempt, compression="zstd")
     files.write_text(join(attempt, "_FINISHED"), "")
