@@ -102,3 +102,9 @@ def test_a_water_cut_on_a_limit_belongs_to_the_later_stage(spark):
     cuts = [29.9, 30.0, 60.0, None]
     stages = evaluate(spark, lambda cut: metrics.well_stage(cut, (30, 60)), cuts, "double")
     assert stages == ["Temprano (<30%)", "Intermedio (30-60%)", "Maduro (>60%)", "Sin datos"]
+
+
+def test_a_large_sum_is_rounded_only_once(spark):
+    sums = [30_000_000_000.13, 30_000_000_000.15]
+    rounded = evaluate(spark, lambda value: numbers.round_aggregate(value, 1), sums, "double")
+    assert rounded == [30_000_000_000.1, 30_000_000_000.2]

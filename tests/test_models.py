@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.compare import assert_same_rows, connect
-from wellbook.models import base_production, classifiers, decline, first_year, shapes
+from wellbook.models import base_production, classifiers, decline, first_year, shapes, training
 from wellbook.models.group_suggestions import operator_group_suggestions
+from wellbook.operators.cohorts import well_survival
+from wellbook.operators.filing import open_month_estimates
+from wellbook.operators.history import well_months
 from wellbook.plans import forecasts, identity, sql
-from wellbook.plans.registry import Registry
+from wellbook.plans.registry import EDITION, Registry
 from wellbook.settings import Settings, rules_from
 
 CUTOFF = date(2024, 12, 1)
@@ -237,7 +240,68 @@ def test_a_young_well_borrows_the_curve_of_its_cohort(spark):
     wells = by_well(decline.ultimate_recovery(builders.months(spark, rows)))
     assert list(wells.metodo) == [decline.OWN_CURVE] * 5 + [decline.COHORT_CURVE]
     economic = sum(oil for oil in curve if oil >= 15)
-    assert list(wells.total_p50_m3) == pytest.approx([economic] * 6, rel=0.005)
+    lifetime = wells.acumulado_m3 + wells.remanente_curva_m3
+    assert list(lifetime) == pytest.approx([economic] * 6, rel=0.005)
+    assert wells.total_p50_m3.isna().all() and not wells.pozos_prueba.any()
+
+
+@pytest.mark.parametrize("count", [3, 25])
+def test_the_range_is_measured_for_few_wells_as_for_many(spark, count):
+    """Wells that follow their curve exactly, one of which has not filed its last two months."""
+    curve = [1000 / (1 + 0.5 * 0.1 * t) ** 2 for t in range(360)]
+    series = [builders.oil_series(well, curve[: 60 if well else 58]) for well in range(count)]
+    wells = by_well(decline.ultimate_recovery(builders.months(spark, sum(series, []))))
+    economic = sum(oil for oil in curve if oil >= 15)
+    assert set(wells.pozos_prueba) == {count}
+    assert wells[["total_p10_m3", "total_p90_m3"]].to_numpy() == pytest.approx(economic, rel=0.002)
+
+
+def test_without_any_fit_there_is_no_curve(spark):
+    months = builders.months(spark, builders.oil_series(1, [90, 80]))
+    (well,) = decline.ultimate_recovery(months).collect()
+    assert well.metodo == decline.NO_CURVE
+    assert well.remanente_curva_m3 is None and well.total_p50_m3 is None
+
+
+@pytest.mark.parametrize("month", [6, 12])
+@pytest.mark.parametrize("analysis", [decline.ultimate_recovery, well_survival])
+def test_one_report_dated_ahead_changes_no_other_well(spark, sample_dir, analysis, month):
+    registry = Registry(spark, sample_dir)
+    stray = builders.history(spark, [{"idpozo": -1, "anio": 2026, "mes": month, "prod_pet": 1.0}])
+    before, after = (
+        analysis(well_months(rows, EDITION), EDITION).where("cohorte < 2026")
+        for rows in (registry.history(), registry.history().union(stray))
+    )
+    assert_same_rows(after, before)
+
+
+def test_hidden_filings_of_several_operators_are_made_up_for(spark, large_dir):
+    """The operators that file a third of the wells or more are hidden in one settled month."""
+    filings = Registry(spark, large_dir).filings()
+    hidden = F.expr("anio = 2025 AND mes = 9 AND crc32(left(empresa, 2)) % 2 = 0")
+    mistyped = filings.limit(1).withColumn("fechaingreso", F.expr("TIMESTAMP '2062-01-01'"))
+    whole, partial = (
+        open_month_estimates(rows, EDITION).where("anio_mes = '2025-09'").first()
+        for rows in (filings, filings.where(~hidden).union(mistyped))
+    )
+    assert partial.pozos_informados < 2 / 3 * whole.pozos_informados
+    assert partial.petroleo_estimado_m3 == pytest.approx(whole.petroleo_informado_m3, rel=0.05)
+
+
+@pytest.mark.parametrize("count", [3, 30])
+def test_a_model_is_fitted_to_few_examples_as_to_many(spark, count):
+    wells = spark.range(count).selectExpr("5 * id + 1 AS idpozo", "double(id) AS x", "1.0D AS y")
+    slope = training.linear_estimate(wells, ["x", "y"], F.col("x"), prior=0.0)
+    chance = training.probability_estimate(wells, ["x", "y"], F.col("x") >= count / 2)
+    first, *_, last = wells.orderBy("x").select(slope, chance).collect()
+    assert last[0] - first[0] > (count - 1) / 2 and last[1] > 2 * first[1]
+
+
+@pytest.mark.parametrize("factor", [0.5, 20.0])
+def test_the_base_forecast_follows_a_single_example_of_any_ratio(spark, factor):
+    rows = builders.oil_series(1, [100, 100 * factor]) + builders.oil_series(2, [10], 2021)
+    found = base_production.base_production_forecast(builders.months(spark, rows), date(2021, 1, 1))
+    assert found.where("horizonte = 1").first().prediccion == pytest.approx(10 * factor, rel=0.002)
 
 
 def test_the_recovery_range_covers_oil_that_was_held_back(spark, large_dir):
@@ -288,6 +352,16 @@ def test_suggestions_for_typos_and_aliases_but_not_for_buyers(spark):
     )
 
 
+def test_a_name_that_differs_only_far_from_its_start_gets_a_pattern(spark):
+    settings = Settings(company_rules=rules_from({"Alfa": ["ALFA"]}))
+    alias, other = (f"{'COMPANIA GENERAL ' * 4}{region} S.A." for region in ("NORTE", "SUR"))
+    names = enumerate(["ALFA", alias, "ALFA", other], 1)
+    rows = [{"fecha": date(2024, month, 1), "empresa": name} for month, name in names]
+    found = operator_group_suggestions(builders.reports(spark, rows), settings)
+    expected = [(alias, alias.removesuffix(" S.A.")), (other, None)]
+    assert_same_rows(found.select("empresa", "patron_sugerido"), expected)
+
+
 def test_suggestions_recover_the_groups_of_disguised_names(spark, sample_dir):
     """One report in fifty gets an unrecognisable made-up name that stands for its true group."""
     registry = Registry(spark, sample_dir).with_company_rules()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # A bare cast would also accept Java literals such as "30d" and "0x1p3".
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
-# Relative distance within which a sum or mean is taken to lie exactly on a rounding tie.
-_SUMMATION_NOISE = 1e-12
+# A sum or mean is taken to lie exactly on a rounding tie if it is within both distances of it:
+# one relative to its size, and one in units of the last decimal kept.
+_SUMMATION_NOISE, _WIDEST_TIE = 1e-12, 1e-3
 
 
 def finite(number: Column) -> Column:
@@ -46,6 +47,14 @@ def ratio_to_positive(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, F.try_divide(numerator, denominator))
 
 
+def shrunk(own: Column, count: Column, pooled: Column, pooled_weight: float) -> Column:
+    """A group's estimate from ``count`` examples, drawn towards the pooled one.
+
+    A group without examples gets the pooled estimate; without that too, the result is null.
+    """
+    return F.coalesce((count * own + pooled_weight * pooled) / (count + pooled_weight), pooled)
+
+
 def round_even(number: Column, decimals: int) -> Column:
     """Scale the double, round half to even and scale back, as NumPy does.
 
@@ -64,5 +73,6 @@ def round_aggregate(number: Column, decimals: int) -> Column:
     scale = 10.0**decimals
     scaled = number * scale
     nearest_half = F.rint(scaled * 2) / 2
-    on_tie = F.abs(scaled - nearest_half) <= F.abs(scaled) * _SUMMATION_NOISE
+    tolerance = F.least(F.abs(scaled) * _SUMMATION_NOISE, F.lit(_WIDEST_TIE))
+    on_tie = F.abs(scaled - nearest_half) <= tolerance
     return F.rint(F.when(on_tie, nearest_half).otherwise(scaled)) / scale

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellbook.functions.numbers import shrunk
 from wellbook.operators.history import since_first_oil, timeline
 from wellbook.operators.quantiles import value_at, with_positions
+from wellbook.storage.workspace import materialize
 
 # Months whose median makes a well's current rate, so that one bad report does not.
 RATE_MONTHS = 3
 
-# Ratios are counted in steps of this size, up to a ceiling far above any median.
-_RATIO_STEP = 0.002
-_RATIO_CEILING = 10.0
-_MIN_EXAMPLES = 10
+# Ratios are counted in steps of this size in their logarithm.
+_LOG_STEP = 0.002
+
+# The median of all ages counts for an age band as much as this many examples of its own.
+_POOLED_WEIGHT = 10
 
 
 def base_production_forecast(months: DataFrame, cutoff: date, horizon: int = 12) -> DataFrame:
@@ -24,23 +28,29 @@ def base_production_forecast(months: DataFrame, cutoff: date, horizon: int = 12)
 
     A forecast is the well's current rate times the median ratio of later oil to current rate among
     all earlier well-months of about the same age. Medians minimise the absolute error and shrug off
-    misreported volumes. Nothing after the cutoff is used, except to show the actual value.
+    misreported volumes, and those of thinly observed ages are drawn towards that of all ages. Only
+    a horizon that no history reaches is forecast without decline. Nothing after the cutoff is used,
+    except to show the actual value.
     """
     cutoff_month = cutoff.year * 12 + cutoff.month - 1
     month, oil = F.col("month"), F.col("prod_pet")
     origins = _origins(months, horizon).where((month <= cutoff_month) & (oil > 0))
 
     # At most one ratio per age band and month ahead.
-    ratios = F.broadcast(_median_ratios(origins, cutoff_month))
+    histogram = materialize(_ratio_histogram(origins, cutoff_month))
+    own, pooled = _medians(histogram, "band", "horizonte"), _medians(histogram, "horizonte")
+    pooled = pooled.select("horizonte", F.col("ratio").alias("pooled"))
+    ratio = shrunk(F.col("ratio"), F.col("size"), F.col("pooled"), _POOLED_WEIGHT)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     wanted = origins.where(month == cutoff_month).withColumn("horizonte", steps)
     actual = F.try_element_at(F.map_from_entries("ahead"), month + F.col("horizonte"))
-    return wanted.join(ratios, ["band", "horizonte"], "left").select(
+    with_own = wanted.join(F.broadcast(own), ["band", "horizonte"], "left")
+    return with_own.join(F.broadcast(pooled), "horizonte", "left").select(
         "idpozo",
         "horizonte",
         oil.alias("petroleo_corte_m3"),
         actual.alias("petroleo_real_m3"),
-        (F.col("rate") * F.coalesce("ratio", F.lit(1.0))).alias("prediccion"),
+        (F.col("rate") * F.coalesce(ratio, F.lit(1.0))).alias("prediccion"),
     )
 
 
@@ -73,20 +83,21 @@ def _median(ascending: Column) -> Column:
     return (lower + upper) / 2
 
 
-def _median_ratios(origins: DataFrame, cutoff_month: int) -> DataFrame:
-    """The median ratio per age band and month ahead, from a histogram of all known outcomes."""
-    ratio = F.least(F.greatest(F.col("later_oil") / F.col("rate"), F.lit(0)), F.lit(_RATIO_CEILING))
-    keys = ["band", "horizonte"]
-    histogram = (
+def _ratio_histogram(origins: DataFrame, cutoff_month: int) -> DataFrame:
+    """All known outcomes, counted by age band, month ahead and ``steps`` of their ratio."""
+    ratio = F.col("later_oil") / F.col("rate")
+    steps = F.when(ratio > 0, F.rint(F.log(ratio) / _LOG_STEP)).otherwise(-math.inf)
+    ahead = (F.col("later_month") - F.col("month")).alias("horizonte")
+    return (
         origins.select("band", "month", "rate", F.inline("ahead"))
         .where(F.col("later_month") <= cutoff_month)
-        .groupBy(
-            "band",
-            (F.col("later_month") - F.col("month")).alias("horizonte"),
-            F.rint(ratio / _RATIO_STEP).cast("int").alias("steps"),
-        )
+        .groupBy("band", ahead, steps.alias("steps"))
         .count()
     )
-    median = value_at("steps", F.ceil(F.col("size") / 2)) * _RATIO_STEP
-    positions = with_positions(histogram, keys, "steps").where(F.col("size") >= _MIN_EXAMPLES)
-    return positions.groupBy(*keys).agg(median.alias("ratio"))
+
+
+def _medians(histogram: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the median ``ratio`` and the ``size`` of the sample behind it."""
+    median = F.exp(value_at("steps", F.ceil(F.col("size") / 2)) * _LOG_STEP)
+    positions = with_positions(histogram, keys, "steps")
+    return positions.groupBy(*keys).agg(median.alias("ratio"), F.max("size").alias("size"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.columns import computed_once
-from wellbook.functions.numbers import or_zero
+from wellbook.functions.numbers import or_zero, shrunk
 from wellbook.functions.periods import index_date, index_year
 from wellbook.models import arps
+from wellbook.operators.history import current_month, latest_covered_month
 from wellbook.operators.quantiles import exact_percentiles
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.workspace import materialize
@@ -25,7 +26,10 @@ cloudpickle.register_pickle_by_value(arps)
 PEAK_WINDOW = 6
 MIN_FIT_POINTS = 12
 
-OWN_CURVE, COHORT_CURVE, INACTIVE = "ajuste_propio", "curva_cohorte", "inactivo"
+OWN_CURVE, COHORT_CURVE = "ajuste_propio", "curva_cohorte"
+NO_CURVE, INACTIVE = "sin_curva", "inactivo"
+
+_LEVELS = {"p10": 10, "p50": 50, "p90": 90}
 
 
 @dataclass(frozen=True)
@@ -38,10 +42,9 @@ class RecoveryAssumptions:
         inactive_after_months: A well without oil for this long has nothing remaining.
         anchor_points: The latest points through which a well's curve is made to pass.
         backtest_months: How far the history is cut back to measure the forecast error.
-        min_backtest_wells: With fewer tested wells, ``default_range`` is used.
-        default_range: Low, central and high multiples of the curve's volume.
-        default_curve: ``di`` and ``b`` for young wells when no cohort has enough fits.
-        horizon_months: If set, only oil within this many months of the latest report counts.
+        pooled_weight: For how many of a group's own wells the figure of all wells counts, both in
+            a cohort's curve and in a method's error.
+        horizon_months: If set, only oil until this long after the latest covered month counts.
     """
 
     economic_limit_m3: float = 15.0
@@ -49,9 +52,7 @@ class RecoveryAssumptions:
     inactive_after_months: int = 12
     anchor_points: int = 6
     backtest_months: int = 36
-    min_backtest_wells: int = 20
-    default_range: tuple[float, float, float] = (0.5, 1.0, 1.5)
-    default_curve: tuple[float, float] = (0.15, 1.0)
+    pooled_weight: float = 5.0
     horizon_months: int | None = None
 
 
@@ -77,29 +78,40 @@ def ultimate_recovery(
 ) -> DataFrame:
     """Each oil well's produced, remaining and lifetime oil, with a range from P10 (low) to P90.
 
-    A well with enough history follows its own fitted curve; a younger one borrows the curve of the
-    latest cohort, up to its own, that has enough fits (``metodo`` says which). The range comes from
-    a backtest: the same forecast is made from a truncated history, and the spread of actual over
-    forecast oil is applied. So it reflects downtime and early abandonment, but no error that only
-    shows beyond ``assumptions.backtest_months``.
-    """
-    oil = materialize(months.where(F.col("prod_pet") > 0).select("idpozo", "month", "prod_pet"))
-    latest = oil.agg(F.max("month")).first()[0] or 0
-    outlook = _outlook(oil, latest, assumptions.horizon_months, settings, assumptions)
-    errors = _backtest(oil, latest - assumptions.backtest_months, settings, assumptions)
+    Every well is forecast from its own last report, so months that it has not filed yet remain. One
+    with enough history follows its own fitted curve, and a younger one its cohort's (``metodo``).
+    The range comes from a backtest: the same forecast is made from a truncated history, and the
+    spread of actual over forecast oil in ``pozos_prueba`` wells is applied to the curve's volume.
+    So it reflects downtime and early abandonment, but no error that only shows beyond
+    ``assumptions.backtest_months``.
 
-    produced = F.col("produced")
+    Where there is no evidence the result is null: the range if no well could be backtested, and the
+    curve's volume too if no well could be fitted. Reports dated after ``settings.as_of`` count as
+    produced, but nothing is learnt from them.
+    """
+    months = materialize(months.select("idpozo", "month", "prod_pet"))
+    latest = latest_covered_month(months, settings)
+    known = months.where(F.col("month") <= current_month(settings))
+    outlook = _outlook(known, latest, assumptions.horizon_months, assumptions)
+    wells = months.where(F.col("prod_pet") > 0).groupBy("idpozo").agg(
+        index_year(F.min("month")).alias("cohorte"),
+        index_date(F.max("month")).alias("ultimo_mes"),
+        F.sum("prod_pet").alias("acumulado_m3"),
+    )
+    # One row of errors per method.
+    errors = F.broadcast(_backtest(known, latest, assumptions))
+    forecast, produced = F.col("forecast"), F.col("acumulado_m3")
     remaining = {
-        level: F.col("forecast") * F.coalesce(level, F.lit(default))
-        for level, default in zip(("p10", "p50", "p90"), assumptions.default_range, strict=True)
+        level: F.when(forecast == 0, 0.0).otherwise(forecast * errors[level]) for level in _LEVELS
     }
-    # One row of errors per method.
-    return outlook.join(F.broadcast(errors), "metodo", "left").select(
+    return wells.join(outlook, "idpozo", "left").join(errors, "metodo", "left").select(
         "idpozo",
         "cohorte",
-        "metodo",
-        index_date(F.col("last")).alias("ultimo_mes"),
-        produced.alias("acumulado_m3"),
+        F.coalesce("metodo", F.lit(NO_CURVE)).alias("metodo"),
+        "ultimo_mes",
+        produced,
+        forecast.alias("remanente_curva_m3"),
+        F.coalesce("size", F.lit(0)).alias("pozos_prueba"),
         *[volume.alias(f"remanente_{level}_m3") for level, volume in remaining.items()],
         *[(produced + rest).alias(f"total_{level}_m3") for level, rest in remaining.items()],
     )
@@ -118,8 +130,6 @@ def _decline_points(months: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("month", "prod_pet"))).alias("series"),
             index_year(F.min("month")).alias("cohorte"),
-            F.max("month").alias("last"),
-            F.sum("prod_pet").alias("produced"),
         )
     )
     opening = F.slice("series", 1, PEAK_WINDOW)["prod_pet"]
@@ -129,15 +139,14 @@ def _decline_points(months: DataFrame) -> DataFrame:
 
 
 def _outlook(
-    oil: DataFrame,
-    latest: int,
-    horizon: int | None,
-    settings: Settings,
-    assumptions: RecoveryAssumptions,
+    months: DataFrame, latest: int, horizon: int | None, assumptions: RecoveryAssumptions
 ) -> DataFrame:
-    """Per well, the method used and the oil that its curve gives after the month ``latest``."""
+    """Per well, the method used and the oil that its curve gives after its own last report.
+
+    Whether a well is still active, and where the ``horizon`` ends, is judged from month ``latest``.
+    """
     wells = materialize(
-        _decline_points(oil)
+        _decline_points(months)
         .withColumns(
             {
                 "fit": F.when(F.size("points") >= MIN_FIT_POINTS, _fit(F.col("points"))),
@@ -145,13 +154,10 @@ def _outlook(
             }
         )
         .drop("points")
+        .join(months.groupBy("idpozo").agg(F.max("month").alias("reported")), "idpozo")
     )
-    default_di, default_b = assumptions.default_curve
-    curves = wells.join(F.broadcast(_cohort_curves(wells, settings)), "cohorte").withColumns(
-        {
-            "di": F.coalesce("fit.di", "borrowed.di", F.lit(default_di)),
-            "b": F.coalesce("fit.b", "borrowed.b", F.lit(default_b)),
-        }
+    curves = wells.join(F.broadcast(_cohort_curves(wells, assumptions)), "cohorte").withColumns(
+        {"di": F.coalesce("fit.di", "di"), "b": F.coalesce("fit.b", "b")}
     )
     di, b, qi = F.col("di"), F.col("b"), F.col("qi")
 
@@ -165,41 +171,52 @@ def _outlook(
         return qi / di * F.when(b == 1, stretch).otherwise(general)
 
     # A month's volume is the area under the curve from half a month before it to half after.
-    start = latest - F.col("peak") + 0.5
+    start, cutoff = (month - F.col("peak") + 0.5 for month in (F.col("reported"), latest))
     uneconomic = (F.pow(qi / assumptions.economic_limit_m3, b) - 1) / (b * di)
-    end = F.least(uneconomic, F.lit(assumptions.max_life_months), start + F.lit(horizon))
-    is_active = F.col("last") > latest - assumptions.inactive_after_months
-    method = F.when(~is_active, INACTIVE).when(F.isnull("fit"), COHORT_CURVE).otherwise(OWN_CURVE)
-    forecast = or_zero(F.when(is_active & (end > start), volume_until(end) - volume_until(start)))
+    end = F.least(uneconomic, F.lit(assumptions.max_life_months), cutoff + F.lit(horizon))
+    is_inactive = F.get("recent", 0)["month"] <= latest - assumptions.inactive_after_months
+    method = (
+        F.when(is_inactive, INACTIVE)
+        .when(F.isnotnull("fit"), OWN_CURVE)
+        .when(di.isNotNull(), COHORT_CURVE)
+    )
+    to_come = volume_until(F.greatest(start, end)) - volume_until(start)
+    forecast = F.when(is_inactive, 0.0).otherwise(to_come)
     anchored = F.exp(F.aggregate("recent", F.lit(0.0), add_implied_log_qi) / F.size("recent"))
     return curves.withColumn("qi", anchored).select(
-        "idpozo", "cohorte", "last", "produced", method.alias("metodo"), forecast.alias("forecast")
+        "idpozo", method.alias("metodo"), forecast.alias("forecast")
     )
 
 
-def _cohort_curves(wells: DataFrame, settings: Settings) -> DataFrame:
+def _cohort_curves(wells: DataFrame, assumptions: RecoveryAssumptions) -> DataFrame:
     """One row per start year, with the typical ``di`` and ``b`` that its young wells borrow."""
-    typical = F.struct(F.exp(F.avg(F.log("fit.di"))).alias("di"), F.avg("fit.b").alias("b"))
     cohorts = wells.groupBy("cohorte").agg(
-        F.when(F.count("fit") >= settings.min_curve_wells, typical).alias("typical")
+        F.count("fit").alias("fits"),
+        F.avg(F.log("fit.di")).alias("log_di"),
+        F.avg("fit.b").alias("b"),
     )
-    borrowed = F.last("typical", ignorenulls=True).over(Window.orderBy("cohorte"))
-    return cohorts.select("cohorte", borrowed.alias("borrowed"))
+    fits, everyone = F.col("fits"), Window.partitionBy()
 
+    def typical(name: str) -> Column:
+        pooled = F.try_divide(F.sum(fits * F.col(name)).over(everyone), F.sum(fits).over(everyone))
+        return shrunk(F.col(name), fits, pooled, assumptions.pooled_weight)
 
-def _backtest(
-    oil: DataFrame, cutoff: int, settings: Settings, assumptions: RecoveryAssumptions
-) -> DataFrame:
-    """Per method, percentiles of actual over forecast oil for forecasts made at ``cutoff``."""
-    known = oil.where(F.col("month") <= cutoff)
-    forecasts = _outlook(known, cutoff, assumptions.backtest_months, settings, assumptions)
-    withheld = oil.where(F.col("month") > cutoff)
+    return cohorts.select("cohorte", F.exp(typical("log_di")).alias("di"), typical("b").alias("b"))
+
+
+def _backtest(months: DataFrame, latest: int, assumptions: RecoveryAssumptions) -> DataFrame:
+    """Per method, percentiles of actual over forecast oil for forecasts that end at ``latest``."""
+    month, cutoff = F.col("month"), latest - assumptions.backtest_months
+    forecasts = _outlook(months.where(month <= cutoff), cutoff, latest - cutoff, assumptions)
+    withheld = months.where(month.between(cutoff + 1, latest) & (F.col("prod_pet") > 0))
     later = withheld.groupBy("idpozo").agg(F.sum("prod_pet").alias("actual"))
-    ratios = (
-        forecasts.where(F.col("forecast") > 0)
-        .join(later, "idpozo", "left")
-        .select("metodo", (or_zero(F.col("actual")) / F.col("forecast")).alias("ratio"))
-    )
-    percents = {"p10": 10, "p50": 50, "p90": 90}
-    errors = exact_percentiles(materialize(ratios), ["metodo"], "ratio", percents)
-    return errors.where(F.col("size") >= assumptions.min_backtest_wells)
+    ratio = (or_zero(F.col("actual")) / F.col("forecast")).alias("ratio")
+    tested = forecasts.where(F.col("forecast") > 0).join(later, "idpozo", "left")
+    # Every well counts under its method and, with an empty name, among all wells.
+    ratios = tested.select(F.explode(F.array("metodo", F.lit(""))).alias("metodo"), ratio)
+    spreads = materialize(exact_percentiles(materialize(ratios), ["metodo"], "ratio", _LEVELS))
+    methods = F.explode(F.lit([OWN_CURVE, COHORT_CURVE])).alias("metodo")
+    pooled = spreads.where("metodo = ''").select(methods, F.struct(*_LEVELS).alias("pooled"))
+    size, weight = F.col("size"), assumptions.pooled_weight
+    levels = {name: shrunk(F.col(name), size, F.col("pooled")[name], weight) for name in _LEVELS}
+    return pooled.join(spreads, "metodo", "left").withColumns(levels).drop("pooled")

@@ -26,8 +26,8 @@ from wellbook.storage.workspace import materialize
 _RELIABILITY = 0.9
 _FIELD_WEIGHT = 0.25
 
-# A suggested pattern is long enough to be distinctive, and short enough to maintain by hand.
-MIN_PATTERN_LENGTH, MAX_PATTERN_LENGTH = 4, 40
+# A shorter pattern would not be distinctive.
+MIN_PATTERN_LENGTH = 4
 
 _CANDIDATE = ["empresa", "candidate"]
 
@@ -143,20 +143,27 @@ def _safe_patterns(suggestions: DataFrame) -> DataFrame:
     """For each name with a suggestion, the shortest safe pattern.
 
     A new last rule can only capture unmatched names. Which ones contain a pattern is found by an
-    equi-join with their substrings, not by testing every pattern against every name.
+    equi-join with their substrings, not by testing every pattern against every name. A substring is
+    cut out only where some pattern has its first characters and its length.
     """
     name, start, size = F.col("empresa"), F.col("start"), F.col("size")
     target = F.coalesce("grupo_sugerido", "grupo_actual").alias("target")
-    last_start = F.length(name) - MIN_PATTERN_LENGTH + 1
-    longest = F.least(F.length(name) - start + 1, F.lit(MAX_PATTERN_LENGTH))
+    long_enough = suggestions.where(F.length(name) >= MIN_PATTERN_LENGTH)
+    proposals = (
+        long_enough.where(F.col("grupo_sugerido").isNotNull())
+        .withColumn("size", F.explode(F.sequence(F.lit(MIN_PATTERN_LENGTH), F.length(name))))
+        .where(F.substr(name, size + 1, F.lit(1)).isin("", " "))
+        .withColumn("pattern", F.left(name, size))
+    )
+    outlines = proposals.select(
+        name.substr(1, MIN_PATTERN_LENGTH).alias("opening"), size
+    ).distinct()
     substrings = (
-        suggestions.where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("size", F.explode(F.sequence(F.lit(MIN_PATTERN_LENGTH), longest)))
+        long_enough.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name))))
+        .withColumn("opening", F.substr(name, start, F.lit(MIN_PATTERN_LENGTH)))
+        .join(outlines, "opening")
         .withColumn("pattern", F.substr(name, start, size))
     )
-    ends_a_word = F.substr(name, size + 1, F.lit(1)).isin("", " ")
-    proposals = substrings.where(F.col("grupo_sugerido").isNotNull() & (start == 1) & ends_a_word)
     unambiguous = (
         substrings.select("pattern", target)
         .join(proposals, "pattern", "left_semi")

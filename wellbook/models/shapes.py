@@ -7,6 +7,7 @@ makes the result repeatable and independent of partitioning, and never worse tha
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from wellbook.models.first_year import YEAR, first_years, has_whole_year, oil_in_first
 from wellbook.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 Centres = dict[int, list[float]]
 
 
@@ -46,6 +49,8 @@ def decline_shape_clusters(
         if step > 0 and moved <= tolerance and len(new_centres) <= len(centres):
             break
         assignment, centres = nearest, new_centres
+        if step == max_steps - 1:
+            log.warning("Clustering stopped with %.1f%% of the wells still moving", 100 * moved)
 
     own_centre = F.try_element_at(F.map_from_entries(_literal(centres)), F.col("forma"))
     assigned = shapes.withColumn("forma", assignment)

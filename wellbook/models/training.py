@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import finite, or_zero
 
-HOLDOUT_EVERY = 5
+log = logging.getLogger(__name__)
 
-# With fewer examples per feature a model would only learn noise, and their mean is used instead.
-_MIN_EXAMPLES_PER_FEATURE = 3
+HOLDOUT_EVERY = 5
 
 
 def is_held_out() -> Column:
@@ -33,9 +33,10 @@ def linear_estimate(
     wells: DataFrame, features: Sequence[str], label: Column, prior: float
 ) -> Column:
     """Fit a ridge regression on the training wells and return its prediction as an expression."""
-    examples, count, mean = _examples(wells, features, label)
-    if count < _MIN_EXAMPLES_PER_FEATURE * len(features):
-        return F.lit(mean if count else prior)
+    examples, count, _ = _examples(wells, features, label)
+    if not count:
+        log.warning("There is no labelled training well, so every estimate is %s", prior)
+        return F.lit(prior)
     model = LinearRegression(regParam=1 / count, solver="normal").fit(examples)
     return _linear_term(features, model.coefficients, model.intercept)
 
@@ -43,7 +44,8 @@ def linear_estimate(
 def probability_estimate(wells: DataFrame, features: Sequence[str], label: Column) -> Column:
     """Fit a logistic regression on the training wells and return it as an expression."""
     examples, count, rate = _examples(wells, features, label)
-    if count < _MIN_EXAMPLES_PER_FEATURE * len(features) or rate in (0, 1):
+    if rate in (None, 0, 1):
+        log.warning("The %d training wells do not show both outcomes, so no model is fitted", count)
         return F.lit(((rate or 0) * count + 1) / (count + 2))
     model = LogisticRegression(regParam=1 / count, maxIter=30, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_linear_term(features, model.coefficients, model.intercept)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import percentage, ratio_to_positive, total
 from wellbook.functions.periods import index_label, index_year
-from wellbook.operators.history import per_well, with_cohort_age
+from wellbook.operators.history import latest_covered_month, per_well, with_cohort_age
 from wellbook.operators.quantiles import exact_percentiles
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.workspace import materialize
@@ -138,15 +138,17 @@ def well_vs_cohort(months: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def well_survival(months: DataFrame, quiet_months: int = 12) -> DataFrame:
+def well_survival(
+    months: DataFrame, settings: Settings = DEFAULTS, quiet_months: int = 12
+) -> DataFrame:
     """Kaplan-Meier curves: per cohort, the share of wells that go on producing beyond each age.
 
     A type curve averages only the wells that still report; this shows how many that leaves out. A
-    well counts as closed once it has had no output in the latest ``quiet_months`` of the data. Any
-    other is only known to have lasted until its latest output. There is one row per age at which
-    wells leave the sample in either way.
+    well counts as closed once it has had no output for ``quiet_months`` up to the latest month
+    that most wells have filed. Any other is only known to have lasted until its latest output.
+    There is one row per age at which wells leave the sample in either way.
     """
-    latest = months.select(F.max("month")).scalar()
+    latest = latest_covered_month(months, settings)
     wells = (
         with_cohort_age(months)
         .where(F.col("boe") > 0)
@@ -164,21 +166,24 @@ def well_survival(months: DataFrame, quiet_months: int = 12) -> DataFrame:
     return curve.withColumn("supervivencia", F.product(spared).over(cohort.orderBy("mes_vida")))
 
 
-def drilling_treadmill(months: DataFrame) -> DataFrame:
+def drilling_treadmill(months: DataFrame, closing_months: int = 3) -> DataFrame:
     """Per year, how many new wells it took merely to make up for the decline of the older ones.
 
-    Oil is compared from December to December. ``pozos_necesarios`` is the older wells' loss divided
-    by the December oil of an average new well.
+    Oil is compared from one year's end to the next. A well's rate at the end is its median over the
+    ``closing_months``, so that neither an unfiled December nor a slipped decimal point counts.
+    ``pozos_necesarios`` is the older wells' loss divided by the rate of an average new well.
     """
-    year, cohort = index_year(F.col("month")), F.col("cohorte")
-    december_oil = F.when(F.col("month") % 12 == 11, F.col("prod_pet"))
+    closing_oil = F.when(F.col("month") % 12 >= 12 - closing_months, F.col("prod_pet"))
+    is_new = F.col("cohorte") == F.col("anio")
     years = (
         with_cohort_age(months)
-        .groupBy(year.alias("anio"))
+        .groupBy("idpozo", "cohorte", index_year(F.col("month")).alias("anio"))
+        .agg(F.median(closing_oil).alias("rate"))
+        .groupBy("anio")
         .agg(
-            F.sum(december_oil).alias("closing"),
-            F.count_if(F.col("mes_vida") == 0).alias("pozos_nuevos"),
-            total(F.when(cohort == year, december_oil)).alias("aporte_m3"),
+            F.sum("rate").alias("closing"),
+            F.count_if(is_new).alias("pozos_nuevos"),
+            total(F.when(is_new, F.col("rate"))).alias("aporte_m3"),
         )
     )
     # One row per year, so the calendar bounds this unpartitioned window.

@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import finite, ratio_to_positive, total
 from wellbook.functions.periods import (
     UNDATED,
     date_from_parts,
+    day_or_today,
     index_date,
     index_label,
-    index_of,
     index_year,
     utc_date,
 )
 from wellbook.functions.text import clean_text, is_unstated
-from wellbook.operators.history import VOLUMES, reported_month, timeline, with_group
+from wellbook.operators.history import VOLUMES, current_month, reported_month, timeline, with_group
 from wellbook.operators.keys import keep_first
 from wellbook.operators.quantiles import value_at, with_positions
 from wellbook.settings import DEFAULTS, Settings
-from wellbook.storage.workspace import materialize
 
 # A longer pause between two entries of one operator ends a filing session.
 SESSION_GAP = timedelta(minutes=30)
@@ -108,42 +107,56 @@ def restated_totals(filings: DataFrame) -> DataFrame:
     return totals.select(index_label(month).alias("anio_mes"), "*").drop("month")
 
 
-def open_month_estimates(filings: DataFrame, settled_after: int = 12) -> DataFrame:
-    """From ``history.filings``: the latest months' oil, grossed up for reports still to come.
+def open_month_estimates(
+    filings: DataFrame, settings: Settings = DEFAULTS, settled_after: int = 12, due_for: int = 3
+) -> DataFrame:
+    """From ``history.filings``: the latest months' oil, grossed up for the wells yet to file.
 
-    A month is settled once ``settled_after`` months of entries have followed it. ``completitud`` is
-    the share of the settled months' oil that had been filed when they were as old as this month is.
+    Only what was entered by ``settings.as_of`` is used, and each of the ``settled_after`` months up
+    to it that has a report gives a row. A report makes its well expected, with the same oil, in the
+    ``due_for`` months that follow. The estimate adds the oil of the expected wells that are absent,
+    less the share that stays absent in a typical settled month, declined as filed wells typically
+    do. It is null while no month is settled.
     """
-    first = F.min(F.struct("fechaingreso", "row_ord", "prod_pet"))
-    entered = index_of(utc_date(F.col("first.fechaingreso")))
-    # One row per reported month and month of entry.
-    triangle = materialize(
-        filings.where(F.col("fechaingreso").isNotNull())
-        .groupBy("idpozo", "month")
-        .agg(first.alias("first"))
-        .groupBy("month", entered.alias("entered"))
-        .agg(F.sum("first.prod_pet").alias("oil"))
+    month, oil = F.col("month"), F.col("oil")
+    is_known = utc_date(F.col("fechaingreso")) <= day_or_today(settings.as_of)
+    following = F.lead(F.struct(month, oil)).over(timeline())
+    wells = (
+        filings.where(F.isnull("fechaingreso") | is_known)
+        .groupBy("idpozo", month)
+        .agg(F.min_by("prod_pet", "row_ord").alias("oil"))
+        .withColumn("next", following)
     )
-    age, oil = F.col("age"), F.col("oil")
-    aged = triangle.withColumn("age", triangle.select(F.max("entered")).scalar() - F.col("month"))
-    filed_by_then = F.when(F.col("entered") - F.col("month") <= age, oil)
-    completeness = (
-        aged.where(age >= settled_after)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(settled_after - 1))))
-        .groupBy(age)
-        .agg(ratio_to_positive(total(filed_by_then), F.sum(oil)).alias("completitud"))
+    # A report speaks for its own month and for each later one in which its well is expected.
+    target = F.explode(F.sequence(month, F.least(month + due_for, "next.month"))).alias("target")
+    is_own, has_filed = F.col("target") == month, F.col("target").eqNullSafe(F.col("next.month"))
+    is_absent, last_oil = ~is_own & ~has_filed, F.greatest(oil, F.lit(0.0))
+    months = wells.select("*", target).groupBy("target").agg(
+        F.count_if(is_own).alias("pozos_informados"),
+        F.count_if(is_absent).alias("pozos_ausentes"),
+        total(F.when(is_own, oil)).alias("oil"),
+        total(F.when(is_absent, last_oil)).alias("absent"),
+        total(F.when(has_filed, last_oil)).alias("present"),
+        total(F.when(has_filed, F.greatest("next.oil", F.lit(0.0)))).alias("delivered"),
     )
-    open_months = aged.where(age.between(0, settled_after - 1)).groupBy("month", age)
-    return (
-        open_months.agg(F.sum(oil).alias("oil"))
-        .join(completeness, "age", "left")
-        .select(
-            index_label(F.col("month")).alias("anio_mes"),
-            age.alias("meses_transcurridos"),
-            oil.alias("petroleo_informado_m3"),
-            "completitud",
-            ratio_to_positive(oil, F.col("completitud")).alias("petroleo_estimado_m3"),
-        )
+    age = current_month(settings) - F.col("target")
+    absent, expected = F.col("absent"), F.col("absent") + F.col("present")
+
+    def typical(ratio: Column) -> Column:
+        # One row per month, so the calendar bounds this unpartitioned window.
+        return F.percentile(F.when(age >= settled_after, ratio), 0.5).over(Window.partitionBy())
+
+    unusual = F.greatest(absent - typical(ratio_to_positive(absent, expected)) * expected, F.lit(0))
+    trend = typical(ratio_to_positive(F.col("delivered"), F.col("present")))
+    estimated = months.where("pozos_informados > 0").withColumn("estimate", oil + trend * unusual)
+    return estimated.where(age.between(0, settled_after - 1)).select(
+        index_label(F.col("target")).alias("anio_mes"),
+        age.alias("meses_transcurridos"),
+        "pozos_informados",
+        "pozos_ausentes",
+        oil.alias("petroleo_informado_m3"),
+        ratio_to_positive(oil, F.col("estimate")).alias("completitud"),
+        F.col("estimate").alias("petroleo_estimado_m3"),
     )
 
 

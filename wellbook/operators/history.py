@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wellbook.columns import FILE_ORDER, MEASURES, present
 from wellbook.functions import metrics
 from wellbook.functions.companies import company_group
-from wellbook.functions.numbers import finite, or_zero
-from wellbook.functions.periods import day_or_today, index_year, month_index
+from wellbook.functions.numbers import finite, or_zero, total
+from wellbook.functions.periods import day_or_today, index_of, index_year, month_index
 from wellbook.functions.text import clean_text
 from wellbook.settings import DEFAULTS, Settings
 
@@ -24,8 +24,41 @@ _NAMES = ("empresa", "yacimiento")
 
 def has_real_month(settings: Settings = DEFAULTS) -> Column:
     """Whether a row's ``anio`` and ``mes`` name a month within the history."""
-    last_year = F.year(day_or_today(settings.as_of))
-    return F.col("anio").between(settings.first_year, last_year) & F.col("mes").between(1, 12)
+    is_real_year = F.col("anio").between(settings.first_year, _last_year(settings))
+    return is_real_year & F.col("mes").between(1, 12)
+
+
+def history_exclusions(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows and oil that ``filings`` keeps (``incluida``) and leaves out, by reason."""
+    year = F.col("anio")
+    reason = (
+        F.when(F.isnull("idpozo"), "sin_pozo")
+        .when(has_real_month(settings), "incluida")
+        .when(F.col("mes").between(1, 12) & (year < settings.first_year), "anio_anterior")
+        .when(F.col("mes").between(1, 12) & (year > _last_year(settings)), "anio_posterior")
+        .otherwise("sin_mes")
+    )
+    return history.groupBy(reason.alias("motivo")).agg(
+        F.count("*").alias("registros"), total(finite(F.col("prod_pet"))).alias("petroleo_m3")
+    )
+
+
+def current_month(settings: Settings = DEFAULTS) -> Column:
+    """The month index of ``settings.as_of``."""
+    return index_of(day_or_today(settings.as_of))
+
+
+def latest_covered_month(months: DataFrame, settings: Settings = DEFAULTS) -> int:
+    """The latest month, up to ``as_of``, for which most wells have filed; 0 without any.
+
+    "Most" is four fifths of the median over the twelve reported months before. So neither a month
+    that is still coming in nor a misdated report moves the answer.
+    """
+    counts = months.where(F.col("month") <= current_month(settings)).groupBy("month").count()
+    # One row per month, so the calendar bounds this unpartitioned window.
+    usual = F.percentile("count", 0.5).over(Window.orderBy("month").rowsBetween(-12, -1))
+    covered = counts.withColumn("usual", or_zero(usual)).where("5 * count >= 4 * usual")
+    return covered.agg(F.max("month")).first()[0] or 0
 
 
 def reported_month(settings: Settings = DEFAULTS) -> Column:
@@ -104,3 +137,7 @@ def since_first_oil(months: DataFrame) -> DataFrame:
 def is_sound_oil_month() -> Column:
     """Whether a month has oil and no negative volume, so that its ratios make sense."""
     return (F.col("prod_pet") > 0) & (F.col("prod_gas") >= 0) & (F.col("prod_agua") >= 0)
+
+
+def _last_year(settings: Settings) -> Column:
+    return F.lit(settings.last_year) if settings.last_year else F.year(F.current_date())

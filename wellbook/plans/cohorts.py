@@ -48,7 +48,7 @@ def well_vs_cohort(spark: SparkSession, data_dir: str, settings: Settings = EDIT
 
 def well_survival(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Per cohort, the share of wells that go on producing beyond each age."""
-    return cohorts.well_survival(Registry(spark, data_dir, settings).well_months())
+    return cohorts.well_survival(Registry(spark, data_dir, settings).well_months(), settings)
 
 
 def drilling_treadmill(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellbook.operators import filing
+from wellbook.operators import filing, history
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.settings import Settings
 
@@ -29,5 +29,12 @@ def restated_totals(spark: SparkSession, data_dir: str, settings: Settings = EDI
 def open_month_estimates(
     spark: SparkSession, data_dir: str, settings: Settings = EDITION
 ) -> DataFrame:
-    """The latest months' oil, grossed up for the reports that are usually still to come."""
-    return filing.open_month_estimates(Registry(spark, data_dir, settings).filings())
+    """The latest months' oil, grossed up for the wells that are expected but have not filed."""
+    return filing.open_month_estimates(Registry(spark, data_dir, settings).filings(), settings)
+
+
+def history_exclusions(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION
+) -> DataFrame:
+    """The historical rows that the well analyses leave out, by reason."""
+    return history.history_exclusions(Registry(spark, data_dir, settings).history(), settings)

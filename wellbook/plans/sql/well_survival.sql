@@ -1,7 +1,7 @@
--- uses: well_months
+-- uses: well_months, covered_month
 WITH lives AS (
     SELECT idpozo, cohorte, max(mes_vida) AS life,
-           max(m) + 12 <= (SELECT max(m) FROM well_months) AS closed
+           max(m) + 12 <= coalesce((SELECT m FROM covered_month), 0) AS closed
     FROM well_months WHERE boe > 0 GROUP BY idpozo, cohorte)
 SELECT *, product(1 - pozos_cerrados / pozos_en_riesgo)
               OVER (PARTITION BY cohorte ORDER BY mes_vida) AS supervivencia
