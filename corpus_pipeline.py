@@ -22,6 +22,8 @@ from wellbook.session import build_session
 from wellbook.storage.files import Files, join, literal
 from wellbook.storage.workspace import discarding_intermediates, scratch_path
 
+_FINISHED = "_FINISHED"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects.
@@ -81,26 +83,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each result is written as Parquet under ``output_dir`` and read back for the next stage. Running
     again with the same ``output_dir`` resumes after the last stage that was finished.
     """
-    folder = output_dir or scratch_path(spark)
+    folder, files = output_dir or scratch_path(spark), Files(spark)
     docs = corpus.table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        results = join(folder, f"{number}_{name}")
-        docs = spark.read.parquet(literal(_finished(spark, results, lambda: stage(spark, docs, sf_dir))))
+        attempts = join(folder, f"{number}_{name}")
+        if finished := files.marked_folders(attempts, _FINISHED):
+            result = join(attempts, finished[0])
+        else:
+            result = join(attempts, f"attempt-{len(files.names(attempts)) + 1}")
+            with discarding_intermediates():
+                stage(spark, docs, sf_dir).write.parquet(result, compression="zstd")
+            files.write_text(join(result, _FINISHED), "")
+        docs = spark.read.parquet(literal(result))
     return docs
 
 
-def _finished(spark: SparkSession, results: str, compute) -> str:
-    """The folder of a stage's successful attempt, after making one if there is none."""
-    files = Files(spark)
-    if done := files.marked_folders(results, "_FINISHED"):
-        return join(results, done[0])
-    attempt = join(results, f"attempt-{len(files.names(results)) + 1}")
-    with discarding_intermediates():
-        compute().write.parquet(attempt, compression="zstd")
-    files.write_text(join(attempt, "_FINISHED"), "")
-    return attempt
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
