@@ -57,7 +57,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def odd_rows() -> list[tuple]:
     """Odd texts under scattered ids, with a repeated row, a shared id and a null id."""
     rows = [((-1) ** place * 1000**place % 2**62 - 5, text) for place, text in enumerate(ODD_TEXTS)]
-    return [*rows, (7, "said twice"), (7, "said twice"), (7, "same id, other text"), (None, "no id")]
+    return [
+        *rows, (7, "said twice"), (7, "said twice"), (7, "same id, other text"), (None, "no id")
+    ]
 
 
 def prose(generator: random.Random, words: int) -> str:

@@ -34,7 +34,9 @@ def test_every_place_of_every_phrase_is_found(spark):
     generator = random.Random(0)
     parts = ["under the", "MIT license", "Apache", "license version 2", "cc", "BY-nc", "mit", "é"]
     texts = [" ".join(generator.choices(parts, k=30)) for _ in range(60)]
-    texts += [f"cc by nc {LONG_TEXT} CC_BY_NC", "cc by nc " * 2000, "under the MİT license", "cc by"]
+    texts += [
+        f"cc by nc {LONG_TEXT} CC_BY_NC", "cc by nc " * 2000, "under the MİT license", "cc by"
+    ]
     rows = [*enumerate(texts, 100), *odd_rows(), (None, "cc by nc"), (None, "cc by nc")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(found.drop("labels", "score"), [sliding_scan(*row) for row in rows])

@@ -18,7 +18,9 @@ COPIES, NEAR_COPIES = range(500, 520), range(600, 620)
 
 def write_corpus(spark, folder, rows, good_ids) -> list[str]:
     sourced = [(i, text, ["web", "web", "books", None][(i or 0) % 4]) for i, text in rows]
-    docs = with_clashing_columns(small_table(spark, sourced, "doc_id long, text string, source string"))
+    docs = with_clashing_columns(
+        small_table(spark, sourced, "doc_id long, text string, source string")
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = small_table(spark, [(doc_id, 1) for doc_id in good_ids], "doc_id long, quality int")
     labels.write.parquet(str(folder / "labels.parquet"))

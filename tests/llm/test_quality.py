@@ -83,4 +83,6 @@ def test_only_texts_and_training_positives_decide_a_score(spark, sample_dir, tmp
     labels.withColumn("quality", scrambled).write.parquet(str(tmp_path / "labels.parquet"))
     texts = corpus.table(spark, sample_dir, "documents").select("doc_id", "text").repartition(5)
     texts.write.parquet(str(tmp_path / "documents.parquet"))
-    assert_same_rows(jobs.quality_scores(spark, str(tmp_path)), jobs.quality_scores(spark, sample_dir))
+    assert_same_rows(
+        jobs.quality_scores(spark, str(tmp_path)), jobs.quality_scores(spark, sample_dir)
+    )

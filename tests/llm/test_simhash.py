@@ -77,7 +77,9 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, radius, bucket_li
 
 def test_odd_rows(spark):
     found = near_duplicates(with_clashing_columns(documents(spark, odd_rows())))
-    assert_same_rows(found, [(i, signed(value), low) for i, value, low in expected_groups(odd_rows())])
+    assert_same_rows(
+        found, [(i, signed(value), low) for i, value, low in expected_groups(odd_rows())]
+    )
     assert near_duplicates(documents(spark, [])).collect() == []
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,9 @@ def token_store(
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
     bpe = ByteBpe.from_rank_file(spark, corpus.tokenizer_path(corpus.RANK_FILE, tokenizer_dir))
     return bpe.encode(corpus.table(spark, data_dir, "documents")).select(
@@ -103,17 +107,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and report the words that the mix takes of each document."""
+    """Mix the sources to their weights, and report the words taken of each document."""
     sizes = corpus.sized(corpus.table(spark, data_dir, "documents"))
     mixture = corpus.standard_mixture(sizes)
     epochs = mixture.draw(sizes).groupBy("document").agg(F.count_distinct("epoch").alias("times"))
     counted = sizes.select(F.struct("*").alias("document")).join(epochs, "document", "left")
-    report = join_on_key(counted.select("document.*", "times"), mixture.targets(spark), ["source"], "left")
+    targets = mixture.targets(spark)
+    report = join_on_key(counted.select("document.*", "times"), targets, ["source"], "left")
     taken = F.col("size") * F.coalesce("times", F.lit(0))
     return report.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For every document, the copy of its text that stays. ``output_dir`` keeps the state."""
     source = corpus.table_path(data_dir, "documents")
     job = StreamingDeduplicator(spark, source, output_dir or scratch_path(spark)).catch_up()
@@ -129,10 +136,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a model of the nine tenths that are not held out."""
     words = index_words(corpus.table(spark, data_dir, "documents"))
-    model = LanguageModel.train(words, lambda doc_id: ~corpus.held_out(doc_id, LANGUAGE_MODEL_FOLDS))
+    held_out = partial(corpus.held_out, folds=LANGUAGE_MODEL_FOLDS)
+    model = LanguageModel.train(words, learn_from=lambda doc_id: ~held_out(doc_id))
     return model.score(words).select(
         "doc_id",
-        corpus.held_out(F.col("doc_id"), LANGUAGE_MODEL_FOLDS).alias("held_out"),
+        held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),

@@ -80,6 +80,8 @@ NOTICES = (
     Template("cc-by-sa", "licensed under [CC BY-SA] 4.0"),
     Template("cc-by-nc", "licensed under a [Creative Commons Attribution-NonCommercial] 4.0"),
     Template("cc0", "[CC0 1.0] Universal Public Domain Dedication"),
-    Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the [public domain]"
+    ),
     Template("all-rights-reserved", "[All rights reserved]"),
 )

@@ -20,7 +20,8 @@ from wellbook.small_tables import small_table
 from wellbook.storage.workspace import materialize
 
 _POSTINGS = "word string, template int, offset int, length int, vote long, all_votes long"
-_TEMPLATES = "template int, label string, terms array<struct<word: string, is_key: boolean, idf: double>>"
+_TERM = "struct<word: string, is_key: boolean, idf: double>"
+_TEMPLATES = f"template int, label string, terms array<{_TERM}>"
 
 
 def scan_licenses(
@@ -34,7 +35,7 @@ def scan_licenses(
 
     The columns are ``doc_id``; ``n_words``; ``n_base``, the number of matches of ``base``
     templates; ``first_word`` and ``last_word``, their smallest and largest start, from 0;
-    ``base_labels`` and ``labels``, distinct, sorted and comma-joined; and the best match's ``score``.
+    ``base_labels`` and ``labels``, distinct, sorted and comma-joined; and the highest ``score``.
 
     A text without a match, which includes null and empty ones, has null starts, empty labels and
     score 0. Long texts are scanned whole, and overlapping matches all count. Rows with a null or
@@ -54,7 +55,9 @@ def scan_licenses(
         F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0).alias("words"),
     )
     used = F.array_intersect("words", F.lit(vocabulary)).alias("used")
-    profiles = materialize(worded.select("key", F.size("words").cast("long").alias("n_words"), used))
+    profiles = materialize(
+        worded.select("key", F.size("words").cast("long").alias("n_words"), used)
+    )
     idf = _inverse_frequencies(profiles, vocabulary)
     matches = _verified(_aligned(worded, templates, idf, indexed_words), templates, idf)
 
@@ -80,7 +83,8 @@ def scan_licenses(
 def _inverse_frequencies(profiles: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """A positive IDF for each licence word. The vocabulary bounds what is collected."""
     total = profiles.count()
-    holders = dict(profiles.select(F.explode("used").alias("word")).groupBy("word").count().collect())
+    uses = profiles.select(F.explode("used").alias("word"))
+    holders = dict(uses.groupBy("word").count().collect())
     return {word: math.log((total + 1) / (holders.get(word, 0) + 0.5)) for word in vocabulary}
 
 
@@ -104,7 +108,9 @@ def _aligned(
     def hit(word: Column, position: Column) -> Column:
         first = F.greatest(position - reach, F.lit(0))
         around = F.slice("words", first + 1, 2 * reach).alias("around")
-        found = F.struct(word.alias("word"), position.alias("position"), first.alias("first"), around)
+        found = F.struct(
+            word.alias("word"), position.alias("position"), first.alias("first"), around
+        )
         return F.when(word.isin(rare), found)
 
     hits = worded.select("key", F.inline(F.array_compact(F.transform("words", hit))))
@@ -118,7 +124,9 @@ def _aligned(
     return places.agg(F.bit_or("vote").alias("votes")).where("votes = all_votes")
 
 
-def _verified(places: DataFrame, templates: Sequence[Template], idf: Mapping[str, float]) -> DataFrame:
+def _verified(
+    places: DataFrame, templates: Sequence[Template], idf: Mapping[str, float]
+) -> DataFrame:
     """The places that hold all key phrases, with the template's ``label`` and a ``score``."""
     rows = [
         (number, template.label, [(word, is_key, idf[word]) for word, is_key in template.words()])
@@ -134,5 +142,6 @@ def _verified(places: DataFrame, templates: Sequence[Template], idf: Mapping[str
         places.join(F.broadcast(table), "template")
         .withColumn("absent", absent)
         .where(~F.exists("absent", lambda term: term.is_key))
-        .select("key", "template", "label", "start", (1 - weight("absent") / weight("terms")).alias("score"))
+        .withColumn("score", 1 - weight("absent") / weight("terms"))
+        .select("key", "template", "label", "start", "score")
     )

@@ -126,7 +126,9 @@ class Mixture:
             epochs, remainder = divmod(targets[name], size or 1)
             orders = [_permutation(blocks, f"{seed} {name} {epoch}") for epoch in range(epochs + 1)]
             target, remainder = float(targets[name]), float(remainder)
-            sources.append(SourcePlan(name, number, size, target, blocks, orders, epochs, remainder))
+            sources.append(
+                SourcePlan(name, number, size, target, blocks, orders, epochs, remainder)
+            )
         return cls(tuple(sources), seed)._with_ends(sized)
 
     def targets(self, spark: SparkSession) -> DataFrame:
@@ -134,9 +136,9 @@ class Mixture:
         return self._table(spark).select("source", "source_size", "target")
 
     def draw(self, documents: DataFrame, blocks_per_shard: int = 256) -> DataFrame:
-        """The mix: ``shard``, ``epoch`` and the whole row as ``document``, once for each time taken.
+        """The mix: ``shard``, ``epoch`` and the whole row as ``document``, once per time taken.
 
-        ``documents`` are those that were planned, with ``doc_id``, ``source`` and any other columns.
+        ``documents`` are the planned ones, with ``doc_id``, ``source`` and any other columns.
         Every shard is one partition, in shuffled order, ready to be written as one file.
         """
         shards = max(math.ceil(sum(source.quota for source in self.sources) / blocks_per_shard), 1)
@@ -186,7 +188,9 @@ class Mixture:
         sources = list(self.sources)
         for end in found:
             end_lot = end.lot + (2 * end.missing >= end.size)
-            sources[end.number] = replace(sources[end.number], end_position=end.position, end_lot=end_lot)
+            sources[end.number] = replace(
+                sources[end.number], end_position=end.position, end_lot=end_lot
+            )
         return replace(self, sources=tuple(sources))
 
     def _shard_of_draw(self, spark: SparkSession, shards: int) -> DataFrame:
@@ -203,7 +207,8 @@ class Mixture:
                 owner = np.full(len(numbers), shard, np.int32)
                 yield pa.record_batch({"number": numbers, "draw": draws, "shard": owner})
 
-        return materialize(spark.range(shards).mapInArrow(leaves, "number int, draw long, shard int"))
+        draws = spark.range(shards).mapInArrow(leaves, "number int, draw long, shard int")
+        return materialize(draws)
 
 
 def _permutation(blocks: int, seed: str) -> tuple[int, int]:

@@ -2,7 +2,7 @@
 
 With a share ``prior`` of positives among the unlabelled, the risk of calling negatives positive is
 that on the unlabelled less ``prior`` times that on the positives. That estimate is unbiased, but a
-flexible model can drive it below zero; the non-negative form (Kiryo et al., NeurIPS 2017) clamps it.
+flexible model can drive it below zero; the non-negative form (Kiryo et al., 2017) clamps it.
 """
 
 from __future__ import annotations

@@ -52,7 +52,7 @@ def text_features(text: Column | str = "text") -> Column:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted network, and the estimated share of good documents in the corpus it was fitted on."""
+    """A fitted network, and the estimated share of good documents in its corpus."""
 
     network: pu_learning.Network
     prior: float | None

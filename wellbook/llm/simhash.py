@@ -51,7 +51,7 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, radius: int = 2, bucket_limit: int = 1024
 ) -> DataFrame:
-    """Of each component of ``near_duplicates``, one row with the smallest id, with all its columns."""
+    """Of each component of ``near_duplicates``, one whole row, which has the smallest id."""
     groups = _groups(documents, shingle_words, radius, bucket_limit)
     followers = materialize(groups.where(F.col("key") != F.col("leader")).select("key"))
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))

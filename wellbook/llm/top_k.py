@@ -23,12 +23,12 @@ from wellbook.storage.workspace import materialize
 
 _QUERIES_PER_PRODUCT = 64
 
-# Integer products are exact in doubles below the first bound; ranges fit in a long below the second.
+# Scores are exact in doubles below the first bound, and ranges fit in a long below the second.
 _EXACT_IN_DOUBLE, _LARGEST_SCORE = 2**53, 2**61
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector or a component is null or not finite."""
+    """``floor(scale * x)`` of each component; null unless all of them are finite numbers."""
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -80,7 +80,8 @@ def top_k(
     ranges = queries.withColumns({"low": F.lit(-bound).cast("long"), "wanted": F.lit(k)})
     while span > 1:
         step = -(-span // bins)
-        counts = tiles.scan(ranges, candidates, partial(_top_bins, span=span, step=step), "low", "count")
+        histogram = partial(_top_bins, span=span, step=step)
+        counts = tiles.scan(ranges, candidates, histogram, "low", "count")
         ranges, span = materialize(_narrowed(ranges, counts)), step
 
     finalists = tiles.scan(ranges, candidates, _finalists, "vec_id", "score")
@@ -124,14 +125,17 @@ class _Tiles:
         offered = dealt(candidates, "shard", self.shards, "block", self.blocks)
         return asking.cogroup(offered).applyInArrow(tile, ", ".join(f"{n} long" for n in names))
 
-    def _scored(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    def _scored(
+        self, block: pa.Table, shard: pa.Table
+    ) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
         """Each query with the candidates, by ascending id, that reach its ``low``."""
         shard = shard.sort_by("vec_id")
         ids, offered = shard["vec_id"].to_numpy(), self._matrix(shard).T
         for first in range(0, len(block), _QUERIES_PER_PRODUCT):
             some = block.slice(first, _QUERIES_PER_PRODUCT)
             products = (self._matrix(some) @ offered).astype(np.int64)
-            for query, scores in zip(some.drop_columns("vector").to_pylist(), products, strict=True):
+            queries = some.drop_columns("vector").to_pylist()
+            for query, scores in zip(queries, products, strict=True):
                 takes_part = scores >= query["low"]
                 if self.exclude_own:
                     takes_part &= ids != query["vec_id"]
@@ -146,7 +150,7 @@ class _Tiles:
 
 
 def _top_bins(_: np.ndarray, scores: np.ndarray, low: int, wanted: int, span: int, step: int):
-    """A tile's histogram. Bins below its own ``wanted``-th score cannot matter, and are not sent."""
+    """A tile's histogram. Bins below its own ``wanted``-th score cannot matter and stay out."""
     counts = np.bincount((scores[scores < low + span] - low) // step)
     places = np.flatnonzero(counts)[::-1]
     places = places[np.cumsum(counts[places]) - counts[places] < wanted]

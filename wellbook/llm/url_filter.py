@@ -70,7 +70,9 @@ def mine_rules(
     """
     rows = labelled.where(F.isnotnull("blocked")).groupBy(whole_text("url").alias("url"))
     counts = rows.agg(F.count("*").alias("rows"), F.count_if("blocked").alias("blocks"))
-    urls = materialize(counts.select(_key("url"), url_tokens("url").alias("tokens"), "rows", "blocks"))
+    urls = materialize(
+        counts.select(_key("url"), url_tokens("url").alias("tokens"), "rows", "blocks")
+    )
     (total,) = urls.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()
     needed = max(min_support * total, min_count)
     if not 0 < needed <= total:
@@ -82,7 +84,9 @@ def mine_rules(
     predicts_block = found.where(F.col("consequent") == F.array(F.lit(_BLOCKED)))
     proposed = materialize(predicts_block.select(F.array_sort("antecedent").alias("tokens")))
     one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    shortened = proposed.select(F.col("tokens").alias("longer"), F.explode(one_less).alias("tokens"))
+    shortened = proposed.select(
+        F.col("tokens").alias("longer"), F.explode(one_less).alias("tokens")
+    )
     shortest = _without(proposed, shortened.join(proposed, "tokens", "semi"))
 
     tallies = _matches(urls, shortest, "key", "rows", "blocks").groupBy("tokens")
@@ -96,11 +100,11 @@ def mine_rules(
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule``, ``confidence``.
+    """Per ``page_id``: its ``host`` and ``path``, any listed ``rule``, and the ``verdict``.
 
     A listed rule fits its host and all subdomains if the path starts with its own. The longest one
     that fits decides; on a tie the longer host, then a block. Where none fits, a page is blocked if
-    it has all tokens of a mined rule, and the most confident of those is named.
+    it has all tokens of a mined rule; ``mined_rule`` and ``confidence`` are those of the surest.
 
     Each distinct URL is judged once, however long. A null URL or one without ``://`` has an empty
     host and path and is allowed. Rows with null or repeated ids are each returned, listed rules
@@ -174,7 +178,7 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     (depth,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
     parts = urls.select("key", url_host("url").alias("host"), url_path("url").alias("path"))
-    under = parts.select("key", "path", F.explode(F.array_distinct(F.array(*domains))).alias("domain"))
+    under = parts.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
     fits = under.join(rules, "domain").where(F.startswith("path", "prefix"))
     named = fits.withColumn("rule", F.concat("domain", "prefix"))
     order = [F.length("rule").desc(), F.length("domain").desc(), F.col("verdict") != BLOCK]
