@@ -29,7 +29,12 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, job: str, data_dir) -> None:
     """Same column names, types and rows as the job's statement gives."""
-    expected = connect(data_dir).sql(sql.statement(job))
+    assert_matches_statement(result, sql.statement(job), data_dir)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, data_dir) -> None:
+    """Same column names, types and rows as the statement gives."""
+    expected = connect(data_dir).sql(statement)
     types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert types == list(zip(expected.columns, map(str, expected.types), strict=True))
     assert_same_rows(rows_of(result), expected.fetchall())

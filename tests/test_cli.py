@@ -46,14 +46,18 @@ def test_publish_takes_rule_tables_and_accounts_for_every_file(spark, tmp_path,
     ]
     assert cli.main(["publish", str(tmp_path), str(tmp_path / "out"), *tables]) == cli.OK
     accounts = json.loads(capsys.readouterr().out)["fuentes"]
-    counts = [(each["name"], each["read"], each["in_scope"], each["duplicates"]) for each in accounts]
+    counts = [
+        (each["name"], each["read"], each["in_scope"], each["duplicates"]) for each in accounts
+    ]
     assert counts == [("a.csv", 2, 1, 0), ("b.csv", 2, 2, 1)]
     detail = read_table(tmp_path / "out", "07_raw_filtrado", "empresa_grupo", "periodo_informado")
     assert sorted(detail) == [("Beta", "202401"), ("Holding", " 2024-13")]
     assert "no company rules" not in caplog.text
 
 
-def test_republish_fetches_a_cached_source_only_on_request(spark, tiny_dir, tmp_path, capsys, caplog):
+def test_republish_fetches_a_cached_source_only_on_request(
+    spark, tiny_dir, tmp_path, capsys, caplog
+):
     def from_cache(*options: str) -> list[bool]:
         sources = [f"{name}={tiny_dir}/prod_{name}.parquet" for name in ("2024", "2025")]
         folders = [str(tmp_path / "out"), *sources, "--cache", str(tmp_path / "cache")]

@@ -110,9 +110,9 @@ def test_years_without_changes_pass_no_exchange(spark, spark_conf, registry, exp
     store = fact_store(spark, str(tmp_path))
     store.replace(registry.facts().where("anio IN (2025, 2026)"))
     store.upsert(store.read().where("anio = 2026").limit(1))
-    above, _, below = explain(store.read()).partition("anio=2025")
-    assert "Union" in above and "Exchange" not in above
-    assert "SortMergeJoin" in below and "anio=2025" not in below
+    top, *branches = re.split(r"\n[:+]- ", explain(store.read()))
+    years = {"Exchange" in branch: set(re.findall(r"anio=(\d+)", branch)) for branch in branches}
+    assert top.endswith("Union") and years == {False: {"2025"}, True: {"2026"}}
 
 
 @pytest.mark.parametrize("audit", [overlap.duplicates_removed, overlap.overlap_conflicts])

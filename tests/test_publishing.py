@@ -138,7 +138,9 @@ def test_a_delivery_without_company_or_water_publishes_all_nine_tables(spark, tm
     output = tmp_path / "output"
     report = publish_landing_folder(spark, str(tmp_path), str(output))
     assert len(report.manifest["tablas"]) == 9
-    assert read_table(output, "01_produccion_mensual", "empresa_grupo", "agua_m3") == [("Nan", "0.0")]
+    assert read_table(
+        output, "01_produccion_mensual", "empresa_grupo", "agua_m3"
+    ) == [("Nan", "0.0")]
     assert read_table(output, "07_raw_filtrado", "_position") == [("kept",)]
 
 
@@ -192,7 +194,9 @@ def test_the_manifest_matches_the_files_whatever_becomes_of_a_rerun(spark, tmp_p
     move = Files.move
 
     def stop_in_the_switch(files, source, destination):
-        (stop if destination == str(tmp_path / catalog.DETAIL.name) else move)(files, source, destination)
+        if destination == str(tmp_path / catalog.DETAIL.name):
+            stop()
+        move(files, source, destination)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Files, "move", stop_in_the_switch)

@@ -145,11 +145,15 @@ def test_any_source_can_be_reissued_where_candidates_are_kept(spark, tmp_path, m
         return builders.reports(spark, [{"source_rank": rank, "pozo_id": well} for well in wells])
 
     write_text, store = Files.write_text, ReissuableFacts(spark, str(tmp_path))
-    store.load(reports(1, "same", "withdrawn", "gone", None).union(reports(2, "withdrawn", "taken")))
+    store.load(
+        reports(1, "same", "withdrawn", "gone", None).union(reports(2, "withdrawn", "taken"))
+    )
     edition = reports(1, "same", "taken", None, "new")
 
     def fail_at_facts(files, path, text):
-        (fail_to_commit if path.startswith(store.facts.folder) else write_text)(files, path, text)
+        if path.startswith(store.facts.folder):
+            fail_to_commit()
+        write_text(files, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Files, "write_text", fail_at_facts)

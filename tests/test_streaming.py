@@ -127,7 +127,12 @@ def test_a_stream_goes_on_across_compactions_and_restarts(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "kind",
-    [wells.WellStateStream, wells.WaterAlertStream, wells.NewWellsStream, filing.FilingSessionStream],
+    [
+        wells.WellStateStream,
+        wells.WaterAlertStream,
+        wells.NewWellsStream,
+        filing.FilingSessionStream,
+    ],
 )
 def test_a_batch_of_one_well_reads_one_bucket_of_each_table(spark, tmp_path, monkeypatch, kind):
     def report(well: int, month: int) -> dict:
@@ -139,7 +144,9 @@ def test_a_batch_of_one_well_reads_one_bucket_of_each_table(spark, tmp_path, mon
 
     def spy(table, *arguments, **keywords):
         rows = read(table, *arguments, **keywords)
-        buckets.setdefault(table.folder, set()).update(re.findall(r"bucket=\d+", str(rows.inputFiles())))
+        buckets.setdefault(table.folder, set()).update(
+            re.findall(r"bucket=\d+", str(rows.inputFiles()))
+        )
         return rows
 
     builders.history(spark, [report(7, 1)]).write.mode("append").parquet(str(tmp_path / "inbox"))

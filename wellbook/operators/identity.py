@@ -31,12 +31,13 @@ def label_crosswalk(reports: DataFrame, filings: DataFrame) -> DataFrame:
     is_label = label.rlike("[0-9]") & label.rlike("[A-Za-z]")
     keys = computed_once(reports.select("row_ord", F.upper("pozo_id").alias("sigla"), "fecha"))
     dated = keys.withColumn("month", index_of(F.col("fecha")))
-    labelled = dated.where(is_label & F.col("fecha").isNotNull())
+    labelled = materialize(dated.where(is_label & F.col("fecha").isNotNull()))
 
     carriers = filings.select(clean_text(label).alias("sigla"), "month", "idpozo", "row_ord")
     questions = labelled.select("sigla", "month", F.lit(True).alias("asked"))
     timelines = (
-        carriers.unionByName(questions, allowMissingColumns=True)
+        carriers.join(questions.select("sigla").distinct(), "sigla", "semi")
+        .unionByName(questions, allowMissingColumns=True)
         .groupBy("sigla", "month")
         .agg(F.min_by("idpozo", "row_ord").alias("idpozo"), F.bool_or("asked").alias("asked"))
     )

@@ -20,7 +20,9 @@ from wellbook.settings import Scope, Settings
 ATTRIBUTES = ("cuenca", "yacimiento", "formacion", "tipo_recurso")
 
 
-def with_physical_well(reports: DataFrame, crosswalk: DataFrame, identities: DataFrame) -> DataFrame:
+def with_physical_well(
+    reports: DataFrame, crosswalk: DataFrame, identities: DataFrame
+) -> DataFrame:
     """The reports that have a well and a date, with the physical well as ``pozo``.
 
     Args:
@@ -57,9 +59,11 @@ def well_master(placed: DataFrame, scope: Scope) -> DataFrame:
     ballot = F.when(~is_unstated(F.col("value")), F.struct(-F.col("votes"), "value"))
     winners = [F.min(F.when(F.col("attribute") == name, ballot)).value for name in ATTRIBUTES]
     wells = votes.groupBy("pozo").agg(*winners).toDF("pozo", *ATTRIBUTES)
-    undescribed = F.isnull(F.coalesce("cuenca", "formacion", "tipo_recurso"))
-    in_play = F.isnotnull("cuenca") & in_scope(wells, scope)
-    return wells.withColumn("conservado", in_play | undescribed)
+    # In reports a null excuses a source from a test; here it means that the well fails it.
+    has_basin = F.isnotnull("cuenca")
+    has_rock = F.isnotnull(F.coalesce("formacion", "tipo_recurso"))
+    in_play = has_basin & has_rock & in_scope(wells, scope)
+    return wells.withColumn("conservado", in_play | ~(has_basin | has_rock))
 
 
 def reconciled_months(placed: DataFrame, master: DataFrame, settings: Settings) -> DataFrame:

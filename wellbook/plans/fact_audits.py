@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellbook.operators import quality, tables
+from wellbook.operators import quality, tables, undated
 from wellbook.plans.registry import EDITION, Registry
+from wellbook.publishing.catalog import DETAIL
+from wellbook.publishing.export import export_table
 from wellbook.settings import Settings
+from wellbook.storage.workspace import new_folder
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
@@ -45,3 +48,15 @@ def monthly_jumps(spark: SparkSession, data_dir: str, settings: Settings = EDITI
 def output_coverage(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """The fact rows and BOE that each published table loses to a null grouping column."""
     return quality.output_coverage(Registry(spark, data_dir, settings).facts())
+
+
+def undated_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+) -> DataFrame:
+    """Why each report has no date. Also publishes the detail table, with periods as filed."""
+    registry = Registry(spark, data_dir, settings).with_company_rules()
+    folder = output_dir or new_folder(spark, "published")
+    export_table(DETAIL, registry.facts(), folder, registry.settings)
+    headers = {name: rows.columns for name, rows in registry.harmonized().items()}
+    in_parts = [each.rank for each in registry.sources() if "periodo" not in headers[each.name]]
+    return undated.undated_reports(registry.reports_in_scope(), in_parts, registry.settings)

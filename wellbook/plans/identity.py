@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellbook.models import group_suggestions
 from wellbook.operators import companies, identity
-from wellbook.plans.registry import EDITION, Registry
+from wellbook.plans.registry import EDITION, SOURCE_NAMES, Registry
+from wellbook.publishing.stores import store_reconciliation
 from wellbook.settings import Settings
+from wellbook.storage.workspace import discarding_intermediates, new_folder
+
+# The source in which some operators file under a well's label instead of its number.
+_LABELLED_RANK = SOURCE_NAMES.index("prod_2025") + 1
 
 
 def label_crosswalk(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """The well number behind each report of 2025 that was filed under a label."""
     registry = Registry(spark, data_dir, settings)
-    labelled = next(source for source in registry.sources() if source.name == "prod_2025")
+    labelled = next(source for source in registry.sources() if source.rank == _LABELLED_RANK)
     return identity.label_crosswalk(registry.reports(labelled), registry.filings())
 
 
@@ -22,6 +28,23 @@ def well_identity(spark: SparkSession, data_dir: str, settings: Settings = EDITI
     return identity.well_identity(Registry(spark, data_dir, settings).history())
 
 
+def reconciled_production(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+) -> DataFrame:
+    """Store a well master and one row per physical well and month, and return those rows."""
+    registry = Registry(spark, data_dir, settings).with_company_rules()
+    with discarding_intermediates():
+        crosswalk = label_crosswalk(spark, data_dir, settings)
+        stored = store_reconciliation(
+            output_dir or new_folder(spark, "reconciled_production"),
+            registry.reports(),
+            crosswalk.withColumn("source_rank", F.lit(_LABELLED_RANK)),
+            identity.well_identity(registry.history()),
+            registry.settings,
+        )
+    return stored.read()
+
+
 def operator_name_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = EDITION
 ) -> DataFrame:

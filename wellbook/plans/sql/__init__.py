@@ -33,10 +33,15 @@ def job_names() -> list[str]:
 
 def statement(job: str) -> str:
     """A job's SQL as one self-contained query."""
-    body = re.sub(r"QUERY\((\w+)\)", lambda match: f"({statement(match[1])})", _read(job))
+    return expanded(_read(job))
+
+
+def expanded(text: str) -> str:
+    """SQL that is written like the files, as one self-contained query."""
+    body = re.sub(r"QUERY\((\w+)\)", lambda match: f"({statement(match[1])})", text)
     definitions: dict[str, str] = {}
     _gather(body, definitions)
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())
+    tables = ",\n".join(f"{name} AS (\n{rows})" for name, rows in definitions.items())
     query = f"WITH {tables}\nSELECT * FROM (\n{body})" if tables else body
     for shorthand, expansion in _SHORTHANDS.items():
         query = re.sub(shorthand, expansion, query)

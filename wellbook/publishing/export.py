@@ -66,7 +66,7 @@ class RunReport:
 def export_table(
     table: PublishedTable, facts: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> TableOutcome:
-    """Publish one table in place of its earlier edition. Any manifest in ``folder`` is withdrawn."""
+    """Publish one table in place of its earlier edition. Any manifest is withdrawn."""
     with new_edition(facts.sparkSession, folder) as edition:
         outcome = _write(table, facts, edition.staging, settings)
         edition.switch([table.name])
@@ -155,7 +155,7 @@ def audit_export(
 
 
 def published_by_source(spark: SparkSession, report: RunReport) -> DataFrame:
-    """Each source's account, beside its rows, groups and BOE in the detail table as it now stands."""
+    """Each source's account, beside its rows, groups and BOE in the published detail table."""
     (schema,) = (outcome.schema for outcome in report.tables if outcome.name == DETAIL.name)
     detail = read_csv_table(spark, report.folder, DETAIL.name, schema)
     published = detail.groupBy("source_rank").agg(
@@ -163,22 +163,25 @@ def published_by_source(spark: SparkSession, report: RunReport) -> DataFrame:
         F.count_distinct("empresa_grupo").alias("empresas"),
         total("boe").alias("boe"),
     )
-    accounts = small_table(
-        spark,
-        [
-            (each.rank, "cache" if each.from_cache else "fuente", each.read, each.in_scope, each.duplicates)
-            for each in report.sources
-        ],
-        "source_rank int, origen string, filas_leidas bigint, filas_en_alcance bigint, duplicados bigint",
-    )
+    origins = {True: "cache", False: "fuente"}
+    rows = [
+        (each.rank, origins[each.from_cache], each.read, each.in_scope, each.duplicates)
+        for each in report.sources
+    ]
+    counts = "filas_leidas bigint, filas_en_alcance bigint, duplicados bigint"
+    accounts = small_table(spark, rows, f"source_rank int, origen string, {counts}")
     return accounts.join(published, "source_rank", "left").fillna(0)
 
 
-def _write(table: PublishedTable, facts: DataFrame, folder: str, settings: Settings) -> TableOutcome:
+def _write(
+    table: PublishedTable, facts: DataFrame, folder: str, settings: Settings
+) -> TableOutcome:
     """Build one table and write it as CSV, measuring the rows on their way to the files."""
     rows = table.sorted_rows(facts, settings)
     written = Observation()
-    files = write_csv_table(rows.observe(written, *_measures(table, rows.schema)), folder, table.name)
+    files = write_csv_table(
+        rows.observe(written, *_measures(table, rows.schema)), folder, table.name
+    )
     measured = written.get
     log.info("Wrote %s: %d rows", table.name, measured["filas"])
     return TableOutcome(table.name, measured["filas"], measured["control"], rows.schema, files)

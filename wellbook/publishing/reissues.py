@@ -58,7 +58,7 @@ class ReissuableFacts:
 
     @discarding_intermediates()
     def replace_source(self, reissue: DataFrame, rank: int) -> dict[str, int]:
-        """Make normalised reports the whole of source ``rank``; count the touched keys by change."""
+        """Make normalised reports the whole of source ``rank``; count touched keys by change."""
         before, stored = self.facts.read(), self._candidates.read()
         edition = self._best_per_source(reissue.withColumn("source_rank", F.lit(rank)))
         old = union_reports([stored.where(F.col("source_rank") == rank), edition.limit(0)])
@@ -87,7 +87,7 @@ class ReissuableFacts:
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per well and date of either fact table, its rows ``antes`` and ``despues``, and the ``cambio``.
+    """Per well and date of either table, its rows ``antes`` and ``despues``, and the ``cambio``.
 
     Besides appearing and vanishing, a row can be displaced by a better source, restored from a
     worse one, or replaced by another row of its own source.

@@ -41,7 +41,7 @@ _COMPACTION_SHARE = 0.1
 
 
 class Buckets(NamedTuple):
-    """Partitions by a hash of one key ``column``. A table keeps the ``count`` of its first write."""
+    """Partitions by a hash of a key ``column``. A table keeps the ``count`` of its first write."""
 
     column: str
     count: int

@@ -93,7 +93,7 @@ class LandingStream(StreamJob):
         self.file_states.upsert(files.drop("source_rank").coalesce(1), batch_id)
 
     def _take(self, batch_id: int) -> tuple[list[str], list[str]]:
-        """The names that this batch loads, and those that wait for pieces. Only new ones are opened."""
+        """The new names that this batch loads, and those that still wait for pieces."""
         files = Files(self.spark)
 
         def table_of(names: list[str]) -> DataFrame:

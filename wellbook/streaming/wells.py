@@ -219,8 +219,9 @@ class NewWellsStream(StreamJob):
 
         moved = self._wells.changes_since(batch_id - 1)
         left = known.join(moved, "idpozo", "semi")
-        shifts, key = materialize(self._tally(moved, +1).union(self._tally(left, -1))), self.output.key
-        old = self.output.read(batch_id - 1, self.output.buckets_of(shifts)).join(shifts, key, "semi")
+        shifts = materialize(self._tally(moved, +1).union(self._tally(left, -1)))
+        key = self.output.key
+        old = _among(self.output.read(batch_id - 1, self.output.buckets_of(shifts)), shifts, *key)
         counts = old.union(shifts).groupBy(*key).agg(F.sum("pozos_nuevos").alias("pozos_nuevos"))
         self.output.revise(old, counts.where(F.col("pozos_nuevos") > 0), batch_id)
 
