@@ -119,6 +119,7 @@ def test_years_without_changes_pass_no_exchange(spark, spark_conf, registry, exp
 def test_the_copies_of_a_hot_report_are_joined_by_several_tasks(spark, spark_conf, capsys, audit):
     """Made-up reports, a third of them copies of one, with Spark's size limits scaled to match."""
     spark_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     spark_conf("spark.sql.shuffle.partitions", 32)
     spark_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     spark_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")

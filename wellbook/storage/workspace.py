@@ -24,14 +24,14 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may do without one; it gets a temporary folder of its own.
+    Only a local session may do without one; it gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise WellbookError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -88,5 +88,5 @@ def discarding_intermediates() -> Iterator[None]:
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="wellbook-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="wellbook-", ignore_cleanup_errors=True)
