@@ -15,6 +15,7 @@ from tests.llm.helpers import (
     with_clashing_columns,
 )
 from wellbook.llm import jobs, statements
+from wellbook.llm.__main__ import main
 from wellbook.llm.license_templates import NOTICES, PHRASES, WORD, Template
 from wellbook.llm.licenses import scan_licenses
 
@@ -74,3 +75,9 @@ def test_the_job_matches_sql(spark, sample_dir):
     assert_same_rows([row[:6] for row in found], sql_rows(sample_dir, statements.LICENSE_PHRASES))
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in found)
     assert {"gpl-3", "all-rights-reserved"} <= {row.labels for row in found}
+
+
+def test_the_command_line_saves_a_report(spark, tiny_dir, tmp_path):
+    main(["license_scan", tiny_dir, str(tmp_path / "report")])
+    saved = spark.read.parquet(str(tmp_path / "report"))
+    assert_same_rows(saved, jobs.license_scan(spark, tiny_dir))

@@ -88,3 +88,4 @@ def test_the_job_on_the_sample(spark, sample_dir):
     weights = np.arange(len(sources)) % 3 + 1
     assert sources.target.tolist() == pytest.approx(found["size"].sum() * weights / weights.sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
+    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.02)

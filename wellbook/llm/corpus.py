@@ -42,8 +42,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def held_out(doc_id: Column, folds: int) -> Column:
-    """Whether a document is in the one of ``folds`` that models do not learn from."""
-    return F.crc32(doc_id.cast("string")) % folds == 0
+    """Whether an id is in the one of ``folds`` that models do not learn from; null is not."""
+    return (F.crc32(doc_id.cast("string")) % folds).eqNullSafe(0)
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ equally large and mixed like the whole. A shard then only needs shuffling by its
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellbook.errors import WellbookError
@@ -29,10 +30,14 @@ from wellbook.storage.workspace import materialize
 MAX_SOURCES = 100_000
 
 _BLOCKS_PER_SEGMENT = 4096
+
+# When the next document would overshoot a target, this many after it may fill the gap instead.
+_FILLERS = 32
+
 _SOURCES = (
     "source string, number int, source_size long, target double, blocks long, "
     "permutations array<struct<factor: long, shift: long>>, epochs int, remainder double, "
-    "end_position long, end_lot long"
+    "end_position long, end_lot long, last_lots array<long>"
 )
 
 
@@ -41,7 +46,8 @@ class SourcePlan:
     """What the mix takes of one source.
 
     That is ``epochs`` passes over all its blocks and about ``remainder`` words of one more, which
-    ends before the document with lot ``end_lot`` in the block at ``end_position``.
+    ends before the document with lot ``end_lot`` in the block at ``end_position``. Of the rest of
+    that block, only the documents with the ``last_lots`` are taken.
     """
 
     source: str | None
@@ -54,6 +60,7 @@ class SourcePlan:
     remainder: float
     end_position: int = -1
     end_lot: int = 0
+    last_lots: tuple[int, ...] = ()
 
     @property
     def quota(self) -> int:
@@ -145,7 +152,8 @@ class Mixture:
         epoch = F.explode(F.sequence(F.lit(0), "epochs")).alias("epoch")
         passes = self._planned(documents, F.struct("*").alias("document")).select("*", epoch)
         position, end = _position("epoch"), F.col("end_position")
-        before_end = (position < end) | (position == end) & (F.col("lot") < F.col("end_lot"))
+        is_chosen = (F.col("lot") < F.col("end_lot")) | F.array_contains("last_lots", F.col("lot"))
+        before_end = (position < end) | (position == end) & is_chosen
         drawn = passes.where((F.col("epoch") < F.col("epochs")) | before_end).withColumn(
             "draw", F.col("epoch") * F.col("blocks") + position
         )
@@ -181,16 +189,17 @@ class Mixture:
             inside = rows.join(F.broadcast(known), ["number", *path])
             path.append(level)
             cells = inside.groupBy("number", *path, "missing").agg(F.sum("size").alias("size"))
-            running = F.sum("size").over(Window.partitionBy("number").orderBy(level))
-            left = cells.withColumn("missing", F.col("missing") - (running - F.col("size")))
-            found = left.where("0 < missing and missing <= size").collect()
+            in_order = Window.partitionBy("number").orderBy(level)
+            before = F.sum("size").over(in_order) - F.col("size")
+            left = cells.withColumn("missing", F.col("missing") - before).where("missing <= size")
+            ranked = left.withColumn("later", F.row_number().over(in_order) - 1)
+            found = ranked.where(F.col("later") <= (_FILLERS if level == "lot" else 0)).collect()
 
         sources = list(self.sources)
-        for end in found:
-            end_lot = end.lot + (2 * end.missing >= end.size)
-            sources[end.number] = replace(
-                sources[end.number], end_position=end.position, end_lot=end_lot
-            )
+        for number, group in itertools.groupby(sorted(found), lambda row: row.number):
+            first, *_ = candidates = list(group)
+            end = {"end_position": first.position, "end_lot": first.lot}
+            sources[number] = replace(sources[number], last_lots=_closest_fill(candidates), **end)
         return replace(self, sources=tuple(sources))
 
     def _shard_of_draw(self, spark: SparkSession, shards: int) -> DataFrame:
@@ -211,6 +220,17 @@ class Mixture:
         return materialize(draws)
 
 
+def _closest_fill(candidates: Sequence[Row]) -> tuple[int, ...]:
+    """The lots that come nearest to what is missing before the first: it, or those that fit."""
+    first, lots = candidates[0], []
+    gap = first.missing
+    for candidate in candidates:
+        if candidate.size <= gap:
+            lots.append(candidate.lot)
+            gap -= candidate.size
+    return (first.lot,) if first.size - first.missing < gap else tuple(lots)
+
+
 def _permutation(blocks: int, seed: str) -> tuple[int, int]:
     """The factor and shift of a random affine bijection on ``range(blocks)``."""
     generator = random.Random(seed)

@@ -89,7 +89,7 @@ class QualityClassifier:
                 return cls(pu_learning.Network.undecided(FEATURE_COUNT), None)
             prior = pu_learning.estimate_prior(positive_counts, counts)
             # Too high a prior lets bad text pass, whereas too low a one only tempers good scores.
-            cautious = prior / (1 + positive_counts.sum() ** -0.5)
+            cautious = prior * max(1 - (positive_counts.sum() + 1) ** -0.5, 0.5)
             return cls(_network(corpus, cautious, max_examples), prior)
 
     def score(self, features: Column | str = "features") -> Column:
@@ -124,15 +124,12 @@ def _network(corpus: DataFrame, prior: float, max_examples: int) -> pu_learning.
 
 
 def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:
-    """The features of the ``limit`` rows with the lowest hash, out of ``count``."""
+    """The features of at most ``limit`` of the ``count`` rows: those with the lowest hash."""
     lot = F.xxhash64("doc_id", "features")
     # Thinning first keeps each of many partitions from sending `limit` rows of its own. It leaves
-    # too few only if many rows are repeats of one.
+    # nothing only if the rows are repeats of a very few.
     likely = rows.where(lot / 2.0**64 + 0.5 <= (1.1 * limit + 100) / count)
-    for candidates in (likely, rows):
-        chosen = candidates.orderBy(lot).limit(limit).select("features").collect()
-        if len(chosen) == min(limit, count):
-            break
+    chosen = likely.orderBy(lot).take(limit) or rows.distinct().orderBy(lot).take(limit)
     return np.array([row.features for row in chosen])
 
 
