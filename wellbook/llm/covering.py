@@ -72,19 +72,16 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_limit: int = 102
 
 def _in_tables(rows: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
     """Each fingerprint's bucket under every mask that refines the one it has."""
-    refinements = [
-        (mask, _signed(finer))
-        for mask in masks
-        for finer in covering_masks(radius, mask % 2**BITS)
-    ]
-    finer = small_table(rows.sparkSession, refinements, "mask long, finer long")
-    entries = rows.join(F.broadcast(finer), "mask").select(
-        "fingerprint",
-        F.col("finer").alias("mask"),
-        F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bucket"),
-    )
-    reached_twice = len({finer for _, finer in refinements}) < len(refinements)
-    return entries.distinct() if reached_twice else entries
+    finer = {mask: list(map(_signed, covering_masks(radius, mask % 2**BITS))) for mask in masks}
+    if len(finer) == 1:
+        rows = rows.withColumn("finer", F.lit(*finer.values()).cast("array<long>"))
+    else:
+        table = small_table(rows.sparkSession, finer.items(), "mask long, finer array<long>")
+        rows = rows.join(F.broadcast(table), "mask")
+    entries = rows.select("fingerprint", F.explode("finer").alias("mask"))
+    entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    reached = list(itertools.chain.from_iterable(finer.values()))
+    return entries.distinct() if len(set(reached)) < len(reached) else entries
 
 
 def _signed(mask: int) -> int:
