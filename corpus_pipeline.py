@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellbook.llm import corpus
 from wellbook.llm.bpe import ByteBpe
@@ -63,9 +64,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and packed ``ids`` for every row, repeats and null ids included.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids. The ids are decoded again, and ``decoded_sha256`` lets a
+    consumer verify them against the digest of the original text.
     """
-    return ByteBpe.from_rank_file(spark, corpus.tokenizer_path(corpus.RANK_FILE)).encode(docs)
+    bpe = ByteBpe.from_rank_file(spark, corpus.tokenizer_path(corpus.RANK_FILE))
+    return bpe.encode(docs).withColumn("decoded_sha256", F.sha2(bpe.decode("ids"), 256))
 
 
 STAGES = [
