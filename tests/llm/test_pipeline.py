@@ -68,6 +68,8 @@ def test_the_mix_follows_the_weights_and_all_of_it_is_encoded(spark, finished):
     bpe = ByteBpe.from_rank_file(spark, corpus.tokenizer_path(corpus.RANK_FILE))
     decoded = encoded.select("doc_id", bpe.decode("ids").cast("string"))
     assert_same_rows(decoded, mixed.select("doc_id", "text").fillna(""))
+    digests = mixed.selectExpr("doc_id", "sha2(coalesce(text, ''), 256)")
+    assert_same_rows(encoded.select("doc_id", "decoded_sha256"), digests)
 
 
 def test_a_second_run_resumes_after_the_finished_stages(spark, finished):
