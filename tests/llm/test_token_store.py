@@ -26,7 +26,7 @@ TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = TOKENIZERS / "byte_bpe_50k.json"
 PLAIN = Tokenizer.from_file(str(BYTE_LEVEL))
 CACHING = CachingTokenizer(BYTE_LEVEL.read_text("utf-8"), cache_words=50)
-FRAGMENTS = [" ", "  ", "\n", "a", "the", "'s", "é", "1", "\u00a0", "\u2003", "<|endoftext|>", "<"]
+FRAGMENTS = [*" \n\n.,!aé1<\u00a0\u2003", "  ", "the", "'s", "<|endoftext|>"]
 
 
 def expected_documents(rows) -> list[tuple]:
@@ -51,7 +51,9 @@ def test_planes_round_trip(values, unit):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_the_cache_never_changes_an_encoding(texts):
     expected = [PLAIN.encode(text, add_special_tokens=False).ids for text in texts]
     assert encode_all(CACHING, texts) == expected

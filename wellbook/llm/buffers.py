@@ -61,5 +61,5 @@ def text_blocks(
         edges = np.unique([0, *np.searchsorted(offsets, marks), len(batch)])
         for first, end in itertools.pairwise(edges):
             yield batch[first:end]
-    # Spark keeps idle workers alive, and Arrow would otherwise hold on to their peak memory.
-    pa.default_memory_pool().release_unused()
+            # Arrow would otherwise hold on to every block's peak memory, also in idle workers.
+            pa.default_memory_pool().release_unused()

@@ -43,6 +43,10 @@ from wellbook.storage.files import Files, join, literal
 from wellbook.storage.workspace import discarding_intermediates, materialize
 
 _MANIFEST = "manifest.json"
+
+# Encoding needs about ten times a text's size, beside the tokenizer and its cache.
+_TEXT_BYTES_AT_ONCE = 9 << 20
+
 _SPAN = {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()}
 _DOCUMENTS = pa.schema(_SPAN | {"ids": pa.binary()})
 _INDEX = pa.schema(
@@ -153,7 +157,7 @@ def _token_runs(batches: Iterable[pa.RecordBatch], definition, end_id: int) -> I
     """Per block of documents, their ids and their spans, counted from the start of the file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, position = None, 0
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
         tokenizer = tokenizer or CachingTokenizer(definition.value)
         ids, offsets = tokenizer.encode(block["text"])
         spans = []

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import json
+from collections.abc import Container
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +16,19 @@ from wellbook.llm.buffers import TOKEN_ID, cut, offsets_of, pack, splice, unpack
 
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_SEPARATORS, _MARKS = " \n", ".,;:!?"
 _WORDS_PER_CALL = 256
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level BPE never merges across a space that stands before a word, so texts are cut there
-    and only unseen words go to the library. Any other kind of tokenizer gets the whole texts.
+    A byte-level BPE never merges the last white space before a word with what precedes it, nor a
+    letter with a punctuation mark. Texts are cut at those places, and only unseen words go to the
+    library. Any other kind of tokenizer gets the whole texts.
 
     Args:
-        definition: The content of the tokenizer's JSON file. Its truncation and padding are ignored.
+        definition: The tokenizer's JSON text. Its truncation and padding are ignored.
         cache_words: The cache is emptied when it outgrows this many words.
     """
 
@@ -40,12 +44,11 @@ class CachingTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._begins_word = np.ones(256, bool)
-        self._begins_word[list(_SPACE_LEADS)] = False
+        self._word_leads = set(range(256)) - set(_SPACE_LEADS)
         for token in config["added_tokens"]:
             spelling = token["content"].encode()
             self._token_bytes[token["id"]] = len(spelling)
-            self._begins_word[spelling[0]] = False
+            self._word_leads.discard(spelling[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit each text's."""
@@ -53,7 +56,10 @@ class CachingTokenizer:
             encoded = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         data, offsets = unpack(texts)
-        words = cut(data, offsets, self._word_starts(data, offsets))
+        starts = self._word_starts(data, offsets)
+        after_letter = _is_among(data[:-1], ascii_letters.encode())
+        starts[1:] |= after_letter & _is_among(data[1:], _MARKS.encode())
+        words = cut(data, offsets, starts)
         coded = words.values.dictionary_encode()
         ids = splice(self._look_up(coded.dictionary), coded.indices, words.offsets.to_numpy())
         data, offsets = unpack(ids)
@@ -64,10 +70,10 @@ class CachingTokenizer:
         return np.array(encoding.ids, TOKEN_ID)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Marks each space that a word follows within its own text."""
-        follows = np.append(self._begins_word[data], False)
+        """Marks each separator that a word follows within its own text."""
+        follows = np.append(_is_among(data, self._word_leads), False)
         follows[offsets] = False
-        return (data == ord(" ")) & follows[1:]
+        return _is_among(data, _SEPARATORS.encode()) & follows[1:]
 
     def _look_up(self, words: pa.Array) -> pa.BinaryArray:
         """The packed ids of each of some distinct words."""
@@ -94,9 +100,14 @@ class CachingTokenizer:
         return pack(ids, first_ids * TOKEN_ID.itemsize)
 
 
+def _is_among(data: np.ndarray, wanted: Container[int]) -> np.ndarray:
+    table = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def _is_plain_byte_level(config: dict) -> bool:
     """Whether a word's ids are independent of the words around it and spell exactly its bytes."""
-    splitter, model = config["pre_tokenizer"] or {}, config["model"]
+    splitter, model, added = config["pre_tokenizer"] or {}, config["model"], config["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -104,5 +115,6 @@ def _is_plain_byte_level(config: dict) -> bool:
         and not config["normalizer"]
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in config["added_tokens"])
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(set(token["content"]) & set(_SEPARATORS + _MARKS) for token in added)
     )
