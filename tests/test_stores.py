@@ -1,5 +1,6 @@
 """Stored tables: upserts, stopped writers, compaction, refreshes and the shared workspace."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -46,6 +47,11 @@ def test_upserts_and_deletes_across_compactions(spark, tmp_path):
     superseded = [path.rpartition("version=")[2] for path in table.superseded_folders()]
     assert sorted(superseded) == ["0/year=1", "1/year=1", "2/year=1"]
 
+    for path in table.superseded_folders():
+        shutil.rmtree(path)
+    assert_same_rows(table.read(), expected)
+    assert table.changes_since(1) is None
+
 
 def test_a_partition_that_is_emptied_stays_empty_after_its_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"], partition_by="year", compact_after=1)

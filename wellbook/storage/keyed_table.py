@@ -127,6 +127,10 @@ class KeyedTable:
         if not later or len(later) != writes[0].version - version:
             return None
         pieces = [_Piece(write, name) for write in later for name in self._marker(write)["holds"]]
+        live = self._live_pieces(writes)
+        compacted = (piece for piece in pieces if piece not in live[piece.partition])
+        if not all(self._files.exists(piece.path) for piece in compacted):
+            return None
         return self._scan(pieces, self._schema(later).add(CHANGE, "string"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
