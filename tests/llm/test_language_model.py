@@ -11,7 +11,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, odd_rows, read_rows, with_clashing_columns, words_of
 from wellbook.llm import jobs
-from wellbook.llm.gru import END, Gru
+from wellbook.llm.class_softmax import END
+from wellbook.llm.gru import Gru
 from wellbook.llm.language_model import LanguageModel, Training, index_words
 
 CLASS_EDGES = [0, 1, 2, 4, 7]
@@ -43,9 +44,11 @@ def test_the_gradient_matches_finite_differences(network):
     def loss(weights):
         return -network.with_weights(weights).log_probabilities(STREAM, 20, 1).sum()
 
-    gradient, _ = network.gradient(np.roll(STREAM, 1)[:, None], STREAM[:, None], np.zeros((3, 1)))
+    gradient, _ = network.gradient(np.roll(STREAM, 1)[:, None], STREAM[:, None], np.zeros((1, 3)))
     steps = 1e-6 * np.eye(len(gradient))
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
+    slopes = [
+        (loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps
+    ]
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
@@ -55,7 +58,9 @@ def test_windows_and_lanes_change_no_probability(network, window, lanes):
     assert network.log_probabilities(STREAM, window, lanes) == pytest.approx(np.concatenate(alone))
 
 
-def test_the_next_token_has_a_proper_distribution(network):
+@pytest.mark.parametrize("scale", [1, 100])
+def test_the_next_token_has_a_proper_distribution(network, scale):
+    network = network.with_weights(scale * network.weights)
     logs = [network.log_probabilities(np.array([5, 2, token, END]), 2, 1)[2] for token in range(7)]
     assert np.exp(logs).sum() == pytest.approx(1)
 

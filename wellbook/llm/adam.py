@@ -23,9 +23,10 @@ def weight_count(shapes: Shapes) -> int:
 
 def named_views(flat: np.ndarray, shapes: Shapes) -> SimpleNamespace:
     """Arrays of the given names and shapes that share the memory of ``flat``."""
-    parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-    named = zip(shapes, parts, strict=True)
-    return SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in named})
+    views = {}
+    for name, shape in shapes.items():
+        views[name], flat = flat[: math.prod(shape)].reshape(shape), flat[math.prod(shape) :]
+    return SimpleNamespace(**views)
 
 
 class Adam:

@@ -1,58 +1,43 @@
 """A gated recurrent network (Cho et al., 2014) that predicts the next token through its class.
 
-P(token) is P(class) times P(token | class) (Goodman, 2001), so a step normalises over the classes
-and over one class's tokens, not over the vocabulary. A stream of documents is read in parallel
-lanes, a window of steps at a time. The state passes from window to window and is reset only after
-the end token; gradients stop at a window's start.
+A stream of documents is read in parallel lanes, a window of steps at a time. The state passes from
+window to window and is reset only after the end token; gradients stop at a window's start.
 
-Within a window, arrays are laid out as (step, feature, lane).
+Arrays end in (lane, feature). Where one has an axis of three before those, it runs over the update
+gate, the reset gate and the proposed state.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 
 from wellbook.llm.adam import Adam, Shapes, named_views, weight_count
+from wellbook.llm.class_softmax import END, RARE, ClassSoftmax, unigram_bias, unit_count
 
-END = 0
 _PADDING = -1
 
 # A lane is at least this many windows long, so that short streams still give many updates.
 _MIN_WINDOWS = 32
 
-# Exponentials of logits within this bound neither overflow nor vanish in single precision.
-_SAFE_LOGIT = 60
-
 
 class _Trace(NamedTuple):
     """What the backward pass needs from the forward pass over a window."""
 
-    embedded: np.ndarray
-    carried: np.ndarray
+    restarts: list[list[int]]
     previous: np.ndarray
     gates: np.ndarray
     proposals: np.ndarray
 
 
-class _Softmax(NamedTuple):
-    """A choice among some output ``units``, made at some ``rows`` of a window's features."""
-
-    rows: slice
-    units: slice
-    odds: np.ndarray
-    totals: np.ndarray
-    chosen: np.ndarray
-
-
 class Gru:
     """The network's weights, in one flat vector.
 
     Args:
-        class_edges: Class ``c`` holds the token ids from ``class_edges[c]`` up to the next edge.
+        class_edges: The classes of the tokens; see ``class_softmax``.
         hidden: The size of the state and of a token's embedding.
         weights: The flat weights, which are used in place; by default, zeros.
     """
@@ -62,18 +47,18 @@ class Gru:
         tokens, classes = class_edges[-1], len(class_edges) - 1
         self._shapes: Shapes = {
             "embedding": (tokens, hidden),
-            "input": (3 * hidden, hidden),
-            "recurrent": (3 * hidden, hidden),
-            "bias": (3 * hidden, 1),
-            # One output unit per token, and then one per class.
-            "output": (tokens + classes, hidden),
-            "output_bias": (tokens + classes, 1),
+            "input": (3, hidden, hidden),
+            "recurrent": (3, hidden, hidden),
+            "bias": (3, 1, hidden),
+            "output": (unit_count(class_edges), hidden),
+            "output_bias": (unit_count(class_edges), 1),
         }
         size = weight_count(self._shapes)
         self.weights = np.zeros(size, np.float32) if weights is None else weights
         self._w = named_views(self.weights, self._shapes)
         # The extra last entry sorts padding behind every class.
-        self._class_of = np.repeat(np.arange(classes + 1, dtype=np.uint16), [*np.diff(class_edges), 1])
+        class_sizes = [*np.diff(class_edges), 1]
+        self._class_of = np.repeat(np.arange(classes + 1, dtype=np.uint16), class_sizes)
 
     def __reduce__(self):
         return type(self), (self.class_edges, self.hidden, self.weights)
@@ -88,32 +73,30 @@ class Gru:
         for matrix in (w.embedding, w.input, w.recurrent):
             matrix[:] = generator.normal(0, self.hidden**-0.5, matrix.shape)
         # Update gates from open to nearly shut give the state short and long memories.
-        w.bias[: self.hidden, 0] = np.linspace(-2, 4, self.hidden)
-        class_counts = np.add.reduceat(counts, self.class_edges[:-1])
-        w.output_bias[:, 0] = np.log(np.append(counts, class_counts) / counts.sum())
+        w.bias[0] = np.linspace(-2, 4, self.hidden)
+        w.output_bias[:, 0] = unigram_bias(self.class_edges, counts)
 
     def train(self, stream: np.ndarray, optimizer: Adam, window: int, lanes: int) -> None:
         """One pass over a stream that ends with ``END``, with an update after every window."""
         lanes = min(lanes, len(stream) // (_MIN_WINDOWS * window) + 1)
         edges = np.linspace(0, len(stream), lanes + 1).astype(np.int64)
-        state = np.zeros((self.hidden, lanes), self.weights.dtype)
-        for _, inputs, targets in _windows(stream, edges, window):
-            gradient, state = self.gradient(inputs, targets, state[:, : inputs.shape[1]])
+        state = np.zeros((lanes, self.hidden), self.weights.dtype)
+        for _, inputs, targets in _windows(stream, edges, lambda _: window):
+            gradient, state = self.gradient(inputs, targets, state[: inputs.shape[1]])
             optimizer.step(gradient / (lanes * window))
 
     def log_probabilities(self, stream: np.ndarray, window: int, lanes: int) -> np.ndarray:
         """The natural log-probability of each token, given all of its document before it."""
         starts = np.append(0, np.flatnonzero(stream == END) + 1)
         edges = np.unique(starts[np.searchsorted(starts, np.linspace(0, len(stream), lanes + 1))])
-        state = np.zeros((self.hidden, len(edges) - 1), self.weights.dtype)
+        state = np.zeros((len(edges) - 1, self.hidden), self.weights.dtype)
         result = np.empty(len(stream), self.weights.dtype)
-        for positions, inputs, targets in _windows(stream, edges, window):
-            states, _ = self._unroll(inputs, state[:, : inputs.shape[1]])
-            order, features, tokens = self._by_class(states, targets)
-            logs = np.zeros(len(order), result.dtype)
-            for rows, _, odds, totals, chosen in self._softmaxes(features, tokens):
-                logs[rows] += np.log(odds.take(chosen)) - np.log(totals)
-            result[positions.ravel()[order]] = logs
+        # Without gradients, windows can lengthen as lanes end, and so stay equally large.
+        windows = _windows(stream, edges, lambda left: window * lanes // left)
+        for positions, inputs, targets in windows:
+            states, _ = self._unroll(inputs, state[: inputs.shape[1]])
+            order, predictions = self._predict(states, targets)
+            result[positions.take(order)] = predictions.log_probabilities()
             state = states[-1]
         return result
 
@@ -124,118 +107,116 @@ class Gru:
         flat = np.zeros_like(self.weights)
         slopes = named_views(flat, self._shapes)
         states, trace = self._unroll(inputs, state)
-        order, features, tokens = self._by_class(states, targets)
-        d_features = np.zeros_like(features)
-        ones = np.ones(len(features), flat.dtype)
-        for rows, units, errors, totals, chosen in self._softmaxes(features, tokens):
-            errors *= 1 / totals
-            errors.ravel()[chosen] -= 1
-            np.matmul(errors, features[rows], out=slopes.output[units])
-            slopes.output_bias[units, 0] = errors @ ones[rows]
-            d_features[rows] += errors.T @ self._w.output[units]
-        d_states = np.zeros((targets.size, self.hidden), flat.dtype)
-        d_states[order] = d_features
-        d_states = d_states.reshape(*targets.shape, -1).transpose(0, 2, 1)
+        order, predictions = self._predict(states, targets)
+        d_features = predictions.backpropagate(slopes.output, slopes.output_bias)
+        row_of_step = np.zeros(targets.size, np.intp)
+        row_of_step[order] = np.arange(len(order))
+        d_states = d_features.take(row_of_step.reshape(targets.shape), axis=0)
+        d_states[np.nonzero(targets == _PADDING)] = 0
         self._backpropagate(inputs, trace, d_states, slopes)
         return flat, states[-1]
 
     def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, _Trace]:
         """The state after each step of a window."""
-        w, size = self._w, self.hidden
-        embedded = w.embedding.take(inputs, axis=0)
+        w, half = self._w, np.array(0.5, state.dtype)
         # The logistic function is (1 + tanh(x / 2)) / 2, and the inner halving is done once here.
-        halving = np.repeat(np.array([0.5, 0.5, 1], state.dtype), size)[:, None]
-        recurrent, half = halving * w.recurrent, np.array(0.5, state.dtype)
-        drives = (halving * w.input) @ embedded.transpose(0, 2, 1)
-        drives += np.repeat(halving * w.bias, inputs.shape[1], axis=1)
-        carried = (inputs != END).astype(state.dtype)
-        gates = np.empty_like(drives)
+        halving = np.array([0.5, 0.5, 1], state.dtype)[:, None, None]
+        recurrent = halving * w.recurrent
+        drive_of_token = halving * (w.embedding @ w.input + w.bias)
+        gates = np.empty((len(inputs), 3, *state.shape), state.dtype)
         previous, proposals, states = np.empty((3, len(inputs), *state.shape), state.dtype)
-        for step, drive in enumerate(drives):
-            # The rows of `gate` become the update gate, the reset gate and what the latter lets in.
-            gate, proposal = gates[step], proposals[step]
-            state = np.multiply(state, carried[step], out=previous[step])
-            both = np.dot(recurrent, state, out=gate)[: 2 * size]
-            both += drive[: 2 * size]
+        restarts = [[] for _ in range(len(inputs))]
+        for step, lane in np.argwhere(inputs == END).tolist():
+            restarts[step].append(lane)
+        for step in range(len(inputs)):
+            before, proposal = previous[step], proposals[step]
+            before[...] = state
+            for lane in restarts[step]:
+                before[lane] = 0
+            # The third part of `gate` is what the reset gate lets into the proposal.
+            gate = np.matmul(before, recurrent, out=gates[step])
+            both, drive = gate[:2], drive_of_token.take(inputs[step], axis=1)
+            both += drive[:2]
             np.tanh(both, out=both)
             both *= half
             both += half
-            np.multiply(gate[size : 2 * size], gate[2 * size :], out=proposal)
-            proposal += drive[2 * size :]
+            np.multiply(gate[1], gate[2], out=proposal)
+            proposal += drive[2]
             np.tanh(proposal, out=proposal)
-            state = np.subtract(state, proposal, out=states[step])
-            state *= gate[:size]
+            state = np.subtract(before, proposal, out=states[step])
+            state *= gate[0]
             state += proposal
-        return states, _Trace(embedded, carried, previous, gates, proposals)
+        return states, _Trace(restarts, previous, gates, proposals)
 
-    def _backpropagate(self, inputs: np.ndarray, trace: _Trace, d_states: np.ndarray, slopes) -> None:
+    def _backpropagate(
+        self, inputs: np.ndarray, trace: _Trace, d_states: np.ndarray, slopes: SimpleNamespace
+    ) -> None:
         """Fill in the slopes of the recurrent layer and the embedding from those of the states."""
-        w, size = self._w, self.hidden
-        d_drives, d_gates = np.empty((2, *trace.gates.shape), d_states.dtype)
-        d_later = 0
+        w = self._w
+        d_drives = np.empty((3, *d_states.shape), d_states.dtype)
+        d_gate = np.empty_like(trace.gates[0])
         for step in reversed(range(len(inputs))):
-            update, reset, recalled = trace.gates[step].reshape(3, size, -1)
-            proposal, d_gate = trace.proposals[step], d_gates[step]
-            d_state = np.ascontiguousarray(d_states[step]) + d_later
-            d_kept = d_state * update
-            d_replaced = d_state - d_kept
-            d_proposal = np.multiply(d_replaced, 1 - proposal**2, out=d_drives[step, 2 * size :])
-            d_recalled = np.multiply(d_proposal, reset, out=d_gate[2 * size :])
-            np.multiply(d_replaced * update, trace.previous[step] - proposal, out=d_gate[:size])
-            np.multiply(d_recalled * recalled, 1 - reset, out=d_gate[size : 2 * size])
-            d_later = (d_kept + w.recurrent.T @ d_gate) * trace.carried[step]
-        d_drives[:, : 2 * size] = d_gates[:, : 2 * size]
-        slopes.recurrent[:] = (d_gates @ trace.previous.transpose(0, 2, 1)).sum(axis=0)
-        slopes.input[:] = (d_drives @ trace.embedded).sum(axis=0)
-        slopes.bias[:, 0] = (d_drives @ np.ones_like(trace.carried[0])).sum(axis=0)
-        d_embedded = d_drives.transpose(0, 2, 1) @ w.input
-        cells = np.arange(w.embedding.size).reshape(w.embedding.shape).take(inputs, axis=0)
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_embedded.ravel())
-
-    def _by_class(self, states: np.ndarray, targets: np.ndarray):
-        """The window's real steps in the order of their target's class: index, state and target."""
+            update, reset, recalled = trace.gates[step]
+            before, proposal, d_state = trace.previous[step], trace.proposals[step], d_states[step]
+            d_before = d_state * update
+            d_state -= d_before
+            d_proposal = np.multiply(d_state, 1 - proposal * proposal, out=d_drives[2, step])
+            np.multiply(d_state * update, before - proposal, out=d_gate[0])
+            np.multiply(d_proposal, reset, out=d_gate[2])
+            np.multiply(d_gate[2] * recalled, 1 - reset, out=d_gate[1])
+            d_drives[:2, step] = d_gate[:2]
+            slopes.recurrent += before.T @ d_gate
+            if step:
+                for through_gate in d_gate @ w.recurrent.mT:
+                    d_before += through_gate
+                for lane in trace.restarts[step]:
+                    d_before[lane] = 0
+                d_states[step - 1] += d_before
+
+        # A drive depends on the input token alone, so its slopes are first summed per token.
+        by_step = d_drives.reshape(3, inputs.size, -1)
+        by_token = _sums_by_token(inputs.ravel(), by_step, len(w.embedding))
+        slopes.bias[:, 0] = np.ones(len(w.embedding), by_token.dtype) @ by_token
+        slopes.input[:] = w.embedding.T @ by_token
+        slopes.embedding[:] = (by_token @ w.input.mT).sum(axis=0)
+
+    def _predict(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ClassSoftmax]:
+        """The window's real steps in the order of their target's class, and their predictions."""
         tokens = targets.ravel()
-        order = np.argsort(self._class_of[tokens], kind="stable")
+        order = np.argsort(self._class_of.take(tokens), kind="stable")
         order = order[: np.count_nonzero(tokens != _PADDING)]
-        features = states.transpose(0, 2, 1).reshape(-1, self.hidden).take(order, axis=0)
-        return order, features, tokens[order]
-
-    def _softmaxes(self, features: np.ndarray, tokens: np.ndarray) -> Iterator[_Softmax]:
-        """The softmax over classes, then the one within each class that has several tokens."""
-        w, edges, classes = self._w, self.class_edges, self._class_of[tokens]
-        # States lie between -1 and 1, so the weights bound the logits.
-        is_safe = (np.abs(w.output).sum(axis=1) + np.abs(w.output_bias[:, 0])).max() < _SAFE_LOGIT
-
-        def softmax(rows: slice, units: slice, choices: np.ndarray) -> _Softmax:
-            odds = w.output[units] @ features[rows].T
-            odds += w.output_bias[units]
-            if not is_safe:
-                odds = np.maximum(odds - odds.max(axis=0), -_SAFE_LOGIT)
-            np.exp(odds, out=odds)
-            chosen = choices * len(choices) + np.arange(len(choices))
-            return _Softmax(rows, units, odds, odds.sum(axis=0), chosen)
-
-        yield softmax(slice(None), slice(edges[-1], None), classes.astype(np.intp))
-        row_edges = np.searchsorted(classes, np.arange(len(edges), dtype=classes.dtype)).tolist()
-        for rows, units in zip(_slices(row_edges), _slices(edges), strict=True):
-            if rows.start < rows.stop and units.stop - units.start > 1:
-                yield softmax(rows, units, tokens[rows] - units.start)
-
-
-def _slices(edges: Sequence[int]) -> Iterator[slice]:
-    return itertools.starmap(slice, itertools.pairwise(edges))
-
-
-def _windows(stream: np.ndarray, edges: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+        features = states.reshape(-1, self.hidden).take(order, axis=0)
+        output = self.class_edges, self._w.output, self._w.output_bias
+        return order, ClassSoftmax(*output, features, tokens.take(order))
+
+
+def _sums_by_token(tokens: np.ndarray, values: np.ndarray, vocabulary: int) -> np.ndarray:
+    """``values`` added up along their middle axis, separately for each of its ``tokens``."""
+    sums = np.zeros((len(values), vocabulary, values.shape[-1]), values.dtype)
+    # The rare token is so common that a product adds up its values faster than scattering them.
+    is_rare = tokens == RARE
+    sums[:, RARE] = is_rare.astype(values.dtype) @ values
+    others = np.flatnonzero(~is_rare)
+    cells = np.arange(sums[0].size).reshape(vocabulary, -1).take(tokens[others], axis=0).ravel()
+    for layer, of_layer in zip(sums, values, strict=True):
+        np.add.at(layer.ravel(), cells, of_layer.take(others, axis=0).ravel())
+    return sums
+
+
+def _windows(
+    stream: np.ndarray, edges: np.ndarray, window_for: Callable[[int], int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The positions, inputs and targets of the lanes between ``edges``, as (step, lane).
 
-    The longest lanes come first, and a lane is left out once it has ended.
+    The longest lanes come first, and a lane is left out once it has ended. ``window_for`` gives the
+    steps of a window from the number of lanes that are left.
     """
     longest_first = np.argsort(-np.diff(edges), kind="stable")
-    starts, lengths = edges[longest_first], np.diff(edges)[longest_first]
-    for done in range(0, lengths.max(initial=0), window):
-        active, steps = np.count_nonzero(lengths > done), np.arange(done, done + window)[:, None]
-        real = steps < lengths[:active]
-        positions = np.where(real, starts[:active] + steps, 0)
-        targets = np.where(real, stream[positions].astype(np.intp), _PADDING)
-        yield positions, stream[positions - 1].astype(np.intp), targets
+    starts, lengths, done = edges[longest_first], np.diff(edges)[longest_first], 0
+    while left := np.count_nonzero(lengths > done):
+        steps = np.arange(done, min(done + window_for(left), lengths[0]))[:, None]
+        real = steps < lengths[:left]
+        positions = np.where(real, starts[:left] + steps, 0)
+        targets = np.where(real, stream.take(positions).astype(np.intp), _PADDING)
+        yield positions, stream.take(positions - 1).astype(np.intp), targets
+        done += len(steps)

@@ -20,19 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm.adam import Adam
-from wellbook.llm.gru import END, Gru
+from wellbook.llm.class_softmax import END, FIRST_WORD, RARE
+from wellbook.llm.gru import Gru
 from wellbook.llm.word_index import JoinedBlock, WordIndex
 from wellbook.small_tables import small_table
-from wellbook.storage.workspace import materialize
+from wellbook.storage.workspace import materialize_bucketed
 
 # The end token is spelt as the empty word, which no text contains.
 _END_WORD = b""
-_RARE = END + 1
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # Tasks' weights are added up in this many groups before they reach the application.
 _AVERAGING_GROUPS = 16
 
+# Buckets of up to this many words are joined by hashing, and larger ones by sorting, which spills.
+_HASHED_WORDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -93,22 +96,29 @@ class LanguageModel:
             training: The size of the network and how it learns.
         """
         tallies = corpus.scan(learn_from, _count_words, "word binary, count long")
-        counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+        # Words are already counted per block, so aggregating again before the shuffle is in vain.
+        by_word = tallies.repartition(corpus.buckets, "word").groupBy("word")
+        summed = by_word.agg(F.sum("count").alias("count"))
+        counts = materialize_bucketed([summed], "word", corpus.buckets)
         total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        commonest = counts.orderBy(F.length("word") > 0, F.desc("count"), "word")
-        frequent = {_END_WORD: 0} | {bytes(w): n for w, n in commonest.take(training.vocabulary + 1)}
+        ranked = counts.orderBy(F.length("word") > 0, F.desc("count"), "word")
+        # In one partition, the buckets' leaders are merged by a task rather than sent here.
+        commonest = ranked.limit(training.vocabulary + 1).coalesce(1).collect()
+        frequent = {_END_WORD: 0} | {bytes(word): count for word, count in commonest}
 
         smoothing = training.smoothing
         rare_words = max(distinct - len(frequent), 0) + 1
         rare_mass = total - sum(frequent.values()) + smoothing * rare_words
-        masses = np.insert(np.array(list(frequent.values())) + smoothing, _RARE, rare_mass)
+        masses = np.insert(np.array(list(frequent.values())) + smoothing, RARE, rare_mass)
         words = list(frequent)
-        words.insert(_RARE, None)
+        words.insert(RARE, None)
 
         network = Gru(_class_edges(masses, training.classes), training.hidden)
         network.initialize(masses, training.seed)
         for done in range(training.rounds):
             network = _train_round(corpus, learn_from, network, pa.array(words), training, done)
+        if distinct <= _HASHED_WORDS * corpus.buckets:
+            counts = counts.hint("shuffle_hash")
         total_mass = total + smoothing * (distinct + 1)
         return cls(network, words, counts, training, total, total_mass, rare_mass)
 
@@ -120,12 +130,14 @@ class LanguageModel:
         training. A null or empty text is the end token alone. Rows with a null or repeated id are
         each scored, and no rows give no rows.
         """
-        tokens = small_table(self.counts.sparkSession, enumerate(self.words), "token int, word binary")
+        tokens = small_table(
+            self.counts.sparkSession, enumerate(self.words), "token int, word binary"
+        )
 
         def look_up(entries: DataFrame) -> DataFrame:
             counted = entries.join(self.counts, "word", "left")
             known = counted.join(F.broadcast(tokens), "word", "left")
-            return known.fillna({"count": 0, "token": _RARE})
+            return known.fillna({"count": 0, "token": RARE})
 
         score = partial(_score_block, self.network, self.training, self.total_mass, self.rare_mass)
         return corpus.join(look_up, score, _SCORES)
@@ -151,10 +163,9 @@ def _count_words(blocks: Iterable[pa.DictionaryArray]) -> Iterator[pa.RecordBatc
 
 def _class_edges(masses: np.ndarray, classes: int) -> list[int]:
     """The end and rare tokens are classes; the words follow in bins of equal summed root mass."""
-    first_word = _RARE + 1
-    roots = np.sqrt(masses[first_word:])
+    roots = np.sqrt(masses[FIRST_WORD:])
     inner = np.searchsorted(np.cumsum(roots), np.linspace(0, roots.sum(), classes, endpoint=False))
-    return sorted({END, _RARE, *(first_word + inner).tolist(), len(masses)})
+    return sorted({END, RARE, *(FIRST_WORD + inner).tolist(), len(masses)})
 
 
 def _train_round(
@@ -174,7 +185,7 @@ def _train_round(
         network, seen = start.with_weights(start.weights), 0
         optimizer = Adam(network.weights, training.rate / (done + 1))
         for block in blocks:
-            stream = pc.index_in(block.dictionary, words).fill_null(_RARE).take(block.indices)
+            stream = pc.index_in(block.dictionary, words).fill_null(RARE).take(block.indices)
             network.train(stream.to_numpy(), optimizer, training.window, training.lanes)
             seen += len(stream)
         if seen:
@@ -205,8 +216,8 @@ def _score_block(
 
     counts, tokens = (block.values[name].to_numpy() for name in ("count", "token"))
     log_mass = np.log10(counts + training.smoothing)
-    rare_share = np.where(tokens == _RARE, log_mass - math.log10(rare_mass), 0)
-    logs = network.log_probabilities(tokens[block.slots], 4 * training.window, training.lanes)
+    rare_share = np.where(tokens == RARE, log_mass - math.log10(rare_mass), 0)
+    logs = network.log_probabilities(tokens[block.slots], training.window, training.lanes)
     return pa.table(
         {
             "doc_id": block.doc_ids,
