@@ -39,6 +39,7 @@ from wellbook.llm.buffers import TOKEN_ID, text_blocks
 from wellbook.llm.planes import PlaneUnit, compress_planes, expand_planes
 from wellbook.llm.text import text_bytes, whole_text
 from wellbook.llm.tokenizer import CachingTokenizer
+from wellbook.session import session_options
 from wellbook.storage.files import Files, join, literal
 from wellbook.storage.workspace import discarding_intermediates, materialize
 
@@ -46,6 +47,7 @@ _MANIFEST = "manifest.json"
 
 # Encoding needs about ten times a text's size, beside the tokenizer and its cache.
 _TEXT_BYTES_AT_ONCE = 9 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _SPAN = {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()}
 _DOCUMENTS = pa.schema(_SPAN | {"ids": pa.binary()})
@@ -120,7 +122,7 @@ class TokenStore:
         parts = (size or 0) // text_bytes_per_file + 1
         texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-        with discarding_intermediates():
+        with discarding_intermediates(), session_options(spark, _SMALL_BATCHES):
             chunks = materialize(ordered.mapInArrow(write_part, from_arrow_schema(_INDEX)))
             _with_stream_positions(chunks).write.parquet(join(folder, "index"))
         manifest = {"format": asdict(layout), "parts": parts}
