@@ -159,16 +159,19 @@ class StreamingDeduplicator:
 
     def _verify(self, arrivals: DataFrame, batch_id: int) -> None:
         def texts(locators: DataFrame) -> DataFrame:
-            found = self._fetch(locators).select("locator", normalized("document.text").alias("text"))
+            # The generator keeps Spark from moving the hashing below the lookup, onto every text.
+            text = F.explode(F.array(normalized("document.text"))).alias("text")
+            found = self._fetch(locators).select("locator", text)
             return found.select("locator", self._digest(F.col("text")).alias("digest"), "text")
 
         shared = self._state.read().where(F.col("copies") > 1).select("digest", "first_seen")
         hits = shared.join(arrivals, "digest").where(F.col("locator") != F.col("first_seen"))
         with discarding_intermediates():
             hits = materialize(hits.select("locator", "first_seen"))
-            originals = texts(hits.select(F.col("first_seen").alias("locator")))
-            pairs = texts(hits).join(originals.select("digest", "text").toDF("digest", "first"), "digest")
-            self._collisions.upsert(pairs.where("text != first").drop("first"), batch_id)
+            firsts = texts(hits.select(F.col("first_seen").alias("locator")))
+            pairs = texts(hits).join(firsts.select("digest", firsts.text.alias("first")), "digest")
+            differing = pairs.where("text != first").select("locator", "digest", "text")
+            self._collisions.upsert(differing, batch_id)
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """``locator`` and ``document`` for each source row that some ``locator`` points to."""
