@@ -1,5 +1,6 @@
 """Streaming deduplication across batches, restarts and digest collisions."""
 
+import os
 import re
 
 import pytest
@@ -75,6 +76,16 @@ def test_survivors_keep_their_columns_with_or_without_a_broadcast(spark, monkeyp
     assert_same_rows(kept.select("doc_id", "text"), rows[:300])
 
 
+def test_partitioned_folders_and_files_with_an_old_date_are_read(spark, tmp_path):
+    source = tmp_path / "in"
+    for day, doc_id in ((1, 2), (2, 1)):
+        documents(spark, [(doc_id, "same")]).write.parquet(str(source / f"day={day}"))
+        for file in (source / "day=2").glob("*.parquet"):
+            os.utime(file, (10**9, 10**9))
+        job = StreamingDeduplicator(spark, str(source), str(tmp_path / "job")).catch_up()
+    assert_same_rows(job.survivors(), [(1, "same", 2)])
+
+
 def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(WellbookError, match="glob"):
         land_and_catch_up(spark, tmp_path / "[1]", [(1, "text")])

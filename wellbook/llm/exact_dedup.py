@@ -90,12 +90,13 @@ class StreamingDeduplicator:
         self._spark = spark
         self._folder = folder
         self._digest = digest
-        source, folder = map(Files(spark).qualified, (source, folder))
+        files = Files(spark)
+        source, folder = files.qualified(source), files.qualified(folder)
         if any(literal(path) != path for path in (source, folder)):
             raise WellbookError("a file stream would read paths with glob characters repeatedly")
-        # As a glob with one alternative, the path may be a single file as well as a folder.
+        # A stream reads a single file only if its path is given as a glob.
         parent, _, name = source.rpartition("/")
-        self._source = f"{parent}/{{{name}}}"
+        self._source = source if files.entry(parent, name).is_folder else f"{parent}/{{{name}}}"
         self._schema = schema or spark.read.parquet(self._source).schema
         self._arrivals = join(folder, "arrivals")
         self._state = KeyedTable(spark, join(folder, "digests"), ["digest"], _STATE)
@@ -103,7 +104,7 @@ class StreamingDeduplicator:
 
     def catch_up(self) -> StreamingDeduplicator:
         """Process the files that have landed since the last call, or finish an interrupted one."""
-        documents = self._spark.readStream.schema(self._schema).parquet(self._source)
+        documents = self._stream(self._source, self._schema)
         intake = documents.select(
             self._digest(normalized()).alias("digest"),
             F.col("doc_id").cast("long"),
@@ -112,7 +113,7 @@ class StreamingDeduplicator:
         )
         self._run("intake", intake.writeStream.format("parquet").option("path", self._arrivals))
 
-        arrivals = self._spark.readStream.schema(_ARRIVALS).parquet(self._arrivals)
+        arrivals = self._stream(self._arrivals, _ARRIVALS)
         state = arrivals.groupBy("digest").agg(
             _keeper(),
             F.min_by("locator", F.struct("arrived", "locator")).alias("first_seen"),
@@ -123,7 +124,7 @@ class StreamingDeduplicator:
         return self
 
     def decisions(self) -> DataFrame:
-        """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``."""
+        """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
         arrivals = self._spark.read.schema(_ARRIVALS).parquet(self._arrivals).drop("arrived")
         decided = arrivals.join(self._state.read().drop("first_seen"), "digest")
         collisions = self._collisions.read()
@@ -144,6 +145,10 @@ class StreamingDeduplicator:
         """The rows that stay, with all the source's columns."""
         return self._fetch(self.decisions().where("kept")).select("document.*")
 
+    def _stream(self, path: str, schema: StructType | str) -> DataFrame:
+        # A moved file keeps its old modification time, so no file is too old to be new.
+        return self._spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
+
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", join(self._folder, "progress", name))
         with session_options(self._spark, _STATE_OPTIONS):
@@ -154,7 +159,7 @@ class StreamingDeduplicator:
         if batch_id > self._state.version:
             self._state.upsert(updated, batch_id)
         else:
-            # The rows were stored before a failure, but the state commits only if they are consumed.
+            # Stored before a failure, but the state commits only if the rows are consumed.
             updated.write.format("noop").mode("append").save()
 
     def _verify(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -190,7 +195,7 @@ class StreamingDeduplicator:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The ``survivors`` among the rows of a DataFrame, which is first landed in the shared folder."""
+    """The ``survivors`` of a DataFrame, which is first landed in the shared folder."""
     spark = documents.sparkSession
     landing = scratch_path(spark)
     documents.write.parquet(landing, compression="zstd")
@@ -200,12 +205,13 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def _locator(rows: DataFrame) -> Column:
     metadata = rows.metadataColumn("_metadata")
-    return F.struct(metadata.file_path.alias("file"), metadata.row_index.alias("row")).alias("locator")
+    place = F.struct(metadata.file_path.alias("file"), metadata.row_index.alias("row"))
+    return place.alias("locator")
 
 
 def _keeper() -> Column:
     row = F.struct("doc_id", "locator")
-    return F.min_by(row, F.struct(F.isnull("doc_id").alias("unnamed"), row.alias("row"))).alias("keeper")
+    return F.min_by(row, F.struct(F.isnull("doc_id"), row)).alias("keeper")
 
 
 def _decided_by_text(rows: DataFrame, collisions: DataFrame) -> DataFrame:
