@@ -88,7 +88,7 @@ class LanguageModel:
 
         Null and empty texts are the end token alone, long ones are read whole, and repeated rows
         each count. Without training documents, the network gives the end token and an unknown word
-        half of the probability each.
+        half of the probability each. The weights depend slightly on how the corpus is partitioned.
 
         Args:
             corpus: The result of ``index_words``.

@@ -8,13 +8,13 @@ The positions wait in a table bucketed by block, where the joined values meet th
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -60,8 +60,9 @@ class WordIndex:
         """Index every row's ``text``, which ``split`` cuts into words."""
 
         def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, block_bytes):
-                yield _index_block(block["doc_id"], split(block["text"]))
+            first_number = TaskContext.get().partitionId() << 32
+            for number, block in enumerate(text_blocks(batches, block_bytes), first_number):
+                yield _index_block(number, block["doc_id"], split(block["text"]))
 
         conf = documents.sparkSession.conf
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
@@ -126,7 +127,7 @@ class WordIndex:
         return positions.cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
-def _index_block(doc_ids: pa.Array, words: pa.ListArray) -> pa.RecordBatch:
+def _index_block(number: int, doc_ids: pa.Array, words: pa.ListArray) -> pa.RecordBatch:
     """A block's row. Frequent words get the low slots, which makes the positions compress."""
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -138,10 +139,8 @@ def _index_block(doc_ids: pa.Array, words: pa.ListArray) -> pa.RecordBatch:
         coded.dictionary.take(by_frequency),
         pa.array(compress_planes(slot_of_code[codes]), pa.binary()),
     )
-    # Only one attempt of a task is committed, so a block's number need not be reproducible.
-    number = pa.array([int.from_bytes(uuid.uuid4().bytes[:8], signed=True)], pa.int64())
     cells = [pa.ListArray.from_arrays([0, len(items)], items) for items in lists]
-    return pa.record_batch([number, *cells], schema=_BLOCKS)
+    return pa.record_batch([pa.array([number], pa.int64()), *cells], schema=_BLOCKS)
 
 
 def _positions(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
