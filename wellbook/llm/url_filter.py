@@ -68,7 +68,8 @@ def mine_rules(
             often blocked first, because a set of ``n`` has ``2 ** n`` subsets. Support and
             confidence are then counted again on all tokens.
     """
-    rows = labelled.where(F.isnotnull("blocked")).groupBy(whole_text("url").alias("url"))
+    labelled = labelled.select("url", "blocked").where(F.isnotnull("blocked"))
+    rows = labelled.groupBy(whole_text("url").alias("url"))
     counts = rows.agg(F.count("*").alias("rows"), F.count_if("blocked").alias("blocks"))
     urls = materialize(
         counts.select(_key("url"), url_tokens("url").alias("tokens"), "rows", "blocks")
@@ -80,7 +81,8 @@ def mine_rules(
 
     # Half a row of slack keeps rounding in the share from raising the count.
     miner = FPGrowth(minSupport=max(needed - 0.5, 0) / total, minConfidence=min_confidence)
-    found = miner.fit(materialize(_transactions(urls, needed, max_tokens))).associationRules
+    transactions = _transactions(labelled, _telling_tokens(urls, needed, max_tokens))
+    found = miner.fit(materialize(transactions)).associationRules
     predicts_block = found.where(F.col("consequent") == F.array(F.lit(_BLOCKED)))
     proposed = materialize(predicts_block.select(F.array_sort("antecedent").alias("tokens")))
     one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
@@ -145,17 +147,21 @@ def _without(rules: DataFrame, redundant: DataFrame) -> DataFrame:
     return materialize(rules.join(redundant.select("longer").toDF("tokens"), "tokens", "anti"))
 
 
-def _transactions(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
-    """One set of ``items`` per labelled row: its most telling tokens, and the label if blocked."""
+def _telling_tokens(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
+    """Per ``key``, the frequent tokens that are ``chosen`` for mining."""
     exploded = urls.select("key", "rows", "blocks", F.explode("tokens").alias("token"))
     frequent = exploded.groupBy("token").agg(F.sum("blocks").alias("support"), _confidence())
     offered = exploded.join(materialize(frequent.where(F.col("support") >= needed)), "token")
     ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
     chosen = offered.groupBy("key").agg(F.slice(ranked.token, 1, max_tokens).alias("chosen"))
-    copy = F.explode(F.sequence(F.lit(1), "rows")).alias("copy")
-    copies = urls.join(chosen, "key", "left").select("chosen", "blocks", copy)
-    label = F.array_compact(F.array(F.when(F.col("copy") <= F.col("blocks"), _BLOCKED)))
-    return copies.select(F.concat(F.coalesce("chosen", F.array()), label).alias("items"))
+    return materialize(chosen)
+
+
+def _transactions(labelled: DataFrame, telling: DataFrame) -> DataFrame:
+    """One set of ``items`` per labelled row: its chosen tokens, and the label if it is blocked."""
+    rows = labelled.select(_key("url"), "blocked").join(telling, "key", "left")
+    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
+    return rows.select(F.concat(F.coalesce("chosen", F.array()), label).alias("items"))
 
 
 def _matches(subjects: DataFrame, rules: DataFrame, *identity: str) -> DataFrame:
