@@ -33,8 +33,7 @@ def distinct_names(names: Sequence[str], keep: Sequence[str] = ()) -> list[str]:
     """Make renamed columns safe to carry into the fact table.
 
     A name that is empty, repeated, or one that the library uses for a column of its own gets a
-    numeric suffix, so that its values are passed through rather than lost.
-    ``keep`` exempts names.
+    numeric suffix, so that its values are passed through rather than lost. ``keep`` exempts names.
     """
     taken = {"", *RESERVED} - {*RECOGNISED, *keep}
     result = []
