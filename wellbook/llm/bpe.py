@@ -19,11 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.llm import pretokens
-from wellbook.llm.buffers import BLOCK_BYTES, TOKEN_ID, offsets_of, pack, splice, unpack
+from wellbook.llm.buffers import (
+    BLOCK_BYTES,
+    TOKEN_ID,
+    offsets_of,
+    pack,
+    splice,
+    text_blocks,
+    unpack,
+)
 from wellbook.llm.word_index import JoinedBlock, WordIndex
 from wellbook.storage.files import Files
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_ID_BYTES_AT_ONCE = 2 << 20
 
 
 class ByteBpe:
@@ -79,12 +88,16 @@ class ByteBpe:
             spellings[rank] = token
         token_bytes = self._broadcast(pa.array(spellings, pa.binary()))
 
-        def join_bytes(packed: pa.Array) -> pa.Array:
+        def spell(packed: pa.Array) -> pa.Array:
             data, offsets = unpack(packed)
             rows = np.minimum(data.view(TOKEN_ID), len(token_bytes.value) - 1)
             decoded = splice(token_bytes.value, rows, offsets // TOKEN_ID.itemsize)
             return pc.if_else(packed.is_valid(), decoded, None)
 
+        def join_bytes(packed: pa.Array) -> pa.Array:
+            blocks = text_blocks([pa.record_batch({"text": packed})], _ID_BYTES_AT_ONCE)
+            return pa.concat_arrays([spell(block["text"]) for block in blocks] or [packed])
+
         return F.arrow_udf(join_bytes, "binary")(ids)
 
     def _merge_function(self):

@@ -117,11 +117,9 @@ class WordIndex:
             answers = materialize_bucketed(parts, "block", self.buckets)
 
         def meet(blocks: pa.Table, values: pa.Table) -> pa.Table:
-            (block,) = blocks.to_struct_array()
-            by_slot = np.argsort(values["slot"].to_numpy())
-            columns = [column.take(by_slot).combine_chunks() for column in values.columns]
-            in_order = pa.record_batch(columns, values.column_names)
-            return reassemble(JoinedBlock(block["doc_ids"].values, *_positions(block), in_order))
+            documents = reassemble(_joined_block(blocks, values))
+            pa.default_memory_pool().release_unused()
+            return documents
 
         positions = self.blocks.drop("words").groupBy("block")
         return positions.cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
@@ -143,6 +141,14 @@ def _index_block(number: int, doc_ids: pa.Array, words: pa.ListArray) -> pa.Reco
     return pa.record_batch([pa.array([number], pa.int64()), *cells], schema=_BLOCKS)
 
 
+def _joined_block(blocks: pa.Table, values: pa.Table) -> JoinedBlock:
+    (block,) = blocks.to_struct_array()
+    by_slot = np.argsort(values["slot"].to_numpy())
+    columns = [column.take(by_slot).combine_chunks() for column in values.columns]
+    in_order = pa.record_batch(columns, values.column_names)
+    return JoinedBlock(block["doc_ids"].values, *_positions(block), in_order)
+
+
 def _positions(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     """The offsets that delimit a block's documents, and the slot at every position."""
     offsets = block["offsets"].values.to_numpy()
