@@ -1,7 +1,8 @@
 """URL rules, listed and mined. All addresses are made up."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
@@ -84,6 +85,40 @@ def test_a_long_repeated_url_does_not_explode(spark):
     url = "http://spam.test/" + "/".join(map("".join, combinations("abcdefghijklmnop", 2)))
     rules = mined_from(spark, [(url, True)] * 9 + [("http://fine.test/", False), (None, True)] * 9)
     assert {(len(rule.tokens), rule.confidence) for rule in rules.collect()} == {(1, 1.0)}
+    assert rules.count() == 121
+
+
+def test_urls_with_many_frequent_tokens_give_the_rules_of_a_full_enumeration(spark):
+    generator, rows, matches, blocks = random.Random(1), [], Counter(), Counter()
+    for _ in range(60):
+        words = generator.sample("abcdefghijklmnop", 13)
+        words = sorted(words + ["z"] * ("a" in words))
+        blocked = generator.random() < (0.8 if {"a", "b", "c"} <= set(words) else 0.1)
+        rows.append(("x:///" + "/".join(words), blocked))
+        subsets = [rule for size in range(1, 15) for rule in combinations(words, size)]
+        matches.update(subsets)
+        blocks.update(subsets * blocked)
+    minimal = []
+    for rule in sorted(blocks, key=len):
+        qualifies = blocks[rule] >= 8 and blocks[rule] / matches[rule] >= 0.7
+        if qualifies and not any(map(set(rule).issuperset, minimal)):
+            minimal.append(rule)
+    expected = [
+        ([f"path:{word}" for word in rule], blocks[rule] / 60, blocks[rule] / matches[rule])
+        for rule in minimal
+    ]
+    assert len(set(map(len, minimal))) > 2
+    assert_same_rows(mined_from(spark, rows * 2, min_count=16), expected)
+
+
+def test_templates_that_tell_only_together_block_a_page(spark):
+    left, right = ([side + letter for letter in "abcdefghijklmn"] for side in "lr")
+    baskets = [(left + right, True), (left, False), (right, False)] * 6
+    rules = mined_from(spark, [("x:///" + "/".join(words), label) for words, label in baskets])
+    expected = [([f"path:{a}", f"path:{b}"], 1 / 3, 1.0) for a, b in product(left, right)]
+    assert_same_rows(rules, expected)
+    found = judged(spark, enumerate(["x:///la/ra", "x:///la/lb"]), mined=rules.collect())
+    assert_same_rows(found.select("page_id", "verdict"), [(0, "block"), (1, "allow")])
 
 
 @pytest.mark.parametrize("rows", [[], [("http://a.test/", False)] * 9, [(None, True)] * 9])
