@@ -36,6 +36,13 @@ def test_ties_and_huge_scores_over_many_tiles(spark, largest, bins):
     assert_same_rows(found, sorted_top(rows[::9], rows, 6))
 
 
+def test_a_short_last_bin_counts_no_score_twice(spark):
+    # The steps are 8, 3 and 1, and the seventh score is the last value of a bin of 8.
+    queries, rows = [(100, [1])], [(value, [value]) for value in range(-10, 11)]
+    found = top_k(vectors(spark, queries), vectors(spark, rows), 7, bins=3)
+    assert_same_rows(found, sorted_top(queries, rows, 7))
+
+
 def test_odd_rows_and_too_few_candidates(spark):
     usable = [(1, [1, 2]), (2, []), (3, [-4]), (4, [0, 1, 9])]
     rows = vectors(spark, [*usable, (1, [1, 2]), (3, [5]), (None, [9]), (5, None), (6, [1, None])])

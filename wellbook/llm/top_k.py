@@ -75,22 +75,23 @@ def top_k(
         exclude_own=exclude_own,
     )
 
-    # A query's k-th score is the `wanted`-th highest of those from `low` to `low + span - 1`.
+    # A query's k-th score is the `wanted`-th highest of those from `low` to `high - 1`, which are
+    # at most `span` values.
     span = 2 * bound + 1
-    ranges = queries.withColumns({"low": F.lit(-bound).cast("long"), "wanted": F.lit(k)})
+    ends = {"low": F.lit(-bound).cast("long"), "high": F.lit(bound + 1).cast("long")}
+    ranges = queries.withColumns({**ends, "wanted": F.lit(k)})
     while span > 1:
         step = -(-span // bins)
-        histogram = partial(_top_bins, span=span, step=step)
-        counts = tiles.scan(ranges, candidates, histogram, "low", "count")
-        ranges, span = materialize(_narrowed(ranges, counts)), step
+        counts = tiles.scan(ranges, candidates, partial(_top_bins, step=step), "low", "count")
+        ranges, span = materialize(_narrowed(ranges, counts, step)), step
 
     finalists = tiles.scan(ranges, candidates, _finalists, "vec_id", "score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-# From the ids and scores of a tile's candidates and a query's `low` and `wanted`, two columns.
-_Summary = Callable[[np.ndarray, np.ndarray, int, int], tuple[np.ndarray, np.ndarray]]
+# From the ids and scores of a tile's candidates and a query's row of the ranges, two columns.
+_Summary = Callable[[np.ndarray, np.ndarray, dict], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class _Tiles:
         def tile(block: pa.Table, shard: pa.Table) -> pa.Table:
             parts = [np.empty((len(names), 0), np.int64)]
             for query, ids, scores in self._scored(block, shard):
-                first, second = summarize(ids, scores, query["low"], query["wanted"])
+                first, second = summarize(ids, scores, query)
                 parts.append(np.stack([np.full(len(first), query["vec_id"]), first, second]))
             return pa.table(list(np.hstack(parts)), names)
 
@@ -149,21 +150,23 @@ class _Tiles:
         return matrix
 
 
-def _top_bins(_: np.ndarray, scores: np.ndarray, low: int, wanted: int, span: int, step: int):
+def _top_bins(_: np.ndarray, scores: np.ndarray, query: dict, step: int):
     """A tile's histogram. Bins below its own ``wanted``-th score cannot matter and stay out."""
-    counts = np.bincount((scores[scores < low + span] - low) // step)
+    low, high, wanted = query["low"], query["high"], query["wanted"]
+    counts = np.bincount((scores[scores < high] - low) // step)
     places = np.flatnonzero(counts)[::-1]
     places = places[np.cumsum(counts[places]) - counts[places] < wanted]
     return low + places * step, counts[places]
 
 
-def _finalists(ids: np.ndarray, scores: np.ndarray, kth: int, wanted: int):
+def _finalists(ids: np.ndarray, scores: np.ndarray, query: dict):
     """A tile's scores above the k-th, and its first ``wanted`` ties with it."""
+    kth, wanted = query["low"], query["wanted"]
     stays = (scores > kth) | (np.cumsum(scores == kth) <= wanted)
     return ids[stays], scores[stays]
 
 
-def _narrowed(ranges: DataFrame, counts: DataFrame) -> DataFrame:
+def _narrowed(ranges: DataFrame, counts: DataFrame, step: int) -> DataFrame:
     """Move each query to the bin with its wanted score, or to its lowest if it has too few."""
     totals = counts.groupBy(F.col("query_id").alias("vec_id"), "low").agg(F.sum("count").alias("n"))
     above = F.sum("n").over(Window.partitionBy("vec_id").orderBy(F.desc("low"))) - F.col("n")
@@ -171,7 +174,9 @@ def _narrowed(ranges: DataFrame, counts: DataFrame) -> DataFrame:
     still_wanted = F.col("wanted") - F.col("above")
     lowest = F.min("low").alias("low"), F.min(still_wanted).alias("wanted")
     chosen = bins.where(still_wanted > 0).groupBy("vec_id").agg(*lowest)
-    return ranges.select("vec_id", "vector").join(chosen, "vec_id")
+    moved = ranges.select("vec_id", "vector", "high").join(chosen, "vec_id")
+    # The last bin of a range may be short, and the scores above it are already counted.
+    return moved.withColumn("high", F.least("high", F.col("low") + step))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
