@@ -75,6 +75,17 @@ def test_word_order_is_learnt(spark):
     assert all(usual.base_score == pytest.approx(other.base_score) for other in others)
 
 
+def test_the_order_of_words_outside_the_vocabulary_is_learnt(spark):
+    rows = [(number, "the the one two three four five " * 20) for number in range(200)]
+    training = Training(vocabulary=1, lanes=2, rate=0.03)
+    model = LanguageModel.train(indexed(spark, rows), training=training)
+    orders = map(" ".join, itertools.permutations(["two", "three", "four"]))
+    texts = [f"the the one {order} five" for order in orders]
+    usual, *others = sorted(model.score(indexed(spark, enumerate(texts))).collect())
+    assert all(usual.score > other.score + 1 for other in others)
+    assert model.vocabulary.masses.sum() == pytest.approx(model.total_mass, abs=1e-6)
+
+
 def test_odd_rows_and_unseen_words(spark):
     rows = [*odd_rows(), (9, "never seen ONE")]
     model = LanguageModel.train(indexed(spark, odd_rows()), training=Training(vocabulary=5))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from wellbook.llm.adam import Adam, Shapes, named_views, weight_count
-from wellbook.llm.class_softmax import END, RARE, ClassSoftmax, unigram_bias, unit_count
+from wellbook.llm.class_softmax import END, ClassSoftmax, unigram_bias, unit_count
 
 _PADDING = -1
 
@@ -193,13 +193,9 @@ class Gru:
 def _sums_by_token(tokens: np.ndarray, values: np.ndarray, vocabulary: int) -> np.ndarray:
     """``values`` added up along their middle axis, separately for each of its ``tokens``."""
     sums = np.zeros((len(values), vocabulary, values.shape[-1]), values.dtype)
-    # The rare token is so common that a product adds up its values faster than scattering them.
-    is_rare = tokens == RARE
-    sums[:, RARE] = is_rare.astype(values.dtype) @ values
-    others = np.flatnonzero(~is_rare)
-    cells = np.arange(sums[0].size).reshape(vocabulary, -1).take(tokens[others], axis=0).ravel()
+    cells = np.arange(sums[0].size).reshape(vocabulary, -1).take(tokens, axis=0).ravel()
     for layer, of_layer in zip(sums, values, strict=True):
-        np.add.at(layer.ravel(), cells, of_layer.take(others, axis=0).ravel())
+        np.add.at(layer.ravel(), cells, of_layer.ravel())
     return sums
 
 

@@ -1,14 +1,16 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
-Tokens are the words of a text with A-Z lower-cased, and then one end token. The network knows the
-most frequent words and one token for all the others, whose probability those share by their
-smoothed counts. The model is thus a proper distribution over every word of the training text and
-one unknown word. The counts grow with the corpus, so they stay a table and are joined.
+Tokens are the words of a text with A-Z lower-cased, and then one end token. The most frequent words
+have a token of their own. The others are hashed into groups, each a token with its own
+embedding and output unit, whose probability its words share by their smoothed counts. The model is
+thus a proper distribution over every word of the training text and one unknown word, which belongs
+to the first group. The counts grow with the corpus, so they stay a table and are joined.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -43,7 +45,8 @@ class Training:
 
     Attributes:
         vocabulary: The number of frequent words that have a token of their own.
-        classes: About how many classes those words are divided into.
+        groups: The number of tokens over which all other words are spread.
+        classes: About how many classes the tokens are divided into.
         hidden: The size of the recurrent state.
         window: The steps that a gradient reaches back.
         lanes: The sequences that a task advances together.
@@ -55,6 +58,7 @@ class Training:
     """
 
     vocabulary: int = 1024
+    groups: int = 256
     classes: int = 30
     hidden: int = 16
     window: int = 16
@@ -65,17 +69,65 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``words`` of the first tokens, the token of each group, and all tokens' ``masses``."""
+
+    words: list[bytes | None]
+    token_of_group: np.ndarray
+    masses: np.ndarray
+
+    @classmethod
+    def build(cls, counts: DataFrame, training: Training) -> Vocabulary:
+        """The first group is the token ``RARE``; the others that hold a word follow the words."""
+        ranked = counts.orderBy(F.length("word") > 0, F.desc("count"), "word")
+        # In one partition, the buckets' leaders are merged by a task rather than sent here.
+        commonest = ranked.limit(training.vocabulary + 1).coalesce(1).collect()
+        frequent = {_END_WORD: 0} | {bytes(word): count for word, count in commonest}
+        words = list(frequent)
+        words.insert(RARE, None)
+
+        totals, sizes = np.zeros((2, training.groups), np.int64)
+        by_group = counts.groupBy(F.crc32("word") % training.groups)
+        for group, total, size in by_group.agg(F.sum("count"), F.count("*")).collect():
+            totals[group], sizes[group] = total, size
+        for word, count in commonest:
+            group = zlib.crc32(word) % training.groups
+            totals[group] -= count
+            sizes[group] -= 1
+        of_groups = totals + training.smoothing * sizes
+        of_words = np.array(list(frequent.values())) + training.smoothing
+        masses = np.insert(of_words, RARE, of_groups[0] + training.smoothing)
+        used = np.flatnonzero(sizes[1:]) + 1
+        token_of_group = np.full(training.groups, RARE, np.int32)
+        token_of_group[used] = len(words) + np.arange(len(used))
+        return cls(words, token_of_group, np.append(masses, of_groups[used]))
+
+    def tokens(self, words: pa.Array) -> np.ndarray:
+        """The token of each of some words of the training text."""
+        hashes = np.fromiter(map(zlib.crc32, words.to_numpy(False)), np.uint32, len(words))
+        own = pc.index_in(words, pa.array(self.words)).fill_null(RARE).to_numpy()
+        return np.where(own == RARE, self.token_of_group[hashes % len(self.token_of_group)], own)
+
+    def with_tokens(self, counted: DataFrame) -> DataFrame:
+        """Add the ``token`` to rows of a ``word`` and its ``count``, which is 0 if unknown."""
+        own = small_table(counted.sparkSession, enumerate(self.words), "token int, word binary")
+        group = (F.crc32("word") % len(self.token_of_group)).cast("int")
+        shared = F.when(F.col("count") > 0, F.lit(self.token_of_group.tolist())[group])
+        joined = counted.join(F.broadcast(own), "word", "left")
+        return joined.withColumn("token", F.coalesce("token", shared, F.lit(RARE)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, the words of its tokens, and the ``counts`` of every training word."""
+    """A trained network, its vocabulary, and the ``counts`` of every training word."""
 
     network: Gru
-    words: list[bytes | None]
+    vocabulary: Vocabulary
     counts: DataFrame
     training: Training
     train_tokens: int
     total_mass: float
-    rare_mass: float
 
     @classmethod
     def train(
@@ -101,26 +153,16 @@ class LanguageModel:
         summed = by_word.agg(F.sum("count").alias("count"))
         counts = materialize_bucketed([summed], "word", corpus.buckets)
         total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        ranked = counts.orderBy(F.length("word") > 0, F.desc("count"), "word")
-        # In one partition, the buckets' leaders are merged by a task rather than sent here.
-        commonest = ranked.limit(training.vocabulary + 1).coalesce(1).collect()
-        frequent = {_END_WORD: 0} | {bytes(word): count for word, count in commonest}
-
-        smoothing = training.smoothing
-        rare_words = max(distinct - len(frequent), 0) + 1
-        rare_mass = total - sum(frequent.values()) + smoothing * rare_words
-        masses = np.insert(np.array(list(frequent.values())) + smoothing, RARE, rare_mass)
-        words = list(frequent)
-        words.insert(RARE, None)
+        vocabulary = Vocabulary.build(counts, training)
 
-        network = Gru(_class_edges(masses, training.classes), training.hidden)
-        network.initialize(masses, training.seed)
+        network = Gru(_class_edges(vocabulary.masses, training.classes), training.hidden)
+        network.initialize(vocabulary.masses, training.seed)
         for done in range(training.rounds):
-            network = _train_round(corpus, learn_from, network, pa.array(words), training, done)
+            network = _train_round(corpus, learn_from, network, vocabulary, training, done)
         if distinct <= _HASHED_WORDS * corpus.buckets:
             counts = counts.hint("shuffle_hash")
-        total_mass = total + smoothing * (distinct + 1)
-        return cls(network, words, counts, training, total, total_mass, rare_mass)
+        total_mass = total + training.smoothing * (distinct + 1)
+        return cls(network, vocabulary, counts, training, total, total_mass)
 
     def score(self, corpus: WordIndex) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every document.
@@ -130,16 +172,13 @@ class LanguageModel:
         training. A null or empty text is the end token alone. Rows with a null or repeated id are
         each scored, and no rows give no rows.
         """
-        tokens = small_table(
-            self.counts.sparkSession, enumerate(self.words), "token int, word binary"
-        )
 
         def look_up(entries: DataFrame) -> DataFrame:
-            counted = entries.join(self.counts, "word", "left")
-            known = counted.join(F.broadcast(tokens), "word", "left")
-            return known.fillna({"count": 0, "token": RARE})
+            counted = entries.join(self.counts, "word", "left").fillna({"count": 0})
+            return self.vocabulary.with_tokens(counted)
 
-        score = partial(_score_block, self.network, self.training, self.total_mass, self.rare_mass)
+        masses = self.vocabulary.masses
+        score = partial(_score_block, self.network, self.training, self.total_mass, masses)
         return corpus.join(look_up, score, _SCORES)
 
 
@@ -162,7 +201,7 @@ def _count_words(blocks: Iterable[pa.DictionaryArray]) -> Iterator[pa.RecordBatc
 
 
 def _class_edges(masses: np.ndarray, classes: int) -> list[int]:
-    """The end and rare tokens are classes; the words follow in bins of equal summed root mass."""
+    """The end and rare tokens are classes; the rest follow in bins of equal summed root mass."""
     roots = np.sqrt(masses[FIRST_WORD:])
     inner = np.searchsorted(np.cumsum(roots), np.linspace(0, roots.sum(), classes, endpoint=False))
     return sorted({END, RARE, *(FIRST_WORD + inner).tolist(), len(masses)})
@@ -172,7 +211,7 @@ def _train_round(
     corpus: WordIndex,
     learn_from: Callable[[Column], Column],
     start: Gru,
-    words: pa.Array,
+    vocabulary: Vocabulary,
     training: Training,
     done: int,
 ) -> Gru:
@@ -185,8 +224,8 @@ def _train_round(
         network, seen = start.with_weights(start.weights), 0
         optimizer = Adam(network.weights, training.rate / (done + 1))
         for block in blocks:
-            stream = pc.index_in(block.dictionary, words).fill_null(RARE).take(block.indices)
-            network.train(stream.to_numpy(), optimizer, training.window, training.lanes)
+            stream = vocabulary.tokens(block.dictionary)[block.indices.to_numpy()]
+            network.train(stream, optimizer, training.window, training.lanes)
             seen += len(stream)
         if seen:
             yield _sum_row(seen * np.append(network.weights, 1.0))
@@ -209,14 +248,14 @@ def _sum_row(weighted: np.ndarray) -> pa.RecordBatch:
 
 
 def _score_block(
-    network: Gru, training: Training, total_mass: float, rare_mass: float, block: JoinedBlock
+    network: Gru, training: Training, total_mass: float, masses: np.ndarray, block: JoinedBlock
 ) -> pa.Table:
     def per_document(of_token: np.ndarray, dtype: type = np.float64) -> np.ndarray:
         return np.add.reduceat(of_token, block.offsets[:-1], dtype=dtype)
 
     counts, tokens = (block.values[name].to_numpy() for name in ("count", "token"))
     log_mass = np.log10(counts + training.smoothing)
-    rare_share = np.where(tokens == RARE, log_mass - math.log10(rare_mass), 0)
+    log_share = log_mass - np.log10(masses)[tokens]
     logs = network.log_probabilities(tokens[block.slots], training.window, training.lanes)
     return pa.table(
         {
@@ -224,6 +263,6 @@ def _score_block(
             "n_tokens": np.diff(block.offsets).astype(np.int64),
             "n_known": per_document((counts > 0)[block.slots], np.int64),
             "base_score": per_document((log_mass - math.log10(total_mass))[block.slots]),
-            "score": per_document(logs) / math.log(10) + per_document(rare_share[block.slots]),
+            "score": per_document(logs) / math.log(10) + per_document(log_share[block.slots]),
         }
     )
