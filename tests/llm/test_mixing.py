@@ -66,6 +66,19 @@ def test_a_mix_meets_its_targets_in_even_reproducible_shards(spark, monkeypatch)
     assert {row.document.source for row in mixed[:60]} == set(weights)
 
 
+def test_later_blocks_fill_the_gap_before_a_very_long_document(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BLOCKS_PER_SEGMENT", 64)
+    sizes = [100_000, *[9, 10, 11] * 400]
+    rows = [(number, name, size) for name in "abcd" for number, size in enumerate(sizes)]
+    documents = sized(spark, rows)
+    mixture = Mixture.plan(documents, dict.fromkeys("abcd", 1), share=0.1, block_words=200)
+    taken = mixture.draw(documents).select("document.*").collect()
+    assert len(set(taken)) == len(taken)
+    for source in mixture.sources:
+        words = sum(row.size for row in taken if row.source == source.source)
+        assert abs(words - source.target) <= 5
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", None), (2, "empty", 0), (3, None, 10**9)]
     documents = sized(spark, rows)

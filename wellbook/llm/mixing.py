@@ -8,7 +8,6 @@ equally large and mixed like the whole. A shard then only needs shuffling by its
 
 from __future__ import annotations
 
-import itertools
 import math
 import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -17,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellbook.errors import WellbookError
@@ -31,9 +30,6 @@ MAX_SOURCES = 100_000
 
 _BLOCKS_PER_SEGMENT = 4096
 
-# When the next document would overshoot a target, this many after it may fill the gap instead.
-_FILLERS = 32
-
 _SOURCES = (
     "source string, number int, source_size long, target double, blocks long, "
     "permutations array<struct<factor: long, shift: long>>, epochs int, remainder double, "
@@ -47,7 +43,7 @@ class SourcePlan:
 
     That is ``epochs`` passes over all its blocks and about ``remainder`` words of one more, which
     ends before the document with lot ``end_lot`` in the block at ``end_position``. Of the rest of
-    that block, only the documents with the ``last_lots`` are taken.
+    that pass, only the documents with the ``last_lots`` are taken, and they go with that block.
     """
 
     source: str | None
@@ -108,14 +104,15 @@ class Mixture:
     ) -> Mixture:
         """Work out the targets and the exact block quotas.
 
-        Documents are taken whole, however long, so a source misses its target by at most half of
-        one. Null is a source like any other, and a null size is 0. Documents without words go with
-        their block, and a source without words is not drawn. Rows of a source that share an id, or
-        lack one, each count and are taken or left together. Other columns are ignored, and no rows
-        give an empty mixture.
+        Documents are taken whole, however long. One that would overshoot the target is skipped for
+        any later ones that fit, so a source misses its target by at most half of the shortest one
+        that did not fit. Null is a source like any other, and a null size is 0. Documents without
+        words go with their block, and a source without words is not drawn. Rows of a source that
+        share an id, or lack one, each count and are taken or left together. Other columns are
+        ignored, and no rows give an empty mixture.
 
         Args:
-            sized: Rows of ``doc_id``, ``source`` and ``size`` in words. They are read four times.
+            sized: Rows of ``doc_id``, ``source`` and ``size`` in words. They are read five times.
             weights: The weight of each source. One that is not named is not drawn.
             share: The size of the mix, relative to the corpus.
             max_epochs: How often a document may be taken at most.
@@ -151,11 +148,16 @@ class Mixture:
         shards = max(math.ceil(sum(source.quota for source in self.sources) / blocks_per_shard), 1)
         epoch = F.explode(F.sequence(F.lit(0), "epochs")).alias("epoch")
         passes = self._planned(documents, F.struct("*").alias("document")).select("*", epoch)
+        fillers = self._table(documents.sparkSession).select(
+            "number", F.explode("last_lots").alias("lot"), F.lit(True).alias("fills")
+        )
+        passes = passes.join(F.broadcast(fillers), ["number", "lot"], "left")
         position, end = _position("epoch"), F.col("end_position")
-        is_chosen = (F.col("lot") < F.col("end_lot")) | F.array_contains("last_lots", F.col("lot"))
-        before_end = (position < end) | (position == end) & is_chosen
-        drawn = passes.where((F.col("epoch") < F.col("epochs")) | before_end).withColumn(
-            "draw", F.col("epoch") * F.col("blocks") + position
+        is_chosen = _before_end(position) | F.isnotnull("fills")
+        is_whole = F.col("epoch") < F.col("epochs")
+        place = F.when(is_whole, position).otherwise(F.least(position, end))
+        drawn = passes.where(is_whole | is_chosen).withColumn(
+            "draw", F.col("epoch") * F.col("blocks") + place
         )
         return (
             drawn.join(self._shard_of_draw(documents.sparkSession, shards), ["number", "draw"])
@@ -193,13 +195,16 @@ class Mixture:
             before = F.sum("size").over(in_order) - F.col("size")
             left = cells.withColumn("missing", F.col("missing") - before).where("missing <= size")
             ranked = left.withColumn("later", F.row_number().over(in_order) - 1)
-            found = ranked.where(F.col("later") <= (_FILLERS if level == "lot" else 0)).collect()
+            found = ranked.where("later = 0").collect()
 
+        schema = "number int, end_position long, end_lot long, missing double"
+        ends = [(row.number, row.position, row.lot, row.missing) for row in found]
+        known = F.broadcast(small_table(sized.sparkSession, ends, schema))
+        fills = _fills(rows.join(known, "number").where(~_before_end(F.col("position"))))
         sources = list(self.sources)
-        for number, group in itertools.groupby(sorted(found), lambda row: row.number):
-            first, *_ = candidates = list(group)
-            end = {"end_position": first.position, "end_lot": first.lot}
-            sources[number] = replace(sources[number], last_lots=_closest_fill(candidates), **end)
+        for number, position, lot, _ in ends:
+            end = {"end_position": position, "end_lot": lot}
+            sources[number] = replace(sources[number], last_lots=tuple(fills[number]), **end)
         return replace(self, sources=tuple(sources))
 
     def _shard_of_draw(self, spark: SparkSession, shards: int) -> DataFrame:
@@ -220,15 +225,50 @@ class Mixture:
         return materialize(draws)
 
 
-def _closest_fill(candidates: Sequence[Row]) -> tuple[int, ...]:
-    """The lots that come nearest to what is missing before the first: it, or those that fit."""
-    first, lots = candidates[0], []
-    gap = first.missing
-    for candidate in candidates:
-        if candidate.size <= gap:
-            lots.append(candidate.lot)
-            gap -= candidate.size
-    return (first.lot,) if first.size - first.missing < gap else tuple(lots)
+def _before_end(position: Column) -> Column:
+    """Whether a row at this position of the last epoch comes before its source's end."""
+    end = F.col("end_position")
+    return (position < end) | (position == end) & (F.col("lot") < F.col("end_lot"))
+
+
+def _fills(rest: DataFrame) -> dict[int, list[int]]:
+    """Per source ``number``, the lots in the ``rest`` of its last epoch that fill its gap."""
+    documents = rest.groupBy("number", "missing", "segment", "position", "lot")
+    candidates = documents.agg(F.sum("size").alias("size"))
+    # The gap only shrinks, so once a document does not fit, no later one of its size does.
+    for scope in (["number", "segment"], ["number"]):
+        earlier = F.row_number().over(Window.partitionBy(*scope, "size").orderBy("position", "lot"))
+        candidates = candidates.withColumn("earlier", earlier - 1)
+        candidates = candidates.where("earlier * size <= missing")
+
+    def fill(own: pa.Table) -> pa.Table:
+        own = own.sort_by([("position", "ascending"), ("lot", "ascending")])
+        lots, sizes = own["lot"].to_pylist(), own["size"].to_pylist()
+        chosen = _closest_fill(lots, sizes, own["missing"][0].as_py())
+        in_one_row = pa.array([chosen], pa.list_(pa.int64()))
+        return pa.table({"number": own["number"][:1], "lots": in_one_row})
+
+    filled = candidates.groupBy("number").applyInArrow(fill, "number int, lots array<long>")
+    return dict(filled.collect())
+
+
+def _closest_fill(lots: Sequence[int], sizes: Sequence[int], missing: float) -> list[int]:
+    """The lots that come nearest to what is missing: the first alone, or all that fit in turn.
+
+    The shortest of those that did not fit is added if it overshoots by less than the gap.
+    """
+    taken, skipped, gap = [], [], missing
+    for lot, size in zip(lots, sizes, strict=True):
+        if size <= gap:
+            taken.append(lot)
+            gap -= size
+        else:
+            skipped.append((size, lot))
+    size, lot = min(skipped, key=lambda document: document[0], default=(math.inf, None))
+    if size - gap < gap:
+        taken.append(lot)
+        gap = size - gap
+    return [lots[0]] if sizes[0] - missing < gap else taken
 
 
 def _permutation(blocks: int, seed: str) -> tuple[int, int]:
