@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, odd_rows, prose, read_rows, with_clashing_columns
-from wellbook.llm import corpus, jobs, pu_learning
+from wellbook.llm import corpus, jobs, pu_learning, quality
 from wellbook.llm.quality import QualityClassifier, text_features
 from wellbook.small_tables import small_table
 
@@ -55,6 +55,33 @@ def test_junk_is_learnt_from_a_bounded_sample_without_one_negative_label(spark):
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for (score,) in scores)
 
 
+def with_rare_junk() -> list[tuple]:
+    generator = random.Random(0)
+    good = [(number, prose(generator, 100)) for number in range(400)]
+    # The junk is made up for the test.
+    return [*good, (400, "$$$ 111 !!! " * 30)]
+
+
+def test_every_unlabelled_document_counts_whatever_the_bound_on_positives(spark):
+    rows = with_rare_junk()
+    bounded, whole = (fitted(spark, rows, range(40), max_examples=n).network for n in (40, 1000))
+    features = np.array(documents(spark, rows).select(text_features()).collect())[:, 0]
+    assert bounded.center == pytest.approx(features.mean(axis=0))
+    assert bounded.spread == pytest.approx(features.std(axis=0) + 0.01)
+    assert bounded.weights == pytest.approx(whole.weights)
+
+
+def test_summing_over_tasks_takes_the_same_steps(spark, monkeypatch):
+    # Every step is a Spark job, so only the first ones are compared.
+    monkeypatch.setattr(pu_learning, "_STEPS", 15)
+    alone = fitted(spark, with_rare_junk(), range(40))
+    monkeypatch.setattr(quality, "_ROWS_PER_PROCESS", 300)
+    summed = fitted(spark, with_rare_junk(), range(40))
+    assert summed.network.center == pytest.approx(alone.network.center)
+    assert summed.network.spread == pytest.approx(alone.network.spread)
+    assert summed.network.weights == pytest.approx(alone.network.weights, abs=1e-4)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "not trusted"), (None, None)]])
 def test_without_a_trusted_document_nothing_is_judged(spark, rows):
     classifier = fitted(spark, rows, [5])

@@ -8,6 +8,7 @@ flexible model can drive it below zero; the non-negative form (Kiryo et al., 201
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from wellbook.llm.adam import Adam, Shapes, named_views, weight_count
 
 _HIDDEN_UNITS = 16
 _STEPS, _RATE = 200, 0.02
+_LEAST_SPREAD = 0.01
 
 # Weight decay, in units of the risk's sampling error, so that chance differences are not learnt.
 _DECAY = 0.3
@@ -40,6 +42,13 @@ class Network:
         inputs = _standardized(features, self.center, self.spread)
         return _sigmoid(_forward(self.weights, inputs)[1])
 
+    def summed_loss(self, features: np.ndarray, label: int = 0) -> np.ndarray:
+        """The gradient of the rows' summed logistic loss under one label, and that loss last."""
+        inputs = _standardized(features, self.center, self.spread)
+        hidden, logits = _forward(self.weights, inputs)
+        loss = (np.logaddexp(0, logits) - label * logits).sum(dtype=np.float64)
+        return np.append(_backward(self.weights, inputs, hidden, _sigmoid(logits) - label), loss)
+
     @classmethod
     def undecided(cls, width: int) -> Network:
         """The network that gives 0.5 for any ``width`` features."""
@@ -48,17 +57,39 @@ class Network:
 
 def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Network:
     """Minimise the non-negative risk under the logistic loss, with weight decay."""
-    center, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
+    center, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + _LEAST_SPREAD
     inputs = _standardized(np.vstack([positives, unlabelled]), center, spread)
-    size = weight_count(_shapes(inputs.shape[1]))
-    weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-    optimizer = Adam(weights, _RATE)
-    decay = np.append(np.full(size - 1, _DECAY / math.sqrt(len(positives))), 0)
-    for _ in range(_STEPS):
-        hidden, logits = _forward(weights, inputs)
+
+    def gradient(network: Network) -> np.ndarray:
+        hidden, logits = _forward(network.weights, inputs)
         _, slopes = non_negative_risk(logits, len(positives), prior)
-        optimizer.step(_backward(weights, inputs, hidden, slopes) + decay * weights)
-    return Network(center, spread, weights)
+        return _backward(network.weights, inputs, hidden, slopes)
+
+    return _descend(gradient, center, spread, len(positives), seed)
+
+
+def fit_from_sums(
+    positives: np.ndarray,
+    unlabelled_loss: Callable[[Network], np.ndarray],
+    mean: np.ndarray,
+    deviation: np.ndarray,
+    prior: float,
+    seed: int = 0,
+) -> Network:
+    """The same steps as ``fit``, for unlabelled rows that are held elsewhere.
+
+    ``mean`` and ``deviation`` are those of their features, and ``unlabelled_loss`` gives a
+    network's ``summed_loss`` over all of them, divided by their number.
+    """
+
+    def gradient(network: Network) -> np.ndarray:
+        as_negative, as_positive = (
+            prior / len(positives) * network.summed_loss(positives, label) for label in (0, 1)
+        )
+        negative_part = unlabelled_loss(network) - as_negative
+        return (-negative_part if negative_part[-1] < 0 else as_positive + negative_part)[:-1]
+
+    return _descend(gradient, mean, deviation + _LEAST_SPREAD, len(positives), seed)
 
 
 def non_negative_risk(logits: np.ndarray, positives: int, prior: float) -> tuple[float, np.ndarray]:
@@ -92,6 +123,22 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(min(unlabelled[best] / positive[best], 1))
 
 
+def _descend(
+    gradient: Callable[[Network], np.ndarray],
+    center: np.ndarray,
+    spread: np.ndarray,
+    positives: int,
+    seed: int,
+) -> Network:
+    size = weight_count(_shapes(len(center)))
+    weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+    network, optimizer = Network(center, spread, weights), Adam(weights, _RATE)
+    decay = np.append(np.full(size - 1, _DECAY / math.sqrt(positives)), 0)
+    for _ in range(_STEPS):
+        optimizer.step(gradient(network) + decay * weights)
+    return network
+
+
 def _shapes(width: int) -> Shapes:
     units = _HIDDEN_UNITS
     return {"first": (width, units), "shift": (units,), "last": (units,), "bias": (1,)}

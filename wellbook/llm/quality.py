@@ -6,10 +6,12 @@ import math
 import operator
 import string
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ _SCORE_BINS = 1000
 # Any prior below the true one ranks documents alike, and ranks are all that the estimate needs.
 _RANKING_PRIOR = 0.5
 
+# One process fits up to this many rows (26 MB of features) by itself. With more, the same steps are
+# summed over tasks.
+_ROWS_PER_PROCESS = 500_000
+
 
 def text_features(text: Column | str = "text") -> Column:
     """Language-neutral statistics of the whole text, null as empty, as an array of floats.
@@ -73,8 +79,8 @@ class QualityClassifier:
         Args:
             described: The corpus, as ``doc_id`` and ``features`` (see ``text_features``).
             trusted: The ``doc_id`` of documents that are known to be good.
-            max_examples: The most positives, and the most unlabelled documents, that a network is
-                fitted on. They are chosen by hash, so reruns agree.
+            max_examples: The most positives that a network is fitted on. They are chosen by hash,
+                so reruns agree. The unlabelled documents all count, in every step.
         """
         known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
         labelled = described.select("doc_id", "features").join(known, "doc_id", "left")
@@ -97,8 +103,7 @@ class QualityClassifier:
         network = self.network
 
         def quality(rows: pa.Array) -> pa.Array:
-            matrix = rows.flatten().to_numpy().reshape(-1, FEATURE_COUNT)
-            return pa.array(network.probabilities(matrix))
+            return pa.array(network.probabilities(_matrix(rows)))
 
         return F.arrow_udf(quality, "double")(features)
 
@@ -120,7 +125,44 @@ def _network(corpus: DataFrame, prior: float, max_examples: int) -> pu_learning.
     if not positive_size:
         return pu_learning.Network.undecided(FEATURE_COUNT)
     positives = _sample(corpus.where("trusted"), positive_size, max_examples)
-    return pu_learning.fit(positives, _sample(corpus, size, max_examples), prior)
+    if size > _ROWS_PER_PROCESS:
+        return _fit_over_tasks(positives, corpus, size, prior)
+    unlabelled = _matrix(corpus.select("features").toArrow()["features"].combine_chunks())
+    # A fixed order makes the rounding of the sums independent of the partitions.
+    return pu_learning.fit(positives, unlabelled[np.lexsort(unlabelled.T)].astype(float), prior)
+
+
+def _fit_over_tasks(
+    positives: np.ndarray, corpus: DataFrame, size: int, prior: float
+) -> pu_learning.Network:
+    """Leave the corpus on the executors, and add up their losses and gradients in every step."""
+    columns = [F.col("features")[place] for place in range(FEATURE_COUNT)]
+    moments = corpus.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns)))
+    mean, deviation = np.array(moments.first())
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _matrix(batch["features"]).astype(np.float32)
+            yield pa.record_batch({"block": [matrix.tobytes()]})
+
+    dealt = corpus.repartition(math.ceil(size / _ROWS_PER_PROCESS), "doc_id", "features")
+    packed = dealt.sortWithinPartitions("doc_id", "features").mapInArrow(pack, "block binary")
+    blocks = packed.rdd.map(
+        lambda row: np.frombuffer(row.block, np.float32).reshape(-1, FEATURE_COUNT)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def unlabelled_loss(network: pu_learning.Network) -> np.ndarray:
+        sums = blocks.mapPartitions(lambda own: [sum(map(network.summed_loss, own))])
+        return sum(sums.collect()) / size
+
+    try:
+        return pu_learning.fit_from_sums(positives, unlabelled_loss, mean, deviation, prior)
+    finally:
+        blocks.unpersist()
+
+
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, FEATURE_COUNT)
 
 
 def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:
