@@ -6,14 +6,14 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.errors import WellbookError
 from wellbook.session import session_options
-from wellbook.storage.files import Files, join, literal
+from wellbook.storage.files import Files, TransientFolder, join, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,10 +44,7 @@ def scratch_path(spark: SparkSession) -> str:
 
     Its files last until the application, or an enclosing ``discarding_intermediates``, ends.
     """
-    folder = Files(spark).make_transient_folder(shared_folder(spark))
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    return join(folder.path, "rows")
+    return join(_scratch_folder(spark).path, "rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def materialize_bucketed(parts: Sequence[DataFrame], key: str, buckets: int) ->
     spark = parts[0].sparkSession
     name, path = f"wellbook_scratch_{uuid.uuid4().hex}", scratch_path(spark)
     try:
-        with session_options(spark, {_RELEASE_SHUFFLES: "true"}):
+        with releasing_shuffles(spark):
             for part in parts:
                 writer = part.write.bucketBy(buckets, key)
                 writer.saveAsTable(name, "parquet", "append", path=path, compression="zstd")
@@ -79,6 +76,28 @@ def materialize_bucketed(parts: Sequence[DataFrame], key: str, buckets: int) ->
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+class Iteration:
+    """The successive states of an iterative job, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: TransientFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Like ``materialize``, after which the state before can no longer be read."""
+        folder = _scratch_folder(state.sparkSession)
+        path = join(folder.path, "rows")
+        state.write.parquet(path, compression="zstd")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return state.sparkSession.read.schema(state.schema).parquet(literal(path))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this lasts, a query's shuffle files go when it ends, not at a later collection."""
+    return session_options(spark, {_RELEASE_SHUFFLES: "true"})
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """For work whose results are stored: on leaving, remove what this thread materialised."""
@@ -87,6 +106,13 @@ def discarding_intermediates() -> Iterator[None]:
         yield
 
 
+def _scratch_folder(spark: SparkSession) -> TransientFolder:
+    folder = Files(spark).make_transient_folder(shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="wellbook-", ignore_cleanup_errors=True)
