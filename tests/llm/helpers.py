@@ -76,9 +76,9 @@ def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in read.columns), strict=True))
 
 
-def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+def sql_rows(data_dir, statement: str, tables=("documents", "embeddings", "pages")) -> list[tuple]:
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "pages"):
+    for name in tables:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection.sql(statement).fetchall()
 

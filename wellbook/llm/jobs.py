@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from wellbook.llm import corpus
 from wellbook.llm.bpe import ByteBpe
 from wellbook.llm.exact_dedup import StreamingDeduplicator
+from wellbook.llm.graph_search import GraphIndex
 from wellbook.llm.language_model import LanguageModel, index_words
 from wellbook.llm.licenses import scan_licenses
+from wellbook.llm.nn_descent import NeighbourGraph
+from wellbook.llm.periodic_runs import periodic_runs, run_report
+from wellbook.llm.product_codes import compress
 from wellbook.llm.quality import QualityClassifier, text_features
 from wellbook.llm.simhash import near_duplicates
 from wellbook.llm.token_store import TokenStore
-from wellbook.llm.top_k import quantize, top_k
+from wellbook.llm.top_k import top_k
 from wellbook.llm.url_filter import ALLOW, BLOCK, LISTED_RULES, judge_urls, mine_rules, url_path
+from wellbook.llm.vectors import quantize
 from wellbook.operators.keys import join_on_key
 from wellbook.small_tables import small_table
 from wellbook.storage.workspace import materialize, scratch_path
@@ -28,6 +33,7 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 QUERY_STRIDE, NEIGHBOURS = 50, 5
+GRAPH_QUERY_STRIDE, GRAPH_NEIGHBOURS = 20, 20
 LANGUAGE_MODEL_FOLDS = 10
 
 
@@ -147,3 +153,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, and report the error per vector and per label."""
+    embeddings = corpus.table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"), "label")
+    codebooks, codes = compress(vectors)
+    codes = materialize(codes.select("vec_id", "code", "error", "row.label"))
+    summed = F.when(F.every(F.isnotnull("error")), F.try_sum("error")).alias("label_error")
+    labelled = join_on_key(codes, materialize(codes.groupBy("label").agg(summed)), ["label"], "left")
+    return labelled.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest).alias("codebooks_sha256"),
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty nearest others that a graph search finds."""
+    embeddings = corpus.table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    index = GraphIndex.of(NeighbourGraph.build(vectors, GRAPH_NEIGHBOURS))
+    return index.nearest(vectors.where(F.col("vec_id") % GRAPH_QUERY_STRIDE == 0), GRAPH_NEIGHBOURS)
+
+
+def repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periodic runs of words in every document, and a digest of the text without them."""
+    return run_report(periodic_runs(corpus.table(spark, data_dir, "documents")))

@@ -66,3 +66,35 @@ WITH sizes AS (
     FROM documents)
 SELECT doc_id, size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size FROM sizes
 """
+
+_NEAREST_ENTRIES = """
+    SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM components JOIN {codebooks} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1"""
+
+_MOVED_ENTRIES = f"""
+    SELECT part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, y) AS y
+    FROM {{codebooks}} LEFT JOIN (FROM components JOIN ({_NEAREST_ENTRIES}) USING (vec_id, part))
+        USING (part, entry, place)
+    GROUP BY part, entry, place, y"""
+
+# For vectors of one length, which 16 divides.
+VECTOR_CODES = f"""
+WITH vectors AS (FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+components AS (
+    SELECT vec_id, place, place * 16 // len(embedding) AS part,
+        floor(256 * embedding[place + 1]::DOUBLE)::BIGINT AS x
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM vectors)),
+initial AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS y
+    FROM components QUALIFY entry < 64),
+once AS ({_MOVED_ENTRIES.format(codebooks="initial")}),
+twice AS ({_MOVED_ENTRIES.format(codebooks="once")}),
+codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(distance)::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES.format(codebooks="twice")}) GROUP BY vec_id)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, place)) FROM twice) AS codebooks_sha256
+FROM codes JOIN vectors USING (vec_id)
+"""
