@@ -27,6 +27,9 @@ MILESTONE_MONTHS = (3, 12, 24)
 
 _FLAT_SLOPE = 1e-9
 
+# So many mature months in a row raise an alert.
+MIN_WET_RUN = 3
+
 
 def well_age_series(months: DataFrame) -> DataFrame:
     """Every calendar month from a well's first report to its last, with its cumulative BOE.
@@ -280,12 +283,24 @@ def production_outliers(
     )
 
 
-def water_alerts(months: DataFrame, settings: Settings = DEFAULTS, min_run: int = 3) -> DataFrame:
+def water_alerts(
+    months: DataFrame, settings: Settings = DEFAULTS, min_run: int = MIN_WET_RUN
+) -> DataFrame:
     """Runs of at least ``min_run`` consecutive months in which a well's water cut was mature."""
+    return wet_runs(wet_months(months, settings), min_run)
+
+
+def wet_months(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``idpozo``, ``month`` and ``cut`` of the well-months with oil and a mature water cut."""
     oil, water = F.col("prod_pet"), F.col("prod_agua")
     wet = months.withColumn("cut", metrics.water_cut(oil, water)).where(
         (oil > 0) & (water > 0) & (F.col("cut") >= settings.stage_limits[1])
     )
+    return wet.select("idpozo", "month", "cut")
+
+
+def wet_runs(wet: DataFrame, min_run: int = MIN_WET_RUN) -> DataFrame:
+    """The alerts that some ``wet_months`` give."""
     runs = (
         wet.withColumn("run", F.col("month") - F.row_number().over(timeline()))
         .groupBy("idpozo", "run")

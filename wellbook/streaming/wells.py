@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.functions.periods import index_date, index_label, index_year
+from wellbook.functions.periods import index_date, index_label, index_of, index_year
 from wellbook.operators.history import VOLUMES, filings, well_months, with_group
-from wellbook.operators.wells import water_alerts
+from wellbook.operators.wells import MIN_WET_RUN, wet_months, wet_runs
 from wellbook.storage.keyed_table import KeyedTable
 from wellbook.storage.pruning import distinct_periods, is_among
 from wellbook.storage.workspace import materialize
@@ -83,7 +83,9 @@ class MonthlyProductionStream(_WellMonthStream):
 class WaterAlertStream(_WellMonthStream):
     """Maintains an alert for every run of three or more months with a mature water cut.
 
-    A late report can create, extend, join, split or withdraw its well's alerts.
+    A late report can create, extend, join, split or withdraw its well's alerts. A run that is not
+    an alert is short, so a batch reads only the months next to those that it changed, and those of
+    any alert that it changed inside. An alert that merely adjoins stands for its own months.
     """
 
     @cached_property
@@ -98,10 +100,27 @@ class WaterAlertStream(_WellMonthStream):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         buckets = self._ledger.buckets_of(batch)
-        wells = self._record(self._ledger, batch, batch_id, buckets).select("idpozo").distinct()
-        histories = self._ledger.read(buckets=buckets).join(wells, "idpozo", "semi")
-        old = self.output.read(batch_id - 1, buckets).join(wells, "idpozo", "semi")
-        self.output.revise(old, water_alerts(histories, self.settings), batch_id)
+        by_well = self._record(self._ledger, batch, batch_id, buckets).groupBy("idpozo")
+        changed = materialize(by_well.agg(F.collect_set("month").alias("changed")))
+
+        first, last = index_of(F.col("desde")), index_of(F.col("hasta"))
+        stored = self.output.read(batch_id - 1, buckets)
+        is_touched = F.exists("changed", lambda month: month.between(first - 1, last + 1))
+        touched = materialize(stored.join(changed, "idpozo").where(is_touched))
+        alerted = touched.withColumn("month", F.explode(F.sequence(first, last)))
+        is_broken = F.exists("changed", lambda month: month.between(first, last))
+
+        reach = MIN_WET_RUN - 1
+        around = F.transform("changed", lambda month: F.sequence(month - reach, month + reach))
+        wanted = alerted.where(is_broken).select("idpozo", "month")
+        wanted = wanted.union(changed.select("idpozo", F.explode(F.flatten(around))))
+        months = distinct_periods(wanted, "month")
+        nearby = self._ledger.read(buckets=buckets).where(_in_months(months))
+        wet = wet_months(nearby.join(wanted, ["idpozo", "month"], "semi"), self.settings).union(
+            alerted.where(~is_broken).select("idpozo", "month", "water_cut_max")
+        )
+        new = wet_runs(wet.groupBy("idpozo", "month").agg(F.max("cut").alias("cut")))
+        self.output.revise(touched.select(*stored.columns), new, batch_id)
 
 
 class WellStateStream(StreamJob):
