@@ -58,17 +58,42 @@ def test_publish_takes_rule_tables_and_accounts_for_every_file(spark, tmp_path,
 def test_republish_fetches_a_cached_source_only_on_request(
     spark, tiny_dir, tmp_path, capsys, caplog
 ):
-    def from_cache(*options: str) -> list[bool]:
+    def origins(*options: str) -> list[str]:
         sources = [f"{name}={tiny_dir}/prod_{name}.parquet" for name in ("2024", "2025")]
         folders = [str(tmp_path / "out"), *sources, "--cache", str(tmp_path / "cache")]
         assert cli.main(["republish", *folders, *options]) == cli.OK
-        return [each["from_cache"] for each in json.loads(capsys.readouterr().out)["fuentes"]]
+        return [each["origin"] for each in json.loads(capsys.readouterr().out)["fuentes"]]
 
-    assert from_cache() == [False, False]
-    assert from_cache("--refresh", "2025") == [True, False]
+    assert origins() == ["fuente", "fuente"]
+    assert origins("--refresh", "2025") == ["cache", "fuente"]
     assert "no company rules" in caplog.text
 
 
+def test_republish_caches_two_csv_dialects_and_refreshes_one(spark, tmp_path, capsys):
+    def republish(*options: str) -> tuple:
+        sources = [f"{name}={tmp_path / name}.csv" for name in ("old", "new", "absent")]
+        folders = [str(tmp_path / "out"), *sources, "--cache", str(tmp_path / "cache")]
+        assert cli.main(["republish", *folders, "--infer-dates", *options]) == cli.OK
+        printed = json.loads(capsys.readouterr().out)
+        detail = read_table(tmp_path / "out", "07_raw_filtrado", "fecha", "gas_mm3")
+        assert len(printed["tablas"]) == 9
+        return [each["origin"] for each in printed["fuentes"]], list(printed["incidencias"]), detail
+
+    (tmp_path / "old.csv").write_text("idpozo,anio,mes,prod_gas\n1,2023,5,1\n")
+    (tmp_path / "new.csv").write_text("Pozoid;Fecha;Gas;Nota\n1;01/02/2024;2;a, b\n")
+    rows = [("2023-05-01", "1.0"), ("2024-01-02", "2.0")]
+    assert republish() == (["fuente", "fuente", "omitida"], ["new", "absent"], rows)
+
+    (tmp_path / "old.csv").write_text("")
+    (tmp_path / "new.csv").write_text("gas,sigla,agua,periodo\n3,1,0,31/01/2024\n")
+    rows[1] = ("2024-01-31", "3.0")
+    assert republish("--refresh", "new") == (["cache", "fuente", "omitida"], ["absent"], rows)
+
+    assert cli.main(["superseded", str(tmp_path / "out")]) == cli.OK
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert "/out/edicion-000001-" in listed
+
+
 def test_run_saves_a_result(spark, tiny_dir, tmp_path):
     saved = str(tmp_path / "result")
     assert cli.main(["run", "source_row_counts", tiny_dir, "--save", saved]) == cli.OK

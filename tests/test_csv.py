@@ -9,13 +9,14 @@ import pytest
 
 from tests.awkward_registry import BOM, NOTES
 from tests.compare import assert_same_rows, rows_of
+from wellbook.errors import RecordTooLargeError
 from wellbook.functions.csv_cells import detect_delimiter
 from wellbook.plans.registry import Registry
 from wellbook.settings import KNOWN_SPELLINGS, Settings, spellings_from
 from wellbook.small_tables import small_table
 from wellbook.sources import landing, records
 from wellbook.sources.landing import lay_out, read_landing_folder
-from wellbook.storage.csv_table import read_csv_table, write_csv_table
+from wellbook.storage.csv_table import read_csv_table, write_csv_file, write_csv_folder
 
 
 def land(spark, folder, files: dict[str, str], **options):
@@ -110,16 +111,34 @@ def test_a_file_may_come_in_pieces_and_a_header_may_span_lines(spark, tmp_path,
     assert values_in_order(delivery) == [["1", "2", "3", "four\nmore"], ["5", None, None, None]]
 
 
-def test_stray_quotes_are_reported_and_never_gather_a_huge_record(
+def test_a_valid_record_of_17_mib_loads_with_its_file(spark, spark_conf, tmp_path):
+    spark_conf("spark.sql.files.maxPartitionBytes", "3m")
+    note = "".join(f'{line:05}, "a", ' + "x" * 1000 + "\n" for line in range(17_700))
+    others = "1,2,3,4\n" * 50
+    quoted = note.replace('"', '""')
+    delivery = land(spark, tmp_path, {"a.csv": f'a,b,c,d\n{others}5,"{quoted}",6,7\n{others}'})
+    values = values_in_order(delivery)
+    assert len(note) > 17 << 20 and len(values) == 101
+    assert [cell == note or cell for cell in values[50]] == ["5", True, "6", "7"]
+
+
+def test_a_multi_line_record_is_judged_by_its_cells_before_it_is_gathered(
     spark, tmp_path, monkeypatch, caplog
 ):
-    def between_quotes(lines: int) -> str:
-        return 'a,b,c,d\n1,2,3,"4\n' + "1,2,3,4\n" * lines + '1,2,3,4"\n'
-
+    """Stray quotes join many lines. With the bound set low, gathering them would be an error."""
+    swallowed = 'a,b,c,d\n1,2,"3,4\n' + "1,2,3,4\n" * 300
     monkeypatch.setattr(records, "MAX_RECORD_BYTES", 2_000)
-    delivery = land(spark, tmp_path, {"a.csv": between_quotes(150), "b.csv": between_quotes(300)})
-    assert (delivery.rows_read, delivery.skipped) == ({1: 1}, {2: "malformado"})
-    assert "a.csv, quotes join 152 lines into one record" in caplog.text
+    files = {
+        "a.csv": 'a,b,c,d\n"1\n,""\n",2,"3,\n,,,\n""",4\n',
+        "b.csv": swallowed + '1,2",3,4\n',
+        "c.csv": swallowed + '1,2,3",4\n1,2,3,4,5\n',
+    }
+    delivery = land(spark, tmp_path, files)
+    assert (delivery.rows_read, delivery.skipped) == ({1: 1}, {2: "malformado", 3: "malformado"})
+    assert "b.csv, quotes join 302 lines into one record" in caplog.text
+
+    with pytest.raises(RecordTooLargeError, match="d.csv"):
+        land(spark, tmp_path, {"d.csv": swallowed + '1,2,3",4\n'})
 
 
 def test_precedence_can_be_given(spark, tmp_path):
@@ -154,13 +173,15 @@ def test_a_written_table_reads_back_exactly(spark, tmp_path):
         for text in texts
     ]
     table = small_table(spark, rows, "a string, b double, c timestamp, d date, e string")
-    write_csv_table(table, str(tmp_path), "table")
-    assert_same_rows(read_csv_table(spark, str(tmp_path), "table", table.schema), table)
+    for write in (write_csv_file, write_csv_folder):
+        path = str(tmp_path / write.__name__)
+        write(table, path)
+        assert_same_rows(read_csv_table(spark, [path], table.schema), table)
 
 
 def test_every_written_file_is_standard_csv_with_a_mark_and_a_header(spark, tmp_path):
     table = small_table(spark, enumerate(NOTES), "n int, nota string")
-    write_csv_table(table, str(tmp_path), "table")
+    write_csv_folder(table, str(tmp_path / "table"))
     rows = []
     for path in (tmp_path / "table").glob("*.csv"):
         assert path.read_bytes().startswith(b"\xef\xbb\xbfn,nota\n")
@@ -168,5 +189,5 @@ def test_every_written_file_is_standard_csv_with_a_mark_and_a_header(spark, tmp_
             rows += [(int(row["n"]), row["nota"]) for row in csv.DictReader(file)]
     assert [note for _, note in sorted(rows)] == [note or "" for note in NOTES]
 
-    assert write_csv_table(table.limit(0), str(tmp_path), "empty") == ["part-000000.csv"]
-    assert (tmp_path / "empty" / "part-000000.csv").read_bytes() == b"\xef\xbb\xbfn,nota\n"
+    write_csv_file(table.limit(0), str(tmp_path / "empty.csv"))
+    assert (tmp_path / "empty.csv").read_bytes() == b"\xef\xbb\xbfn,nota\n"

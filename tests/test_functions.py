@@ -8,7 +8,8 @@ import pytest
 
 from tests.builders import evaluate
 from wellbook.functions import metrics, numbers, periods, text
-from wellbook.functions.companies import company_group, winning_rule_id
+from wellbook.functions.companies import company_group
+from wellbook.operators.rule_index import grouped_names
 from wellbook.settings import rules_from
 
 NBSP = chr(0xA0)
@@ -94,8 +95,9 @@ def test_company_rules_are_ordered_literal_substrings(spark):
         None: ("Nan", None),
     }
     groups = evaluate(spark, lambda _: company_group("value", rules), list(expected))
-    winners = evaluate(spark, lambda _: winning_rule_id("value", rules), list(expected))
-    assert list(zip(groups, winners, strict=True)) == list(expected.values())
+    assert groups == [group for group, _ in expected.values()]
+    indexed = grouped_names(spark.createDataFrame(zip(expected), "empresa string"), rules)
+    assert {row.empresa: row[1:] for row in indexed.collect()} == expected
 
 
 def test_a_water_cut_on_a_limit_belongs_to_the_later_stage(spark):

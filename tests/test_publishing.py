@@ -8,17 +8,15 @@ from dataclasses import replace
 import pytest
 
 from tests import builders
-from tests.awkward_registry import write_table
 from tests.compare import connect
 from wellbook.errors import NoDataError
 from wellbook.plans import published, runs, sql
 from wellbook.plans.registry import Registry
 from wellbook.publishing import catalog
-from wellbook.publishing.export import export_all, export_table
+from wellbook.publishing.export import export_all
 from wellbook.publishing.runs import publish_landing_folder, publish_sources
 from wellbook.settings import Settings, rules_from
-from wellbook.sources.tables import Source, cache_source
-from wellbook.storage.files import Files
+from wellbook.sources.tables import Source
 
 FIRST_FILE = """\
 idpozo,empresa,cuenca,formacion,tipo_recurso,yacimiento,anio,mes,prod_pet,prod_gas,prod_agua
@@ -40,8 +38,8 @@ SETTINGS = Settings(company_rules=rules_from({"Alfa": ["ALFA", "ASUR"], "Beta En
 
 def read_table(folder, name: str, *columns: str) -> list[tuple]:
     rows = []
-    for path in sorted((folder / name).glob("*.csv")):
-        with open(path, encoding="utf-8-sig", newline="") as file:
+    for path in read_manifest(folder)["archivos"][name]:
+        with open(folder / path, encoding="utf-8-sig", newline="") as file:
             rows += [tuple(row[column] for column in columns) for row in csv.DictReader(file)]
     return rows
 
@@ -98,7 +96,15 @@ def test_analytical_tables(output):
 def test_the_manifest_describes_the_files(output):
     manifest = read_manifest(output)
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00", manifest.pop("ejecutado_utc"))
+    files, edition = manifest.pop("archivos"), manifest.pop("carpeta")
+    assert manifest.pop("columnas").keys() == manifest.pop("partes").keys() == files.keys()
+    (detail,) = files.pop(catalog.DETAIL.name)
+    assert re.fullmatch(f"{edition}/07_raw_filtrado/parte=2024/.*csv", detail)
+    assert files == {name: [f"{edition}/{name}.csv"] for name in files}
     assert manifest == {
+        "edicion": 2,
+        "resumen": f"{edition}/resumen",
+        "incidencias": {},
         "periodo_desde": "2024-01",
         "periodo_hasta": "2024-03",
         "registros": 5,
@@ -106,10 +112,9 @@ def test_the_manifest_describes_the_files(output):
         "empresas": 3,
         "yacimientos": 2,
         "tablas": {table.name: len(read_table(output, table.name)) for table in catalog.TABLES},
-        "archivos": {table.name: ["part-000000.csv"] for table in catalog.TABLES},
         "fuente": SETTINGS.origin,
     }
-    newest_table = max(path.stat().st_mtime_ns for path in output.glob("*/*.csv"))
+    newest_table = max(path.stat().st_mtime_ns for path in output.glob("**/*.csv"))
     assert (output / "manifest.json").stat().st_mtime_ns >= newest_table
     assert (output / "readme.txt").read_text() == "kept"
 
@@ -166,74 +171,6 @@ def test_a_table_that_fails_while_running_does_not_stop_the_others(spark, tmp_pa
     assert not (tmp_path / "strict" / "manifest.json").exists()
 
 
-def test_the_manifest_matches_the_files_whatever_becomes_of_a_rerun(spark, tmp_path, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    def run(wells: int, tables=(catalog.DETAIL, catalog.TOP_WELLS), **options):
-        facts = builders.facts(spark, [{"pozo_id": str(well)} for well in range(wells)])
-        export_all(facts, str(tmp_path), tables=tables, **options)
-
-    def standing() -> list[int]:
-        on_disk = {path.name: len(read_table(tmp_path, path.name)) for path in tmp_path.glob("0*")}
-        assert read_manifest(tmp_path)["tablas"] == on_disk
-        return sorted(on_disk.values())
-
-    with pytest.raises(KeyboardInterrupt):
-        run(5, on_table=stop)
-    assert not list(tmp_path.iterdir())
-    run(1)
-    with pytest.raises(KeyboardInterrupt):
-        run(3, on_table=stop)
-    assert standing() == [1, 1]
-    run(2, [catalog.DETAIL])
-    assert standing() == [1, 2]
-    run(3, [catalog.DETAIL, replace(catalog.TOP_WELLS, build=lambda facts, _: facts.select("no"))])
-    assert standing() == [3]
-
-    move = Files.move
-
-    def stop_in_the_switch(files, source, destination):
-        if destination == str(tmp_path / catalog.DETAIL.name):
-            stop()
-        move(files, source, destination)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Files, "move", stop_in_the_switch)
-        run(4)
-    assert not (tmp_path / "manifest.json").exists()
-    run(4)
-    assert standing() == [4, 4]
-    export_table(catalog.DETAIL, builders.facts(spark, [{}]), str(tmp_path))
-    assert not (tmp_path / "manifest.json").exists()
-
-
-def test_a_cached_source_is_replaced_only_on_request_and_only_whole(spark, tmp_path, monkeypatch):
-    def deliver(rule_id: int) -> None:
-        write_table(tmp_path, "company_rules", [(rule_id, "Alfa", "ALFA")])
-
-    def cached(refresh: bool = False) -> tuple[int, bool]:
-        source = Source("rules", 1, str(tmp_path / "company_rules.parquet"))
-        copy = cache_source(spark, source, str(tmp_path / "cache"), refresh)
-        return copy.read(spark).first().rule_id, copy.is_reused
-
-    def stop_a_fetch() -> None:
-        with monkeypatch.context() as patch, pytest.raises(AttributeError):
-            patch.delattr(Files, "write_text")
-            cached(refresh=True)
-
-    deliver(0)
-    stop_a_fetch()
-    deliver(1)
-    assert cached() == (1, False)
-    deliver(2)
-    stop_a_fetch()
-    assert cached() == (1, True)
-    assert cached(refresh=True) == (2, False)
-    (tmp_path / "company_rules.parquet").write_text("not Parquet")
-    assert cached(refresh=True) == (2, True)
-
-
 def test_a_degraded_run_reports_what_it_lacks(spark, tiny_dir, tmp_path):
     *others, last = Registry(spark, tiny_dir).sources()
     (tmp_path / "prod_2024").write_text("not Parquet")
@@ -259,5 +196,5 @@ def test_the_files_of_a_table_are_in_order(spark, spark_conf, sample_dir, tmp_pa
     spark_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     published.field_production(spark, sample_dir, output_dir=str(tmp_path))
     boe = [float(value) for (value,) in read_table(tmp_path, "02_por_yacimiento", "boe")]
-    assert len(list(tmp_path.glob("*/*.csv"))) > 1
+    assert len(list(tmp_path.glob("*/*/*.csv"))) > 1
     assert boe == sorted(boe, reverse=True)

@@ -12,11 +12,11 @@ from tests.compare import assert_same_rows
 from wellbook.errors import NoDataError, TooManyRowsError, WellbookError
 from wellbook.operators.tables import monthly_production
 from wellbook.publishing import stores
-from wellbook.publishing.accounts import SourceAccount
 from wellbook.publishing.reissues import ReissuableFacts
 from wellbook.settings import rules_from
 from wellbook.small_tables import collect_bounded, small_table
 from wellbook.sources.landing import read_landing_folder
+from wellbook.sources.accounts import SourceAccount
 from wellbook.storage.files import Files
 from wellbook.storage.keyed_table import Buckets, KeyedTable
 from wellbook.storage.workspace import discarding_intermediates, materialize, shared_folder
@@ -217,8 +217,8 @@ def test_the_monthly_table_catches_up_after_a_stop_or_reload(spark, loaded, tmp_
 
 def test_a_control_file_is_replaced_where_a_plain_rename_is_refused(spark, tmp_path):
     class StrictFiles(Files):
-        def _resolve(self, path):
-            system, target = super()._resolve(path)
+        def _resolve_unchecked(self, path):
+            system, target = super()._resolve_unchecked(path)
             calls = {"create": system.create, "getUri": system.getUri, "rename": lambda *_: False}
             return SimpleNamespace(**calls), target
 

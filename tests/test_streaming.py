@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, failures in mid-batch and restarts, on made-up rows."""
 
+import random
 import re
 from datetime import UTC, date, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import builders
 from tests.compare import assert_same_rows
 from wellbook.errors import WellbookError
+from wellbook.operators.wells import water_alerts
 from wellbook.plans.registry import SCHEMAS
 from wellbook.settings import Settings
 from wellbook.storage.files import Files
@@ -71,6 +73,26 @@ def test_late_rows_join_split_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after({"row_ord": 2, "mes": 5}) == []
 
 
+def test_alerts_equal_those_of_a_batch_job_whatever_arrives_when(spark, tmp_path):
+    feed, generator = Feed(spark, tmp_path, wells.WaterAlertStream), random.Random(0)
+    rows = [
+        {"row_ord": place, "idpozo": place % 60, "anio": 2020 + place // 60 % 2}
+        | {"mes": generator.randint(1, 12), "prod_pet": 1.0, "prod_agua": generator.random() * 9}
+        for place in generator.sample(range(3000), 3000)
+    ]
+    for first, end in ((0, 2600), (2600, 2900), (2900, 3000)):
+        expected = water_alerts(builders.months(spark, rows[:end]))
+        assert_same_rows(feed.send(*rows[first:end]), expected)
+
+
+def test_a_new_month_extends_a_long_alert_without_reading_its_months(spark, tmp_path, monkeypatch):
+    feed, in_months, read = Feed(spark, tmp_path, wells.WaterAlertStream), wells._in_months, set()
+    feed.send(*[WET | {"row_ord": month, "mes": month} for month in range(1, 10)])
+    monkeypatch.setattr(wells, "_in_months", lambda each: read.update(each) or in_months(each))
+    assert [row.meses for row in feed.send(WET | {"row_ord": 10, "mes": 10}).collect()] == [10]
+    assert sorted(month % 12 + 1 for month in read) == [8, 9, 10, 11, 12]
+
+
 def test_a_late_row_joins_two_sessions_and_leaves_others_alone(spark, tmp_path):
     feed = Feed(spark, tmp_path, filing.FilingSessionStream)
 
@@ -211,3 +233,14 @@ def test_a_file_whose_pieces_land_in_separate_batches_is_loaded_whole(spark, tmp
     monkeypatch.setattr(Files, "entry", lambda *given: opened.add(given[-1]) or entry(*given))
     assert land(pieces.parent / "small.csv", "idpozo,a,b,c\n4,,,\n") == (4, "aceptado")
     assert opened == {"small.csv"}
+
+
+def test_one_catch_up_drains_a_backlog_that_includes_hidden_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wellbook.streaming.landing.MAX_FILES", 2)
+    (tmp_path / "landing").mkdir()
+    for name in (".x.csv", "_y.csv", "a.csv", "b.csv", "c.csv"):
+        (tmp_path / "landing" / name).write_text("idpozo,periodo,gas,agua\n1,202401,1,1\n")
+    job = LandingStream(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    job.catch_up()
+    assert_same_rows(job.output.read().select("file_name"), zip(["a.csv", "b.csv", "c.csv"]))
+    assert job.file_states.read().where("estado = 'ignorado'").count() == 2

@@ -7,7 +7,7 @@ import pytest
 from tests.builders import facts
 from tests.compare import assert_same_rows
 from wellbook.errors import MissingColumnsError
-from wellbook.operators import quality, tables
+from wellbook.operators import quality, summaries, tables
 from wellbook.settings import Factors, Settings
 
 BOE_IS_OIL = Settings(factors=Factors(oil_to_boe=1.0))
@@ -73,7 +73,7 @@ def test_tables_adapt_to_absent_columns(spark):
     assert tables.field_production(rows.drop("yacimiento", "empresa_grupo", "anio")).isEmpty()
     assert "formacion" not in tables.top_wells(rows.drop("formacion")).columns
     assert tables.decline_curves(rows.drop("boe")).dtypes == tables.decline_curves(rows).dtypes
-    assert tables.dataset_summary(rows.drop("yacimiento")).first().yacimientos is None
+    assert summaries.dataset_summary(rows.drop("yacimiento")).first().yacimientos is None
     with pytest.raises(MissingColumnsError, match="agua_m3"):
         tables.monthly_production(rows.drop("agua_m3"))
 

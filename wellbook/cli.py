@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellbook import plans
 from wellbook.errors import WellbookError
+from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import RunReport
 from wellbook.publishing.runs import publish_landing_folder, publish_sources, restate_groups
 from wellbook.publishing.stores import fact_store
 from wellbook.session import build_session
 from wellbook.settings import DEFAULTS, Settings
+from wellbook.sources.csv_files import source_at
 from wellbook.sources.rules import load_company_rules, load_spellings
-from wellbook.sources.tables import Source
 from wellbook.storage.files import literal
 from wellbook.storage.workspace import discarding_intermediates
 from wellbook.streaming.landing import LandingStream
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 
 OK, FAILED, PARTLY_PUBLISHED = 0, 1, 3
 
+# The entries of a manifest that are too long to print.
+_FILE_LISTS = ("archivos", "columnas", "partes")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -62,10 +66,9 @@ def _publish(options: argparse.Namespace) -> int:
 def _republish(options: argparse.Namespace) -> int:
     spark = build_session()
     settings = _settings(spark, options)
-    sources = [Source(name, rank, path) for rank, (name, path) in enumerate(options.sources, 1)]
-    return _announce(
-        publish_sources(spark, sources, options.output, settings, options.cache, options.refresh)
-    )
+    sources = [source_at(name, rank, path) for rank, (name, path) in enumerate(options.sources, 1)]
+    choices = options.cache, options.refresh, options.adapt_keys
+    return _announce(publish_sources(spark, sources, options.output, settings, *choices))
 
 
 def _restate(options: argparse.Namespace) -> int:
@@ -76,6 +79,12 @@ def _restate(options: argparse.Namespace) -> int:
     return _announce(restate_groups(fact_store(spark, options.store), options.output, settings))
 
 
+def _superseded(options: argparse.Namespace) -> int:
+    for path in Edition.standing(build_session(), options.output).superseded():
+        print(path)
+    return OK
+
+
 def _watch(options: argparse.Namespace) -> int:
     spark = build_session()
     job = LandingStream(spark, options.landing, options.store, _settings(spark, options))
@@ -117,13 +126,15 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
         )
         if path
     }
-    return replace(options.settings, **loaded)
+    infer = options.infer_dates or options.settings.infer_date_layouts
+    return replace(options.settings, infer_date_layouts=infer, **loaded)
 
 
 def _announce(report: RunReport) -> int:
     """Print the manifest with the account of every source, and return the exit status."""
     inputs = {"fuentes": list(map(asdict, report.sources)), "omitidas": report.skipped_sources}
-    print(json.dumps({**report.manifest, **inputs}, ensure_ascii=False, indent=2))
+    brief = {name: value for name, value in report.manifest.items() if name not in _FILE_LISTS}
+    print(json.dumps({**brief, **inputs}, ensure_ascii=False, indent=2))
     return PARTLY_PUBLISHED if report.failures else OK
 
 
@@ -153,6 +164,9 @@ def _parser() -> argparse.ArgumentParser:
             ("--column-spellings", "spelling_id, canonico and variante"),
         ):
             subparser.add_argument(option, metavar="PATH", help=f"a Parquet table of {columns}")
+        subparser.add_argument(
+            "--infer-dates", action="store_true", help="let a source's rows settle its date layout"
+        )
         return subparser
 
     publish = add_with_rules("publish", _publish, "turn CSV files into the published tables")
@@ -161,11 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument(
         "--precedence", nargs="+", default=(), metavar="FILE", help="files that win, best first"
     )
-    publish.add_argument(
-        "--adapt-keys", action="store_true", help="drop from the keys any column that no file has"
-    )
 
-    republish = add_with_rules("republish", _republish, "publish from cached Parquet sources")
+    republish = add_with_rules("republish", _republish, "publish from cached CSV or Parquet files")
     republish.add_argument("output", help="the folder for the tables and the manifest")
     republish.add_argument(
         "sources", nargs="+", type=_named_path, metavar="NAME=PATH", help="the sources, best first"
@@ -174,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     republish.add_argument(
         "--refresh", nargs="+", default=(), metavar="NAME", help="cached sources to fetch again"
     )
+    for command in (publish, republish):
+        command.add_argument(
+            "--adapt-keys", action="store_true", help="drop from the keys a column that no file has"
+        )
 
     restate = add_with_rules("restate", _restate, "apply edited company rules to the stored facts")
     restate.add_argument("store", help="the folder in which the fact table was stored")
@@ -190,5 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="the folder for whatever the job publishes or stores")
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
 
+    superseded = commands.add_parser("superseded", help="list what no longer is published")
+    superseded.add_argument("output", help="the folder with the tables and the manifest")
+    superseded.set_defaults(command=_superseded)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list)
     return parser

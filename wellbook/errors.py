@@ -9,6 +9,14 @@ class NoDataError(WellbookError):
     """No source could be read, or none has a row in scope."""
 
 
+class UnreadableSourceError(WellbookError):
+    """A source is missing, unfinished or damaged."""
+
+
+class RecordTooLargeError(WellbookError):
+    """A valid CSV record is larger than Spark can hold in one value."""
+
+
 class MissingColumnsError(WellbookError):
     """A table needs columns that no source provided."""
 

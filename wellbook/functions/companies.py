@@ -1,12 +1,10 @@
-"""Resolution of operator names to parent groups.
+"""Resolution of operator names to parent groups, by testing each rule in turn.
 
-The functions take the *name* of a column of cleaned operator names, so that the long expression
-compiled from a list of rules can be cached.
+This suits a short list of rules; ``operators.rule_index`` gives the same groups for any number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -23,28 +21,18 @@ def company_group(column: str, rules: tuple[CompanyRule, ...]) -> Column:
     """The parent group: that of the first matching rule, else the capitalised first word.
 
     Patterns are literal: there are no word boundaries, and accents and trailing spaces count.
-    The result is never null; an empty name gives ``Otra``.
+    The result is never null. It takes the *name* of a column of cleaned operator names, so that the
+    long expression can be cached.
     """
     name = F.coalesce(column, F.lit(NULL_TEXT))
-    word = first_word(name)
-    initial, rest = word.substr(1, 1), F.substr(word, F.lit(2), F.length(name))
-    capitalised = F.when(name != "", F.concat(initial, F.lower(rest)))
-    outcomes = [(rule.pattern, rule.group) for rule in sorted(rules)]
-    return F.coalesce(_first_match(name, outcomes), capitalised, F.lit(NAMELESS_GROUP))
+    choice = F.when(F.lit(False), None)
+    for rule in sorted(rules):
+        choice = choice.when(name.contains(rule.pattern), rule.group)
+    return F.coalesce(choice, fallback_group(name))
 
 
-@lru_cache
-def winning_rule_id(column: str, rules: tuple[CompanyRule, ...]) -> Column:
-    """The lowest id among the rules whose pattern occurs in the name; null if none does."""
-    outcomes = [(rule.pattern, rule.rule_id) for rule in sorted(rules)]
-    return _first_match(F.col(column), outcomes).cast("bigint")
-
-
-def _first_match(name: Column, outcomes: Sequence[tuple[str, str | int]]) -> Column:
-    if not outcomes:
-        return F.lit(None)
-    (pattern, outcome), *others = outcomes
-    choice = F.when(name.contains(pattern), outcome)
-    for pattern, outcome in others:
-        choice = choice.when(name.contains(pattern), outcome)
-    return choice
+def fallback_group(name: Column) -> Column:
+    """The group of a name that no rule matches: its first word, capitalised, or else ``Otra``."""
+    word = first_word(name)
+    initial, rest = word.substr(1, 1), F.substr(word, F.lit(2), F.length(name))
+    return F.when(name != "", F.concat(initial, F.lower(rest))).otherwise(NAMELESS_GROUP)

@@ -42,6 +42,15 @@ def record_width(record: Column, delimiter: Column) -> Column:
     return unreadable.when(strip(record) != "", cell_count(record, delimiter))
 
 
+def delimiters_outside_quotes(
+    line: Column, delimiter: Column, starts_in_quote: Column, ends_in_quote: Column
+) -> Column:
+    """The delimiters that part cells in one line of a record; too many if it is not UTF-8."""
+    opening, closing = (F.when(end, '"').otherwise("") for end in (starts_in_quote, ends_in_quote))
+    cells = cell_count(F.concat(opening, line, closing), delimiter)
+    return F.when(F.is_valid_utf8(line), cells - 1).otherwise(_WIDER_THAN_ANY_HEADER)
+
+
 def cell_values(record: Column, delimiter: Column) -> Column:
     """The record's cells, unquoted but not trimmed, with null for a marker of a missing value."""
 

@@ -23,6 +23,10 @@ _COMPACT = rf"\A{_YEAR}\d\d\z"
 _DASHED = rf"\A{_YEAR}-\d\d\z"
 _PARTS = rf"\A0*{_YEAR}-0*(?:1[0-2]|[1-9])\z"
 _FULL_DATE = rf"\A{_YEAR}(?:-\d\d-\d\d(?: {_TIME})?|/\d\d/\d\d)\z"
+_COMPACT_DATE = rf"\A{_YEAR}\d{{4}}\z"
+_MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec"
+_NAMED_MONTH = rf"\A(?i:{_MONTH_NAMES.replace(' ', '|')}) {_YEAR}\z"
+_YEAR_LAST = rf"\A(\d\d?)[/.-](\d\d?)[/.-]({_YEAR})\z"
 
 
 def parse_period(text: Column, extra_formats: Sequence[str] = ()) -> Column:
@@ -41,6 +45,22 @@ def parse_period(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso_text.try_cast("date"), *in_range)
 
 
+def parse_evident_date(text: Column) -> Column:
+    """The date of a stripped ``yyyyMMdd``, or the first day of an English ``MMM yyyy``, or null."""
+    month = F.instr(F.lit(_MONTH_NAMES), F.lower(text.substr(1, 3))) / 4 + 1
+    compact = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    named = F.concat_ws("-", text.substr(5, 4), month.cast("int"))
+    iso_text = F.when(text.rlike(_COMPACT_DATE), compact).when(text.rlike(_NAMED_MONTH), named)
+    return iso_text.try_cast("date")
+
+
+def parse_day_and_month(text: Column, day_first: Column) -> Column:
+    """The date of two short numbers and a year, parted by slashes, dashes or dots, or null."""
+    order = F.when(day_first, "$3-$2-$1").otherwise("$3-$1-$2")
+    iso_text = F.regexp_replace(text, F.lit(_YEAR_LAST), order)
+    return F.when(text.rlike(_YEAR_LAST), iso_text).try_cast("date")
+
+
 def period_format(text: Column) -> Column:
     """The family of a stripped period that parses: ``compacto``, ``guion`` or ``libre``."""
     compact = F.when(text.rlike(_COMPACT), "compacto")

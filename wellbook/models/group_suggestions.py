@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.functions.companies import company_group
 from wellbook.functions.text import is_unstated
 from wellbook.operators.companies import company_grouping
 from wellbook.operators.facts import deduplicate
 from wellbook.operators.identity import operator_name_clusters
 from wellbook.operators.overlap import with_whole_key
+from wellbook.operators.rule_index import with_company_group
 from wellbook.settings import Settings
 from wellbook.storage.workspace import materialize
 
@@ -41,17 +41,10 @@ def operator_group_suggestions(
     would move no name into the wrong group. It is null if there is no such run, and so is
     ``grupo_sugerido`` for a name that seems to be an operator in its own right.
     """
-    reports = materialize(
-        reports.where(~is_unstated(F.col("empresa"))).select(
-            "source_rank",
-            "row_ord",
-            "pozo_id",
-            "fecha",
-            "empresa",
-            "yacimiento",
-            company_group("empresa", settings.company_rules).alias("empresa_grupo"),
-        )
+    named = reports.where(~is_unstated(F.col("empresa"))).select(
+        "source_rank", "row_ord", "pozo_id", "fecha", "empresa", "yacimiento"
     )
+    reports = materialize(with_company_group(named, settings.company_rules))
     names = materialize(company_grouping(reports, settings))
     unmatched = names.where(F.isnull("rule_id")).drop("rule_id")
 

@@ -11,9 +11,7 @@ from wellbook.operators.normalize import with_all_report_columns
 from wellbook.operators.scope import in_scope
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
-from wellbook.sources.delivery import Delivery
-
-LOADED, OUT_OF_SCOPE = "cargado", "sin_datos"
+from wellbook.sources.delivery import LOADED, OUT_OF_SCOPE, Delivery
 
 
 def column_mapping(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from wellbook.columns import FILE_ORDER, MEASURES, REPORT_KEY, in_standard_order
 from wellbook.functions import metrics
-from wellbook.functions.companies import company_group
 from wellbook.functions.numbers import round_even
 from wellbook.functions.periods import month_label
 from wellbook.operators.keys import keep_first
+from wellbook.operators.rule_index import with_company_group
 from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
 
 # The report columns from which each derived column is computed.
 _INPUTS = {
-    "empresa_grupo": {"empresa"},
     "anio": {"fecha"},
     "mes": {"fecha"},
     "anio_mes": {"fecha"},
@@ -31,7 +30,12 @@ _INPUTS = {
 
 def build_facts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scope, deduplicate and enrich normalised reports, with a single shuffle."""
-    return enrich(deduplicate(filter_scope(reports, settings.scope)), settings)
+    return consolidate(filter_scope(reports, settings.scope), settings)
+
+
+def consolidate(in_scope: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``build_facts`` for reports that are all in scope."""
+    return enrich(deduplicate(in_scope), settings, names=in_scope)
 
 
 def deduplicate(reports: DataFrame) -> DataFrame:
@@ -44,12 +48,17 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     return keep_first(reports, REPORT_KEY, FILE_ORDER)
 
 
-def enrich(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def enrich(
+    reports: DataFrame, settings: Settings = DEFAULTS, names: DataFrame | None = None
+) -> DataFrame:
     """Add the parent group, the calendar parts and the production metrics.
 
-    A derived column is left out if the reports lack one of its inputs.
+    A derived column is left out if the reports lack one of its inputs. ``names`` is as in
+    ``with_company_group``.
     """
     available = set(reports.columns)
+    if "empresa" in available:
+        reports = with_company_group(reports, settings.company_rules, names)
     expressions = _derivations(settings)
     derived = {name: expressions[name] for name, inputs in _INPUTS.items() if inputs <= available}
     return in_standard_order(reports.withColumns(derived))
@@ -61,7 +70,6 @@ def _derivations(settings: Settings) -> dict[str, Column]:
     day = F.col("fecha")
     oil, gas, water = map(F.col, MEASURES)
     return {
-        "empresa_grupo": company_group("empresa", settings.company_rules),
         "anio": F.year(day),
         "mes": F.month(day),
         "anio_mes": month_label(day),

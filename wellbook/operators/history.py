@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from wellbook.columns import FILE_ORDER, MEASURES, present
 from wellbook.functions import metrics
-from wellbook.functions.companies import company_group
 from wellbook.functions.numbers import finite, or_zero, total
 from wellbook.functions.periods import day_or_today, index_of, index_year, month_index
 from wellbook.functions.text import clean_text
+from wellbook.operators.rule_index import with_company_group
 from wellbook.settings import DEFAULTS, Settings
 
 VOLUMES = ("prod_pet", "prod_gas", "prod_agua")
@@ -115,7 +115,7 @@ def timeline() -> WindowSpec:
 
 def with_group(rows: DataFrame, settings: Settings) -> DataFrame:
     """Add the operator's parent group as ``empresa_grupo``."""
-    return rows.withColumn("empresa_grupo", company_group("empresa", settings.company_rules))
+    return with_company_group(rows, settings.company_rules)
 
 
 def with_cohort_age(months: DataFrame) -> DataFrame:

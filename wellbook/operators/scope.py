@@ -16,6 +16,8 @@ from wellbook.functions.numbers import total
 from wellbook.functions.text import is_unstated
 from wellbook.settings import Scope
 
+SCOPE_COLUMNS = ("cuenca", "formacion", "tipo_recurso")
+
 
 class _Evidence(NamedTuple):
     """What a report says about its play. No field is ever null."""
@@ -75,7 +77,7 @@ def scope_audit(reports: DataFrame, scope: Scope) -> DataFrame:
 def _evidence(reports: DataFrame, scope: Scope) -> _Evidence:
     basin, formation, resource = (
         F.col(name) if name in reports.columns else F.lit(None).cast("string")
-        for name in ("cuenca", "formacion", "tipo_recurso")
+        for name in SCOPE_COLUMNS
     )
     return _Evidence(
         in_basin=F.coalesce(basin.contains(scope.basin), F.lit(True)),

@@ -185,22 +185,6 @@ def decline_curves(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return points.where(F.col("pozos_en_muestra") >= settings.min_curve_wells)
 
 
-def dataset_summary(facts: DataFrame) -> DataFrame:
-    """One row: months covered, rows, wells, groups and fields; null where the column is absent."""
-
-    def of(name: str, aggregate, data_type: str) -> Column:
-        return aggregate(name) if name in facts.columns else F.lit(None).cast(data_type)
-
-    return facts.agg(
-        month_label(of("fecha", F.min, "date")).alias("periodo_desde"),
-        month_label(of("fecha", F.max, "date")).alias("periodo_hasta"),
-        F.count("*").alias("registros"),
-        of("pozo_id", F.count_distinct, "bigint").alias("pozos"),
-        of("empresa_grupo", F.count_distinct, "bigint").alias("empresas"),
-        of("yacimiento", F.count_distinct, "bigint").alias("yacimientos"),
-    )
-
-
 def _without_nulls(rows: DataFrame, names: list[str]) -> DataFrame:
     # The calendar parts are null together with the date, which is cheaper to test.
     tested = {"fecha" if name in ("anio", "mes", "anio_mes") else name for name in names}

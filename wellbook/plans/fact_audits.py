@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellbook.operators import quality, tables, undated
+from wellbook.operators import quality, summaries, tables, undated
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.export import export_table
@@ -14,7 +14,12 @@ from wellbook.storage.workspace import new_folder
 
 def dataset_summary(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """The months, rows, wells, groups and fields that the fact table covers."""
-    return tables.dataset_summary(Registry(spark, data_dir, settings).facts())
+    return summaries.dataset_summary(Registry(spark, data_dir, settings).facts())
+
+
+def annual_summary(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """Exact rows, wells, new wells, groups and fields per year, from mergeable summaries."""
+    return summaries.by_year(summaries.summarize(Registry(spark, data_dir, settings).facts()))
 
 
 def year_coverage(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:

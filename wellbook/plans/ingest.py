@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wellbook.columns import FACT_COLUMNS, REPORT_COLUMNS
 from wellbook.operators import deliveries
 from wellbook.plans.registry import EDITION, Registry
-from wellbook.publishing.stores import fact_store, load_facts
+from wellbook.publishing.stores import fact_store, load_facts, load_sources
 from wellbook.settings import Settings
+from wellbook.sources.intake import Intake
 from wellbook.storage.workspace import discarding_intermediates, new_folder
 
 
@@ -28,7 +29,7 @@ def fact_table(
     """
     registry = Registry(spark, data_dir, settings).with_company_rules()
     store = fact_store(spark, output_dir or new_folder(spark, "fact_table"))
-    load_facts(store, registry.reports(), registry.settings)
+    load_sources(store, Intake(spark, registry.sources(), registry.settings))
     return store.read().select(*FACT_COLUMNS)
 
 

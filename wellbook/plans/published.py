@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.publishing import catalog
 from wellbook.publishing.export import export_table
 from wellbook.settings import Settings
-from wellbook.storage.csv_table import read_csv_table
 from wellbook.storage.workspace import new_folder
 
+# These two tables grow with the fields and the wells, so on their own they are written in parallel.
+_IN_PARTS = replace(
+    EDITION, split_tables=(catalog.FIELD_PRODUCTION.name, catalog.WELL_EFFICIENCY.name)
+)
+
 _DETAIL_VIEW = (
     "source_rank row_ord pozo_id fecha empresa empresa_grupo yacimiento petroleo_m3 gas_mm3 "
     "agua_m3 boe sigla profundidad fechaingreso observaciones notes"
@@ -25,7 +31,10 @@ def monthly_production(
 
 
 def field_production(
-    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = _IN_PARTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Annual production per field and company group, largest first."""
     return _publish(catalog.FIELD_PRODUCTION, Registry(spark, data_dir, settings), output_dir)
@@ -39,7 +48,10 @@ def top_wells(
 
 
 def well_efficiency(
-    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = _IN_PARTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each well's mean water cut and gas-oil ratio, and its maturity stage."""
     return _publish(catalog.WELL_EFFICIENCY, Registry(spark, data_dir, settings), output_dir)
@@ -92,5 +104,5 @@ def _publish(
     empty_as_null: bool = False,
 ) -> DataFrame:
     folder = output_dir or new_folder(registry.spark, "published")
-    written = export_table(table, registry.facts(), folder, registry.settings)
-    return read_csv_table(registry.spark, folder, table.name, written.schema, empty_as_null)
+    edition = export_table(table, registry.facts(), folder, registry.settings)
+    return edition.read(table.name, empty_as_null=empty_as_null)

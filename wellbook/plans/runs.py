@@ -7,14 +7,19 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellbook.errors import WellbookError
 from wellbook.plans.registry import EDITION, Registry
-from wellbook.publishing.export import TableOutcome, audit_export
+from wellbook.publishing.audit import audit_edition
+from wellbook.publishing.catalog import DETAIL
+from wellbook.publishing.edition import Edition
+from wellbook.publishing.export import TableOutcome
 from wellbook.publishing.manifest import compare_manifests, read_manifest
 from wellbook.publishing.runs import publish_landing_folder, publish_sources
 from wellbook.settings import Settings
 from wellbook.sources.landing import lay_out
+from wellbook.sources.tables import Source
 from wellbook.storage.files import join
 from wellbook.storage.workspace import discarding_intermediates, new_folder, scratch_path
 
@@ -79,7 +84,36 @@ def full_refresh_restart(
     )
     with suppress(_RehearsedStop):
         run(on_table=_stop, concurrency=1)
-    return audit_export(spark, run())
+    parts = audit_edition(run().edition)
+    return parts.groupBy("tabla").agg(*[F.sum(name).alias(name) for name in ("filas", "control")])
+
+
+def dashboard_publication(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+) -> DataFrame:
+    """Publish an edition, and a second one for the reissued current year that is stopped once.
+
+    The stop falls when the second edition's detail table is written. Returns every table and year
+    of both editions as found in the files, the first as it stands after that stop, and says which
+    years kept their files.
+    """
+    registry = Registry(spark, data_dir, settings).with_company_rules()
+    folder = output_dir or new_folder(spark, "dashboard_publication")
+    output, cache = join(folder, "published"), join(folder, "cache")
+    *settled, current_year = registry.sources()
+
+    def publish(last: Source, **options) -> Edition:
+        with suppress(_RehearsedStop):
+            publish_sources(spark, [*settled, last], output, registry.settings, cache, **options)
+        return Edition.standing(spark, output)
+
+    def stop_after_detail(table: TableOutcome) -> None:
+        if table.name == DETAIL.name:
+            _stop(table)
+
+    publish(current_year)
+    first = publish(registry.reissue(), on_table=stop_after_detail)
+    return audit_edition(first).union(audit_edition(publish(registry.reissue())))
 
 
 def degraded_run(

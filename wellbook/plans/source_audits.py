@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellbook.operators import companies, overlap, profiling, scope
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.settings import Settings
+from wellbook.sources import skipping
 
 
 def period_parsing(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
@@ -52,6 +56,15 @@ def scope_audit(spark: SparkSession, data_dir: str, settings: Settings = EDITION
     return scope.scope_audit(Registry(spark, data_dir, settings).reports(), settings.scope)
 
 
+def scope_spellings(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """Each source's raw spellings of basin, formation and resource, and which are in the play."""
+    spellings = [
+        skipping.scope_spellings(rows, settings.scope).select(F.lit(name).alias("fuente"), "*")
+        for name, rows in Registry(spark, data_dir, settings).harmonized().items()
+    ]
+    return reduce(DataFrame.union, spellings)
+
+
 def duplicates_removed(
     spark: SparkSession, data_dir: str, settings: Settings = EDITION
 ) -> DataFrame:

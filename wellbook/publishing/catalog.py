@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.columns import present
+from wellbook.functions.numbers import total
 from wellbook.operators import quality, tables
 from wellbook.settings import Settings
 
@@ -18,7 +19,7 @@ class PublishedTable:
     """How one table is published. To publish another, pass one more of these to a run.
 
     Attributes:
-        name: The table's folder in the output.
+        name: The name of the table and of its file or folder.
         build: Makes the table from the fact rows.
         control: The column whose sum is reported as a check on what was written.
         order: The columns that the rows are sorted by; absent ones are ignored.
@@ -33,14 +34,15 @@ class PublishedTable:
     descending: str | None = None
     essential: bool = False
 
-    def sorted_rows(self, facts: DataFrame, settings: Settings) -> DataFrame:
-        """The table in the order in which it is written."""
-        rows = self.build(facts, settings)
-        order = [
-            F.desc(name) if name == self.descending else F.asc(name)
-            for name in present(rows, *self.order)
-        ]
-        return rows.orderBy(*order) if order else rows
+    def sort_order(self, rows: DataFrame) -> list[Column]:
+        """The order in which the table's rows are written."""
+        names = present(rows, *self.order)
+        return [F.desc(name) if name == self.descending else F.asc(name) for name in names]
+
+    def measures(self, rows: DataFrame) -> tuple[Column, Column]:
+        """Aggregates: the row count, and the control sum, which is 0 if its column is absent."""
+        control = F.col(self.control) if self.control in rows.columns else F.lit(None)
+        return F.count("*").alias("filas"), total(control.cast("double")).alias("control")
 
 
 MONTHLY_PRODUCTION = PublishedTable(

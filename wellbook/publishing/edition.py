@@ -1,53 +1,207 @@
-"""Replacing published tables so that a manifest, whenever there is one, describes them.
+"""Editions of the published tables, and the switch from one to the next.
 
-Tables are staged in a hidden folder. The switch withdraws the manifest, renames the tables into
-place and puts the new manifest last. What it displaces goes to ``_replaced``, where a reader that
-is still at work or a rollback can find it, until a retention job removes it.
+A run writes into a new folder ``edicion-<number>-<id>``, whose files are never moved or changed.
+``manifest.json`` names the files of the standing edition, among them any that it takes over from
+earlier ones. Replacing that one file is the whole switch, so wherever a run stops, a reader that
+starts from the manifest finds one whole edition, and may go on reading it after the next switch.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wellbook.publishing.manifest import MANIFEST_FILE
-from wellbook.storage.files import Files, join
+from wellbook.errors import NoDataError, WellbookError
+from wellbook.storage.csv_table import read_csv_table
+from wellbook.storage.files import Files, is_hidden, join, literal
 
-REPLACED_FOLDER = "_replaced"
+MANIFEST_FILE = "manifest.json"
 
+# The one part of a table that is not published by year.
+WHOLE = "todo"
 
-@dataclass(frozen=True)
+_FOLDER_PREFIX = "edicion-"
+_TOTALS = ("periodo_desde", "periodo_hasta", "registros", "pozos", "empresas", "yacimientos")
+
+
+class Part(NamedTuple):
+    """A file or a folder of ``files`` at ``path``, which like them is relative to the manifest.
+
+    Parts with the same ``digest`` and columns hold the same rows.
+    """
+
+    path: str
+    files: list[str]
+    rows: int
+    digest: str | None = None
+
+
+class Listing(NamedTuple):
+    """A published table: its columns in DDL form, and its parts by name."""
+
+    columns: str
+    parts: Mapping[str, Part]
+
+    @property
+    def rows(self) -> int:
+        """The rows in all parts."""
+        return sum(part.rows for part in self.parts.values())
+
+
+@dataclass(frozen=True, eq=False)
 class Edition:
-    """New tables for ``folder``, which are written under ``staging``."""
+    """The tables that one ``manifest`` of an output ``folder`` lists."""
 
-    files: Files
+    spark: SparkSession
     folder: str
-    staging: str
+    manifest: Mapping = field(default_factory=dict)
+
+    @classmethod
+    def standing(cls, spark: SparkSession, folder: str) -> Edition:
+        """The edition that is published now; before the first, number 0 without tables."""
+        files, path = Files(spark), join(folder, MANIFEST_FILE)
+        return cls(spark, folder, json.loads(files.read_text(path)) if files.exists(path) else {})
+
+    @property
+    def number(self) -> int:
+        """How many editions the folder has had, this one included."""
+        return self.manifest.get("edicion", 0)
+
+    @cached_property
+    def tables(self) -> dict[str, Listing]:
+        """Every table by name."""
+
+        def part(table: str, ruta: str, filas: int, huella: str | None) -> Part:
+            listed = self.manifest["archivos"][table]
+            return Part(ruta, [path for path in listed if _is_within(path, ruta)], filas, huella)
+
+        return {
+            table: Listing(
+                self.manifest["columnas"][table],
+                {name: part(table, **described) for name, described in parts.items()},
+            )
+            for table, parts in self.manifest.get("partes", {}).items()
+        }
+
+    def read(
+        self, table: str, parts: Collection[str] | None = None, empty_as_null: bool = False
+    ) -> DataFrame:
+        """A table's rows from its files; of the detail table, optionally only some years."""
+        if table not in self.tables:
+            raise NoDataError(f"{table} is not published in {self.folder}")
+        listing = self.tables[table]
+        wanted = [part for name, part in listing.parts.items() if parts is None or name in parts]
+        paths = [join(self.folder, part.path) for part in wanted]
+        return read_csv_table(self.spark, paths, StructType.fromDDL(listing.columns), empty_as_null)
+
+    def summary(self) -> DataFrame:
+        """The summary per year from which the totals come; see ``operators.summaries``."""
+        if not self.manifest.get("resumen"):
+            raise NoDataError(f"no summary is published in {self.folder}")
+        return self.spark.read.parquet(literal(join(self.folder, self.manifest["resumen"])))
 
-    def switch(self, written: Sequence[str], failed: Sequence[str] = ()) -> None:
-        """Publish the ``written`` tables, and any staged manifest; withdraw the ``failed`` ones."""
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        replaced = join(self.folder, REPLACED_FOLDER, stamp)
-        self._move([MANIFEST_FILE, *written, *failed], self.folder, replaced)
-        self._move([*written, MANIFEST_FILE], self.staging, self.folder)
+    def took_over(self, part: Part) -> bool:
+        """Whether a part's files were written for an earlier edition."""
+        return not _is_within(part.path, self.manifest["carpeta"])
 
-    def _move(self, names: Sequence[str], source: str, destination: str) -> None:
-        for name in names:
-            if self.files.exists(join(source, name)):
-                self.files.move(join(source, name), join(destination, name))
+    def superseded(self) -> list[str]:
+        """The files and folders of earlier editions and stopped runs that this one does not use.
+
+        Publishing never removes them. A retention job may, once their last reader is done. What a
+        run has written for the next edition is not listed, because it may still be at work.
+        """
+        files = Files(self.spark)
+        used = {part.path for table in self.tables.values() for part in table.parts.values()}
+        used |= set(filter(None, [self.manifest.get("resumen")]))
+
+        def unused(path: str) -> Iterator[str]:
+            if not any(_is_within(each, path) for each in used):
+                yield join(self.folder, path)
+            elif path not in used:
+                for name in files.names(join(self.folder, path), hidden=True):
+                    if "=" in name or not is_hidden(name):
+                        yield from unused(join(path, name))
+
+        folders = [name for name in files.names(self.folder) if name.startswith(_FOLDER_PREFIX)]
+        settled = [name for name in folders if name < _folder_label(self.number + 1)]
+        return [path for name in settled for path in unused(name)]
+
+
+@dataclass
+class Draft:
+    """The edition that is to follow ``previous``, while its files are written under ``name``."""
+
+    previous: Edition
+    name: str
+    may_be_published: bool = False
+
+    def locate(self, path: str) -> str:
+        """The full form of a path that is relative to the manifest."""
+        return join(self.previous.folder, path)
+
+    def publish(self, tables: Mapping[str, Listing], entries: Mapping[str, object]) -> Edition:
+        """Make ``tables`` the standing ones, by replacing the manifest in one step.
+
+        ``entries`` go into the manifest. Totals that they lack stay as the previous edition's.
+
+        Raises:
+            WellbookError: If another run has published since this draft was begun.
+        """
+        spark, folder = self.previous.spark, self.previous.folder
+        tables = dict(sorted(tables.items()))
+        manifest = {
+            "ejecutado_utc": datetime.now(UTC).replace(microsecond=0).isoformat(),
+            **{name: self.previous.manifest.get(name) for name in (*_TOTALS, "resumen")},
+            **entries,
+            "edicion": self.previous.number + 1,
+            "carpeta": self.name,
+            "tablas": {name: table.rows for name, table in tables.items()},
+            "archivos": {
+                name: [path for part in table.parts.values() for path in part.files]
+                for name, table in tables.items()
+            },
+            "columnas": {name: table.columns for name, table in tables.items()},
+            "partes": {name: _described(table.parts) for name, table in tables.items()},
+        }
+        if Edition.standing(spark, folder).number != self.previous.number:
+            raise WellbookError(f"another run has published to {folder} in the meantime")
+        self.may_be_published = True
+        text = json.dumps(manifest, ensure_ascii=False, indent=1)
+        Files(spark).write_text(join(folder, MANIFEST_FILE), text)
+        return Edition(spark, folder, manifest)
 
 
 @contextmanager
-def new_edition(spark: SparkSession, folder: str) -> Iterator[Edition]:
-    """An empty edition. On leaving, whatever was staged but not published is discarded."""
-    files = Files(spark)
-    staging = files.make_transient_folder(folder)
+def next_edition(spark: SparkSession, folder: str) -> Iterator[Draft]:
+    """An empty draft. Its files are discarded on leaving, unless the switch was at least begun."""
+    previous = Edition.standing(spark, folder)
+    own = Files(spark).make_unique_folder(folder, _folder_label(previous.number + 1))
+    draft = Draft(previous, own.path.rpartition("/")[2])
     try:
-        yield Edition(files, folder, staging.path)
+        yield draft
     finally:
-        staging.remove()
+        if not draft.may_be_published:
+            own.remove()
+
+
+def _folder_label(number: int) -> str:
+    return f"{_FOLDER_PREFIX}{number:06}"
+
+
+def _is_within(path: str, outer: str) -> bool:
+    return f"{path}/".startswith(f"{outer}/")
+
+
+def _described(parts: Mapping[str, Part]) -> dict[str, dict]:
+    return {
+        name: {"ruta": part.path, "filas": part.rows, "huella": part.digest}
+        for name, part in parts.items()
+    }

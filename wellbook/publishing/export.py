@@ -4,50 +4,62 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import Future, as_completed
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wellbook.columns import unused_name
 from wellbook.errors import NoDataError, first_line
-from wellbook.functions.numbers import total
-from wellbook.operators.tables import dataset_summary
-from wellbook.publishing.accounts import SourceAccount
+from wellbook.operators import summaries
+from wellbook.operators.summaries import Tally
 from wellbook.publishing.catalog import DETAIL, QUALITY_REPORT, TABLES, PublishedTable
-from wellbook.publishing.edition import new_edition
-from wellbook.publishing.manifest import published_tables, write_manifest
+from wellbook.publishing.edition import WHOLE, Draft, Edition, Listing, Part, next_edition
+from wellbook.session import CONCURRENT_JOBS, concurrent_jobs
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
-from wellbook.storage.csv_table import read_csv_table, write_csv_table
+from wellbook.sources.accounts import SourceAccount
+from wellbook.storage.csv_table import write_csv_file, write_csv_folder
+from wellbook.storage.files import Files, join, literal
+from wellbook.storage.pruning import is_among
+from wellbook.storage.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TableOutcome:
-    """What became of one table: its size, control sum and files, or why it failed."""
+    """What became of one table: its files and control sum, or why it failed."""
 
     name: str
-    rows: int | None = None
+    listing: Listing | None = None
     control: float | None = None
-    schema: StructType | None = None
-    files: Sequence[str] = ()
     error: str | None = None
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run wrote, what each input contributed, and which inputs it had to do without."""
+    """What a run published, what each input contributed, and which inputs it had to do without.
 
-    folder: str
+    ``kept`` counts the fact rows per ``source_rank``.
+    """
+
+    edition: Edition
     tables: Sequence[TableOutcome]
-    manifest: Mapping[str, object]
+    kept: Mapping[int, int] = field(default_factory=dict)
     sources: Sequence[SourceAccount] = ()
-    skipped_sources: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def manifest(self) -> Mapping[str, object]:
+        """The manifest that the run wrote."""
+        return self.edition.manifest
+
+    @property
+    def skipped_sources(self) -> dict[str, str]:
+        """The reason for each source that gave no rows at all."""
+        return {source.name: source.incident for source in self.sources if source.fault}
 
     @property
     def failures(self) -> dict[str, str]:
@@ -57,137 +69,178 @@ class RunReport:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per table with its state, row count and control sum."""
         rows = [
-            (table.name, "fallida" if table.error else "escrita", table.rows, table.control)
+            (table.name, "fallida", None, None)
+            if table.error
+            else (table.name, "escrita", table.listing.rows, table.control)
             for table in self.tables
         ]
         return small_table(spark, rows, "tabla string, estado string, filas bigint, control double")
 
 
+class _Summary(NamedTuple):
+    """What the stored summary of the fact rows gives for the manifest, per year and per source."""
+
+    entries: dict[str, object]
+    years: dict[str, Tally]
+    sources: dict[int, Tally]
+
+
+@discarding_intermediates()
 def export_table(
     table: PublishedTable, facts: DataFrame, folder: str, settings: Settings = DEFAULTS
-) -> TableOutcome:
-    """Publish one table in place of its earlier edition. Any manifest is withdrawn."""
-    with new_edition(facts.sparkSession, folder) as edition:
-        outcome = _write(table, facts, edition.staging, settings)
-        edition.switch([table.name])
-    return outcome
-
+) -> Edition:
+    """Publish an edition in which one table is new and all others stay.
 
+    The manifest's totals describe the detail table, so they change only with that.
+    """
+    spark, entries = facts.sparkSession, {"fuente": settings.origin}
+    with next_edition(spark, folder) as draft:
+        if table is DETAIL:
+            facts = materialize(facts)
+            with concurrent_jobs(spark) as submit:
+                summary = submit(_write_summary, facts, draft)
+                outcome = _write_detail(facts, draft, summary)
+            entries |= summary.result().entries
+        else:
+            outcome = _write_table(table, facts, draft, settings)
+        return draft.publish(draft.previous.tables | {table.name: outcome.listing}, entries)
+
+
+@discarding_intermediates()
 def export_all(
     facts: DataFrame,
     folder: str,
     settings: Settings = DEFAULTS,
     tables: Sequence[PublishedTable] = TABLES,
     on_table: Callable[[TableOutcome], None] = lambda _: None,
-    concurrency: int = 5,
+    concurrency: int = CONCURRENT_JOBS,
+    incidents: Mapping[str, str] | None = None,
 ) -> RunReport:
-    """Check the fact rows, write every table from them, and write the manifest last.
+    """Check the fact rows, write every table from them, and switch to that edition.
 
-    Nothing in ``folder`` changes until all tables are written, so a run that stops early leaves the
-    earlier edition whole. An analytical table that fails is reported, and its earlier edition is
-    withdrawn. Published tables that are not among ``tables`` stay, also in the manifest.
+    A run that stops leaves the earlier edition whole. Years of the detail table whose rows have not
+    changed keep their files. An analytical table that fails is reported and left out of the new
+    edition. Published tables that are not among ``tables`` stay in it.
 
     Args:
         facts: The fact rows, stored or materialised, since every table reads them.
-        folder: Where the tables and the manifest go.
+        folder: Where the editions and the manifest go.
         settings: The run's parameters.
         tables: What to publish.
         on_table: Called as each table finishes; an exception from it stops the run.
         concurrency: How many tables are written at once, so that the small last stages of one do
             not leave the cluster idle.
+        incidents: What was wrong with any source, by name, for the manifest.
 
     Raises:
         NoDataError: If there are no fact rows. Nothing is written.
     """
-    summary = dataset_summary(facts).first().asDict()
-    if not summary["registros"]:
+    if facts.isEmpty():
         raise NoDataError("no row is in scope")
-    findings = QUALITY_REPORT.build(facts, settings)
+    spark, findings = facts.sparkSession, QUALITY_REPORT.build(facts, settings)
 
-    def attempt(table: PublishedTable, staging: str) -> TableOutcome:
+    def attempt(table: PublishedTable, draft: Draft, summary: Future[_Summary]) -> TableOutcome:
+        if table is DETAIL:
+            return _write_detail(facts, draft, summary)
         if table is QUALITY_REPORT:
             table = replace(table, build=lambda *_: findings)
         try:
-            return _write(table, facts, staging, settings)
+            return _write_table(table, facts, draft, settings)
         except Exception as error:
             if table.essential:
                 raise
             log.warning("Table %s failed: %s", table.name, first_line(error))
             return TableOutcome(table.name, error=first_line(error))
 
-    spark = facts.sparkSession
-    with new_edition(spark, folder) as edition:
-        pool = ThreadPoolExecutor(concurrency)
-        try:
-            attempts = [
-                pool.submit(inheritable_thread_target(spark)(attempt), table, edition.staging)
-                for table in tables
-            ]
-            for finished in as_completed(attempts):
+    with next_edition(spark, folder) as draft:
+        with concurrent_jobs(spark, concurrency) as submit:
+            summary = submit(_write_summary, facts, draft)
+            longest_first = sorted(tables, key=lambda table: table is not DETAIL)
+            attempts = {table: submit(attempt, table, draft, summary) for table in longest_first}
+            for finished in as_completed(attempts.values()):
                 on_table(finished.result())
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-        outcomes = [finished.result() for finished in attempts]
-        failed = [outcome.name for outcome in outcomes if outcome.error]
-        written = {each.name: (each.rows, each.files) for each in outcomes if not each.error}
-        standing = published_tables(spark, folder) | written
-        rows = {name: count for name, (count, _) in standing.items() if name not in failed}
-        files = {name: standing[name][1] for name in rows}
-        manifest = write_manifest(spark, edition.staging, summary, rows, files, settings.origin)
-        edition.switch(list(written), failed)
-    return RunReport(folder, outcomes, manifest)
-
-
-def audit_export(
-    spark: SparkSession, report: RunReport, tables: Sequence[PublishedTable] = TABLES
-) -> DataFrame:
-    """Row count and control sum of each written table, taken from the files as they now stand."""
-    schemas = {outcome.name: outcome.schema for outcome in report.tables if not outcome.error}
-    audits = [
-        read_csv_table(spark, report.folder, table.name, schemas[table.name]).agg(
-            F.lit(table.name).alias("tabla"), *_measures(table, schemas[table.name])
+            entries, _, sources = summary.result()
+
+        outcomes = [attempts[table].result() for table in tables]
+        listings = draft.previous.tables | {each.name: each.listing for each in outcomes}
+        edition = draft.publish(
+            {name: listing for name, listing in listings.items() if listing},
+            {**entries, "fuente": settings.origin, "incidencias": dict(incidents or {})},
         )
-        for table in tables
-        if table.name in schemas
-    ]
-    return reduce(DataFrame.union, audits)
-
-
-def published_by_source(spark: SparkSession, report: RunReport) -> DataFrame:
-    """Each source's account, beside its rows, groups and BOE in the published detail table."""
-    (schema,) = (outcome.schema for outcome in report.tables if outcome.name == DETAIL.name)
-    detail = read_csv_table(spark, report.folder, DETAIL.name, schema)
-    published = detail.groupBy("source_rank").agg(
-        F.count("*").alias("registros"),
-        F.count_distinct("empresa_grupo").alias("empresas"),
-        total("boe").alias("boe"),
-    )
-    origins = {True: "cache", False: "fuente"}
-    rows = [
-        (each.rank, origins[each.from_cache], each.read, each.in_scope, each.duplicates)
-        for each in report.sources
-    ]
-    counts = "filas_leidas bigint, filas_en_alcance bigint, duplicados bigint"
-    accounts = small_table(spark, rows, f"source_rank int, origen string, {counts}")
-    return accounts.join(published, "source_rank", "left").fillna(0)
+    return RunReport(edition, outcomes, {rank: tally.rows for rank, tally in sources.items()})
 
 
-def _write(
-    table: PublishedTable, facts: DataFrame, folder: str, settings: Settings
+def _write_summary(facts: DataFrame, draft: Draft) -> _Summary:
+    path, rows = join(draft.name, "resumen"), summaries.summarize(facts)
+    rows.write.parquet(draft.locate(path))
+    stored = facts.sparkSession.read.schema(rows.schema).parquet(literal(draft.locate(path)))
+    entries = summaries.totals(stored).first().asDict() | {"resumen": path}
+    return _Summary(entries, *summaries.tallies(stored))
+
+
+def _write_table(
+    table: PublishedTable, facts: DataFrame, draft: Draft, settings: Settings
 ) -> TableOutcome:
-    """Build one table and write it as CSV, measuring the rows on their way to the files."""
-    rows = table.sorted_rows(facts, settings)
-    written = Observation()
-    files = write_csv_table(
-        rows.observe(written, *_measures(table, rows.schema)), folder, table.name
-    )
-    measured = written.get
-    log.info("Wrote %s: %d rows", table.name, measured["filas"])
-    return TableOutcome(table.name, measured["filas"], measured["control"], rows.schema, files)
-
-
-def _measures(table: PublishedTable, schema: StructType) -> tuple[Column, Column]:
-    """The row count and the control sum, which is 0 if no source provides its column."""
-    control = F.col(table.control) if table.control in schema.names else F.lit(None)
-    return F.count("*").alias("filas"), total(control.cast("double")).alias("control")
+    """Build a summary table and write it in order, measuring the rows on their way to the files."""
+    rows, measured = table.build(facts, settings), Observation()
+    order, measures = table.sort_order(rows), table.measures(rows)
+    if table.name in settings.split_tables:
+        path = join(draft.name, table.name)
+        ordered = rows.orderBy(*order) if order else rows
+        write_csv_folder(ordered.observe(measured, *measures), draft.locate(path))
+        files = _files_in(draft, [path])[0]
+    else:
+        path = join(draft.name, f"{table.name}.csv")
+        # The shuffle keeps the aggregation parallel; only its result passes through one task.
+        ordered = rows.repartition(1).sortWithinPartitions(*order) if order else rows
+        write_csv_file(ordered.observe(measured, *measures), draft.locate(path))
+        files = [path]
+    count, control = measured.get["filas"], measured.get["control"]
+    log.info("Wrote %s: %d rows", table.name, count)
+    listing = Listing(_columns(rows), {WHOLE: Part(path, files, count)})
+    return TableOutcome(table.name, listing, control)
+
+
+def _write_detail(facts: DataFrame, draft: Draft, summary: Future[_Summary]) -> TableOutcome:
+    """Write the years whose rows differ from the standing edition's, and take over the others."""
+    columns, label = _columns(facts), unused_name(facts, "parte")
+    rows, parts = facts.withColumn(label, summaries.year_part(facts)), {}
+    standing = draft.previous.tables.get(DETAIL.name)
+    if standing and standing.columns == columns:
+        parts = _unchanged(standing, summary.result().years, draft)
+        rows = rows.where(~is_among(label, list(parts)))
+
+    # Rebalancing gives each year a few large files, and shares a large year among tasks.
+    folder = join(draft.name, DETAIL.name)
+    write_csv_folder(rows.hint("rebalance", F.col(label)), draft.locate(folder), label)
+    years = summary.result().years
+    written = {year: join(folder, f"{label}={year}") for year in years if year not in parts}
+    for year, files in zip(written, _files_in(draft, written.values()), strict=True):
+        parts[year] = Part(written[year], files, years[year].rows, years[year].digest)
+    log.info("Wrote %s: %d of %d years", DETAIL.name, len(written), len(years))
+    listing = Listing(columns, dict(sorted(parts.items())))
+    return TableOutcome(DETAIL.name, listing, sum(tally.boe for tally in years.values()))
+
+
+def _unchanged(standing: Listing, years: Mapping[str, Tally], draft: Draft) -> dict[str, Part]:
+    """The standing years that hold the wanted rows and still have exactly their files."""
+    equal = {
+        year: part
+        for year, part in standing.parts.items()
+        if year in years and (part.rows, part.digest) == (years[year].rows, years[year].digest)
+    }
+    found = dict(zip(equal, _files_in(draft, [part.path for part in equal.values()]), strict=True))
+    return {year: part for year, part in equal.items() if found[year] == part.files}
+
+
+def _files_in(draft: Draft, folders: Sequence[str]) -> list[list[str]]:
+    """For each folder, its files in the order of the tasks that wrote them."""
+    files = Files(draft.previous.spark)
+    return [
+        [join(folder, name) for name in sorted(files.names(draft.locate(folder)), key=len)]
+        for folder in folders
+    ]
+
+
+def _columns(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import percentage
-from wellbook.storage.files import Files, join, literal
+from wellbook.publishing.edition import MANIFEST_FILE
+from wellbook.storage.files import join, literal
 
-MANIFEST_FILE = "manifest.json"
 MANIFEST_SCHEMA = (
     "ejecutado_utc string, periodo_desde string, periodo_hasta string, registros bigint, "
     "pozos bigint, empresas bigint, yacimientos bigint, tablas map<string,bigint>, fuente string"
@@ -21,34 +17,6 @@ MANIFEST_SCHEMA = (
 _TOTALS = ("registros", "pozos", "empresas", "yacimientos")
 
 
-def write_manifest(
-    spark: SparkSession,
-    folder: str,
-    summary: Mapping[str, object],
-    table_rows: Mapping[str, int],
-    table_files: Mapping[str, Sequence[str]],
-    origin: str,
-) -> dict[str, object]:
-    """Write the manifest as one JSON object, null fields included, and return its content."""
-    manifest = {
-        "ejecutado_utc": datetime.now(UTC).replace(microsecond=0).isoformat(),
-        **summary,
-        "tablas": dict(sorted(table_rows.items())),
-        "archivos": dict(sorted(table_files.items())),
-        "fuente": origin,
-    }
-    Files(spark).write_text(join(folder, MANIFEST_FILE), json.dumps(manifest, ensure_ascii=False))
-    return manifest
-
-
-def published_tables(spark: SparkSession, folder: str) -> dict[str, tuple[int, list[str]]]:
-    """The rows and files of each table in the manifest in ``folder``; nothing without one."""
-    files, path = Files(spark), join(folder, MANIFEST_FILE)
-    manifest = json.loads(files.read_text(path)) if files.exists(path) else {}
-    listed = manifest.get("archivos", {})
-    return {name: (manifest["tablas"][name], parts) for name, parts in listed.items()}
-
-
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of the run in ``folder``, as one row."""
     path = literal(join(folder, MANIFEST_FILE))

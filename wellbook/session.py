@@ -6,11 +6,16 @@ the command line uses.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 6
+
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,3 +53,23 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def concurrent_jobs(
+    spark: SparkSession, at_once: int = CONCURRENT_JOBS
+) -> Iterator[Callable[..., Future]]:
+    """A function that runs another in the background, under the caller's job group and context.
+
+    On leaving, calls that have not begun are cancelled and the others awaited.
+    """
+    pool = ThreadPoolExecutor(at_once)
+
+    def submit(function: Callable, *arguments) -> Future:
+        inheriting = inheritable_thread_target(spark)(function)
+        return pool.submit(copy_context().run, inheriting, *arguments)
+
+    try:
+        yield submit
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -87,6 +87,8 @@ class Settings:
         company_rules: Substring rules that map operator names to parent groups.
         spellings: Header spellings of the canonical columns, in order of priority.
         extra_period_formats: Spark date patterns tried on periods that no built-in format fits.
+        infer_date_layouts: Whether periods that fit none of those are tried as ``yyyyMMdd``, as
+            ``MMM yyyy`` and as day, month and year in the order that their source's rows vote for.
         as_of: Reports dated after this day count as future ones, and forecasts start from what is
             known on it. ``None`` means today.
         first_year: The earliest year that the well-history analyses accept as real.
@@ -99,6 +101,10 @@ class Settings:
         max_curve_age: Last month of life shown on a type curve.
         jump_threshold: Relative change in monthly output above which a month is suspicious.
         origin: Free label for where the data came from, recorded in the run manifest.
+        split_tables: The summary tables that are too large for one file. Each is written in
+            parallel as a folder of files, whose names sort in the order of its rows.
+        well_buckets: The parts in which cached sources are kept; by default as many as the session
+            has shuffle partitions. A run with another number prepares the sources again.
         state_buckets: The parts in which a stream keeps what it knows per well or operator. Choose
             it so that a part stays within a few gigabytes; it is fixed by a job's first batch.
         compact_after: The number of change sets after which a stored partition may be rewritten.
@@ -109,6 +115,7 @@ class Settings:
     company_rules: tuple[CompanyRule, ...] = ()
     spellings: tuple[Spelling, ...] = spellings_from(KNOWN_SPELLINGS)
     extra_period_formats: tuple[str, ...] = ()
+    infer_date_layouts: bool = False
     as_of: date | None = None
     first_year: int = 1900
     last_year: int | None = None
@@ -119,6 +126,8 @@ class Settings:
     max_curve_age: int = 120
     jump_threshold: float = 0.5
     origin: str = "Public registry of well production"
+    split_tables: tuple[str, ...] = ()
+    well_buckets: int | None = None
     state_buckets: int = 16
     compact_after: int = 24
 

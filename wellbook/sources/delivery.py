@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wellbook.columns import DIMENSIONS, FILE_ORDER, RECOGNISED, computed_once
 from wellbook.functions.csv_cells import cell_values, detect_delimiter, header_cells, record_width
 from wellbook.functions.text import NULL_TEXT, strip
+from wellbook.operators.date_layouts import settle_date_orders, with_inferred_dates
 from wellbook.operators.harmonize import canonical_names, distinct_names, tidy_name
 from wellbook.operators.normalize import parse_cells, strip_cells, with_filed_period
 from wellbook.operators.scope import filter_scope
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 MAX_FILES = 100_000
 
 INCOMPLETE, EMPTY, MALFORMED, IGNORED = "incompleto", "vacio", "malformado", "ignorado"
+LOADED, OUT_OF_SCOPE = "cargado", "sin_datos"
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,13 @@ class Delivery:
     """Landed files and their unparsed records (``file_id``, ``record_id``, ``record_text``).
 
     The records may bring their ``width`` (see ``record_width``), which spares validation from
-    reading their text. ``misquoted`` names the files whose quoting is already known to be broken.
+    reading their text. ``malformed`` names the files that are already known to be so.
     """
 
     files: Sequence[LandedFile]
     records: DataFrame
-    misquoted: frozenset[int] = frozenset()
+    malformed: frozenset[int] = frozenset()
+    _date_orders: dict[Settings, dict[int, str]] = field(default_factory=dict, init=False)
 
     @classmethod
     def from_tables(cls, files: DataFrame, records: DataFrame) -> Delivery:
@@ -121,6 +124,24 @@ class Delivery:
 
         ``file_id`` and ``record_id`` become ``source_rank`` and ``row_ord``.
         """
+        # Picking, stripping and parsing every column of every dialect is too much for one method
+        # of generated code, so each step gets its own.
+        stripped = computed_once(strip_cells(self._harmonized(settings)))
+        reports = parse_cells(stripped, settings, null_means_absent=True)
+        return with_inferred_dates(reports, self.date_orders(settings), settings)
+
+    def reports_in_scope(self, settings: Settings = DEFAULTS) -> DataFrame:
+        """The reports that belong to the play, materialised so that they are parsed only once."""
+        return materialize(filter_scope(self.reports(settings), settings.scope))
+
+    def date_orders(self, settings: Settings) -> dict[int, str]:
+        """By ``file_id``, the order of day and month, if layouts are inferred. Takes a pass."""
+        if settings.infer_date_layouts and settings not in self._date_orders:
+            self._date_orders[settings] = settle_date_orders(self._harmonized(settings), settings)
+        return self._date_orders.get(settings, {})
+
+    def _harmonized(self, settings: Settings) -> DataFrame:
+        """The accepted records' cells under their canonical names."""
         headers = {
             file.file_id: distinct_names(canonical_names(file.columns, settings.spellings))
             for file in self.accepted
@@ -137,14 +158,7 @@ class Delivery:
         rows = self._cells().join(F.broadcast(positions), "file_id")
         picks = [_pick(name, index) for index, name in enumerate(names)]
         harmonized = rows.selectExpr("file_id", "record_id", *picks).toDF(*FILE_ORDER, *names)
-        # Picking, stripping and parsing every column of every dialect is too much for one method
-        # of generated code, so each step gets its own.
-        stripped = computed_once(strip_cells(with_filed_period(computed_once(harmonized))))
-        return parse_cells(stripped, settings, null_means_absent=True)
-
-    def reports_in_scope(self, settings: Settings = DEFAULTS) -> DataFrame:
-        """The reports that belong to the play, materialised so that they are parsed only once."""
-        return materialize(filter_scope(self.reports(settings), settings.scope))
+        return with_filed_period(computed_once(harmonized))
 
     @cached_property
     def _census(self) -> dict[int, Row]:
@@ -162,7 +176,7 @@ class Delivery:
     def _fault(self, file: LandedFile) -> str | None:
         if not file.is_complete:
             return INCOMPLETE
-        if file.fault or file.file_id in self.misquoted:
+        if file.fault or file.file_id in self.malformed:
             return file.fault or MALFORMED
         if file.file_id not in self._census:
             return EMPTY

@@ -2,7 +2,7 @@
 
 * ``name.csv`` is a complete file. A very large one may instead be a folder of that name holding
   consecutive pieces, with the header in the first. Such a folder is complete only once it also
-  holds a file called ``COMPLETE``.
+  holds a file called ``COMPLETE``. A piece is a file, or a folder with one file in it.
 * ``name.csv.part`` is a transfer that has not finished; it is reported and never read.
 * A name that begins with a dot or an underscore is hidden from Spark; it is reported and not read.
 * Files take precedence in name order, unless the caller gives an order.
@@ -22,7 +22,7 @@ from wellbook.errors import TooManyRowsError
 from wellbook.functions.csv_cells import header_goes_on
 from wellbook.small_tables import small_table
 from wellbook.sources.delivery import IGNORED, MALFORMED, MAX_FILES, Delivery, LandedFile
-from wellbook.sources.records import COMPLETION_MARKER, Readable, read_records
+from wellbook.sources.records import COMPLETION_MARKER, Readable, piece_name, read_records
 from wellbook.storage.csv_table import BYTE_ORDER_MARK
 from wellbook.storage.files import Entry, Files, is_hidden, join, literal
 
@@ -46,6 +46,11 @@ def awaits_pieces(files: Files, entry: Entry) -> bool:
     return entry.is_folder and not files.exists(join(entry.path, COMPLETION_MARKER))
 
 
+def is_complete(files: Files, entry: Entry) -> bool:
+    """Whether a landed file has arrived whole."""
+    return entry.name.lower().endswith(COMPLETE_SUFFIX) and not awaits_pieces(files, entry)
+
+
 def read_landing_folder(
     spark: SparkSession, folder: str, precedence: Sequence[str] = ()
 ) -> Delivery:
@@ -57,27 +62,25 @@ def read_landing_folder(
     return read_landed(spark, folder, sorted(names, key=lambda name: rank.get(name, len(rank))))
 
 
-def read_landed(spark: SparkSession, folder: str, names: Sequence[str]) -> Delivery:
-    """The delivery made of some landed files, which are numbered from 1 in the order given."""
+def read_landed(
+    spark: SparkSession, folder: str, names: Sequence[str], first_id: int = 1
+) -> Delivery:
+    """The delivery made of some landed files, which are numbered in the order given."""
     if len(names) > MAX_FILES:
         raise TooManyRowsError(f"expected at most {MAX_FILES} files in one delivery")
     files = Files(spark)
     entries = [files.entry(folder, name) for name in names]
-    complete = {
-        entry
-        for entry in entries
-        if entry.name.lower().endswith(COMPLETE_SUFFIX) and not awaits_pieces(files, entry)
-    }
+    complete = {entry for entry in entries if is_complete(files, entry)}
     openings = _first_pieces(spark, [entry for entry in complete if not is_hidden(entry.name)])
     landed = []
-    for file_id, entry in enumerate(entries, 1):
+    for file_id, entry in enumerate(entries, first_id):
         header, fault = None, IGNORED if is_hidden(entry.name) else None
         if entry.path in openings:
             header = _read_header(files, openings[entry.path])
             fault = MALFORMED if header is None else None
         landed.append(LandedFile(file_id, entry.name, header, entry in complete, fault))
     readable = [
-        Readable(entry.path, entry.uri, file.file_id, file.delimiter)
+        Readable(entry.path, entry.uri, file.file_id, file.delimiter, len(file.columns))
         for entry, file in zip(entries, landed, strict=True)
         if file.is_readable
     ]
@@ -132,12 +135,15 @@ def _first_pieces(spark: SparkSession, entries: Sequence[Entry]) -> dict[str, st
     Pieces may be countless, so Spark lists them and only each folder's first comes back.
     """
     found = {entry.path: entry.path for entry in entries if entry.size and not entry.is_folder}
-    if folders := [literal(entry.path) for entry in entries if entry.is_folder]:
+    if folders := [entry.path for entry in entries if entry.is_folder]:
         path = F.col("path")
-        listed = spark.read.format("binaryFile").load(folders)
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(list(map(literal, folders)))
         pieces = listed.where((F.col("length") > 0) & ~path.endswith(f"/{COMPLETION_MARKER}"))
-        first = F.min_by(path, F.struct(F.length(path), path))
-        found.update(pieces.groupBy(F.regexp_replace(path, "/[^/]*$", "")).agg(first).collect())
+        piece = piece_name(path, folders[0])
+        delivered = F.substring_index(path, "/", folders[0].count("/") + 1)
+        first = F.min_by(path, F.struct(F.length(piece), piece))
+        found.update(pieces.groupBy(delivered).agg(first).collect())
     return found
 
 

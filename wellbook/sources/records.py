@@ -17,10 +17,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellbook.functions.csv_cells import ends_in_open_quote, record_width
+from wellbook.errors import RecordTooLargeError
+from wellbook.functions.csv_cells import delimiters_outside_quotes, ends_in_open_quote, record_width
 from wellbook.small_tables import collect_bounded, small_table
 from wellbook.sources import quote_trace
-from wellbook.storage.files import literal
+from wellbook.sources.damage import STRICT_READING
+from wellbook.storage.files import Entry, Files, join, literal
 from wellbook.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -31,12 +33,14 @@ cloudpickle.register_pickle_by_value(quote_trace)
 # Within a file that comes in pieces, this name says that all of them are there.
 COMPLETION_MARKER = "COMPLETE"
 
-# A record this long is taken for the text between two stray quotes, and its file for malformed.
-MAX_RECORD_BYTES = 16 << 20
+# Spark's rows end at 2 GiB, and one has to hold both a record and its cells.
+MAX_RECORD_BYTES = 1 << 30
 
 # A record of more lines than this is accepted, but reported.
 SUSPICIOUS_LINES = 100
 
+_LINES_PER_STRETCH = 4096
+
 _RECORD_SCHEMA = "file_id bigint, record_id bigint, record_text string"
 _PLACE_IN_FILE = ["name_length", "piece", "offset"]
 _SPLIT = ["file_id", *_PLACE_IN_FILE]
@@ -50,16 +54,20 @@ class Readable(NamedTuple):
     uri: str
     file_id: int
     delimiter: str
+    width: int
 
 
 def read_records(
     spark: SparkSession, files: Sequence[Readable]
 ) -> tuple[DataFrame, frozenset[int]]:
-    """The records after each file's header, with their ``width``, and the misquoted files.
+    """The records after each file's header, with their ``width``, and some malformed files.
 
     Pieces follow one another by name, shorter names first. ``record_id`` counts a file's records
-    from 1, however it was split for reading. A file is misquoted, and gives no records, if it ends
-    inside a quoted cell or if quotes join lines into more than ``MAX_RECORD_BYTES``.
+    from 1, however it was split for reading. A file gives no records if it ends inside a quoted
+    cell or if a record of several lines has too many cells. Size never makes a file malformed.
+
+    Raises:
+        RecordTooLargeError: If an otherwise valid file has a record of over ``MAX_RECORD_BYTES``.
     """
     if not files:
         return small_table(spark, [], _RECORD_SCHEMA), frozenset()
@@ -70,26 +78,52 @@ def read_records(
     )
     is_fragment = _actual("open") | _actual("continues")
     fragments = numbered.where(is_fragment)
-    misquoted = _misquoted_files(fragments, files)
-    is_wanted = ~F.col("file_id").isin(*misquoted) & (F.col("record_id") > 0)
+    malformed = _malformed_files(fragments, numbered.where(~is_fragment), files)
+    is_wanted = ~F.col("file_id").isin(*malformed) & (F.col("record_id") > 0)
     joined = materialize(_joined(fragments.where(is_wanted)))
     whole = numbered.where(~is_fragment & is_wanted)
     record_text = _unterminated(F.col("text")).alias("record_text")
-    return whole.select(*_RECORD, record_text, "width").union(joined), misquoted
+    return whole.select(*_RECORD, record_text, "width").union(joined), malformed
 
 
-def _traced_lines(spark: SparkSession, files: Sequence[Readable]) -> DataFrame:
-    """Every physical line with its place, its width as a record, and its part in the quoting."""
-    lines = spark.read.text([literal(file.path) for file in files], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("piece"),
+def copy_lines(spark: SparkSession, file: Entry, destination: str) -> None:
+    """Copy a delivered file into a new folder of pieces, one per split, without a shuffle.
+
+    The pieces in order are the file's bytes, but that they lack a leading byte-order mark and
+    always end in a line feed.
+    """
+    piece = F.concat(F.hex("piece"), F.lit("-"), F.lpad("offset", 19, "0")).alias("piece")
+    line = F.monotonically_increasing_id().alias("line")
+    lines = _lines(spark, [file]).select(piece, line, "text").sortWithinPartitions("piece", "line")
+    writer = lines.drop("line").write.partitionBy("piece").option("maxRecordsPerFile", 0)
+    writer.text(destination, compression="none", lineSep="\n")
+    Files(spark).write_text(join(destination, COMPLETION_MARKER), "")
+
+
+def piece_name(path: Column, delivered: str) -> Column:
+    """The piece that a physical file belongs to, given the path of any file of its delivery."""
+    return F.substring_index(F.substring_index(path, "/", delivered.count("/") + 2), "/", -1)
+
+
+def _lines(spark: SparkSession, files: Sequence[Readable | Entry]) -> DataFrame:
+    """The physical lines of some files, which each split gives in order."""
+    reader = spark.read.options(**STRICT_READING, recursiveFileLookup=True, lineSep="\n")
+    path = F.col("_metadata.file_path")
+    lines = reader.text([literal(file.path) for file in files])
+    return lines.where(F.col("_metadata.file_name") != COMPLETION_MARKER).select(
+        path.alias("path"),
+        piece_name(path, files[0].uri).alias("piece"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("text"),
     )
+
+
+def _traced_lines(spark: SparkSession, files: Sequence[Readable]) -> DataFrame:
+    """Every physical line with its place, its width as a record, and its part in the quoting."""
     # Delivered files share a folder, so the same number of path segments names each of them.
     delivered = F.substring_index("path", "/", files[0].uri.count("/") + 1)
     listing = small_table(
-        spark, [file[1:] for file in files], "uri string, file_id bigint, delimiter string"
+        spark, [file[1:4] for file in files], "uri string, file_id bigint, delimiter string"
     )
     text, delimiter = F.col("text"), F.col("delimiter")
     unlisted = F.raise_error(F.concat(F.lit("line from a file that was not listed: "), "path"))
@@ -99,7 +133,7 @@ def _traced_lines(spark: SparkSession, files: Sequence[Readable]) -> DataFrame:
         ends_in_open_quote(text, delimiter, starts_in_quote=True).alias("open_if_inside"),
     )
     described = (
-        lines.where(F.col("piece") != COMPLETION_MARKER)
+        _lines(spark, files)
         .join(F.broadcast(listing), delivered == listing.uri, "left")
         .select(
             F.coalesce("file_id", unlisted).alias("file_id"),
@@ -151,27 +185,50 @@ def _actual(name: str) -> Column:
     return F.when(F.col("starts_inside"), inside).otherwise(outside)
 
 
-def _misquoted_files(fragments: DataFrame, files: Sequence[Readable]) -> frozenset[int]:
-    """Judged from the sizes of the lines of multi-line records, before any text is gathered."""
+def _malformed_files(
+    fragments: DataFrame, whole: DataFrame, files: Sequence[Readable]
+) -> frozenset[int]:
+    """Judged from the delimiters in the lines of multi-line records, before any text is gathered.
+
+    The text between two stray quotes can be most of a file, and must not be gathered to find out.
+    """
+    ends = _actual("continues"), _actual("open")
+    delimiters = delimiters_outside_quotes(F.col("text"), F.col("delimiter"), *ends)
     spans = fragments.groupBy(*_RECORD, "file_unclosed").agg(
-        F.count("*").alias("lines"), F.sum(F.col("bytes") + 1).alias("bytes")
+        F.count("*").alias("lines"),
+        F.sum(F.col("bytes") + 1).alias("bytes"),
+        (F.sum(delimiters) + 1).alias("cells"),
     )
-    longest = spans.groupBy("file_id", "file_unclosed").agg(F.max("lines"), F.max("bytes"))
-    paths, misquoted = {file.file_id: file.path for file in files}, set()
-    for file_id, is_unclosed, lines, size in collect_bounded(longest, len(files), "files"):
+    greatest = spans.groupBy("file_id", "file_unclosed").max("lines", "bytes", "cells")
+    by_id, malformed = {file.file_id: file for file in files}, set()
+    for file_id, is_unclosed, lines, size, cells in collect_bounded(greatest, len(files), "files"):
+        file = by_id[file_id]
         if lines > SUSPICIOUS_LINES:
-            log.warning("In %s, quotes join %d lines into one record", paths[file_id], lines)
-        if is_unclosed or size > MAX_RECORD_BYTES:
-            misquoted.add(file_id)
-    return frozenset(misquoted)
+            log.warning("In %s, quotes join %d lines into one record", file.path, lines)
+        if is_unclosed or cells > file.width:
+            malformed.add(file_id)
+        elif size > MAX_RECORD_BYTES:
+            if whole.where(f"file_id = {file_id} AND width > {file.width}").isEmpty():
+                raise RecordTooLargeError(f"{file.path} has a record of {size} bytes")
+            malformed.add(file_id)
+    return frozenset(malformed)
 
 
 def _joined(fragments: DataFrame) -> DataFrame:
-    """The multi-line records; only their lines are shuffled."""
-    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE_IN_FILE, "line", "text")))
-    text = _unterminated(F.array_join(in_order["text"], "\n")).alias("record_text")
+    """The multi-line records; only their lines are shuffled.
+
+    Lines are first joined into stretches, so that a record of very many takes up only its bytes.
+    """
+
+    def in_order(*order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n")
+
+    stretch = F.floor(F.col("line") / _LINES_PER_STRETCH).alias("stretch")
+    stretches = fragments.groupBy(*_RECORD, "delimiter", *_PLACE_IN_FILE, stretch)
+    records = stretches.agg(in_order("line").alias("text")).groupBy(*_RECORD, "delimiter")
+    text = _unterminated(in_order(*_PLACE_IN_FILE, "stretch")).alias("record_text")
     width = record_width(F.col("record_text"), F.col("delimiter")).alias("width")
-    return fragments.groupBy(*_RECORD, "delimiter").agg(text).select(*_RECORD, "record_text", width)
+    return records.agg(text).select(*_RECORD, "record_text", width)
 
 
 def _unterminated(text: Column) -> Column:

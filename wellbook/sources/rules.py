@@ -1,7 +1,6 @@
 """Company rules and column spellings kept as tables, so that a new one is a row, not a release.
 
-Both are hand-maintained lists that get compiled into column expressions; the bound guards against
-being pointed at the wrong table.
+Both become part of a run's settings; the bound guards against being pointed at the wrong table.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from wellbook.settings import CompanyRule, Spelling
 from wellbook.small_tables import collect_bounded
 
-MAX_RULES = 10_000
+MAX_RULES = 100_000
 
 
 def load_company_rules(table: DataFrame) -> tuple[CompanyRule, ...]:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.columns import require
-from wellbook.errors import MissingColumnsError, NoDataError, first_line
-from wellbook.operators.harmonize import harmonize
-from wellbook.operators.normalize import normalize, union_reports
+from wellbook.errors import UnreadableSourceError, first_line
+from wellbook.operators.date_layouts import settle_date_orders, with_inferred_dates
+from wellbook.operators.harmonize import harmonize, tidy_name
+from wellbook.operators.normalize import normalize, union_reports, with_filed_period
+from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
-from wellbook.storage.files import Files, join, literal
+from wellbook.sources.accounts import OMITTED, SourceAccount
+from wellbook.sources.damage import STRICT_READING, read_failure
+from wellbook.sources.skipping import take_census
+from wellbook.storage.files import Files, literal
 
-log = logging.getLogger(__name__)
 
-_CACHE_MARKER = "_LANDED"
-_READ_ERRORS = (FileNotFoundError, AnalysisException, Py4JJavaError, MissingColumnsError)
+class Contribution(NamedTuple):
+    """A source's ``reports`` in scope, if it is usable, and the ``path`` they are read from."""
+
+    account: SourceAccount
+    reports: DataFrame | None = None
+    path: str | None = None
 
 
 @dataclass(frozen=True)
@@ -29,25 +37,55 @@ class Source:
     """A table of reports. Where sources overlap, the lowest ``rank`` wins.
 
     Without a declared ``schema`` (in DDL form), the one stored in the files is used.
-    ``is_reused`` marks a cached copy that an earlier run fetched.
     """
 
     name: str
     rank: int
     path: str
     schema: str | None = None
-    is_reused: bool = False
+
+    # The fault of a source of this kind that cannot be read to its end.
+    UNREADABLE = "ilegible"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they were delivered."""
         reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(literal(self.path))
+        return reader.options(**STRICT_READING).parquet(literal(self.path))
 
     def check(self, spark: SparkSession) -> None:
-        """Raise an error unless the table exists and each of its files ends in a valid footer."""
+        """Raise ``UnreadableSourceError`` for any fault that shows before a row is read."""
         if not Files(spark).exists(self.path):
-            raise FileNotFoundError(f"{self.path} does not exist")
-        spark.read.parquet(literal(self.path), mergeSchema=True)
+            raise UnreadableSourceError(f"{self.path} does not exist")
+        try:
+            reader = spark.read.options(**STRICT_READING, mergeSchema=True)
+            columns = reader.parquet(literal(self.path)).columns
+        except (AnalysisException, Py4JJavaError) as error:
+            raise UnreadableSourceError(str(read_failure(error) or first_line(error))) from error
+        if "row_ord" not in map(tidy_name, columns):
+            raise UnreadableSourceError(f"{self.path} has no column row_ord")
+
+    def fetch(self, spark: SparkSession, folder: str) -> None:
+        """Copy the source into an empty folder, in parallel. Every value is decoded on the way."""
+        self.read(spark).write.parquet(self.copy_in(folder).path, "append")
+
+    def copy_in(self, folder: str) -> Source:
+        """The copy that ``fetch`` has left in a folder."""
+        return replace(self, path=folder)
+
+    def load(self, spark: SparkSession, settings: Settings = DEFAULTS) -> Contribution:
+        """Count the source's rows, and plan a scan that skips what is out of scope."""
+        rows = harmonized_source(self.read(spark), self.rank, settings)
+        census = take_census(rows, settings.scope)
+        orders = settle_date_orders(with_filed_period(rows), settings)
+        reports = filter_scope(normalize(census.narrow(rows), settings), settings.scope)
+        counts = SourceAccount(self.rank, census.read, census.in_scope, name=self.name)
+        account = replace(counts, date_order=orders.get(self.rank))
+        return Contribution(account, with_inferred_dates(reports, orders, settings), self.path)
+
+    def omitted(self, error: object) -> Contribution:
+        """What the source contributes if it cannot be read."""
+        reason = {"origin": OMITTED, "fault": self.UNREADABLE, "error": str(error)}
+        return Contribution(SourceAccount(self.rank, name=self.name, **reason))
 
 
 def harmonized_source(rows: DataFrame, rank: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,58 +104,7 @@ def read_reports(
     spark: SparkSession, sources: Sequence[Source], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The normalised reports of all sources. Every source must be readable."""
-    return union_reports([_read(spark, source, settings) for source in sources])
-
-
-def read_available_reports(
-    spark: SparkSession, sources: Sequence[Source], settings: Settings = DEFAULTS
-) -> tuple[DataFrame, dict[str, str]]:
-    """The normalised reports of the sources that can be opened, and why each other one cannot.
-
-    Raises:
-        NoDataError: If no source can be opened.
-    """
-    readable, skipped = [], {}
-    for source in sources:
-        try:
-            source.check(spark)
-            readable.append(_read(spark, source, settings))
-        except _READ_ERRORS as error:
-            skipped[source.name] = first_line(error)
-            log.warning("Skipping source %s: %s", source.name, skipped[source.name])
-    if not readable:
-        raise NoDataError(f"no source can be read: {skipped}")
-    return union_reports(readable), skipped
-
-
-def cache_source(
-    spark: SparkSession, source: Source, cache_folder: str, refresh: bool = False
-) -> Source:
-    """The cached copy of a source, fetched first if there is none or ``refresh`` asks for it.
-
-    Every fetch goes to a new folder and counts only once a marker follows the data, so a partial
-    copy never replaces a whole one. A source that cannot be fetched is served from its latest copy,
-    or else returned as it is, for the reader to skip and report.
-    """
-    files, copies = Files(spark), join(cache_folder, f"source-{source.name}")
-    whole = [join(copies, name) for name in sorted(files.marked_folders(copies, _CACHE_MARKER))]
-    fallback = source
-    if whole and files.read_text(join(whole[-1], _CACHE_MARKER)) == source.path:
-        fallback = replace(source, path=whole[-1], is_reused=True)
-        if not refresh:
-            log.info("Reusing cached source %s", source.name)
-            return fallback
-    try:
-        source.check(spark)
-    except _READ_ERRORS as error:
-        log.warning("Cannot fetch source %s: %s", source.name, first_line(error))
-        return fallback
-    number = max(map(int, filter(str.isdigit, files.names(copies))), default=0) + 1
-    fetched = replace(source, path=join(copies, f"{number:06}"))
-    source.read(spark).write.parquet(fetched.path)
-    files.write_text(join(fetched.path, _CACHE_MARKER), source.path)
-    return fetched
-
-
-def _read(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return source_reports(source.read(spark), source.rank, settings)
+    reports = union_reports(
+        [source_reports(source.read(spark), source.rank, settings) for source in sources]
+    )
+    return with_inferred_dates(reports, settle_date_orders(reports, settings), settings)

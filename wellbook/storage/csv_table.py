@@ -1,11 +1,13 @@
 """CSV tables that spreadsheet and BI tools open correctly and that read back without loss.
 
-A table is a folder of files written in parallel. Each file has a byte-order mark and a header. The
-files are numbered from ``part-000000.csv`` in every run, in the order of a sorted table's rows.
+A table is one file, or a folder of files written in parallel whose names sort in the order of its
+rows. Every file has a byte-order mark and a header.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,25 +31,35 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = "\x01no value\x01"
 
 
-def write_csv_table(table: DataFrame, folder: str, name: str) -> list[str]:
-    """Write ``table`` as the new folder ``folder/name``, and return the names of its files."""
+def write_csv_folder(
+    table: DataFrame, path: str, partition_by: str | None = None, **options
+) -> None:
+    """Write a table as a new folder, with a folder inside per value of ``partition_by``."""
     first, *others = table.columns
-    path, files = join(folder, name), Files(table.sparkSession)
-    table.toDF(BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT).csv(path)
-    written = sorted(files.names(path), key=lambda part: (len(part), part))
-    numbered = [f"part-{number:06}.csv" for number in range(len(written))]
-    for part, new_name in zip(written, numbered, strict=True):
-        files.move(join(path, part), join(path, new_name))
-    return numbered
+    writer = table.toDF(BYTE_ORDER_MARK + first, *others).write
+    writer.save(path, "csv", partitionBy=partition_by, **_DIALECT, **options)
+
+
+def write_csv_file(table: DataFrame, path: str) -> None:
+    """Write a table, even an empty one, as one new file. A single task does the writing."""
+    files = Files(table.sparkSession)
+    staging = files.make_transient_folder(path.rpartition("/")[0])
+    try:
+        written = join(staging.path, "table")
+        write_csv_folder(table.coalesce(1), written, maxRecordsPerFile=0)
+        (name,) = files.names(written)
+        files.move(join(written, name), path)
+    finally:
+        staging.remove()
 
 
 def read_csv_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType, empty_as_null: bool = False
+    spark: SparkSession, paths: Sequence[str], schema: StructType, empty_as_null: bool = False
 ) -> DataFrame:
-    """Read back a table written by ``write_csv_table``.
+    """Read back such files or folders.
 
     With ``empty_as_null``, empty text is read as null, which is how spreadsheets see it.
     """
     null_marker = "" if empty_as_null else _UNUSED_NULL_MARKER
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
-    return reader.csv(literal(join(folder, name)), mode="FAILFAST")
+    return reader.csv(list(map(literal, paths)), mode="FAILFAST", recursiveFileLookup=True)

@@ -8,8 +8,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -23,8 +25,8 @@ class Entry(NamedTuple):
     size: int
 
 
-class TransientFolder(NamedTuple):
-    """A folder that this application made, and that goes when it ends or ``remove`` is called."""
+class OwnFolder(NamedTuple):
+    """A folder that this application made, and which it may therefore ``remove``."""
 
     path: str
     remove: Callable[[], None]
@@ -99,18 +101,36 @@ class Files:
         system, target = self._resolve(folder)
         system.mkdirs(target)
 
-    def make_transient_folder(self, parent: str) -> TransientFolder:
-        """Create a new hidden folder under ``parent``."""
-        path = join(parent, f"_transient-{uuid.uuid4().hex}")
+    def make_unique_folder(self, parent: str, label: str) -> OwnFolder:
+        """Create a folder under ``parent`` whose name is ``label`` and a random suffix."""
+        path = join(parent, f"{label}-{uuid.uuid4().hex[:12]}")
         system, target = self._resolve(path)
         system.mkdirs(target)
+        return OwnFolder(path, lambda: system.delete(target, True))
+
+    def make_transient_folder(self, parent: str) -> OwnFolder:
+        """Create a hidden folder under ``parent`` that lasts no longer than the application."""
+        folder = self.make_unique_folder(parent, "_transient")
+        system, target = self._resolve(folder.path)
         system.deleteOnExit(target)
 
         def remove() -> None:
-            system.delete(target, True)
+            folder.remove()
             system.cancelDeleteOnExit(target)
 
-        return TransientFolder(path, remove)
+        return OwnFolder(folder.path, remove)
+
+    @contextmanager
+    def numbered_folder(self, parent: str) -> Iterator[str]:
+        """A new folder that sorts after the others in ``parent``, and goes if filling it fails."""
+        numbers = (name.partition("-")[0] for name in self.names(parent))
+        number = max(map(int, filter(str.isdigit, numbers)), default=0) + 1
+        folder = self.make_unique_folder(parent, f"{number:06}")
+        try:
+            yield folder.path
+        except BaseException:
+            folder.remove()
+            raise
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is not taken."""
@@ -132,7 +152,7 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        system, target = self._resolve(path)
+        system, target = self._resolve_unchecked(path)
         stream = system.open(target)
         try:
             return stream.readAllBytes().decode("utf-8")
@@ -141,7 +161,7 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file under a draft name and rename it, so nobody reads half of it."""
-        system, target = self._resolve(path)
+        system, target = self._resolve_unchecked(path)
         draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft)
         try:
@@ -162,3 +182,10 @@ class Files:
     def _resolve(self, path: str):
         target = self._path(str(path))
         return target.getFileSystem(self._conf), target
+
+    def _resolve_unchecked(self, path: str):
+        """On a local disk Hadoop keeps checksums in a second file, and renames in several steps."""
+        system, target = self._resolve(path)
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            return system.getRawFileSystem(), target
+        return system, target

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.errors import WellbookError
 from wellbook.session import session_options
-from wellbook.storage.files import Files, TransientFolder, join, literal
+from wellbook.storage.files import Files, OwnFolder, join, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -80,7 +80,7 @@ class Iteration:
     """The successive states of an iterative job, of which only the latest takes up space."""
 
     def __init__(self) -> None:
-        self._latest: TransientFolder | None = None
+        self._latest: OwnFolder | None = None
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Like ``materialize``, after which the state before can no longer be read."""
@@ -106,7 +106,7 @@ def discarding_intermediates() -> Iterator[None]:
         yield
 
 
-def _scratch_folder(spark: SparkSession) -> TransientFolder:
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = Files(spark).make_transient_folder(shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)

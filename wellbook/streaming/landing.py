@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from wellbook.operators.normalize import with_all_report_columns
 from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
-from wellbook.sources.delivery import INCOMPLETE
+from wellbook.sources.delivery import INCOMPLETE, MAX_FILES, Delivery
 from wellbook.sources.landing import awaits_pieces, landed_names, read_landed
 from wellbook.storage.files import Files, literal
 from wellbook.storage.keyed_table import KeyedTable
@@ -22,9 +22,6 @@ from wellbook.streaming.job import StreamJob
 
 ACCEPTED = "aceptado"
 
-# Bounds the list of new files that a batch brings into Python.
-MAX_FILES_PER_BATCH = 1_000
-
 _STATE_SCHEMA = "file_name string, estado string"
 _STORED_TYPES = {name: kind for name, kind in REPORT_TYPES.items() if name != "source_rank"}
 
@@ -33,8 +30,8 @@ class LandingStream(StreamJob):
     """Appends the in-scope rows of each newly completed CSV file to a table, exactly once.
 
     The stream only says that something has landed, because every file has its own header and has
-    to be validated whole. A batch first records which new names it takes, so that a repeat takes
-    the same, and then reads their records in parallel, as a batch load does. A single file must
+    to be validated whole. A batch takes all new names. It records them first, so that a repeat
+    takes the same, and then reads their records in parallel, like a batch load. A single file must
     appear under its final name in one step, and one in pieces waits for its marker; see
     ``sources.landing``.
     """
@@ -65,23 +62,29 @@ class LandingStream(StreamJob):
             "path string, modificationTime timestamp, length long, content binary"
         )
         # A moved file keeps its old modification time, so no file is too old to be new.
-        files = reader.load(
-            literal(self.landing_folder),
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=MAX_FILES_PER_BATCH,
-            maxFileAge="36500d",
-        )
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        files = reader.load(literal(self.landing_folder), **options)
         return files.select(F.col("_metadata.file_path").alias("uri"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         taken, waiting = self._take(batch_id)
-        delivery = read_landed(self.spark, self.landing_folder, taken)
-        states = [
-            (file.file_id, file.name, delivery.skipped.get(file.file_id, ACCEPTED))
+        deliveries = [
+            read_landed(self.spark, self.landing_folder, taken[first : first + MAX_FILES])
+            for first in range(0, len(taken) or 1, MAX_FILES)
+        ]
+        states = [(name, INCOMPLETE) for name in waiting] + [
+            (file.name, delivery.skipped.get(file.file_id, ACCEPTED))
+            for delivery in deliveries
             for file in delivery.files
         ]
-        states += [(None, name, INCOMPLETE) for name in waiting]
-        files = small_table(self.spark, states, f"source_rank bigint, {_STATE_SCHEMA}")
+        self.output.upsert(reduce(DataFrame.union, map(self._rows, deliveries)), batch_id)
+        reported = small_table(self.spark, states, _STATE_SCHEMA).coalesce(1)
+        self.file_states.upsert(reported, batch_id)
+
+    def _rows(self, delivery: Delivery) -> DataFrame:
+        """A delivery's reports in scope, as rows of the output."""
+        names = [(file.file_id, file.name) for file in delivery.files]
+        files = small_table(self.spark, names, "source_rank bigint, file_name string")
         reports = with_all_report_columns(delivery.reports(self.settings)).drop(FILED_PERIOD)
         passed = [name for name in reports.columns if name not in REPORT_COLUMNS]
         others = F.create_map(*[part for name in passed for part in (F.lit(name), quoted(name))])
@@ -89,8 +92,7 @@ class LandingStream(StreamJob):
         in_scope = filter_scope(reports, self.settings.scope)
         rows = in_scope.select(*REPORT_COLUMNS, filled.alias("otras"))
         named = rows.join(F.broadcast(files), "source_rank")
-        self.output.upsert(named.select("file_name", *_STORED_TYPES, "otras"), batch_id)
-        self.file_states.upsert(files.drop("source_rank").coalesce(1), batch_id)
+        return named.select("file_name", *_STORED_TYPES, "otras")
 
     def _take(self, batch_id: int) -> tuple[list[str], list[str]]:
         """The new names that this batch loads, and those that still wait for pieces."""
@@ -105,8 +107,6 @@ class LandingStream(StreamJob):
         landed = table_of(landed_names(files, self.landing_folder))
         ready, waiting = [], []
         for name in names_in(landed.join(self._taken.read(batch_id - 1), "file_name", "anti")):
-            if len(ready) == MAX_FILES_PER_BATCH:
-                break
             entry = files.entry(self.landing_folder, name)
             (waiting if awaits_pieces(files, entry) else ready).append(name)
         self._taken.upsert(table_of(ready).coalesce(1), batch_id)
