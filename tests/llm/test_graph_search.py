@@ -85,7 +85,7 @@ def test_the_beam_widens_until_the_recall_is_met_also_in_crowded_blocks(
 
 
 def test_a_hop_does_not_shuffle_the_index(index, capsys):
-    plan = plan_of(index._hop(index.graph.links, 10, 10**6), capsys)
+    plan = plan_of(index._hop(index.graph.links, 10, 3, 10**6), capsys)
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 

@@ -1,8 +1,9 @@
 """Each owner's best nodes so far: what building a neighbour graph and searching it both improve.
 
 A list is a row of ``LISTS``. Its ``nodes`` are in order of falling ``scores``, the smaller node
-first on a tie, and ``fresh`` names the nodes that have yet to be followed up. An offer is a row of
-``OFFERS`` that proposes more nodes to an owner.
+first on a tie, and ``fresh`` names the nodes that have yet to be followed up. An offer proposes
+another node to an owner. Owners are dealt into groups by their number, and all offers from one task
+to one group travel as one row of ``OFFERS``.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.llm.vectors import whole
+from wellbook.llm.vectors import contents, parcels, whole
 
-OFFERS = "owner long, nodes array<long>, scores array<float>"
-LISTS = f"{OFFERS}, fresh array<long>, vector binary"
+LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<long>, vector binary"
+OFFERS = "group int, owner binary, node binary, score binary"
 
 # Vectors and scores guide the search in single precision; results are scored again exactly.
 GUIDE = "<f4"
+NUMBER = "<i8"
 
 
 class Links(NamedTuple):
@@ -57,12 +59,11 @@ class Links(NamedTuple):
         """A value of each link, as one list per owner. The links must be in order of owner."""
         return pa.ListArray.from_arrays(np.searchsorted(self.owner, np.arange(owners + 1)), values)
 
-    def offers(self, owners: np.ndarray, width: int) -> pa.Table:
-        """The ``width`` best links of each of the ``owners`` that has any."""
+    def offers(self, owners: np.ndarray, width: int, groups: int) -> pa.Table:
+        """The ``width`` best links of each of the ``owners``, as ``OFFERS``."""
         best = self.take(self.best(width))
-        nodes, scores = (best.per_owner(values, len(owners)) for values in (best.node, best.score))
-        offers = pa.table({"owner": owners, "nodes": nodes, "scores": scores})
-        return offers.filter(nodes.value_lengths().to_numpy() > 0)
+        owner = owners[best.owner]
+        return parcels("group", owner % groups, owner=owner, node=best.node, score=best.score)
 
 
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -80,14 +81,14 @@ def floor(width: int) -> Column:
 def improved(lists: DataFrame, offers: DataFrame, width: int, groups: int) -> DataFrame:
     """The lists with their ``width`` best nodes after the offers. Those that entered are fresh.
 
-    Owners are dealt by hash into ``groups``, each of which has to fit in a task's memory.
+    Each of the ``groups``, which are those of the offers, has to fit in a task's memory.
     """
 
     def merge(own: pa.Table, offered: pa.Table) -> pa.Table:
         own = own.sort_by("owner")
         owners = own["owner"].to_numpy()
-        known = _links(own, owners)
-        links = Links.concatenate([known, _links(offered, owners)])
+        known = _listed(own)
+        links = Links.concatenate([known, _offered(offered, owners)])
         places = links.best(width)
         best, fresh = links.take(places), links.take(places[places >= len(known.node)])
         return pa.table(
@@ -100,12 +101,16 @@ def improved(lists: DataFrame, offers: DataFrame, width: int, groups: int) -> Da
             }
         )
 
-    group = F.pmod(F.xxhash64("owner"), F.lit(groups))
-    own, offered = (rows.withColumn("group", group).groupBy("group") for rows in (lists, offers))
-    return own.cogroup(offered).applyInArrow(merge, LISTS)
+    dealt = lists.withColumn("group", (F.col("owner") % groups).cast("int"))
+    return dealt.groupBy("group").cogroup(offers.groupBy("group")).applyInArrow(merge, LISTS)
 
 
-def _links(rows: pa.Table, owners: np.ndarray) -> Links:
-    nodes, scores = whole(rows["nodes"]), whole(rows["scores"])
-    owner = np.searchsorted(owners, rows["owner"].to_numpy()).repeat(nodes.value_lengths())
+def _listed(lists: pa.Table) -> Links:
+    nodes, scores = whole(lists["nodes"]), whole(lists["scores"])
+    owner = np.arange(len(lists)).repeat(nodes.value_lengths())
     return Links(owner, nodes.flatten().to_numpy(), scores.flatten().to_numpy())
+
+
+def _offered(offers: pa.Table, owners: np.ndarray) -> Links:
+    owner = np.searchsorted(owners, contents(offers["owner"], NUMBER))
+    return Links(owner, contents(offers["node"], NUMBER), contents(offers["score"], GUIDE))

@@ -73,19 +73,19 @@ class GraphIndex:
     @classmethod
     def of(cls, graph: NeighbourGraph) -> GraphIndex:
         """Store the index of a graph in the shared folder."""
-        circle_size = graph.descent.circle_size
+        blocks = graph.blocks
 
-        def store(rows: pa.Table) -> pa.Table:
-            stored = Block.of(rows, circle_size).to_bytes()
+        def store(block: Block) -> pa.Table:
+            stored = block.to_bytes()
             starts = range(0, len(stored), _PIECE_BYTES)
             pieces = [stored[start : start + _PIECE_BYTES] for start in starts]
-            block = pa.repeat(rows["block"][0], len(pieces))
-            return pa.table({"block": block, "start": starts, "piece": pieces})
+            number = np.full(len(pieces), block.centres[0] % blocks, np.int32)
+            return pa.table({"block": number, "start": starts, "piece": pieces})
 
-        blocks = graph.by_block(materialize(graph.circles(sample=-1)))
-        pieces = blocks.applyInArrow(store, "block int, start long, piece binary")
+        circles = materialize(graph.circles(sample=-1))
+        pieces = graph.map_blocks(circles, store, "block int, start long, piece binary")
         # With only as many buckets as blocks, hashing would put several into most of the tasks.
-        buckets = min(4 * graph.blocks, _MAX_BUCKETS)
+        buckets = min(4 * blocks, _MAX_BUCKETS)
         return cls(graph, materialize_bucketed([pieces], "block", buckets))
 
     def nearest(self, queries: DataFrame, k: int, search: Search | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ class GraphIndex:
             wanted = self._wanted_scores(beams, search.probes, k + 1)
             while True:
                 groups = count * width // _BEAM_PLACES_PER_GROUP + 1
-                while (offers := self._hop(beams, width, search.lane_visits)) is not None:
+                while (offers := self._hop(beams, width, groups, search.lane_visits)) is not None:
                     beams = states.advance(best_lists.improved(beams, offers, width, groups))
                 recall = _recall(beams, wanted)
                 log.info("A beam of %d finds %.3f of the nearest nodes", width, recall)
@@ -124,14 +124,16 @@ class GraphIndex:
             answers = materialize(self._rescored(beams, walkers, 2 * k))
         return _ranked(queries, answers, k).withColumn("recall", F.lit(recall))
 
-    def _hop(self, beams: DataFrame, width: int, lane_visits: int) -> DataFrame | None:
+    def _hop(self, beams: DataFrame, width: int, groups: int, lane_visits: int) -> DataFrame | None:
         """What the circles of all fresh nodes offer the walkers; ``None`` if no node is fresh."""
 
         def visit(visits: pa.Table, block: pa.Table) -> pa.Table:
+            owners, visitors = np.unique(visits["owner"].to_numpy(), return_inverse=True)
             if not (len(visits) and len(block)):
-                return Links.concatenate([]).offers(np.empty(0, np.int64), width)
+                return Links.concatenate([]).offers(owners, width, groups)
             stored = b"".join(block.sort_by("start")["piece"].to_pylist())
-            return _visited(Block.from_bytes(stored), visits, width)
+            found = _visited(Block.from_bytes(stored), visits, visitors)
+            return found.offers(owners, width, groups)
 
         def offers(visits: DataFrame, blocks: DataFrame, *key: str) -> DataFrame:
             return visits.groupBy(*key).cogroup(blocks.groupBy(*key)).applyInArrow(visit, OFFERS)
@@ -190,9 +192,8 @@ class GraphIndex:
         return found.join(walkers, "owner").select("vector", "found")
 
 
-def _visited(block: Block, visits: pa.Table, width: int) -> pa.Table:
+def _visited(block: Block, visits: pa.Table, visitor: np.ndarray) -> Links:
     """The members of the visited circles that could enter their visitor's beam."""
-    owners, visitor = np.unique(visits["owner"].to_numpy(), return_inverse=True)
     circles = np.searchsorted(block.centres, visits["node"].to_numpy())
     vectors, floors = unpack_rows(visits["vector"], GUIDE), visits["floor"].to_numpy()
     found = []
@@ -202,7 +203,7 @@ def _visited(block: Block, visits: pa.Table, width: int) -> pa.Table:
         scores = best_lists.products(vectors[some, None], block.vectors.take(members, 0))[:, 0]
         enters = np.nonzero((members >= 0) & (scores >= floors[some, None]))
         found.append(Links(visitor[some][enters[0]], block.nodes[members[enters]], scores[enters]))
-    return Links.concatenate(found).offers(owners, width)
+    return Links.concatenate(found)
 
 
 def _recall(beams: DataFrame, wanted: DataFrame) -> float:

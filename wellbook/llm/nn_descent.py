@@ -5,9 +5,10 @@ random graph, every round joins each node's links with those that point to it, w
 *circle*, and joins the circle's members with their vectors. The members are scored against one
 another, and each is offered the best of those that it has not met there before.
 
-Nodes are handled in blocks, so a vector or an offer travels once per block however many of the
-block's circles hold it. A node that very many point to takes a different sample of them into its
-circle in every round, and equal vectors are one node.
+Nodes are handled in blocks, and the vectors or offers that pass between two blocks travel as one
+row. A vector is sent once to each block whose circles hold it. The traffic per node thus grows with
+the number of blocks, until it levels off at the size of a circle. A node that very many point to
+takes a different sample of them into its circle in every round, and equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -15,17 +16,27 @@ from __future__ import annotations
 import io
 import itertools
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.llm import best_lists
-from wellbook.llm.best_lists import GUIDE, OFFERS, Links
-from wellbook.llm.vectors import is_finite, pack_rows, padded, unpack_rows
+from wellbook.llm.best_lists import GUIDE, NUMBER, OFFERS, Links
+from wellbook.llm.vectors import (
+    contents,
+    is_finite,
+    pack_rows,
+    padded,
+    parcels,
+    unpack_rows,
+    whole,
+)
 from wellbook.small_tables import small_table
 from wellbook.storage.workspace import Iteration, materialize, releasing_shuffles
 
@@ -36,6 +47,7 @@ BLOCK_BYTES = 128 << 20
 
 _OFFERS_PER_MEETING = 8
 _CIRCLES_PER_PRODUCT = 32
+_GROUPS_PER_BLOCK = 8
 
 # Spark numbers the rows of partition p from p << 33.
 _PARTITION_SHIFT = 33
@@ -151,24 +163,51 @@ class NeighbourGraph:
             "node", F.array_union(fresh, others).alias("members"), F.size(fresh).alias("n_fresh")
         )
 
-    def by_block(self, circles: DataFrame) -> GroupedData:
-        """Per ``block``, its circles and a row for each ``node`` in them; see ``Block``."""
-        placed = circles.select(self.block_of("node"), "*")
-        wanted = placed.select("block", F.explode("members").alias("node")).distinct()
-        nodes = self.links.select(
-            F.col("owner").alias("node"), "vector", best_lists.floor(self.descent.degree)
+    def map_blocks(
+        self, circles: DataFrame, function: Callable[[Block], pa.Table], schema: str
+    ) -> DataFrame:
+        """Join some circles with their members' vectors, and apply a function to each block."""
+        blocks = self.blocks
+
+        def ask(own: pa.Table) -> pa.Table:
+            nodes = np.unique(whole(own["members"]).flatten())
+            requests = parcels("home", nodes % blocks, wanted=nodes)
+            return requests.append_column("asker", pa.repeat(own["block"][0], len(requests)))
+
+        def answer(requests: pa.Table, held: pa.Table) -> pa.Table:
+            nodes, held = contents(requests["wanted"], NUMBER), held.sort_by("owner")
+            counts = pc.binary_length(requests["wanted"]).to_numpy() // nodes.itemsize
+            return parcels(
+                "block",
+                requests["asker"].to_numpy().repeat(counts),
+                nodes=nodes,
+                vectors=unpack_rows(held["vector"], GUIDE)[nodes // blocks],
+                floors=held["floor"].to_numpy()[nodes // blocks],
+            )
+
+        def apply(own: pa.Table, fetched: pa.Table) -> pa.Table:
+            return function(Block.of(own, fetched, circle_size))
+
+        def by_block(rows: DataFrame):
+            return rows.repartitionById(blocks, "block").groupBy("block")
+
+        circle_size, floor = self.descent.circle_size, best_lists.floor(self.descent.degree)
+        placed = by_block(circles.select(self.block_of("node"), "*"))
+        requests = placed.applyInArrow(ask, "home int, wanted binary, asker int").groupBy("home")
+        homes = self.links.select(self.block_of("owner").alias("home"), "owner", "vector", floor)
+        answers = requests.cogroup(homes.groupBy("home")).applyInArrow(
+            answer, "block int, nodes binary, vectors binary, floors binary"
         )
-        rows = placed.unionByName(wanted.join(nodes, "node"), allowMissingColumns=True)
-        return rows.repartitionById(self.blocks, "block").groupBy("block")
+        return placed.cogroup(by_block(answers)).applyInArrow(apply, schema)
 
     def _descended(self, circles: DataFrame) -> DataFrame:
-        degree, circle_size = self.descent.degree, self.descent.circle_size
+        degree, groups = self.descent.degree, self.blocks * _GROUPS_PER_BLOCK
 
-        def meet(rows: pa.Table) -> pa.Table:
-            return _meetings(Block.of(rows, circle_size), degree)
+        def meet(block: Block) -> pa.Table:
+            return _meetings(block).offers(block.nodes, degree, groups)
 
-        offers = self.by_block(circles).applyInArrow(meet, OFFERS)
-        return best_lists.improved(self.links, offers, degree, self.blocks * _OFFERS_PER_MEETING)
+        offers = self.map_blocks(circles, meet, OFFERS)
+        return best_lists.improved(self.links, offers, degree, groups)
 
 
 class Block(NamedTuple):
@@ -182,19 +221,18 @@ class Block(NamedTuple):
     floors: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, circle_size: int) -> Block:
-        """From one block's rows of ``NeighbourGraph.by_block``."""
-        circles = rows.select(["node", "members", "n_fresh"]).drop_null().sort_by("node")
-        held = rows.select(["node", "vector", "floor"]).drop_null().sort_by("node")
-        nodes = held["node"].to_numpy()
+    def of(cls, circles: pa.Table, fetched: pa.Table, circle_size: int) -> Block:
+        """From a block's circles and the parcels with their members."""
+        circles, nodes = circles.sort_by("node"), contents(fetched["nodes"], NUMBER)
         members = padded(circles["members"], circle_size, np.int64, fill=-1)
+        places = pc.index_in(members.ravel(), pa.array(nodes)).fill_null(-1).to_numpy()
         return cls(
             circles["node"].to_numpy(),
-            np.where(members < 0, -1, np.searchsorted(nodes, members)).astype(np.int32),
+            places.reshape(members.shape),
             circles["n_fresh"].to_numpy(),
             nodes,
-            unpack_rows(held["vector"], GUIDE),
-            held["floor"].to_numpy(),
+            contents(fetched["vectors"], GUIDE).reshape(len(nodes), -1),
+            contents(fetched["floors"], GUIDE),
         )
 
     @classmethod
@@ -264,8 +302,8 @@ def _points(rows: DataFrame, max_k: int) -> tuple[DataFrame, int, int]:
     return points, sum(counts), max(widths)
 
 
-def _meetings(block: Block, degree: int) -> pa.Table:
-    """The offers that come from scoring the members of each circle against one another."""
+def _meetings(block: Block) -> Links:
+    """The links that come from scoring the members of each circle against one another."""
     places = np.arange(block.members.shape[1])
     offered = min(_OFFERS_PER_MEETING, len(places))
     found = []
@@ -282,4 +320,4 @@ def _meetings(block: Block, degree: int) -> pa.Table:
         circle, taker, giver = np.nonzero(counts & (scores >= least[:, :, None]))
         nodes = block.nodes[members[circle, giver]]
         found.append(Links(members[circle, taker], nodes, scores[circle, taker, giver]))
-    return Links.concatenate(found).offers(block.nodes, degree)
+    return Links.concatenate(found)

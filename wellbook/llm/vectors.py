@@ -49,4 +49,20 @@ def pack_rows(matrix: np.ndarray, dtype: str) -> pa.BinaryArray:
 
 def unpack_rows(rows: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     """The matrix of one or more rows from ``pack_rows``."""
-    return unpack(whole(rows))[0].view(dtype).reshape(len(rows), -1)
+    return contents(rows, dtype).reshape(len(rows), -1)
+
+
+def parcels(key: str, destinations: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per destination, named ``key``, with the bytes of its rows of each column."""
+    order = np.argsort(destinations, kind="stable")
+    distinct, firsts = np.unique(destinations[order], return_index=True)
+    edges, packed = np.append(firsts, len(order)), {}
+    for name, values in columns.items():
+        row_bytes = values.itemsize * math.prod(values.shape[1:])
+        packed[name] = pack(values[order].reshape(-1).view(np.uint8), edges * row_bytes)
+    return pa.table({key: distinct.astype(np.int32), **packed})
+
+
+def contents(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The numbers in some binary values, end to end."""
+    return unpack(whole(packed))[0].view(dtype)
