@@ -1,6 +1,7 @@
 """Positive-unlabelled learning: its risk, its prior and its held-out accuracy."""
 
 import random
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,28 +9,48 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, odd_rows, prose, read_rows, with_clashing_columns
-from wellbook.llm import corpus, jobs, pu_learning, quality
-from wellbook.llm.quality import QualityClassifier, text_features
+from wellbook.llm import corpus, jobs, pu_learning
+from wellbook.llm.quality import QualityClassifier
 from wellbook.small_tables import small_table
 
 
 def fitted(spark, rows, trusted_ids, **options) -> QualityClassifier:
-    described = documents(spark, rows).select("doc_id", text_features().alias("features"))
     trusted = small_table(spark, [(doc_id,) for doc_id in trusted_ids], "doc_id long")
-    return QualityClassifier.fit(with_clashing_columns(described), trusted, **options)
-
-
-def test_the_slopes_are_the_derivatives_of_the_risk():
-    logits = np.random.default_rng(0).normal(size=12)
-    risk, slopes = pu_learning.non_negative_risk(logits, 4, 0.3)
-    nudged = [pu_learning.non_negative_risk(logits + step, 4, 0.3)[0] for step in 1e-6 * np.eye(12)]
-    assert slopes == pytest.approx((np.array(nudged) - risk) / 1e-6, abs=1e-5)
-
-
-def test_a_negative_estimate_is_clamped_and_pushed_back():
-    risk, slopes = pu_learning.non_negative_risk(np.array([9.0, -9.0, -9.0]), 1, 0.5)
-    assert 0 < risk < 1e-3
-    assert slopes[0] > 0 > slopes[1]
+    return QualityClassifier.fit(with_clashing_columns(documents(spark, rows)), trusted, **options)
+
+
+def plain_fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The weights for some inputs, by many small steps down the non-negative risk as published."""
+    weights = mean = np.zeros(positives.shape[1])
+    for step in range(40_000):
+        of_positives = 1 / (1 + np.exp(-positives @ weights))
+        of_unlabelled = 1 / (1 + np.exp(-unlabelled @ weights))
+        slope = prior * (of_positives - 1) @ positives / len(positives)
+        if prior * np.log(1 - of_positives).mean() > np.log(1 - of_unlabelled).mean():
+            slope += of_unlabelled @ unlabelled / len(unlabelled)
+            slope -= prior * of_positives @ positives / len(positives)
+        slope += pu_learning.DECAY / len(positives) ** 0.5 * weights
+        weights = weights - (0.05 if step < 30_000 else 0.002) * slope
+        mean = mean + (weights - mean) / 500
+    return mean
+
+
+@pytest.mark.parametrize(("prior", "is_clamped"), [(0.4, False), (0.9, True)])
+def test_a_few_passes_reach_the_minimum_of_the_non_negative_risk(prior, is_clamped):
+    generator, passes = np.random.default_rng(0), []
+    positives = generator.normal(size=(100, 2))
+    unlabelled = np.vstack([generator.normal(size=(150, 2)), generator.normal(3, size=(100, 2))])
+    start = pu_learning.Model.undecided(unlabelled.mean(axis=0), unlabelled.std(axis=0))
+
+    def loss(model):
+        passes.append(model)
+        return model.summed_loss(unlabelled) / len(unlabelled)
+
+    model = pu_learning.fit(start, positives, loss, prior)
+    expected = plain_fit(start.inputs(positives), start.inputs(unlabelled), prior)
+    assert model.weights == pytest.approx(expected, abs=0.01) and len(passes) <= 12
+    negative_part = loss(model)[0] - prior * model.summed_loss(positives)[0] / len(positives)
+    assert (abs(negative_part) < 1e-5) == is_clamped
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.6, 0.9])
@@ -51,41 +72,34 @@ def test_junk_is_learnt_from_a_bounded_sample_without_one_negative_label(spark):
     kept = classifier.keep(given, corpus.QUALITY_THRESHOLD)
     assert kept.columns == given.columns
     assert_same_rows(kept.select("doc_id", "text"), good)
-    scores = documents(spark, odd_rows()).select(classifier.score(text_features())).collect()
-    assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for (score,) in scores)
+    scores = documents(spark, odd_rows()).select("text", classifier.score()).collect()
+    assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for _, score in scores)
+    assert [score for text, score in scores if not (text or "").strip()] == [0] * 3
 
 
-def with_rare_junk() -> list[tuple]:
+def test_text_in_a_cipher_is_rejected_and_the_fit_is_that_over_all_documents(spark):
     generator = random.Random(0)
-    good = [(number, prose(generator, 100)) for number in range(400)]
-    # The junk is made up for the test.
-    return [*good, (400, "$$$ 111 !!! " * 30)]
-
-
-def test_every_unlabelled_document_counts_whatever_the_bound_on_positives(spark):
-    rows = with_rare_junk()
-    bounded, whole = (fitted(spark, rows, range(40), max_examples=n).network for n in (40, 1000))
-    features = np.array(documents(spark, rows).select(text_features()).collect())[:, 0]
-    assert bounded.center == pytest.approx(features.mean(axis=0))
-    assert bounded.spread == pytest.approx(features.std(axis=0) + 0.01)
-    assert bounded.weights == pytest.approx(whole.weights)
-
-
-def test_summing_over_tasks_takes_the_same_steps(spark, monkeypatch):
-    # Every step is a Spark job, so only the first ones are compared.
-    monkeypatch.setattr(pu_learning, "_STEPS", 15)
-    alone = fitted(spark, with_rare_junk(), range(40))
-    monkeypatch.setattr(quality, "_ROWS_PER_PROCESS", 300)
-    summed = fitted(spark, with_rare_junk(), range(40))
-    assert summed.network.center == pytest.approx(alone.network.center)
-    assert summed.network.spread == pytest.approx(alone.network.spread)
-    assert summed.network.weights == pytest.approx(alone.network.weights, abs=1e-4)
+    rows = [(number, prose(generator, 150)) for number in range(460)]
+    for number, text in rows[400:]:
+        letters = "".join(generator.sample(ascii_lowercase, 26))
+        cipher = str.maketrans(ascii_letters, letters + letters.upper())
+        rows[number] = number, text.translate(cipher)
+    classifier = fitted(spark, rows, range(150))
+    scores = np.array(sorted(classifier.corpus_scores().collect()))[:, 1]
+    assert scores[400:].max() < corpus.QUALITY_THRESHOLD <= scores[:400].min()
+
+    features = np.array([row.features for row in sorted(classifier.described.collect())])
+    assert classifier.model.center == pytest.approx(features.mean(axis=0))
+    assert classifier.model.spread == pytest.approx(features.std(axis=0) + 0.01)
+    inputs = classifier.model.inputs(features)
+    weights = plain_fit(inputs[:150], inputs, classifier.prior * (1 - 151**-0.5))
+    assert scores == pytest.approx(1 / (1 + np.exp(-inputs @ weights)), abs=0.01)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "not trusted"), (None, None)]])
 def test_without_a_trusted_document_nothing_is_judged(spark, rows):
     classifier = fitted(spark, rows, [5])
-    scores = documents(spark, rows).select(classifier.score(text_features()))
+    scores = documents(spark, rows).select(classifier.score())
     assert classifier.prior is None
     assert_same_rows(scores, [(0.5,)] * len(rows))
 

@@ -16,7 +16,7 @@ from wellbook.llm.licenses import scan_licenses
 from wellbook.llm.nn_descent import NeighbourGraph
 from wellbook.llm.periodic_runs import periodic_runs, run_report
 from wellbook.llm.product_codes import compress
-from wellbook.llm.quality import QualityClassifier, text_features
+from wellbook.llm.quality import QualityClassifier
 from wellbook.llm.simhash import near_duplicates
 from wellbook.llm.token_store import TokenStore
 from wellbook.llm.top_k import top_k
@@ -76,13 +76,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, learnt from the trusted ones."""
     documents = corpus.table(spark, data_dir, "documents")
-    described = materialize(documents.select("doc_id", text_features().alias("features")))
-    classifier = QualityClassifier.fit(described, corpus.trusted_documents(spark, data_dir))
-    scored = described.select(
-        "doc_id",
-        corpus.held_out(F.col("doc_id"), corpus.QUALITY_FOLDS).alias("held_out"),
-        classifier.score().alias("score"),
-    )
+    classifier = QualityClassifier.fit(documents, corpus.trusted_documents(spark, data_dir))
+    held_out = corpus.held_out(F.col("doc_id"), corpus.QUALITY_FOLDS).alias("held_out")
+    scored = classifier.corpus_scores().select("doc_id", held_out, "score")
     return scored.withColumns(
         {
             "predicted": (F.col("score") >= corpus.QUALITY_THRESHOLD).cast("int"),
@@ -162,8 +158,8 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     codebooks, codes = compress(vectors)
     codes = materialize(codes.select("vec_id", "code", "error", "row.label"))
     summed = F.when(F.every(F.isnotnull("error")), F.try_sum("error")).alias("label_error")
-    labelled = join_on_key(codes, materialize(codes.groupBy("label").agg(summed)), ["label"], "left")
-    return labelled.select(
+    per_label = materialize(codes.groupBy("label").agg(summed))
+    return join_on_key(codes, per_label, ["label"], "left").select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),
         "error",

@@ -1,111 +1,125 @@
-"""A small network learnt from positive and unlabelled examples.
+"""An additive logistic model learnt from positive and unlabelled examples.
 
 With a share ``prior`` of positives among the unlabelled, the risk of calling negatives positive is
 that on the unlabelled less ``prior`` times that on the positives. That estimate is unbiased, but a
 flexible model can drive it below zero; the non-negative form (Kiryo et al., 2017) clamps it.
+
+The clamped risk is the greater of the unbiased risk and its positive part. Under the logistic loss
+both are convex in the weights, so there is one minimum, whatever the order of the rows, and
+Newton's method reaches it in about ten passes over them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-from wellbook.llm.adam import Adam, Shapes, named_views, weight_count
-
-_HIDDEN_UNITS = 16
-_STEPS, _RATE = 200, 0.02
+# A feature's effect bends at these distances from its mean, on either side, and ends at the last.
+# They are in standard deviations.
+_KNOTS, _CLIP = np.array([0.0, 1.0, 2.0]), 5.0
 _LEAST_SPREAD = 0.01
 
 # Weight decay, in units of the risk's sampling error, so that chance differences are not learnt.
-_DECAY = 0.3
+DECAY = 0.3
 
-# Features are clipped at this many standard deviations.
-_CLIP = 5.0
+# The descent ends when a step promises to lower the risk by less than this.
+_TOLERANCE = 1e-7
+_MAX_PASSES = 50
 
 # The chance that the sampling error of a tail share exceeds what `estimate_prior` allows for.
 _RISK = 0.1
 
 
+class Expansion(NamedTuple):
+    """A function of the weights, to second order."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    def after(self, step: np.ndarray) -> float:
+        """The value that a step leads to."""
+        return self.value + (self.gradient + self.curvature @ step / 2) @ step
+
+
 @dataclass(frozen=True)
-class Network:
-    """One hidden layer over standardised features."""
+class Model:
+    """Log-odds that are a sum of piecewise linear effects of the standardised features."""
 
     center: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """For each row of ``features``, the probability that it is positive."""
-        inputs = _standardized(features, self.center, self.spread)
-        return _sigmoid(_forward(self.weights, inputs)[1])
-
-    def summed_loss(self, features: np.ndarray, label: int = 0) -> np.ndarray:
-        """The gradient of the rows' summed logistic loss under one label, and that loss last."""
-        inputs = _standardized(features, self.center, self.spread)
-        hidden, logits = _forward(self.weights, inputs)
-        loss = (np.logaddexp(0, logits) - label * logits).sum(dtype=np.float64)
-        return np.append(_backward(self.weights, inputs, hidden, _sigmoid(logits) - label), loss)
-
     @classmethod
-    def undecided(cls, width: int) -> Network:
-        """The network that gives 0.5 for any ``width`` features."""
-        return cls(np.zeros(width), np.ones(width), np.zeros(weight_count(_shapes(width))))
-
+    def undecided(cls, mean: np.ndarray, deviation: np.ndarray) -> Model:
+        """The model that gives 0.5 for any features."""
+        return cls(mean, deviation + _LEAST_SPREAD, np.zeros(2 * len(_KNOTS) * len(mean) + 1))
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Network:
-    """Minimise the non-negative risk under the logistic loss, with weight decay."""
-    center, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + _LEAST_SPREAD
-    inputs = _standardized(np.vstack([positives, unlabelled]), center, spread)
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        """How far each feature lies beyond each knot, and a constant."""
+        scaled = np.clip((features - self.center) / self.spread, -_CLIP, _CLIP)
+        beyond = [np.maximum(side - knot, 0) for side in (scaled, -scaled) for knot in _KNOTS]
+        # So large a constant needs a small weight, which the decay hardly touches.
+        return np.column_stack([*beyond, np.full(len(features), 10.0)])
 
-    def gradient(network: Network) -> np.ndarray:
-        hidden, logits = _forward(network.weights, inputs)
-        _, slopes = non_negative_risk(logits, len(positives), prior)
-        return _backward(network.weights, inputs, hidden, slopes)
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        """For each row of ``features``, the probability that it is positive."""
+        return _sigmoid(self.inputs(features) @ self.weights)
 
-    return _descend(gradient, center, spread, len(positives), seed)
+    def summed_loss(self, features: np.ndarray, label: int = 0) -> np.ndarray:
+        """The rows' logistic loss under one label, its gradient and its curvature, end to end."""
+        inputs = self.inputs(features)
+        logits = inputs @ self.weights
+        chance, loss = _sigmoid(logits), (np.logaddexp(0, logits) - label * logits).sum()
+        weighted = inputs * np.sqrt(chance * (1 - chance))[:, None]
+        return np.concatenate([[loss], (chance - label) @ inputs, (weighted.T @ weighted).ravel()])
 
 
-def fit_from_sums(
+def fit(
+    start: Model,
     positives: np.ndarray,
-    unlabelled_loss: Callable[[Network], np.ndarray],
-    mean: np.ndarray,
-    deviation: np.ndarray,
+    unlabelled_loss: Callable[[Model], np.ndarray],
     prior: float,
-    seed: int = 0,
-) -> Network:
-    """The same steps as ``fit``, for unlabelled rows that are held elsewhere.
-
-    ``mean`` and ``deviation`` are those of their features, and ``unlabelled_loss`` gives a
-    network's ``summed_loss`` over all of them, divided by their number.
+) -> Model:
+    """Minimise the non-negative risk with weight decay.
+
+    Args:
+        start: The features' scales and the first weights.
+        positives: The features of the positive examples.
+        unlabelled_loss: One pass: the mean over all unlabelled rows of a model's ``summed_loss``.
+        prior: The share of positives among the unlabelled.
     """
+    size, decay = len(start.weights), DECAY / math.sqrt(len(positives))
 
-    def gradient(network: Network) -> np.ndarray:
+    def risks(model: Model) -> list[Expansion]:
+        """The positive part and the unbiased risk, each with the decay."""
         as_negative, as_positive = (
-            prior / len(positives) * network.summed_loss(positives, label) for label in (0, 1)
+            prior / len(positives) * model.summed_loss(positives, label) for label in (0, 1)
         )
-        negative_part = unlabelled_loss(network) - as_negative
-        return (-negative_part if negative_part[-1] < 0 else as_positive + negative_part)[:-1]
-
-    return _descend(gradient, mean, deviation + _LEAST_SPREAD, len(positives), seed)
-
-
-def non_negative_risk(logits: np.ndarray, positives: int, prior: float) -> tuple[float, np.ndarray]:
-    """The risk of logits whose first ``positives`` are labelled, and the slope to descend for each.
-
-    While the negative part is below zero, the slope is the one that raises it again.
-    """
-    unlabelled = len(logits) - positives
-    as_positive = np.repeat([prior / positives, 0], [positives, unlabelled])
-    as_negative = np.repeat([-prior / positives, 1 / unlabelled], [positives, unlabelled])
-    loss_as_negative, chance = np.logaddexp(0, logits), _sigmoid(logits)
-    positive_part = as_positive @ (loss_as_negative - logits)
-    negative_part = as_negative @ loss_as_negative
-    if negative_part < 0:
-        return positive_part, -as_negative * chance
-    return positive_part + negative_part, as_positive * (chance - 1) + as_negative * chance
+        weights = model.weights
+        penalty = decay * np.concatenate([[weights @ weights / 2], weights, np.eye(size).ravel()])
+        both = (as_positive + penalty + rest for rest in (0, unlabelled_loss(model) - as_negative))
+        return [Expansion(f[0], f[1 : size + 1], f[size + 1 :].reshape(size, size)) for f in both]
+
+    best, lowest, step = start, math.inf, np.zeros(size)
+    for _ in range(_MAX_PASSES):
+        tried = replace(best, weights=best.weights + step)
+        found = risks(tried)
+        risk = max(each.value for each in found)
+        next_step, promised = _newton_step(*found)
+        # A step along the kink can rise at first, and yet leave the lowest risk within easy reach.
+        converges = promised <= lowest and np.linalg.norm(next_step) <= np.linalg.norm(step) / 2
+        if risk > lowest and not converges:
+            step = step / 2
+            continue
+        best, lowest, step = tried, risk, next_step
+        if risk - promised < _TOLERANCE:
+            break
+    return best
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -123,46 +137,20 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(min(unlabelled[best] / positive[best], 1))
 
 
-def _descend(
-    gradient: Callable[[Network], np.ndarray],
-    center: np.ndarray,
-    spread: np.ndarray,
-    positives: int,
-    seed: int,
-) -> Network:
-    size = weight_count(_shapes(len(center)))
-    weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-    network, optimizer = Network(center, spread, weights), Adam(weights, _RATE)
-    decay = np.append(np.full(size - 1, _DECAY / math.sqrt(positives)), 0)
-    for _ in range(_STEPS):
-        optimizer.step(gradient(network) + decay * weights)
-    return network
-
+def _newton_step(positive: Expansion, unbiased: Expansion) -> tuple[np.ndarray, float]:
+    """The step that minimises the greater of two expansions, and that minimum.
 
-def _shapes(width: int) -> Shapes:
-    units = _HIDDEN_UNITS
-    return {"first": (width, units), "shift": (units,), "last": (units,), "bias": (1,)}
-
-
-def _standardized(features: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    return np.clip((features - center) / spread, -_CLIP, _CLIP).astype(np.float32)
+    It is the Newton step of a mix of the two, whose share is found by bisection.
+    """
+    low, high = 0.0, 1.0
+    for _ in range(30):
+        share = (low + high) / 2
+        mixed = Expansion(*(a + share * (b - a) for a, b in zip(positive, unbiased, strict=True)))
+        step = -np.linalg.solve(mixed.curvature, mixed.gradient)
+        ends = positive.after(step), unbiased.after(step)
+        low, high = (share, high) if ends[1] > ends[0] else (low, share)
+    return step, max(ends)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2, dtype=np.float64)
-
-
-def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    layers = named_views(weights, _shapes(inputs.shape[1]))
-    hidden = np.maximum(inputs @ layers.first + layers.shift, 0)
-    return hidden, hidden @ layers.last + layers.bias
-
-
-def _backward(
-    weights: np.ndarray, inputs: np.ndarray, hidden: np.ndarray, slopes: np.ndarray
-) -> np.ndarray:
-    slopes = slopes.astype(weights.dtype)
-    last = named_views(weights, _shapes(inputs.shape[1])).last
-    inner = np.outer(slopes, last) * (hidden > 0)
-    parts = inputs.T @ inner, inner.sum(axis=0), hidden.T @ slopes, slopes.sum()
-    return np.concatenate([np.ravel(part) for part in parts])
+    return 0.5 + 0.5 * np.tanh(logits / 2)

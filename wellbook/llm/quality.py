@@ -1,193 +1,142 @@
-"""A document quality classifier learnt from trusted documents and unlabelled web text."""
+"""A document quality classifier learnt from trusted documents and unlabelled web text.
+
+The corpus is described once. Its features stay on the executors, and every step of the fit is one
+pass over all of them that returns only their summed loss, gradient and curvature.
+"""
 
 from __future__ import annotations
 
-import math
-import operator
-import string
-from collections import Counter
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm import pu_learning
-from wellbook.llm.text import text_bytes
-from wellbook.storage.workspace import discarding_intermediates, materialize
-
-# The kinds of byte whose shares describe a text. Letters of any script make up the rest.
-_BYTE_KINDS = (
-    string.ascii_uppercase,
-    string.digits,
-    "\n",
-    ".,;:",
-    "!?",
-    "\"'()-/",
-    "#$%&*+<=>@[\\]^_`{|}~",
-)
-_IS_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_KINDS], float)
-FEATURE_COUNT = len(_BYTE_KINDS) + 6
+from wellbook.llm.pu_learning import Model
+from wellbook.llm.task_sums import sum_over_batches
+from wellbook.llm.text_features import FEATURE_COUNT, Lexicon
+from wellbook.llm.vectors import whole
+from wellbook.session import concurrent_jobs
+from wellbook.storage.workspace import materialize
 
 _SCORE_BINS = 1000
 
 # Any prior below the true one ranks documents alike, and ranks are all that the estimate needs.
 _RANKING_PRIOR = 0.5
 
-# One process fits up to this many rows (26 MB of features) by itself. With more, the same steps are
-# summed over tasks.
-_ROWS_PER_PROCESS = 500_000
-
-
-def text_features(text: Column | str = "text") -> Column:
-    """Language-neutral statistics of the whole text, null as empty, as an array of floats.
-
-    They are the shares of seven kinds of byte; the shares of words that repeat an earlier one, that
-    repeat the one just before, and that are the commonest one; the share of repeated lines; and the
-    logarithms of the number and the mean length of the words.
-    """
-
-    def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([_features(text.as_py()) for text in texts], pa.list_(pa.float32()))
-
-    return F.arrow_udf(describe, "array<float>")(text_bytes(text))
-
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted network, and the estimated share of good documents in its corpus."""
+    """A fitted model, the estimated share of good documents, and the corpus as ``described``.
+
+    Without a ``prior``, nothing could be learnt.
+    """
 
-    network: pu_learning.Network
+    lexicon: Lexicon
+    model: Model
     prior: float | None
+    described: DataFrame
 
     @classmethod
     def fit(
-        cls, described: DataFrame, trusted: DataFrame, max_examples: int = 20_000
+        cls, documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000
     ) -> QualityClassifier:
         """Learn from positives alone: no document is ever labelled bad.
 
         The prior is estimated from the scores of all documents, each half of the corpus being
-        ranked by a network fitted on the other half. The final network is then fitted with it.
+        ranked by a model fitted on the other half. The final model is then fitted with it.
 
-        Null and empty texts are examples like any other, as is each of some repeated rows. Null
-        ids are never trusted, repeats in ``trusted`` count once, and other columns are ignored.
-        Without a trusted document nothing can be learnt: ``prior`` is ``None``, every score 0.5.
+        Null, empty and blank texts teach nothing and score 0. Each of some repeated rows is an
+        unlabelled example, whereas a trusted id gives one positive, its first text by code point.
+        Null ids are never trusted, and other columns are ignored. Without a trusted text nothing
+        can be learnt: ``prior`` is ``None``, and every score is 0.5.
 
         Args:
-            described: The corpus, as ``doc_id`` and ``features`` (see ``text_features``).
+            documents: The corpus, as ``doc_id`` and ``text``.
             trusted: The ``doc_id`` of documents that are known to be good.
-            max_examples: The most positives that a network is fitted on. They are chosen by hash,
-                so reruns agree. The unlabelled documents all count, in every step.
+            max_examples: The most positives that are learnt from. They are chosen by hash, so
+                reruns agree. The unlabelled documents all count, in every step.
         """
-        known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-        labelled = described.select("doc_id", "features").join(known, "doc_id", "left")
-        with discarding_intermediates():
-            corpus = materialize(labelled)
-            halves = [corpus.where(F.pmod(F.hash("doc_id"), F.lit(2)) == half) for half in (0, 1)]
-            positive_counts, counts = sum(
-                cls(_network(other, _RANKING_PRIOR, max_examples), None)._histograms(half)
-                for half, other in (halves, reversed(halves))
-            )
-            if not positive_counts.any():
-                return cls(pu_learning.Network.undecided(FEATURE_COUNT), None)
-            prior = pu_learning.estimate_prior(positive_counts, counts)
-            # Too high a prior lets bad text pass, whereas too low a one only tempers good scores.
-            cautious = prior * max(1 - (positive_counts.sum() + 1) ** -0.5, 0.5)
-            return cls(_network(corpus, cautious, max_examples), prior)
-
-    def score(self, features: Column | str = "features") -> Column:
-        """The probability, from 0 to 1, that a document with these ``text_features`` is good."""
-        network = self.network
-
-        def quality(rows: pa.Array) -> pa.Array:
-            return pa.array(network.probabilities(_matrix(rows)))
-
-        return F.arrow_udf(quality, "double")(features)
+        texts = documents.select("doc_id", "text")
+        known = trusted.select("doc_id").distinct().join(texts, "doc_id", "semi")
+        chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        examples = texts.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        examples = materialize(examples)
+
+        lexicon = Lexicon.of(examples)
+        features, half = lexicon.features().alias("features"), F.pmod(F.hash("doc_id"), F.lit(2))
+        described = materialize(texts.select("doc_id", features))
+        positives = examples.select(half.alias("half"), features).toArrow().drop_null()
+        if not len(positives):
+            return cls(lexicon, Model.undecided(*np.zeros((2, FEATURE_COUNT))), None, described)
+        matrix, halves = _matrix(positives["features"]), positives["half"].to_numpy()
+        corpus = described.where(F.isnotnull("features"))
+        start = _undecided(corpus)
+
+        def ranked_by_the_other(own: int) -> np.ndarray:
+            model = _fitted(start, matrix[halves != own], corpus.where(half != own), _RANKING_PRIOR)
+            return _histograms(model, matrix[halves == own], corpus.where(half == own))
+
+        with concurrent_jobs(documents.sparkSession) as submit:
+            jobs = [submit(ranked_by_the_other, own) for own in (0, 1)]
+            prior = pu_learning.estimate_prior(*sum(job.result() for job in jobs))
+        # Too high a prior lets bad text pass, whereas too low a one only tempers good scores.
+        cautious = prior * max(1 - (len(matrix) + 1) ** -0.5, 0.5)
+        return cls(lexicon, _fitted(start, matrix, corpus, cautious), prior, described)
+
+    def corpus_scores(self) -> DataFrame:
+        """``doc_id`` and ``score`` of every row of the corpus, without reading a text again."""
+        return self.described.select("doc_id", self._score(F.col("features")).alias("score"))
+
+    def score(self, text: Column | str = "text") -> Column:
+        """The probability, from 0 to 1, that a whole text is good."""
+        return self._score(self.lexicon.features(text))
 
     def keep(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows, with all their columns, whose ``text`` scores at least ``threshold``."""
-        return documents.where(self.score(text_features()) >= threshold)
-
-    def _histograms(self, corpus: DataFrame) -> np.ndarray:
-        """How many trusted documents, and how many of all, fall in each bin of the score."""
-        bins = corpus.groupBy(F.floor(self.score() * _SCORE_BINS))
-        counts = np.zeros((2, _SCORE_BINS + 1))
-        for place, *in_bin in bins.agg(F.count("trusted"), F.count("*")).collect():
-            counts[:, place] = in_bin
-        return counts
-
-
-def _network(corpus: DataFrame, prior: float, max_examples: int) -> pu_learning.Network:
-    size, positive_size = corpus.agg(F.count("*"), F.count("trusted")).first()
-    if not positive_size:
-        return pu_learning.Network.undecided(FEATURE_COUNT)
-    positives = _sample(corpus.where("trusted"), positive_size, max_examples)
-    if size > _ROWS_PER_PROCESS:
-        return _fit_over_tasks(positives, corpus, size, prior)
-    unlabelled = _matrix(corpus.select("features").toArrow()["features"].combine_chunks())
-    # A fixed order makes the rounding of the sums independent of the partitions.
-    return pu_learning.fit(positives, unlabelled[np.lexsort(unlabelled.T)].astype(float), prior)
-
-
-def _fit_over_tasks(
-    positives: np.ndarray, corpus: DataFrame, size: int, prior: float
-) -> pu_learning.Network:
-    """Leave the corpus on the executors, and add up their losses and gradients in every step."""
+        return documents.where(self.score() >= threshold)
+
+    def _score(self, features: Column) -> Column:
+        return F.lit(0.5) if self.prior is None else _probability(self.model, features)
+
+
+def _undecided(corpus: DataFrame) -> Model:
     columns = [F.col("features")[place] for place in range(FEATURE_COUNT)]
     moments = corpus.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns)))
-    mean, deviation = np.array(moments.first())
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = _matrix(batch["features"]).astype(np.float32)
-            yield pa.record_batch({"block": [matrix.tobytes()]})
-
-    dealt = corpus.repartition(math.ceil(size / _ROWS_PER_PROCESS), "doc_id", "features")
-    packed = dealt.sortWithinPartitions("doc_id", "features").mapInArrow(pack, "block binary")
-    blocks = packed.rdd.map(
-        lambda row: np.frombuffer(row.block, np.float32).reshape(-1, FEATURE_COUNT)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def unlabelled_loss(network: pu_learning.Network) -> np.ndarray:
-        sums = blocks.mapPartitions(lambda own: [sum(map(network.summed_loss, own))])
-        return sum(sums.collect()) / size
-
-    try:
-        return pu_learning.fit_from_sums(positives, unlabelled_loss, mean, deviation, prior)
-    finally:
-        blocks.unpersist()
-
-
-def _matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, FEATURE_COUNT)
-
-
-def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:
-    """The features of at most ``limit`` of the ``count`` rows: those with the lowest hash."""
-    lot = F.xxhash64("doc_id", "features")
-    # Thinning first keeps each of many partitions from sending `limit` rows of its own. It leaves
-    # nothing only if the rows are repeats of a very few.
-    likely = rows.where(lot / 2.0**64 + 0.5 <= (1.1 * limit + 100) / count)
-    chosen = likely.orderBy(lot).take(limit) or rows.distinct().orderBy(lot).take(limit)
-    return np.array([row.features for row in chosen])
-
-
-def _features(text: bytes) -> list[float]:
-    words = text.split()
-    if not words:
-        return [0.0] * FEATURE_COUNT
-    byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    word_counts = Counter(words)
-    lines = [line for line in text.splitlines() if line.strip()]
-    shares = (
-        *(_IS_KIND @ byte_counts / len(text)),
-        1 - len(word_counts) / len(words),
-        sum(map(operator.eq, words, words[1:])) / len(words),
-        max(word_counts.values()) / len(words),
-        1 - len(set(lines)) / len(lines),
-    )
-    # The square root evens out the variance of small and large shares.
-    return [*map(math.sqrt, shares), math.log1p(len(words)), math.log(len(text) / len(words))]
+    return Model.undecided(*np.array(moments.first()))
+
+
+def _fitted(start: Model, positives: np.ndarray, corpus: DataFrame, prior: float) -> Model:
+    def unlabelled_loss(model: Model) -> np.ndarray:
+        def loss_and_rows(batch: pa.RecordBatch) -> np.ndarray:
+            return np.append(model.summed_loss(_matrix(batch["features"])), len(batch))
+
+        totals = sum_over_batches(corpus.select("features"), loss_and_rows)
+        return totals[:-1] / totals[-1]
+
+    return pu_learning.fit(start, positives, unlabelled_loss, prior) if len(positives) else start
+
+
+def _histograms(model: Model, positives: np.ndarray, corpus: DataFrame) -> np.ndarray:
+    """How many positives, and how many of all documents, fall in each bin of the score."""
+    counts = np.zeros((2, _SCORE_BINS + 1))
+    np.add.at(counts[0], (model.probabilities(positives) * _SCORE_BINS).astype(int), 1)
+    bins = corpus.groupBy(F.floor(_probability(model, F.col("features")) * _SCORE_BINS))
+    for place, count in bins.count().collect():
+        counts[1, place] = count
+    return counts
+
+
+def _probability(model: Model, features: Column) -> Column:
+    def quality(rows: pa.Array) -> pa.Array:
+        scores = np.zeros(len(rows))
+        scores[rows.is_valid().to_numpy(False)] = model.probabilities(_matrix(rows))
+        return pa.array(scores)
+
+    return F.arrow_udf(quality, "double")(features)
+
+
+def _matrix(features: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    return whole(features).flatten().to_numpy().reshape(-1, FEATURE_COUNT)
