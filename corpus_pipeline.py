@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellbook.llm import corpus
 from wellbook.llm.bpe import ByteBpe
 from wellbook.llm.exact_dedup import drop_exact_duplicates
-from wellbook.llm.quality import QualityClassifier, text_features
+from wellbook.llm.quality import QualityClassifier
 from wellbook.llm.simhash import drop_near_duplicates
 from wellbook.session import build_session
 from wellbook.storage.files import Files, join, literal
@@ -29,11 +29,10 @@ _FINISHED = "_FINISHED"
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects.
 
-    A null text is scored as an empty one, and equal texts share their fate. If none of the
-    documents is labelled good, there is nothing to learn from and all stay.
+    Null, empty and blank texts go, and equal texts share their fate. If none of the documents
+    is labelled good, there is nothing to learn from and all stay.
     """
-    described = docs.select("doc_id", text_features().alias("features"))
-    classifier = QualityClassifier.fit(described, corpus.trusted_documents(spark, sf_dir))
+    classifier = QualityClassifier.fit(docs, corpus.trusted_documents(spark, sf_dir))
     return classifier.keep(docs, corpus.QUALITY_THRESHOLD)
 
 
