@@ -2,9 +2,12 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import accumulate, cycle
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -92,6 +95,67 @@ def test_no_rows(spark):
     assert Mixture.plan(sized(spark, []), {}).draw(sized(spark, [])).collect() == []
 
 
+def plain_targets(sizes: dict) -> dict:
+    """Share the words by weight, and the excess of sources at their cap until none is above it."""
+    weights, capped = dict(zip(sizes, cycle([1, 2, 3]))), {}
+    while True:
+        free = {name: weights[name] for name in sizes if name not in capped}
+        left = sum(sizes.values()) - sum(capped.values())
+        shares = {name: Fraction(left * free[name], sum(free.values())) for name in free}
+        above = {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}
+        if not above:
+            return shares | capped
+        capped |= above
+
+
+def plain_last_epoch(name: str | None, sizes: dict, epochs: int, gap: Fraction) -> set[int]:
+    """The ids that a source's last epoch takes, going through its documents one by one."""
+    blocks = (sum(sizes.values()) + len(sizes)) // 32_768 + 1
+    factor, shift = mixing._permutation(blocks, f"0 {name} {epochs}")
+
+    def place(doc_id: int) -> tuple[int, int]:
+        seeded = xxhash.xxh64_intdigest(bytes(4), 42)
+        lot = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seeded) >> 2
+        return (factor * (lot % blocks) + shift) % blocks, lot
+
+    def while_they_fit(doc_ids: list[int], room: Fraction) -> list[int]:
+        totals = accumulate(map(sizes.get, doc_ids))
+        return [doc_id for doc_id, total in zip(doc_ids, totals, strict=True) if total < room]
+
+    order = sorted(filter(sizes.get, sizes), key=place)
+    taken = while_they_fit(order, gap)
+    rest, gap = order[len(taken) :], gap - sum(map(sizes.get, taken))
+    short = while_they_fit([doc_id for doc_id in rest if sizes[doc_id] <= gap], gap)
+    fills = [short, *({*short, last} for last in rest), *([last] for last in rest)]
+    return {*taken, *min(fills, key=lambda fill: abs(sum(map(sizes.get, fill)) - gap))}
+
+
+def test_the_job_equals_a_plain_mix(spark, tmp_path):
+    generator = random.Random(0)
+    lengths = {
+        "equal": [70] * 3000,
+        "uneven": [90_000, *(generator.randrange(200) for _ in range(400))],
+        "ínfimo": [5, 5],
+        None: [0, *(generator.randrange(900) for _ in range(100))],
+    }
+    targets = plain_targets({name: sum(own) for name, own in lengths.items()})
+    assert targets["ínfimo"] == 30
+    rows, expected = [], []
+    for name, own in lengths.items():
+        sizes = dict(enumerate(own, len(rows)))
+        epochs, gap = divmod(targets[name], sum(own))
+        last = plain_last_epoch(name, sizes, epochs, gap)
+        for doc_id, size in sizes.items():
+            rows.append((doc_id, "w " * size or None, name))
+            taken = size * (epochs + (doc_id in last))
+            expected.append((doc_id, size, sum(own), float(targets[name]), taken, name))
+
+    for folder, given, wanted in ((tmp_path / "all", rows, expected), (tmp_path / "none", [], [])):
+        table = small_table(spark, given, "doc_id long, text string, source string")
+        table.write.parquet(str(folder / "documents.parquet"))
+        assert_same_rows(jobs.source_mix(spark, str(folder)), wanted)
+
+
 def test_the_job_on_the_sample(spark, sample_dir):
     found = jobs.source_mix(spark, sample_dir).toPandas()
     expected = sql_rows(sample_dir, statements.SOURCE_SIZES)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
 
@@ -33,17 +33,19 @@ _BLOCKS_PER_SEGMENT = 4096
 _SOURCES = (
     "source string, number int, source_size long, target double, blocks long, "
     "permutations array<struct<factor: long, shift: long>>, epochs int, remainder double, "
-    "end_position long, end_lot long, last_lots array<long>"
+    "end_position long, end_lot long"
 )
 
+# A document, and what is still missing before it.
+_CROSSINGS = "number int, end_position long, end_lot long, missing double"
+
 
 @dataclass(frozen=True)
 class SourcePlan:
     """What the mix takes of one source.
 
     That is ``epochs`` passes over all its blocks and about ``remainder`` words of one more, which
-    ends before the document with lot ``end_lot`` in the block at ``end_position``. Of the rest of
-    that pass, only the documents with the ``last_lots`` are taken, and they go with that block.
+    ends before the document with lot ``end_lot`` in the block at ``end_position``.
     """
 
     source: str | None
@@ -56,7 +58,6 @@ class SourcePlan:
     remainder: float
     end_position: int = -1
     end_lot: int = 0
-    last_lots: tuple[int, ...] = ()
 
     @property
     def quota(self) -> int:
@@ -87,10 +88,15 @@ def capped_targets(sizes: Mapping, weights: Mapping, total: float, max_epochs: f
 
 @dataclass(frozen=True)
 class Mixture:
-    """A reproducible choice and order of documents that gives each source its target."""
+    """A reproducible choice and order of documents that gives each source its target.
+
+    ``fillers`` has the source ``number`` and the ``lot`` of the documents that are taken from after
+    a source's end, to close the gap to its target. They go with the block in which it ends.
+    """
 
     sources: tuple[SourcePlan, ...]
     seed: int
+    fillers: DataFrame | None = None
 
     @classmethod
     def plan(
@@ -104,12 +110,15 @@ class Mixture:
     ) -> Mixture:
         """Work out the targets and the exact block quotas.
 
-        Documents are taken whole, however long. One that would overshoot the target is skipped for
-        any later ones that fit, so a source misses its target by at most half of the shortest one
-        that did not fit. Null is a source like any other, and a null size is 0. Documents without
-        words go with their block, and a source without words is not drawn. Rows of a source that
-        share an id, or lack one, each count and are taken or left together. Other columns are
-        ignored, and no rows give an empty mixture.
+        Documents are taken whole, however long. The gap before the one that would overshoot the
+        target is filled with the following ones that are no longer than it, and then with the one
+        that comes closest; or with such a one alone, if that is closer. So a source misses its
+        target by at most half of any document that is too long for the gap.
+
+        Null is a source like any other, and a null size is 0. Documents without words go with their
+        block, and a source without words is not drawn. Rows of a source that share an id, or lack
+        one, each count and are taken or left together. Other columns are ignored, and no rows give
+        an empty mixture.
 
         Args:
             sized: Rows of ``doc_id``, ``source`` and ``size`` in words. They are read five times.
@@ -148,10 +157,8 @@ class Mixture:
         shards = max(math.ceil(sum(source.quota for source in self.sources) / blocks_per_shard), 1)
         epoch = F.explode(F.sequence(F.lit(0), "epochs")).alias("epoch")
         passes = self._planned(documents, F.struct("*").alias("document")).select("*", epoch)
-        fillers = self._table(documents.sparkSession).select(
-            "number", F.explode("last_lots").alias("lot"), F.lit(True).alias("fills")
-        )
-        passes = passes.join(F.broadcast(fillers), ["number", "lot"], "left")
+        fillers = self.fillers.withColumn("fills", F.lit(True))
+        passes = passes.join(fillers, ["number", "lot"], "left")
         position, end = _position("epoch"), F.col("end_position")
         is_chosen = _before_end(position) | F.isnotnull("fills")
         is_whole = F.col("epoch") < F.col("epochs")
@@ -177,35 +184,20 @@ class Mixture:
         return join_on_key(narrow, self._table(rows.sparkSession), ["source"], "inner")
 
     def _with_ends(self, sized: DataFrame) -> Mixture:
-        """Find where each last epoch reaches its remainder: the segment, the block, the document.
-
-        Descending by three levels keeps every running total to a short list.
-        """
+        """Find where each last epoch reaches its remainder, and what fills the gap before that."""
         rows = self._planned(sized, "size").where("remainder > 0 and size > 0")
         rows = rows.select("number", "size", "lot", _position("epochs").alias("position"))
-        rows = rows.withColumn("segment", F.floor(F.col("position") / _BLOCKS_PER_SEGMENT))
-        found, path = [(source.number, source.remainder) for source in self.sources], []
-        for level in ("segment", "position", "lot"):
-            schema = ", ".join(["number int", *[f"{name} long" for name in path], "missing double"])
-            known = small_table(sized.sparkSession, (row[: len(path) + 2] for row in found), schema)
-            inside = rows.join(F.broadcast(known), ["number", *path])
-            path.append(level)
-            cells = inside.groupBy("number", *path, "missing").agg(F.sum("size").alias("size"))
-            in_order = Window.partitionBy("number").orderBy(level)
-            before = F.sum("size").over(in_order) - F.col("size")
-            left = cells.withColumn("missing", F.col("missing") - before).where("missing <= size")
-            ranked = left.withColumn("later", F.row_number().over(in_order) - 1)
-            found = ranked.where("later = 0").collect()
-
-        schema = "number int, end_position long, end_lot long, missing double"
-        ends = [(row.number, row.position, row.lot, row.missing) for row in found]
-        known = F.broadcast(small_table(sized.sparkSession, ends, schema))
-        fills = _fills(rows.join(known, "number").where(~_before_end(F.col("position"))))
+        ends = _crossings(rows, [(source.number, source.remainder) for source in self.sources])
+        known = F.broadcast(small_table(sized.sparkSession, ends, _CROSSINGS))
+        later = rows.join(known, "number").where(~_before_end(F.col("position")))
+        documents = later.groupBy("number", "position", "lot", "missing")
+        rest = materialize(documents.agg(F.sum("size").alias("size")))
+        fillers = _fillers(rest, [(number, gap) for number, _, _, gap in ends])
+
         sources = list(self.sources)
         for number, position, lot, _ in ends:
-            end = {"end_position": position, "end_lot": lot}
-            sources[number] = replace(sources[number], last_lots=tuple(fills[number]), **end)
-        return replace(self, sources=tuple(sources))
+            sources[number] = replace(sources[number], end_position=position, end_lot=lot)
+        return replace(self, sources=tuple(sources), fillers=materialize(fillers))
 
     def _shard_of_draw(self, spark: SparkSession, shards: int) -> DataFrame:
         """The ``shard`` of every ``draw`` of every source ``number``."""
@@ -231,44 +223,45 @@ def _before_end(position: Column) -> Column:
     return (position < end) | (position == end) & (F.col("lot") < F.col("end_lot"))
 
 
-def _fills(rest: DataFrame) -> dict[int, list[int]]:
-    """Per source ``number``, the lots in the ``rest`` of its last epoch that fill its gap."""
-    documents = rest.groupBy("number", "missing", "segment", "position", "lot")
-    candidates = documents.agg(F.sum("size").alias("size"))
-    # The gap only shrinks, so once a document does not fit, no later one of its size does.
-    for scope in (["number", "segment"], ["number"]):
-        earlier = F.row_number().over(Window.partitionBy(*scope, "size").orderBy("position", "lot"))
-        candidates = candidates.withColumn("earlier", earlier - 1)
-        candidates = candidates.where("earlier * size <= missing")
-
-    def fill(own: pa.Table) -> pa.Table:
-        own = own.sort_by([("position", "ascending"), ("lot", "ascending")])
-        lots, sizes = own["lot"].to_pylist(), own["size"].to_pylist()
-        chosen = _closest_fill(lots, sizes, own["missing"][0].as_py())
-        in_one_row = pa.array([chosen], pa.list_(pa.int64()))
-        return pa.table({"number": own["number"][:1], "lots": in_one_row})
-
-    filled = candidates.groupBy("number").applyInArrow(fill, "number int, lots array<long>")
-    return dict(filled.collect())
-
-
-def _closest_fill(lots: Sequence[int], sizes: Sequence[int], missing: float) -> list[int]:
-    """The lots that come nearest to what is missing: the first alone, or all that fit in turn.
+def _crossings(rows: DataFrame, wanted: list[tuple[int, float]]) -> list[tuple]:
+    """Per source, as ``_CROSSINGS``, the document at which its running size reaches what is wanted.
 
-    The shortest of those that did not fit is added if it overshoots by less than the gap.
+    Descending through the segment and the block keeps every running total to a short list.
     """
-    taken, skipped, gap = [], [], missing
-    for lot, size in zip(lots, sizes, strict=True):
-        if size <= gap:
-            taken.append(lot)
-            gap -= size
-        else:
-            skipped.append((size, lot))
-    size, lot = min(skipped, key=lambda document: document[0], default=(math.inf, None))
-    if size - gap < gap:
-        taken.append(lot)
-        gap = size - gap
-    return [lots[0]] if sizes[0] - missing < gap else taken
+    rows = rows.select("number", "position", "lot", "size")
+    rows = rows.withColumn("segment", F.floor(F.col("position") / _BLOCKS_PER_SEGMENT))
+    found, path = wanted, []
+    for level in ("segment", "position", "lot"):
+        schema = ", ".join(["number int", *[f"{name} long" for name in path], "missing double"])
+        known = small_table(rows.sparkSession, (row[: len(path) + 2] for row in found), schema)
+        inside = rows.join(F.broadcast(known), ["number", *path])
+        path.append(level)
+        cells = inside.groupBy("number", *path, "missing").agg(F.sum("size").alias("size"))
+        in_order = Window.partitionBy("number").orderBy(level)
+        before = F.sum("size").over(in_order) - F.col("size")
+        left = cells.withColumn("missing", F.col("missing") - before).where("missing <= size")
+        ranked = left.withColumn("later", F.row_number().over(in_order) - 1)
+        found = ranked.where("later = 0").collect()
+    return [(row.number, row.position, row.lot, row.missing) for row in found]
+
+
+def _fillers(rest: DataFrame, gaps: list[tuple[int, float]]) -> DataFrame:
+    """``number`` and ``lot`` of the documents in the ``rest`` of the last epochs that fill gaps."""
+    is_short, gap = F.col("size") <= F.col("missing"), F.col("gap")
+    stops = small_table(rest.sparkSession, _crossings(rest.where(is_short), gaps), _CROSSINGS)
+    marked = rest.join(F.broadcast(stops.drop("missing")), "number", "left")
+    # Both ways are tried: the closest document after the short ones, and the closest one alone.
+    tried = marked.withColumn("alone", F.explode(F.lit([False, True])))
+    in_turn = ~F.col("alone") & is_short & F.coalesce(_before_end(F.col("position")), F.lit(True))
+
+    filled = F.sum(F.when(in_turn, F.col("size")).otherwise(0))
+    left = tried.groupBy("number", "alone").agg((F.max("missing") - filled).alias("gap"))
+    miss = F.when(in_turn, gap).otherwise(F.least(F.abs(F.col("size") - gap), gap))
+    last = F.when(miss < gap, F.struct("position", "lot")).alias("last")
+    outcomes = tried.join(F.broadcast(left), ["number", "alone"]).groupBy("number")
+    best = outcomes.agg(F.min(F.struct(miss, "alone", last)).alias("best"))
+    chosen = marked.join(F.broadcast(best.select("number", "best.*")), "number")
+    return chosen.where(in_turn | (F.col("lot") == F.col("last.lot"))).select("number", "lot")
 
 
 def _permutation(blocks: int, seed: str) -> tuple[int, int]:
