@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from tests.compare import assert_same_rows
 from tests.llm.helpers import plan_of, sql_rows, with_clashing_columns
@@ -26,6 +27,12 @@ def mined_from(spark, rows, **options):
     return mine_rules(labelled, **options)
 
 
+def spelt_out(rules) -> list[tuple]:
+    """A rule for each choice among the alternatives."""
+    found = rules.collect()
+    return [(sorted(choice), *rule[1:]) for rule in found for choice in product(*rule.tokens)]
+
+
 def test_the_longest_listed_rule_decides_and_else_a_mined_one(spark, capsys):
     deep = "a." * 5_000 + "example.com"
     cases = [
@@ -45,7 +52,7 @@ def test_the_longest_listed_rule_decides_and_else_a_mined_one(spark, capsys):
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
     pages = [(page_id, case[0]) for page_id, case in numbered]
-    found = judged(spark, pages, mined=[(["host:casino", "path:win"], 0.1, 0.9)])
+    found = judged(spark, pages, mined=[([["host:casino"], ["path:bet", "path:win"]], 0.1, 0.9)])
     assert_same_rows(found.drop("mined_rule", "confidence"), [(i, *c[1:]) for i, c in numbered])
     assert "Python" not in plan_of(found, capsys)
 
@@ -78,17 +85,19 @@ def test_mined_rules_are_the_minimal_ones_of_a_full_enumeration(spark):
     ]
     rows = [("x:///" + "/".join(words), blocked) for words, blocked in baskets]
     assert len(expected) >= 2
-    assert_same_rows(mined_from(spark, [*rows, ("x:///a/b", None)], min_support=0.02), expected)
+    rules = mined_from(spark, [*rows, ("x:///a/b", None)], min_support=0.02)
+    assert_same_rows(spelt_out(rules), expected)
 
 
 def test_a_long_repeated_url_does_not_explode(spark):
     url = "http://spam.test/" + "/".join(map("".join, combinations("abcdefghijklmnop", 2)))
     rules = mined_from(spark, [(url, True)] * 9 + [("http://fine.test/", False), (None, True)] * 9)
-    assert {(len(rule.tokens), rule.confidence) for rule in rules.collect()} == {(1, 1.0)}
-    assert rules.count() == 121
+    assert [(len(tokens), sure) for tokens, _, sure in spelt_out(rules)] == [(1, 1.0)] * 121
 
 
-def test_urls_with_many_frequent_tokens_give_the_rules_of_a_full_enumeration(spark):
+def test_urls_with_many_frequent_tokens_give_the_rules_of_a_full_enumeration(spark, monkeypatch):
+    fit, fitted = FPGrowth.fit, []
+    monkeypatch.setattr(FPGrowth, "fit", lambda *given: fitted.append(given) or fit(*given))
     generator, rows, matches, blocks = random.Random(1), [], Counter(), Counter()
     for _ in range(60):
         words = generator.sample("abcdefghijklmnop", 13)
@@ -108,7 +117,17 @@ def test_urls_with_many_frequent_tokens_give_the_rules_of_a_full_enumeration(spa
         for rule in minimal
     ]
     assert len(set(map(len, minimal))) > 2
-    assert_same_rows(mined_from(spark, rows * 2, min_count=16), expected)
+    assert_same_rows(spelt_out(mined_from(spark, rows * 2, min_count=16)), expected)
+    assert len(fitted) == 1
+
+
+def test_a_wide_template_whose_words_also_occur_alone_does_not_explode(spark):
+    words = list(map("".join, combinations("abcdefghij", 2)))
+    template = "x:///" + "/".join(words)
+    rows = [(template, True), (template, False), (template, False), ("x://bad/", False)] * 9
+    rows += [(template.replace("///", "//bad/"), True)] * 6 + [(f"x:///{w}", False) for w in words]
+    found = [tokens for tokens, *_ in spelt_out(mined_from(spark, rows))]
+    assert sorted(found) == [["host:bad", f"path:{word}"] for word in words]
 
 
 def test_templates_that_tell_only_together_block_a_page(spark):
@@ -116,7 +135,8 @@ def test_templates_that_tell_only_together_block_a_page(spark):
     baskets = [(left + right, True), (left, False), (right, False)] * 6
     rules = mined_from(spark, [("x:///" + "/".join(words), label) for words, label in baskets])
     expected = [([f"path:{a}", f"path:{b}"], 1 / 3, 1.0) for a, b in product(left, right)]
-    assert_same_rows(rules, expected)
+    assert_same_rows(spelt_out(rules), expected)
+    assert rules.count() == 1
     found = judged(spark, enumerate(["x:///la/ra", "x:///la/lb"]), mined=rules.collect())
     assert_same_rows(found.select("page_id", "verdict"), [(0, "block"), (1, "allow")])
 

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellbook.llm.rule_mining import minimal_rules
 from wellbook.llm.text import ascii_lower, whole_text
 from wellbook.operators.keys import keep_first
 from wellbook.small_tables import small_table
@@ -18,19 +18,12 @@ from wellbook.storage.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 LISTED_RULES = "host string, path string, verdict string"
-MINED_RULES = "tokens array<string>, support double, confidence double"
+MINED_RULES = "tokens array<array<string>>, support double, confidence double"
 
 # What follows the first "://": the host, the path and the query.
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _WORD = r"[a-z\P{ASCII}]+"
 
-# The item that stands for the label in a transaction. Tokens have a colon, so none equals it.
-_BLOCKED = "blocked"
-
-# FP-growth may list all 2 ** n subsets of n items. With a wider URL than this, the same rules are
-# found level by level instead.
-_FP_GROWTH_WIDTH = 12
-
 
 def url_host(url: Column | str) -> Column:
     """From the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; empty without one."""
@@ -62,8 +55,11 @@ def mine_rules(
     """Combinations of ``tokens`` that predict a block, with their ``support`` and ``confidence``.
 
     Every combination that qualifies is found, however long the URLs, and is a rule unless some of
-    its tokens already make one. Rows with a null label are left out, a null URL has no tokens,
-    repeated rows each count, and no rows give no rules.
+    its tokens already make one. Tokens that always occur together are listed as alternatives, so a
+    rule is a list of lists, the rarest first, and asks for one token of each.
+
+    Rows with a null label are left out, a null URL has no tokens, repeated rows each count, and no
+    rows give no rules.
 
     Args:
         labelled: Rows of ``url`` and a boolean ``blocked``.
@@ -82,22 +78,10 @@ def mine_rules(
     if not 0 < needed <= total:
         return small_table(labelled.sparkSession, [], MINED_RULES)
 
-    frequent = _frequent_tokens(urls, needed)
-    is_sure = _confidence() >= min_confidence
-    single = frequent.where(is_sure).select(F.array("token").alias("tokens"), *_measures(total))
-    # No longer rule holds a token that is a rule by itself, or two that always occur together.
-    # The search thus needs only one `item` for all tokens with the same occurrences.
-    item = F.min("token").over(Window.partitionBy("occurrences", "rows", "blocks"))
-    members = materialize(frequent.where(~is_sure).select("token", item.alias("item")))
-    baskets = _baskets(urls, members)
-    (width,) = baskets.agg(F.coalesce(F.max(F.size("items")), F.lit(0))).first()
-    if width < 2:
-        return single
-    if width <= _FP_GROWTH_WIDTH:
-        longer = _grown_rules(_transactions(labelled, baskets), needed, total, min_confidence)
-    else:
-        longer = _levelwise_rules(baskets, needed, total, min_confidence)
-    return materialize(single.unionByName(_spelt_out(longer, members)))
+    rules = minimal_rules(labelled.select(_key("url"), "blocked"), urls, needed, min_confidence)
+    blocks = F.col("blocks")
+    measures = (blocks / total).alias("support"), (blocks / F.col("rows")).alias("confidence")
+    return materialize(rules.select("tokens", *measures))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -105,7 +89,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
     A listed rule fits its host and all subdomains if the path starts with its own. The longest one
     that fits decides; on a tie the longer host, then a block. Where none fits, a page is blocked if
-    it has all tokens of a mined rule; ``mined_rule`` and ``confidence`` are those of the surest.
+    it matches a mined rule; ``mined_rule`` names its tokens that match the surest one.
 
     Each distinct URL is judged once, however long. A null URL or one without ``://`` has an empty
     host and path and is allowed. Rows with null or repeated ids are each returned, listed rules
@@ -118,8 +102,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     """
     keyed = pages.select("page_id", _key("url"), whole_text("url").alias("url"))
     urls = materialize(keyed.drop("page_id").distinct())
-    matched = _matches(urls.select("key", url_tokens("url").alias("tokens")), mined, "key")
-    learnt = keep_first(matched, ["key"], [F.desc("confidence"), "tokens"])
+    learnt = keep_first(_matches(urls, mined), ["key"], [F.desc("confidence"), "tokens"])
     findings = materialize(_longest_listed(urls, listed).join(learnt, "key", "full"))
     by_method = F.when(F.isnull("tokens"), ALLOW).otherwise(BLOCK)
     return keyed.join(findings, "key", "left").select(
@@ -137,126 +120,19 @@ def _key(url: str) -> Column:
     return F.unhex(F.sha2(whole_text(url), 256)).alias("key")
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("rows", "blocks")]
-
-
-def _confidence() -> Column:
-    return F.col("blocks") / F.col("rows")
-
-
-def _measures(total: int) -> list[Column]:
-    return [(F.col("blocks") / total).alias("support"), _confidence().alias("confidence")]
-
-
-def _one_less() -> Column:
-    """A row for each way to leave out one of the ``tokens``."""
-    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-
-
-def _without(rules: DataFrame, redundant: DataFrame) -> DataFrame:
-    """The rules whose tokens are not among the ``longer`` ones of ``redundant``."""
-    return materialize(rules.join(redundant.select("longer").toDF("tokens"), "tokens", "anti"))
-
-
-def _frequent_tokens(urls: DataFrame, needed: int) -> DataFrame:
-    """Each ``token`` with enough ``blocks``, its ``rows``, and a 128-bit digest of its URLs."""
-    exploded = urls.select("key", "rows", "blocks", F.explode("tokens").alias("token"))
-    digest = F.array(*[F.bit_xor(F.xxhash64(F.substring("key", at, 16))) for at in (1, 17)])
-    counted = exploded.groupBy("token").agg(*_sums(), digest.alias("occurrences"))
-    return materialize(counted.where(F.col("blocks") >= needed))
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per ``key`` and rule that its URL matches, the matching ``tokens`` and the ``confidence``.
 
-
-def _baskets(urls: DataFrame, members: DataFrame) -> DataFrame:
-    """``key``, ``rows``, ``blocks`` and all sorted ``items`` of the URLs that have any."""
-    exploded = urls.select("key", "rows", "blocks", F.explode("tokens").alias("item"))
-    offered = exploded.join(members.where("token = item"), "item", "semi")
-    items = F.sort_array(F.collect_list("item")).alias("items")
-    return materialize(offered.groupBy("key", "rows", "blocks").agg(items))
-
-
-def _transactions(labelled: DataFrame, baskets: DataFrame) -> DataFrame:
-    """One set of ``items`` per labelled row: those of its URL, and the label if it is blocked."""
-    rows = labelled.select(_key("url"), "blocked").join(baskets, "key", "left")
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
-    return rows.select(F.concat(F.coalesce("items", F.array()), label).alias("items"))
-
-
-def _grown_rules(
-    transactions: DataFrame, needed: int, total: int, min_confidence: float
-) -> DataFrame:
-    """The minimal rules over items, by FP-growth."""
-    # Half a row of slack keeps rounding in the share from raising the count.
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, minConfidence=min_confidence)
-    found = miner.fit(materialize(transactions)).associationRules
-    predicts_block = found.where(F.col("consequent") == F.array(F.lit(_BLOCKED)))
-    rules = materialize(
-        predicts_block.select(F.array_sort("antecedent").alias("tokens"), "support", "confidence")
-    )
-    shortened = rules.select(F.col("tokens").alias("longer"), _one_less().alias("tokens"))
-    rules = _without(rules, shortened.join(rules, "tokens", "semi"))
-    contained = _matches(rules.select(F.col("tokens").alias("longer"), "tokens"), rules, "longer")
-    return _without(rules, contained.where("longer != tokens"))
-
-
-def _levelwise_rules(
-    baskets: DataFrame, needed: int, total: int, min_confidence: float
-) -> DataFrame:
-    """The minimal rules over items, by counting pairs, then triples, until no set is left open.
-
-    A set stays open if it is frequent, holds no rule, and each of its items keeps out some allowed
-    row. An item that keeps out none raises the confidence of no larger set either.
-    """
-    alike = baskets.groupBy("items").agg(F.min("key").alias("key"), *_sums())
-    basket, allowed = ["key", "rows", "blocks"], F.col("rows") - F.col("blocks")
-    # The open sets of a basket are each a `stem` and one of its `ends`.
-    no_stem = F.array().cast("array<string>").alias("stem")
-    held = materialize(alike.select(*basket, no_stem, F.col("items").alias("ends")))
-    singles = held.withColumn("end", F.explode("ends"))
-    open_sets = singles.groupBy(F.array("end").alias("tokens")).agg(*_sums())
-    rules = small_table(baskets.sparkSession, [], MINED_RULES)
-    while not held.isEmpty():
-        firsts = held.select("*", F.posexplode("ends").alias("place", "first"))
-        later = F.explode(F.slice("ends", F.col("place") + 2, F.size("ends"))).alias("end")
-        grown = firsts.select(*basket, F.concat("stem", F.array("first")).alias("stem"), later)
-        grown = grown.withColumn("tokens", F.concat("stem", F.array("end")))
-        frequent = grown.groupBy("tokens").agg(*_sums()).where(F.col("blocks") >= needed)
-        subsets = open_sets.select(F.col("tokens").alias("subset"), allowed.alias("without"))
-        gains = frequent.withColumn("subset", _one_less()).join(subsets, "subset")
-        useful = gains.where(allowed < F.col("without")).groupBy(*frequent.columns).count()
-        level = materialize(useful.where(F.col("count") == F.size("tokens")))
-        is_sure = _confidence() >= min_confidence
-        rules = rules.unionByName(level.where(is_sure).select("tokens", *_measures(total)))
-        open_sets = level.where(~is_sure)
-        stems = grown.join(open_sets, "tokens", "semi").groupBy(*basket, "stem")
-        ends = F.sort_array(F.collect_list("end")).alias("ends")
-        held = materialize(stems.agg(ends).where(F.size("ends") > 1))
-    return rules
-
-
-def _spelt_out(rules: DataFrame, members: DataFrame) -> DataFrame:
-    """Rules over items as rules over tokens: one for each choice of a token per item."""
-    (longest,) = rules.agg(F.max(F.size("tokens"))).first()
-    spelt = rules.withColumnRenamed("tokens", "items")
-    spelt = spelt.withColumn("tokens", F.array().cast("array<string>"))
-    for place in range(longest or 0):
-        chosen = spelt.withColumn("item", F.get("items", place)).join(members, "item", "left")
-        extended = F.concat("tokens", F.array("token"))
-        spelt = chosen.withColumn("tokens", extended).drop("item", "token")
-    tokens = F.array_sort(F.array_compact("tokens")).alias("tokens")
-    return spelt.select(tokens, "support", "confidence")
-
-
-def _matches(subjects: DataFrame, rules: DataFrame, *identity: str) -> DataFrame:
-    """The ``identity`` of each subject with every rule whose ``tokens`` are all among its own.
-
-    The rules are an inverted index from token to rule, and a rule matches when it is hit as often
-    as it has tokens.
+    The rules are an inverted index. Each is posted under its rarest tokens only and then verified,
+    so a token that most URLs and rules share joins nothing.
     """
-    postings = rules.select("*", F.explode("tokens").alias("token"))
-    hits = subjects.select(*identity, F.explode("tokens").alias("token")).join(postings, "token")
-    counted = hits.groupBy(*identity, *rules.columns).count()
-    return counted.where(F.col("count") == F.size("tokens")).drop("count")
+    postings = rules.select("tokens", "confidence", F.explode(F.get("tokens", 0)).alias("token"))
+    tokenised = urls.select("key", url_tokens("url").alias("own"))
+    hits = tokenised.select("key", F.explode("own").alias("token")).join(postings, "token")
+    held = F.transform("tokens", lambda choices: F.array_min(F.array_intersect(choices, "own")))
+    verified = hits.join(tokenised, "key").withColumn("tokens", held)
+    matching = verified.where(F.forall("tokens", F.isnotnull))
+    return matching.select("key", F.array_sort("tokens").alias("tokens"), "confidence")
 
 
 def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
