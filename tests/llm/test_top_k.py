@@ -9,7 +9,8 @@ from tests.compare import assert_same_rows
 from tests.llm.helpers import sql_rows, with_clashing_columns
 from wellbook.errors import WellbookError
 from wellbook.llm import jobs, statements
-from wellbook.llm.top_k import quantize, top_k
+from wellbook.llm.top_k import top_k
+from wellbook.llm.vectors import quantize
 from wellbook.small_tables import small_table
 
 
@@ -27,25 +28,25 @@ def sorted_top(queries, candidates, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("largest", "bins"), [(2, 3), (500_000_000, 65_536)])
-def test_ties_and_huge_scores_over_many_tiles(spark, largest, bins):
+def test_ties_and_huge_scores_over_many_tiles(spark, spark_conf, largest, bins):
+    spark_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 15)
     generator = random.Random(0)
     rows = [(i, [generator.randint(-largest, largest) for _ in range(4)]) for i in range(-20, 100)]
     rows += [(vec_id, [largest - 1] * 4) for vec_id in range(100, 160)]
-    options = {"bins": bins, "block_rows": 7, "shard_rows": 15}
+    options = {"bins": bins, "block_bytes": 300}
     found = top_k(vectors(spark, rows[::9]), vectors(spark, rows), 6, **options)
     assert_same_rows(found, sorted_top(rows[::9], rows, 6))
 
 
 def test_a_short_last_bin_counts_no_score_twice(spark):
-    # The steps are 8, 3 and 1, and the seventh score is the last value of a bin of 8.
     queries, rows = [(100, [1])], [(value, [value]) for value in range(-10, 11)]
     found = top_k(vectors(spark, queries), vectors(spark, rows), 7, bins=3)
     assert_same_rows(found, sorted_top(queries, rows, 7))
 
 
 def test_odd_rows_and_too_few_candidates(spark):
-    usable = [(1, [1, 2]), (2, []), (3, [-4]), (4, [0, 1, 9])]
-    rows = vectors(spark, [*usable, (1, [1, 2]), (3, [5]), (None, [9]), (5, None), (6, [1, None])])
+    usable = [(1, [1, 2]), (1, [1, 2]), (2, []), (3, [-4]), (3, [5]), (4, [0, 1, 9])]
+    rows = vectors(spark, [*usable, (None, [9]), (5, None), (6, [1, None])])
     assert_same_rows(top_k(rows, rows, 5), sorted_top(usable, usable, 5))
 
 
@@ -55,7 +56,11 @@ def test_a_query_without_candidates_gives_no_row(spark):
     assert_same_rows(top_k(one, one, 2, exclude_own=False), [(1, 1, 1, 9)])
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_only_an_overflow_among_the_results_is_refused(spark):
+    rows = [(0, [2**40, 2**40]), (1, [3, 4]), (2, [2**40 + 1, -(2**40)]), (3, [-(2**40)])]
+    found = top_k(vectors(spark, rows[:1]), vectors(spark, rows), 2, bins=65_536)
+    assert_same_rows(found, sorted_top(rows[:1], rows, 2))
+
     rows = vectors(spark, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(WellbookError, match="64 bits"):
         top_k(rows, rows, 1)

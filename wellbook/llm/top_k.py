@@ -1,36 +1,34 @@
 """Exact top-k search by inner product, selecting with histograms instead of sorting scores.
 
-Blocks of queries meet shards of candidates in tiles of a bounded size, and scores never leave the
-tile that computes them. Each pass adds up, per query, a histogram of the scores in the range known
-to hold its k-th highest, and narrows the range to one bin. When the range is a single value, a last
-pass keeps the scores above it and as many of those equal to it as are needed, lowest ids first.
+The candidates are stored once and never move. Blocks of queries of a bounded size are broadcast
+past them, and scores never leave the task that computes them. Each pass adds up, per query, a
+histogram of the scores in the bin known to hold its k-th highest, and moves on to one of that bin's
+parts. When the bin is a single value, a last pass keeps the scores above it and as many of those
+equal to it as are needed, lowest ids first.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.errors import WellbookError
-from wellbook.storage.workspace import materialize
+from wellbook.llm.vectors import padded
+from wellbook.storage.files import literal
+from wellbook.storage.workspace import materialize, scratch_path
 
+_RESULTS = "query_id long, rank int, vec_id long, score long"
 _QUERIES_PER_PRODUCT = 64
 
-# Scores are exact in doubles below the first bound, and ranges fit in a long below the second.
-_EXACT_IN_DOUBLE, _LARGEST_SCORE = 2**53, 2**61
-
-
-def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null unless all of them are finite numbers."""
-    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+# Sums below the first bound are exact in doubles. A score beyond the second is taken to be that.
+_EXACT_IN_DOUBLE, _LARGEST_SCORE = 2**53, 2**63 - 1
 
 
 def top_k(
@@ -39,150 +37,139 @@ def top_k(
     k: int,
     exclude_own: bool = True,
     bins: int = 1024,
-    block_rows: int = 4096,
-    shard_rows: int = 16384,
+    block_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
-    Rows with a null id, vector or component take no part. Rows that share an id count once, with
-    their smallest vector. Shorter vectors, empty ones too, are padded with zeros. Other columns are
-    ignored, an empty side gives no rows, and vectors whose score could overflow are refused.
+    Rows with a null id, vector or component take no part. Candidates that share an id all compete,
+    and such queries are each answered. Shorter vectors, empty ones too, are padded with zeros.
+    Other columns are ignored, and an empty side gives no rows.
 
     Args:
         queries: Rows of ``vec_id`` and an integer array ``vector`` (see ``quantize``).
         candidates: Likewise.
         k: The number of results per query.
-        exclude_own: Whether the candidate with the query's id is left out.
+        exclude_own: Whether candidates with the query's id are left out.
         bins: The bins of a histogram. More bins need fewer passes.
-        block_rows: About how many queries a tile holds.
-        shard_rows: About how many candidates a tile holds.
+        block_bytes: About how much memory a block of queries takes.
+
+    Raises:
+        WellbookError: If a score that belongs in the result does not fit in 64 bits.
     """
     if k < 1 or bins < 2:
         raise ValueError("need k >= 1 and bins >= 2")
-    queries, candidates = _usable(queries), _usable(candidates)
-    query_count, query_norm, query_width = _extent(queries)
-    candidate_count, candidate_norm, candidate_width = _extent(candidates)
-    bound = math.ceil(1.001 * max(query_norm, 1) * max(candidate_norm, 1))
-    if bound >= _LARGEST_SCORE:
-        raise WellbookError("the vectors are too long for their scores to fit in 64 bits")
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    tiles = _Tiles(
-        blocks=query_count // block_rows + 1,
-        shards=max(candidate_count // shard_rows + 1, cores),
-        width=max(query_width, candidate_width),
-        dtype=np.float64 if bound < _EXACT_IN_DOUBLE else np.int64,
-        exclude_own=exclude_own,
-    )
-
-    # A query's k-th score is the `wanted`-th highest of those from `low` to `high - 1`, which are
-    # at most `span` values.
-    span = 2 * bound + 1
-    ends = {"low": F.lit(-bound).cast("long"), "high": F.lit(bound + 1).cast("long")}
-    ranges = queries.withColumns({**ends, "wanted": F.lit(k)})
-    while span > 1:
-        step = -(-span // bins)
-        counts = tiles.scan(ranges, candidates, partial(_top_bins, step=step), "low", "count")
-        ranges, span = materialize(_narrowed(ranges, counts, step)), step
-
-    finalists = tiles.scan(ranges, candidates, _finalists, "vec_id", "score")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    spark, path = queries.sparkSession, scratch_path(queries.sparkSession)
+    queries = materialize(_usable(queries).withColumn("row", F.monotonically_increasing_id()))
+    candidates = materialize(_usable(candidates))
+    (count, query_norm, query_width), (_, norm, width) = _extent(queries), _extent(candidates)
+    width, steps = max(query_width, width), [1]
+    while steps[0] * bins <= min(query_norm * norm, _LARGEST_SCORE):
+        steps.insert(0, steps[0] * bins)
 
+    blocks = count * (width + 1) * 8 // block_bytes + 1
+    for block in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == block).toArrow()
+        shared = asked["vec_id"].to_numpy(), padded(asked["vector"], width, np.int64)
+        scorer = _Scorer(spark.sparkContext.broadcast(shared), exclude_own)
+        _search(scorer, candidates, len(asked), k, steps).write.parquet(path, "append")
+        scorer.queries.destroy()
 
-# From the ids and scores of a tile's candidates and a query's row of the ranges, two columns.
-_Summary = Callable[[np.ndarray, np.ndarray, dict], tuple[np.ndarray, np.ndarray]]
+    results = spark.read.schema(_RESULTS).parquet(literal(path))
+    if not results.where(F.abs("score") == _LARGEST_SCORE).isEmpty():
+        raise WellbookError("one of the highest scores does not fit in 64 bits")
+    return results
+
+
+# From a query's number and the ids and scores of some candidates, two columns.
+_Summary = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
-class _Tiles:
-    """The grid in which every query meets every candidate once."""
+class _Scorer:
+    """A block of ``queries``: their ids and their matrix."""
 
-    blocks: int
-    shards: int
-    width: int
-    dtype: type
+    queries: Broadcast
     exclude_own: bool
 
-    def scan(
-        self, ranges: DataFrame, candidates: DataFrame, summarize: _Summary, *columns: str
-    ) -> DataFrame:
-        """Score everything, and return what ``summarize`` makes of each query in each tile."""
-        names = ["query_id", *columns]
-
-        def tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            parts = [np.empty((len(names), 0), np.int64)]
-            for query, ids, scores in self._scored(block, shard):
-                first, second = summarize(ids, scores, query)
-                parts.append(np.stack([np.full(len(first), query["vec_id"]), first, second]))
-            return pa.table(list(np.hstack(parts)), names)
-
-        def dealt(rows: DataFrame, own: str, among: int, other: str, copies: int):
-            place = F.pmod(F.xxhash64("vec_id"), F.lit(among)).cast("int").alias(own)
-            every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)
-            return rows.select("*", place, every).groupBy("block", "shard")
-
-        asking = dealt(ranges, "block", self.blocks, "shard", self.shards)
-        offered = dealt(candidates, "shard", self.shards, "block", self.blocks)
-        return asking.cogroup(offered).applyInArrow(tile, ", ".join(f"{n} long" for n in names))
-
-    def _scored(
-        self, block: pa.Table, shard: pa.Table
-    ) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-        """Each query with the candidates, by ascending id, that reach its ``low``."""
-        shard = shard.sort_by("vec_id")
-        ids, offered = shard["vec_id"].to_numpy(), self._matrix(shard).T
-        for first in range(0, len(block), _QUERIES_PER_PRODUCT):
-            some = block.slice(first, _QUERIES_PER_PRODUCT)
-            products = (self._matrix(some) @ offered).astype(np.int64)
-            queries = some.drop_columns("vector").to_pylist()
-            for query, scores in zip(queries, products, strict=True):
-                takes_part = scores >= query["low"]
-                if self.exclude_own:
-                    takes_part &= ids != query["vec_id"]
-                yield query, ids[takes_part], scores[takes_part]
-
-    def _matrix(self, rows: pa.Table) -> np.ndarray:
-        vectors = rows["vector"].combine_chunks()
-        matrix = np.zeros((len(rows), self.width), self.dtype)
-        filled = np.arange(self.width) < vectors.value_lengths().to_numpy()[:, None]
-        matrix[filled] = vectors.flatten().to_numpy()
-        return matrix
-
-
-def _top_bins(_: np.ndarray, scores: np.ndarray, query: dict, step: int):
-    """A tile's histogram. Bins below its own ``wanted``-th score cannot matter and stay out."""
-    low, high, wanted = query["low"], query["high"], query["wanted"]
-    counts = np.bincount((scores[scores < high] - low) // step)
-    places = np.flatnonzero(counts)[::-1]
-    places = places[np.cumsum(counts[places]) - counts[places] < wanted]
-    return low + places * step, counts[places]
+    def scan(self, candidates: DataFrame, summarize: _Summary, *columns: str) -> DataFrame:
+        """Score everything, and return what ``summarize`` makes of each query in each batch."""
+        names = ["query", "query_id", *columns]
 
+        def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            query_ids, asked = self.queries.value
+            for batch in filter(len, batches):
+                batch, parts = batch.sort_by("vec_id"), [np.empty((len(names), 0), np.int64)]
+                ids = batch["vec_id"].to_numpy()
+                offered = padded(batch["vector"], asked.shape[1], np.int64)
+                for query, scores in enumerate(_products(asked, offered)):
+                    others = ids != query_ids[query] if self.exclude_own else slice(None)
+                    found = summarize(query, ids[others], scores[others])
+                    parts.append(np.stack(np.broadcast_arrays(query, query_ids[query], *found)))
+                yield pa.record_batch(list(np.hstack(parts)), names)
 
-def _finalists(ids: np.ndarray, scores: np.ndarray, query: dict):
-    """A tile's scores above the k-th, and its first ``wanted`` ties with it."""
-    kth, wanted = query["low"], query["wanted"]
-    stays = (scores > kth) | (np.cumsum(scores == kth) <= wanted)
-    return ids[stays], scores[stays]
+        return candidates.mapInArrow(summaries, ", ".join(f"{name} long" for name in names))
 
 
-def _narrowed(ranges: DataFrame, counts: DataFrame, step: int) -> DataFrame:
-    """Move each query to the bin with its wanted score, or to its lowest if it has too few."""
-    totals = counts.groupBy(F.col("query_id").alias("vec_id"), "low").agg(F.sum("count").alias("n"))
-    above = F.sum("n").over(Window.partitionBy("vec_id").orderBy(F.desc("low"))) - F.col("n")
-    bins = totals.withColumn("above", above).join(ranges.select("vec_id", "wanted"), "vec_id")
-    still_wanted = F.col("wanted") - F.col("above")
-    lowest = F.min("low").alias("low"), F.min(still_wanted).alias("wanted")
-    chosen = bins.where(still_wanted > 0).groupBy("vec_id").agg(*lowest)
-    moved = ranges.select("vec_id", "vector", "high").join(chosen, "vec_id")
-    # The last bin of a range may be short, and the scores above it are already counted.
-    return moved.withColumn("high", F.least("high", F.col("low") + step))
+def _search(
+    scorer: _Scorer, candidates: DataFrame, size: int, k: int, steps: list[int]
+) -> DataFrame:
+    """The results for one block of ``size`` queries."""
+    # A query's k-th score is the `wanted`-th highest of those with `score // outer == cell`.
+    cells, wanted, outer = np.zeros(size, np.int64), np.full(size, k), None
+    for step in steps:
+        histogram = partial(_top_bins, cells, wanted, outer, step)
+        counts = scorer.scan(candidates, histogram, "cell", "count")
+        totals = counts.groupBy("query", "cell").agg(F.sum("count").alias("n"))
+        above = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("cell"))) - F.col("n")
+        found = totals.select("query", "cell", above.alias("above")).where(f"above < {k}").toArrow()
+        query, cell, above = (column.to_numpy() for column in found.columns)
+        # Each query moves to the bin with its wanted score, or to its lowest if it has too few.
+        reaches = above < wanted[query]
+        cells, passed = np.full(size, _LARGEST_SCORE), np.zeros(size, np.int64)
+        np.minimum.at(cells, query[reaches], cell[reaches])
+        np.maximum.at(passed, query[reaches], above[reaches])
+        wanted, outer = wanted - passed, step
+
+    finalists = scorer.scan(candidates, partial(_finalists, cells, wanted), "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+
+
+def _products(asked: np.ndarray, offered: np.ndarray) -> Iterator[np.ndarray]:
+    """Each query's exact scores. Only pairs too large for doubles take Python's integers."""
+    doubles = offered.astype(np.float64)
+    norms = np.linalg.norm(doubles, axis=1)
+    for first in range(0, len(asked), _QUERIES_PER_PRODUCT):
+        some = asked[first : first + _QUERIES_PER_PRODUCT]
+        products = (some @ doubles.T).clip(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE).astype(np.int64)
+        for query, scores in zip(some, products, strict=True):
+            if (large := np.flatnonzero(norms * np.linalg.norm(query) > _EXACT_IN_DOUBLE / 2)).size:
+                exact = offered[large].astype(object) @ query.astype(object)
+                scores[large] = exact.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
+            yield scores
+
+
+def _top_bins(cells, wanted, outer: int | None, step: int, query: int, _, scores: np.ndarray):
+    """A batch's histogram. Bins below its own ``wanted``-th score cannot matter and stay out."""
+    inside = (scores[scores // outer == cells[query]] if outer else scores) // step
+    lowest = inside.min(initial=_LARGEST_SCORE)
+    counts = np.bincount(inside - lowest)
+    places = np.flatnonzero(counts)[::-1]
+    places = places[np.cumsum(counts[places]) - counts[places] < wanted[query]]
+    return lowest + places, counts[places]
+
+
+def _finalists(kths, wanted, query: int, ids: np.ndarray, scores: np.ndarray):
+    """A batch's scores above the k-th, and its first ``wanted`` ties with it."""
+    ties = scores == kths[query]
+    stays = (scores > kths[query]) | ties & (np.cumsum(ties) <= wanted[query])
+    return ids[stays], scores[stays]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = F.when(F.forall("vector", F.isnotnull), F.col("vector"))
-    return materialize(typed.groupBy("vec_id").agg(F.min(whole).alias("vector")).dropna())
+    return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
 def _extent(rows: DataFrame) -> tuple[int, float, int]:
