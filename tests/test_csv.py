@@ -141,6 +141,20 @@ def test_a_multi_line_record_is_judged_by_its_cells_before_it_is_gathered(
         land(spark, tmp_path, {"d.csv": swallowed + '1,2,3",4\n'})
 
 
+def test_a_file_that_fails_while_it_is_read_costs_no_other_its_rows(spark, tmp_path):
+    content = "a,b,c,d\n" + "1,2,3,4\n" * 50_000
+    for name, place in (("early.csv", 20), ("late.csv", 390_000)):
+        # Hadoop stores checksums beside the file, which the changed byte then contradicts.
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(tmp_path / name))
+        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+        stream.write(content.encode())
+        stream.close()
+        (tmp_path / name).write_text(f"{content[:place]}x{content[place + 1 :]}")
+    delivery = land(spark, tmp_path, {"sound.csv": content})
+    assert (delivery.skipped, delivery.rows_read) == ({1: "ilegible", 2: "ilegible"}, {3: 50_000})
+    assert all("Checksum" in file.error for file in delivery.files[:2])
+
+
 def test_precedence_can_be_given(spark, tmp_path):
     files = dict.fromkeys(["a.csv", "b.csv", "c.csv"], "")
     delivery = land(spark, tmp_path, files, precedence=["c.csv", "absent.csv"])

@@ -153,7 +153,7 @@ def test_a_republish_neither_parses_nor_shuffles_unchanged_sources(
     monkeypatch.setattr(Source, "load", lambda *given: parsed.append(given[0].name) or load(*given))
     intake = Intake(spark, sources, settings, str(tmp_path), refresh=["prod_2026"])
     assert parsed == ["prod_2026"]
-    plan = plan_of(intake.plan_facts())
+    plan = plan_of(intake.plan_facts().repartition(5, "pozo_id"))
     assert "Exchange" not in plan and plan.count("Bucketed: true") == 4
 
     facts = intake.facts()

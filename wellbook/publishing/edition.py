@@ -29,7 +29,12 @@ MANIFEST_FILE = "manifest.json"
 WHOLE = "todo"
 
 _FOLDER_PREFIX = "edicion-"
-_TOTALS = ("periodo_desde", "periodo_hasta", "registros", "pozos", "empresas", "yacimientos")
+
+# What a manifest says of the fact rows rather than of the tables.
+_ABOUT_FACTS = (
+    *("periodo_desde", "periodo_hasta", "registros", "pozos", "empresas", "yacimientos"),
+    *("resumen", "incidencias"),
+)
 
 
 class Part(NamedTuple):
@@ -150,7 +155,7 @@ class Draft:
     def publish(self, tables: Mapping[str, Listing], entries: Mapping[str, object]) -> Edition:
         """Make ``tables`` the standing ones, by replacing the manifest in one step.
 
-        ``entries`` go into the manifest. Totals that they lack stay as the previous edition's.
+        ``entries`` go into the manifest. What they do not say of the fact rows stays as it was.
 
         Raises:
             WellbookError: If another run has published since this draft was begun.
@@ -159,7 +164,7 @@ class Draft:
         tables = dict(sorted(tables.items()))
         manifest = {
             "ejecutado_utc": datetime.now(UTC).replace(microsecond=0).isoformat(),
-            **{name: self.previous.manifest.get(name) for name in (*_TOTALS, "resumen")},
+            **{name: self.previous.manifest.get(name) for name in _ABOUT_FACTS},
             **entries,
             "edicion": self.previous.number + 1,
             "carpeta": self.name,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, as_completed
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -130,7 +130,7 @@ def export_all(
         on_table: Called as each table finishes; an exception from it stops the run.
         concurrency: How many tables are written at once, so that the small last stages of one do
             not leave the cluster idle.
-        incidents: What was wrong with any source, by name, for the manifest.
+        incidents: What was wrong with any source, by name; by default, what the manifest says.
 
     Raises:
         NoDataError: If there are no fact rows. Nothing is written.
@@ -163,9 +163,11 @@ def export_all(
 
         outcomes = [attempts[table].result() for table in tables]
         listings = draft.previous.tables | {each.name: each.listing for each in outcomes}
+        if incidents is not None:
+            entries["incidencias"] = dict(incidents)
         edition = draft.publish(
             {name: listing for name, listing in listings.items() if listing},
-            {**entries, "fuente": settings.origin, "incidencias": dict(incidents or {})},
+            entries | {"fuente": settings.origin},
         )
     return RunReport(edition, outcomes, {rank: tally.rows for rank, tally in sources.items()})
 
@@ -233,7 +235,7 @@ def _unchanged(standing: Listing, years: Mapping[str, Tally], draft: Draft) -> d
     return {year: part for year, part in equal.items() if found[year] == part.files}
 
 
-def _files_in(draft: Draft, folders: Sequence[str]) -> list[list[str]]:
+def _files_in(draft: Draft, folders: Iterable[str]) -> list[list[str]]:
     """For each folder, its files in the order of the tasks that wrote them."""
     files = Files(draft.previous.spark)
     return [

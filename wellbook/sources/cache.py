@@ -84,7 +84,7 @@ class SourceCache:
         self._files.write_text(join(folder, _QUARANTINED), str(error))
 
     def store_by_well(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write rows that are dealt like the prepared reports, and return a scan that still is."""
+        """Write rows in the cache's buckets, and return a scan that knows of them."""
         if _has_key(rows.schema):
             write_bucketed(rows, path, "pozo_id", self.buckets)
         else:
@@ -120,8 +120,7 @@ class SourceCache:
             marker = {name: getattr(account, name) for name in _REMEMBERED} | {"schema": None}
             if reports is not None:
                 best = deduplicate(reports).drop("source_rank")
-                dealt = best.repartition(self.buckets, "pozo_id") if _has_key(best.schema) else best
-                stored = self.store_by_well(dealt, join(folder, "reports"))
+                stored = self.store_by_well(best, join(folder, "reports"))
                 marker["schema"] = stored.schema.jsonValue()
             self._files.write_text(join(folder, _PREPARED), json.dumps(marker))
         return folder

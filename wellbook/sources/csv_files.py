@@ -24,7 +24,7 @@ class CsvSource(Source):
     Its records are numbered in file order, so it needs no ``row_ord``.
     """
 
-    UNREADABLE = INCOMPLETE
+    FAULT_IF_UNREADABLE = INCOMPLETE
 
     def check(self, spark: SparkSession) -> None:
         files = Files(spark)
@@ -47,6 +47,8 @@ class CsvSource(Source):
         """Validate and parse the file. An empty or malformed one gives its fault and no reports."""
         folder, _, name = Files(spark).qualified(self.path).rpartition("/")
         delivery = read_landed(spark, folder, [name], first_id=self.rank)
+        if error := delivery.files[0].error:
+            raise UnreadableSourceError(error)
         account = SourceAccount(self.rank, name=self.name, fault=delivery.skipped.get(self.rank))
         if account.fault:
             return Contribution(account)

@@ -32,14 +32,15 @@ log = logging.getLogger(__name__)
 MAX_FILES = 100_000
 
 INCOMPLETE, EMPTY, MALFORMED, IGNORED = "incompleto", "vacio", "malformado", "ignorado"
-LOADED, OUT_OF_SCOPE = "cargado", "sin_datos"
+UNREADABLE, LOADED, OUT_OF_SCOPE = "ilegible", "cargado", "sin_datos"
 
 
 @dataclass(frozen=True)
 class LandedFile:
     """One delivered file. Where files overlap, the lowest ``file_id`` wins.
 
-    ``fault`` says what is wrong with it, if its name or header already shows that.
+    ``fault`` says what is wrong with it, if its name or header already shows that or if reading it
+    ended in an ``error``.
     """
 
     file_id: int
@@ -47,6 +48,7 @@ class LandedFile:
     header: str | None
     is_complete: bool = True
     fault: str | None = None
+    error: str | None = None
 
     @cached_property
     def delimiter(self) -> str:
@@ -100,7 +102,7 @@ class Delivery:
         for file in self.files:
             if reason := self._fault(file):
                 reasons[file.file_id] = reason
-                log.warning("Skipping file %s: %s", file.name, reason)
+                log.warning("Skipping file %s: %s", file.name, file.error or reason)
         return reasons
 
     @property

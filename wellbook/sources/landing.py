@@ -5,6 +5,7 @@
   holds a file called ``COMPLETE``. A piece is a file, or a folder with one file in it.
 * ``name.csv.part`` is a transfer that has not finished; it is reported and never read.
 * A name that begins with a dot or an underscore is hidden from Spark; it is reported and not read.
+* A file that fails while it is read is reported with its error, and none of its records is used.
 * Files take precedence in name order, unless the caller gives an order.
 """
 
@@ -13,15 +14,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from contextlib import closing
+from dataclasses import replace
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.errors import TooManyRowsError
 from wellbook.functions.csv_cells import header_goes_on
 from wellbook.small_tables import small_table
-from wellbook.sources.delivery import IGNORED, MALFORMED, MAX_FILES, Delivery, LandedFile
+from wellbook.sources.damage import ReadFailure, read_failure
+from wellbook.sources.delivery import (
+    IGNORED,
+    MALFORMED,
+    MAX_FILES,
+    UNREADABLE,
+    Delivery,
+    LandedFile,
+)
 from wellbook.sources.records import COMPLETION_MARKER, Readable, piece_name, read_records
 from wellbook.storage.csv_table import BYTE_ORDER_MARK
 from wellbook.storage.files import Entry, Files, is_hidden, join, literal
@@ -72,19 +83,27 @@ def read_landed(
     entries = [files.entry(folder, name) for name in names]
     complete = {entry for entry in entries if is_complete(files, entry)}
     openings = _first_pieces(spark, [entry for entry in complete if not is_hidden(entry.name)])
-    landed = []
+    landed = {}
     for file_id, entry in enumerate(entries, first_id):
-        header, fault = None, IGNORED if is_hidden(entry.name) else None
+        fault = IGNORED if is_hidden(entry.name) else None
+        landed[entry] = LandedFile(file_id, entry.name, None, entry in complete, fault)
         if entry.path in openings:
-            header = _read_header(files, openings[entry.path])
-            fault = MALFORMED if header is None else None
-        landed.append(LandedFile(file_id, entry.name, header, entry in complete, fault))
-    readable = [
-        Readable(entry.path, entry.uri, file.file_id, file.delimiter, len(file.columns))
-        for entry, file in zip(entries, landed, strict=True)
-        if file.is_readable
-    ]
-    return Delivery(landed, *read_records(spark, readable))
+            landed[entry] = _with_header(files, landed[entry], openings[entry.path])
+
+    while True:
+        readable = {
+            entry: Readable(entry.path, entry.uri, file.file_id, file.delimiter, len(file.columns))
+            for entry, file in landed.items()
+            if file.is_readable
+        }
+        try:
+            return Delivery(list(landed.values()), *read_records(spark, list(readable.values())))
+        except Exception as error:
+            failure = read_failure(error)
+            failed = [each for each in readable if failure and failure.concerns(files, each.path)]
+            if not failed:
+                raise
+            landed[failed[0]] = _unreadable(landed[failed[0]], failure)
 
 
 def landing_names(files: Sequence[LandedFile]) -> dict[int, str]:
@@ -147,6 +166,18 @@ def _first_pieces(spark: SparkSession, entries: Sequence[Entry]) -> dict[str, st
     return found
 
 
+def _with_header(files: Files, file: LandedFile, path: str) -> LandedFile:
+    try:
+        header = _read_header(files, path)
+    except Py4JJavaError as error:
+        return _unreadable(file, ReadFailure(path, error.java_exception.getMessage()))
+    return replace(file, header=header, fault=MALFORMED if header is None else None)
+
+
+def _unreadable(file: LandedFile, failure: ReadFailure) -> LandedFile:
+    return replace(file, header=None, fault=UNREADABLE, error=str(failure))
+
+
 def _read_header(files: Files, path: str) -> str | None:
     """The whole header, or ``None`` if it opens a quote that it does not close."""
     with closing(files.read_lines(path)) as lines:

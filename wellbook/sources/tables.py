@@ -20,6 +20,7 @@ from wellbook.operators.scope import filter_scope
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.accounts import OMITTED, SourceAccount
 from wellbook.sources.damage import STRICT_READING, read_failure
+from wellbook.sources.delivery import UNREADABLE
 from wellbook.sources.skipping import take_census
 from wellbook.storage.files import Files, literal
 
@@ -44,8 +45,7 @@ class Source:
     path: str
     schema: str | None = None
 
-    # The fault of a source of this kind that cannot be read to its end.
-    UNREADABLE = "ilegible"
+    FAULT_IF_UNREADABLE = UNREADABLE
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they were delivered."""
@@ -84,7 +84,7 @@ class Source:
 
     def omitted(self, error: object) -> Contribution:
         """What the source contributes if it cannot be read."""
-        reason = {"origin": OMITTED, "fault": self.UNREADABLE, "error": str(error)}
+        reason = {"origin": OMITTED, "fault": self.FAULT_IF_UNREADABLE, "error": str(error)}
         return Contribution(SourceAccount(self.rank, name=self.name, **reason))
 
 
