@@ -2,14 +2,23 @@
 
 import itertools
 import math
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.helpers import documents, odd_rows, read_rows, with_clashing_columns, words_of
+from tests.llm.helpers import (
+    documents,
+    odd_rows,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 from wellbook.llm import jobs
 from wellbook.llm.class_softmax import END
 from wellbook.llm.gru import Gru
@@ -94,6 +103,52 @@ def test_odd_rows_and_unseen_words(spark):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def plain_log_probability(network: Gru, tokens: list[int]) -> float:
+    """The textbook equations, one token at a time."""
+
+    def log_softmax(logits: np.ndarray, chosen: int) -> float:
+        return logits[chosen] - np.log(np.exp(logits).sum())
+
+    w, edges = network._w, network.class_edges
+    state, total = np.zeros(network.hidden), 0.0
+    for previous, token in zip([END, *tokens], tokens, strict=False):
+        given, recalled = w.embedding[previous] @ w.input + w.bias[:, 0], state @ w.recurrent
+        update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+        state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+        words, kinds, classes = np.split(
+            w.output @ state + w.output_bias[:, 0], [edges[-1], edges[-1] + 3]
+        )
+        total += log_softmax(kinds, min(token, 2))
+        if token >= 2:
+            own = np.searchsorted(edges, token, "right") - 1
+            total += log_softmax(classes, own - 2)
+            total += log_softmax(words[edges[own] : edges[own + 1]], token - edges[own])
+    return total
+
+
+def test_scores_are_those_of_a_plain_network_in_any_layout(spark, spark_conf):
+    generator = random.Random(0)
+    rows = [(number, prose(generator, generator.randint(1, 300))) for number in range(100)]
+    training = Training(vocabulary=40, groups=8, classes=5, rounds=2, shard_tokens=3000)
+
+    def trained(partitions: int):
+        spark_conf("spark.sql.shuffle.partitions", partitions)
+        words = index_words(documents(spark, rows).repartition(partitions))
+        model = LanguageModel.train(words, training=training)
+        return model, [row.score for row in sorted(model.score(words).collect())]
+
+    model, scores = trained(1)
+    assert trained(16)[1] == pytest.approx(scores, rel=1e-5)
+
+    counts = Counter(word.encode() for _, text in rows for word in [*words_of(text), ""])
+    for (_, text), score in zip(rows[:10], scores, strict=False):
+        words = [word.encode() for word in [*words_of(text), ""]]
+        tokens = model.vocabulary.tokens(pa.array(words))
+        shares = [counts[word] + 0.1 for word in words] / model.vocabulary.masses[tokens]
+        expected = plain_log_probability(model.network, list(tokens)) + np.log(shares).sum()
+        assert score == pytest.approx(expected / math.log(10), rel=1e-5)
+
+
 def test_no_rows(spark):
     model = LanguageModel.train(indexed(spark, []))
     assert model.score(indexed(spark, [])).collect() == []

@@ -22,19 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm.adam import Adam
+from wellbook.llm.buffers import pack, unpack
 from wellbook.llm.class_softmax import END, FIRST_WORD, RARE
 from wellbook.llm.gru import Gru
-from wellbook.llm.word_index import JoinedBlock, WordIndex
+from wellbook.llm.task_sums import TERMS, sum_of_terms, term
+from wellbook.llm.word_index import ChosenWords, JoinedBlock, WordIndex
 from wellbook.small_tables import small_table
-from wellbook.storage.workspace import materialize_bucketed
+from wellbook.storage.workspace import discarding_intermediates, materialize, materialize_bucketed
 
 # The end token is spelt as the empty word, which no text contains.
 _END_WORD = b""
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-# Tasks' weights are added up in this many groups before they reach the application.
-_AVERAGING_GROUPS = 16
-
 # Buckets of up to this many words are joined by hashing, and larger ones by sorting, which spills.
 _HASHED_WORDS = 1_000_000
 
@@ -50,9 +49,10 @@ class Training:
         hidden: The size of the recurrent state.
         window: The steps that a gradient reaches back.
         lanes: The sequences that a task advances together.
-        rounds: The corpus is read in this many parts. In each, every task trains its own copy of
+        rounds: The corpus is read in this many parts. In each, every shard trains its own copy of
             the network, and the copies are then averaged.
-        rate: Adam's step size in the first round; round ``r`` uses ``rate / r``.
+        shard_tokens: About how many tokens a shard has at most.
+        rate: Adam's step size in the first round; round ``r`` uses ``rate / sqrt(r)``.
         smoothing: What is added to every word's count.
         seed: Decides the first weights.
     """
@@ -63,7 +63,8 @@ class Training:
     hidden: int = 16
     window: int = 16
     lanes: int = 512
-    rounds: int = 3
+    rounds: int = 6
+    shard_tokens: int = 1_000_000
     rate: float = 0.01
     smoothing: float = 0.1
     seed: int = 0
@@ -103,6 +104,11 @@ class Vocabulary:
         token_of_group[used] = len(words) + np.arange(len(used))
         return cls(words, token_of_group, np.append(masses, of_groups[used]))
 
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest type that holds a token."""
+        return np.min_scalar_type(len(self.masses))
+
     def tokens(self, words: pa.Array) -> np.ndarray:
         """The token of each of some words of the training text."""
         hashes = np.fromiter(map(zlib.crc32, words.to_numpy(False)), np.uint32, len(words))
@@ -140,7 +146,8 @@ class LanguageModel:
 
         Null and empty texts are the end token alone, long ones are read whole, and repeated rows
         each count. Without training documents, the network gives the end token and an unknown word
-        half of the probability each. The weights depend slightly on how the corpus is partitioned.
+        half of the probability each. Documents are dealt to rounds and shards, and ordered
+        there, by a hash, so the weights do not depend on how the corpus is partitioned.
 
         Args:
             corpus: The result of ``index_words``.
@@ -157,8 +164,13 @@ class LanguageModel:
 
         network = Gru(_class_edges(vocabulary.masses, training.classes), training.hidden)
         network.initialize(vocabulary.masses, training.seed)
-        for done in range(training.rounds):
-            network = _train_round(corpus, learn_from, network, vocabulary, training, done)
+        shards = total // (training.rounds * training.shard_tokens) + 1
+        with discarding_intermediates():
+            encode = partial(_encode_documents, vocabulary)
+            encoded = corpus.scan(learn_from, encode, "doc_id long, tokens binary")
+            dealt = materialize(encoded.select("tokens", F.xxhash64("*").alias("lot")))
+            for done in range(training.rounds):
+                network = _train_round(dealt, shards, network, vocabulary.dtype, training, done)
         if distinct <= _HASHED_WORDS * corpus.buckets:
             counts = counts.hint("shuffle_hash")
         total_mass = total + training.smoothing * (distinct + 1)
@@ -194,8 +206,8 @@ def _tokenize(texts: pa.BinaryArray) -> pa.ListArray:
     return words.view(pa.list_(pa.binary()))
 
 
-def _count_words(blocks: Iterable[pa.DictionaryArray]) -> Iterator[pa.RecordBatch]:
-    for words in blocks:
+def _count_words(blocks: Iterable[ChosenWords]) -> Iterator[pa.RecordBatch]:
+    for _, words in blocks:
         counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
         yield pa.record_batch({"word": words.dictionary, "count": counts}).filter(counts > 0)
 
@@ -207,44 +219,33 @@ def _class_edges(masses: np.ndarray, classes: int) -> list[int]:
     return sorted({END, RARE, *(FIRST_WORD + inner).tolist(), len(masses)})
 
 
+def _encode_documents(
+    vocabulary: Vocabulary, blocks: Iterable[ChosenWords]
+) -> Iterator[pa.RecordBatch]:
+    for doc_ids, words in blocks:
+        stream = vocabulary.tokens(words.dictionary).astype(vocabulary.dtype)[words.indices]
+        ends = np.append(0, np.flatnonzero(stream == END) + 1) * stream.itemsize
+        yield pa.record_batch({"doc_id": doc_ids, "tokens": pack(stream.view(np.uint8), ends)})
+
+
 def _train_round(
-    corpus: WordIndex,
-    learn_from: Callable[[Column], Column],
-    start: Gru,
-    vocabulary: Vocabulary,
-    training: Training,
-    done: int,
+    dealt: DataFrame, shards: int, start: Gru, dtype: np.dtype, training: Training, done: int
 ) -> Gru:
-    """Train a copy of the network on each partition, and average them by the tokens they saw."""
-
-    def in_round(doc_id: Column) -> Column:
-        return learn_from(doc_id) & (F.pmod(F.xxhash64(doc_id), F.lit(training.rounds)) == done)
-
-    def train(blocks: Iterable[pa.DictionaryArray]) -> Iterator[pa.RecordBatch]:
-        network, seen = start.with_weights(start.weights), 0
-        optimizer = Adam(network.weights, training.rate / (done + 1))
-        for block in blocks:
-            stream = vocabulary.tokens(block.dictionary)[block.indices.to_numpy()]
-            network.train(stream, optimizer, training.window, training.lanes)
-            seen += len(stream)
-        if seen:
-            yield _sum_row(seen * np.append(network.weights, 1.0))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(row.as_py()) for batch in batches for row in batch["sum"])
-        if np.ndim(total):
-            yield _sum_row(total)
-
-    trained = corpus.scan(in_round, train, "sum binary").repartition(_AVERAGING_GROUPS)
-    if not (sums := trained.mapInArrow(add_up, "sum binary").collect()):
-        return start
-    total = sum(np.frombuffer(row.sum) for row in sums)
-    return start.with_weights(total[:-1] / total[-1])
-
-
-def _sum_row(weighted: np.ndarray) -> pa.RecordBatch:
-    """Weights times their number of tokens, and that number last, as one row."""
-    return pa.record_batch({"sum": [weighted.astype(np.float64).tobytes()]})
+    """Train a copy of the network on each shard, and average them by the tokens they saw."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        stream = unpack(shard.sort_by("lot")["tokens"].combine_chunks())[0].view(dtype)
+        network = start.with_weights(start.weights)
+        optimizer = Adam(network.weights, training.rate / math.sqrt(done + 1))
+        network.train(stream, optimizer, training.window, training.lanes)
+        return pa.table(term(len(stream) * np.append(network.weights, 1.0)))
+
+    # Every shard is one partition, numbered from 0 in each round.
+    shard = F.pmod("lot", F.lit(training.rounds * shards)) - done * shards
+    own = dealt.withColumn("shard", shard.cast("int")).where(F.col("shard").between(0, shards - 1))
+    trained = own.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, TERMS)
+    total = sum_of_terms(trained)
+    return start.with_weights(total[:-1] / total[-1]) if np.ndim(total) else start
 
 
 def _score_block(

@@ -46,6 +46,13 @@ class JoinedBlock(NamedTuple):
     values: pa.RecordBatch
 
 
+class ChosenWords(NamedTuple):
+    """The ids of some documents, and all their ``words`` in turn."""
+
+    doc_ids: pa.Array
+    words: pa.DictionaryArray
+
+
 @dataclass(frozen=True)
 class WordIndex:
     """The words of some documents with their positions, stored in the shared folder."""
@@ -74,7 +81,7 @@ class WordIndex:
     def scan(
         self,
         chosen: Callable[[Column], Column],
-        visit: Callable[[Iterator[pa.DictionaryArray]], Iterator[pa.RecordBatch]],
+        visit: Callable[[Iterator[ChosenWords]], Iterator[pa.RecordBatch]],
         schema: str,
     ) -> DataFrame:
         """The rows that ``visit`` makes of each partition.
@@ -82,12 +89,13 @@ class WordIndex:
         It gets, block by block, the running words of the documents whose id is ``chosen``.
         """
 
-        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.DictionaryArray]:
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[ChosenWords]:
             for block in (row for batch in batches for row in batch.to_struct_array()):
                 offsets, slots = _positions(block)
                 is_chosen = block["chosen"].values.fill_null(False).to_numpy(False)
                 running = slots[np.repeat(is_chosen, np.diff(offsets))]
-                yield pa.DictionaryArray.from_arrays(running, block["words"].values, safe=False)
+                words = pa.DictionaryArray.from_arrays(running, block["words"].values, safe=False)
+                yield ChosenWords(block["doc_ids"].values.filter(is_chosen), words)
 
         marked = self.blocks.withColumn("chosen", F.transform("doc_ids", chosen))
         return marked.mapInArrow(lambda batches: visit(read(batches)), schema)
