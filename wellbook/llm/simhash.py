@@ -53,9 +53,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``near_duplicates``, one whole row, which has the smallest id."""
     groups = _groups(documents, shingle_words, radius, bucket_limit)
-    followers = materialize(groups.where(F.col("key") != F.col("leader")).select("key"))
+    keys = groups.groupBy("key", F.expr("key = leader").alias("leads")).count()
+    contested = materialize(keys.where("count > 1 OR NOT leads"))
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keep_first(rows, ["key"], ["key"]).join(followers, "key", "anti").select("row.*")
+    kept = rows.join(contested, "key", "anti")
+    # Only where a leader's row is repeated are texts shuffled, to choose one.
+    if not (repeated := contested.where("leads")).isEmpty():
+        kept = kept.union(keep_first(rows.join(repeated, "key", "semi"), ["key"], ["key"]))
+    return kept.select("row.*")
 
 
 def _groups(documents: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
