@@ -98,3 +98,29 @@ def test_no_rows(spark, tmp_path):
 def test_the_job_matches_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, statements.EXACT_DUPLICATES)
     assert_same_rows(jobs.exact_duplicates(spark, sample_dir), expected)
+
+
+def test_a_stored_corpus_is_streamed_where_it_lies_but_a_filtered_one_is_not(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "a"), (3, "b")]).write.parquet(str(tmp_path / "in 100%"))
+    stored = spark.read.parquet(str(tmp_path / "in 100%"))
+    for given, expected in ((stored, [1, 3]), (stored.where("doc_id > 1"), [2, 3])):
+        kept = drop_exact_duplicates(given)
+        assert sorted(row.doc_id for row in kept.collect()) == expected
+        assert (set(stored.inputFiles()) <= set(kept.inputFiles())) == (given is stored)
+
+
+def test_a_hot_digest_is_joined_by_several_tasks_after_a_second_batch(
+    spark, spark_conf, tmp_path, capsys
+):
+    """A third of the rows are copies of one, with Spark's size limits scaled to match."""
+    for first in (0, 15_000):
+        rows = [(n, str(n if n % 3 else 0)) for n in range(first, first + 15_000)]
+        decisions = land_and_catch_up(spark, tmp_path, rows)
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    spark_conf("spark.sql.shuffle.partitions", 100)
+    spark_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    spark_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    decisions.collect()
+    decisions.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out

@@ -15,6 +15,7 @@ Only the texts of hits are ever shuffled, and copies are combined before they re
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ class StreamingDeduplicator:
     def decisions(self) -> DataFrame:
         """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
         arrivals = self._spark.read.schema(_ARRIVALS).parquet(self._arrivals).drop("arrived")
-        decided = arrivals.join(self._state.read().drop("first_seen"), "digest")
+        decided = arrivals.join(self._splittable(self._state.read().drop("first_seen")), "digest")
         collisions = self._collisions.read()
         if not collisions.isEmpty():
             contested = arrivals.join(collisions, "digest", "semi")
@@ -145,6 +146,13 @@ class StreamingDeduplicator:
         """The rows that stay, with all the source's columns."""
         return self._fetch(self.decisions().where("kept")).select("document.*")
 
+    def _splittable(self, state: DataFrame) -> DataFrame:
+        """Rows of the state in a form that lets Spark split a hot digest when they are joined.
+
+        The versions of several batches are merged by digest, which would tie the join to that.
+        """
+        return materialize(state) if self._state.version > 0 else state
+
     def _stream(self, path: str, schema: StructType | str) -> DataFrame:
         # A moved file keeps its old modification time, so no file is too old to be new.
         return self._spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
@@ -170,8 +178,8 @@ class StreamingDeduplicator:
             return found.select("locator", self._digest(F.col("text")).alias("digest"), "text")
 
         shared = self._state.read().where(F.col("copies") > 1).select("digest", "first_seen")
-        hits = shared.join(arrivals, "digest").where(F.col("locator") != F.col("first_seen"))
         with discarding_intermediates():
+            hits = self._splittable(shared).join(arrivals, "digest").where("locator != first_seen")
             hits = materialize(hits.select("locator", "first_seen"))
             firsts = texts(hits.select(F.col("first_seen").alias("locator")))
             pairs = texts(hits).join(firsts.select("digest", firsts.text.alias("first")), "digest")
@@ -195,14 +203,29 @@ class StreamingDeduplicator:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The ``survivors`` of a DataFrame, which is first landed in the shared folder."""
+    """The ``survivors`` of a DataFrame, which is first landed unless it is a Parquet folder."""
     spark = documents.sparkSession
-    landing = scratch_path(spark)
-    documents.write.parquet(landing, compression="zstd")
+    if not (landing := _folder_of(documents)):
+        landing = scratch_path(spark)
+        documents.write.parquet(landing, compression="zstd")
     job = StreamingDeduplicator(spark, landing, scratch_path(spark), documents.schema)
     return job.catch_up().survivors()
 
 
+def _folder_of(documents: DataFrame) -> str | None:
+    """The folder that a stream could read the same rows from, if they are a plain scan of one."""
+    some_file, *_ = documents.inputFiles() or [""]
+    folder = unquote(some_file.rpartition("/")[0])
+    if not folder or literal(folder) != folder:
+        return None
+    # Two scans are the same only if their paths are spelt alike.
+    spark, files = documents.sparkSession, Files(documents.sparkSession)
+    spellings = {folder, files.qualified(folder), urlsplit(folder).path}
+    paths = [path for path in spellings if files.qualified(path) == files.qualified(folder)]
+    scans = map(spark.read.schema(documents.schema).parquet, paths)
+    return folder if any(map(documents.sameSemantics, scans)) else None
+
+
 def _locator(rows: DataFrame) -> Column:
     metadata = rows.metadataColumn("_metadata")
     place = F.struct(metadata.file_path.alias("file"), metadata.row_index.alias("row"))
