@@ -97,6 +97,13 @@ def test_the_files_hold_byte_planes_that_the_index_points_to(spark, tmp_path):
         TokenStore.write(documents(spark, rows), str(tmp_path), str(BYTE_LEVEL))
 
 
+def test_a_write_that_stopped_before_its_manifest_can_be_repeated(spark, tmp_path):
+    for rows in ([(1, "first attempt")], [(2, "second attempt")]):
+        (tmp_path / "manifest.json").unlink(missing_ok=True)
+        store = TokenStore.write(documents(spark, rows), str(tmp_path), str(BYTE_LEVEL))
+    assert_same_rows(store.documents(), expected_documents(rows))
+
+
 def test_no_rows_give_an_empty_store(spark, tmp_path):
     store = TokenStore.write(documents(spark, []), str(tmp_path), str(BYTE_LEVEL))
     assert store.documents().collect() == []

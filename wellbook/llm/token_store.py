@@ -86,7 +86,7 @@ class TokenStore:
         manifest = json.loads(files.read_text(join(folder, _MANIFEST)))
         self.format = StoreFormat(**manifest["format"])
         self.index = spark.read.schema(from_arrow_schema(_INDEX)).parquet(
-            literal(join(folder, "index"))
+            literal(join(folder, "index", manifest.get("index", "")))
         )
         self._parts = manifest["parts"]
         self._data = files.qualified(join(folder, "data"))
@@ -105,11 +105,12 @@ class TokenStore:
         The texts are shuffled once, into ranges of ids; every range becomes one file. A null or
         empty text is stored as the end id alone, and a long one spans chunks. Every row is stored:
         null ids come first, and rows that share an id are ordered by text. Other columns are
-        ignored, and no rows give an empty store. A folder that holds a store is refused.
+        ignored, and no rows give an empty store. A folder that holds a store is refused; one in
+        which a write was stopped may be used again.
         """
         spark, files = documents.sparkSession, Files(documents.sparkSession)
-        if files.exists(join(folder, "index")):
-            raise WellbookError(f"{folder} already holds a token store, or part of one")
+        if files.exists(join(folder, _MANIFEST)):
+            raise WellbookError(f"{folder} already holds a token store")
         files.make_folder(join(folder, "data"))
         data = files.qualified(join(folder, "data"))
         definition = spark.sparkContext.broadcast(files.read_text(tokenizer_file))
@@ -124,8 +125,9 @@ class TokenStore:
         ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
         with discarding_intermediates(), session_options(spark, _SMALL_BATCHES):
             chunks = materialize(ordered.mapInArrow(write_part, from_arrow_schema(_INDEX)))
-            _with_stream_positions(chunks).write.parquet(join(folder, "index"))
-        manifest = {"format": asdict(layout), "parts": parts}
+            with files.numbered_folder(join(folder, "index")) as index:
+                _with_stream_positions(chunks).write.parquet(index, "append")
+        manifest = {"format": asdict(layout), "parts": parts, "index": index.rpartition("/")[2]}
         files.write_text(join(folder, _MANIFEST), json.dumps(manifest))
         return cls(spark, folder)
 
