@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wellbook.llm.buffers import BLOCK_BYTES, text_blocks
+from wellbook.llm.buffers import BLOCK_BYTES, offsets_of, text_blocks
 from wellbook.llm.planes import compress_planes, expand_planes
 from wellbook.llm.text import text_bytes
+from wellbook.session import session_options
 from wellbook.storage.workspace import materialize_bucketed
 
 Splitter = Callable[[pa.BinaryArray], pa.ListArray]
 
+# Splitting takes about ten times the memory of its text, and a batch is copied several times on its
+# way to Python. So a block arrives in small batches and is split in slices.
+_SLICE_BYTES = 1 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _BLOCKS = pa.schema(
     {
         "block": pa.int64(),
@@ -67,16 +74,18 @@ class WordIndex:
         """Index every row's ``text``, which ``split`` cuts into words."""
 
         def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_number = TaskContext.get().partitionId() << 32
-            for number, block in enumerate(text_blocks(batches, block_bytes), first_number):
-                yield _index_block(number, block["doc_id"], split(block["text"]))
+            slices = text_blocks(batches, min(block_bytes, _SLICE_BYTES))
+            for number, first in enumerate(slices, TaskContext.get().partitionId() << 32):
+                yield _index_block(number, _up_to(block_bytes, chain([first], slices)), split)
+            pa.default_memory_pool().release_unused()
 
         conf = documents.sparkSession.conf
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         buckets = min(int(conf.get(name)) for name in limits)
         texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         blocks = texts.mapInArrow(index, from_arrow_schema(_BLOCKS))
-        return cls(materialize_bucketed([blocks], "block", buckets), buckets)
+        with session_options(documents.sparkSession, _SMALL_BATCHES):
+            return cls(materialize_bucketed([blocks], "block", buckets), buckets)
 
     def scan(
         self,
@@ -133,15 +142,31 @@ class WordIndex:
         return positions.cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
-def _index_block(number: int, doc_ids: pa.Array, words: pa.ListArray) -> pa.RecordBatch:
+def _up_to(size: int, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next slices, until they hold ``size`` bytes."""
+    for some in slices:
+        yield some
+        if (size := size - some.nbytes) <= 0:
+            return
+
+
+def _index_block(number: int, slices: Iterable[pa.RecordBatch], split: Splitter) -> pa.RecordBatch:
     """A block's row. Frequent words get the low slots, which makes the positions compress."""
-    coded = words.flatten().dictionary_encode()
+    doc_ids, lengths, parts = [], [], []
+    for some in slices:
+        words = split(some["text"])
+        # Unlike a slice, a copy of the ids does not keep the whole batch alive.
+        doc_ids.append(pa.concat_arrays([some["doc_id"]]))
+        lengths.append(words.value_lengths().to_numpy())
+        parts.append(words.flatten().dictionary_encode())
+    coded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+    parts.clear()
     codes = coded.indices.to_numpy()
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     slot_of_code = np.argsort(by_frequency).astype(np.uint32)
     lists = (
-        doc_ids,
-        words.offsets,
+        pa.concat_arrays(doc_ids),
+        pa.array(offsets_of(np.concatenate(lengths)), pa.int32()),
         coded.dictionary.take(by_frequency),
         pa.array(compress_planes(slot_of_code[codes]), pa.binary()),
     )
