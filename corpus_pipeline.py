@@ -25,6 +25,9 @@ from wellbook.storage.workspace import discarding_intermediates, scratch_path
 
 _FINISHED = "_FINISHED"
 
+# Half the encoder's usual block, since executors still hold memory from the earlier stages.
+_ENCODING_BLOCK_BYTES = 10 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects.
@@ -67,7 +70,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     consumer verify them against the digest of the original text.
     """
     bpe = ByteBpe.from_rank_file(spark, corpus.tokenizer_path(corpus.RANK_FILE))
-    return bpe.encode(docs).withColumn("decoded_sha256", F.sha2(bpe.decode("ids"), 256))
+    encoded = bpe.encode(docs, block_bytes=_ENCODING_BLOCK_BYTES)
+    return encoded.withColumn("decoded_sha256", F.sha2(bpe.decode("ids"), 256))
 
 
 STAGES = [
