@@ -19,7 +19,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_SURROGATES = range(0xD800, 0xE000)
+_SURROGATES = 0xD800, 0xE000
+_CHARACTERS_AT_ONCE = 1 << 14
 
 
 def character_classes() -> np.ndarray:
@@ -27,14 +28,17 @@ def character_classes() -> np.ndarray:
 
     tiktoken's own matcher is asked, because libraries differ in the Unicode version that they know.
     """
-    alphabet = "".join(chr(code) for code in range(sys.maxunicode + 1) if code not in _SURROGATES)
+    codes = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), slice(*_SURROGATES))
+    alphabet = codes.tobytes().decode("utf-32-le")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
         matcher = tiktoken.Encoding(
             "class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
         )
-        classes[list(map(ord, matcher.decode(matcher.encode_ordinary(alphabet))))] = kind
+        for first in range(0, len(alphabet), _CHARACTERS_AT_ONCE):
+            matches = matcher.encode_ordinary(alphabet[first : first + _CHARACTERS_AT_ONCE])
+            classes[list(map(ord, matcher.decode(matches)))] = kind
     return classes
 
 

@@ -30,6 +30,8 @@ DECAY = 0.3
 _TOLERANCE = 1e-7
 _MAX_PASSES = 50
 
+_ROWS_AT_ONCE = 1024
+
 # The chance that the sampling error of a tail share exceeds what `estimate_prior` allows for.
 _RISK = 0.1
 
@@ -68,10 +70,14 @@ class Model:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of ``features``, the probability that it is positive."""
-        return _sigmoid(self.inputs(features) @ self.weights)
+        logits = [self.inputs(some) @ self.weights for some in _in_slices(features)]
+        return _sigmoid(np.concatenate(logits))
 
     def summed_loss(self, features: np.ndarray, label: int = 0) -> np.ndarray:
         """The rows' logistic loss under one label, its gradient and its curvature, end to end."""
+        return sum(self._slice_loss(some, label) for some in _in_slices(features))
+
+    def _slice_loss(self, features: np.ndarray, label: int) -> np.ndarray:
         inputs = self.inputs(features)
         logits = inputs @ self.weights
         chance, loss = _sigmoid(logits), (np.logaddexp(0, logits) - label * logits).sum()
@@ -152,5 +158,10 @@ def _newton_step(positive: Expansion, unbiased: Expansion) -> tuple[np.ndarray,
     return step, max(ends)
 
 
+def _in_slices(features: np.ndarray) -> list[np.ndarray]:
+    """The inputs are many times larger than the features, so few rows are expanded at a time."""
+    return np.array_split(features, len(features) // _ROWS_AT_ONCE + 1)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
