@@ -26,6 +26,9 @@ TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = TOKENIZERS / "byte_bpe_50k.json"
 PLAIN = Tokenizer.from_file(str(BYTE_LEVEL))
 CACHING = CachingTokenizer(BYTE_LEVEL.read_text("utf-8"), cache_words=50)
+SPELLING = Tokenizer.from_file(str(BYTE_LEVEL))
+SPELLING.encode_special_tokens = True
+CACHING_SPELLING = CachingTokenizer(BYTE_LEVEL.read_text("utf-8"), 50, spell_special=True)
 FRAGMENTS = [*" \n\n.,!aé1<\u00a0\u2003", "  ", "the", "'s", "<|endoftext|>"]
 
 
@@ -55,8 +58,9 @@ def test_planes_round_trip(values, unit):
     st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
 )
 def test_the_cache_never_changes_an_encoding(texts):
-    expected = [PLAIN.encode(text, add_special_tokens=False).ids for text in texts]
-    assert encode_all(CACHING, texts) == expected
+    for plain, caching in ((PLAIN, CACHING), (SPELLING, CACHING_SPELLING)):
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode_all(caching, texts) == expected
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
@@ -104,6 +108,25 @@ def test_a_write_that_stopped_before_its_manifest_can_be_repeated(spark, tmp_pat
     assert_same_rows(store.documents(), expected_documents(rows))
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_rows_of_one_id_are_divided_among_files(spark, tmp_path, doc_id):
+    rows = [(doc_id, f"Text {n % 150} has an opening that others share. {n}") for n in range(600)]
+    store = TokenStore.write(
+        documents(spark, rows), str(tmp_path), str(BYTE_LEVEL), text_bytes_per_file=8_000
+    )
+    assert_same_rows(store.documents(), expected_documents(rows))
+    assert max(len(chunk.documents) for chunk in store.index.collect()) < len(rows) / 2
+
+
+def test_a_spelt_out_special_token_does_not_end_a_document(spark, tmp_path):
+    end_id, rows = PLAIN.token_to_id("<|endoftext|>"), documents(spark, [(1, "a<|endoftext|>b")])
+    store = TokenStore.write(
+        rows, str(tmp_path), str(BYTE_LEVEL), StoreFormat(end_id), spell_special=True
+    )
+    *ids, last = np.frombuffer(store.documents().first().ids, "<u4").tolist()
+    assert (last, end_id in ids, PLAIN.decode(ids)) == (end_id, False, "a<|endoftext|>b")
+
+
 def test_no_rows_give_an_empty_store(spark, tmp_path):
     store = TokenStore.write(documents(spark, []), str(tmp_path), str(BYTE_LEVEL))
     assert store.documents().collect() == []

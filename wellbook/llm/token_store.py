@@ -49,6 +49,9 @@ _MANIFEST = "manifest.json"
 _TEXT_BYTES_AT_ONCE = 9 << 20
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+# Spark collects a sample of the keys that it cuts into ranges, so they have to be short.
+_RANGE_KEY_BYTES = 32
+
 _SPAN = {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()}
 _DOCUMENTS = pa.schema(_SPAN | {"ids": pa.binary()})
 _INDEX = pa.schema(
@@ -99,6 +102,7 @@ class TokenStore:
         tokenizer_file: str,
         layout: StoreFormat = StoreFormat(),
         text_bytes_per_file: int = 160 << 20,
+        spell_special: bool = False,
     ) -> TokenStore:
         """Tokenise ``documents`` and store their ids, each followed by the end id, by ``doc_id``.
 
@@ -107,6 +111,10 @@ class TokenStore:
         null ids come first, and rows that share an id are ordered by text. Other columns are
         ignored, and no rows give an empty store. A folder that holds a store is refused; one in
         which a write was stopped may be used again.
+
+        Very many rows with one id, or with none, are divided among files by how their texts begin.
+        With ``spell_special``, the name of a special token in a text is encoded as ordinary text,
+        so that a document cannot forge its own end.
         """
         spark, files = documents.sparkSession, Files(documents.sparkSession)
         if files.exists(join(folder, _MANIFEST)):
@@ -116,13 +124,14 @@ class TokenStore:
         definition = spark.sparkContext.broadcast(files.read_text(tokenizer_file))
 
         def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = _chunks(_token_runs(batches, definition, layout.end_id), layout.chunk_ids)
-            return _write_file(chunks, data, layout)
+            runs = _token_runs(batches, definition, layout.end_id, spell_special)
+            return _write_file(_chunks(runs, layout.chunk_ids), data, layout)
 
         (size,) = documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()
         parts = (size or 0) // text_bytes_per_file + 1
         texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+        ranges = texts.repartitionByRange(parts, "doc_id", F.substring("text", 1, _RANGE_KEY_BYTES))
+        ordered = ranges.sortWithinPartitions("doc_id", "text")
         with discarding_intermediates(), session_options(spark, _SMALL_BATCHES):
             chunks = materialize(ordered.mapInArrow(write_part, from_arrow_schema(_INDEX)))
             with files.numbered_folder(join(folder, "index")) as index:
@@ -157,12 +166,14 @@ class TokenStore:
 _Run = tuple[np.ndarray, list[dict]]
 
 
-def _token_runs(batches: Iterable[pa.RecordBatch], definition, end_id: int) -> Iterator[_Run]:
+def _token_runs(
+    batches: Iterable[pa.RecordBatch], definition, end_id: int, spell_special: bool
+) -> Iterator[_Run]:
     """Per block of documents, their ids and their spans, counted from the start of the file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, position = None, 0
     for block in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
-        tokenizer = tokenizer or CachingTokenizer(definition.value)
+        tokenizer = tokenizer or CachingTokenizer(definition.value, spell_special=spell_special)
         ids, offsets = tokenizer.encode(block["text"])
         spans = []
         for doc_id, count in zip(block["doc_id"].to_pylist(), np.diff(offsets) + 1, strict=True):

@@ -30,10 +30,14 @@ class CachingTokenizer:
     Args:
         definition: The tokenizer's JSON text. Its truncation and padding are ignored.
         cache_words: The cache is emptied when it outgrows this many words.
+        spell_special: Whether a special token's name in a text is encoded as ordinary text.
     """
 
-    def __init__(self, definition: str, cache_words: int = 2_000_000) -> None:
+    def __init__(
+        self, definition: str, cache_words: int = 2_000_000, spell_special: bool = False
+    ) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = spell_special
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache_words = cache_words
