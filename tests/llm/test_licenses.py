@@ -1,7 +1,9 @@
 """The licence index against trying every template at every word."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -31,6 +33,47 @@ def sliding_scan(doc_id, text) -> tuple:
     return doc_id, len(words), len(places), *ends, ",".join(labels)
 
 
+def sliding_scores(texts: list[str], min_score: float) -> list[tuple]:
+    """Each text's number, labels and best score, from laying every template over every place."""
+    worded = [dict(enumerate(re.findall(WORD, ascii_lower(text)))) for text in texts]
+    holders = Counter(word for words in worded for word in set(words.values()))
+
+    def weight(terms) -> float:
+        return sum(math.log((len(texts) + 1) / (holders[word] + 0.5)) for word, _ in terms)
+
+    def matches(words: dict[int, str]):
+        for template in (*PHRASES, *NOTICES):
+            terms = template.words()
+            for start in range(-len(terms), len(words)):
+                absent = [term for at, term in enumerate(terms, start) if words.get(at) != term[0]]
+                if not any(is_key for _, is_key in absent):
+                    yield template.label, 1 - weight(absent) / weight(terms)
+
+    results = []
+    for number, words in enumerate(worded):
+        found = [(label, score) for label, score in matches(words) if score >= min_score]
+        labels = ",".join(sorted({label for label, _ in found}))
+        results.append((number, labels, max((score for _, score in found), default=0.0)))
+    return results
+
+
+def test_labels_and_scores_of_garbled_notices_equal_a_sliding_comparison(spark):
+    generator = random.Random(1)
+
+    # Made up for the test: notices that are cut at either end and have words replaced or added.
+    def garbled(template: Template) -> str:
+        words = [word for word, _ in template.words()]
+        edited = [generator.choices([word, "x", f"{word} y"], [40, 4, 1])[0] for word in words]
+        return " ".join(edited[generator.choice([0, 0, 2]) : generator.choice([None, None, -1])])
+
+    texts = [" ".join(map(garbled, generator.choices(NOTICES, k=n % 3))) for n in range(240)]
+    expected = sliding_scores(texts, min_score=0.75)
+    assert sum(0 < score < 1 for *_, score in expected) > 20
+    assert expected != sliding_scores(texts, min_score=0)
+    found = scan_licenses(documents(spark, enumerate(texts)), min_score=0.75)
+    assert_same_rows(found.select("doc_id", "labels", "score"), expected)
+
+
 def test_every_place_of_every_phrase_is_found(spark):
     generator = random.Random(0)
     parts = ["under the", "MIT license", "Apache", "license version 2", "cc", "BY-nc", "mit", "é"]
