@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from wellbook.operators import components
+from wellbook.operators import components, standings
 from wellbook.operators.identity import operator_name_clusters
 from wellbook.operators.quantiles import exact_percentiles
 from wellbook.operators.standings import with_standing
@@ -107,6 +107,21 @@ def test_standings_equal_a_plain_ranking(spark):
     assert_same_rows(placed.select("anio", "boe", "s.*"), expected)
 
 
+@pytest.mark.parametrize("tie_break", [[], ["name"]])
+def test_equal_values_do_not_crowd_one_band(spark, spark_conf, monkeypatch, tie_break):
+    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(standings, "materialize", stored := Mock(wraps=standings.materialize))
+    rows = [(2024, 9.0, None), *((2024, 2.0, f"{n:04}") for n in range(2000)), (2024, 1.0, "z")]
+    table = small_table(spark, rows, "anio int, boe double, name string")
+    placed = with_standing(table, "anio", "boe", "s", tie_break)
+    tied = [(2 + n, 11.0 + 2 * n) if tie_break else (2, 4009.0) for n in range(2000)]
+    places = [(1, 9.0), *tied, (2002, 4010.0)]
+    expected = [(name, *place) for (*_, name), place in zip(rows, places, strict=True)]
+    assert_same_rows(placed.select("name", "s.place", "s.running"), expected)
+    (banded,) = stored.call_args.args
+    assert max(size for _, size in banded.groupBy("_band").count().collect()) < len(rows) / 4
+
+
 def test_very_long_names_are_compared_whole(spark):
     stem = "AB" * 1500
     names = [(stem + "X", 2), (stem + "Y", 1), (stem + "ZZZ", 1)]
