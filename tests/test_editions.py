@@ -65,7 +65,7 @@ def test_a_run_killed_at_any_step_leaves_one_whole_edition(spark, tmp_path, monk
             except KeyboardInterrupt:
                 seen.append(standing_rows(tmp_path))
 
-    assert seen == [[1, 1, 1]] * 9 + [[2, 1, 2]]
+    assert seen == [[1, 1, 1]] * 11 + [[2, 1, 2]]
     assert standing_rows(tmp_path) == [2, 1, 2]
 
 

@@ -17,6 +17,8 @@ from wellbook import plans
 from wellbook.errors import WellbookError
 from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import RunReport
+from wellbook.publishing.integrity import damaged_tables
+from wellbook.publishing.revisions import detail_changes, roll_back
 from wellbook.publishing.runs import publish_landing_folder, publish_sources, restate_groups
 from wellbook.publishing.stores import fact_store
 from wellbook.session import build_session
@@ -79,8 +81,34 @@ def _restate(options: argparse.Namespace) -> int:
     return _announce(restate_groups(fact_store(spark, options.store), options.output, settings))
 
 
+def _editions(options: argparse.Namespace) -> int:
+    for edition in Edition.numbered(build_session(), options.output).history():
+        print(json.dumps(_brief(edition), ensure_ascii=False))
+    return OK
+
+
+def _verify(options: argparse.Namespace) -> int:
+    edition = Edition.numbered(build_session(), options.output, options.edition)
+    damage = damaged_tables(edition, not options.names_only)
+    print(json.dumps(damage, ensure_ascii=False, indent=2))
+    return FAILED if damage else OK
+
+
+def _changes(options: argparse.Namespace) -> int:
+    spark = build_session()
+    later = Edition.numbered(spark, options.output, options.edition)
+    since = later.number - 1 if options.since is None else options.since
+    return _deliver(detail_changes(Edition.numbered(spark, options.output, since), later), options)
+
+
+def _rollback(options: argparse.Namespace) -> int:
+    edition = roll_back(build_session(), options.output, options.edition, not options.names_only)
+    print(json.dumps(_brief(edition), ensure_ascii=False, indent=2))
+    return OK
+
+
 def _superseded(options: argparse.Namespace) -> int:
-    for path in Edition.standing(build_session(), options.output).superseded():
+    for path in Edition.standing(build_session(), options.output).superseded(options.keep):
         print(path)
     return OK
 
@@ -102,7 +130,10 @@ def _run(options: argparse.Namespace) -> int:
     keywords = {name: value for name, value in given.items() if value}
     if not keywords.keys() <= inspect.signature(job).parameters.keys():
         raise WellbookError(f"{options.job} writes no files of its own; use --save for its result")
-    result = job(build_session(), options.data_dir, **keywords)
+    return _deliver(job(build_session(), options.data_dir, **keywords), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -133,11 +164,14 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
 def _announce(report: RunReport) -> int:
     """Print the manifest with the account of every source, and return the exit status."""
     inputs = {"fuentes": list(map(asdict, report.sources)), "omitidas": report.skipped_sources}
-    brief = {name: value for name, value in report.manifest.items() if name not in _FILE_LISTS}
-    print(json.dumps({**brief, **inputs}, ensure_ascii=False, indent=2))
+    print(json.dumps(_brief(report.edition) | inputs, ensure_ascii=False, indent=2))
     return PARTLY_PUBLISHED if report.failures else OK
 
 
+def _brief(edition: Edition) -> dict[str, object]:
+    return {name: value for name, value in edition.manifest.items() if name not in _FILE_LISTS}
+
+
 def _named_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if not (name and path):
@@ -203,11 +237,30 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables")
     run.add_argument("--output-dir", help="the folder for whatever the job publishes or stores")
-    run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
 
-    superseded = commands.add_parser("superseded", help="list what no longer is published")
-    superseded.add_argument("output", help="the folder with the tables and the manifest")
-    superseded.set_defaults(command=_superseded)
+    def add_on_output(name: str, command: Callable, summary: str):
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        subparser.add_argument("output", help="the folder with the tables and the manifest")
+        return subparser
+
+    add_on_output("editions", _editions, "list the editions that were published")
+    verify = add_on_output("verify", _verify, "check the published files against the manifest")
+    changes = add_on_output("changes", _changes, "list the reports that an edition changed")
+    changes.add_argument("--since", type=int, metavar="N", help="default: the edition before")
+    rollback = add_on_output("rollback", _rollback, "publish an earlier edition again")
+    rollback.add_argument("edition", type=int, help="a number that 'editions' lists")
+    for command in (verify, changes):
+        command.add_argument("--edition", type=int, metavar="N", help="default: the standing one")
+    for command in (verify, rollback):
+        command.add_argument("--names-only", action="store_true", help="do not read the files")
+    for command in (run, changes):
+        command.add_argument("--save", metavar="PATH", help="write the rows to a new Parquet table")
+
+    superseded = add_on_output("superseded", _superseded, "list what no longer is published")
+    superseded.add_argument(
+        "--keep", type=int, default=1, metavar="N", help="leave out what the last N editions use"
+    )
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list)
     return parser

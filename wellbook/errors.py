@@ -13,6 +13,10 @@ class UnreadableSourceError(WellbookError):
     """A source is missing, unfinished or damaged."""
 
 
+class DamagedEditionError(WellbookError):
+    """Published files are no longer what their manifest says."""
+
+
 class RecordTooLargeError(WellbookError):
     """A valid CSV record is larger than Spark can hold in one value."""
 

@@ -25,6 +25,9 @@ from wellbook.functions.periods import UNDATED, month_label
 _SETS = {"pozo_id": "pozos", "empresa_grupo": "empresas", "yacimiento": "yacimientos"}
 _SOURCE = "source_rank"
 
+# Sums of 64-bit hashes do not overflow in this type.
+_HASH_TERM = "decimal(28, 0)"
+
 
 class Tally(NamedTuple):
     """Some fact rows in brief."""
@@ -39,15 +42,18 @@ def year_part(facts: DataFrame) -> Column:
     return F.coalesce(F.year(_or_null(facts, "fecha", "date")).cast("string"), F.lit(UNDATED))
 
 
+def digest(rows: DataFrame) -> Column:
+    """An aggregate that is equal for equal rows in any order, as in a ``Tally``; null for none."""
+    return F.sum(_row_hash(rows).cast(_HASH_TERM)).cast("string").alias("huella")
+
+
 def summarize(facts: DataFrame) -> DataFrame:
     """The summary of fact rows. A row of it describes one ``valor`` of one ``columna``."""
-    # A hash passes over nulls, so their places are hashed too.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, facts.columns))
     narrow = facts.select(
         year_part(facts).alias("parte"),
         _or_null(facts, "fecha", "date").alias("fecha"),
         _or_null(facts, "boe", "double").alias("boe"),
-        F.expr(f"xxhash64({cells})").alias("hash"),
+        _row_hash(facts).alias("hash"),
         *present(facts, _SOURCE, *_SETS),
     )
     names = present(facts, _SOURCE, *_SETS)
@@ -64,7 +70,7 @@ def summarize(facts: DataFrame) -> DataFrame:
         F.min(per_source("fecha")).alias("desde"),
         F.max(per_source("fecha")).alias("hasta"),
         F.sum(per_source("boe")).alias("boe"),
-        F.sum(per_source("hash").cast("decimal(28, 0)")).alias("huella"),
+        F.sum(per_source("hash").cast(_HASH_TERM)).alias("huella"),
     )
 
 
@@ -127,6 +133,12 @@ def tallies(summary: DataFrame) -> tuple[dict[str, Tally], dict[int, Tally]]:
     )
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    # A hash passes over nulls, so their places are hashed too.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    return F.expr(f"xxhash64({cells})")
+
+
 def _member(name: str) -> tuple[Column, Column, Column]:
     """A column's name, and its value as a stem and a number that together identify it."""
     value = F.col(name).cast("string")

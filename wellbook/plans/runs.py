@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.errors import WellbookError
+from wellbook.operators.facts import build_facts
 from wellbook.plans.registry import EDITION, Registry
 from wellbook.publishing.audit import audit_edition
 from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.edition import Edition
-from wellbook.publishing.export import TableOutcome
+from wellbook.publishing.export import TableOutcome, export_table
 from wellbook.publishing.manifest import compare_manifests, read_manifest
+from wellbook.publishing.revisions import detail_changes, roll_back
 from wellbook.publishing.runs import publish_landing_folder, publish_sources
 from wellbook.settings import Settings
 from wellbook.sources.landing import lay_out
@@ -116,6 +118,40 @@ def dashboard_publication(
     return audit_edition(first).union(audit_edition(publish(registry.reissue())))
 
 
+def published_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+) -> DataFrame:
+    """List the published reports that a reissued current year adds, withdraws or corrects.
+
+    The detail table is published before and after, and only the years that differ are read back.
+    Changes that the play filter or a source of higher precedence hides are therefore not listed.
+    """
+    registry = Registry(spark, data_dir, settings).with_company_rules()
+    folder = output_dir or new_folder(spark, "published_changes")
+    *settled, current_year = registry.sources()
+
+    def publish(last: Source) -> Edition:
+        facts = build_facts(registry.reports(*settled, last), registry.settings)
+        return export_table(DETAIL, facts, folder, registry.settings)
+
+    return detail_changes(publish(current_year), publish(registry.reissue()))
+
+
+def edition_rollback(
+    spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
+) -> DataFrame:
+    """Rehearse withdrawing a reissue: publish before and after it, then restore the first edition.
+
+    Returns every table and year that stands afterwards, as found in the files.
+    """
+    registry = Registry(spark, data_dir, settings).with_company_rules()
+    folder = output_dir or new_folder(spark, "edition_rollback")
+    *settled, _ = registry.sources()
+    first = publish_sources(spark, registry.sources(), folder, registry.settings).edition
+    publish_sources(spark, [*settled, registry.reissue()], folder, registry.settings)
+    return audit_edition(roll_back(spark, folder, first.number))
+
+
 def degraded_run(
     spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
 ) -> DataFrame:

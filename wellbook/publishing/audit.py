@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import total
 from wellbook.publishing.catalog import DETAIL, TABLES, PublishedTable
-from wellbook.publishing.edition import WHOLE, Edition
+from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import RunReport
 from wellbook.small_tables import small_table
 
@@ -24,8 +24,7 @@ def audit_edition(edition: Edition, tables: Sequence[PublishedTable] = TABLES) -
 
     def measured(table: PublishedTable) -> DataFrame:
         rows = edition.read(table.name)
-        year = F.regexp_extract(rows.metadataColumn("_metadata").file_path, "=([^/=]+)/[^/]*$", 1)
-        part = (year if table is DETAIL else F.lit(WHOLE)).alias("parte")
+        part = edition.part_name(table.name, rows)
         return rows.groupBy(F.lit(table.name).alias("tabla"), part).agg(*table.measures(rows))
 
     listed = [table for table in tables if table.name in edition.tables]

@@ -4,6 +4,7 @@ A run writes into a new folder ``edicion-<number>-<id>``, whose files are never
 ``manifest.json`` names the files of the standing edition, among them any that it takes over from
 earlier ones. Replacing that one file is the whole switch, so wherever a run stops, a reader that
 starts from the manifest finds one whole edition, and may go on reading it after the next switch.
+The manifest that is replaced is first copied to ``historial``, which so holds no unpublished one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellbook.errors import NoDataError, WellbookError
@@ -29,6 +31,7 @@ MANIFEST_FILE = "manifest.json"
 WHOLE = "todo"
 
 _FOLDER_PREFIX = "edicion-"
+_HISTORY = "historial"
 
 # What a manifest says of the fact rows rather than of the tables.
 _ABOUT_FACTS = (
@@ -75,6 +78,27 @@ class Edition:
         files, path = Files(spark), join(folder, MANIFEST_FILE)
         return cls(spark, folder, json.loads(files.read_text(path)) if files.exists(path) else {})
 
+    @classmethod
+    def numbered(cls, spark: SparkSession, folder: str, number: int | None = None) -> Edition:
+        """An edition that is or was published; by default the standing one.
+
+        Raises:
+            NoDataError: If the folder has no manifest of it.
+        """
+        standing = cls.standing(spark, folder)
+        if not standing.number:
+            raise NoDataError(f"nothing is published in {folder}")
+        if number in (None, standing.number):
+            return standing
+        if earlier := standing._archived(number):
+            return earlier
+        raise NoDataError(f"{folder} has no edition {number}")
+
+    def history(self, last: int | None = None) -> list[Edition]:
+        """All editions up to this one, or the ``last`` few, as far as their manifests are kept."""
+        first = 1 if last is None else max(self.number - last + 1, 1)
+        return [*filter(None, map(self._archived, range(first, self.number))), self]
+
     @property
     def number(self) -> int:
         """How many editions the folder has had, this one included."""
@@ -96,16 +120,50 @@ class Edition:
             for table, parts in self.manifest.get("partes", {}).items()
         }
 
+    @property
+    def description(self) -> dict[str, object]:
+        """What the manifest says of the fact rows and of where they came from."""
+        return {name: self.manifest.get(name) for name in (*_ABOUT_FACTS, "fuente")}
+
+    @property
+    def paths(self) -> set[str]:
+        """The files and folders that the edition consists of, relative to the manifest."""
+        parts = {part.path for table in self.tables.values() for part in table.parts.values()}
+        return parts | set(filter(None, [self.manifest.get("resumen")]))
+
+    def listing(self, table: str) -> Listing:
+        """One of the ``tables``, or ``NoDataError``."""
+        if table not in self.tables:
+            raise NoDataError(f"{table} is not published in {self.folder}")
+        return self.tables[table]
+
     def read(
-        self, table: str, parts: Collection[str] | None = None, empty_as_null: bool = False
+        self,
+        table: str,
+        parts: Collection[str] | None = None,
+        empty_as_null: bool = False,
+        strict: bool = True,
     ) -> DataFrame:
         """A table's rows from its files; of the detail table, optionally only some years."""
-        if table not in self.tables:
-            raise NoDataError(f"{table} is not published in {self.folder}")
-        listing = self.tables[table]
+        listing = self.listing(table)
         wanted = [part for name, part in listing.parts.items() if parts is None or name in parts]
         paths = [join(self.folder, part.path) for part in wanted]
-        return read_csv_table(self.spark, paths, StructType.fromDDL(listing.columns), empty_as_null)
+        schema = StructType.fromDDL(listing.columns)
+        return read_csv_table(self.spark, paths, schema, empty_as_null, strict)
+
+    def part_name(self, table: str, rows: DataFrame) -> Column:
+        """For rows that were ``read`` from a table, the ``parte`` in whose files each stands."""
+        if WHOLE in self.listing(table).parts:
+            return F.lit(WHOLE).alias("parte")
+        file = rows.metadataColumn("_metadata").file_path
+        return F.regexp_extract(file, "=([^/=]+)/[^/]*$", 1).alias("parte")
+
+    def has_files_of(self, part: Part) -> bool:
+        """Whether exactly the files that are listed for a part are there."""
+        files, path = Files(self.spark), join(self.folder, part.path)
+        if part.files == [part.path]:
+            return files.exists(path)
+        return {join(part.path, name) for name in files.names(path)} == set(part.files)
 
     def summary(self) -> DataFrame:
         """The summary per year from which the totals come; see ``operators.summaries``."""
@@ -117,15 +175,15 @@ class Edition:
         """Whether a part's files were written for an earlier edition."""
         return not _is_within(part.path, self.manifest["carpeta"])
 
-    def superseded(self) -> list[str]:
+    def superseded(self, keep: int = 1) -> list[str]:
         """The files and folders of earlier editions and stopped runs that this one does not use.
 
         Publishing never removes them. A retention job may, once their last reader is done. What a
-        run has written for the next edition is not listed, because it may still be at work.
+        run has written for the next edition is not listed, because it may still be at work. Nor is
+        what any of the last ``keep`` editions uses, so that those can be compared and restored.
         """
         files = Files(self.spark)
-        used = {part.path for table in self.tables.values() for part in table.parts.values()}
-        used |= set(filter(None, [self.manifest.get("resumen")]))
+        used = {path for edition in self.history(keep) for path in edition.paths}
 
         def unused(path: str) -> Iterator[str]:
             if not any(_is_within(each, path) for each in used):
@@ -139,6 +197,12 @@ class Edition:
         settled = [name for name in folders if name < _folder_label(self.number + 1)]
         return [path for name in settled for path in unused(name)]
 
+    def _archived(self, number: int) -> Edition | None:
+        files, path = Files(self.spark), _archive_path(self.folder, number)
+        if not files.exists(path):
+            return None
+        return Edition(self.spark, self.folder, json.loads(files.read_text(path)))
+
 
 @dataclass
 class Draft:
@@ -176,12 +240,14 @@ class Draft:
             "columnas": {name: table.columns for name, table in tables.items()},
             "partes": {name: _described(table.parts) for name, table in tables.items()},
         }
+        if self.previous.number:
+            _write_manifest(self.previous, _archive_path(folder, self.previous.number))
         if Edition.standing(spark, folder).number != self.previous.number:
             raise WellbookError(f"another run has published to {folder} in the meantime")
         self.may_be_published = True
-        text = json.dumps(manifest, ensure_ascii=False, indent=1)
-        Files(spark).write_text(join(folder, MANIFEST_FILE), text)
-        return Edition(spark, folder, manifest)
+        edition = Edition(spark, folder, manifest)
+        _write_manifest(edition, join(folder, MANIFEST_FILE))
+        return edition
 
 
 @contextmanager
@@ -197,6 +263,15 @@ def next_edition(spark: SparkSession, folder: str) -> Iterator[Draft]:
             own.remove()
 
 
+def _write_manifest(edition: Edition, path: str) -> None:
+    text = json.dumps(edition.manifest, ensure_ascii=False, indent=1)
+    Files(edition.spark).write_text(path, text)
+
+
+def _archive_path(folder: str, number: int) -> str:
+    return join(folder, _HISTORY, f"{number:06}.json")
+
+
 def _folder_label(number: int) -> str:
     return f"{_FOLDER_PREFIX}{number:06}"
 

@@ -17,6 +17,7 @@ from wellbook.operators import summaries
 from wellbook.operators.summaries import Tally
 from wellbook.publishing.catalog import DETAIL, QUALITY_REPORT, TABLES, PublishedTable
 from wellbook.publishing.edition import WHOLE, Draft, Edition, Listing, Part, next_edition
+from wellbook.publishing.integrity import damaged_parts
 from wellbook.session import CONCURRENT_JOBS, concurrent_jobs
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
@@ -99,7 +100,7 @@ def export_table(
             facts = materialize(facts)
             with concurrent_jobs(spark) as submit:
                 summary = submit(_write_summary, facts, draft)
-                outcome = _write_detail(facts, draft, summary)
+                outcome = _write_detail(facts, draft, summary, settings)
             entries |= summary.result().entries
         else:
             outcome = _write_table(table, facts, draft, settings)
@@ -141,7 +142,7 @@ def export_all(
 
     def attempt(table: PublishedTable, draft: Draft, summary: Future[_Summary]) -> TableOutcome:
         if table is DETAIL:
-            return _write_detail(facts, draft, summary)
+            return _write_detail(facts, draft, summary, settings)
         if table is QUALITY_REPORT:
             table = replace(table, build=lambda *_: findings)
         try:
@@ -185,7 +186,7 @@ def _write_table(
 ) -> TableOutcome:
     """Build a summary table and write it in order, measuring the rows on their way to the files."""
     rows, measured = table.build(facts, settings), Observation()
-    order, measures = table.sort_order(rows), table.measures(rows)
+    order, measures = table.sort_order(rows), (*table.measures(rows), summaries.digest(rows))
     if table.name in settings.split_tables:
         path = join(draft.name, table.name)
         ordered = rows.orderBy(*order) if order else rows
@@ -199,17 +200,19 @@ def _write_table(
         files = [path]
     count, control = measured.get["filas"], measured.get["control"]
     log.info("Wrote %s: %d rows", table.name, count)
-    listing = Listing(_columns(rows), {WHOLE: Part(path, files, count)})
+    listing = Listing(_columns(rows), {WHOLE: Part(path, files, count, measured.get["huella"])})
     return TableOutcome(table.name, listing, control)
 
 
-def _write_detail(facts: DataFrame, draft: Draft, summary: Future[_Summary]) -> TableOutcome:
+def _write_detail(
+    facts: DataFrame, draft: Draft, summary: Future[_Summary], settings: Settings
+) -> TableOutcome:
     """Write the years whose rows differ from the standing edition's, and take over the others."""
     columns, label = _columns(facts), unused_name(facts, "parte")
     rows, parts = facts.withColumn(label, summaries.year_part(facts)), {}
     standing = draft.previous.tables.get(DETAIL.name)
     if standing and standing.columns == columns:
-        parts = _unchanged(standing, summary.result().years, draft)
+        parts = _unchanged(draft.previous, summary.result().years, settings.verify_reused_years)
         rows = rows.where(~is_among(label, list(parts)))
 
     # Rebalancing gives each year a few large files, and shares a large year among tasks.
@@ -224,15 +227,16 @@ def _write_detail(facts: DataFrame, draft: Draft, summary: Future[_Summary]) ->
     return TableOutcome(DETAIL.name, listing, sum(tally.boe for tally in years.values()))
 
 
-def _unchanged(standing: Listing, years: Mapping[str, Tally], draft: Draft) -> dict[str, Part]:
-    """The standing years that hold the wanted rows and still have exactly their files."""
+def _unchanged(standing: Edition, years: Mapping[str, Tally], read_rows: bool) -> dict[str, Part]:
+    """The standing years that hold the wanted rows and are not found to be damaged."""
     equal = {
         year: part
-        for year, part in standing.parts.items()
+        for year, part in standing.listing(DETAIL.name).parts.items()
         if year in years and (part.rows, part.digest) == (years[year].rows, years[year].digest)
     }
-    found = dict(zip(equal, _files_in(draft, [part.path for part in equal.values()]), strict=True))
-    return {year: part for year, part in equal.items() if found[year] == part.files}
+    if damage := damaged_parts(standing, DETAIL.name, equal, read_rows):
+        log.warning("Damaged years of %s are written again: %s", DETAIL.name, damage)
+    return {year: part for year, part in equal.items() if year not in damage}
 
 
 def _files_in(draft: Draft, folders: Iterable[str]) -> list[list[str]]:

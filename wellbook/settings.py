@@ -103,6 +103,8 @@ class Settings:
         origin: Free label for where the data came from, recorded in the run manifest.
         split_tables: The summary tables that are too large for one file. Each is written in
             parallel as a folder of files, whose names sort in the order of its rows.
+        verify_reused_years: Whether a run reads the published years that it would take over, and
+            writes again those that were altered. Otherwise it checks only their files' names.
         well_buckets: The parts in which cached sources are kept; by default as many as the session
             has shuffle partitions. A run with another number prepares the sources again.
         state_buckets: The parts in which a stream keeps what it knows per well or operator. Choose
@@ -127,6 +129,7 @@ class Settings:
     jump_threshold: float = 0.5
     origin: str = "Public registry of well production"
     split_tables: tuple[str, ...] = ()
+    verify_reused_years: bool = False
     well_buckets: int | None = None
     state_buckets: int = 16
     compact_after: int = 24

@@ -26,6 +26,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
+_STRICT = {"mode": "FAILFAST"}
+_TOLERANT = {"mode": "PERMISSIVE", "ignoreCorruptFiles": True}
+
 # Null is written as nothing and empty text as "". Spark's reader tells the two apart only when its
 # null marker is some other text.
 _UNUSED_NULL_MARKER = "\x01no value\x01"
@@ -54,12 +57,18 @@ def write_csv_file(table: DataFrame, path: str) -> None:
 
 
 def read_csv_table(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, empty_as_null: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    empty_as_null: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
     """Read back such files or folders.
 
-    With ``empty_as_null``, empty text is read as null, which is how spreadsheets see it.
+    With ``empty_as_null``, empty text is read as null, which is how spreadsheets see it. Unless
+    ``strict``, damage is no error: a bad cell is null, and an unreadable file ends early.
     """
     null_marker = "" if empty_as_null else _UNUSED_NULL_MARKER
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
-    return reader.csv(list(map(literal, paths)), mode="FAILFAST", recursiveFileLookup=True)
+    reader = reader.options(**(_STRICT if strict else _TOLERANT))
+    return reader.csv(list(map(literal, paths)), recursiveFileLookup=True)
