@@ -96,6 +96,27 @@ def test_every_kind_of_damage_is_traced_to_its_part(spark, folder):
     }
 
 
+def test_a_header_that_names_other_columns_is_damage(spark, folder):
+    def swap_oil_and_gas(content: bytes) -> bytes:
+        swapped = content.replace(b"petroleo_m3,gas_mm3", b"gas_mm3,petroleo_m3", 1)
+        assert swapped != content
+        return swapped
+
+    edition = Edition.standing(spark, folder)
+    tamper(file_of(edition, DETAIL, "2022"), swap_oil_and_gas)
+    tamper(file_of(edition, TOP_WELLS, WHOLE), lambda content: content.replace(b"pozo_id", b"id"))
+    expected = {DETAIL.name: {"2022": ROWS_DIFFER}, TOP_WELLS.name: {WHOLE: ROWS_DIFFER}}
+    assert damaged_tables(edition) == expected
+
+
+def test_malformed_text_and_odd_column_names_are_no_damage(spark, tmp_path):
+    # A Latin-1 letter, a surrogate and a sequence that is cut off.
+    note = "CAST(X'61F16FEDA08020E282' AS STRING) AS ` año, \"nota\"\n1.a `"
+    facts = builders.facts(spark, SETTLED).selectExpr("*", note)
+    edition = export_table(DETAIL, facts, str(tmp_path))
+    assert damaged_tables(edition) == {}
+
+
 def test_a_verifying_run_writes_a_damaged_year_again(spark, folder):
     tamper(file_of(Edition.standing(spark, folder), DETAIL, "2022"), other_oil)
     settings = replace(DEFAULTS, verify_reused_years=True)

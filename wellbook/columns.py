@@ -87,3 +87,11 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     others = [quoted(name) for name in rows.columns if names and name not in names]
     generated = rows.selectExpr(*others, f"inline(array(struct({held})))")
     return generated.selectExpr(*map(quoted, rows.columns))
+
+
+def well_formed_cells(rows: DataFrame) -> dict[str, str]:
+    """SQL for each column by name, in which text has U+FFFD for what is not valid UTF-8."""
+    return {
+        name: f"make_valid_utf8({quoted(name)})" if kind == "string" else quoted(name)
+        for name, kind in rows.dtypes
+    }

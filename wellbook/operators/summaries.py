@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.columns import present, quoted
+from wellbook.columns import present, quoted, well_formed_cells
 from wellbook.functions.numbers import total
 from wellbook.functions.periods import UNDATED, month_label
 
@@ -134,9 +134,9 @@ def tallies(summary: DataFrame) -> tuple[dict[str, Tally], dict[int, Tally]]:
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    # A hash passes over nulls, so their places are hashed too.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
-    return F.expr(f"xxhash64({cells})")
+    # Text counts as it is published. A hash passes over nulls, so their places are hashed too.
+    cells = (f"{cell}, {quoted(name)} IS NULL" for name, cell in well_formed_cells(rows).items())
+    return F.expr(f"xxhash64({', '.join(cells)})")
 
 
 def _member(name: str) -> tuple[Column, Column, Column]:

@@ -27,6 +27,7 @@ def damaged_parts(
         table: The name of one of its tables.
         parts: The parts to verify; by default all.
         read_rows: Whether to compare the rows, in any order, and not only the names of the files.
+            Rows under a header that names other columns differ, whatever their cells.
     """
     listed = edition.listing(table).parts
     wanted = {name: listed[name] for name in (listed if parts is None else parts)}

@@ -1,7 +1,7 @@
 """CSV tables that spreadsheet and BI tools open correctly and that read back without loss.
 
 A table is one file, or a folder of files written in parallel whose names sort in the order of its
-rows. Every file has a byte-order mark and a header.
+rows. Every file has a byte-order mark and a header. Bytes that are not UTF-8 are written as U+FFFD.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wellbook.columns import well_formed_cells
 from wellbook.storage.files import Files, join, literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -27,7 +28,7 @@ _DIALECT = {
 }
 
 _STRICT = {"mode": "FAILFAST"}
-_TOLERANT = {"mode": "PERMISSIVE", "ignoreCorruptFiles": True}
+_TOLERANT = {"mode": "PERMISSIVE", "ignoreCorruptFiles": True, "enforceSchema": False}
 
 # Null is written as nothing and empty text as "". Spark's reader tells the two apart only when its
 # null marker is some other text.
@@ -39,7 +40,8 @@ def write_csv_folder(
 ) -> None:
     """Write a table as a new folder, with a folder inside per value of ``partition_by``."""
     first, *others = table.columns
-    writer = table.toDF(BYTE_ORDER_MARK + first, *others).write
+    cells = table.selectExpr(*well_formed_cells(table).values())
+    writer = cells.toDF(BYTE_ORDER_MARK + first, *others).write
     writer.save(path, "csv", partitionBy=partition_by, **_DIALECT, **options)
 
 
@@ -66,7 +68,8 @@ def read_csv_table(
     """Read back such files or folders.
 
     With ``empty_as_null``, empty text is read as null, which is how spreadsheets see it. Unless
-    ``strict``, damage is no error: a bad cell is null, and an unreadable file ends early.
+    ``strict``, damage is no error: a bad cell is null, an unreadable file ends early, and one whose
+    header names other columns gives no rows.
     """
     null_marker = "" if empty_as_null else _UNUSED_NULL_MARKER
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
