@@ -85,6 +85,34 @@ def test_an_incomplete_record_of_changes_is_not_passed_off_as_whole(spark, tmp_p
     assert table.changes_since(0) is None
 
 
+def test_a_batch_costs_no_more_file_calls_after_many_versions(spark, tmp_path, monkeypatch):
+    table, probed = KeyedTable(spark, str(tmp_path), ["id"]), []
+    exists, marked_folders = Files.exists, Files.marked_folders
+
+    def probe_one(files, path):
+        probed.append(path)
+        return exists(files, path)
+
+    def probe_all(files, parent, marker):
+        probed.extend(files.names(parent))
+        return marked_folders(files, parent, marker)
+
+    def probes_of_batch(version: int) -> int:
+        probed.clear()
+        table.upsert(spark.range(version, version + 1, numPartitions=1), version)
+        table.read(version)
+        table.changes_since(version - 1)
+        return len(probed)
+
+    monkeypatch.setattr(Files, "exists", probe_one)
+    monkeypatch.setattr(Files, "marked_folders", probe_all)
+    counts = [probes_of_batch(version) for version in range(8)]
+    assert counts[-1] == counts[1]
+
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(8, 9), 20)
+    assert (table.version, table.read().count()) == (20, 9)
+
+
 def test_a_table_without_a_key_appends(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), [], SCHEMA, compact_after=2)
     assert table.read().isEmpty()

@@ -98,6 +98,7 @@ class KeyedTable:
         self._sort_by = sort_by
         self._compact_after = compact_after
         self._files = Files(spark)
+        self._committed: set[_Write] = set()
         self._markers: dict[_Write, dict] = {}
 
     @property
@@ -124,7 +125,7 @@ class KeyedTable:
         """
         writes = self._writes()
         later = [write for write in writes if write.version > version and not write.is_snapshot]
-        if not later or len(later) != writes[0].version - version:
+        if not later or sum(map(self._has_marker, later)) != writes[0].version - version:
             return None
         pieces = [_Piece(write, name) for write in later for name in self._marker(write)["holds"]]
         live = self._live_pieces(writes)
@@ -136,7 +137,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         write = self._write_of(self.version + 1 if version is None else version, is_snapshot=True)
-        if self._files.exists(join(write.path, _MARKER)):
+        if self._has_marker(write):
             raise WellbookError(f"{write.path} is already committed")
         self._commit(rows, write)
 
@@ -216,15 +217,21 @@ class KeyedTable:
         return _Write(version, is_snapshot, join(self.folder, kind, f"{VERSION}={version}"))
 
     def _writes(self, version: int | None = None) -> list[_Write]:
-        """The committed folders up to ``version``, newest first."""
+        """The committed folders up to ``version``, newest first. Only new ones are looked into."""
         limit = math.inf if version is None else version
-        writes = (
+        listed = {
             self._write_of(int(name.removeprefix(f"{VERSION}=")), kind == _SNAPSHOTS)
             for kind in (_SNAPSHOTS, _CHANGES)
-            for name in self._files.marked_folders(join(self.folder, kind), _MARKER)
-        )
+            for name in self._files.names(join(self.folder, kind))
+            if name.startswith(f"{VERSION}=")
+        }
+        known = listed & self._committed
+        self._committed = writes = known | set(filter(self._has_marker, listed - known))
         return sorted((write for write in writes if write.version <= limit), reverse=True)
 
+    def _has_marker(self, write: _Write) -> bool:
+        return self._files.exists(join(write.path, _MARKER))
+
     def _marker(self, write: _Write) -> dict:
         if write not in self._markers:
             self._markers[write] = json.loads(self._files.read_text(join(write.path, _MARKER)))
