@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbook.columns import REPORT_KEY
+from wellbook.columns import FILE_ORDER, REPORT_KEY
 from wellbook.errors import NoDataError
 from wellbook.operators.facts import deduplicate, enrich
 from wellbook.operators.keys import (
     DELETED,
     INSERTED,
     UNCHANGED,
+    changed_keys,
     compare_editions,
     join_on_key,
     keep_first,
@@ -24,7 +25,7 @@ from wellbook.publishing.stores import fact_store
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage.files import join
 from wellbook.storage.keyed_table import KeyedTable
-from wellbook.storage.pruning import in_years_of
+from wellbook.storage.pruning import distinct_periods, in_years_of
 from wellbook.storage.workspace import discarding_intermediates, materialize
 
 log = logging.getLogger(__name__)
@@ -39,13 +40,20 @@ class ReissuableFacts:
     The facts follow from those candidates and carry their version. A report that a reissue
     withdraws thus brings back the one that it had displaced, without any source being fetched, and
     a refresh that was stopped between the two tables is made up for by the next.
+
+    A reissue replaces its source's candidates, and the years in which any of them changed are then
+    decided again. Of the best source's stored rows, only keys and hashes are ever shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.facts = fact_store(spark, folder, settings)
         self._settings = settings
         self._candidates = KeyedTable(
-            spark, join(folder, "candidates"), _CANDIDATE_KEY, partition_by="anio"
+            spark,
+            join(folder, "candidates_by_source"),
+            _CANDIDATE_KEY,
+            partition_by="source_rank",
+            in_place=True,
         )
 
     def load(self, reports: DataFrame) -> None:
@@ -61,11 +69,11 @@ class ReissuableFacts:
         """Make normalised reports the whole of source ``rank``; count touched keys by change."""
         before, stored = self.facts.read(), self._candidates.read()
         edition = self._best_per_source(reissue.withColumn("source_rank", F.lit(rank)))
-        old = union_reports([stored.where(F.col("source_rank") == rank), edition.limit(0)])
         version = max(self.facts.version, self._candidates.version) + 1
-        self._candidates.revise(old, union_reports([stored.limit(0), edition]), version)
+        self._candidates.replace(union_reports([stored.limit(0), edition]), version, [rank])
         touched = self._catch_up()
-        changes = fact_changes(_at(before, touched), _at(self.facts.read(), touched))
+        editions = (_at(rows, touched) for rows in (before, self.facts.read()))
+        changes = fact_changes(*[rows.select(*REPORT_KEY, *FILE_ORDER) for rows in editions])
         counts = dict(changes.groupBy("cambio").count().collect())
         log.info("Replaced source %d: %s", rank, counts)
         return counts
@@ -76,13 +84,14 @@ class ReissuableFacts:
 
     def _catch_up(self) -> DataFrame | None:
         """Decide again the keys whose candidates changed, and return them; ``None`` means all."""
-        changes = self._candidates.changes_since(self.facts.version)
-        touched = None if changes is None else materialize(changes.select(*REPORT_KEY, "anio"))
-        winners = enrich(deduplicate(_at(self._candidates.read(), touched)), self._settings)
-        if touched is None:
-            self.facts.replace(winners, self._candidates.version)
-        else:
-            self.facts.revise(_at(self.facts.read(), touched), winners, self._candidates.version)
+        candidates, touched, years = self._candidates.read(), None, None
+        if editions := self._candidates.revised_since(self.facts.version):
+            changed = changed_keys(*editions, _CANDIDATE_KEY)
+            touched = materialize(changed.select(*REPORT_KEY, F.year("fecha").alias("anio")))
+            years = [*distinct_periods(touched, "anio"), None]
+            candidates = candidates.where(in_years_of(touched))
+        facts = enrich(_winners(candidates), self._settings, names=candidates)
+        self.facts.replace(facts, self._candidates.version, years)
         return touched
 
 
@@ -104,6 +113,15 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compare_editions(before, after, REPORT_KEY).withColumn("cambio", change)
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    """``deduplicate`` for candidates. All of the best source's win, so they stay where they are."""
+    (best,) = candidates.agg(F.min("source_rank")).first()
+    leads = F.col("source_rank") == best
+    leading, others = candidates.where(leads), candidates.where(~leads)
+    taken = leading.where(in_years_of(others)).select(*REPORT_KEY)
+    return leading.unionByName(deduplicate(join_on_key(others, taken, REPORT_KEY, "anti")))
+
+
 def _at(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     """The rows with these keys, read from their years only; all rows for ``None``."""
     if keys is None:
