@@ -10,6 +10,8 @@ from pyspark.sql import DataFrameWriter
 from tests import builders
 from tests.compare import assert_same_rows
 from wellbook.operators.facts import build_facts
+from wellbook.publishing.catalog import DETAIL
+from wellbook.publishing.export import export_table
 from wellbook.publishing.reissues import ReissuableFacts
 
 
@@ -68,3 +70,15 @@ def test_an_empty_reissue_withdraws_its_whole_source(spark, tmp_path):
     store.load(first.union(second))
     assert store.replace_source(first.limit(0), 1) == {"restituida": 1, "baja": 2}
     assert_same_rows(store.facts.read(), build_facts(second))
+
+
+def test_only_small_years_are_gathered_for_the_detail_table(spark, tmp_path):
+    facts = spark.range(20_000, numPartitions=4).selectExpr(
+        "1 AS source_rank",
+        "string(id) AS pozo_id",
+        "make_date(CASE id % 500 WHEN 0 THEN 2001 WHEN 1 THEN NULL ELSE 2024 END, 1, 1) AS fecha",
+    )
+    edition = export_table(DETAIL, facts, str(tmp_path))
+    files = {year: len(part.files) for year, part in edition.listing(DETAIL.name).parts.items()}
+    assert files == {"2001": 1, "2024": 4, "sin_fecha": 1}
+    assert_same_rows(edition.read(DETAIL.name), facts)

@@ -25,10 +25,18 @@ from wellbook.sources.accounts import SourceAccount
 from wellbook.storage.csv_table import write_csv_file, write_csv_folder
 from wellbook.storage.files import Files, join, literal
 from wellbook.storage.pruning import is_among
-from wellbook.storage.workspace import discarding_intermediates, materialize
+from wellbook.storage.workspace import (
+    MAX_OPEN_FILES,
+    discarding_intermediates,
+    materialize,
+    unsorted_writes,
+)
 
 log = logging.getLogger(__name__)
 
+# A year that would give each task fewer rows than this is gathered before it is written.
+_MIN_FILE_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class TableOutcome:
@@ -210,16 +218,14 @@ def _write_detail(
     """Write the years whose rows differ from the standing edition's, and take over the others."""
     columns, label = _columns(facts), unused_name(facts, "parte")
     rows, parts = facts.withColumn(label, summaries.year_part(facts)), {}
-    standing = draft.previous.tables.get(DETAIL.name)
+    standing, years = draft.previous.tables.get(DETAIL.name), summary.result().years
     if standing and standing.columns == columns:
-        parts = _unchanged(draft.previous, summary.result().years, settings.verify_reused_years)
-        rows = rows.where(~is_among(label, list(parts)))
+        parts = _unchanged(draft.previous, years, settings.verify_reused_years)
 
-    # Rebalancing gives each year a few large files, and shares a large year among tasks.
     folder = join(draft.name, DETAIL.name)
-    write_csv_folder(rows.hint("rebalance", F.col(label)), draft.locate(folder), label)
-    years = summary.result().years
     written = {year: join(folder, f"{label}={year}") for year in years if year not in parts}
+    with unsorted_writes(facts.sparkSession):
+        write_csv_folder(_laid_out(rows, label, years, list(written)), draft.locate(folder), label)
     for year, files in zip(written, _files_in(draft, written.values()), strict=True):
         parts[year] = Part(written[year], files, years[year].rows, years[year].digest)
     log.info("Wrote %s: %d of %d years", DETAIL.name, len(written), len(years))
@@ -227,6 +233,22 @@ def _write_detail(
     return TableOutcome(DETAIL.name, listing, sum(tally.boe for tally in years.values()))
 
 
+def _laid_out(
+    rows: DataFrame, label: str, years: Mapping[str, Tally], wanted: Sequence[str]
+) -> DataFrame:
+    """The rows of the wanted years, in the tasks that are to write them.
+
+    A large year is written by the tasks that read it. Only the small ones are shuffled, since they
+    would otherwise leave a tiny file per task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = sum(tally.rows for tally in years.values())
+    least = max(tasks * _MIN_FILE_ROWS, total / MAX_OPEN_FILES)
+    large = [year for year in wanted if years[year].rows >= least]
+    small = rows.where(is_among(label, [year for year in wanted if year not in large]))
+    return rows.where(is_among(label, large)).union(small.hint("rebalance", F.col(label)))
+
+
 def _unchanged(standing: Edition, years: Mapping[str, Tally], read_rows: bool) -> dict[str, Part]:
     """The standing years that hold the wanted rows and are not found to be damaged."""
     equal = {
