@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests import builders
 from tests.compare import assert_same_rows
+from wellbook.operators import summaries
 from wellbook.operators.facts import build_facts
 from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.export import export_table
@@ -82,3 +83,12 @@ def test_only_small_years_are_gathered_for_the_detail_table(spark, tmp_path):
     files = {year: len(part.files) for year, part in edition.listing(DETAIL.name).parts.items()}
     assert files == {"2001": 1, "2024": 4, "sin_fecha": 1}
     assert_same_rows(edition.read(DETAIL.name), facts)
+
+
+def test_the_detail_tables_working_copy_is_compressed(spark, tmp_path, monkeypatch):
+    summarize, read = summaries.summarize, []
+    monkeypatch.setattr(
+        summaries, "summarize", lambda rows: read.extend(rows.inputFiles()) or summarize(rows)
+    )
+    export_table(DETAIL, builders.facts(spark, [{}]), str(tmp_path))
+    assert read and all(path.endswith(".zstd.parquet") for path in read)

@@ -105,7 +105,7 @@ def export_table(
     spark, entries = facts.sparkSession, {"fuente": settings.origin}
     with next_edition(spark, folder) as draft:
         if table is DETAIL:
-            facts = materialize(facts)
+            facts = materialize(facts, "zstd")
             with concurrent_jobs(spark) as submit:
                 summary = submit(_write_summary, facts, draft)
                 outcome = _write_detail(facts, draft, summary, settings)

@@ -51,14 +51,14 @@ def scratch_path(spark: SparkSession) -> str:
     return join(_scratch_folder(spark).path, "rows")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet at a ``scratch_path``, and return a scan of that.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the true
     size, so the result is broadcast only if it is small and is otherwise open to skew splitting.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
