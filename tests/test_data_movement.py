@@ -10,10 +10,12 @@ from pyspark.sql import DataFrameWriter
 from tests import builders
 from tests.compare import assert_same_rows
 from wellbook.operators import summaries
-from wellbook.operators.facts import build_facts
+from wellbook.operators.facts import build_facts, deduplicate, deduplicate_by_well
 from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.export import export_table
 from wellbook.publishing.reissues import ReissuableFacts
+from wellbook.sources.intake import Intake
+from wellbook.sources.tables import Source, read_reports
 
 
 class Write(NamedTuple):
@@ -46,6 +48,15 @@ def whole_row_shuffles(writes: list[Write]) -> int:
     return sum(len(re.findall(r"\) Exchange\nInput .*cuenca#", plan)) for _, plan in writes)
 
 
+def source_of(spark, folder, rank: int, wells: range) -> Source:
+    """A source with one report of January 2024 for each well."""
+    path = str(folder / f"origin-{rank}")
+    cells = ("'TALMARINA' AS cuenca", "'PIZARRA HONDA' AS formacion", "'2024-01' AS periodo")
+    rows = spark.range(wells.start, wells.stop).selectExpr("id AS row_ord", "id AS idpozo", *cells)
+    rows.write.parquet(path)
+    return Source(f"source-{rank}", rank, path)
+
+
 def test_a_reissue_shuffles_no_stored_row_of_the_best_source(spark, tmp_path, writes):
     def edition(oil: float):
         rows = [{"fecha": date(2020, 1, 1)}, {"petroleo_m3": oil}, {"fecha": None}]
@@ -92,3 +103,18 @@ def test_the_detail_tables_working_copy_is_compressed(spark, tmp_path, monkeypat
     )
     export_table(DETAIL, builders.facts(spark, [{}]), str(tmp_path))
     assert read and all(path.endswith(".zstd.parquet") for path in read)
+
+
+def test_a_source_is_shuffled_once_on_its_way_into_the_cache(spark, tmp_path, writes):
+    sources = [source_of(spark, tmp_path, 1, range(400))]
+    facts = Intake(spark, sources, cache_folder=str(tmp_path / "cache")).facts()
+    assert whole_row_shuffles(writes) == 1
+    assert_same_rows(facts, build_facts(read_reports(spark, sources)))
+
+
+def test_reports_that_would_crowd_a_bucket_are_reduced_first(spark, tmp_path, writes):
+    reports = builders.reports(spark, [{"pozo_id": None}] * 50 + [{}, {"pozo_id": "2"}])
+    dealt = deduplicate_by_well(reports, 8)
+    dealt.write.parquet(str(tmp_path / "dealt"))
+    assert whole_row_shuffles(writes) == 2
+    assert_same_rows(dealt, deduplicate(reports))

@@ -27,6 +27,9 @@ _INPUTS = {
     "gor": {"petroleo_m3", "gas_mm3"},
 }
 
+# A bucket of wells is crowded if it has more than this many times its share of the reports.
+_CROWDED = 2
+
 
 def build_facts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scope, deduplicate and enrich normalised reports, with a single shuffle."""
@@ -48,6 +51,21 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     return keep_first(reports, REPORT_KEY, FILE_ORDER)
 
 
+def deduplicate_by_well(reports: DataFrame, buckets: int) -> DataFrame:
+    """``deduplicate``, leaving the rows dealt by well into so many partitions.
+
+    One shuffle does both, unless copies of a report or rows without a well would crowd a bucket.
+    Those are first reduced by a shuffle that is spread by date.
+    """
+    if not set(REPORT_KEY) <= set(reports.columns):
+        return reports
+    sizes = reports.groupBy(F.pmod(F.hash("pozo_id"), F.lit(buckets))).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > _CROWDED * total / buckets:
+        reports = deduplicate(reports)
+    return deduplicate(reports.repartition(buckets, "pozo_id"))
+
+
 def enrich(
     reports: DataFrame, settings: Settings = DEFAULTS, names: DataFrame | None = None
 ) -> DataFrame:

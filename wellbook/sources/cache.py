@@ -6,9 +6,9 @@ another marker, which holds the error.
 
 Below a copy lie its *prepared* reports: normalised, in scope, reduced to the best row per well and
 date, and bucketed by well. All sources use the same buckets, so a run merges them and builds every
-per-well table without shuffling, parsing or even counting an unchanged source again. The reduction
-comes first and is spread by date, so neither the copies of one report nor the rows without a well
-can swell a bucket. Reports are prepared anew only if a setting that shapes them changes.
+per-well table without shuffling, parsing or even counting an unchanged source again. Neither the
+copies of one report nor the rows without a well can swell a bucket; see ``deduplicate_by_well``.
+Reports are prepared anew only if a setting that shapes them changes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from wellbook.columns import REPORT_KEY
 from wellbook.errors import UnreadableSourceError
-from wellbook.operators.facts import deduplicate
+from wellbook.operators.facts import deduplicate_by_well
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.accounts import CACHED, FALLBACK, FETCHED, SourceAccount
 from wellbook.sources.damage import STRICT_READING, blaming
@@ -119,7 +119,7 @@ class SourceCache:
             account, reports, _ = source.load(self._spark, self._settings)
             marker = {name: getattr(account, name) for name in _REMEMBERED} | {"schema": None}
             if reports is not None:
-                best = deduplicate(reports).drop("source_rank")
+                best = deduplicate_by_well(reports, self.buckets).drop("source_rank")
                 stored = self.store_by_well(best, join(folder, "reports"))
                 marker["schema"] = stored.schema.jsonValue()
             self._files.write_text(join(folder, _PREPARED), json.dumps(marker))

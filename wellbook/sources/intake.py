@@ -20,7 +20,7 @@ from wellbook.sources.cache import SourceCache
 from wellbook.sources.damage import ReadFailure, blaming, read_failure
 from wellbook.sources.tables import Contribution, Source
 from wellbook.storage.files import Files
-from wellbook.storage.workspace import materialize, scratch_path
+from wellbook.storage.workspace import materialize, scratch_path, unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class Intake:
             raise WellbookError(f"no source is called {', '.join(sorted(unknown))}")
         self._spark, self._settings, self._files = spark, settings, Files(spark)
         self._cache = SourceCache(spark, cache_folder, settings) if cache_folder else None
-        with concurrent_jobs(spark) as submit:
+        with unsorted_writes(spark), concurrent_jobs(spark) as submit:
             taken = {each: submit(self._take, each, each.name in refresh) for each in sources}
             self._contributions = {source: job.result() for source, job in taken.items()}
 

@@ -24,7 +24,7 @@ _LITERAL_PATH = {"__globPaths__": "false"}
 
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write a new folder with a file per bucket. Rows that are already dealt so do not move."""
-    dealt = rows.repartition(buckets, key).withColumnRenamed(key, BUCKET)
+    dealt = rows.withColumnRenamed(key, BUCKET).repartition(buckets, BUCKET)
     with _table_name(rows.sparkSession) as name:
         writer = dealt.write.bucketBy(buckets, BUCKET)
         writer.saveAsTable(name, "parquet", path=path, **_LITERAL_PATH)
