@@ -118,3 +118,10 @@ def test_reports_that_would_crowd_a_bucket_are_reduced_first(spark, tmp_path, wr
     dealt.write.parquet(str(tmp_path / "dealt"))
     assert whole_row_shuffles(writes) == 2
     assert_same_rows(dealt, deduplicate(reports))
+
+
+def test_cached_copies_and_their_prepared_reports_are_compressed(spark, tmp_path):
+    Intake(spark, [source_of(spark, tmp_path, 1, range(9))], cache_folder=str(tmp_path / "cache"))
+    files = list(tmp_path.glob("cache/**/*.parquet"))
+    assert {"_prepared" in file.parts for file in files} == {False, True}
+    assert all(file.name.endswith(".zstd.parquet") for file in files)

@@ -66,7 +66,7 @@ class Source:
 
     def fetch(self, spark: SparkSession, folder: str) -> None:
         """Copy the source into an empty folder, in parallel. Every value is decoded on the way."""
-        self.read(spark).write.parquet(self.copy_in(folder).path, "append")
+        self.read(spark).write.parquet(self.copy_in(folder).path, "append", compression="zstd")
 
     def copy_in(self, folder: str) -> Source:
         """The copy that ``fetch`` has left in a folder."""

@@ -27,7 +27,7 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     dealt = rows.withColumnRenamed(key, BUCKET).repartition(buckets, BUCKET)
     with _table_name(rows.sparkSession) as name:
         writer = dealt.write.bucketBy(buckets, BUCKET)
-        writer.saveAsTable(name, "parquet", path=path, **_LITERAL_PATH)
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd", **_LITERAL_PATH)
 
 
 def read_bucketed(
