@@ -125,3 +125,11 @@ def test_cached_copies_and_their_prepared_reports_are_compressed(spark, tmp_path
     files = list(tmp_path.glob("cache/**/*.parquet"))
     assert {"_prepared" in file.parts for file in files} == {False, True}
     assert all(file.name.endswith(".zstd.parquet") for file in files)
+
+
+def test_facts_without_a_cache_are_shuffled_once_and_stay_dealt_by_well(spark, tmp_path, writes):
+    sources = [source_of(spark, tmp_path, rank, range(rank * 200)) for rank in (1, 2)]
+    facts = Intake(spark, sources).facts()
+    facts.groupBy("pozo_id").count().write.parquet(str(tmp_path / "wells"))
+    assert whole_row_shuffles(writes) == 1 and "Exchange" not in writes[-1].plan
+    assert_same_rows(facts, build_facts(read_reports(spark, sources)))

@@ -105,8 +105,8 @@ class Settings:
             parallel as a folder of files, whose names sort in the order of its rows.
         verify_reused_years: Whether a run reads the published years that it would take over, and
             writes again those that were altered. Otherwise it checks only their files' names.
-        well_buckets: The parts in which cached sources are kept; by default as many as the session
-            has shuffle partitions. A run with another number prepares the sources again.
+        well_buckets: The parts in which a run keeps its facts and cached sources; by default as
+            many as the session has shuffle partitions. Another number prepares the sources again.
         state_buckets: The parts in which a stream keeps what it knows per well or operator. Choose
             it so that a part stays within a few gigabytes; it is fixed by a job's first batch.
         compact_after: The number of change sets after which a stored partition may be rewritten.

@@ -50,8 +50,7 @@ class SourceCache:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self._spark, self._settings, self._files = spark, settings, Files(spark)
         self._folder = self._files.qualified(folder)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.buckets = settings.well_buckets or min(partitions, MAX_BUCKETS)
+        self.buckets = well_buckets(spark, settings)
 
     def contribution(self, source: Source, refresh: bool = False) -> Contribution:
         """A source's prepared reports, fetched first if it has no copy or ``refresh`` asks for it.
@@ -83,14 +82,6 @@ class SourceCache:
         """Keep a copy, or its prepared reports, from being used again. The files stay."""
         self._files.write_text(join(folder, _QUARANTINED), str(error))
 
-    def store_by_well(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write rows in the cache's buckets, and return a scan that knows of them."""
-        if _has_key(rows.schema):
-            write_bucketed(rows, path, "pozo_id", self.buckets)
-        else:
-            rows.write.parquet(path)
-        return self._scan(path, rows.schema)
-
     def _fetch(self, source: Source) -> str:
         source.check(self._spark)
         with self._files.numbered_folder(self._copies_of(source)) as copy:
@@ -111,7 +102,8 @@ class SourceCache:
         account = SourceAccount(source.rank, name=source.name, **remembered)
         if not schema:
             return Contribution(account)
-        rows = self._scan(join(folder, "reports"), StructType.fromJson(schema))
+        path = join(folder, "reports")
+        rows = _scan(self._spark, path, StructType.fromJson(schema), self.buckets)
         return Contribution(account, rows.withColumn("source_rank", F.lit(source.rank)), folder)
 
     def _prepare(self, source: Source, parent: str) -> str:
@@ -120,16 +112,11 @@ class SourceCache:
             marker = {name: getattr(account, name) for name in _REMEMBERED} | {"schema": None}
             if reports is not None:
                 best = deduplicate_by_well(reports, self.buckets).drop("source_rank")
-                stored = self.store_by_well(best, join(folder, "reports"))
+                stored = store_by_well(best, join(folder, "reports"), self.buckets)
                 marker["schema"] = stored.schema.jsonValue()
             self._files.write_text(join(folder, _PREPARED), json.dumps(marker))
         return folder
 
-    def _scan(self, path: str, schema: StructType) -> DataFrame:
-        if _has_key(schema):
-            return read_bucketed(self._spark, path, schema, "pozo_id", self.buckets, STRICT_READING)
-        return self._spark.read.schema(schema).options(**STRICT_READING).parquet(literal(path))
-
     def _copies_of(self, source: Source) -> str:
         plain = re.sub(r"[^\w.-]", "_", source.name, flags=re.ASCII)[:100]
         label = plain if plain == source.name else f"{plain}-{_digest(source.name)}"
@@ -145,6 +132,27 @@ class SourceCache:
         return self._files.read_text(join(folder, marker))
 
 
+def well_buckets(spark: SparkSession, settings: Settings) -> int:
+    """The number of buckets into which a run deals the wells."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return settings.well_buckets or min(partitions, MAX_BUCKETS)
+
+
+def store_by_well(rows: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Write rows in buckets of wells, and return a scan that knows of them."""
+    if _has_key(rows.schema):
+        write_bucketed(rows, path, "pozo_id", buckets)
+    else:
+        rows.write.parquet(path)
+    return _scan(rows.sparkSession, path, rows.schema, buckets)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:
+    if _has_key(schema):
+        return read_bucketed(spark, path, schema, "pozo_id", buckets, STRICT_READING)
+    return spark.read.schema(schema).options(**STRICT_READING).parquet(literal(path))
+
+
 def _has_key(schema: StructType) -> bool:
     """Without both columns, whether rows are duplicates depends on the other sources."""
     return set(REPORT_KEY) <= set(schema.names)

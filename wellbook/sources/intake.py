@@ -11,16 +11,16 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.errors import NoDataError, UnreadableSourceError, WellbookError
-from wellbook.operators.facts import consolidate
+from wellbook.operators.facts import consolidate, deduplicate_by_well, enrich
 from wellbook.operators.normalize import union_reports, with_all_report_columns
 from wellbook.session import concurrent_jobs
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.accounts import SourceAccount
-from wellbook.sources.cache import SourceCache
+from wellbook.sources.cache import SourceCache, store_by_well, well_buckets
 from wellbook.sources.damage import ReadFailure, blaming, read_failure
 from wellbook.sources.tables import Contribution, Source
 from wellbook.storage.files import Files
-from wellbook.storage.workspace import materialize, scratch_path, unsorted_writes
+from wellbook.storage.workspace import scratch_path, unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -74,16 +74,7 @@ class Intake:
         Raises:
             NoDataError: If no source can be read or no row is in scope.
         """
-        usable = [each.reports for each in self._contributions.values() if each.reports is not None]
-        if not usable:
-            reasons = {account.name: account.incident for account in self.accounts}
-            raise NoDataError(f"no source can be read: {reasons}")
-        if not any(account.in_scope for account in self.accounts):
-            raise NoDataError("no row is in scope")
-        reports = union_reports(usable)
-        if not adapt_keys:
-            reports = with_all_report_columns(reports)
-        return consolidate(reports, self._settings)
+        return consolidate(self._reports(adapt_keys), self._settings)
 
     def store_facts(
         self, store: Callable[[DataFrame], _Stored], adapt_keys: bool = True
@@ -93,10 +84,36 @@ class Intake:
         A source that fails while they are read is replaced or left out whole, and the write is
         repeated. None of its rows is then counted or displaces another.
         """
+        return self._with_repairs(lambda: store(self.plan_facts(adapt_keys)))
+
+    def facts(self, adapt_keys: bool = True) -> DataFrame:
+        """The fact rows, stored in buckets of wells so that no table shuffles them again."""
+        with unsorted_writes(self._spark):
+            return self._with_repairs(lambda: self._stored_facts(self._reports(adapt_keys)))
+
+    def _reports(self, adapt_keys: bool) -> DataFrame:
+        usable = [each.reports for each in self._contributions.values() if each.reports is not None]
+        if not usable:
+            reasons = {account.name: account.incident for account in self.accounts}
+            raise NoDataError(f"no source can be read: {reasons}")
+        if not any(account.in_scope for account in self.accounts):
+            raise NoDataError("no row is in scope")
+        reports = union_reports(usable)
+        return reports if adapt_keys else with_all_report_columns(reports)
+
+    def _stored_facts(self, reports: DataFrame) -> DataFrame:
+        settings, buckets = self._settings, well_buckets(self._spark, self._settings)
+        path = self._files.qualified(scratch_path(self._spark))
+        if not self._cache:
+            facts = enrich(deduplicate_by_well(reports, buckets), settings, names=reports)
+            return store_by_well(facts, path, buckets)
+        return store_by_well(consolidate(reports, settings), path, buckets)
+
+    def _with_repairs(self, write: Callable[[], _Stored]) -> _Stored:
         repairs = Counter()
         while True:
             try:
-                return store(self.plan_facts(adapt_keys))
+                return write()
             except Exception as error:
                 failure = read_failure(error)
                 source = failure and self._source_of(failure)
@@ -106,17 +123,6 @@ class Intake:
                 log.warning("Source %s: %s", source.name, failure)
                 self._contributions[source] = self._stand_in(source, failure)
 
-    def facts(self, adapt_keys: bool = True) -> DataFrame:
-        """The fact rows, materialised. Those of cached sources stay bucketed by well."""
-
-        def store(facts: DataFrame) -> DataFrame:
-            if not self._cache:
-                return materialize(facts)
-            path = self._files.qualified(scratch_path(self._spark))
-            return self._cache.store_by_well(facts, path)
-
-        return self.store_facts(store, adapt_keys)
-
     def _take(self, source: Source, refresh: bool) -> Contribution:
         if self._cache:
             return self._cache.contribution(source, refresh)
