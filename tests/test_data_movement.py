@@ -133,3 +133,22 @@ def test_facts_without_a_cache_are_shuffled_once_and_stay_dealt_by_well(spark, t
     facts.groupBy("pozo_id").count().write.parquet(str(tmp_path / "wells"))
     assert whole_row_shuffles(writes) == 1 and "Exchange" not in writes[-1].plan
     assert_same_rows(facts, build_facts(read_reports(spark, sources)))
+
+
+def test_the_best_cached_source_is_not_copied_for_each_run(spark, tmp_path):
+    sources = [source_of(spark, tmp_path, rank, range(90 + rank * 10)) for rank in (1, 2)]
+    facts = Intake(spark, sources, cache_folder=str(tmp_path / "cache")).facts()
+    copied = [path for path in facts.inputFiles() if "/cache/" not in path]
+    assert spark.read.parquet(*copied).count() == 10
+    assert_same_rows(facts, build_facts(read_reports(spark, sources)))
+
+
+@pytest.mark.parametrize("ranks", [[1], [1, 2]])
+def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
+    sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]
+    intake = Intake(spark, sources, cache_folder=str(tmp_path / "cache"))
+    for file in tmp_path.glob("cache/*-1/*/_prepared/**/*.parquet"):
+        # Made-up damage.
+        file.write_bytes(bytes(file.stat().st_size))
+    assert_same_rows(intake.facts(), build_facts(read_reports(spark, sources)))
+    assert intake.accounts[0].error

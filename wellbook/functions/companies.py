@@ -28,7 +28,8 @@ def company_group(column: str, rules: tuple[CompanyRule, ...]) -> Column:
     choice = F.when(F.lit(False), None)
     for rule in sorted(rules):
         choice = choice.when(name.contains(rule.pattern), rule.group)
-    return F.coalesce(choice, fallback_group(name))
+    # The constant shows Spark that this is never null, so a null filter tests no rule again.
+    return F.coalesce(choice, fallback_group(name), F.lit(NAMELESS_GROUP))
 
 
 def fallback_group(name: Column) -> Column:

@@ -9,10 +9,13 @@ from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wellbook.columns import REPORT_KEY
 from wellbook.errors import NoDataError, UnreadableSourceError, WellbookError
-from wellbook.operators.facts import consolidate, deduplicate_by_well, enrich
+from wellbook.operators.facts import consolidate, deduplicate, deduplicate_by_well, enrich
 from wellbook.operators.normalize import union_reports, with_all_report_columns
+from wellbook.operators.rule_index import MAX_INLINE_RULES
 from wellbook.session import concurrent_jobs
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.accounts import SourceAccount
@@ -107,7 +110,18 @@ class Intake:
         if not self._cache:
             facts = enrich(deduplicate_by_well(reports, buckets), settings, names=reports)
             return store_by_well(facts, path, buckets)
-        return store_by_well(consolidate(reports, settings), path, buckets)
+        usable = [each for each in self._contributions.values() if each.reports is not None]
+        best = min(usable, key=lambda each: each.account.rank)
+        worse = sum(each.account.rank > best.account.rank for each in usable)
+        all_win = worse == len(usable) - 1 and set(REPORT_KEY) <= set(best.reports.columns)
+        if not (worse and all_win) or len(settings.company_rules) > MAX_INLINE_RULES:
+            return store_by_well(consolidate(reports, settings), path, buckets)
+        # The best source's prepared reports all win, and enriching them takes no join. So they are
+        # read from the cache, and only what the other sources add is written. That merge still
+        # reads every cell, so that damage shows here.
+        leads = F.col("source_rank") == best.account.rank
+        added = store_by_well(deduplicate(reports).where(~leads), path, buckets)
+        return enrich(reports.where(leads).union(added), settings)
 
     def _with_repairs(self, write: Callable[[], _Stored]) -> _Stored:
         repairs = Counter()
