@@ -11,7 +11,9 @@ from tests import builders
 from tests.compare import assert_same_rows
 from wellbook.operators import summaries
 from wellbook.operators.facts import build_facts, deduplicate, deduplicate_by_well
+from wellbook.plans import runs
 from wellbook.publishing.catalog import DETAIL
+from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import export_table
 from wellbook.publishing.reissues import ReissuableFacts
 from wellbook.sources.intake import Intake
@@ -143,6 +145,14 @@ def test_the_best_cached_source_is_not_copied_for_each_run(spark, tmp_path):
     assert_same_rows(facts, build_facts(read_reports(spark, sources)))
 
 
+def test_compared_runs_share_unchanged_years_and_keep_both_manifests(spark, awkward_dir, tmp_path):
+    compared = runs.run_comparison(spark, awkward_dir, output_dir=str(tmp_path))
+    earlier, later = Edition.standing(spark, str(tmp_path)).history()
+    assert any(map(later.took_over, later.listing(DETAIL.name).parts.values()))
+    expected = [(earlier.manifest["registros"], later.manifest["registros"])]
+    assert_same_rows(compared.where("medida = 'registros'").select("antes", "despues"), expected)
+
+
 @pytest.mark.parametrize("ranks", [[1], [1, 2]])
 def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
     sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]

@@ -55,15 +55,16 @@ def run_manifest(
 def run_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = EDITION, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish before and after the current year is reissued, and compare the two manifests."""
+    """Publish before and after the current year is reissued, and compare the two manifests.
+
+    The runs share a cache and an output folder, whose history keeps the earlier manifest. So the
+    settled sources are prepared once, and unchanged years of the detail table are written once.
+    """
     registry = Registry(spark, data_dir, settings).with_company_rules()
     folder = output_dir or new_folder(spark, "run_comparison")
-    *settled, current_year = registry.sources()
-    manifests = []
-    for name, last_source in (("earlier", current_year), ("later", registry.reissue())):
-        publish_sources(spark, [*settled, last_source], join(folder, name), registry.settings)
-        manifests.append(read_manifest(spark, join(folder, name)))
-    return compare_manifests(*manifests)
+    first = _publish_before_and_after_reissue(registry, folder)
+    earlier, later = read_manifest(spark, folder, first.number), read_manifest(spark, folder)
+    return compare_manifests(earlier, later)
 
 
 def full_refresh_restart(
@@ -167,6 +168,15 @@ def degraded_run(
     return publish_sources(spark, [*unreachable, last], folder, registry.settings).to_frame(spark)
 
 
+@discarding_intermediates()
+def _publish_before_and_after_reissue(registry: Registry, folder: str) -> Edition:
+    """Publish both editions from a cache that lasts for the two runs, and return the first."""
+    spark, sources, cache = registry.spark, registry.sources(), scratch_path(registry.spark)
+    first = publish_sources(spark, sources, folder, registry.settings, cache).edition
+    publish_sources(spark, [*sources[:-1], registry.reissue()], folder, registry.settings, cache)
+    return first
+
+
 class _RehearsedStop(WellbookError):
     """Ends the first run of a restart rehearsal."""
 

@@ -198,7 +198,7 @@ class Edition:
         return [path for name in settled for path in unused(name)]
 
     def _archived(self, number: int) -> Edition | None:
-        files, path = Files(self.spark), _archive_path(self.folder, number)
+        files, path = Files(self.spark), archive_path(self.folder, number)
         if not files.exists(path):
             return None
         return Edition(self.spark, self.folder, json.loads(files.read_text(path)))
@@ -241,7 +241,7 @@ class Draft:
             "partes": {name: _described(table.parts) for name, table in tables.items()},
         }
         if self.previous.number:
-            _write_manifest(self.previous, _archive_path(folder, self.previous.number))
+            _write_manifest(self.previous, archive_path(folder, self.previous.number))
         if Edition.standing(spark, folder).number != self.previous.number:
             raise WellbookError(f"another run has published to {folder} in the meantime")
         self.may_be_published = True
@@ -263,15 +263,16 @@ def next_edition(spark: SparkSession, folder: str) -> Iterator[Draft]:
             own.remove()
 
 
+def archive_path(folder: str, number: int) -> str:
+    """Where an edition's manifest is kept once another has replaced it."""
+    return join(folder, _HISTORY, f"{number:06}.json")
+
+
 def _write_manifest(edition: Edition, path: str) -> None:
     text = json.dumps(edition.manifest, ensure_ascii=False, indent=1)
     Files(edition.spark).write_text(path, text)
 
 
-def _archive_path(folder: str, number: int) -> str:
-    return join(folder, _HISTORY, f"{number:06}.json")
-
-
 def _folder_label(number: int) -> str:
     return f"{_FOLDER_PREFIX}{number:06}"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import percentage
-from wellbook.publishing.edition import MANIFEST_FILE
+from wellbook.publishing.edition import MANIFEST_FILE, archive_path
 from wellbook.storage.files import join, literal
 
 MANIFEST_SCHEMA = (
@@ -17,10 +17,10 @@ MANIFEST_SCHEMA = (
 _TOTALS = ("registros", "pozos", "empresas", "yacimientos")
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of the run in ``folder``, as one row."""
-    path = literal(join(folder, MANIFEST_FILE))
-    return spark.read.schema(MANIFEST_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+def read_manifest(spark: SparkSession, folder: str, earlier: int | None = None) -> DataFrame:
+    """The standing manifest in ``folder``, or that of an ``earlier`` edition, as one row."""
+    path = join(folder, MANIFEST_FILE) if earlier is None else archive_path(folder, earlier)
+    return spark.read.schema(MANIFEST_SCHEMA).json(literal(path), multiLine=True, mode="FAILFAST")
 
 
 def compare_manifests(earlier: DataFrame, later: DataFrame) -> DataFrame:
