@@ -153,6 +153,13 @@ def test_compared_runs_share_unchanged_years_and_keep_both_manifests(spark, awkw
     assert_same_rows(compared.where("medida = 'registros'").select("antes", "despues"), expected)
 
 
+def test_a_rollback_rehearsal_parses_each_source_once(spark, awkward_dir, monkeypatch):
+    load, parsed = Source.load, []
+    monkeypatch.setattr(Source, "load", lambda *given: parsed.append(given[0].name) or load(*given))
+    runs.edition_rollback(spark, awkward_dir)
+    assert len(parsed) == len(set(parsed)) == 5
+
+
 @pytest.mark.parametrize("ranks", [[1], [1, 2]])
 def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
     sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]
