@@ -160,6 +160,11 @@ def test_a_rollback_rehearsal_parses_each_source_once(spark, awkward_dir, monkey
     assert len(parsed) == len(set(parsed)) == 5
 
 
+def test_a_run_stopped_after_one_table_has_not_written_the_detail(spark, awkward_dir, writes):
+    runs.full_refresh_restart(spark, awkward_dir)
+    assert sum(path.endswith(DETAIL.name) for path, _ in writes) == 1
+
+
 @pytest.mark.parametrize("ranks", [[1], [1, 2]])
 def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
     sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]

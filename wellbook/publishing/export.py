@@ -164,8 +164,10 @@ def export_all(
     with next_edition(spark, folder) as draft:
         with concurrent_jobs(spark, concurrency) as submit:
             summary = submit(_write_summary, facts, draft)
-            longest_first = sorted(tables, key=lambda table: table is not DETAIL)
-            attempts = {table: submit(attempt, table, draft, summary) for table in longest_first}
+            # Beside other tables the longest starts first. One at a time it comes last, so that a
+            # run which stops early has not written it in vain.
+            in_turn = sorted(tables, key=lambda table: table is DETAIL, reverse=concurrency > 1)
+            attempts = {table: submit(attempt, table, draft, summary) for table in in_turn}
             for finished in as_completed(attempts.values()):
                 on_table(finished.result())
             entries, _, sources = summary.result()
