@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 from wellbook.operators import summaries
 from wellbook.operators.facts import build_facts, deduplicate, deduplicate_by_well
 from wellbook.plans import runs
+from wellbook.plans.registry import Registry
 from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import export_table
@@ -165,6 +166,20 @@ def test_a_run_stopped_after_one_table_has_not_written_the_detail(spark, awkward
     assert sum(path.endswith(DETAIL.name) for path, _ in writes) == 1
 
 
+def test_only_reissued_years_are_built_again(spark, awkward_dir, tmp_path, monkeypatch):
+    def counting(reports, settings):
+        built.append(reports.count())
+        return build_facts(reports, settings)
+
+    built, registry = [], Registry(spark, awkward_dir).with_company_rules()
+    monkeypatch.setattr(runs, "build_facts", counting)
+    runs.published_changes(spark, awkward_dir, output_dir=str(tmp_path))
+    later = registry.reports(*registry.sources()[:-1], registry.reissue())
+    assert built[1] < later.count()
+    published = Edition.standing(spark, str(tmp_path)).read(DETAIL.name)
+    assert_same_rows(published, build_facts(later, registry.settings))
+
+
 @pytest.mark.parametrize("ranks", [[1], [1, 2]])
 def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
     sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]

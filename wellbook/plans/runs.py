@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellbook.columns import computed_once
 from wellbook.errors import WellbookError
 from wellbook.operators.facts import build_facts
 from wellbook.plans.registry import EDITION, Registry
@@ -23,7 +24,13 @@ from wellbook.settings import Settings
 from wellbook.sources.landing import lay_out
 from wellbook.sources.tables import Source
 from wellbook.storage.files import join
-from wellbook.storage.workspace import discarding_intermediates, new_folder, scratch_path
+from wellbook.storage.pruning import in_years_of
+from wellbook.storage.workspace import (
+    discarding_intermediates,
+    materialize,
+    new_folder,
+    scratch_path,
+)
 
 
 def csv_full_run(
@@ -131,11 +138,22 @@ def published_changes(
     folder = output_dir or new_folder(spark, "published_changes")
     *settled, current_year = registry.sources()
 
-    def publish(last: Source) -> Edition:
-        facts = build_facts(registry.reports(*settled, last), registry.settings)
-        return export_table(DETAIL, facts, folder, registry.settings)
+    def with_years(*sources: Source) -> DataFrame:
+        reports = computed_once(registry.reports(*sources), "fecha")
+        return reports.withColumn("anio", F.year("fecha"))
 
-    return detail_changes(publish(current_year), publish(registry.reissue()))
+    def facts_of(reports: DataFrame) -> DataFrame:
+        return materialize(build_facts(reports, registry.settings), "zstd")
+
+    def publish(facts: DataFrame) -> Edition:
+        return export_table(DETAIL, facts, folder, registry.settings, stored=True)
+
+    # Reports compete only within a date, so a year that neither edition has keeps its facts.
+    reissued = in_years_of(with_years(current_year)) | in_years_of(with_years(registry.reissue()))
+    with discarding_intermediates():
+        before = facts_of(registry.reports(*settled, current_year))
+        rebuilt = facts_of(with_years(*settled, registry.reissue()).where(reissued).drop("anio"))
+        return detail_changes(publish(before), publish(before.where(~reissued).union(rebuilt)))
 
 
 def edition_rollback(

@@ -96,16 +96,21 @@ class _Summary(NamedTuple):
 
 @discarding_intermediates()
 def export_table(
-    table: PublishedTable, facts: DataFrame, folder: str, settings: Settings = DEFAULTS
+    table: PublishedTable,
+    facts: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    stored: bool = False,
 ) -> Edition:
     """Publish an edition in which one table is new and all others stay.
 
-    The manifest's totals describe the detail table, so they change only with that.
+    The manifest's totals describe the detail table, so they change only with that. It takes several
+    passes over the facts, which are therefore materialised unless they are ``stored`` already.
     """
     spark, entries = facts.sparkSession, {"fuente": settings.origin}
     with next_edition(spark, folder) as draft:
         if table is DETAIL:
-            facts = materialize(facts, "zstd")
+            facts = facts if stored else materialize(facts, "zstd")
             with concurrent_jobs(spark) as submit:
                 summary = submit(_write_summary, facts, draft)
                 outcome = _write_detail(facts, draft, summary, settings)
