@@ -13,10 +13,13 @@ from wellbook.operators import summaries
 from wellbook.operators.facts import build_facts, deduplicate, deduplicate_by_well
 from wellbook.plans import runs
 from wellbook.plans.registry import Registry
+from wellbook.publishing import stores
 from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import export_table
 from wellbook.publishing.reissues import ReissuableFacts
+from wellbook.publishing.runs import restate_groups
+from wellbook.settings import Settings, rules_from
 from wellbook.sources.intake import Intake
 from wellbook.sources.tables import Source, read_reports
 
@@ -180,6 +183,15 @@ def test_only_reissued_years_are_built_again(spark, awkward_dir, tmp_path, monke
     assert_same_rows(published, build_facts(later, registry.settings))
 
 
+def test_a_restatement_merges_the_moved_rows_once(spark, tmp_path, writes):
+    store = stores.fact_store(spark, str(tmp_path))
+    stores.load_facts(store, builders.reports(spark, [{}, {"pozo_id": "2", "empresa": "BETA"}]))
+    settings = Settings(company_rules=rules_from({"Holding": ["ALFA"]}))
+    edition = restate_groups(store, str(tmp_path / "published"), settings).edition
+    assert sum("LeftAnti" in plan for _, plan in writes) == 1
+    assert_same_rows(edition.read(DETAIL.name).select("empresa_grupo"), [("Holding",), ("Beta",)])
+
+
 @pytest.mark.parametrize("ranks", [[1], [1, 2]])
 def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
     sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]
