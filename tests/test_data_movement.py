@@ -22,6 +22,7 @@ from wellbook.publishing.runs import restate_groups
 from wellbook.settings import Settings, rules_from
 from wellbook.sources.intake import Intake
 from wellbook.sources.tables import Source, read_reports
+from wellbook.streaming.sources import FactStream
 
 
 class Write(NamedTuple):
@@ -192,6 +193,13 @@ def test_a_restatement_merges_the_moved_rows_once(spark, tmp_path, writes):
     assert_same_rows(edition.read(DETAIL.name).select("empresa_grupo"), [("Holding",), ("Beta",)])
 
 
+def test_a_batch_of_facts_is_not_shuffled_again_to_be_stored(spark, tmp_path, writes):
+    job, batch = FactStream(spark, str(tmp_path)), builders.reports(spark, [{}, {"fecha": None}])
+    job.apply_batch(batch, 0)
+    assert whole_row_shuffles(writes) == 1
+    assert_same_rows(job.output.read(), build_facts(batch))
+
+
 @pytest.mark.parametrize("ranks", [[1], [1, 2]])
 def test_damage_to_the_best_cached_source_is_repaired_before_it_is_read(spark, tmp_path, ranks):
     sources = [source_of(spark, tmp_path, rank, range(rank * 5)) for rank in ranks]

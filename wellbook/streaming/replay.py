@@ -26,7 +26,7 @@ def replay_tables(job: StreamJob, *tables: DataFrame, waves: int = 3) -> DataFra
     streams = []
     for number, table in enumerate(tables):
         dealt = table.select(*job.reads, F.pmod(F.xxhash64("row_ord"), F.lit(waves)).alias("wave"))
-        dealt.write.partitionBy("wave").parquet(join(work, f"waiting-{number}"))
+        dealt.write.partitionBy("wave").parquet(join(work, f"waiting-{number}"), compression="zstd")
         inbox = join(work, f"inbox-{number}")
         files.make_folder(inbox)
         reader = job.spark.readStream.schema(dealt.drop("wave").schema)

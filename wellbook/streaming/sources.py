@@ -32,7 +32,7 @@ class FactStream(StreamJob):
         return filter_scope(_reports(streams, self.settings), self.settings.scope)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(enrich(deduplicate(batch), self.settings))
+        arrived = materialize(enrich(deduplicate(batch), self.settings), "zstd")
 
         def same_years(version: int) -> DataFrame:
             return self.output.read(version).where(in_years_of(arrived))
