@@ -16,7 +16,9 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, odd_rows, plan_of, read_rows, with_clashing_columns
 from wellbook.llm import jobs, pretokens
-from wellbook.llm.bpe import ByteBpe
+from wellbook.llm.bpe import ByteBpe, _documents
+from wellbook.llm.buffers import offsets_of
+from wellbook.llm.word_index import JoinedBlock
 from wellbook.small_tables import small_table
 
 RANK_FILE = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken"
@@ -71,6 +73,20 @@ def test_the_lowest_rank_merges_first_and_never_across_words(spark):
     assert encoded.first().ids == packed([260, ord(" "), 257, 257])
 
 
+def test_a_large_block_is_reassembled_in_small_batches_of_whole_documents():
+    lengths = [0, 300_000, 0, *[1_000] * 2_000, 0]
+    doc_ids, offsets = pa.array([None, *range(1, len(lengths))]), offsets_of(lengths)
+    slots = np.arange(offsets[-1], dtype=np.uint32) % 7
+    values = pa.record_batch({"ids": [packed([100 + slot]) for slot in range(7)]})
+    table = _documents(JoinedBlock(doc_ids, offsets, slots, values))
+    assert table.to_pydict() == {
+        "doc_id": doc_ids.to_pylist(),
+        "n_tokens": lengths,
+        "ids": [packed(ids) for ids in np.split(100 + slots, offsets[1:-1])],
+    }
+    assert max(batch.nbytes for batch in table.to_batches()) < 2 << 20
+
+
 def test_unknown_and_null_ids(spark, bpe):
     ids = small_table(spark, [(packed([64, 2**32 - 1]),), (None,)], "ids binary")
     assert_same_rows(ids.select(bpe.decode("ids")), [("a\ufffd".encode(),), (None,)])

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
@@ -14,6 +15,7 @@ from wellbook.small_tables import small_table
 
 CLEAN, JUNK = range(100, 400), range(400, 460)
 COPIES, NEAR_COPIES = range(500, 520), range(600, 620)
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_corpus(spark, folder, rows, good_ids) -> list[str]:
@@ -79,6 +81,40 @@ def test_a_second_run_resumes_after_the_finished_stages(spark, finished):
     assert [path.parent.name for path in folder.glob("out/*/attempt-2")] == ["5_bpe_encode"]
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "simhash_near_dedup", "bpe_encode"])
+def test_texts_and_ids_reach_python_in_small_batches(spark, tmp_path, monkeypatch, request, name):
+    request.addfinalizer(lambda: spark.conf.unset(BATCH_SETTING))
+    received, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    arrow_udf = F.arrow_udf
+
+    def watched_udf(function, result_type):
+        def watched(column):
+            received.add(column.nbytes)
+            oversized.add(int(column.nbytes > 3 << 20))
+            return function(column)
+
+        return arrow_udf(watched, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    write_corpus(spark, tmp_path, [], range(20))
+    text = F.concat(F.lit(prose(random.Random(0), 5_000)), F.col("id").cast("string"))
+    docs = spark.range(200, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    result.write.parquet(str(tmp_path / "result"))
+    assert received.value > 6 << 20
+    assert oversized.value == 0
+
+
+@pytest.mark.parametrize("own_limit", [None, "1m"])
+def test_a_run_restores_the_batch_limit(spark, spark_conf, tmp_path, monkeypatch, own_limit):
+    if own_limit:
+        spark_conf(BATCH_SETTING, own_limit)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    write_corpus(spark, tmp_path, [(1, "one text")], [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert spark.conf.get(BATCH_SETTING, None) == own_limit
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_a_corpus_without_labels(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows, [])

@@ -33,6 +33,7 @@ from wellbook.storage.files import Files
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _ID_BYTES_AT_ONCE = 2 << 20
+_WORDS_AT_ONCE = 1 << 17
 
 
 class ByteBpe:
@@ -116,6 +117,14 @@ class ByteBpe:
 
 
 def _documents(block: JoinedBlock) -> pa.Table:
-    ids = splice(block.values["ids"], block.slots, block.offsets)
-    n_tokens = np.diff(unpack(ids)[1]).astype(np.int64) // TOKEN_ID.itemsize
-    return pa.table({"doc_id": block.doc_ids, "n_tokens": n_tokens, "ids": ids})
+    """A block's whole documents in small batches, which Spark takes over one at a time."""
+    marks = np.arange(0, block.offsets[-1], _WORDS_AT_ONCE)
+    edges = np.unique([0, *np.searchsorted(block.offsets, marks), len(block.doc_ids)])
+    batches = []
+    for first, end in itertools.pairwise(edges):
+        doc_ids, offsets = block.doc_ids[first:end], block.offsets[first : end + 1]
+        slots = block.slots[offsets[0] : offsets[-1]]
+        ids = splice(block.values["ids"], slots, offsets - offsets[0])
+        n_tokens = np.diff(unpack(ids)[1]).astype(np.int64) // TOKEN_ID.itemsize
+        batches.append(pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, "ids": ids}))
+    return pa.Table.from_batches(batches)

@@ -109,14 +109,25 @@ def _undecided(corpus: DataFrame) -> Model:
 
 
 def _fitted(start: Model, positives: np.ndarray, corpus: DataFrame, prior: float) -> Model:
+    if not len(positives):
+        return start
+    # Every file scan and every stage costs the application a broadcast with megabytes of buffers,
+    # and passes follow each other faster than those are freed. So all passes share one scan.
+    features = corpus.select("features")
+    tasks = features.rdd.getNumPartitions()
+
     def unlabelled_loss(model: Model) -> np.ndarray:
         def loss_and_rows(batch: pa.RecordBatch) -> np.ndarray:
             return np.append(model.summed_loss(_matrix(batch["features"])), len(batch))
 
-        totals = sum_over_batches(corpus.select("features"), loss_and_rows)
+        totals = sum_over_batches(features, loss_and_rows, tasks)
         return totals[:-1] / totals[-1]
 
-    return pu_learning.fit(start, positives, unlabelled_loss, prior) if len(positives) else start
+    features.persist()
+    try:
+        return pu_learning.fit(start, positives, unlabelled_loss, prior)
+    finally:
+        features.unpersist()
 
 
 def _histograms(model: Model, positives: np.ndarray, corpus: DataFrame) -> np.ndarray:

@@ -19,21 +19,28 @@ def term(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"term": [values.astype(np.float64).tobytes()]})
 
 
-def sum_of_terms(terms: DataFrame) -> np.ndarray | int:
-    """The flat sum of rows of ``TERMS``; 0 if there are none."""
+def sum_of_terms(terms: DataFrame, at_most: int | None = None) -> np.ndarray | int:
+    """The flat sum of rows of ``TERMS``; 0 if there are none.
+
+    Rows that are known to number ``at_most`` a few are added up without a shuffle.
+    """
 
     def add(batch: pa.RecordBatch) -> np.ndarray:
         return sum(np.frombuffer(row.as_py()) for row in batch["term"])
 
-    subtotals = _per_task(terms.repartition(_GROUPS), add).collect()
-    return sum(np.frombuffer(row.term) for row in subtotals)
+    if at_most is None or at_most > _GROUPS:
+        terms = _per_task(terms.repartition(_GROUPS), add)
+    return sum(np.frombuffer(row.term) for row in terms.collect())
 
 
 def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], tasks: int | None = None
 ) -> np.ndarray | int:
-    """The flat sum of what ``measure`` makes of every batch of rows; 0 if there are none."""
-    return sum_of_terms(_per_task(rows, measure))
+    """The flat sum of what ``measure`` makes of every batch of rows; 0 if there are none.
+
+    ``tasks`` is the number of the rows' partitions, if the caller knows it.
+    """
+    return sum_of_terms(_per_task(rows, measure), tasks)
 
 
 def _per_task(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
