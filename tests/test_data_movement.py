@@ -18,7 +18,7 @@ from wellbook.publishing.catalog import DETAIL
 from wellbook.publishing.edition import Edition
 from wellbook.publishing.export import export_table
 from wellbook.publishing.reissues import ReissuableFacts
-from wellbook.publishing.runs import restate_groups
+from wellbook.publishing.runs import publish_sources, restate_groups
 from wellbook.settings import Settings, rules_from
 from wellbook.sources.intake import Intake
 from wellbook.sources.tables import Source, read_reports
@@ -150,6 +150,21 @@ def test_the_best_cached_source_is_not_copied_for_each_run(spark, tmp_path):
     assert_same_rows(facts, build_facts(read_reports(spark, sources)))
 
 
+def test_the_yearly_and_per_well_tables_share_one_pass(
+    spark, spark_conf, awkward_dir, tmp_path, writes
+):
+    spark_conf("spark.sql.maxMetadataStringLength", 2000)
+    registry = Registry(spark, awkward_dir).with_company_rules()
+    output, cache = str(tmp_path / "output"), str(tmp_path / "cache")
+    report = publish_sources(spark, registry.sources(), output, registry.settings, cache)
+    assert not report.failures
+    # The merge, the rollup, the monthly table, the decline curves and the detail.
+    passes = [plan for _, plan in writes if "/cache/source-prod_history/" in plan]
+    assert sum("Bucketed" in plan for plan in passes) == 5
+    (rollup,) = [plan for plan in passes if "oil_month_bits" in plan]
+    assert "Exchange" not in rollup
+
+
 def test_compared_runs_share_unchanged_years_and_keep_both_manifests(spark, awkward_dir, tmp_path):
     compared = runs.run_comparison(spark, awkward_dir, output_dir=str(tmp_path))
     earlier, later = Edition.standing(spark, str(tmp_path)).history()

dashboard_publication: build five tables and the summary from one rollup

Symptom: Each publishing run read all fact rows once per table, so the field, top-well, efficiency, market-share and new-well tables and the manifest's summary took six full passes.
Evidence: On 0.10 GB each of those six passes read 1,956,930 rows; the same facts added up per well and year are 244,939 rows.
Fix: publish_sources adds the facts up per well and year once, inside their buckets and without a shuffle, and the same operators read that rollup. Facts that lack a column keep the direct path.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 5554 -> 3697 s, shuffle 3.78 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 23.05 -> 16.11 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 141 -> 117 MB; at 6 GB of input CPU 18887 -> 13928 s, shuffle 20.30 -> 20.19 GB, spill 0.00 -> 0.00 GB, read 131.39 -> 91.64 GB, longest task 45 -> 68 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 4883 -> 3688 s, shuffle 5.47 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 20.96 -> 15.23 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -44,16 +44,29 @@ def year_part(facts: DataFrame) -> Column:
 
 def digest(rows: DataFrame) -> Column:
     """An aggregate that is equal for equal rows in any order, as in a ``Tally``; null for none."""
-    return F.sum(_row_hash(rows).cast(_HASH_TERM)).cast("string").alias("huella")
+    return hash_sum(rows).cast("string").alias("huella")
 
 
-def summarize(facts: DataFrame) -> DataFrame:
-    """The summary of fact rows. A row of it describes one ``valor`` of one ``columna``."""
+def hash_sum(rows: DataFrame) -> Column:
+    """The ``digest`` as a number, which adds up over groups of rows."""
+    return F.sum(_row_hash(rows).cast(_HASH_TERM))
+
+
+def summarize(facts: DataFrame, rolled_up: bool = False) -> DataFrame:
+    """The summary of fact rows. A row of it describes one ``valor`` of one ``columna``.
+
+    With ``rolled_up``, the facts are given as their rollup; see ``operators.rollups``.
+    """
+    day = _or_null(facts, "fecha", "date")
+    if rolled_up:
+        figures = ["hasta", "registros", "hash"]
+    else:
+        figures = [day.alias("hasta"), F.lit(1).alias("registros"), _row_hash(facts).alias("hash")]
     narrow = facts.select(
         year_part(facts).alias("parte"),
-        _or_null(facts, "fecha", "date").alias("fecha"),
+        day.alias("fecha"),
         _or_null(facts, "boe", "double").alias("boe"),
-        _row_hash(facts).alias("hash"),
+        *figures,
         *present(facts, _SOURCE, *_SETS),
     )
     names = present(facts, _SOURCE, *_SETS)
@@ -66,9 +79,9 @@ def summarize(facts: DataFrame) -> DataFrame:
     word = F.shiftright("number", 6).alias("palabra")
     return stacked.groupBy("parte", "columna", "valor", word).agg(
         F.expr("bit_or(if(valor IS NULL, 0, shiftleft(1L, int(number % 64))))").alias("bits"),
-        F.count(per_source("hash")).alias("registros"),
+        F.sum(per_source("registros").otherwise(0)).alias("registros"),
         F.min(per_source("fecha")).alias("desde"),
-        F.max(per_source("fecha")).alias("hasta"),
+        F.max(per_source("hasta")).alias("hasta"),
         F.sum(per_source("boe")).alias("boe"),
         F.sum(per_source("hash").cast(_HASH_TERM)).alias("huella"),
     )

@@ -3,6 +3,8 @@
 A row with a null in a grouping column is left out of that table; ``quality.output_coverage``
 measures the loss. A grouping column that no source provides drops out of the key instead, and a
 table whose measures are missing raises ``MissingColumnsError``.
+
+With ``rolled_up``, the facts are given as their rollup; see ``operators.rollups``.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from wellbook.columns import FILE_ORDER, present, require
 from wellbook.functions.metrics import well_stage
 from wellbook.functions.numbers import percentage, round_aggregate, round_even, total
 from wellbook.functions.periods import index_of, index_year, month_label
+from wellbook.operators.rollups import months_of
 from wellbook.operators.standings import with_period_totals
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.small_tables import small_table
@@ -54,7 +57,7 @@ def field_production(facts: DataFrame) -> DataFrame:
     )
 
 
-def well_totals(facts: DataFrame) -> DataFrame:
+def well_totals(facts: DataFrame, rolled_up: bool = False) -> DataFrame:
     """Lifetime totals and active span per well.
 
     A well that changed company group, field or formation has one entry for each combination.
@@ -65,39 +68,50 @@ def well_totals(facts: DataFrame) -> DataFrame:
         total("petroleo_m3").alias("petroleo_total_m3"),
         total("gas_mm3").alias("gas_total_mm3"),
         total("boe").alias("boe_acumulado"),
-        _distinct_months().alias("meses_activo"),
+        _distinct_months("month_bits" if rolled_up else None).alias("meses_activo"),
         F.min("fecha").alias("primer_mes"),
-        F.max("fecha").alias("ultimo_mes"),
+        F.max("hasta" if rolled_up else "fecha").alias("ultimo_mes"),
     )
 
 
-def top_wells(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def top_wells(
+    facts: DataFrame, settings: Settings = DEFAULTS, rolled_up: bool = False
+) -> DataFrame:
     """The ``settings.top_wells`` entries of ``well_totals`` with the most BOE, ranked from 1."""
-    totals = well_totals(facts)
+    totals = well_totals(facts, rolled_up)
     order = [F.desc("boe_acumulado"), *present(totals, *_WELL_ENTRY)]
     best = totals.orderBy(*order).limit(settings.top_wells)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def well_efficiency(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def well_efficiency(
+    facts: DataFrame, settings: Settings = DEFAULTS, rolled_up: bool = False
+) -> DataFrame:
     """Each well's mean water cut and gas-oil ratio over its months with oil, and its stage."""
     keys = present(facts, "pozo_id", "empresa_grupo", "yacimiento") or ["pozo_id"]
-    require(facts, *keys, "fecha", "petroleo_m3", "gas_mm3", "agua_m3")
-    means = _grouped(facts.where(F.col("petroleo_m3") > 0), keys).agg(
-        round_aggregate(F.avg("water_cut_pct"), 1).alias("water_cut_prom"),
-        round_aggregate(F.avg("gor"), 1).alias("gor_prom"),
-        F.avg("petroleo_m3").alias("petroleo_prom_m3"),
-        _distinct_months().alias("meses"),
+    if rolled_up:
+        producing = facts.where(F.col("petroleo_m3_count") > 0)
+        mean, months = _pooled_mean, _distinct_months("oil_month_bits")
+    else:
+        require(facts, *keys, "fecha", "petroleo_m3", "gas_mm3", "agua_m3")
+        producing = facts.where(F.col("petroleo_m3") > 0)
+        mean, months = F.avg, _distinct_months()
+    means = _grouped(producing, keys).agg(
+        round_aggregate(mean("water_cut_pct"), 1).alias("water_cut_prom"),
+        round_aggregate(mean("gor"), 1).alias("gor_prom"),
+        mean("petroleo_m3").alias("petroleo_prom_m3"),
+        months.alias("meses"),
     )
     stage = well_stage(F.col("water_cut_prom"), settings.stage_limits)
     return means.withColumn("etapa_pozo", stage)
 
 
-def annual_group_boe(facts: DataFrame) -> DataFrame:
+def annual_group_boe(facts: DataFrame, rolled_up: bool = False) -> DataFrame:
     """BOE per year and company group. Bit *m* of ``month_bits`` is set if month *m* has rows."""
     require(facts, "anio", "empresa_grupo", "boe")
+    months = F.col("month_bits") if rolled_up else F.expr("shiftleft(1, mes)")
     return _grouped(facts, ["anio", "empresa_grupo"]).agg(
-        total("boe").alias("boe"), F.bit_or(F.expr("shiftleft(1, mes)")).alias("month_bits")
+        total("boe").alias("boe"), F.bit_or(months).alias("month_bits")
     )
 
 
@@ -113,10 +127,12 @@ def year_coverage(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return months.withColumn("anio_parcial", F.col("meses") < settings.full_year_months)
 
 
-def market_share(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def market_share(
+    facts: DataFrame, settings: Settings = DEFAULTS, rolled_up: bool = False
+) -> DataFrame:
     """Each company group's percentage of the year's BOE, with partial years marked."""
     annual = with_period_totals(
-        materialize(annual_group_boe(facts)),
+        materialize(annual_group_boe(facts, rolled_up)),
         "anio",
         year_boe=F.sum("boe"),
         anio_parcial=is_partial_year(settings),
@@ -195,6 +211,15 @@ def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
     return _without_nulls(rows, keys).groupBy(*keys)
 
 
-def _distinct_months() -> Column:
+def _pooled_mean(name: str) -> Column:
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+
+
+def _distinct_months(bits: str | None = None) -> Column:
+    """Aggregate: how many months fact rows have, or the ``bits`` of a rollup's rows."""
     # The calendar bounds the set, and unlike a distinct count it needs no shuffle of its own.
-    return F.size(F.collect_set(index_of(F.col("fecha")))).cast("bigint")
+    if bits:
+        months = F.array_distinct(F.flatten(F.collect_list(months_of(bits))))
+    else:
+        months = F.collect_set(index_of(F.col("fecha")))
+    return F.size(months).cast("bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ class PublishedTable:
         order: The columns that the rows are sorted by; absent ones are ignored.
         descending: The one of them, if any, that runs from high to low.
         essential: Whether a failure stops the run rather than only being reported.
+        from_rollup: Makes the same table from the facts' rollup, in a run that has one.
     """
 
     name: str
@@ -33,6 +35,7 @@ class PublishedTable:
     order: tuple[str, ...] = ()
     descending: str | None = None
     essential: bool = False
+    from_rollup: Callable[[DataFrame, Settings], DataFrame] | None = None
 
     def sort_order(self, rows: DataFrame) -> list[Column]:
         """The order in which the table's rows are written."""
@@ -57,15 +60,21 @@ FIELD_PRODUCTION = PublishedTable(
     control="boe",
     order=("boe", "yacimiento", "empresa_grupo", "anio"),
     descending="boe",
+    from_rollup=lambda rollup, _: tables.field_production(rollup),
 )
 TOP_WELLS = PublishedTable(
-    "03_top_pozos", tables.top_wells, control="boe_acumulado", order=("rank",)
+    "03_top_pozos",
+    tables.top_wells,
+    control="boe_acumulado",
+    order=("rank",),
+    from_rollup=partial(tables.top_wells, rolled_up=True),
 )
 WELL_EFFICIENCY = PublishedTable(
     "04_eficiencia_pozos",
     tables.well_efficiency,
     control="meses",
     order=("pozo_id", "empresa_grupo", "yacimiento"),
+    from_rollup=partial(tables.well_efficiency, rolled_up=True),
 )
 MARKET_SHARE = PublishedTable(
     "05_market_share",
@@ -73,12 +82,14 @@ MARKET_SHARE = PublishedTable(
     control="boe",
     order=("anio", "market_share_pct", "empresa_grupo"),
     descending="market_share_pct",
+    from_rollup=partial(tables.market_share, rolled_up=True),
 )
 NEW_WELLS = PublishedTable(
     "06_nuevos_pozos",
     lambda facts, _: tables.new_wells(facts),
     control="pozos_nuevos",
     order=("anio_mes_inicio", "empresa_grupo"),
+    from_rollup=lambda rollup, _: tables.new_wells(rollup),
 )
 DETAIL = PublishedTable("07_raw_filtrado", lambda facts, _: facts, control="boe", essential=True)
 DECLINE_CURVES = PublishedTable(

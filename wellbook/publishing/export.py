@@ -129,6 +129,7 @@ def export_all(
     on_table: Callable[[TableOutcome], None] = lambda _: None,
     concurrency: int = CONCURRENT_JOBS,
     incidents: Mapping[str, str] | None = None,
+    rollup: DataFrame | None = None,
 ) -> RunReport:
     """Check the fact rows, write every table from them, and switch to that edition.
 
@@ -145,11 +146,13 @@ def export_all(
         concurrency: How many tables are written at once, so that the small last stages of one do
             not leave the cluster idle.
         incidents: What was wrong with any source, by name; by default, what the manifest says.
+        rollup: The stored rollup of facts that are known to have rows. The summary, and the tables
+            that can be made from it, then read that instead.
 
     Raises:
         NoDataError: If there are no fact rows. Nothing is written.
     """
-    if facts.isEmpty():
+    if rollup is None and facts.isEmpty():
         raise NoDataError("no row is in scope")
     spark, findings = facts.sparkSession, QUALITY_REPORT.build(facts, settings)
 
@@ -158,6 +161,8 @@ def export_all(
             return _write_detail(facts, draft, summary, settings)
         if table is QUALITY_REPORT:
             table = replace(table, build=lambda *_: findings)
+        elif table.from_rollup and rollup is not None:
+            table = replace(table, build=lambda *_: table.from_rollup(rollup, settings))
         try:
             return _write_table(table, facts, draft, settings)
         except Exception as error:
@@ -168,7 +173,7 @@ def export_all(
 
     with next_edition(spark, folder) as draft:
         with concurrent_jobs(spark, concurrency) as submit:
-            summary = submit(_write_summary, facts, draft)
+            summary = submit(_write_summary, facts, draft, rollup)
             # Beside other tables the longest starts first. One at a time it comes last, so that a
             # run which stops early has not written it in vain.
             in_turn = sorted(tables, key=lambda table: table is DETAIL, reverse=concurrency > 1)
@@ -188,8 +193,12 @@ def export_all(
     return RunReport(edition, outcomes, {rank: tally.rows for rank, tally in sources.items()})
 
 
-def _write_summary(facts: DataFrame, draft: Draft) -> _Summary:
-    path, rows = join(draft.name, "resumen"), summaries.summarize(facts)
+def _write_summary(facts: DataFrame, draft: Draft, rollup: DataFrame | None = None) -> _Summary:
+    path = join(draft.name, "resumen")
+    if rollup is None:
+        rows = summaries.summarize(facts)
+    else:
+        rows = summaries.summarize(rollup, rolled_up=True)
     rows.write.parquet(draft.locate(path))
     stored = facts.sparkSession.read.schema(rows.schema).parquet(literal(draft.locate(path)))
     entries = summaries.totals(stored).first().asDict() | {"resumen": path}
