dashboard_publication: audit shared files once

Symptom: Auditing two editions parsed every reused year of the detail CSV twice and scanned each table once per edition.
Evidence: On the small input the audit read 466,275 rows in 23 stages and 10.7 CPU s (event log of the profiler, ended after that size).
Fix: audit_edition takes several editions, reads each distinct file once and gives a part's figures to every edition that lists it; tables is now keyword-only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 5554 -> 3697 s, shuffle 3.78 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 23.05 -> 16.11 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 141 -> 117 MB; at 6 GB of input CPU 18887 -> 13928 s, shuffle 20.30 -> 20.19 GB, spill 0.00 -> 0.00 GB, read 131.39 -> 91.64 GB, longest task 45 -> 68 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 4883 -> 3688 s, shuffle 5.47 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 20.96 -> 15.23 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -123,7 +123,7 @@ def dashboard_publication(
 
     publish(current_year)
     first = publish(registry.reissue(), on_table=stop_after_detail)
-    return audit_edition(first).union(audit_edition(publish(registry.reissue())))
+    return audit_edition(first, publish(registry.reissue()))
 
 
 def published_changes(

@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import total
 from wellbook.publishing.catalog import DETAIL, TABLES, PublishedTable
-from wellbook.publishing.edition import Edition
+from wellbook.publishing.edition import Edition, part_writer
 from wellbook.publishing.export import RunReport
 from wellbook.small_tables import small_table
 
 
-def audit_edition(edition: Edition, tables: Sequence[PublishedTable] = TABLES) -> DataFrame:
-    """Per ``tabla`` and ``parte``, the rows and the control sum that its files hold.
+def audit_edition(*editions: Edition, tables: Sequence[PublishedTable] = TABLES) -> DataFrame:
+    """Per ``edicion``, ``tabla`` and ``parte``, the rows and the control sum that its files hold.
 
     ``archivo`` names the file of a part that is one, and ``reutilizada`` says whether the part was
-    taken over from an earlier edition.
+    taken over from an earlier edition. Several editions of one output folder share a scan per
+    table, in which the files that they have in common are read once.
     """
-
-    def measured(table: PublishedTable) -> DataFrame:
-        rows = edition.read(table.name)
-        part = edition.part_name(table.name, rows)
-        return rows.groupBy(F.lit(table.name).alias("tabla"), part).agg(*table.measures(rows))
-
-    listed = [table for table in tables if table.name in edition.tables]
+    measured = [
+        rows.groupBy(F.lit(table.name).alias("tabla"), *part).agg(*table.measures(rows))
+        for table in tables
+        for rows, part in _scans(editions, table.name)
+    ]
     parts = []
-    for table in listed:
-        for name, part in edition.tables[table.name].parts.items():
-            file = part.path.rpartition("/")[2] if part.files == [part.path] else None
-            parts.append((edition.number, table.name, name, file, edition.took_over(part)))
-    schema = "edicion int, tabla string, parte string, archivo string, reutilizada boolean"
-    figures = reduce(DataFrame.union, map(measured, listed))
-    audit = small_table(edition.spark, parts, schema).join(figures, ["tabla", "parte"], "left")
+    for edition in editions:
+        for table in (each.name for each in tables if each.name in edition.tables):
+            for name, part in edition.tables[table].parts.items():
+                file = part.path.rpartition("/")[2] if part.files == [part.path] else None
+                reused = edition.took_over(part)
+                parts.append((edition.number, table, name, part.writer, file, reused))
+    listed = small_table(
+        editions[0].spark,
+        parts,
+        "edicion int, tabla string, parte string, writer string, archivo string, "
+        "reutilizada boolean",
+    )
+    audit = listed.join(reduce(DataFrame.union, measured), ["tabla", "parte", "writer"], "left")
     return audit.fillna(0).select(
         "edicion", "tabla", "parte", "archivo", "filas", "control", "reutilizada"
     )
@@ -62,3 +67,14 @@ def published_by_source(report: RunReport) -> DataFrame:
         "filas_en_alcance bigint, duplicados bigint",
     )
     return accounts.join(published, "source_rank", "left").fillna(0)
+
+
+def _scans(editions: Sequence[Edition], table: str) -> Iterator[tuple[DataFrame, list[Column]]]:
+    """Per set of columns that a table has in the editions: its rows, and the key of their part."""
+    by_columns: dict[str, list[Edition]] = {}
+    for edition in editions:
+        if table in edition.tables:
+            by_columns.setdefault(edition.tables[table].columns, []).append(edition)
+    for first, *others in by_columns.values():
+        rows = first.read(table, along_with=others)
+        yield rows, [first.part_name(table, rows), part_writer(rows)]

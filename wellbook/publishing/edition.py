@@ -51,6 +51,11 @@ class Part(NamedTuple):
     rows: int
     digest: str | None = None
 
+    @property
+    def writer(self) -> str:
+        """The number and id of the edition in whose folder the files lie."""
+        return self.path.partition("/")[0].removeprefix(_FOLDER_PREFIX)
+
 
 class Listing(NamedTuple):
     """A published table: its columns in DDL form, and its parts by name."""
@@ -143,12 +148,20 @@ class Edition:
         parts: Collection[str] | None = None,
         empty_as_null: bool = False,
         strict: bool = True,
+        along_with: Collection[Edition] = (),
     ) -> DataFrame:
-        """A table's rows from its files; of the detail table, optionally only some years."""
-        listing = self.listing(table)
-        wanted = [part for name, part in listing.parts.items() if parts is None or name in parts]
-        paths = [join(self.folder, part.path) for part in wanted]
-        schema = StructType.fromDDL(listing.columns)
+        """A table's rows from its files; of the detail table, optionally only some years.
+
+        ``along_with`` adds the files of other editions in which the table has the same columns. A
+        file that several editions list is read once.
+        """
+        listed = [
+            join(edition.folder, part.path)
+            for edition in (self, *along_with)
+            for name, part in edition.listing(table).parts.items()
+            if parts is None or name in parts
+        ]
+        paths, schema = list(dict.fromkeys(listed)), StructType.fromDDL(self.listing(table).columns)
         return read_csv_table(self.spark, paths, schema, empty_as_null, strict)
 
     def part_name(self, table: str, rows: DataFrame) -> Column:
@@ -263,6 +276,13 @@ def next_edition(spark: SparkSession, folder: str) -> Iterator[Draft]:
             own.remove()
 
 
+def part_writer(rows: DataFrame) -> Column:
+    """For rows that were read from editions, the ``writer`` of the part in which each stands."""
+    file = rows.metadataColumn("_metadata").file_path
+    from_number_on = F.substring_index(file, f"/{_FOLDER_PREFIX}", -1)
+    return F.substring_index(from_number_on, "/", 1).alias("writer")
+
+
 def archive_path(folder: str, number: int) -> str:
     """Where an edition's manifest is kept once another has replaced it."""
     return join(folder, _HISTORY, f"{number:06}.json")
