@@ -158,9 +158,9 @@ def test_the_yearly_and_per_well_tables_share_one_pass(
     output, cache = str(tmp_path / "output"), str(tmp_path / "cache")
     report = publish_sources(spark, registry.sources(), output, registry.settings, cache)
     assert not report.failures
-    # The merge, the rollup, the monthly table, the decline curves and the detail.
+    # The merge, the rollup, the month totals and the detail.
     passes = [plan for _, plan in writes if "/cache/source-prod_history/" in plan]
-    assert sum("Bucketed" in plan for plan in passes) == 5
+    assert sum("Bucketed" in plan for plan in passes) == 4
     (rollup,) = [plan for plan in passes if "oil_month_bits" in plan]
     assert "Exchange" not in rollup
 

@@ -1,5 +1,6 @@
 """Tables made from a rollup equal those made from the facts. All reports here are made up."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 from tests import builders
 from tests.compare import assert_same_rows
 from wellbook.operators.facts import build_facts
+from wellbook.operators.month_totals import by_calendar_month, month_totals
+from wellbook.operators.quality import quality_report
 from wellbook.operators.rollups import can_roll_up, roll_up
 from wellbook.operators.summaries import summarize
 from wellbook.publishing.catalog import TABLES
@@ -64,3 +67,24 @@ def test_facts_that_lack_a_column_have_no_rollup(spark):
     assert can_roll_up(build_facts(reports))
     for name in ("pozo_id", "fecha", "empresa", "formacion", "agua_m3"):
         assert not can_roll_up(build_facts(reports.drop(name)))
+
+
+# A well that changes hands and back within a month, and a report from the future.
+ODD_MONTHS = [
+    *ODD_REPORTS,
+    OIL | {"fecha": date(2024, 1, 10), "empresa": "BETA"},
+    OIL | {"fecha": date(2999, 1, 1), "agua_m3": -1.0},
+]
+
+
+@pytest.mark.parametrize("reports", [ODD_MONTHS, []], ids=["odd", "empty"])
+def test_tables_and_checks_are_the_same_from_the_month_totals(spark, reports):
+    settings = replace(DEFAULTS, min_curve_wells=1, max_curve_age=14)
+    facts = materialize(builders.facts(spark, reports))
+    months = materialize(month_totals(facts, settings))
+    checked = quality_report(facts.limit(0), settings, by_calendar_month(months))
+    assert_same_rows(checked, quality_report(facts, settings))
+    for table in (table for table in TABLES if table.from_months):
+        actual, expected = table.from_months(months, settings), table.build(facts, settings)
+        assert actual.dtypes == expected.dtypes
+        assert_same_rows(actual, expected)

damaged_source_recovery: one pass for months, curves and checks

Symptom: Every run scanned the facts three times for the monthly table, the decline curves and the quality report.
Evidence: On sf0.01 these steps read 180,675 rows in 14.7 CPU s, with 64 MB peak task memory (event log of the profiler, ended after that size).
Fix: One pass stores totals by calendar month and by month of life, and the three operators read those. Distinct wells are counted from the sort that the curves already need.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 6072 -> 4234 s, shuffle 3.92 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 26.71 -> 19.56 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 141 -> 117 MB; at 6 GB of input CPU 21876 -> 15865 s, shuffle 20.88 -> 20.76 GB, spill 0.00 -> 0.00 GB, read 148.64 -> 107.22 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 5880 -> 4688 s, shuffle 5.62 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 18.66 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -105,20 +105,33 @@ def cell_checks(facts: DataFrame, settings: Settings = DEFAULTS) -> list[CellChe
     return [check for check in checks if check.always_listed or present(facts, *check.columns)]
 
 
-def quality_report(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def check_counts(facts: DataFrame, settings: Settings = DEFAULTS) -> list[Column]:
+    """Aggregates: the ``registros``, and under each row-level check's name its violations."""
+    checks = cell_checks(facts, settings)
+    return [F.count("*").alias("registros"), *[_violations(facts, check) for check in checks]]
+
+
+def quality_report(
+    facts: DataFrame, settings: Settings = DEFAULTS, counted: DataFrame | None = None
+) -> DataFrame:
     """One row per check, with its count and that count as a percentage of all fact rows.
 
-    All checks share one pass: they are counted per month, and the months are then added up.
+    All checks share one pass: they are counted per month, and the months are then added up. The
+    facts are not read if ``counted`` has their ``boe`` and ``check_counts`` by ``anio_mes``.
     """
     checks: list[Check] = list(cell_checks(facts, settings))
-    counts = [F.count("*").alias("registros"), *[_violations(facts, check) for check in checks]]
+    if counted is None:
+        rows, counts = facts, check_counts(facts, settings)
+    else:
+        summed = ["registros", *[check.name for check in checks]]
+        rows, counts = counted, [F.sum(name).alias(name) for name in summed]
     if {"anio_mes", "boe"} <= set(facts.columns):
-        months = facts.groupBy("anio_mes").agg(total("boe").alias("boe"), *counts)
+        months = rows.groupBy("anio_mes").agg(total("boe").alias("boe"), *counts)
         jumps = F.col("salto").cast("bigint")
         partial = _with_jumps(months, settings).withColumn(MONTHLY_JUMP.name, jumps)
         checks.append(MONTHLY_JUMP)
     else:
-        partial = facts.agg(*counts)
+        partial = rows.agg(*counts)
 
     names = ["registros", *[check.name for check in checks]]
     totals = partial.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
@@ -132,9 +145,11 @@ def quality_report(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def run_checks(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def run_checks(
+    facts: DataFrame, settings: Settings = DEFAULTS, counted: DataFrame | None = None
+) -> DataFrame:
     """Evaluate ``quality_report`` now, log a warning for each check that fails, and return it."""
-    report = quality_report(facts, settings)
+    report = quality_report(facts, settings, counted)
     results = report.collect()
     for name, count, share, severity, _ in results:
         if count:

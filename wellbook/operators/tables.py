@@ -4,7 +4,8 @@ A row with a null in a grouping column is left out of that table; ``quality.outp
 measures the loss. A grouping column that no source provides drops out of the key instead, and a
 table whose measures are missing raises ``MissingColumnsError``.
 
-With ``rolled_up``, the facts are given as their rollup; see ``operators.rollups``.
+With ``rolled_up``, the facts are given as their rollup; see ``operators.rollups``. With
+``totalled``, they are given as their ``operators.month_totals``.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from wellbook.columns import FILE_ORDER, present, require
 from wellbook.functions.metrics import well_stage
-from wellbook.functions.numbers import percentage, round_aggregate, round_even, total
+from wellbook.functions.numbers import or_zero, percentage, round_aggregate, round_even, total
 from wellbook.functions.periods import index_of, index_year, month_label
+from wellbook.operators.month_totals import CURVE_VOLUMES, by_calendar_month, by_month_of_life
 from wellbook.operators.rollups import months_of
 from wellbook.operators.standings import with_period_totals
 from wellbook.settings import DEFAULTS, Settings
@@ -30,16 +32,24 @@ _CURVE_SCHEMA = (
 )
 
 
-def monthly_production(facts: DataFrame) -> DataFrame:
+def monthly_production(facts: DataFrame, totalled: bool = False) -> DataFrame:
     """Oil, gas, water, BOE and reporting wells, idle ones included, per month and company group."""
     keys = ["anio_mes", "anio", "mes", "empresa_grupo"]
-    require(facts, *keys, "pozo_id", "petroleo_m3", "gas_mm3", "agua_m3")
-    return _grouped(facts, keys).agg(
-        round_aggregate(total("petroleo_m3"), 1).alias("petroleo_m3"),
-        round_aggregate(total("gas_mm3"), 1).alias("gas_mm3"),
-        total("agua_m3").alias("agua_m3"),
-        total("boe").alias("boe"),
-        F.count_distinct("pozo_id").alias("pozos_activos"),
+    volumes = ["petroleo_m3", "gas_mm3", "agua_m3", "boe"]
+    if totalled:
+        months = _without_nulls(by_calendar_month(facts), keys)
+    else:
+        require(facts, *keys, "pozo_id", "petroleo_m3", "gas_mm3", "agua_m3")
+        sums = [F.sum(name).alias(name) for name in volumes]
+        months = _grouped(facts, keys).agg(*sums, F.count_distinct("pozo_id").alias("pozos"))
+    oil, gas, water, boe = (or_zero(F.col(name)) for name in volumes)
+    return months.select(
+        *keys,
+        round_aggregate(oil, 1).alias("petroleo_m3"),
+        round_aggregate(gas, 1).alias("gas_mm3"),
+        water.alias("agua_m3"),
+        boe.alias("boe"),
+        F.col("pozos").alias("pozos_activos"),
     )
 
 
@@ -178,27 +188,43 @@ def new_wells(facts: DataFrame, credit_first_operator: bool = False) -> DataFram
     return _grouped(starts, starts.columns).agg(F.count("*").alias("pozos_nuevos"))
 
 
-def decline_curves(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def decline_curves(
+    facts: DataFrame, settings: Settings = DEFAULTS, totalled: bool = False
+) -> DataFrame:
     """Type curves: mean production per well by start year (``cohorte``) and month of life.
 
     Means rather than sums show whether a cohort's wells are better, not just more numerous. Points
     with too few wells, or too late in life, are left out.
     """
-    if not {"pozo_id", "fecha", "boe"} <= set(facts.columns):
+    if totalled:
+        points = by_month_of_life(facts)
+    elif {"pozo_id", "fecha", "boe"} <= set(facts.columns):
+        points = _curve_totals(facts, settings)
+    else:
         return small_table(facts.sparkSession, [], _CURVE_SCHEMA)
+    oil, gas, boe = (F.try_divide(name, f"{name}_count") for name in CURVE_VOLUMES)
+    return points.where(F.col("pozos") >= settings.min_curve_wells).select(
+        "cohorte",
+        "mes_vida",
+        F.col("pozos").alias("pozos_en_muestra"),
+        round_aggregate(oil, 1).alias("petroleo_prom_m3"),
+        round_aggregate(gas, 1).alias("gas_prom_mm3"),
+        round_even(boe, 1).alias("boe_prom"),
+    )
+
+
+def _curve_totals(facts: DataFrame, settings: Settings) -> DataFrame:
     month = index_of(F.col("fecha"))
     start = F.min(month).over(Window.partitionBy("pozo_id"))
     aged = _without_nulls(facts, ["pozo_id", "fecha"]).withColumns(
         {"cohorte": index_year(start), "mes_vida": month - start}
     )
     young = aged.where(F.col("mes_vida") <= settings.max_curve_age)
-    points = young.groupBy("cohorte", "mes_vida").agg(
-        F.count_distinct("pozo_id").alias("pozos_en_muestra"),
-        round_aggregate(F.avg("petroleo_m3"), 1).alias("petroleo_prom_m3"),
-        round_aggregate(F.avg("gas_mm3"), 1).alias("gas_prom_mm3"),
-        round_even(F.avg("boe"), 1).alias("boe_prom"),
+    return young.groupBy("cohorte", "mes_vida").agg(
+        F.count_distinct("pozo_id").alias("pozos"),
+        *[F.sum(name).alias(name) for name in CURVE_VOLUMES],
+        *[F.count(name).alias(f"{name}_count") for name in CURVE_VOLUMES],
     )
-    return points.where(F.col("pozos_en_muestra") >= settings.min_curve_wells)
 
 
 def _without_nulls(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -27,6 +27,7 @@ class PublishedTable:
         descending: The one of them, if any, that runs from high to low.
         essential: Whether a failure stops the run rather than only being reported.
         from_rollup: Makes the same table from the facts' rollup, in a run that has one.
+        from_months: Likewise from the facts' month totals.
     """
 
     name: str
@@ -36,6 +37,7 @@ class PublishedTable:
     descending: str | None = None
     essential: bool = False
     from_rollup: Callable[[DataFrame, Settings], DataFrame] | None = None
+    from_months: Callable[[DataFrame, Settings], DataFrame] | None = None
 
     def sort_order(self, rows: DataFrame) -> list[Column]:
         """The order in which the table's rows are written."""
@@ -53,6 +55,7 @@ MONTHLY_PRODUCTION = PublishedTable(
     lambda facts, _: tables.monthly_production(facts),
     control="boe",
     order=("anio_mes", "empresa_grupo"),
+    from_months=lambda months, _: tables.monthly_production(months, totalled=True),
 )
 FIELD_PRODUCTION = PublishedTable(
     "02_por_yacimiento",
@@ -97,6 +100,7 @@ DECLINE_CURVES = PublishedTable(
     tables.decline_curves,
     control="pozos_en_muestra",
     order=("cohorte", "mes_vida"),
+    from_months=partial(tables.decline_curves, totalled=True),
 )
 QUALITY_REPORT = PublishedTable(
     "09_data_quality", quality.run_checks, control="registros_afectados", essential=True

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from wellbook.columns import unused_name
 from wellbook.errors import NoDataError, first_line
 from wellbook.operators import summaries
+from wellbook.operators.month_totals import by_calendar_month
+from wellbook.operators.quality import run_checks
 from wellbook.operators.summaries import Tally
 from wellbook.publishing.catalog import DETAIL, QUALITY_REPORT, TABLES, PublishedTable
 from wellbook.publishing.edition import WHOLE, Draft, Edition, Listing, Part, next_edition
@@ -130,6 +132,7 @@ def export_all(
     concurrency: int = CONCURRENT_JOBS,
     incidents: Mapping[str, str] | None = None,
     rollup: DataFrame | None = None,
+    months: DataFrame | None = None,
 ) -> RunReport:
     """Check the fact rows, write every table from them, and switch to that edition.
 
@@ -148,13 +151,16 @@ def export_all(
         incidents: What was wrong with any source, by name; by default, what the manifest says.
         rollup: The stored rollup of facts that are known to have rows. The summary, and the tables
             that can be made from it, then read that instead.
+        months: The facts' stored month totals under the same settings. The checks, and the tables
+            that can be made from them, then read those instead.
 
     Raises:
         NoDataError: If there are no fact rows. Nothing is written.
     """
     if rollup is None and facts.isEmpty():
         raise NoDataError("no row is in scope")
-    spark, findings = facts.sparkSession, QUALITY_REPORT.build(facts, settings)
+    counted = None if months is None else by_calendar_month(months)
+    spark, findings = facts.sparkSession, run_checks(facts, settings, counted)
 
     def attempt(table: PublishedTable, draft: Draft, summary: Future[_Summary]) -> TableOutcome:
         if table is DETAIL:
@@ -163,6 +169,8 @@ def export_all(
             table = replace(table, build=lambda *_: findings)
         elif table.from_rollup and rollup is not None:
             table = replace(table, build=lambda *_: table.from_rollup(rollup, settings))
+        elif table.from_months and months is not None:
+            table = replace(table, build=lambda *_: table.from_months(months, settings))
         try:
             return _write_table(table, facts, draft, settings)
         except Exception as error:
