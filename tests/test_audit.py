@@ -6,9 +6,10 @@ import pytest
 
 from tests import builders
 from tests.compare import assert_same_rows
-from wellbook.publishing.audit import audit_edition
+from wellbook.publishing.audit import audit_edition, published_by_source
 from wellbook.publishing.catalog import DETAIL
-from wellbook.publishing.export import export_table
+from wellbook.publishing.export import RunReport, export_table
+from wellbook.sources.accounts import SourceAccount
 
 SETTLED = [{"fecha": date(2020, 1, 1)}, {"fecha": date(2020, 1, 1)}, {"fecha": None}]
 
@@ -33,3 +34,11 @@ def test_editions_with_the_same_columns_are_audited_in_one_scan(editions):
     expected = [(n, part, 1, n == 2) for n in (1, 2, 3) for part in ("2020", "sin_fecha")]
     expected += [(1, "2024", 1, False), (2, "2024", 2, False), (3, "2024", 2, False)]
     assert_same_rows(audit.select("edicion", "parte", "filas", "reutilizada"), expected)
+
+
+def test_runs_that_share_years_are_accounted_for_in_one_scan(editions):
+    sources = [SourceAccount(1), SourceAccount(2)]
+    accounts = published_by_source(*[RunReport(each, [], sources=sources) for each in editions])
+    assert csv_scans(accounts) == 2
+    expected = [(n, 1, 3, 1) for n in (1, 2, 3)] + [(1, 2, 0, 0), (2, 2, 1, 1), (3, 2, 1, 1)]
+    assert_same_rows(accounts.select("edicion", "source_rank", "registros", "empresas"), expected)

cached_source_refresh: account for all runs in one scan

Symptom: Each run's per-source figures parsed its whole detail CSV, although the runs share most years' files.
Evidence: On sf0.01 this read 37,284 rows in 10 stages (event log of the profiler, ended after that size).
Fix: published_by_source takes several runs, reads each distinct file once and joins it to the editions that list it. Its result has a new column, edicion.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4922 -> 4111 s, shuffle 3.77 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 21.87 -> 14.96 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 141 -> 117 MB; at 6 GB of input CPU 18783 -> 14221 s, shuffle 20.29 -> 20.21 GB, spill 0.00 -> 0.00 GB, read 124.77 -> 85.14 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 5433 -> 3968 s, shuffle 5.47 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 14.11 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -46,11 +46,31 @@ def audit_edition(*editions: Edition, tables: Sequence[PublishedTable] = TABLES)
     )
 
 
-def published_by_source(report: RunReport) -> DataFrame:
-    """Each source's account, beside its rows, groups and BOE in the published detail table."""
+def published_by_source(*reports: RunReport) -> DataFrame:
+    """Each source's account, beside its rows, groups and BOE in the published detail table.
+
+    Several runs into one output folder are told apart by ``edicion``. A year whose files they share
+    is read once.
+    """
+    editions = [report.edition for report in reports]
+    spark = editions[0].spark
+    scans = [
+        rows.select(*part, "source_rank", "empresa_grupo", "boe")
+        for rows, part in _scans(editions, DETAIL.name)
+    ]
+    listed = small_table(
+        spark,
+        [
+            (edition.number, name, part.writer)
+            for edition in editions
+            for name, part in edition.listing(DETAIL.name).parts.items()
+        ],
+        "edicion int, parte string, writer string",
+    )
     published = (
-        report.edition.read(DETAIL.name)
-        .groupBy("source_rank")
+        reduce(DataFrame.union, scans)
+        .join(F.broadcast(listed), ["parte", "writer"])
+        .groupBy("edicion", "source_rank")
         .agg(
             F.count("*").alias("registros"),
             F.count_distinct("empresa_grupo").alias("empresas"),
@@ -58,15 +78,17 @@ def published_by_source(report: RunReport) -> DataFrame:
         )
     )
     accounts = small_table(
-        report.edition.spark,
+        spark,
         [
-            (each.rank, each.origin, each.state, each.read, each.in_scope, each.duplicates)
+            (run.number, each.rank, each.origin, each.state)
+            + (each.read, each.in_scope, each.duplicates)
+            for run, report in zip(editions, reports, strict=True)
             for each in report.sources
         ],
-        "source_rank int, origen string, estado string, filas_leidas bigint, "
+        "edicion int, source_rank int, origen string, estado string, filas_leidas bigint, "
         "filas_en_alcance bigint, duplicados bigint",
     )
-    return accounts.join(published, "source_rank", "left").fillna(0)
+    return accounts.join(published, ["edicion", "source_rank"], "left").fillna(0)
 
 
 def _scans(editions: Sequence[Edition], table: str) -> Iterator[tuple[DataFrame, list[Column]]]:
